@@ -4,9 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from wearwise.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from wearwise.session import BROADCAST_ROWS, TASK_ROWS, build_session
 
 BUILT_TABLES = {"awkward": awkward.write_awkward, "empty": awkward.write_empty}
 
@@ -26,7 +24,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -42,12 +40,27 @@ def small_tables(data_folder) -> str:
     return str(data_folder / "sf0.001")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
+def tight_limits(spark):
+    """Make small tables take the ways meant for large ones: slices, shards and salted joins."""
+    limits = {TASK_ROWS: 100, BROADCAST_ROWS: 0}
+    for setting, value in limits.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in limits:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
 def tables(request, data_folder, tmp_path_factory) -> str:
+    """A folder of all input tables. The made-up awkward ones come with ``tight_limits``."""
     if request.param not in BUILT_TABLES:
         return str(data_folder / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    BUILT_TABLES[request.param](folder)
+    folder = tmp_path_factory.getbasetemp() / request.param
+    if not folder.exists():
+        BUILT_TABLES[request.param](folder)
+    if request.param == "awkward":
+        request.getfixturevalue("tight_limits")
     return str(folder)
 
 

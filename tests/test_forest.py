@@ -59,8 +59,8 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds():
             return np.inf
         return sum(mass(side).sum() - (mass(side) ** 2).sum() / mass(side).sum() for side in sides)
 
+    nodes = np.zeros(len(codes), np.int64)
     for depth in range(settings.depth):
-        nodes = trees.route(codes, tree.features, tree.cuts, depth)
         tree.split(tree.histogram(codes, draws, nodes))
         for node in np.unique(nodes):
             here, place = nodes == node, 2**depth - 1 + node
@@ -68,22 +68,22 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds():
             is_split = tree.cuts[place] < trees.BINS - 1
             assert not is_split or gini(here, tree.features[place], tree.cuts[place]) == pytest.approx(best)
             assert is_split or mass(here).min() == 0 or draws[here].sum() < 4 * settings.min_leaf_rows
+        tree.advance(codes, nodes, depth)
 
-    leaves = trees.route(codes, tree.features, tree.cuts, settings.depth)
-    for leaf in np.unique(leaves):
-        assert draws[leaves == leaf].sum() >= settings.min_leaf_rows
-        assert tree.risks[leaf] == pytest.approx(mass(leaves == leaf)[1] / mass(leaves == leaf).sum())
+    for leaf in np.unique(nodes):
+        assert draws[nodes == leaf].sum() >= settings.min_leaf_rows
+        assert tree.risks[leaf] == pytest.approx(mass(nodes == leaf)[1] / mass(nodes == leaf).sum())
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     tickets = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
-    first, second = (trees.bootstrap_draws(tickets, (42, number)) for number in (0, 1))
+    first, second = (trees.bootstrap_draws(tickets, key) for key in trees.bootstrap_keys(42, 2))
     assert (first.mean(), first.var(), np.mean(first == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
-def test_forest_is_the_same_however_the_rows_are_sharded(rows, few_trees):
-    sharded = fit(rows.repartition(5), shard_rows=200, fan_in=3)
+def test_forest_is_the_same_however_the_rows_are_sharded(rows, few_trees, tight_limits):
+    sharded = fit(rows.repartition(5), fan_in=3)
     assert [model.parameters() for model in sharded.values()] == [model.parameters() for model in few_trees.values()]
 
 
@@ -159,6 +159,6 @@ def test_an_edited_model_is_not_loaded(stored_bundle, out, change, complaint):
 
 
 def test_invalid_probabilities_fail_the_probe(rows, few_trees):
-    broken = forest.ForestModel(few_trees[0].features, few_trees[0].cuts, few_trees[0].risks + 1.5)
+    broken = forest.ForestModel(few_trees[0].features, few_trees[0].cuts, few_trees[0].risks + 1.5 * forest.RISK_SCALE)
     with pytest.raises(PySparkException, match="out_of_range"):
         bundle.ScoringModel("run", 0.5, broken).probe(rows)

@@ -45,13 +45,12 @@ def test_each_fold_is_scored_by_the_model_of_the_others(spark, tables):
         assert [scores[row["row_id"]] for row in own] == pytest.approx(Logistic(others).scores(own), rel=1e-3)
 
 
-@pytest.mark.parametrize("task_rows", [logistic.TASK_ROWS, 150])
-def test_snapshots_are_fitted_alike_in_one_task_and_in_passes(spark, tables, task_rows):
+def test_each_snapshot_reaches_its_own_minimum(spark, tables):
     snapshots = {}
     for row in usable_rows(tables):
         snapshots.setdefault(row["snapshot_id"], []).append(row)
     snapshots = {key: rows for key, rows in snapshots.items() if min(class_sizes(rows)) >= 5}
-    for fit in records(logistic.fit_per_snapshot(usable_training(spark, tables), task_rows)):
+    for fit in records(queries.logistic_per_snapshot(spark, tables)):
         rows = snapshots.pop(fit["snapshot_id"])
         assert (fit["row_count"], fit["failures"]) == (len(rows), class_sizes(rows)[1])
         assert_minimal(rows, fit["coefficients"], fit["objective"])

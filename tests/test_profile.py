@@ -5,10 +5,8 @@ import numpy as np
 
 from tests.support import MEASURE_LIMITS, assert_same, file_states, input_rows, records, run_sql, stored, usable_rows, write_table
 from wearwise.catalog import plain_sql
-from wearwise.operators import correlation, distributions
 from wearwise.plans.profile import queries
 from wearwise.readings import FEATURES
-from wearwise.sources.tables import usable_training
 
 RATE = {"rows": "row_count", "positive": "failures", "positive_rate": "failure_rate"}
 BOUNDED_RATE = RATE | {"wilson_95_low": "wilson_low", "wilson_95_high": "wilson_high"}
@@ -58,12 +56,6 @@ def test_published_profile(spark, tables, tmp_path, out):
     assert file_states(out) == before
 
 
-def test_ranks_are_the_same_when_there_are_too_many_values_to_broadcast(spark, tables):
-    rows = usable_training(spark, tables)
-    ranked = correlation.with_average_ranks(rows, distributions.value_counts(rows), broadcast_values=0)
-    assert_same(ranked.select("row_id", *correlation.RANKS.values()), by_sql(tables, queries.average_ranks))
-
-
 def test_sketched_quartiles_keep_their_rank_error(spark, tables):
     rows = usable_rows(tables)
     groups = {

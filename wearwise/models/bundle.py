@@ -21,6 +21,7 @@ from wearwise.models import forest, logistic, trees
 from wearwise.operators.runs import ARTIFACT_MANIFEST, MODEL, RUN_ID_LENGTH, RUN_IDENTITY
 from wearwise.readings import FEATURES, HEADERS, LABEL
 from wearwise.sources.storage import Location
+from wearwise.sources.tables import small_table
 
 Model = logistic.LogisticModel | forest.ForestModel
 
@@ -72,7 +73,9 @@ class ScoringModel(NamedTuple):
 
     def probe(self, training: DataFrame) -> None:
         """Score a few training rows, so that a broken model fails before anything depends on it."""
-        self.score(training.limit(PROBE_ROWS)).collect()
+        features = training.select(*FEATURES)
+        few = [row.asDict() for row in features.take(PROBE_ROWS)]
+        self.score(small_table(training.sparkSession, few, features.schema)).collect()
 
 
 def versions(spark: SparkSession) -> dict[str, str]:

@@ -27,6 +27,17 @@ class CrossValidation(NamedTuple):
 
     scores: DataFrame
     final_models: dict[str, Model]
+    has_unscored_folds: bool
+
+    def compare(self) -> DataFrame:
+        """``fold_metrics`` of all candidates, with null metrics for a fold that one cannot score."""
+        stacked = self.scores.unpivot(["fold", LABEL], list(CANDIDATES), "candidate", "score")
+        per_fold = metrics.fold_metrics(stacked.where("score IS NOT NULL"))
+        if not self.has_unscored_folds:
+            return per_fold
+        sizes = named(row_count="count(*)", failures=f"count_if({LABEL} = 1)")
+        unscored = stacked.where("score IS NULL").groupBy("candidate", "fold").agg(*sizes)
+        return per_fold.unionByName(unscored, allowMissingColumns=True)
 
 
 def _baseline_risk(encodings: Mapping[int, Encoding]) -> Column:
@@ -64,22 +75,14 @@ def cross_validate(
         scored_folds[BASELINE] = [fold for fold, encoding in encodings.items() if encoding.row_count]
     scores = materialize(rows.select("row_id", "fold", LABEL, *(risks[name].alias(name) for name in candidates)))
     _require_one_score_each(rows, scores, scored_folds)
-    return CrossValidation(scores, {name: models[NO_FOLD] for name, models in fitted.items() if NO_FOLD in models})
+    return CrossValidation(
+        scores,
+        final_models={name: models[NO_FOLD] for name, models in fitted.items() if NO_FOLD in models},
+        has_unscored_folds=any(set(range(FOLDS)) - set(folds) for folds in scored_folds.values()),
+    )
 
 
 def fit_on_all(rows: DataFrame, candidate: str) -> Model | None:
     """One model of all rows; None for a logistic model if a class is absent."""
     unfolded = rows.withColumn("fold", F.lit(0))
     return _LEARNERS[candidate].fit_without_folds(unfolded, fit_encodings(unfolded, [NO_FOLD])).get(NO_FOLD)
-
-
-def compare(scores: DataFrame) -> DataFrame:
-    """``fold_metrics`` of all candidates. A fold that a candidate could not score has null metrics."""
-    stacked = scores.unpivot(["fold", LABEL], list(CANDIDATES), "candidate", "score")
-    unscored = (
-        stacked.where("score IS NULL")
-        .groupBy("candidate", "fold")
-        .agg(*named(row_count="count(*)", failures=f"count_if({LABEL} = 1)"))
-    )
-    scored = metrics.fold_metrics(stacked.where("score IS NOT NULL"))
-    return scored.unionByName(unscored, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from wearwise.sources.tables import small_table
 
 # The fold that the final model leaves out: none.
 NO_FOLD = -1
+UNKNOWN_TYPE_ERROR = f"raise_error('Unknown product type: ' || coalesce({TYPE}, 'null'))"
 
 
 class Encoding(NamedTuple):
@@ -46,9 +47,8 @@ class Encoding(NamedTuple):
 
     def inputs(self) -> dict[str, str]:
         """SQL for each model input. A row of an unknown type fails the job."""
-        refusal = f"raise_error(concat('Unknown product type: ', coalesce({TYPE}, 'null')))"
         indicators = {
-            f"type_{kind.lower()}": f"if({KNOWN_TYPE}, double({TYPE} = {literal(kind)}), {refusal})"
+            f"type_{kind.lower()}": f"if({KNOWN_TYPE}, double({TYPE} = {literal(kind)}), {UNKNOWN_TYPE_ERROR})"
             for kind in TYPES
         }
         standardized = {

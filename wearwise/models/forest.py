@@ -1,20 +1,20 @@
 """Balanced random forests, for all folds in the same passes over the rows.
 
-Trees grow level by level, as in PLANET (Panda et al., 2009): tasks count their shard of the rows into
-histograms, Spark adds these up per tree, and each tree picks its splits. Two things differ from
-MLlib's forest, and receipts that can be recomputed need the first:
+Trees grow level by level, as in PLANET (Panda et al., 2009): tasks count their shard of the rows
+into histograms, Spark adds these up per tree, and each tree picks its splits. Two things differ
+from MLlib's forest, and receipts that can be recomputed need the first:
 
-* A row's bootstrap draws follow from its ``row_id``, and all counts are whole numbers. So the forest
-  is the same, bit for bit, under any partitioning and after any task retry.
+* A row's bootstrap draws follow from its ``row_id``, and all counts are whole numbers. So the
+  forest is the same, bit for bit, under any partitioning and after any task retry.
 * The forests of all folds and the final forest share their passes.
 
 Measures are binned evenly over their guardrails, which needs no pass and cannot leak across folds.
 """
 
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +22,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.sql import literal
-from wearwise.models.encoding import Encoding
-from wearwise.models.trees import BINS, FIELD_BITS, GrowingTree, TreeSettings, bootstrap_draws, descend, level, route
+from wearwise.models import trees
+from wearwise.models.encoding import UNKNOWN_TYPE_ERROR, Encoding
+from wearwise.models.trees import BINS, FIELD_BITS, GrowingTree, TreeSettings
 from wearwise.protocol import FOREST, SEED
 from wearwise.readings import KNOWN_TYPE, LABEL, MEASURES, TYPE, TYPES
-from wearwise.session import materialize, task_slots
+from wearwise.session import materialize, task_rows, task_slots
 
 TREES = 300
-# The rows that one task holds at most, on average; each takes 20 bytes.
-SHARD_ROWS = 2_000_000
 # The histograms that one task adds up for a tree; each takes at most half a megabyte.
 FAN_IN = 64
+# Leaves hold their risk in these parts of one, so that votes add up exactly in any order.
+RISK_SCALE = 2**16
 
+# A packed row takes 17 bytes, so a shard may hold this many times the usual rows of a task.
+_SHARD_FACTOR = 4
+_ROWS_SCORED_AT_ONCE = 128
 _TICKET = f"xxhash64('bootstrap', {SEED}, row_id)"
-_TREE_STATE = "left_out bigint, number bigint, state binary"
-_HISTOGRAM = "left_out bigint, number bigint, shard bigint, counts binary"
-
-# A tree is known by the fold that its forest leaves out and by its number in that forest.
-Trees = dict[tuple[int, int], GrowingTree]
+_TREE_STATE = "tree bigint, state binary"
+_HISTOGRAM = "tree bigint, shard bigint, counts binary"
 
 
 def reading_code(label: str = "0") -> str:
@@ -47,17 +48,18 @@ def reading_code(label: str = "0") -> str:
 
     The types are ordered grades, so they are binned like a measure. An unknown one fails the job.
     """
-    refusal = f"raise_error(concat('Unknown product type: ', coalesce({TYPE}, 'null')))"
-    bins = [f"if({KNOWN_TYPE}, array_position({literal(TYPES)}, {TYPE}), {refusal})"]
+    bins = [f"if({KNOWN_TYPE}, array_position({literal(TYPES)}, {TYPE}), {UNKNOWN_TYPE_ERROR})"]
     for measure in MEASURES:
-        bucket = f"width_bucket({measure.name}, {measure.guardrail.low}, {measure.guardrail.high}, {BINS})"
-        bins.append(f"CASE {bucket} WHEN 0 THEN 0 WHEN {BINS + 1} THEN {BINS - 1} ELSE {bucket} - 1 END")
-    return " + ".join(f"shiftleft(2 * ({sql}) + {label}, {place * FIELD_BITS})" for place, sql in enumerate(bins))
+        low, high = measure.guardrail
+        inner = f"floor(({measure.name} - {low}) * {literal(BINS / (high - low))})"
+        bins.append(f"if({measure.name} IS NULL, NULL, least({BINS - 1}, greatest(0, {inner})))")
+    fields = (f"shiftleft(2 * {sql} + {label}, {i * FIELD_BITS})" for i, sql in enumerate(bins))
+    return " + ".join(fields)
 
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
-    """One row per tree in each array. Its size depends on the settings alone: about 0.8 MB."""
+    """One row per tree in each array. Its size depends on the settings alone: about 0.5 MB."""
 
     kind: ClassVar[str] = FOREST
 
@@ -65,35 +67,52 @@ class ForestModel:
     cuts: np.ndarray
     risks: np.ndarray
 
-    def vote(self, number: int, codes: np.ndarray) -> np.ndarray:
-        """The risks that one tree gives."""
-        depth = self.features.shape[1].bit_length()
-        return self.risks[number].take(route(codes, self.features[number], self.cuts[number], depth))
-
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        return sum(self.vote(number, codes) for number in range(len(self.risks))) / len(self.risks)
+    def predict(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> np.ndarray:
+        """The mean vote of all trees or, given tickets, of those that did not draw the row."""
+        tests, numbers = trees.split_tests(self.features, self.cuts), np.arange(len(self.risks))
+        levels = [tests[:, trees.level(d)].ravel() for d in range(tests.shape[1].bit_length())]
+        keys, risks = trees.bootstrap_keys(SEED, len(numbers))[:, None], np.empty(len(codes))
+        for start in range(0, len(codes), _ROWS_SCORED_AT_ONCE):
+            rows = slice(start, start + _ROWS_SCORED_AT_ONCE)
+            # The roots of all trees side by side are like one level of a single wide tree.
+            nodes = numbers[:, None].repeat(len(codes[rows]), axis=1)
+            for tests in levels:
+                trees.descend(codes[rows], nodes, tests)
+            counts = True if tickets is None else trees.bootstrap_draws(tickets[rows], keys) == 0
+            risks[rows] = self.risks.take(nodes).mean(axis=0, where=counts) / RISK_SCALE
+        return risks
 
     def risk(self) -> Column:
         """The failure probability of a row with the six features."""
         return _risk_by_key({0: self}, "0")
 
+    def out_of_bag_risk(self) -> Column:
+        """A fitted row's risk under the trees that did not draw it, about a third of them."""
+
+        @F.arrow_udf("double")
+        def undrawn_risk(codes: pa.Array, tickets: pa.Array) -> pa.Array:
+            return pa.array(self.predict(codes.to_numpy(), tickets.to_numpy()))
+
+        return undrawn_risk(F.expr(reading_code()), F.expr(_TICKET))
+
     def parameters(self) -> dict:
         return {name: values.tolist() for name, values in vars(self).items()}
 
     @classmethod
     def from_parameters(cls, stored: Mapping) -> "ForestModel":
-        return cls(np.array(stored["features"], np.uint8), np.array(stored["cuts"], np.uint8), np.array(stored["risks"]))
+        features, cuts = (np.array(stored[name], np.uint8) for name in ("features", "cuts"))
+        return cls(features, cuts, np.array(stored["risks"], np.int32))
 
 
 def _risk_by_key(forests: Mapping[int, ForestModel], key: str) -> Column:
     @F.arrow_udf("double")
     def forest_risk(keys: pa.Array, codes: pa.Array) -> pa.Array:
-        risks, is_known = np.full(len(codes), np.nan), codes.is_valid().to_numpy(zero_copy_only=False)
+        is_known = codes.is_valid().to_numpy(zero_copy_only=False)
         keys, codes = keys.to_numpy(), codes.fill_null(0).to_numpy()
+        risks = np.full(len(codes), np.nan)
         for value, forest in forests.items():
-            mine = np.flatnonzero(is_known & (keys == value))
-            if len(mine):
-                risks[mine] = forest.predict(codes[mine])
+            mine = is_known & (keys == value)
+            risks[mine] = forest.predict(codes[mine])
         return pa.array(risks, from_pandas=True)
 
     return forest_risk(F.expr(key), F.expr(reading_code()))
@@ -104,98 +123,122 @@ def out_of_fold_risk(forests: Mapping[int, ForestModel]) -> Column:
     return _risk_by_key(forests, "fold")
 
 
-def out_of_bag_risk(forest: ForestModel) -> Column:
-    """A fitted row's risk under the trees that did not draw it, about a third of them."""
-
-    @F.arrow_udf("double")
-    def undrawn_risk(tickets: pa.Array, codes: pa.Array) -> pa.Array:
-        tickets, codes = tickets.to_numpy(), codes.to_numpy()
-        votes, voters = np.zeros(len(codes)), np.zeros(len(codes))
-        for number in range(len(forest.risks)):
-            undrawn = np.flatnonzero(bootstrap_draws(tickets, (SEED, number)) == 0)
-            votes[undrawn] += forest.vote(number, codes.take(undrawn))
-            voters[undrawn] += 1
-        return pa.array(votes / np.maximum(voters, 1))
-
-    return undrawn_risk(F.expr(_TICKET), F.expr(reading_code()))
+class _Plot(NamedTuple):
+    """The place of one tree: the fold that its forest leaves out, and its number in that forest."""
 
+    left_out: int
+    number: int
+    class_weights: list[float]
+    settings: TreeSettings
 
-def _bootstraps(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[tuple]:
-    """For each tree, its key, itself, and its bootstrap sample of this task's rows."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    tickets, codes, folds = (rows[name].to_numpy() for name in ("ticket", "code", "fold"))
-    for left_out in {fold for fold, _ in trees}:
-        fitted_tickets, fitted_codes = tickets[folds != left_out], codes[folds != left_out]
-        for (fold, number), tree in trees.items():
-            if fold == left_out:
-                draws = bootstrap_draws(fitted_tickets, (SEED, number))
-                drawn = np.flatnonzero(draws > 0)
-                yield (fold, number), tree, fitted_codes.take(drawn), draws.take(drawn).astype(float)
+    def tree(self, state: bytes | None = None) -> GrowingTree:
+        """The tree at its start, or as far as another task has grown it."""
+        tree = GrowingTree((SEED, self.number), self.class_weights, self.settings)
+        vars(tree).update(pickle.loads(state) if state else {})
+        return tree
 
 
-def _state_row(key: tuple[int, int], tree: GrowingTree) -> dict:
-    return {"left_out": [key[0]], "number": [key[1]], "state": [pickle.dumps(vars(tree))]}
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one value, which Spark moves and stores far faster than its rows."""
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in ("ticket", "code", "fold")]
+        yield pa.record_batch({"block": [pickle.dumps(columns)]})
 
 
-def _adopt(states: DataFrame, trees: Trees) -> None:
-    """Take over what the tasks have grown: a few kilobytes per tree."""
-    for left_out, number, state in states.collect():
-        vars(trees[left_out, number]).update(pickle.loads(state))
+def _bootstraps(blocks: Iterable[pa.Scalar], plots: Sequence[_Plot]) -> Iterator[tuple]:
+    """For each plot, its sample of the packed rows: codes, their draws, and all at the root."""
+    unpacked = (pickle.loads(block.as_buffer()) for block in blocks)
+    tickets, codes, folds = map(np.concatenate, zip(*unpacked))
+    keys = trees.bootstrap_keys(SEED, 1 + max(plot.number for plot in plots))
+    for plot in plots:
+        draws = trees.bootstrap_draws(tickets, keys[plot.number])
+        drawn = np.flatnonzero((draws > 0) & (folds != plot.left_out))
+        yield codes.take(drawn), draws.take(drawn).astype(float), np.zeros(len(drawn), np.int64)
 
 
-def _grow_on_one_shard(coded: DataFrame, trees: Trees, depth: int) -> None:
+def _grow_on_one_shard(coded: DataFrame, plots: Sequence[_Plot]) -> dict[int, bytes]:
     """With a single shard a task's histograms are already the totals, so no level needs a shuffle.
 
     The tasks then share out the trees instead of the rows.
     """
-    teams = min(task_slots(coded.sparkSession), len(trees))
-
-    def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        grown = []
-        mine = dict(list(trees.items())[key[0].as_py() :: teams])
-        for name, tree, codes, draws in _bootstraps(rows.to_batches(), mine):
-            nodes = np.zeros(len(codes), np.int64)
-            for here in map(level, range(depth)):
+    teams = min(task_slots(coded.sparkSession), len(plots))
+
+    def grow(rows: pa.Table) -> pa.Table:
+        team, states = rows["team"][0].as_py(), []
+        mine = plots[team::teams]
+        for plot, (codes, draws, nodes) in zip(mine, _bootstraps(rows["block"], mine)):
+            tree = plot.tree()
+            for depth in range(plot.settings.depth):
+                tree.advance(codes, nodes, max(depth - 1, 0))
                 tree.split(tree.histogram(codes, draws, nodes))
-                if tree.depth < depth:
-                    nodes = descend(codes, nodes, tree.features[here], tree.cuts[here])
-            grown.append(pa.table(_state_row(name, tree)))
-        return pa.concat_tables(grown).combine_chunks()
+            states.append(pickle.dumps(vars(tree)))
+        return pa.table({"tree": range(team, len(plots), teams), "state": states})
 
-    copies = coded.selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team").repartitionById(teams, "team")
-    _adopt(copies.groupBy("team").applyInArrow(grow, _TREE_STATE), trees)
+    blocks = coded.mapInArrow(_pack, "block binary")
+    copies = blocks.selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team")
+    grown = copies.repartitionById(teams, "team").groupBy("team").applyInArrow(grow, _TREE_STATE)
+    return dict(grown.collect())
 
 
-def _total(histograms: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(counts.as_buffer()) for counts in histograms["counts"])
+def _compact(counts: np.ndarray) -> bytes:
+    return pickle.dumps(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
 
 
-def _grow_one_level(shards: DataFrame, shard_count: int, trees: Trees, fan_in: int) -> None:
-    def count(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (left_out, number), tree, codes, draws in _bootstraps(batches, trees):
-            counts = tree.histogram(codes, draws, route(codes, tree.features, tree.cuts, tree.depth))
-            yield pa.record_batch(
-                {"left_out": [left_out], "number": [number], "shard": [key[0].as_py()], "counts": [counts.tobytes()]}
-            )
+def _total(histograms: pa.Table) -> np.ndarray:
+    return sum(pickle.loads(counts.as_buffer()).astype(float) for counts in histograms["counts"])
+
+
+def _grow_one_level(
+    shards: DataFrame,
+    shard_count: int,
+    plots: Sequence[_Plot],
+    states: Mapping[int, bytes],
+    fan_in: int,
+) -> dict[int, bytes]:
+    """One pass over all shards. What is collected is a few kilobytes per tree."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [block for batch in batches for block in batch["block"]]
+        for place, (codes, draws, nodes) in enumerate(_bootstraps(blocks, plots) if blocks else ()):
+            tree = plots[place].tree(states.get(place))
+            tree.advance(codes, nodes, 0)
+            counts = _compact(tree.histogram(codes, draws, nodes))
+            yield pa.record_batch({"tree": [place], "counts": [counts]})
 
     def add(histograms: pa.Table) -> pa.Table:
         names = histograms.slice(0, 1).drop_columns("counts")
-        return names.append_column("counts", pa.array([_total(histograms).tobytes()]))
+        return names.append_column("counts", pa.array([_compact(_total(histograms))]))
 
-    def split(key: tuple[pa.Scalar, ...], histograms: pa.Table) -> pa.Table:
-        name = (key[0].as_py(), key[1].as_py())
-        trees[name].split(_total(histograms))
-        return pa.table(_state_row(name, trees[name]))
+    def split(histograms: pa.Table) -> pa.Table:
+        place = histograms["tree"][0].as_py()
+        tree = plots[place].tree(states.get(place))
+        tree.split(_total(histograms))
+        return pa.table({"tree": [place], "state": [pickle.dumps(vars(tree))]})
 
-    histograms = shards.groupBy("shard").applyInArrow(count, _HISTOGRAM)
+    histograms = shards.mapInArrow(count, "tree bigint, counts binary")
+    histograms = histograms.selectExpr("*", "spark_partition_id() AS shard")
     while shard_count > fan_in:
         shard_count = -(-shard_count // fan_in)
         merged = histograms.withColumn("shard", F.expr(f"shard div {fan_in}"))
-        histograms = merged.groupBy("left_out", "number", "shard").applyInArrow(add, _HISTOGRAM)
-    _adopt(histograms.groupBy("left_out", "number").applyInArrow(split, _TREE_STATE), trees)
+        histograms = merged.groupBy("tree", "shard").applyInArrow(add, _HISTOGRAM)
+    by_tree = histograms.repartition(task_slots(shards.sparkSession), "tree").groupBy("tree")
+    return dict(by_tree.applyInArrow(split, _TREE_STATE).collect())
+
+
+def _grow(rows: DataFrame, plots: Sequence[_Plot], fan_in: int) -> dict[int, bytes]:
+    coded = rows.selectExpr(f"{_TICKET} AS ticket", f"{reading_code(LABEL)} AS code", "tinyint(fold)")
+    row_count, slots = rows.count(), task_slots(rows.sparkSession)
+    shard_rows = _SHARD_FACTOR * task_rows(rows.sparkSession)
+    if row_count <= shard_rows:
+        return _grow_on_one_shard(coded, plots)
+    # Shards shrink below their limit, by at most a factor of eight, to give more cores work.
+    fewest = -(-row_count // shard_rows)
+    shard_count = max(fewest, min(slots, 8 * fewest))
+    shards = materialize(coded.repartition(shard_count, "ticket").mapInArrow(_pack, "block binary"))
+    states = {}
+    for _ in range(plots[0].settings.depth):
+        states = _grow_one_level(shards, shard_count, plots, states, fan_in)
+    return states
 
 
 def fit_without_folds(
@@ -203,29 +246,22 @@ def fit_without_folds(
     encodings: Mapping[int, Encoding],
     tree_count: int = TREES,
     settings: TreeSettings = TreeSettings(),
-    shard_rows: int = SHARD_ROWS,
     fan_in: int = FAN_IN,
 ) -> dict[int, ForestModel]:
     """For each fold of ``fit_encodings``, the forest of the other folds."""
-    trees = {
-        (fold, number): GrowingTree((SEED, number), encoding.class_weights, settings)
+    plots = [
+        _Plot(fold, number, encoding.class_weights, settings)
         for fold, encoding in encodings.items()
         for number in range(tree_count)
-    }
-    coded = rows.selectExpr(f"{_TICKET} AS ticket", f"{reading_code(LABEL)} AS code", "fold")
-    shard_count = -(-rows.count() // shard_rows)
-    if shard_count <= 1:
-        _grow_on_one_shard(coded, trees, settings.depth)
-    else:
-        shard_count = max(shard_count, min(8 * shard_count, task_slots(rows.sparkSession)))
-        sharded = coded.selectExpr("*", f"int(pmod(ticket, {shard_count})) AS shard")
-        shards = materialize(sharded.repartitionById(shard_count, "shard"))
-        for _ in range(settings.depth):
-            _grow_one_level(shards, shard_count, trees, fan_in)
-
-    def forest(fold: int) -> ForestModel:
-        members = [trees[fold, number] for number in range(tree_count)]
-        leaves = [tree.risks.repeat(2 ** (settings.depth - tree.depth)) for tree in members]
-        return ForestModel(np.stack([t.features for t in members]), np.stack([t.cuts for t in members]), np.stack(leaves))
-
-    return {fold: forest(fold) for fold in encodings}
+    ]
+    states, unsplit = _grow(rows, plots, fan_in), pickle.dumps(vars(plots[0].tree()))
+
+    def forest(first: int) -> ForestModel:
+        grown = [pickle.loads(states.get(first + number, unsplit)) for number in range(tree_count)]
+        features, cuts, risks = (
+            np.stack([tree[name] for tree in grown]) for name in ("features", "cuts", "risks")
+        )
+        leaves = np.broadcast_to(risks, (tree_count, 2**settings.depth))
+        return ForestModel(features, cuts, np.rint(leaves * RISK_SCALE).astype(np.int32))
+
+    return {fold: forest(place * tree_count) for place, fold in enumerate(encodings)}

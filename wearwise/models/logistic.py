@@ -1,7 +1,7 @@
 """Balanced, L2-regularized logistic regression, for many models in the same passes.
 
 The objective is half the squared coefficients, the constant's included, plus the class-weighted log
-loss. With nine coefficients, Newton's method needs under ten passes over the rows. In each pass the
+loss. With nine coefficients, Newton's method needs only a few passes over the rows. In each pass the
 tasks add up loss, gradient and curvature of their rows for every model, and Spark sums those per
 model. MLlib would take a job per iteration and model, which rules out thousands of snapshots.
 """
@@ -16,20 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.functions.sql import is_in, literal, named
+from wearwise.functions.sql import is_in, literal
 from wearwise.models.encoding import Encoding, fitted_statistics
-from wearwise.operators.skew import join_salted, salts_in_use
+from wearwise.operators.skew import split_by_group_size
 from wearwise.protocol import FOLDS, LOGISTIC
 from wearwise.readings import LABEL, MEASURE_NAMES, TYPE, TYPES
-from wearwise.session import materialize, shuffle_width
+from wearwise.session import materialize, shuffle_width, task_rows
 from wearwise.sources.tables import small_table
 
 TERMS = (*(f"type_{kind.lower()}" for kind in TYPES), *MEASURE_NAMES, "intercept")
 MAX_ITERATIONS = 1000
-# A snapshot up to this size is fitted inside one task; a larger one by passes over all its partitions.
-TASK_ROWS = 100_000
 
-_RELATIVE_GAP = 1e-10
+_RELATIVE_GAP = 1e-12
 _MODELS_PER_PASS = 1000
 _PER_SNAPSHOT = "snapshot_id bigint, row_count bigint, failures bigint, coefficients array<double>, objective double"
 
@@ -40,7 +38,7 @@ class LogisticModel:
 
     encoding: Encoding
     coefficients: list[float]
-    objective: float
+    objective: float | None = None
 
     def risk_sql(self) -> str:
         inputs = [*self.encoding.inputs().values(), "1"]
@@ -52,39 +50,47 @@ class LogisticModel:
         return F.expr(self.risk_sql())
 
     def parameters(self) -> dict:
-        return {"encoding": self.encoding._asdict(), "coefficients": self.coefficients, "objective": self.objective}
+        return {"encoding": self.encoding._asdict(), "coefficients": self.coefficients}
 
     @classmethod
     def from_parameters(cls, stored: Mapping) -> "LogisticModel":
-        return cls(Encoding(**stored["encoding"]), stored["coefficients"], stored["objective"])
+        return cls(Encoding(**stored["encoding"]), stored["coefficients"])
+
+
+def _parts(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Loss, gradient and Hessian out of the one vector in which they are added up."""
+    size = len(TERMS)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
 
 
 class _Search:
     """Newton's method with step halving. It is told the sums at ``trial`` and picks the next one."""
 
-    def __init__(self) -> None:
-        self.trial = self.best = np.zeros(len(TERMS))
-        self.objective = np.inf
+    def __init__(self, total_weight: float, start: np.ndarray | None = None) -> None:
+        # With all coefficients zero every row has the loss ln 2, so a bad start is known as one.
+        self.best, self.objective = np.zeros(len(TERMS)), total_weight * np.log(2)
+        self.trial = self.best if start is None else start
         self.iterations = 0
         self.is_done = False
 
     def advance(self, sums: np.ndarray) -> None:
-        size = len(TERMS)
-        objective = sums[0] + self.trial @ self.trial / 2
-        if objective > self.objective:
+        loss, gradient, hessian = _parts(sums)
+        objective = loss + self.trial @ self.trial / 2
+        if objective > self.objective * (1 + 1000 * _RELATIVE_GAP):
             self.trial = (self.trial + self.best) / 2
         else:
-            gradient = sums[1 : size + 1] + self.trial
-            step = np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.eye(size), gradient)
+            gradient = gradient + self.trial
+            step = np.linalg.solve(hessian + np.eye(len(TERMS)), gradient)
             self.best, self.objective, self.trial = self.trial, float(objective), self.trial - step
-            self.is_done = gradient @ step / 2 <= _RELATIVE_GAP * objective
+            if gradient @ step / 2 <= _RELATIVE_GAP * objective:
+                self.best, self.is_done = self.trial, True
         self.iterations += 1
         self.is_done |= self.iterations >= MAX_ITERATIONS
 
     @property
     def coefficients(self) -> list[float]:
-        """Without the digits that depend on the order in which partial sums met."""
-        return self.best.round(8).tolist()
+        """Without the digits that depend on how the rows were partitioned."""
+        return (self.best.round(7) + 0.0).tolist()
 
 
 def _numeric(rows: DataFrame, part: str) -> DataFrame:
@@ -102,36 +108,70 @@ def _design(kinds: np.ndarray, measures: np.ndarray, encoding: Encoding) -> np.n
     return np.column_stack([np.eye(len(TYPES))[kinds], standardized, np.ones(len(kinds))])
 
 
-def _sums(design: np.ndarray, labels: np.ndarray, encoding: Encoding, at: np.ndarray) -> np.ndarray:
+def _sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The weighted log loss of some rows, its gradient and its Hessian, as one vector."""
-    weights, log_odds = np.take(encoding.class_weights, labels), design @ at
-    softplus = np.logaddexp(0, log_odds)
+    log_odds = design @ at
+    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
     risk = np.exp(log_odds - softplus)
     loss = weights @ (softplus - labels * log_odds)
     hessian = (design.T * (weights * risk * (1 - risk))) @ design
     return np.concatenate([[loss], (weights * (risk - labels)) @ design, hessian.ravel()])
 
 
+def _solve_in_task(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> _Search:
+    search = _Search(weights.sum())
+    while not search.is_done:
+        search.advance(_sums(design, labels, weights, search.trial))
+    return search
+
+
+def _own_optimum(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``_sums`` at zero of the parabola that matches the rows' loss at their own optimum.
+
+    Added up over all tasks, these parabolas have their minimum so close to the true one that it
+    saves about four passes to start from there.
+    """
+    optimum = _solve_in_task(design, labels, weights).best
+    loss, gradient, hessian = _parts(_sums(design, labels, weights, optimum))
+    return np.concatenate([[loss], gradient - hessian @ optimum, hessian.ravel()])
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _one_pass(
-    numeric: DataFrame, trials: Mapping[int, tuple[Encoding, np.ndarray]], learns_from: np.ufunc
+    numeric: DataFrame,
+    trials: Mapping[int, tuple[Encoding, np.ndarray | None]],
+    learns_from: np.ufunc,
 ) -> dict[int, np.ndarray]:
-    """``_sums`` over all rows for each model. What is collected is 91 numbers per model."""
+    """For each model, the total of ``_sums`` at its trial or, without one, of ``_own_optimum``.
+
+    What is collected is 91 numbers per model.
+    """
+    block_rows = task_rows(numeric.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            parts, (kinds, measures, labels) = batch["part"].to_numpy(), _arrays(batch)
+        for block in _in_blocks(batches, block_rows):
+            parts, (kinds, measures, labels) = block["part"].to_numpy(), _arrays(block)
             for key, (encoding, at) in trials.items():
-                mine = np.flatnonzero(learns_from(parts, key))
-                if len(mine):
+                if (mine := learns_from(parts, key)).any():
                     design = _design(kinds[mine], measures[mine], encoding)
-                    totals[key] = totals.get(key, 0) + _sums(design, labels[mine], encoding, at)
-        for key, sums in totals.items():
-            yield pa.record_batch({"model": np.full(len(sums), key), "place": np.arange(len(sums)), "value": sums})
+                    problem = design, labels[mine], np.take(encoding.class_weights, labels[mine])
+                    sums = _own_optimum(*problem) if at is None else _sums(*problem, at)
+                    yield pa.record_batch({"model": [key], "sums": [sums]})
 
-    partials = numeric.mapInArrow(partial_sums, "model bigint, place bigint, value double")
+    partials = numeric.mapInArrow(partial_sums, "model bigint, sums array<double>")
+    totals = partials.selectExpr("model", "posexplode(sums)").groupBy("model", "pos").sum("col")
     sums = {key: np.zeros(1 + len(TERMS) + len(TERMS) ** 2) for key in trials}
-    for key, place, value in partials.groupBy("model", "place").sum("value").collect():
+    for key, place, value in totals.collect():
         sums[key][place] = value
     return sums
 
@@ -140,7 +180,12 @@ def _fit_together(
     numeric: DataFrame, encodings: Mapping[int, Encoding], learns_from: np.ufunc
 ) -> dict[int, LogisticModel]:
     """Fit the model of each key on the rows for which ``learns_from(part, key)`` is true."""
-    searches = {key: _Search() for key, encoding in encodings.items() if encoding.has_both_classes}
+    unstarted = {key: (fitted, None) for key, fitted in encodings.items() if fitted.has_both_classes}
+    searches = {}
+    for key, sums in _one_pass(numeric, unstarted, learns_from).items():
+        _, gradient, hessian = _parts(sums)
+        start = -np.linalg.solve(hessian + np.eye(len(TERMS)), gradient)
+        searches[key] = _Search(encodings[key].row_count, start)
     while trials := {key: (encodings[key], s.trial) for key, s in searches.items() if not s.is_done}:
         for key, sums in _one_pass(numeric, trials, learns_from).items():
             searches[key].advance(sums)
@@ -172,32 +217,35 @@ def _fit_small_snapshot(rows: pa.Table) -> pa.Table:
     kinds, measures, labels = _arrays(rows)
     scales = np.where(np.ptp(measures, axis=0) > 0, measures.std(axis=0), 1.0)
     encoding = Encoding(measures.mean(axis=0), scales, *np.bincount(labels).tolist())
-    design, search = _design(kinds, measures, encoding), _Search()
-    while not search.is_done:
-        search.advance(_sums(design, labels, encoding, search.trial))
+    weights = np.take(encoding.class_weights, labels)
+    search = _solve_in_task(_design(kinds, measures, encoding), labels, weights)
     return pa.Table.from_pylist([_snapshot_record(rows["part"][0].as_py(), encoding, search)])
 
 
-def fit_per_snapshot(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """One model for each snapshot that has enough rows of both classes to be cross-validated."""
+def fit_per_snapshot(rows: DataFrame) -> DataFrame:
+    """One model for each snapshot that has enough rows of both classes to be cross-validated.
+
+    A snapshot that fits into a task is solved there. The others are fitted by passes over all their
+    partitions, a bounded number of them at a time.
+    """
     spark = rows.sparkSession
-    sizes = materialize(
-        rows.groupBy("snapshot_id")
-        .agg(*named(size="count(*)", bad=f"sum({LABEL})", salts=salts_in_use()))
-        .where(f"least(bad, size - bad) >= {FOLDS}")
-    )
-    small = join_salted(rows, sizes.where(f"size <= {task_rows}"), ["snapshot_id"])
+    small, large = split_by_group_size(rows, "snapshot_id")
+    class_sizes = (f"count_if({LABEL} = {label}) OVER (PARTITION BY part)" for label in (0, 1))
     fitted = (
         _numeric(small, "snapshot_id")
         .repartition(shuffle_width(spark), "part")
+        .selectExpr("*", f"least({', '.join(class_sizes)}) >= {FOLDS} AS suffices")
+        .where("suffices")
         .groupBy("part")
         .applyInArrow(_fit_small_snapshot, _PER_SNAPSHOT)
     )
-    large_ids = (row.snapshot_id for row in sizes.where(f"size > {task_rows}").toLocalIterator())
-    for ids in batched(large_ids, _MODELS_PER_PASS):
-        numeric = materialize(_numeric(rows.where(is_in("snapshot_id", ids)), "snapshot_id"))
-        encodings = {row.part: Encoding.of(row) for row in fitted_statistics(numeric, ["part"]).collect()}
-        models = _fit_together(numeric, encodings, np.equal)
+    if large is None:
+        return fitted
+    numeric = materialize(_numeric(large, "snapshot_id"))
+    statistics = fitted_statistics(numeric, ["part"]).where(f"least(failures, non_failures) >= {FOLDS}")
+    for some in batched(statistics.toLocalIterator(), _MODELS_PER_PASS):
+        encodings = {row.part: Encoding.of(row) for row in some}
+        models = _fit_together(numeric.where(is_in("part", encodings)), encodings, np.equal)
         records = [_snapshot_record(key, model.encoding, model) for key, model in models.items()]
         fitted = fitted.union(materialize(small_table(spark, records, _PER_SNAPSHOT)))
     return fitted

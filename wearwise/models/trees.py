@@ -1,9 +1,12 @@
 """The array arithmetic that the tasks of a forest job run on their rows.
 
-A reading arrives as one 64-bit code. Each feature has a field of ``FIELD_BITS`` in it, which holds
-twice the feature's bin plus the label. One shift and one mask thus give a row's cell in a histogram
-over bins and classes. A tree is stored level by level: node ``i`` has the children ``2i`` and
-``2i + 1`` on the next level. A node that is not split passes all of its rows to the left.
+A reading arrives as one 64-bit code. Each feature has a field in it that holds twice the feature's
+bin plus the label, so a shift and a mask give the row's cell in a histogram over bins and classes.
+Above each field is a spare bit. A split is a number that, added to a code, carries into that bit
+exactly if the row goes right.
+
+A tree is stored level by level: node ``i`` has the children ``2i`` and ``2i + 1`` on the next
+level. A node that is not split passes all of its rows to the left.
 """
 
 import math
@@ -13,8 +16,10 @@ import numpy as np
 
 FEATURE_COUNT = 6
 BINS = 128
-FIELD_BITS = (2 * BINS - 1).bit_length()
-_FIELD_MASK = 2**FIELD_BITS - 1
+FIELD_BITS = (2 * BINS).bit_length()
+
+_CELLS = 2 * BINS
+_SPARE_BITS = sum(_CELLS << (feature * FIELD_BITS) for feature in range(FEATURE_COUNT))
 
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with mean one.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
@@ -32,77 +37,100 @@ def level(depth: int) -> slice:
     return slice(2**depth - 1, 2 ** (depth + 1) - 1)
 
 
-def descend(codes: np.ndarray, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Move rows one level down, given that level's split features and the last bins that go left."""
-    fields = (codes >> (features.astype(np.int64) * FIELD_BITS).take(nodes)) & _FIELD_MASK
-    return 2 * nodes + (fields > (2 * cuts.astype(np.int64) + 1).take(nodes))
+def split_tests(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The splits as numbers to add to a code. ``cuts`` has the last bin that goes left."""
+    return (2 * (BINS - 1 - cuts.astype(np.int64))) << (features.astype(np.int64) * FIELD_BITS)
+
 
+def descend(codes: np.ndarray, nodes: np.ndarray, tests: np.ndarray) -> None:
+    """Move rows one level down, in place, given the ``split_tests`` of their level."""
+    carried = tests.take(nodes, mode="wrap")
+    carried += codes
+    carried &= _SPARE_BITS
+    nodes += nodes
+    nodes += np.sign(carried, out=carried)
 
-def route(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
-    """The node that each row reaches at ``depth``."""
-    nodes = np.zeros(len(codes), np.int64)
-    for above in range(depth):
-        nodes = descend(codes, nodes, features[level(above)], cuts[level(above)])
-    return nodes
 
+def bootstrap_keys(seed: int, tree_count: int) -> np.ndarray:
+    """A random odd multiplier for each tree."""
+    return np.random.default_rng(seed).integers(2**64, size=tree_count, dtype=np.uint64) | 1
 
-def bootstrap_draws(tickets: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
-    """How often each row is in the sample of the tree with this seed. Only its ticket decides."""
-    multiplier = np.random.default_rng((*seed, 1)).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    return _DRAWS.take(((tickets.view(np.uint64) * multiplier) >> np.uint64(48)).view(np.int64))
+
+def bootstrap_draws(tickets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How often a row is in a tree's sample. Only the row's ticket and the tree's key decide."""
+    return _DRAWS.take(((tickets.view(np.uint64) * keys) >> 48).view(np.int64), mode="wrap")
 
 
 class GrowingTree:
-    """A tree whose levels above ``depth`` are split. ``risks`` and ``is_open`` describe that level."""
+    """A tree that is split above ``depth``. ``risks`` and ``is_open`` describe the nodes there."""
 
-    def __init__(self, seed: tuple[int, int], class_weights: list[float], settings: TreeSettings) -> None:
+    def __init__(self, seed: tuple[int, int], class_weights: list[float], settings: TreeSettings):
         inner_nodes = 2**settings.depth - 1
         shuffled = np.random.default_rng(seed).random((inner_nodes, FEATURE_COUNT)).argsort(axis=1)
         self.offered = shuffled[:, : settings.features_per_split].astype(np.uint8)
-        self.class_weights, self.min_leaf_rows = class_weights, settings.min_leaf_rows
-        self.features, self.cuts = np.zeros(inner_nodes, np.uint8), np.full(inner_nodes, BINS - 1, np.uint8)
+        self.class_weights = class_weights
+        self.min_leaf_rows = settings.min_leaf_rows
+        self.features = np.zeros(inner_nodes, np.uint8)
+        self.cuts = np.full(inner_nodes, BINS - 1, np.uint8)
         self.depth, self.risks, self.is_open = 0, np.array([0.5]), np.array([True])
 
+    def advance(self, codes: np.ndarray, nodes: np.ndarray, start: int) -> None:
+        """Move rows, in place, from their nodes at depth ``start`` to those at ``depth``."""
+        for here in map(level, range(start, self.depth)):
+            descend(codes, nodes, split_tests(self.features[here], self.cuts[here]))
+
     def histogram(self, codes: np.ndarray, draws: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Drawn rows by open node, offered feature, bin and class. Histograms of shards add up."""
-        width, open_nodes = 2 * BINS, np.count_nonzero(self.is_open)
-        starts = (np.where(self.is_open, np.cumsum(self.is_open) - 1, open_nodes) * width).take(nodes)
-        counts = [
-            np.bincount(starts + ((codes >> shifts.take(nodes)) & _FIELD_MASK), draws, (open_nodes + 1) * width)
-            for shifts in self.offered[level(self.depth)].T.astype(np.int64) * FIELD_BITS
-        ]
-        return np.stack([per_feature[:-width].reshape(open_nodes, BINS, 2) for per_feature in counts], axis=1)
-
-    def _risk(self, rows: np.ndarray) -> np.ndarray:
-        weighted = rows * self.class_weights
-        everything = weighted.sum(axis=-1)
-        return np.divide(weighted[:, 1], everything, out=np.full(len(rows), 0.5), where=everything > 0)
-
-    def _impurity(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-        """Proportional to the weighted Gini impurity times the weight; infinite for too few rows."""
-        weight = good * self.class_weights[0] + bad * self.class_weights[1]
-        return np.divide(good * bad, weight, out=np.full(good.shape, np.inf), where=good + bad >= self.min_leaf_rows)
+        """Drawn rows by offered feature, open node, bin and class. Those of shards add up."""
+        size = np.count_nonzero(self.is_open) * _CELLS
+        # Rows in closed nodes are counted past the end, and cut off.
+        starts = np.where(self.is_open, (np.cumsum(self.is_open) - 1) * _CELLS, size)
+        starts, counts = starts.take(nodes, mode="wrap"), []
+        for shifts in self.offered[level(self.depth)].T.astype(np.int64) * FIELD_BITS:
+            cells = shifts.take(nodes, mode="wrap")
+            np.right_shift(codes, cells, out=cells)
+            cells &= _CELLS - 1
+            cells += starts
+            counts.append(np.bincount(cells, draws, size)[:size].reshape(-1, BINS, 2))
+        return np.stack(counts)
+
+    def _risk(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        good, bad = good * self.class_weights[0], bad * self.class_weights[1]
+        return np.divide(bad, good + bad, out=np.full(len(bad), 0.5), where=good + bad > 0)
+
+    def _merit(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        """By how much each cut lowers the weighted Gini impurity, up to a factor per node.
+
+        ``good`` and ``bad`` count the rows left of the cut. One that leaves too few rows gets 0.
+        """
+        rows, weight = good + bad, good * self.class_weights[0] + bad * self.class_weights[1]
+        contrast = bad * good[..., -1:] - good * bad[..., -1:]
+        contrast *= (rows >= self.min_leaf_rows) & (rows <= rows[..., -1:] - self.min_leaf_rows)
+        return contrast * contrast / (weight * (weight[..., -1:] - weight) + 1e-300)
 
     def split(self, histogram: np.ndarray) -> None:
-        """Give each open node its best split, from the histogram of all rows, and go one level down."""
+        """Give each open node its best split, from the histogram of all rows, and go down a level."""
         nodes = np.flatnonzero(self.is_open)
         each = np.arange(len(nodes))
-        up_to = histogram.reshape(len(nodes), self.offered.shape[1], BINS, 2).cumsum(axis=2)
-        good, bad = up_to[..., 0], up_to[..., 1]
-        impurity = self._impurity(good, bad) + self._impurity(good[..., -1:] - good, bad[..., -1:] - bad)
-        offer = impurity.min(axis=2).argmin(axis=1)
-        impurity, up_to = impurity[each, offer], up_to[each, offer]
-        cut = impurity.argmin(axis=1)
-        splits, left, whole = np.isfinite(impurity[each, cut]), up_to[each, cut], up_to[:, -1]
+        good, bad = (histogram[..., label].cumsum(axis=2, dtype=float) for label in (0, 1))
+        self.risks[nodes] = self._risk(good[0, :, -1], bad[0, :, -1])
+
+        merit = self._merit(good, bad)
+        best_merit = merit.max(axis=2)
+        each = each[best_merit.max(axis=0) > 0]
+        offer, parents = best_merit.argmax(axis=0)[each], nodes[each]
+        good, bad, merit = good[offer, each], bad[offer, each], merit[offer, each]
+        cut = merit.argmax(axis=1)
+        left = [counts[np.arange(len(each)), cut] for counts in (good, bad)]
+        right = [good[:, -1] - left[0], bad[:, -1] - left[1]]
         # Where empty bins part the two sides, the cut goes into the middle of the gap.
-        cut += (np.count_nonzero(up_to[..., 0] + up_to[..., 1] == left.sum(axis=1)[:, None], axis=1) - 1) // 2
+        cut += (np.count_nonzero(good + bad == (left[0] + left[1])[:, None], axis=1) - 1) // 2
 
-        here, parents = level(self.depth), nodes[splits]
-        self.features[here][parents] = self.offered[here][parents, offer[splits]]
-        self.cuts[here][parents] = cut[splits]
-        self.risks[nodes] = self._risk(whole)
+        here = level(self.depth)
+        self.features[here][parents] = self.offered[here][parents, offer]
+        self.cuts[here][parents] = cut
+        children = np.concatenate([2 * parents, 2 * parents + 1])
+        good, bad = np.concatenate([left, right], axis=1)
         self.depth, self.risks = self.depth + 1, self.risks.repeat(2)
+        self.risks[children] = self._risk(good, bad)
         self.is_open = np.zeros(len(self.risks), bool)
-        for children, rows in ((2 * parents, left[splits]), (2 * parents + 1, (whole - left)[splits])):
-            self.risks[children] = self._risk(rows)
-            self.is_open[children] = (rows.min(axis=1) > 0) & (rows.sum(axis=1) >= 2 * self.min_leaf_rows)
+        self.is_open[children] = (good * bad > 0) & (good + bad >= 2 * self.min_leaf_rows)

@@ -4,59 +4,45 @@ from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearwise.functions.sql import fan_out, literal, named, record
 from wearwise.operators.distributions import value_counts
-from wearwise.operators.ordering import in_large_group
-from wearwise.operators.skew import join_salted
+from wearwise.operators.skew import join_counted, split_by_group_size
 from wearwise.protocol import TIE_TOLERANCE
 from wearwise.readings import MEASURE_NAMES, MEASURES
 from wearwise.session import materialize
 
 RANKS = {measure.name: f"{measure.short_name}_rank" for measure in MEASURES}
-# Up to this many distinct values, of about 30 bytes each, the ranks are broadcast.
-BROADCAST_VALUES = 2_000_000
 
 
-def with_average_ranks(
-    rows: DataFrame,
-    counts: DataFrame,
-    by: Sequence[str] = (),
-    broadcast_values: int = BROADCAST_VALUES,
-) -> DataFrame:
+def with_average_ranks(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each measure's rank, given the rows' ``value_counts``. Ties share their average rank.
 
     Sensors have a finite resolution, so the distinct values are usually few enough to broadcast,
     and the rows are not shuffled at all. Beyond that, each measure takes a salted join.
     """
-    ranks = materialize(
-        counts.selectExpr(*by, "feature", "value", "salts", "overall_so_far - (overall - 1) / 2 AS rank")
-    )
-    is_small = ranks.count() <= broadcast_values
     keys = [*by, "value"]
+    ranks = materialize(counts.selectExpr(*keys, "feature", "salts", "overall_so_far - (overall - 1) / 2 AS rank"))
+    distinct_values = ranks.count()
     for measure, rank in RANKS.items():
         lookup = ranks.where(f"feature = {literal(measure)}").selectExpr(*keys, "salts", f"rank AS {rank}")
         keyed = rows.selectExpr("*", f"double({measure}) AS value")
-        if is_small:
-            rows = keyed.join(F.broadcast(lookup.drop("salts")), keys).drop("value")
-        else:
-            rows = join_salted(keyed, lookup, keys).drop("value")
+        rows = join_counted(keyed, lookup, distinct_values, keys).drop("value")
     return rows
 
 
 def ranks_within(rows: DataFrame, by: str) -> DataFrame:
     """Average ranks per group. Small groups take windows over one shuffle, large ones a lookup."""
-    is_large = in_large_group(rows, [by])
-    large = rows.where(is_large)
-    looked_up = with_average_ranks(large, value_counts(large, [by]), [by])
 
     def windowed(measure: str) -> str:
         order = f"(PARTITION BY {by} ORDER BY {measure})"
         return f"(rank() OVER {order} + count(*) OVER {order}) / 2 AS {RANKS[measure]}"
 
-    small = rows.where(f"NOT {is_large}").selectExpr(by, *map(windowed, MEASURE_NAMES))
-    return small.union(looked_up.select(*small.columns))
+    small, large = split_by_group_size(rows, by)
+    ranks = small.selectExpr(by, *map(windowed, MEASURE_NAMES))
+    if large is None:
+        return ranks
+    return ranks.union(with_average_ranks(large, value_counts(large, [by]), [by]).select(*ranks.columns))
 
 
 def _rho_column(first: str, second: str) -> str:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wearwise.functions.rates import PROFILE_Z, wilson_bounds
 from wearwise.functions.sql import fan_out, how_many, literal, named, record, total
 from wearwise.operators.ordering import quantile, running_totals
-from wearwise.operators.skew import salts_in_use
+from wearwise.operators.skew import salts_in_use, split_by_group_size
 from wearwise.readings import LABEL, MEASURE_NAMES, TYPE, TYPES
+from wearwise.session import shuffle_width
 from wearwise.sources.tables import small_table
 
 # The groups that a measure is summarized for, and the aggregate that counts each one's rows.
@@ -35,8 +36,12 @@ _SKETCH_ACCURACY = 2500
 
 
 def measure_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per reading and measure, with the measure in ``feature`` and ``value``."""
-    return rows.unpivot(list(keep), list(MEASURE_NAMES), "feature", "value")
+    """One row per reading and measure, with the measure in ``feature`` and ``value``.
+
+    Unlike ``unpivot``, ``stack`` lets Spark keep track of how the rows are partitioned.
+    """
+    pairs = ", ".join(f"{literal(name)}, double({name})" for name in MEASURE_NAMES)
+    return rows.selectExpr(*keep, f"stack({len(MEASURE_NAMES)}, {pairs}) AS (feature, value)")
 
 
 def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -91,14 +96,24 @@ def five_numbers(counts: DataFrame) -> DataFrame:
     return grouped.agg(*named(row_count="sum(n)", **figures))
 
 
-def class_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact medians of each measure per group, overall and by class."""
-    medians = {
-        f"{name}_median": quantile("value", name, 1, 2) for name in ("overall", "failure", "no_failure")
-    }
-    return counts.groupBy(*by, "feature").agg(
-        *named(failures="sum(failure)", non_failures="sum(no_failure)", **medians)
+def class_medians(rows: DataFrame, by: str) -> DataFrame:
+    """Exact medians of each measure per group, overall and by class.
+
+    Spark's ``median`` holds a group's values in memory, so only groups that fit into a task use it.
+    """
+    members = {"overall": "true", "failure": f"{LABEL} = 1", "no_failure": f"{LABEL} = 0"}
+    small, large = split_by_group_size(rows, by)
+    in_memory = {f"{name}_median": f"median(if({test}, value, NULL))" for name, test in members.items()}
+    medians = (
+        measure_values(small.repartition(shuffle_width(rows.sparkSession), by), [by, LABEL])
+        .groupBy(by, "feature")
+        .agg(*named(failures=GROUPS["failure"], non_failures=GROUPS["no_failure"], **in_memory))
     )
+    if large is None:
+        return medians
+    from_totals = {f"{name}_median": quantile("value", name, 1, 2) for name in members}
+    figures = named(failures="sum(failure)", non_failures="sum(no_failure)", **from_totals)
+    return medians.union(value_counts(large, [by]).groupBy(by, "feature").agg(*figures))
 
 
 def cumulative_distribution(counts: DataFrame) -> DataFrame:

@@ -20,18 +20,20 @@ JUDGEABLE = f"{KNOWN_LABEL} AND {rates.is_probability('score')}"
 CLASS_COUNTS = {"bad": f"count_if({LABEL} = 1)", "good": f"count_if({LABEL} = 0)"}
 
 
-def _mean_over_failures(value: str) -> str:
+def _sum_over_failures(value: str, fraction_digits: int) -> str:
     """An aggregate over a curve; null unless both classes occur.
 
     Terms are added as decimals, which is exact, so a receipt does not depend on the task order.
     """
-    term = f"if(bad > 0, CAST(bad * ({value}) AS DECIMAL(38, 22)), NULL)"
-    return f"if(sum(good) > 0, try_divide(double(sum({term})), sum(bad)), NULL)"
+    term = f"if(bad > 0, CAST(bad * ({value}) AS DECIMAL(38, {fraction_digits})), NULL)"
+    return f"if(sum(good) > 0, double(sum({term})), NULL)"
 
 
+_PRECISIONS = _sum_over_failures("tp / (tp + fp)", fraction_digits=22)
+_MISORDERED_PAIRS = _sum_over_failures("fp - good / 2", fraction_digits=1)
 RANKING_METRICS = {
-    "average_precision": _mean_over_failures("tp / (tp + fp)"),
-    "roc_auc": _mean_over_failures("try_divide(tn + good / 2, tn + fp)"),
+    "average_precision": f"try_divide({_PRECISIONS}, sum(bad))",
+    "roc_auc": f"1 - try_divide({_MISORDERED_PAIRS}, double(sum(bad)) * sum(good))",
 }
 
 

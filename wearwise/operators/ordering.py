@@ -6,60 +6,47 @@ slices of consecutive values. Each slice is summed on its own, and the totals of
 are added afterwards. Where the cuts fall decides only the balance, never the result.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from wearwise.functions.sql import is_in, literal, named
-from wearwise.session import materialize, shuffle_width
+from wearwise.functions.sql import is_in, named
+from wearwise.protocol import SEED
+from wearwise.session import materialize, shuffle_width, task_rows
 
 _UNCUT = -1
+_SLICES_PER_PARTITION = 4
+_PROBES_PER_SLICE = 32
 
 
-def slice_count(rows: DataFrame) -> int:
-    return 2 * shuffle_width(rows.sparkSession)
+def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``slice``, which cuts the large groups into about equal runs of ``value``.
 
-
-def _edges_up_to(value: str, edges: Sequence[float]) -> str:
-    """How many of the sorted edges are at most ``value``, by binary search."""
-    steps = [2**power for power in reversed(range(len(edges).bit_length()))]
-    advance = f"if(get({literal(edges)}, found + step - 1) <= {value}, found + step, found)"
-    return f"aggregate({literal(steps)}, 0, (found, step) -> {advance})" if edges else "0"
-
-
-def _sketch(rows: DataFrame, *values: str) -> list[list[float]]:
-    """The distinct quantiles that cut each value into slices. Their number bounds what is collected."""
-    slices = slice_count(rows)
-    columns = {f"value_{place}": f"double({value})" for place, value in enumerate(values)}
-    found = rows.select(*named(**columns)).approxQuantile(
-        list(columns), [i / slices for i in range(1, slices)], relativeError=0.25 / slices
-    )
-    return [sorted(set(quantiles)) for quantiles in found]
-
-
-def _group_hash(by: Sequence[str]) -> str:
-    return f"hash({', '.join(by)})"
-
-
-def in_large_group(rows: DataFrame, by: Sequence[str]) -> str:
-    """SQL that is true for every group with two slices' share of the rows, and for few others.
-
-    Such a group fills a long stretch of the sorted group hashes, so it is among their quantiles.
+    Like a range partitioner, this looks at a fixed number of random rows per slice. They show which
+    groups are large and where to cut them. A table that fits into one task is not cut.
     """
-    (hashes,) = _sketch(rows, _group_hash(by))
-    return is_in(_group_hash(by), map(int, hashes))
-
-
-def with_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``slice``, which cuts the large groups at the quantiles of ``value``."""
-    hashes, edges = _sketch(rows, _group_hash(by), value)
-    is_large = is_in(_group_hash(by), map(int, hashes))
-    place = _edges_up_to(f"double({value})", edges)
-    return rows.selectExpr("*", f"if({is_large}, {place}, {_UNCUT}) AS slice")
+    spark, row_count = rows.sparkSession, rows.count()
+    uncut = rows.selectExpr("*", f"{_UNCUT} AS slice")
+    if row_count <= task_rows(spark):
+        return uncut
+    group = f"xxhash64({', '.join(by)})"
+    wanted = _PROBES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_width(spark)
+    probes = rows.sample(min(1.0, wanted / row_count), SEED).selectExpr(group, value).collect()
+    hits = Counter(key for key, _ in probes)
+    large = {key for key, count in hits.items() if count >= _PROBES_PER_SLICE / 2}
+    if not large:
+        return uncut
+    edges = sorted(float(found) for key, found in probes if key in large)[::_PROBES_PER_SLICE]
+    cutter = Bucketizer(splits=sorted({-inf, *edges, inf}), inputCol=value, outputCol="bucket")
+    place = f"if({is_in(group, large)}, int(bucket), {_UNCUT}) AS slice"
+    return cutter.transform(rows).selectExpr(*rows.columns, place)
 
 
 def accumulate(
-    sliced: DataFrame,
+    rows: DataFrame,
     by: Sequence[str],
     value: str,
     weights: Sequence[str],
@@ -67,8 +54,10 @@ def accumulate(
 ) -> DataFrame:
     """Add ``<weight>_so_far``, this row included, and ``<weight>_total`` for each weight column.
 
-    ``value`` has to be unique within a group, and neither it nor the group's keys may be null.
+    ``value`` has to be finite and unique within a group, and the group's keys may not be null. The
+    result is partitioned by the keys and ``slice``.
     """
+    sliced = _with_slices(rows, by, value)
     group, direction = ", ".join(by), "DESC" if descending else "ASC"
     in_slice = f"PARTITION BY {group}, slice ORDER BY {value} {direction} ROWS BETWEEN"
     over_slices = f"PARTITION BY {group} ORDER BY slice {direction} ROWS BETWEEN"
@@ -112,7 +101,7 @@ def running_totals(
     are combined before the first shuffle, so a hot value costs nothing, and ``rows`` is read once.
     """
     tallies = materialize(rows.groupBy(*by, value).agg(*named(**weights, **(carried or {}))))
-    return accumulate(with_slices(tallies, by, value), by, value, list(weights), descending)
+    return accumulate(tallies, by, value, list(weights), descending)
 
 
 def quantile(value: str, weight: str, part: int, parts: int) -> str:

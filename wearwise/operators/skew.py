@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwise.functions.sql import named
+from wearwise.session import broadcast_rows, materialize, task_rows
 
 _SALTS = 64
 
@@ -37,6 +39,24 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_counted(
+    rows: DataFrame, groups: DataFrame, group_count: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_salted``, unless the counted groups are few enough to broadcast, which moves no row."""
+    if group_count <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(groups.drop("salts")), list(keys), how)
+    return join_salted(rows, groups, keys, how)
+
+
+def split_by_group_size(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit into one task, and those of the others, if there are any."""
+    sizes = rows.groupBy(by).agg(*named(size="count(*)", salts=salts_in_use()))
+    large = materialize(sizes.where(f"size > {task_rows(rows.sparkSession)}"))
+    if (count := large.count()) == 0:
+        return rows, None
+    return tuple(join_counted(rows, large, count, [by], how) for how in ("left_anti", "left_semi"))
+
+
 def with_repeat_flag(rows: DataFrame, keys: Sequence[str], name: str, among: str) -> DataFrame:
     """Flag the rows that meet ``among`` and share their keys with an earlier row that does too."""
     repeated = (

@@ -1,93 +1,125 @@
 """Stratified holdouts and folds with exact class counts.
 
 ``sampleBy`` and ``randomSplit`` meet their fractions only on average and depend on how rows are
-partitioned. Here every row gets a ticket, a seeded hash of its ``row_id``, and each class is dealt
-out in ticket order. The outcome is the same on any cluster and under any row order. For a given seed
-the hash maps 64-bit ids one to one, so no two tickets tie.
+partitioned. Here every row gets a ticket, a seeded hash of its ``row_id``, and each class is shared
+out in ticket order. The outcome is the same on any cluster and under any row order. For a given
+seed the hash maps 64-bit ids one to one, so no two tickets tie.
 """
 
+import math
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wearwise.errors import ContractError
-from wearwise.functions.sql import all_labels, all_of, literal, named
-from wearwise.operators.ordering import accumulate, slice_count, with_slices
+from wearwise.functions.sql import all_labels, all_of, how_many, is_in, literal, named
+from wearwise.operators import ordering
 from wearwise.operators.skew import with_repeat_flag
 from wearwise.protocol import FOLDS, HOLDOUT_FRACTION, SEED
 from wearwise.readings import KNOWN_LABEL, KNOWN_TYPE, LABEL, USABLE, WITHIN_GUARDRAILS
+from wearwise.session import shuffle_width
 
 
 def _ticket(purpose: str, seed: int) -> str:
     return f"xxhash64({literal(purpose)}, {seed}L, row_id)"
 
 
-def class_sizes(rows: DataFrame) -> tuple[int, int]:
-    """The numbers of non-failures and failures."""
-    return tuple(rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+class _Lottery:
+    """Cuts each class into parts of exact sizes without sorting or shuffling the table.
 
+    Tickets are uniform, so their top bits make even buckets. One scan counts the buckets, which
+    tells in which of them each part ends. A second one orders just those few buckets to find the
+    last ticket of each part. After that, a row's part is a comparison.
+    """
 
-def _with_place_in_class(rows: DataFrame, ticket: str) -> DataFrame:
-    """Add ``place``, counted from 1. Tickets are uniform, so their top bits make even slices."""
-    low_bits = 64 - slice_count(rows).bit_length()
-    sliced = rows.select(
-        "*", *named(ticket=ticket, slice=f"shiftright({ticket}, {low_bits}) + {2 ** (63 - low_bits)}", one="1")
-    )
-    return accumulate(sliced, [LABEL], "ticket", ["one"]).withColumnRenamed("one_so_far", "place")
-
+    def __init__(self, rows: DataFrame, ticket: str) -> None:
+        bits = (32 * shuffle_width(rows.sparkSession)).bit_length()
+        bucket = f"({LABEL} * {2**bits}L + shiftright({ticket}, {64 - bits}) + {2 ** (bits - 1)})"
+        self._ticket = ticket
+        self._tickets = rows.select(*named(ticket=ticket, bucket=bucket))
+        self._counts = np.zeros(2 * 2**bits, np.int64)
+        for number, count in self._tickets.groupBy("bucket").count().collect():
+            self._counts[number] = count
+        self.class_sizes: list[int] = self._counts.reshape(2, -1).sum(axis=1).tolist()
+
+    def _tickets_at(self, places: Sequence[int]) -> dict[int, int]:
+        """The tickets at some places, counted from 1 through non-failures and then failures."""
+        ends = self._counts.cumsum()
+        buckets = sorted(set(np.searchsorted(ends, places).tolist()))
+        rows_before = ", ".join(f"{b}L, {ends[b] - self._counts[b]}L" for b in buckets)
+        place = f"map({rows_before})[bucket] + row_number() OVER (PARTITION BY bucket ORDER BY ticket)"
+        placed = self._tickets.where(is_in("bucket", buckets)).select(*named(place=place), "ticket")
+        return dict(placed.where(is_in("place", places)).collect())
+
+    def part(self, sizes: Sequence[Sequence[int]]) -> str:
+        """SQL for a row's part, counted from 0, given each class's part sizes but the last."""
+        starts = (0, self.class_sizes[0])
+        ends = [[start + end for end in accumulate(own)] for start, own in zip(starts, sizes)]
+        wanted = [end for start, own in zip(starts, ends) for end in own if end > start]
+        last_tickets = self._tickets_at(wanted) if wanted else {}
+        good, bad = (
+            how_many(f"{self._ticket} > {last_tickets[end]}L" if end > start else "true" for end in own)
+            for start, own in zip(starts, ends)
+        )
+        return f"if({LABEL} = 1, {bad}, {good})"
 
-def _split_name(non_failures: str, failures: str, fraction: float) -> str:
-    """'holdout' for the first places of each class, in proportion to the class's size.
 
-    The holdout's size is rounded up. Its failures are rounded to nearest, halves down, in decimals
-    because the product of two row counts can exceed 64 bits.
-    """
+def _exact(fraction: float) -> Fraction:
     if not 0 < fraction < 1:
         raise ValueError("The holdout fraction has to lie strictly between 0 and 1.")
-    part, parts = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
-    rows = f"({non_failures} + {failures})"
-    size = f"(({rows} * {part} + {parts - 1}) div {parts})"
-    twice_share = f"CAST(2 * {size} AS DECIMAL(19, 0)) * {failures}"
-    held_failures = f"(({twice_share} + {rows} - 1) div greatest(2 * {rows}, 1))"
-    quota = f"if({LABEL} = 1, {held_failures}, {size} - {held_failures})"
-    return f"if(place <= {quota}, 'holdout', 'training')"
+    return Fraction(fraction).limit_denominator(10**6)
 
 
 def with_holdout(rows: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> DataFrame:
-    """Add ``split_name``, 'training' or 'holdout', to rows whose label is 0 or 1."""
-    non_failures, failures = class_sizes(rows)
-    name = _split_name(f"{non_failures}L", f"{failures}L", fraction)
-    placed = _with_place_in_class(rows, _ticket("holdout", seed))
-    return placed.select(*rows.columns, *named(split_name=name))
+    """Add ``split_name``, 'training' or 'holdout', to rows whose label is 0 or 1.
+
+    The holdout's size is rounded up, and its share of failures to nearest, halves down.
+    """
+    lottery = _Lottery(rows, _ticket("holdout", seed))
+    row_count, failures = sum(lottery.class_sizes), lottery.class_sizes[1]
+    size = math.ceil(row_count * _exact(fraction))
+    held_failures = math.ceil(Fraction(size * failures, row_count or 1) - Fraction(1, 2))
+    part = lottery.part([[size - held_failures], [held_failures]])
+    return rows.select("*", *named(split_name=f"if({part} = 0, 'holdout', 'training')"))
 
 
 def with_holdout_per_group(
     rows: DataFrame, by: str, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Add ``splittable`` and ``split_name`` within each group, which needs two rows of each class."""
-    ticketed = rows.select("*", *named(ticket=_ticket("holdout", seed), bad=LABEL, good=f"1 - {LABEL}"))
-    placed = accumulate(with_slices(ticketed, [by], "ticket"), [by], "ticket", ["good", "bad"]).selectExpr(
-        "*",
-        f"if({LABEL} = 1, bad_so_far, good_so_far) AS place",
-        "least(good_total, bad_total) >= 2 AS splittable",
+    """``with_holdout`` within each group. A group is ``splittable`` with two rows of each class."""
+    part, parts = _exact(fraction).as_integer_ratio()
+    group_rows = "(good_total + bad_total)"
+    size = f"(({group_rows} * {part} + {parts - 1}) div {parts})"
+    # Decimals, because the product of two row counts can exceed 64 bits.
+    twice_share = f"CAST(2 * {size} AS DECIMAL(19, 0)) * bad_total"
+    held_failures = f"(({twice_share} + {group_rows} - 1) div (2 * {group_rows}))"
+    is_held = f"if(bad = 1, bad_so_far <= {held_failures}, good_so_far <= {size} - {held_failures})"
+    outcome = named(
+        splittable="least(good_total, bad_total) >= 2",
+        split_name=f"if(splittable, if({is_held}, 'holdout', 'training'), NULL)",
     )
-    name = f"if(splittable, {_split_name('good_total', 'bad_total', fraction)}, NULL)"
-    return placed.select(*rows.columns, "splittable", *named(split_name=name))
+    ticketed = rows.select("*", *named(ticket=_ticket("holdout", seed), bad=LABEL, good=f"1 - {LABEL}"))
+    return ordering.accumulate(ticketed, [by], "ticket", ["good", "bad"]).select(*rows.columns, *outcome)
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: non-failures and then failures are dealt to the folds in turn, like cards.
+    """Add ``fold``. Fails if a class is too small to be in every fold.
 
-    Fails if a class is too small to be in every fold.
+    The counts are those of dealing out the non-failures and then the failures like cards.
     """
-    non_failures, failures = class_sizes(rows)
+    lottery = _Lottery(rows, _ticket("folds", seed))
+    non_failures, failures = lottery.class_sizes
     if min(non_failures, failures) < folds:
         raise ContractError(
             f"{folds} stratified folds need {folds} rows of each class; "
             f"there are {failures} failures and {non_failures} non-failures."
         )
-    fold = f"int((place - 1 + {LABEL} * {non_failures}L) % {folds})"
-    return _with_place_in_class(rows, _ticket("folds", seed)).select(*rows.columns, *named(fold=fold))
+    good = [len(range(fold, non_failures, folds)) for fold in range(folds - 1)]
+    bad = [len(range(fold, non_failures + failures, folds)) - good[fold] for fold in range(folds - 1)]
+    return rows.select("*", *named(fold=lottery.part([good, bad])))
 
 
 def with_exclusion_reasons(rows: DataFrame) -> DataFrame:

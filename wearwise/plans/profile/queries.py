@@ -76,8 +76,7 @@ def failure_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_class_medians(spark: SparkSession, tables: str) -> DataFrame:
     """The median of each measure in each snapshot, for failures and for non-failures."""
-    counts = distributions.value_counts(usable_training(spark, tables), ["snapshot_id"])
-    return distributions.class_medians(counts, ["snapshot_id"])
+    return distributions.class_medians(usable_training(spark, tables), "snapshot_id")
 
 
 def snapshot_strongest_correlation(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Training jobs. They are given training rows and have no way to reach a holdout."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wearwise.errors import IntegrityError
 from wearwise.functions.json_text import canonical_json
 from wearwise.functions.sql import literal
-from wearwise.models import bundle, cross_validation, forest
-from wearwise.operators import metrics, runs, splitting, validation, verification
+from wearwise.models import bundle, cross_validation
+from wearwise.operators import binned_metrics, metrics, runs, splitting, validation, verification
 from wearwise.operators.manifests import SECTIONS
 from wearwise.plans.split.job import PARTITION_COLUMNS, identity_of, publish_fold_plan
 from wearwise.plans.training import receipts
@@ -33,16 +34,31 @@ def _choose_threshold(scores: DataFrame, model: str) -> dict:
     return receipts.threshold_selection(model, best, pooled)
 
 
-def _run_texts(planned: DataFrame, identity: Mapping, sections: Mapping) -> dict[str, str]:
-    """Compare the candidates on the planned folds, and give the text of every file of the run."""
-    run_id = bundle.run_id_of(identity)
-    heading = {"schema_version": SCHEMA_VERSION, "run_id": run_id}
+class _Outcome(NamedTuple):
+    """The metrics by candidate and fold and, unless the gate closed, the winner and its threshold."""
+
+    per_fold: list[Row]
+    model: bundle.Model | None = None
+    selection: dict | None = None
+
+
+def _select(planned: DataFrame) -> _Outcome:
     result = cross_validation.cross_validate(planned, fit_final=True)
-    per_fold = materialize(cross_validation.compare(result.scores))
-    compared = receipts.cross_validation(per_fold.collect(), identity["fold_plan_sha256"])
-    winner = metrics.choose_model(per_fold).select("chosen").first().chosen
-    selection = winner and _choose_threshold(result.scores, winner)
+    per_fold = materialize(result.compare())
+    listed, (winner,) = concurrently(
+        planned.sparkSession, per_fold.collect, metrics.choose_model(per_fold).select("chosen").first
+    )
+    if winner is None:
+        return _Outcome(listed)
+    return _Outcome(listed, result.final_models[winner], _choose_threshold(result.scores, winner))
 
+
+def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[str, str]:
+    """The text of every file of a run, by name."""
+    run_id, selection = bundle.run_id_of(identity), outcome.selection
+    winner = outcome.model and outcome.model.kind
+    heading = {"schema_version": SCHEMA_VERSION, "run_id": run_id}
+    compared = receipts.cross_validation(outcome.per_fold, identity["fold_plan_sha256"])
     texts = {
         runs.CV_RESULTS.name: canonical_json(heading | compared),
         runs.SELECTION_REPORT.name: receipts.selection_report(run_id, compared, selection),
@@ -59,7 +75,7 @@ def _run_texts(planned: DataFrame, identity: Mapping, sections: Mapping) -> dict
     }
     if winner:
         texts[runs.THRESHOLD_SELECTION.name] = canonical_json(heading | selection)
-        texts |= bundle.bundle_files(result.final_models[winner], identity, selection["value"])
+        texts |= bundle.bundle_files(outcome.model, identity, selection["value"])
         manifest |= {
             "selected_mean_average_precision": compared["candidates"][winner]["average_precision_mean"],
             "threshold": selection["value"],
@@ -78,15 +94,14 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
     validation.require_columns(training, PARTITION_CONTRACT)
     folded = splitting.with_folds(training.where(USABLE).select(*PARTITION_COLUMNS))
     planned = materialize(folded.repartition(shuffle_width(workspace.spark), "row_id"))
-    found, (fold_plan_sha256, _) = concurrently(
-        workspace.spark,
-        lambda: identity_of(planned, split_manifest and split_manifest["training"]),
-        lambda: publish_fold_plan(planned, workspace.root),
+    found = identity_of(planned, split_manifest and split_manifest["training"])
+    outcome, (fold_plan_sha256, _) = concurrently(
+        workspace.spark, lambda: _select(planned), lambda: publish_fold_plan(planned, workspace.root)
     )
     identity = bundle.run_identity(workspace.spark, found["sha256"], fold_plan_sha256)
     sections = {name: split_manifest[name] for name in SECTIONS} if split_manifest else {"training": found}
     run_id = bundle.run_id_of(identity)
-    workspace.run_folder(run_id).publish_texts(_run_texts(planned, identity, sections))
+    workspace.run_folder(run_id).publish_texts(_run_texts(outcome, identity, sections))
     workspace.activate(run_id)
     return run_id
 
@@ -101,15 +116,15 @@ def verify_selection(workspace: Workspace, run_id: str) -> None:
 def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     """Fit and store the forest of usable training rows, and return it as loaded back and probed.
 
-    Its threshold has the highest F1 on out-of-bag scores, which needs no further forest. A stored
+    Its threshold has about the highest F1 on out-of-bag scores, which needs no further forest. A stored
     forest of the same identity is reused, and one of another identity is refused.
     """
     identity = bundle.run_identity(folder.spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
     if not folder.exists():
         model = cross_validation.fit_on_all(rows, FOREST)
-        scores = rows.withColumn("score", forest.out_of_bag_risk(model)).selectExpr("*", f"{literal(FOREST)} AS candidate")
-        curve = metrics.score_curve(scores, ["candidate"])
-        best = metrics.best_thresholds(curve, ["candidate"]).first()
+        scored = rows.select("row_id", LABEL, model.out_of_bag_risk().alias("score"))
+        scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate"))
+        best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
         folder.publish_texts(bundle.bundle_files(model, identity, best.threshold if best else NEUTRAL_THRESHOLD))
     loaded = bundle.load_bundle(folder, bundle.run_id_of(identity))
     loaded.probe(rows)

@@ -12,7 +12,7 @@ from wearwise.plans.training import job, receipts
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import BASELINE, FOREST, LOGISTIC
 from wearwise.readings import LABEL, USABLE
-from wearwise.session import materialize
+from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import HAS_FOLD, read_as_stored, read_table, small_table, usable_training
 
@@ -21,8 +21,12 @@ _SELECTION_SCHEMA = """candidate string, row_count bigint, mean_ap double, std_a
     tn bigint, fp bigint, fn bigint, tp bigint, run_id string"""
 
 
-def _in_stored_folds(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
-    return usable_training(spark, tables, spread=spread).where(HAS_FOLD)
+def _in_stored_folds(spark: SparkSession, tables: str) -> DataFrame:
+    return usable_training(spark, tables).where(HAS_FOLD)
+
+
+def _ready_for_fitting(spark: SparkSession, tables: str) -> DataFrame:
+    return usable_training(spark, tables, spread=True).where(HAS_FOLD)
 
 
 def _out_of_fold(rows: DataFrame, candidate: str) -> DataFrame:
@@ -113,7 +117,7 @@ def logistic_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_out_of_fold_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's score under the random forest of the other stored folds."""
-    return _out_of_fold(_in_stored_folds(spark, tables, spread=True), FOREST)
+    return _out_of_fold(_ready_for_fitting(spark, tables), FOREST)
 
 
 def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -127,8 +131,10 @@ def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = N
 
 def cross_validate_candidates(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The three candidates' metrics on each stored fold, with a receipt in ``<out>/cv_results.json``."""
-    scores = cross_validation.cross_validate(_in_stored_folds(spark, tables, spread=True)).scores
-    per_fold = materialize(cross_validation.compare(scores))
-    receipt = receipts.cross_validation(per_fold.collect(), scores.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first()[0])
+    result = cross_validation.cross_validate(_ready_for_fitting(spark, tables))
+    per_fold, (fold_plan_sha256,) = concurrently(
+        spark, lambda: materialize(result.compare()), result.scores.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first
+    )
+    receipt = receipts.cross_validation(per_fold.collect(), fold_plan_sha256)
     (output_location(spark, out, "cross-validation") / runs.CV_RESULTS.name).publish_json(receipt)
     return per_fold

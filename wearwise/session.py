@@ -21,6 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most rows of one group that a single task is given. Larger groups are cut up.
+TASK_ROWS = "spark.wearwise.taskRows"
+# The most rows, each of a few numbers, that are broadcast. Larger tables take a salted join.
+BROADCAST_ROWS = "spark.wearwise.broadcastRows"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session built elsewhere."""
@@ -63,6 +68,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     if len(actions) < 2:

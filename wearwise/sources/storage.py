@@ -31,9 +31,12 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -65,7 +68,7 @@ class Location:
             raise IntegrityError(f"{self.path} is missing.")
         stream = self._files.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode(errors="replace")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -97,7 +100,7 @@ class Location:
         """Create one small file inside a draft."""
         stream = self._files.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            self._java("org.apache.commons.io.IOUtils").write(text, stream, "UTF-8")
         finally:
             stream.close()
 
