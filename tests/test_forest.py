@@ -1,5 +1,6 @@
 import json
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -43,15 +44,18 @@ def quality(scored, column):
     return average_precision / np.mean(labels), roc_auc
 
 
-def test_every_split_is_the_best_that_a_search_over_all_cuts_finds():
-    chance, weights, settings = np.random.default_rng(5), np.array([0.6, 3.0]), trees.TreeSettings(depth=5)
-    bins, draws = chance.integers(0, 40, (600, 6)) * 3, chance.integers(1, 4, 600).astype(float)
-    labels = (bins[:, 1] + bins[:, 4] + chance.normal(0, 30, 600) > 170).astype(int)
-    codes = ((2 * bins + labels[:, None]) << (np.arange(6) * trees.FIELD_BITS)).sum(axis=1)
-    tree = trees.GrowingTree((1, 2), weights.tolist(), settings)
+@pytest.mark.parametrize("tree", [0, 1])
+def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree):
+    chance, settings = np.random.default_rng(5), trees.TreeSettings(depth=5)
+    bins, tickets = chance.integers(0, 40, (1200, 6)) * 3, chance.integers(2**63, size=1200)
+    labels = (bins[:, 1] + bins[:, 4] + chance.normal(0, 30, 1200) > 170).astype(int)
+    codes = ((2 * bins + labels[:, None]) << (np.arange(6) * 8)).sum(axis=1)
+    blocks = [trees.Block(codes[part], tickets[part]) for part in (slice(501), slice(501, None))]
+    (key,), weights = trees.bootstrap_keys(1, 1), np.array([[0.6, 3.0], [1.0, 1.0]])
+    cohort, draws = trees.Cohort.of_roots(key, settings, weights), trees.bootstrap_draws(tickets, key)
 
     def mass(chosen):
-        return np.bincount(labels[chosen], draws[chosen], 2) * weights
+        return np.bincount(labels[chosen], draws[chosen], 2) * weights[tree]
 
     def gini(here, feature, cut):
         sides = [here & (bins[:, feature] <= cut), here & (bins[:, feature] > cut)]
@@ -60,19 +64,23 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds():
         return sum(mass(side).sum() - (mass(side) ** 2).sum() / mass(side).sum() for side in sides)
 
     nodes = np.zeros(len(codes), np.int64)
-    for depth in range(settings.depth):
-        tree.split(tree.histogram(codes, draws, nodes))
+    for width in (2**depth for depth in range(settings.depth)):
+        offers = cohort.offers()
+        cohort = cohort.split(cohort.histogram([(blocks, [0, 1])]))
+        features, cuts = np.divmod(cohort.tests[tree, width - 1 :], trees.BINS)
         for node in np.unique(nodes):
-            here, place = nodes == node, 2**depth - 1 + node
-            best = min(gini(here, feature, cut) for feature in tree.offered[place] for cut in range(trees.BINS))
-            is_split = tree.cuts[place] < trees.BINS - 1
-            assert not is_split or gini(here, tree.features[place], tree.cuts[place]) == pytest.approx(best)
-            assert is_split or mass(here).min() == 0 or draws[here].sum() < 4 * settings.min_leaf_rows
-        tree.advance(codes, nodes, depth)
+            here, is_split = nodes == node, cuts[node] < trees.BINS - 1
+            best = min(gini(here, *test) for test in product(offers[:, node], range(trees.BINS)))
+            is_small = draws[here].sum() < 4 * settings.min_leaf_rows
+            assert not is_split or gini(here, features[node], cuts[node]) == pytest.approx(best)
+            assert is_split or mass(here).min() == 0 or is_small
+        nodes += width * (bins[np.arange(len(nodes)), features[nodes]] > cuts[nodes])
+        assert (trees.Block(codes).nodes(cohort.tests)[tree] == nodes).all()
 
     for leaf in np.unique(nodes):
+        good, bad = mass(nodes == leaf)
         assert draws[nodes == leaf].sum() >= settings.min_leaf_rows
-        assert tree.risks[leaf] == pytest.approx(mass(nodes == leaf)[1] / mass(nodes == leaf).sum())
+        assert cohort.risks[tree, leaf] == pytest.approx(bad / (good + bad))
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
@@ -159,6 +167,6 @@ def test_an_edited_model_is_not_loaded(stored_bundle, out, change, complaint):
 
 
 def test_invalid_probabilities_fail_the_probe(rows, few_trees):
-    broken = forest.ForestModel(few_trees[0].features, few_trees[0].cuts, few_trees[0].risks + 1.5 * forest.RISK_SCALE)
+    broken = forest.ForestModel(few_trees[0].tests, few_trees[0].risks + 1.5 * forest.RISK_SCALE)
     with pytest.raises(PySparkException, match="out_of_range"):
         bundle.ScoringModel("run", 0.5, broken).probe(rows)

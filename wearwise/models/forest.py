@@ -1,20 +1,17 @@
 """Balanced random forests, for all folds in the same passes over the rows.
 
-Trees grow level by level, as in PLANET (Panda et al., 2009): tasks count their shard of the rows
-into histograms, Spark adds these up per tree, and each tree picks its splits. Two things differ
-from MLlib's forest, and receipts that can be recomputed need the first:
+Two things differ from MLlib's forest, and receipts that can be recomputed need the first:
 
 * A row's bootstrap draws follow from its ``row_id``, and all counts are whole numbers. So the
   forest is the same, bit for bit, under any partitioning and after any task retry.
-* The forests of all folds and the final forest share their passes.
+* The forests of all folds and the final forest share their passes and most of their counting.
 
 Measures are binned evenly over their guardrails, which needs no pass and cannot leak across folds.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.sql import literal
-from wearwise.models import trees
+from wearwise.models import growth, trees
 from wearwise.models.encoding import UNKNOWN_TYPE_ERROR, Encoding
-from wearwise.models.trees import BINS, FIELD_BITS, GrowingTree, TreeSettings
+from wearwise.models.trees import BINS, BLOCK_ROWS, Block, Cohort, TreeSettings
 from wearwise.protocol import FOREST, SEED
 from wearwise.readings import KNOWN_TYPE, LABEL, MEASURES, TYPE, TYPES
-from wearwise.session import materialize, task_rows, task_slots
 
 TREES = 300
-# The histograms that one task adds up for a tree; each takes at most half a megabyte.
-FAN_IN = 64
 # Leaves hold their risk in these parts of one, so that votes add up exactly in any order.
 RISK_SCALE = 2**16
 
-# A packed row takes 17 bytes, so a shard may hold this many times the usual rows of a task.
-_SHARD_FACTOR = 4
-_ROWS_SCORED_AT_ONCE = 128
 _TICKET = f"xxhash64('bootstrap', {SEED}, row_id)"
-_TREE_STATE = "tree bigint, state binary"
-_HISTOGRAM = "tree bigint, shard bigint, counts binary"
 
 
 def reading_code(label: str = "0") -> str:
@@ -53,7 +42,7 @@ def reading_code(label: str = "0") -> str:
         low, high = measure.guardrail
         inner = f"floor(({measure.name} - {low}) * {literal(BINS / (high - low))})"
         bins.append(f"if({measure.name} IS NULL, NULL, least({BINS - 1}, greatest(0, {inner})))")
-    fields = (f"shiftleft(2 * {sql} + {label}, {i * FIELD_BITS})" for i, sql in enumerate(bins))
+    fields = (f"shiftleft(2 * {sql} + {label}, {8 * place})" for place, sql in enumerate(bins))
     return " + ".join(fields)
 
 
@@ -63,24 +52,19 @@ class ForestModel:
 
     kind: ClassVar[str] = FOREST
 
-    features: np.ndarray
-    cuts: np.ndarray
+    tests: np.ndarray
     risks: np.ndarray
 
-    def predict(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> np.ndarray:
-        """The mean vote of all trees or, given tickets, of those that did not draw the row."""
-        tests, numbers = trees.split_tests(self.features, self.cuts), np.arange(len(self.risks))
-        levels = [tests[:, trees.level(d)].ravel() for d in range(tests.shape[1].bit_length())]
-        keys, risks = trees.bootstrap_keys(SEED, len(numbers))[:, None], np.empty(len(codes))
-        for start in range(0, len(codes), _ROWS_SCORED_AT_ONCE):
-            rows = slice(start, start + _ROWS_SCORED_AT_ONCE)
-            # The roots of all trees side by side are like one level of a single wide tree.
-            nodes = numbers[:, None].repeat(len(codes[rows]), axis=1)
-            for tests in levels:
-                trees.descend(codes[rows], nodes, tests)
-            counts = True if tickets is None else trees.bootstrap_draws(tickets[rows], keys) == 0
-            risks[rows] = self.risks.take(nodes).mean(axis=0, where=counts) / RISK_SCALE
-        return risks
+    def _votes(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        block, at_once = Block(codes), 1 + BLOCK_ROWS // max(len(codes), 1)
+        for first in range(0, len(self.tests), at_once):
+            some = slice(first, first + at_once)
+            for risks, leaves in zip(self.risks[some], block.nodes(self.tests[some])):
+                yield risks.take(leaves, mode="wrap")
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """The mean vote of all trees."""
+        return sum(self._votes(codes)) / (len(self.tests) * RISK_SCALE)
 
     def risk(self) -> Column:
         """The failure probability of a row with the six features."""
@@ -91,17 +75,22 @@ class ForestModel:
 
         @F.arrow_udf("double")
         def undrawn_risk(codes: pa.Array, tickets: pa.Array) -> pa.Array:
-            return pa.array(self.predict(codes.to_numpy(), tickets.to_numpy()))
+            total, voters = np.zeros((2, len(codes)), np.int32)
+            keys, tickets = trees.bootstrap_keys(SEED, len(self.tests)), tickets.to_numpy()
+            for key, votes in zip(keys, self._votes(codes.to_numpy())):
+                is_undrawn = trees.bootstrap_draws(tickets, key) == 0
+                total += votes * is_undrawn
+                voters += is_undrawn
+            return pa.array(total / (voters.clip(1) * RISK_SCALE), mask=voters == 0)
 
         return undrawn_risk(F.expr(reading_code()), F.expr(_TICKET))
 
     def parameters(self) -> dict:
-        return {name: values.tolist() for name, values in vars(self).items()}
+        return {"tests": self.tests.tolist(), "risks": self.risks.tolist()}
 
     @classmethod
     def from_parameters(cls, stored: Mapping) -> "ForestModel":
-        features, cuts = (np.array(stored[name], np.uint8) for name in ("features", "cuts"))
-        return cls(features, cuts, np.array(stored["risks"], np.int32))
+        return cls(np.array(stored["tests"], np.int16), np.array(stored["risks"], np.int32))
 
 
 def _risk_by_key(forests: Mapping[int, ForestModel], key: str) -> Column:
@@ -111,8 +100,8 @@ def _risk_by_key(forests: Mapping[int, ForestModel], key: str) -> Column:
         keys, codes = keys.to_numpy(), codes.fill_null(0).to_numpy()
         risks = np.full(len(codes), np.nan)
         for value, forest in forests.items():
-            mine = is_known & (keys == value)
-            risks[mine] = forest.predict(codes[mine])
+            if (mine := is_known & (keys == value)).any():
+                risks[mine] = forest.predict(codes[mine])
         return pa.array(risks, from_pandas=True)
 
     return forest_risk(F.expr(key), F.expr(reading_code()))
@@ -123,145 +112,20 @@ def out_of_fold_risk(forests: Mapping[int, ForestModel]) -> Column:
     return _risk_by_key(forests, "fold")
 
 
-class _Plot(NamedTuple):
-    """The place of one tree: the fold that its forest leaves out, and its number in that forest."""
-
-    left_out: int
-    number: int
-    class_weights: list[float]
-    settings: TreeSettings
-
-    def tree(self, state: bytes | None = None) -> GrowingTree:
-        """The tree at its start, or as far as another task has grown it."""
-        tree = GrowingTree((SEED, self.number), self.class_weights, self.settings)
-        vars(tree).update(pickle.loads(state) if state else {})
-        return tree
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one value, which Spark moves and stores far faster than its rows."""
-    for batch in batches:
-        columns = [batch[name].to_numpy() for name in ("ticket", "code", "fold")]
-        yield pa.record_batch({"block": [pickle.dumps(columns)]})
-
-
-def _bootstraps(blocks: Iterable[pa.Scalar], plots: Sequence[_Plot]) -> Iterator[tuple]:
-    """For each plot, its sample of the packed rows: codes, their draws, and all at the root."""
-    unpacked = (pickle.loads(block.as_buffer()) for block in blocks)
-    tickets, codes, folds = map(np.concatenate, zip(*unpacked))
-    keys = trees.bootstrap_keys(SEED, 1 + max(plot.number for plot in plots))
-    for plot in plots:
-        draws = trees.bootstrap_draws(tickets, keys[plot.number])
-        drawn = np.flatnonzero((draws > 0) & (folds != plot.left_out))
-        yield codes.take(drawn), draws.take(drawn).astype(float), np.zeros(len(drawn), np.int64)
-
-
-def _grow_on_one_shard(coded: DataFrame, plots: Sequence[_Plot]) -> dict[int, bytes]:
-    """With a single shard a task's histograms are already the totals, so no level needs a shuffle.
-
-    The tasks then share out the trees instead of the rows.
-    """
-    teams = min(task_slots(coded.sparkSession), len(plots))
-
-    def grow(rows: pa.Table) -> pa.Table:
-        team, states = rows["team"][0].as_py(), []
-        mine = plots[team::teams]
-        for plot, (codes, draws, nodes) in zip(mine, _bootstraps(rows["block"], mine)):
-            tree = plot.tree()
-            for depth in range(plot.settings.depth):
-                tree.advance(codes, nodes, max(depth - 1, 0))
-                tree.split(tree.histogram(codes, draws, nodes))
-            states.append(pickle.dumps(vars(tree)))
-        return pa.table({"tree": range(team, len(plots), teams), "state": states})
-
-    blocks = coded.mapInArrow(_pack, "block binary")
-    copies = blocks.selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team")
-    grown = copies.repartitionById(teams, "team").groupBy("team").applyInArrow(grow, _TREE_STATE)
-    return dict(grown.collect())
-
-
-def _compact(counts: np.ndarray) -> bytes:
-    return pickle.dumps(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
-
-
-def _total(histograms: pa.Table) -> np.ndarray:
-    return sum(pickle.loads(counts.as_buffer()).astype(float) for counts in histograms["counts"])
-
-
-def _grow_one_level(
-    shards: DataFrame,
-    shard_count: int,
-    plots: Sequence[_Plot],
-    states: Mapping[int, bytes],
-    fan_in: int,
-) -> dict[int, bytes]:
-    """One pass over all shards. What is collected is a few kilobytes per tree."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [block for batch in batches for block in batch["block"]]
-        for place, (codes, draws, nodes) in enumerate(_bootstraps(blocks, plots) if blocks else ()):
-            tree = plots[place].tree(states.get(place))
-            tree.advance(codes, nodes, 0)
-            counts = _compact(tree.histogram(codes, draws, nodes))
-            yield pa.record_batch({"tree": [place], "counts": [counts]})
-
-    def add(histograms: pa.Table) -> pa.Table:
-        names = histograms.slice(0, 1).drop_columns("counts")
-        return names.append_column("counts", pa.array([_compact(_total(histograms))]))
-
-    def split(histograms: pa.Table) -> pa.Table:
-        place = histograms["tree"][0].as_py()
-        tree = plots[place].tree(states.get(place))
-        tree.split(_total(histograms))
-        return pa.table({"tree": [place], "state": [pickle.dumps(vars(tree))]})
-
-    histograms = shards.mapInArrow(count, "tree bigint, counts binary")
-    histograms = histograms.selectExpr("*", "spark_partition_id() AS shard")
-    while shard_count > fan_in:
-        shard_count = -(-shard_count // fan_in)
-        merged = histograms.withColumn("shard", F.expr(f"shard div {fan_in}"))
-        histograms = merged.groupBy("tree", "shard").applyInArrow(add, _HISTOGRAM)
-    by_tree = histograms.repartition(task_slots(shards.sparkSession), "tree").groupBy("tree")
-    return dict(by_tree.applyInArrow(split, _TREE_STATE).collect())
-
-
-def _grow(rows: DataFrame, plots: Sequence[_Plot], fan_in: int) -> dict[int, bytes]:
-    coded = rows.selectExpr(f"{_TICKET} AS ticket", f"{reading_code(LABEL)} AS code", "tinyint(fold)")
-    row_count, slots = rows.count(), task_slots(rows.sparkSession)
-    shard_rows = _SHARD_FACTOR * task_rows(rows.sparkSession)
-    if row_count <= shard_rows:
-        return _grow_on_one_shard(coded, plots)
-    # Shards shrink below their limit, by at most a factor of eight, to give more cores work.
-    fewest = -(-row_count // shard_rows)
-    shard_count = max(fewest, min(slots, 8 * fewest))
-    shards = materialize(coded.repartition(shard_count, "ticket").mapInArrow(_pack, "block binary"))
-    states = {}
-    for _ in range(plots[0].settings.depth):
-        states = _grow_one_level(shards, shard_count, plots, states, fan_in)
-    return states
-
-
 def fit_without_folds(
     rows: DataFrame,
     encodings: Mapping[int, Encoding],
     tree_count: int = TREES,
     settings: TreeSettings = TreeSettings(),
-    fan_in: int = FAN_IN,
+    fan_in: int = growth.FAN_IN,
 ) -> dict[int, ForestModel]:
     """For each fold of ``fit_encodings``, the forest of the other folds."""
-    plots = [
-        _Plot(fold, number, encoding.class_weights, settings)
-        for fold, encoding in encodings.items()
-        for number in range(tree_count)
-    ]
-    states, unsplit = _grow(rows, plots, fan_in), pickle.dumps(vars(plots[0].tree()))
-
-    def forest(first: int) -> ForestModel:
-        grown = [pickle.loads(states.get(first + number, unsplit)) for number in range(tree_count)]
-        features, cuts, risks = (
-            np.stack([tree[name] for tree in grown]) for name in ("features", "cuts", "risks")
-        )
-        leaves = np.broadcast_to(risks, (tree_count, 2**settings.depth))
-        return ForestModel(features, cuts, np.rint(leaves * RISK_SCALE).astype(np.int32))
-
-    return {fold: forest(place * tree_count) for place, fold in enumerate(encodings)}
+    weights = np.array([encoding.class_weights for encoding in encodings.values()])
+    keys = trees.bootstrap_keys(SEED, tree_count)
+    roots = [Cohort.of_roots(key, settings, weights) for key in keys]
+    coded = rows.selectExpr("fold", f"{_TICKET} AS ticket", f"{reading_code(LABEL)} AS code")
+    cohorts = growth.grow(coded, list(encodings), roots, settings.depth, fan_in)
+    tests = np.stack([cohort.tests for cohort in cohorts], axis=1)
+    risks = np.stack([cohort.risks for cohort in cohorts], axis=1)
+    votes = np.rint(risks * RISK_SCALE).astype(np.int32)
+    return {fold: ForestModel(tests[place], votes[place]) for place, fold in enumerate(encodings)}

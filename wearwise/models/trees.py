@@ -1,54 +1,39 @@
 """The array arithmetic that the tasks of a forest job run on their rows.
 
-A reading arrives as one 64-bit code. Each feature has a field in it that holds twice the feature's
-bin plus the label, so a shift and a mask give the row's cell in a histogram over bins and classes.
-Above each field is a spare bit. A split is a number that, added to a code, carries into that bit
-exactly if the row goes right.
+A reading arrives as one 64-bit code with a byte per feature. The byte holds twice the feature's bin
+plus the label, which is the row's cell in a histogram over bins and classes.
 
-A tree is stored level by level: node ``i`` has the children ``2i`` and ``2i + 1`` on the next
-level. A node that is not split passes all of its rows to the left.
+A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the children ``i`` and
+``n + i``. Its test is ``feature * BINS + cut``, where ``cut`` is the last bin that goes left.
 """
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-FEATURE_COUNT = 6
+from wearwise.readings import FEATURES
+
 BINS = 128
-FIELD_BITS = (2 * BINS).bit_length()
+# The test of a node that is not split: all of its rows go left.
+UNSPLIT = BINS - 1
+# The rows that are worked on at a time, few enough to stay in a processor's cache.
+BLOCK_ROWS = 2**16
 
 _CELLS = 2 * BINS
-_SPARE_BITS = sum(_CELLS << (feature * FIELD_BITS) for feature in range(FEATURE_COUNT))
+# Multiplying a code by one of these moves that feature's byte to the top.
+_LIFTS = np.array([256 ** (7 - place) for place in range(len(FEATURES))], np.uint64)
 
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with mean one.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
-_DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+_DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 
 
 class TreeSettings(NamedTuple):
     depth: int = 8
     min_leaf_rows: int = 5
-    features_per_split: int = math.isqrt(FEATURE_COUNT)
-
-
-def level(depth: int) -> slice:
-    """Where the nodes of one depth lie in a tree's arrays."""
-    return slice(2**depth - 1, 2 ** (depth + 1) - 1)
-
-
-def split_tests(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The splits as numbers to add to a code. ``cuts`` has the last bin that goes left."""
-    return (2 * (BINS - 1 - cuts.astype(np.int64))) << (features.astype(np.int64) * FIELD_BITS)
-
-
-def descend(codes: np.ndarray, nodes: np.ndarray, tests: np.ndarray) -> None:
-    """Move rows one level down, in place, given the ``split_tests`` of their level."""
-    carried = tests.take(nodes, mode="wrap")
-    carried += codes
-    carried &= _SPARE_BITS
-    nodes += nodes
-    nodes += np.sign(carried, out=carried)
+    features_per_split: int = math.isqrt(len(FEATURES))
 
 
 def bootstrap_keys(seed: int, tree_count: int) -> np.ndarray:
@@ -56,81 +41,149 @@ def bootstrap_keys(seed: int, tree_count: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(2**64, size=tree_count, dtype=np.uint64) | 1
 
 
-def bootstrap_draws(tickets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def bootstrap_draws(tickets: np.ndarray, key: np.uint64) -> np.ndarray:
     """How often a row is in a tree's sample. Only the row's ticket and the tree's key decide."""
-    return _DRAWS.take(((tickets.view(np.uint64) * keys) >> 48).view(np.int64), mode="wrap")
-
-
-class GrowingTree:
-    """A tree that is split above ``depth``. ``risks`` and ``is_open`` describe the nodes there."""
-
-    def __init__(self, seed: tuple[int, int], class_weights: list[float], settings: TreeSettings):
-        inner_nodes = 2**settings.depth - 1
-        shuffled = np.random.default_rng(seed).random((inner_nodes, FEATURE_COUNT)).argsort(axis=1)
-        self.offered = shuffled[:, : settings.features_per_split].astype(np.uint8)
-        self.class_weights = class_weights
-        self.min_leaf_rows = settings.min_leaf_rows
-        self.features = np.zeros(inner_nodes, np.uint8)
-        self.cuts = np.full(inner_nodes, BINS - 1, np.uint8)
-        self.depth, self.risks, self.is_open = 0, np.array([0.5]), np.array([True])
-
-    def advance(self, codes: np.ndarray, nodes: np.ndarray, start: int) -> None:
-        """Move rows, in place, from their nodes at depth ``start`` to those at ``depth``."""
-        for here in map(level, range(start, self.depth)):
-            descend(codes, nodes, split_tests(self.features[here], self.cuts[here]))
-
-    def histogram(self, codes: np.ndarray, draws: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Drawn rows by offered feature, open node, bin and class. Those of shards add up."""
-        size = np.count_nonzero(self.is_open) * _CELLS
-        # Rows in closed nodes are counted past the end, and cut off.
-        starts = np.where(self.is_open, (np.cumsum(self.is_open) - 1) * _CELLS, size)
-        starts, counts = starts.take(nodes, mode="wrap"), []
-        for shifts in self.offered[level(self.depth)].T.astype(np.int64) * FIELD_BITS:
-            cells = shifts.take(nodes, mode="wrap")
-            np.right_shift(codes, cells, out=cells)
-            cells &= _CELLS - 1
-            cells += starts
-            counts.append(np.bincount(cells, draws, size)[:size].reshape(-1, BINS, 2))
-        return np.stack(counts)
-
-    def _risk(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-        good, bad = good * self.class_weights[0], bad * self.class_weights[1]
-        return np.divide(bad, good + bad, out=np.full(len(bad), 0.5), where=good + bad > 0)
-
-    def _merit(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    return _DRAWS.take(((tickets.view(np.uint64) * key) >> 48).view(np.int64), mode="wrap")
+
+
+class Block:
+    """Some rows and, for every possible test, a bit mask of those that it sends right."""
+
+    def __init__(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> None:
+        self.codes, self.tickets = codes.astype("<u8"), tickets
+        bins = self.codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)].copy() >> 1
+        goes_right = bins[:, None] > np.arange(BINS, dtype=np.uint8)[:, None]
+        self._masks = np.concatenate(np.packbits(goes_right, axis=2))
+
+    def nodes(self, tests: np.ndarray) -> np.ndarray:
+        """By tree and row, the node that the row reaches below the tree's ``tests``."""
+        tree_count, inner = tests.shape
+        widths = [2**depth for depth in range(inner.bit_length())]
+        members = np.empty((inner + 1, tree_count, self._masks.shape[1]), np.uint8)
+        members[0] = 0xFF
+        turns = np.empty_like(members[: len(widths)])
+        for width, turned_right in zip(widths, turns):
+            left, right = members[:width], members[width : 2 * width]
+            self._masks.take(tests.T[width - 1 : 2 * width - 1], axis=0, out=right, mode="wrap")
+            right &= left
+            left ^= right
+            np.bitwise_or.reduce(right, out=turned_right)
+        steps = np.array(widths, np.min_scalar_type(inner))[:, None, None]
+        return np.bitwise_or.reduce(np.unpackbits(turns, axis=2, count=len(self.codes)) * steps)
+
+
+def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column.take(places, mode="wrap") for column in columns]
+
+
+def _count(
+    counts: np.ndarray, lifts: np.ndarray, nodes: np.ndarray, codes: np.ndarray, draws: np.ndarray
+) -> None:
+    """Add the rows' draws to their cells, once for each feature that their node is offered."""
+    nodes, draws = nodes.astype(np.intp, copy=False), draws.astype(counts.dtype)
+    first_cells = nodes.view(np.uint64) << 8
+    for lift, total in zip(lifts, counts):
+        cells = lift.take(nodes, mode="wrap")
+        cells *= codes
+        cells >>= 56
+        cells += first_cells
+        np.add.at(total.reshape(-1), cells.view(np.intp), draws)
+
+
+class Cohort(NamedTuple):
+    """The trees that have the same number in several forests, as far as they have grown.
+
+    They share the ``key`` of their bootstrap draws and the features ``offered`` to each node. The
+    other arrays have one row per tree; ``risks`` and ``is_open`` describe the deepest level.
+    """
+
+    key: np.uint64
+    offered: np.ndarray
+    min_leaf_rows: int
+    class_weights: np.ndarray
+    tests: np.ndarray
+    risks: np.ndarray
+    is_open: np.ndarray
+
+    @classmethod
+    def of_roots(cls, key: np.uint64, settings: TreeSettings, weights: np.ndarray) -> "Cohort":
+        lots = np.random.default_rng(key).random((len(FEATURES), 2**settings.depth - 1))
+        offered = lots.argsort(axis=0)[: settings.features_per_split].astype(np.int16)
+        tests, roots = np.empty((len(weights), 0), np.int16), np.ones((len(weights), 1), bool)
+        return cls(key, offered, settings.min_leaf_rows, weights, tests, roots / 2, roots)
+
+    def offers(self) -> np.ndarray:
+        """By offer and node, the features among which the deepest level may choose."""
+        width = self.is_open.shape[1]
+        return self.offered[:, width - 1 : 2 * width - 1]
+
+    def _tally(self, blocks: Iterable[Block], tests: np.ndarray) -> np.ndarray:
+        """Drawn rows by offer, tree, node and cell, for the trees with the given tests.
+
+        The trees are so alike that most rows reach the same node in all of them. So only the first
+        tree counts every row, and each of the others corrects that for the rows that it moves.
+        """
+        lifts, width = np.tile(_LIFTS[self.offers()], len(tests)), self.is_open.shape[1]
+        counts = np.zeros((len(lifts), len(tests), width, _CELLS), np.int32)
+        differing = tests if (tests != tests[0]).any() else tests[:1]
+        for block in blocks:
+            draws, nodes = bootstrap_draws(block.tickets, self.key), block.nodes(differing)
+            is_drawn = draws > 0
+            _count(counts, lifts, *_at(np.flatnonzero(is_drawn), nodes[0], block.codes, draws))
+            if len(nodes) > 1:
+                moves = np.flatnonzero(is_drawn & (nodes != nodes[0]))
+                tree = moves // len(draws)
+                before, codes, moved = _at(moves - tree * len(draws), nodes[0], block.codes, draws)
+                _count(counts, lifts, tree * width + before, codes, -moved)
+                _count(counts, lifts, tree * width + nodes.take(moves, mode="wrap"), codes, moved)
+        counts[:, 1:] += counts[:, :1].copy()
+        return counts
+
+    def histogram(self, folds: Iterable[tuple[Iterable[Block], list[int]]]) -> np.ndarray:
+        """Drawn rows by offer, open node, bin and class. The histograms of shards add up.
+
+        The blocks of each fold come with the trees that learn from that fold.
+        """
+        ends = [0, *self.is_open.sum(axis=1).cumsum()]
+        counts = np.zeros((len(self.offered), ends[-1], _CELLS), np.int32)
+        for blocks, learners in folds:
+            found = self._tally(blocks, self.tests[learners])
+            for place, tree in enumerate(learners):
+                counts[:, ends[tree] : ends[tree + 1]] += found[:, place, self.is_open[tree]]
+        return counts.reshape(len(counts), -1, BINS, 2)
+
+    def _merit(self, good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """By how much each cut lowers the weighted Gini impurity, up to a factor per node.
 
         ``good`` and ``bad`` count the rows left of the cut. One that leaves too few rows gets 0.
         """
-        rows, weight = good + bad, good * self.class_weights[0] + bad * self.class_weights[1]
+        rows, fewest = good + bad, self.min_leaf_rows
+        mass = good * weights[:, :1] + bad * weights[:, 1:]
         contrast = bad * good[..., -1:] - good * bad[..., -1:]
-        contrast *= (rows >= self.min_leaf_rows) & (rows <= rows[..., -1:] - self.min_leaf_rows)
-        return contrast * contrast / (weight * (weight[..., -1:] - weight) + 1e-300)
+        contrast *= (rows >= fewest) & (rows <= rows[..., -1:] - fewest)
+        return contrast * contrast / (mass * (mass[..., -1:] - mass) + 1e-300)
 
-    def split(self, histogram: np.ndarray) -> None:
-        """Give each open node its best split, from the histogram of all rows, and go down a level."""
-        nodes = np.flatnonzero(self.is_open)
-        each = np.arange(len(nodes))
+    def split(self, histogram: np.ndarray) -> "Cohort":
+        """One level deeper: each open node gets its best split, given the histogram of all rows."""
+        tree, node = np.nonzero(self.is_open)
         good, bad = (histogram[..., label].cumsum(axis=2, dtype=float) for label in (0, 1))
-        self.risks[nodes] = self._risk(good[0, :, -1], bad[0, :, -1])
-
-        merit = self._merit(good, bad)
+        merit = self._merit(good, bad, self.class_weights[tree])
         best_merit = merit.max(axis=2)
-        each = each[best_merit.max(axis=0) > 0]
-        offer, parents = best_merit.argmax(axis=0)[each], nodes[each]
-        good, bad, merit = good[offer, each], bad[offer, each], merit[offer, each]
-        cut = merit.argmax(axis=1)
-        left = [counts[np.arange(len(each)), cut] for counts in (good, bad)]
-        right = [good[:, -1] - left[0], bad[:, -1] - left[1]]
+        gaining = np.flatnonzero(best_merit.max(axis=0) > 0)
+        offer, tree, node = best_merit.argmax(axis=0)[gaining], tree[gaining], node[gaining]
+        cut = merit[offer, gaining].argmax(axis=1)
+        up_to = np.stack([good[offer, gaining], bad[offer, gaining]], axis=1)
+        left = up_to[np.arange(len(cut)), :, cut]
         # Where empty bins part the two sides, the cut goes into the middle of the gap.
-        cut += (np.count_nonzero(good + bad == (left[0] + left[1])[:, None], axis=1) - 1) // 2
-
-        here = level(self.depth)
-        self.features[here][parents] = self.offered[here][parents, offer]
-        self.cuts[here][parents] = cut
-        children = np.concatenate([2 * parents, 2 * parents + 1])
-        good, bad = np.concatenate([left, right], axis=1)
-        self.depth, self.risks = self.depth + 1, self.risks.repeat(2)
-        self.risks[children] = self._risk(good, bad)
-        self.is_open = np.zeros(len(self.risks), bool)
-        self.is_open[children] = (good * bad > 0) & (good + bad >= 2 * self.min_leaf_rows)
+        cut += ((up_to == left[..., None]).all(axis=1).sum(axis=1) - 1) // 2
+
+        level = np.full(self.is_open.shape, UNSPLIT, np.int16)
+        level[tree, node] = self.offers()[offer, node] * BINS + cut
+        risks = np.tile(self.risks, 2)
+        is_open = np.zeros(risks.shape, bool)
+        for child, counts in ((node, left), (node + level.shape[1], up_to[..., -1] - left)):
+            mass = counts * self.class_weights[tree]
+            risks[tree, child] = mass[:, 1] / mass.sum(axis=1)
+            can_split = counts.sum(axis=1) >= 2 * self.min_leaf_rows
+            is_open[tree, child] = counts.all(axis=1) & can_split
+        return self._replace(tests=np.hstack([self.tests, level]), risks=risks, is_open=is_open)

@@ -121,9 +121,10 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     """
     identity = bundle.run_identity(folder.spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
     if not folder.exists():
+        rows = materialize(rows.select(*PARTITION_COLUMNS))
         model = cross_validation.fit_on_all(rows, FOREST)
         scored = rows.select("row_id", LABEL, model.out_of_bag_risk().alias("score"))
-        scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate"))
+        scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate")).dropna()
         best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
         folder.publish_texts(bundle.bundle_files(model, identity, best.threshold if best else NEUTRAL_THRESHOLD))
     loaded = bundle.load_bundle(folder, bundle.run_id_of(identity))

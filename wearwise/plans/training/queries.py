@@ -26,7 +26,7 @@ def _in_stored_folds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ready_for_fitting(spark: SparkSession, tables: str) -> DataFrame:
-    return usable_training(spark, tables, spread=True).where(HAS_FOLD)
+    return materialize(usable_training(spark, tables, spread=True).where(HAS_FOLD))
 
 
 def _out_of_fold(rows: DataFrame, candidate: str) -> DataFrame:
