@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from wearwise.session import BROADCAST_ROWS, TASK_ROWS, build_session
+from wearwise.session import BROADCAST_BYTES, TASK_ROWS, build_session
 
 BUILT_TABLES = {"awkward": awkward.write_awkward, "empty": awkward.write_empty}
 
@@ -43,7 +43,7 @@ def small_tables(data_folder) -> str:
 @pytest.fixture
 def tight_limits(spark):
     """Make small tables take the ways meant for large ones: slices, shards and salted joins."""
-    limits = {TASK_ROWS: 100, BROADCAST_ROWS: 0}
+    limits = {TASK_ROWS: 100, BROADCAST_BYTES: 0}
     for setting, value in limits.items():
         spark.conf.set(setting, value)
     yield

@@ -4,10 +4,11 @@ import pytest
 
 from tests.awkward import deliveries as made_up
 from tests.plain import deliveries as plain
-from tests.support import assert_same, file_states, input_rows, records, stored, write_table
+from tests.support import assert_same, file_states, input_rows, only, records, stored, write_table
 from wearwise.errors import IntegrityError
 from wearwise.plans.intake import queries
-from wearwise.readings import SOURCE_FIELDS
+from wearwise.plans.split.queries import materialize_split
+from wearwise.readings import SOURCE_COLUMNS, SOURCE_FIELDS
 
 
 def csv_files(tables):
@@ -124,3 +125,23 @@ def test_intake_never_replaces_a_snapshot_whose_pins_changed(spark, tmp_path, ou
     with pytest.raises(IntegrityError, match="snapshot 1"):
         queries.snapshot_intake(spark, repinned, out)
     assert file_states(out) == before
+
+
+def test_valid_snapshots_become_source_rows_numbered_in_file_order(spark, tables):
+    delivered = sorted(plain.read_all(tables), key=lambda one: one.id)
+    rows = [row for one in delivered if one.validation()["outcome"] == "valid" for row in one.typed_rows()]
+    expected = [row | {"row_id": number} for number, row in enumerate(rows, start=1)]
+    assert_same(queries.load_valid_snapshots(spark, tables), only(expected, "row_id", "snapshot_id", *SOURCE_COLUMNS))
+
+
+def test_loaded_rows_keep_their_ids_and_can_be_split(spark, tmp_path, out, grid):
+    earlier, later = (made_up.delivery(number, made_up.csv_of(grid)) for number in (9, 2))
+    queries.load_valid_snapshots(spark, write_deliveries(tmp_path / "one", [earlier]), out)
+    folder = write_deliveries(tmp_path / "both", [earlier, later])
+    loaded = queries.load_valid_snapshots(spark, folder, out).select("row_id", "snapshot_id")
+    assert sorted(loaded.collect()) == list(enumerate([9] * 5 + [2] * 5, start=1))
+
+    before = file_states(out)
+    queries.load_valid_snapshots(spark, folder, out)
+    assert file_states(out) == before
+    assert [part.row_count for part in materialize_split(spark, out).collect()] == [8, 2]

@@ -1,8 +1,11 @@
 import json
+import random
 from pathlib import Path
 
 import numpy as np
+import pytest
 
+from tests.awkward.readings import reading
 from tests.support import MEASURE_LIMITS, assert_same, file_states, input_rows, records, run_sql, stored, usable_rows, write_table
 from wearwise.catalog import plain_sql
 from wearwise.plans.profile import queries
@@ -56,7 +59,7 @@ def test_published_profile(spark, tables, tmp_path, out):
     assert file_states(out) == before
 
 
-def test_sketched_quartiles_keep_their_rank_error(spark, tables):
+def check_approximate_quartiles(spark, tables):
     rows = usable_rows(tables)
     groups = {
         (name, group): np.array(values)
@@ -72,7 +75,7 @@ def test_sketched_quartiles_keep_their_rank_error(spark, tables):
     assert not groups
 
 
-def test_rates_between_sketched_edges_are_exact(spark, tables):
+def check_approximate_quintiles(spark, tables):
     rows, found = usable_rows(tables), records(queries.failure_rate_by_quintile_approx(spark, tables))
     assert len(found) == (25 if rows else 0)
     labels = np.array([row["machine_failure"] for row in rows])
@@ -83,3 +86,23 @@ def test_rates_between_sketched_edges_are_exact(spark, tables):
         assert row["failure_rate"] == (labels[inside].mean() if inside.any() else None)
         assert is_near_quantile(values, row["lower_bound"], (number - 1) / 5)
         assert is_near_quantile(values, row["upper_bound"], number / 5)
+
+
+def test_approximate_quartiles_keep_their_rank_error(spark, tables):
+    check_approximate_quartiles(spark, tables)
+
+
+def test_rates_between_approximate_edges_are_exact(spark, tables):
+    check_approximate_quintiles(spark, tables)
+
+
+@pytest.mark.parametrize("spread", [20, 1e-4], ids=["a few values per cell", "all in one cell"])
+def test_rank_error_also_holds_for_unrounded_values(spark, tmp_path, spread):
+    chance = random.Random(4)
+    rows = [
+        reading(n, 1, chance, torque_nm=40 + chance.random() * spread, machine_failure=n % 2)
+        for n in range(24_000)
+    ]
+    folder = write_table(tmp_path, "training_rows", rows)
+    check_approximate_quartiles(spark, folder)
+    check_approximate_quintiles(spark, folder)

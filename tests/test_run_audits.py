@@ -1,3 +1,6 @@
+from statistics import NormalDist
+
+import numpy as np
 import pytest
 
 from tests.awkward.runs import attempt as made_up_attempt
@@ -130,3 +133,29 @@ def test_grants_enter_the_ledger_once_and_are_never_taken_back(spark, tmp_path,
     with pytest.raises(IntegrityError, match="out of date"):
         queries.holdout_access_decisions(spark, inputs("late", [*attempts, made_up_attempt(4, "free", "c", 1)]), out)
     assert file_states(out) == before
+
+
+def wilson_bounds(successes, trials):
+    """The two proportions from which the observed one lies 1.96 standard errors away."""
+    if trials == 0:
+        return None, None
+    share, spread = successes / trials, NormalDist().inv_cdf(0.975) ** 2 / trials
+    return sorted(np.roots([1 + spread, -2 * share - spread, share**2]))
+
+
+def test_only_a_servable_active_run_shows_its_model_and_metrics(spark, tables):
+    ledger, runs = input_rows(tables, "holdout_ledger"), plain.read_all(tables)
+    pointers = {pointer["snapshot_id"]: pointer for pointer in expected_pointers(tables)}
+    for shown in records(queries.active_model_info(spark, tables)):
+        pointer = pointers.pop(shown.pop("snapshot_id"))
+        run = runs[pointer["active_run_id"]]
+        status = run.verdict(ledger) if pointer["gate_passed"] else "gate_closed"
+        assert (shown.pop("run_id"), shown.pop("status")) == (run.id, status)
+        due = dict.fromkeys(shown)
+        if status == "servable":
+            due = run.final | run.final["metrics"] | {"holdout_rows": run.final["holdout"]["rows"]}
+            for name, missed in (("precision", "fp"), ("recall", "fn")):
+                low, high = wilson_bounds(due["tp"], due["tp"] + due[missed])
+                due |= {f"{name}_rate": due[name], f"{name}_wilson_low": low, f"{name}_wilson_high": high}
+        assert shown == pytest.approx({name: due[name] for name in shown})
+    assert not pointers

@@ -8,13 +8,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import read_csv
 
 from tests.awkward.readings import reading
-from tests.support import assert_same, file_states, input_rows, only, records, stored, usable_rows, write_table
+from tests.support import assert_same, file_states, input_rows, only, records, rewrite, stored, usable_rows, write_table
 from wearwise.errors import ContractError, IntegrityError
 from wearwise.operators import splitting
 from wearwise.plans.split import job, queries
-from wearwise.readings import MODELLING_COLUMNS
+from wearwise.readings import HEADERS, MODELLING_COLUMNS
 
 
 def holdout_quota(rows) -> Counter:
@@ -148,3 +149,22 @@ def test_a_partition_with_a_leaking_column_is_refused(spark, tmp_path, source):
     pq.write_table(pq.read_table(tmp_path / "source_rows.parquet"), tmp_path / "training_rows.parquet")
     with pytest.raises(ContractError, match="leak the label: udi, product_id, twf"):
         queries.partition_contract_check(spark, str(tmp_path))
+
+
+def test_exported_csv_holds_the_partitions_in_source_order(spark, tmp_path, out, source):
+    source[3]["torque_nm"], source[4]["torque_nm"], source[5]["torque_nm"] = 1e-9, 0.1 + 0.2, None
+    folder = write_table(tmp_path, "source_rows", source[::-1])
+    described = records(queries.export_split_csv(spark, folder, out))
+    for name, files in (("training", "train.csv"), ("holdout", "holdout.csv")):
+        parts = sorted(Path(out, "split_csv", files).glob("part-*"))
+        exported = [row for part in parts for row in read_csv(part).to_pylist()]
+        due = sorted(stored(out, "split", "partitions", f"split_name={name}"), key=lambda row: row["row_id"])
+        assert exported == [{HEADERS[column]: row[column] for column in MODELLING_COLUMNS} for row in due]
+    assert [row["row_count"] for row in described] == [159, 40]
+
+    before = file_states(out)
+    assert_same(queries.export_split_csv(spark, folder, out), described)
+    assert file_states(out) == before
+    rewrite(parts[0], parts[0].read_text().replace("L,", "M,", 1))
+    with pytest.raises(IntegrityError, match="holdout partition"):
+        queries.export_split_csv(spark, folder, out)

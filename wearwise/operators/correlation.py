@@ -1,16 +1,16 @@
 """Average ranks of the measures and their Spearman correlations."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
 from wearwise.functions.sql import fan_out, literal, named, record
 from wearwise.operators.distributions import value_counts
-from wearwise.operators.skew import join_counted, split_by_group_size
+from wearwise.operators.skew import Lookup, split_by_group_size
 from wearwise.protocol import TIE_TOLERANCE
 from wearwise.readings import MEASURE_NAMES, MEASURES
-from wearwise.session import materialize
 
 RANKS = {measure.name: f"{measure.short_name}_rank" for measure in MEASURES}
 
@@ -22,12 +22,12 @@ def with_average_ranks(rows: DataFrame, counts: DataFrame, by: Sequence[str] = (
     and the rows are not shuffled at all. Beyond that, each measure takes a salted join.
     """
     keys = [*by, "value"]
-    ranks = materialize(counts.selectExpr(*keys, "feature", "salts", "overall_so_far - (overall - 1) / 2 AS rank"))
-    distinct_values = ranks.count()
+    average_rank = "overall_so_far - (overall - 1) / 2 AS rank"
+    ranks = Lookup.of(counts.selectExpr(*keys, "feature", "salts", average_rank))
     for measure, rank in RANKS.items():
-        lookup = ranks.where(f"feature = {literal(measure)}").selectExpr(*keys, "salts", f"rank AS {rank}")
-        keyed = rows.selectExpr("*", f"double({measure}) AS value")
-        rows = join_counted(keyed, lookup, distinct_values, keys).drop("value")
+        own = ranks.groups.where(f"feature = {literal(measure)}")
+        lookup = replace(ranks, groups=own.selectExpr(*keys, "salts", f"rank AS {rank}"))
+        rows = lookup.join(rows.selectExpr("*", f"double({measure}) AS value"), keys).drop("value")
     return rows
 
 

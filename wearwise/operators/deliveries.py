@@ -3,6 +3,8 @@
 Files are reduced to their size and hash before a join unless their content is needed after it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from wearwise.functions import csv_text
@@ -19,15 +21,16 @@ from wearwise.functions.sql import (
     named,
     record,
 )
-from wearwise.operators import csv_files, validation
+from wearwise.operators import csv_files, ordering, validation
 from wearwise.protocol import SCHEMA_VERSION
-from wearwise.readings import SOURCE_CONTRACT
+from wearwise.readings import SOURCE_CONTRACT, Field
 from wearwise.session import materialize
 
 PROVENANCE_FILE = "download_metadata.json"
 DELIVERED = "load_stage = 'delivered'"
 PIN_KINDS = ("archive", "csv")
 
+_NUMERIC = [column for column in SOURCE_CONTRACT.fields if column.sql_type != "string"]
 _UTC_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?Z"
 
 
@@ -151,38 +154,65 @@ def _file_faults(entries: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _value_facts(read: DataFrame) -> DataFrame:
-    """``table_facts`` of each file's typed records, and how many columns have the wrong type."""
-    contract = SOURCE_CONTRACT
-    numeric = [column for column in contract.fields if column.sql_type != "string"]
-    kinds = {f"kind_of_{column.name}": csv_text.cell_kind(column.name) for column in numeric}
-    mistyped = how_many(
-        f"max(kind_of_{c.name}) NOT IN (0, {csv_text.CELL_KINDS.index(csv_text.KIND_OF_SQL_TYPE[c.sql_type])})"
-        for c in numeric
-    )
-    typed = csv_files.text_records(read, ["snapshot_id"], contract).select(
-        "snapshot_id", *named(**csv_files.typed_values(contract), **kinds)
+def _typed_with_kinds(read: DataFrame) -> DataFrame:
+    """The typed records of each file, with the kind of literal that each numeric cell was."""
+    kinds = {f"kind_of_{column.name}": csv_text.cell_kind(column.name) for column in _NUMERIC}
+    return csv_files.text_records(read, ["snapshot_id"], SOURCE_CONTRACT).select(
+        "snapshot_id", "record_number", *named(**csv_files.typed_values(SOURCE_CONTRACT), **kinds)
     )
-    also = {"column_types": mistyped, **validation.MODE_DISAGREEMENTS}
-    return validation.table_facts(materialize(typed), contract, "snapshot_id", also)
 
 
-def validate(catalog: DataFrame, files: DataFrame) -> DataFrame:
+def _value_facts(typed: DataFrame) -> DataFrame:
+    """``table_facts`` of each file's records, and how many of its columns have the wrong type."""
+
+    def is_mistyped(column: Field) -> str:
+        declared = csv_text.CELL_KINDS.index(csv_text.KIND_OF_SQL_TYPE[column.sql_type])
+        return f"max(kind_of_{column.name}) NOT IN (0, {declared})"
+
+    also = {"column_types": how_many(map(is_mistyped, _NUMERIC)), **validation.MODE_DISAGREEMENTS}
+    return validation.table_facts(typed, SOURCE_CONTRACT, "snapshot_id", also)
+
+
+class Validated(NamedTuple):
+    """One verdict per delivered snapshot, and the typed records of all that could be read."""
+
+    verdicts: DataFrame
+    records: DataFrame
+
+    def source_rows(self, loaded: DataFrame) -> DataFrame:
+        """The records of the valid snapshots that ``loaded`` lacks, with row ids that follow its own.
+
+        Ids count up by snapshot and then in file order, from running totals of the files' sizes.
+        """
+        last_id = loaded.selectExpr("coalesce(max(row_id), 0)").first()[0]
+        fresh = (
+            self.verdicts.where("outcome = 'valid'")
+            .join(loaded.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+            .select("outcome", "snapshot_id", "row_count")
+        )
+        totals = ordering.accumulate(materialize(fresh), ["outcome"], "snapshot_id", ["row_count"])
+        row_id = f"{last_id}L + row_count_so_far - row_count + record_number AS row_id"
+        numbered = self.records.join(totals, "snapshot_id")
+        return numbered.selectExpr(row_id, "snapshot_id", *SOURCE_CONTRACT.columns)
+
+
+def validate(catalog: DataFrame, files: DataFrame) -> Validated:
     """Each delivered snapshot's outcome, its summary if it is valid, and all its ``violations``.
 
     The stages are files and provenance, readability, header, and values. A snapshot that fails one
     stage gets all violations of that stage and skips the later ones.
     """
     entries = catalog.where(DELIVERED)
-    checked = with_pinned_file(entries.join(_file_faults(entries, files), "snapshot_id", "left"), files, "csv", "left")
-    read = materialize(
-        csv_files.read_files(
-            checked.select("snapshot_id", "expected_rows", "file_faults", "file_bytes"),
-            SOURCE_CONTRACT,
-            trusted="file_faults IS NULL",
-        )
+    checked = entries.join(_file_faults(entries, files), "snapshot_id", "left")
+    pinned = with_pinned_file(checked, files, "csv", "left").select(
+        "snapshot_id", "expected_rows", "file_faults", "file_bytes"
     )
+    read = materialize(csv_files.read_files(pinned, SOURCE_CONTRACT, trusted="file_faults IS NULL"))
+    typed = materialize(_typed_with_kinds(read))
+    return Validated(_verdicts(read.join(_value_facts(typed), "snapshot_id", "left")), typed)
+
 
+def _verdicts(facts: DataFrame) -> DataFrame:
     def violation(rule: str, count: str = "1") -> str:
         return record(rule_name=rule, violations=f"bigint({count})")
 
@@ -206,8 +236,5 @@ def validate(catalog: DataFrame, files: DataFrame) -> DataFrame:
         "mode_disagreements": "mode_disagreements",
     }
     if_valid = {name: f"if(size(violations) = 0, {sql}, NULL)" for name, sql in summary.items()}
-    return (
-        read.join(_value_facts(read), "snapshot_id", "left")
-        .select("*", *named(violations=violations))
-        .select("snapshot_id", *named(outcome=outcome, **if_valid), "violations")
-    )
+    judged = facts.select("*", *named(violations=violations))
+    return judged.select("snapshot_id", *named(outcome=outcome, **if_valid), "violations")

@@ -5,34 +5,33 @@ All functions expect usable rows.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.rates import PROFILE_Z, wilson_bounds
-from wearwise.functions.sql import fan_out, how_many, literal, named, record, total
+from wearwise.functions.sql import any_of, fan_out, how_many, literal, named, record, total
 from wearwise.operators.ordering import quantile, running_totals
 from wearwise.operators.skew import salts_in_use, split_by_group_size
-from wearwise.readings import LABEL, MEASURE_NAMES, TYPE, TYPES
-from wearwise.session import shuffle_width
+from wearwise.readings import LABEL, MEASURE_NAMES, PARTITION_CONTRACT, TYPE, TYPES
+from wearwise.session import materialize
 from wearwise.sources.tables import small_table
 
+_MEMBERS = {"overall": "true", "failure": f"{LABEL} = 1", "no_failure": f"{LABEL} = 0"}
 # The groups that a measure is summarized for, and the aggregate that counts each one's rows.
-GROUPS = {
-    "overall": "count(*)",
-    "no_failure": f"count_if({LABEL} = 0)",
-    "failure": f"count_if({LABEL} = 1)",
-}
+GROUPS = {name: f"count_if({test})" for name, test in _MEMBERS.items()}
 FIVE_NUMBERS = ("min_value", "q1", "median_value", "q3", "max_value")
 BINS = 5
 FAILURE_RATE = "try_divide(failures, row_count)"
+# The share of the rows by which the rank of an approximate quantile may be off.
+RANK_TOLERANCE = 0.001
 
 _RATE_WITH_BOUNDS = {
     "failure_rate": FAILURE_RATE,
     **wilson_bounds("failures", "row_count", PROFILE_Z, undefined=0.0),
 }
-# A sketched quantile is off by at most 1 / accuracy in rank.
-_SKETCH_ACCURACY = 2500
+_GRID_CELLS = 2**14
 
 
 def measure_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -80,10 +79,11 @@ def rates_by_type(rows: DataFrame) -> DataFrame:
     )
 
 
-def _by_group(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``value_counts`` with one row per group in which a value occurs."""
+def _by_group(counts: DataFrame, groups: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` with one row per group in which a value occurs; its columns start with n."""
+    suffixes = ("", "_so_far", "_total", *also)
     per_group = (
-        record(group_name=literal(name), n=name, n_so_far=f"{name}_so_far", n_total=f"{name}_total")
+        record(group_name=literal(name), **{f"n{suffix}": name + suffix for suffix in suffixes})
         for name in groups
     )
     return counts.select("feature", "value", fan_out(per_group)).where("n > 0")
@@ -99,19 +99,28 @@ def five_numbers(counts: DataFrame) -> DataFrame:
 def class_medians(rows: DataFrame, by: str) -> DataFrame:
     """Exact medians of each measure per group, overall and by class.
 
-    Spark's ``median`` holds a group's values in memory, so only groups that fit into a task use it.
+    A group that fits into a task is sorted in memory. The others take running totals.
     """
-    members = {"overall": "true", "failure": f"{LABEL} = 1", "no_failure": f"{LABEL} = 0"}
     small, large = split_by_group_size(rows, by)
-    in_memory = {f"{name}_median": f"median(if({test}, value, NULL))" for name, test in members.items()}
-    medians = (
-        measure_values(small.repartition(shuffle_width(rows.sparkSession), by), [by, LABEL])
-        .groupBy(by, "feature")
-        .agg(*named(failures=GROUPS["failure"], non_failures=GROUPS["no_failure"], **in_memory))
-    )
+
+    def in_memory(measure: str, test: str) -> str:
+        values = f"sort_array(collect_list(if({test}, double({measure}), NULL)))"
+        middle = (f"get({values}, int((count_if({test}) - {odd}) div 2))" for odd in (1, 0))
+        return f"({' + '.join(middle)}) / 2"
+
+    per_measure = {
+        f"of_{measure}": record(
+            feature=literal(measure),
+            failures=GROUPS["failure"],
+            non_failures=GROUPS["no_failure"],
+            **{f"{name}_median": in_memory(measure, test) for name, test in _MEMBERS.items()},
+        )
+        for measure in MEASURE_NAMES
+    }
+    medians = small.groupBy(by).agg(*named(**per_measure)).select(by, fan_out(per_measure))
     if large is None:
         return medians
-    from_totals = {f"{name}_median": quantile("value", name, 1, 2) for name in members}
+    from_totals = {f"{name}_median": quantile("value", name, 1, 2) for name in _MEMBERS}
     figures = named(failures="sum(failure)", non_failures="sum(no_failure)", **from_totals)
     return medians.union(value_counts(large, [by]).groupBy(by, "feature").agg(*figures))
 
@@ -158,57 +167,78 @@ def rates_by_quintile(counts: DataFrame) -> DataFrame:
     return gathered.selectExpr("inline(bins)", "axis_ceiling")
 
 
-def _sketched_cuts(measure: str, parts: int) -> str:
-    """An aggregate: the exact extremes of a measure with its sketched quantiles between them."""
-    value, inner = f"double({measure})", literal([part / parts for part in range(1, parts)])
-    sketch = f"percentile_approx({value}, {inner}, {_SKETCH_ACCURACY})"
-    return f"concat(array(min({value})), {sketch}, array(max({value})))"
-
+def coarse_counts(rows: DataFrame) -> DataFrame:
+    """Like ``value_counts``, but over a fixed grid, so that its size does not grow with the rows.
 
-def sketched_five_numbers(rows: DataFrame) -> DataFrame:
-    """``five_numbers`` from mergeable sketches: one scan, and no shuffle of values."""
-    group_name = f"CASE {LABEL} WHEN 0 THEN 'no_failure' WHEN 1 THEN 'failure' ELSE 'overall' END"
-    sketches = {f"of_{name}": _sketched_cuts(name, 4) for name in MEASURE_NAMES}
-    summaries = (record(feature=literal(name), cuts=f"of_{name}") for name in MEASURE_NAMES)
-    return (
-        rows.rollup(LABEL)
-        .agg(*named(row_count="count(*)", **sketches))
-        .select(*named(group_name=group_name), "row_count", fan_out(summaries))
-        .where("row_count > 0")
+    A cell's ``value`` is the highest in it; ``<group>_min`` and ``<group>_max`` are each group's
+    extremes there. Only the order within a cell is lost, so no rank is off by more than the cell's
+    rows. Should that exceed ``RANK_TOLERANCE``, the exact counts are returned instead.
+    """
+    cells = ", ".join(
+        f"{place}, double({name}), int(({name} - {low}) * {literal(_GRID_CELLS / (high - low))})"
+        for place, (name, (low, high)) in enumerate(PARTITION_CONTRACT.ranges.items())
+    )
+    per_class = (
+        rows.selectExpr(LABEL, f"stack({len(MEASURE_NAMES)}, {cells}) AS (place, exact, cell)")
+        .groupBy("place", "cell", LABEL)
+        .agg(*named(size="count(*)", min="min(exact)", max="max(exact)"))
+    )
+    extremes = list(product(GROUPS, ("min", "max")))
+    figures = named(
+        value="max(max)",
+        **{name: f"sum(if({test}, size, 0))" for name, test in _MEMBERS.items()},
+        **{f"{name}_{end}": f"{end}(if({_MEMBERS[name]}, {end}, NULL))" for name, end in extremes},
+    )
+    so_far, whole = "OVER (PARTITION BY place ORDER BY cell)", "OVER (PARTITION BY place)"
+    counts = materialize(
+        per_class.repartition("place")
+        .groupBy("place", "cell")
+        .agg(*figures)
         .selectExpr(
-            "feature",
-            "group_name",
-            "row_count",
-            *(f"cuts[{place}] AS {name}" for place, name in enumerate(FIVE_NUMBERS)),
+            "*",
+            f"{literal(MEASURE_NAMES)}[place] AS feature",
+            *(f"sum({name}) {so_far} AS {name}_so_far" for name in GROUPS),
+            *(f"sum({name}) {whole} AS {name}_total" for name in GROUPS),
         )
     )
+    is_crowded = any_of(*(f"{name} > {name}_total * {RANK_TOLERANCE} + 1" for name in GROUPS))
+    if counts.where(f"overall_min < overall_max AND {is_crowded}").isEmpty():
+        return counts
+    exact = {f"{name}_{end}": f"if({name} > 0, value, NULL)" for name, end in extremes}
+    return value_counts(rows).select("*", *named(**exact))
+
+
+def coarse_five_numbers(counts: DataFrame) -> DataFrame:
+    """``five_numbers`` from ``coarse_counts``. Sizes and extremes are exact."""
+    figures = {name: quantile("n_max", "n", part, 4) for part, name in enumerate(FIVE_NUMBERS)}
+    figures["min_value"] = "min(n_min)"
+    grouped = _by_group(counts, list(GROUPS), ["_min", "_max"]).groupBy("feature", "group_name")
+    return grouped.agg(*named(row_count="sum(n)", **figures))
+
 
+def coarse_rates_by_quintile(counts: DataFrame) -> DataFrame:
+    """Exact failure rates between the quintile edges of ``coarse_counts``; empty bins are kept.
 
-def sketched_rates_by_quintile(rows: DataFrame) -> DataFrame:
-    """Exact failure rates between sketched quintile edges; empty bins are kept."""
-    cuts = rows.select(*named(**{name: _sketched_cuts(name, BINS) for name in MEASURE_NAMES})).first()
-    edges = {name: cuts[name] or [] for name in MEASURE_NAMES}
-    bins = small_table(
-        rows.sparkSession,
-        [
-            {"feature": name, "quintile": number, "lower_bound": low, "upper_bound": high}
-            for name, bounds in edges.items()
-            for number, (low, high) in enumerate(zip(bounds, bounds[1:]), start=1)
-        ],
-        "feature string, quintile int, lower_bound double, upper_bound double",
+    Every edge is the highest value of its cell, so the cells' counts are the bins' counts.
+    """
+    start = record(edge="min(overall_min)", rows="0L", failures="0L")
+    step = record(edge="value", rows="overall_so_far", failures="failure_so_far")
+    ends = (
+        f"min(if(overall_so_far * {BINS} >= overall_total * {number}, {step}, NULL))"
+        for number in range(1, BINS + 1)
     )
-    numbers = {
-        name: "1 + " + how_many(f"{literal(edge)} < {name}" for edge in bounds[1:-1])
-        for name, bounds in edges.items()
-    }
-    counts = (
-        rows.select(LABEL, *named(**numbers))
-        .unpivot(LABEL, list(MEASURE_NAMES), "feature", "quintile")
-        .groupBy("feature", "quintile")
-        .agg(*named(row_count=GROUPS["overall"], failures=GROUPS["failure"]))
+    below, above = "marks[quintile - 1]", "marks[quintile]"
+    figures = named(
+        lower_bound=f"{below}.edge",
+        upper_bound=f"{above}.edge",
+        row_count=f"{above}.rows - {below}.rows",
+        failures=f"{above}.failures - {below}.failures",
+        failure_rate=FAILURE_RATE,
+        total_rows=f"marks[{BINS}].rows",
     )
     return (
-        bins.join(counts, ["feature", "quintile"], "left")
-        .fillna(0, ["row_count", "failures"])
-        .select("*", *named(failure_rate=FAILURE_RATE, total_rows="sum(row_count) OVER (PARTITION BY feature)"))
+        counts.groupBy("feature")
+        .agg(*named(marks=f"array({start}, {', '.join(ends)})"))
+        .selectExpr("*", f"explode(sequence(1, {BINS})) AS quintile")
+        .select("feature", "quintile", *figures)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wearwise.functions.digests import fingerprint
 from wearwise.functions.sql import fan_out, literal, named, record
-from wearwise.operators.skew import join_salted, salts_in_use
+from wearwise.operators.skew import Lookup, join_salted, salts_in_use
 from wearwise.readings import TableContract
 from wearwise.session import materialize
 
@@ -29,7 +29,7 @@ def repeated_rows(rows: DataFrame, contract: TableContract) -> DataFrame:
             salts=salts_in_use(),
         )
     )
-    matched = join_salted(keyed, groups.where("copies > 1"), ["content"])
+    matched = Lookup.of(groups.where("copies > 1")).join(keyed, ["content"])
     return matched.where("row_id > first_row_id").drop("content")
 
 

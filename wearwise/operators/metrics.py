@@ -16,6 +16,8 @@ from wearwise.protocol import BASELINE, CANDIDATES, FOLDS, TIE_TOLERANCE
 from wearwise.readings import KNOWN_LABEL, LABEL
 
 CONFUSION = ("tn", "fp", "fn", "tp")
+# What each rate divides the true positives by.
+TRIALS = {"precision": "tp + fp", "recall": "tp + fn"}
 JUDGEABLE = f"{KNOWN_LABEL} AND {rates.is_probability('score')}"
 CLASS_COUNTS = {"bad": f"count_if({LABEL} = 1)", "good": f"count_if({LABEL} = 0)"}
 
@@ -140,8 +142,8 @@ def confusion_counts(scores: DataFrame, threshold: float, by: Sequence[str] = ()
     )
 
 
-def final_metrics(scores: DataFrame, threshold: float) -> DataFrame:
-    """One row with every metric of a scored table at a frozen threshold, from one read of it."""
+def final_metrics(scores: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:
+    """Every metric of each group's scores at a frozen threshold, from one read of them."""
     flagged = f"threshold >= {literal(threshold)}"
     confusion = record(
         tn=total(f"if({flagged}, 0, good)"),
@@ -157,10 +159,11 @@ def final_metrics(scores: DataFrame, threshold: float) -> DataFrame:
         majority_accuracy=rates.MAJORITY_ACCURACY,
     )
     return (
-        score_curve(scores.selectExpr("score", LABEL, "'all' AS scope"), ["scope"])
+        score_curve(scores.selectExpr(*by, "score", LABEL, "true AS everything"), by or ["everything"])
+        .groupBy(*by)
         .agg(*named(row_count=total("bad + good"), confusion=confusion, **RANKING_METRICS))
         .select("*", "confusion.*")
-        .select("row_count", *CONFUSION, *derived, *RANKING_METRICS)
+        .select(*by, "row_count", *CONFUSION, *derived, *RANKING_METRICS)
     )
 
 
@@ -168,7 +171,7 @@ def wilson_intervals(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall with 95% bounds, from ``confusion_counts``; null without trials."""
     metrics = (
         record(metric=literal(name), successes="tp", trials=trials)
-        for name, trials in (("precision", "tp + fp"), ("recall", "tp + fn"))
+        for name, trials in TRIALS.items()
     )
     bounds = rates.wilson_bounds("successes", "trials", rates.EXACT_Z)
     counts = confusion.select(*by, fan_out(metrics))

@@ -18,8 +18,9 @@ from wearwise.protocol import SEED
 from wearwise.session import materialize, shuffle_width, task_rows
 
 _UNCUT = -1
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _PROBES_PER_SLICE = 32
+_MOST_PROBES = 2**20
 
 
 def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     if row_count <= task_rows(spark):
         return uncut
     group = f"xxhash64({', '.join(by)})"
-    wanted = _PROBES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_width(spark)
+    wanted = min(_PROBES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_width(spark), _MOST_PROBES)
     probes = rows.sample(min(1.0, wanted / row_count), SEED).selectExpr(group, value).collect()
     hits = Counter(key for key, _ in probes)
     large = {key for key, count in hits.items() if count >= _PROBES_PER_SLICE / 2}

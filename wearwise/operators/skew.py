@@ -1,12 +1,14 @@
 """Joins from rows to per-key figures that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from wearwise.functions.sql import named
-from wearwise.session import broadcast_rows, materialize, task_rows
+from wearwise.functions.sql import named, total
+from wearwise.session import broadcast_bytes, materialize, task_rows
 
 _SALTS = 64
 
@@ -39,31 +41,53 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def join_counted(
-    rows: DataFrame, groups: DataFrame, group_count: int, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``join_salted``, unless the counted groups are few enough to broadcast, which moves no row."""
-    if group_count <= broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(groups.drop("salts")), list(keys), how)
-    return join_salted(rows, groups, keys, how)
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if isinstance(kind, StringType):
+        return f"coalesce(octet_length({value}), 0) + 16"
+    if isinstance(kind, NumericType):
+        return "8"
+    raise TypeError(f"The size of a {kind.simpleString()} cannot be measured.")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored groups, as ``join_salted`` takes them, whose size has been measured."""
+
+    groups: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, groups: DataFrame) -> "Lookup":
+        stored = materialize(groups)
+        size = total(_bytes_of("entry", stored.schema))
+        return cls(stored, stored.selectExpr("struct(*) AS entry").selectExpr(size).first()[0])
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join_salted``, unless the groups are small enough to broadcast, which moves no row."""
+        if self.size_bytes <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(self.groups.drop("salts")), list(keys), how)
+        return join_salted(rows, self.groups, keys, how)
 
 
 def split_by_group_size(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit into one task, and those of the others, if there are any."""
     sizes = rows.groupBy(by).agg(*named(size="count(*)", salts=salts_in_use()))
-    large = materialize(sizes.where(f"size > {task_rows(rows.sparkSession)}"))
-    if (count := large.count()) == 0:
+    large = Lookup.of(sizes.where(f"size > {task_rows(rows.sparkSession)}"))
+    if large.size_bytes == 0:
         return rows, None
-    return tuple(join_counted(rows, large, count, [by], how) for how in ("left_anti", "left_semi"))
-
-
-def with_repeat_flag(rows: DataFrame, keys: Sequence[str], name: str, among: str) -> DataFrame:
-    """Flag the rows that meet ``among`` and share their keys with an earlier row that does too."""
-    repeated = (
-        rows.where(among)
-        .groupBy(*keys)
-        .agg(*named(first_row_id="min(row_id)", copies="count(*)", salts=salts_in_use()))
-        .where("copies > 1")
-    )
-    flag = f"coalesce(({among}) AND row_id > first_row_id, false) AS {name}"
-    return join_salted(rows, repeated, keys, "left").selectExpr(*rows.columns, flag)
+    return large.join(rows, [by], "left_anti"), large.join(rows, [by], "left_semi")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys that several rows share, each with its ``first_row_id``."""
+    figures = named(first_row_id="min(row_id)", copies="count(*)", salts=salts_in_use())
+    return Lookup.of(rows.groupBy(*keys).agg(*figures).where("copies > 1").drop("copies"))
+
+
+def with_repeat_flag(rows: DataFrame, repeated: Lookup, keys: Sequence[str], name: str) -> DataFrame:
+    """Flag the rows that come after the first one of their ``repeated_keys``."""
+    flag = f"coalesce(row_id > first_row_id, false) AS {name}"
+    return repeated.join(rows, keys, "left").selectExpr(*rows.columns, flag)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from wearwise.errors import ContractError
 from wearwise.functions.sql import all_labels, all_of, how_many, is_in, literal, named
 from wearwise.operators import ordering
-from wearwise.operators.skew import with_repeat_flag
+from wearwise.operators.skew import repeated_keys, with_repeat_flag
 from wearwise.protocol import FOLDS, HOLDOUT_FRACTION, SEED
 from wearwise.readings import KNOWN_LABEL, KNOWN_TYPE, LABEL, USABLE, WITHIN_GUARDRAILS
 from wearwise.session import shuffle_width
@@ -127,7 +127,9 @@ def with_exclusion_reasons(rows: DataFrame) -> DataFrame:
 
     Those are the usable rows with a positive ``udi``, each ``udi`` once per snapshot.
     """
-    flagged = with_repeat_flag(rows, ["snapshot_id", "udi"], "repeated", among=f"{USABLE} AND udi > 0")
+    keys, is_fit = ["snapshot_id", "udi"], f"{USABLE} AND udi > 0"
+    flagged = with_repeat_flag(rows, repeated_keys(rows.where(is_fit), keys), keys, "repeated")
     required = {"type": KNOWN_TYPE, "label": KNOWN_LABEL, "measure": WITHIN_GUARDRAILS, "udi": "udi > 0"}
     reasons = {name: f"NOT {all_of(condition)}" for name, condition in required.items()}
-    return flagged.select(*rows.columns, *named(reasons=all_labels({**reasons, "repeated_udi": "repeated"})))
+    reasons["repeated_udi"] = f"repeated AND {is_fit}"
+    return flagged.select(*rows.columns, *named(reasons=all_labels(reasons)))

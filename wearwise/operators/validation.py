@@ -18,7 +18,7 @@ from wearwise.functions.sql import (
     record,
     total,
 )
-from wearwise.operators.skew import with_repeat_flag
+from wearwise.operators.skew import repeated_keys, with_repeat_flag
 from wearwise.readings import (
     IMPLIED_LABEL,
     LABEL,
@@ -27,10 +27,11 @@ from wearwise.readings import (
     SOURCE_CONTRACT,
     TableContract,
 )
+from wearwise.sources.journal import INSTALMENT
 from wearwise.sources.tables import small_table
 
 # Columns that locate a row and are never shown to a model.
-BOOKKEEPING_COLUMNS = ("row_id", "snapshot_id", "fold")
+BOOKKEEPING_COLUMNS = ("row_id", "snapshot_id", "fold", INSTALMENT)
 MODE_DISAGREEMENTS = {"mode_disagreements": f"count_if({LABEL} != {IMPLIED_LABEL})"}
 DUPLICATE_FEATURE_ROWS = "row_count - distinct_features"
 
@@ -183,9 +184,9 @@ def with_broken_rules(rows: DataFrame) -> DataFrame:
     """Add ``broken_rules`` to source rows: every rule that the row itself breaks."""
     contract, flagged = SOURCE_CONTRACT, rows
     for name in contract.identifiers:
-        flagged = with_repeat_flag(
-            flagged, ["snapshot_id", name], f"repeated_{name}", among=f"{name} IS NOT NULL"
-        )
+        keys = ["snapshot_id", name]
+        repeated = repeated_keys(rows.where(f"{name} IS NOT NULL"), keys)
+        flagged = with_repeat_flag(flagged, repeated, keys, f"repeated_{name}")
     rules = {
         "missing": any_of(*map(cells.is_missing, contract.fields)),
         "type": "NOT " + is_in(contract.category, contract.categories),

@@ -4,14 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from wearwise.functions import rates
 from wearwise.functions.sql import all_labels, all_of, fan_out, first_label, literal, named, record
 from wearwise.operators import receipts, runs
 from wearwise.operators.ledger import IS_COMPLETE
+from wearwise.operators.metrics import CONFUSION, RANKING_METRICS, TRIALS
 
 _MANIFEST = runs.RUN_MANIFEST.document
 _FINAL = runs.FINAL_EVALUATION.document
 _LEDGER_FILES = (*runs.FROZEN_FILES, runs.FINAL_EVALUATION)
 _CHAINED_FILES = (*_LEDGER_FILES, runs.FINAL_REPORT)
+_MODEL_COLUMNS = ("selected_model", "threshold", runs.MODEL.sha256)
 
 
 def _link(declared_in: str, file: runs.RunFile, least: str, greatest: str, is_omitted: str) -> str:
@@ -102,7 +105,7 @@ def selection_faults(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
 def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """'servable' for each run that is intact, evaluated and on the ledger; else its first fault.
 
-    The run's model name, threshold and model hash come with the verdict.
+    The run's model name, threshold, model hash and stated ``evaluation`` come with the verdict.
     """
     audits = {"identity": receipts.IDENTITY, "bundle": receipts.BUNDLE, "receipt": receipts.FINAL_METRICS}
     entry = ["run_id", "holdout_sha256", "final_receipt_sha256"]
@@ -111,6 +114,10 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
         final_receipt_sha256=runs.FINAL_EVALUATION.sha256,
         selected_model=_MANIFEST["selected_model"].string,
         threshold=_MANIFEST["threshold"].number,
+        evaluation=record(
+            **{name: _FINAL["metrics"][name].integer for name in CONFUSION},
+            **{name: _FINAL["metrics"][name].number for name in RANKING_METRICS},
+        ),
     )
     verdict = first_label(
         {
@@ -127,5 +134,24 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
         _audited(run_files, ledger, audits)
         .select("*", *claims)
         .join(ledger.where(IS_COMPLETE).selectExpr(*entry, "true AS on_ledger"), entry, "left")
-        .select("run_id", "snapshot_id", *named(verdict=verdict), "selected_model", "threshold", runs.MODEL.sha256)
+        .select("run_id", "snapshot_id", *named(verdict=verdict), *_MODEL_COLUMNS, "evaluation")
+    )
+
+
+def active_models(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each snapshot's active run and its verdict; for a servable one, also its model and metrics."""
+    registered = runs.registrations(run_files).where("refusal IS NULL")
+    active = runs.active_pointers(registered).withColumnRenamed("active_run_id", "run_id")
+    trusted = {name: f"if(verdict = 'servable', {name}, NULL)" for name in (*_MODEL_COLUMNS, "evaluation")}
+    figures = {"holdout_rows": "tn + fp + fn + tp"}
+    figures |= {name: f"if(tp IS NULL, NULL, {rate})" for name, rate in rates.DECISION_RATES.items()}
+    for name, trials in TRIALS.items():
+        bounds = rates.wilson_bounds("tp", trials, rates.EXACT_Z)
+        figures |= {f"{name}_{end}": bound for end, bound in bounds.items()}
+    status = "if(gate_passed, verdict, 'gate_closed')"
+    return (
+        active.join(serving_verdicts(run_files, ledger).drop("snapshot_id"), "run_id")
+        .select("snapshot_id", "run_id", *named(status=status, **trusted))
+        .selectExpr("* EXCEPT (evaluation)", "evaluation.*")
+        .select("*", *named(**figures))
     )

@@ -126,6 +126,14 @@ def holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT
     return metrics.final_metrics(_holdout_scores(spark, tables), threshold)
 
 
+def snapshot_holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every metric of the logged holdout scores within each snapshot.
+
+    Pooled figures are dominated by the largest snapshot; these show where the model does worse.
+    """
+    return metrics.final_metrics(_holdout_scores(spark, tables), threshold, ["snapshot_id"])
+
+
 def holdout_wilson_intervals(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each snapshot's holdout precision and recall, with intervals that show how uncertain they are."""
     confusion = metrics.confusion_counts(_holdout_scores(spark, tables), threshold, ["snapshot_id"])

@@ -1,6 +1,7 @@
 """Jobs and reports over the snapshot catalog and the delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wearwise.errors import IntegrityError
 from wearwise.functions.sql import fan_out, literal, record
@@ -8,8 +9,8 @@ from wearwise.operators import csv_files, deliveries
 from wearwise.readings import SOURCE_CONTRACT
 from wearwise.session import concurrently, materialize
 from wearwise.sources.journal import Journal
-from wearwise.sources.storage import output_location
-from wearwise.sources.tables import read_table
+from wearwise.sources.storage import Location, output_location
+from wearwise.sources.tables import SCHEMAS, read_table
 
 _NOW_IN_UTC = """date_format(convert_timezone('UTC', localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
 
@@ -70,17 +71,40 @@ def snapshot_intake(spark: SparkSession, tables: str, out: str | None = None) ->
     return outcomes.select("snapshot_id", "outcome")
 
 
+def _validate(spark: SparkSession, tables: str, root: Location) -> deliveries.Validated:
+    """Validate the deliveries and record the verdicts; they are returned as recorded."""
+    catalog = read_table(spark, tables, "snapshots", spread=True)
+    validated = deliveries.validate(catalog, read_table(spark, tables, "snapshot_files"))
+    stored = Journal(root / "validation", validated.verdicts.schema)
+    stored.upsert(validated.verdicts, ["snapshot_id"])
+    delivered = read_table(spark, tables, "snapshots").where(deliveries.DELIVERED)
+    current = stored.latest(["snapshot_id"]).join(delivered, "snapshot_id", "left_semi")
+    return validated._replace(verdicts=current)
+
+
 def validate_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Hold every delivered snapshot to the whole data contract; summarize those that meet it.
 
-    Each snapshot's latest verdict, with all of its violations, is kept in ``<out>/validation``.
+    ``outcome`` is 'valid' or the first stage that failed: 'integrity', 'unreadable', 'columns' or
+    'values'. The latest verdicts, with all violations, are kept in ``<out>/validation``.
+    """
+    validated = _validate(spark, tables, output_location(spark, out, "validation"))
+    return validated.verdicts.drop("violations")
+
+
+def load_valid_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Add the deliveries that pass validation to ``<out>/source_rows.parquet``; return that table.
+
+    This is the way from files to the split job, which can take ``out`` as its folder of tables. A
+    snapshot is loaded once, and the row ids that it got never change.
     """
-    catalog, files = read_table(spark, tables, "snapshots", spread=True), read_table(spark, tables, "snapshot_files")
-    verdicts = deliveries.validate(catalog, files)
-    stored = Journal(output_location(spark, out, "validation") / "validation", verdicts.schema)
-    stored.upsert(verdicts, ["snapshot_id"])
-    current = stored.latest(["snapshot_id"]).join(catalog.where(deliveries.DELIVERED), "snapshot_id", "left_semi")
-    return current.drop("violations")
+    root = output_location(spark, out, "source")
+    source = Journal(root / "source_rows.parquet", StructType.fromDDL(SCHEMAS["source_rows"]))
+    number = source.next_number()
+    fresh = _validate(spark, tables, root).source_rows(source.read(number))
+    if number == 0 or not fresh.isEmpty():
+        source.append(fresh, number)
+    return source.read()
 
 
 def ingest_snapshot_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

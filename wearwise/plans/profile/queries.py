@@ -13,6 +13,10 @@ def _value_counts(spark: SparkSession, tables: str) -> DataFrame:
     return distributions.value_counts(usable_training(spark, tables))
 
 
+def _coarse_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return distributions.coarse_counts(usable_training(spark, tables))
+
+
 def profile_training(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Publish the whole profile and its chart tables in ``<out>/profiles``; return every figure."""
     return publish_profile(read_as_stored(spark, tables, "training_rows"), output_location(spark, out, "profile"))
@@ -35,7 +39,7 @@ def five_number_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def five_number_summary_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Exact extremes and sketched quartiles, at most 0.04% of the rows away in rank."""
-    return distributions.sketched_five_numbers(usable_training(spark, tables, spread=True))
+    return distributions.coarse_five_numbers(_coarse_counts(spark, tables))
 
 
 def failure_rate_by_quintile(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +49,7 @@ def failure_rate_by_quintile(spark: SparkSession, tables: str) -> DataFrame:
 
 def failure_rate_by_quintile_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The same between sketched edges, which takes two scans and no shuffle of values."""
-    return distributions.sketched_rates_by_quintile(usable_training(spark, tables))
+    return distributions.coarse_rates_by_quintile(_coarse_counts(spark, tables))
 
 
 def ecdf_by_class(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,7 +62,7 @@ def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None
     instalment of ``<out>/servable_runs``. Only the last instalment is current.
     """
     entries = read_table(spark, tables, "holdout_ledger")
-    verdicts = materialize(verification.serving_verdicts(_run_files(spark, tables), entries))
+    verdicts = materialize(verification.serving_verdicts(_run_files(spark, tables), entries).drop("evaluation"))
     servable = verdicts.where("verdict = 'servable'").drop("verdict")
     lists = Journal(output_location(spark, out, "serving") / "servable_runs", servable.schema)
     lists.append(servable, lists.next_number())
@@ -90,6 +90,17 @@ def active_run_registry(spark: SparkSession, tables: str, out: str | None = None
     return pointers.latest(["snapshot_id"])
 
 
+def active_model_info(spark: SparkSession, tables: str) -> DataFrame:
+    """Which model answers for each snapshot right now, and how well it did on its holdout.
+
+    ``status`` is 'gate_closed' or the active run's verdict from ``verify_serving_runs``. Model,
+    threshold, metrics and the 95% Wilson bounds of precision and recall are null unless it is
+    'servable', so that no figure of an unverified run is ever shown.
+    """
+    entries = read_table(spark, tables, "holdout_ledger")
+    return verification.active_models(_run_files(spark, tables), entries)
+
+
 def holdout_access_decisions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Grant each holdout to at most one attempt, and say for every other attempt why not.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wearwise.models.bundle import ScoringModel
 from wearwise.operators import requests
-from wearwise.session import concurrently, materialize, shuffle_width
+from wearwise.session import concurrently, materialize, on_all_cores
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location
 
@@ -31,6 +31,6 @@ def record_once(root: Location, **outputs: DataFrame) -> list[DataFrame]:
 def score_requests(raw: DataFrame, model: ScoringModel, root: Location) -> DataFrame:
     """Record a decision or a rejection for every request under the model's run; return all of them."""
     parsed = parse_distinct(raw)
-    decided = requests.decide(parsed.repartition(shuffle_width(root.spark), "request_id"), model)
+    decided = requests.decide(on_all_cores(parsed, "request_id"), model)
     decisions, rejected = record_once(root / "scoring" / model.run_id, decisions=decided, rejected=requests.rejections(parsed))
     return requests.outcomes(decisions, rejected, model)

@@ -1,6 +1,8 @@
 """Publishing the training and holdout partitions, and reading them back verified."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -10,12 +12,14 @@ from wearwise.functions.json_text import canonical_json
 from wearwise.functions.sql import named
 from wearwise.models.bundle import versions
 from wearwise.operators import splitting, validation
+from wearwise.operators.manifests import PARTITION_FILES
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import FOLDS, HOLDOUT_FRACTION, SCHEMA_VERSION, SEED
 from wearwise.readings import HEADERS, LABEL, MODELLING_COLUMNS, PARTITION_CONTRACT, SOURCE_CONTRACT
 from wearwise.session import concurrently, materialize
+from wearwise.sources import folders
 from wearwise.sources.storage import Location
-from wearwise.sources.tables import ddl, spread_if_small
+from wearwise.sources.tables import ddl
 
 PARTITIONS = ("training", "holdout")
 PARTITION_COLUMNS = ("row_id", *MODELLING_COLUMNS)
@@ -109,17 +113,20 @@ def read_manifest(workspace: Workspace) -> dict:
     return (workspace.split / _MANIFEST).read_json()
 
 
-def verify_source(source: DataFrame, workspace: Workspace) -> None:
-    """Fail unless the published split was cut from exactly these rows. This takes one scan."""
-    stated = read_manifest(workspace)["source"]
+def resume_split(source: DataFrame, workspace: Workspace) -> dict:
+    """``publish_split``, but a published split is only checked, in one scan, to stem from ``source``."""
+    if not workspace.split.exists():
+        return publish_split(source, workspace)
+    manifest = read_manifest(workspace)
+    stated = manifest["source"]
     if source.select(*named(**_SOURCE_IDENTITY)).first() != (stated["rows"], stated["sha256"]):
         raise IntegrityError(f"The split in {workspace.split.path} was cut from other source rows.")
+    return manifest
 
 
 def read_partition(workspace: Workspace, name: str) -> DataFrame:
     """One partition's folder; the other one is not even listed."""
-    folder = workspace.split / "partitions" / f"split_name={name}"
-    return spread_if_small(folder.read_table(_SCHEMA), folder)
+    return (workspace.split / "partitions" / f"split_name={name}").read_table(_SCHEMA)
 
 
 def identity_of(rows: DataFrame, stated: Mapping | None = None) -> dict:
@@ -138,6 +145,26 @@ def verified_training(workspace: Workspace) -> DataFrame:
     return rows
 
 
+def export_csv(workspace: Workspace) -> dict[str, dict]:
+    """Publish both partitions as CSV; returns the rows and fingerprint of each as read back."""
+    stated, target = read_manifest(workspace), workspace.root / "split_csv"
+    content = named(row_count="count(*)", fingerprint=fingerprint(MODELLING_COLUMNS))
+
+    def export(folder: Location, name: str) -> dict:
+        rows, files = read_partition(workspace, name), folder / PARTITION_FILES[name]
+        identity_of(rows, stated[name])
+        if folder != target:
+            folders.write_csv(rows, files, PARTITION_CONTRACT)
+        found = folders.read_csv(workspace.spark, files.path, PARTITION_CONTRACT).select(*content).first()
+        if found != rows.select(*content).first():
+            raise IntegrityError(f"{files.path} does not hold the rows of the {name} partition.")
+        return found.asDict()
+
+    with nullcontext(target) if target.exists() else target.publishing() as folder:
+        exports = (partial(export, folder, name) for name in PARTITIONS)
+        return dict(zip(PARTITIONS, concurrently(workspace.spark, *exports)))
+
+
 def publish_fold_plan(planned: DataFrame, root: Location) -> tuple[str, DataFrame]:
     """Store which row is in which fold, under the plan's fingerprint. Returns both."""
     plan = planned.select(*FOLD_PLAN_COLUMNS)

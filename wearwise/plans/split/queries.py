@@ -33,6 +33,19 @@ def materialize_split(spark: SparkSession, tables: str, out: str | None = None)
     return small_table(spark, described, "split_name string, row_count bigint, failures bigint, fingerprint string")
 
 
+def export_split_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the split's partitions to ``<out>/split_csv``, for tools that only read CSV.
+
+    The split is cut first if ``out`` has none. The files have the delivered headers and keep source
+    order. They are read back and published only if every value has survived; the result has each
+    partition's rows and fingerprint as read.
+    """
+    workspace = Workspace(output_location(spark, out, "split"))
+    job.resume_split(read_as_stored(spark, tables, "source_rows"), workspace)
+    exported = [{"split_name": name, **found} for name, found in job.export_csv(workspace).items()]
+    return small_table(spark, exported, "split_name string, row_count bigint, fingerprint string")
+
+
 def stratified_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each usable source row is for training or for the holdout."""
     return splitting.with_holdout(read_table(spark, tables, "source_rows").where(USABLE).select("row_id", LABEL))

@@ -16,7 +16,7 @@ from wearwise.plans.training import receipts
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import BASELINE, FOREST, SCHEMA_VERSION
 from wearwise.readings import LABEL, PARTITION_CONTRACT, USABLE
-from wearwise.session import concurrently, materialize, shuffle_width
+from wearwise.session import concurrently, materialize, on_all_cores
 from wearwise.sources.storage import Location
 
 # With balanced class weights this is the even-handed cut, for when F1 cannot choose one.
@@ -93,7 +93,7 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
     """
     validation.require_columns(training, PARTITION_CONTRACT)
     folded = splitting.with_folds(training.where(USABLE).select(*PARTITION_COLUMNS))
-    planned = materialize(folded.repartition(shuffle_width(workspace.spark), "row_id"))
+    planned = materialize(on_all_cores(folded, "row_id"))
     found = identity_of(planned, split_manifest and split_manifest["training"])
     outcome, (fold_plan_sha256, _) = concurrently(
         workspace.spark, lambda: _select(planned), lambda: publish_fold_plan(planned, workspace.root)

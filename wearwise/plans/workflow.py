@@ -66,11 +66,7 @@ class Workflow:
     def split(self) -> dict:
         """Validate the source, publish the partitions and thereby seal the holdout."""
         source = read_as_stored(self.workspace.spark, self.tables, "source_rows")
-        if self.workspace.split.exists():
-            split_job.verify_source(source, self.workspace)
-        else:
-            split_job.publish_split(source, self.workspace)
-        manifest = split_job.read_manifest(self.workspace)
+        manifest = split_job.resume_split(source, self.workspace)
         return {
             "source_count": manifest["source"]["rows"],
             "kept_count": manifest["source"]["kept_rows"],

@@ -23,8 +23,8 @@ RECOMMENDED_SETTINGS = {
 
 # The most rows of one group that a single task is given. Larger groups are cut up.
 TASK_ROWS = "spark.wearwise.taskRows"
-# The most rows, each of a few numbers, that are broadcast. Larger tables take a salted join.
-BROADCAST_ROWS = "spark.wearwise.broadcastRows"
+# The most bytes, as measured, of a table that is broadcast. Larger ones take a salted join.
+BROADCAST_BYTES = "spark.wearwise.broadcastBytes"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -72,8 +72,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Stored rows, shuffled by a unique key only if they have fewer partitions than there are cores."""
+    slots = task_slots(rows.sparkSession)
+    return rows if rows.rdd.getNumPartitions() >= slots else rows.repartition(slots, key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import small_table
 
-_INSTALMENT = "instalment"
+INSTALMENT = "instalment"
 
 
 @dataclass(frozen=True)
@@ -26,30 +26,30 @@ class Journal:
     schema: StructType
 
     def _numbers(self) -> list[int]:
-        return [int(name.removeprefix(f"{_INSTALMENT}=")) for name in self.location.names()]
+        return [int(name.removeprefix(f"{INSTALMENT}=")) for name in self.location.names()]
 
     def _instalment(self, number: int) -> Location:
-        return self.location / f"{_INSTALMENT}={number}"
+        return self.location / f"{INSTALMENT}={number}"
 
     def next_number(self) -> int:
         return max(self._numbers(), default=-1) + 1
 
     def _numbered(self, before: int | None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_INSTALMENT, LongType())])
+        schema = StructType([*self.schema, StructField(INSTALMENT, LongType())])
         end = self.next_number() if before is None else min(before, self.next_number())
         if end == 0:
             return small_table(self.location.spark, [], schema)
-        return self.location.read_table(schema).where(f"{_INSTALMENT} < {end}")
+        return self.location.read_table(schema).where(f"{INSTALMENT} < {end}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows written so far, or those of the instalments below ``before``."""
-        return self._numbered(before).drop(_INSTALMENT)
+        return self._numbered(before).drop(INSTALMENT)
 
     def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
         """The most recently written row of each key."""
         if len(self._numbers()) <= 1:
             return self.read(before)
-        newest = F.max_by(F.struct(*self.schema.names), _INSTALMENT).alias("newest")
+        newest = F.max_by(F.struct(*self.schema.names), INSTALMENT).alias("newest")
         return self._numbered(before).groupBy(*keys).agg(newest).select("newest.*")
 
     def append(self, rows: DataFrame, number: int) -> None:

@@ -53,20 +53,17 @@ def table_location(spark: SparkSession, tables: str, name: str) -> Location:
     return Location(spark, str(tables)) / f"{name}.parquet"
 
 
-def spread_if_small(rows: DataFrame, location: Location) -> DataFrame:
-    """Deal a table that is too small to give every core a split over all cores.
+def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = False) -> DataFrame:
+    """A table with its declared schema.
 
-    This is for jobs that do much work per row. Larger tables are left as they are.
+    ``spread`` is for jobs that do much work per row. It deals a table that is too small to give
+    every core a split over all cores, and leaves a larger one as it is.
     """
-    slots = task_slots(location.spark)
-    return rows.repartition(slots, rows.columns[0]) if location.size() < slots * _SMALLEST_SPLIT_BYTES else rows
-
-
-def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = False) -> DataFrame:
-    """A table with its declared schema, optionally through ``spread_if_small``."""
-    location = table_location(spark, tables, name)
+    location, slots = table_location(spark, tables, name), task_slots(spark)
     rows = location.read_table(SCHEMAS[name])
-    return spread_if_small(rows, location) if spread else rows
+    if spread and location.size() < slots * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(slots, rows.columns[0])
+    return rows
 
 
 def read_as_stored(spark: SparkSession, tables: str, name: str) -> DataFrame:

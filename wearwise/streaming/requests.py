@@ -6,7 +6,7 @@ from wearwise.functions.sql import first_label, literal, named
 from wearwise.models.bundle import ScoringModel
 from wearwise.operators import requests
 from wearwise.plans.training.job import store_forest
-from wearwise.session import concurrently, shuffle_width
+from wearwise.session import concurrently, on_all_cores
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location, output_location
 from wearwise.sources.tables import read_stream, usable_training
@@ -32,7 +32,7 @@ def score_stream(parsed: DataFrame, model: ScoringModel, root: Location, pace: P
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         fresh = runner.first_arrivals(batch, batch_id, [decisions, rejected], "request_id", "received_at")
-        decided = requests.decide(fresh.repartition(shuffle_width(root.spark), "request_id"), model)
+        decided = requests.decide(on_all_cores(fresh, "request_id"), model)
         concurrently(
             batch.sparkSession,
             lambda: decisions.append_batch(decided, batch_id),

@@ -5,12 +5,16 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwise.functions.sql import literal
-from wearwise.session import materialize
+from wearwise.session import broadcast_bytes, materialize
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location
 
+# A row that holds nothing but a 64-bit key.
+_KEY_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,7 +54,11 @@ def first_arrivals(batch: DataFrame, batch_id: int, outputs: Sequence[Journal],
     arrived = materialize(batch.distinct())
     if batch_id == 0:
         return arrived
-    start, end = arrived.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
+    ends = (f"unix_micros({end}({time}))" for end in ("min", "max"))
+    size, start, end = arrived.selectExpr("count(*)", *ends).first()
     in_span = f"{time} BETWEEN timestamp_micros({literal(start)}) AND timestamp_micros({literal(end)})"
     seen = reduce(DataFrame.union, (output.read(batch_id).where(in_span).select(key) for output in outputs))
+    if size * _KEY_BYTES <= broadcast_bytes(batch.sparkSession):
+        # The earlier keys are then only scanned, and none but the batch's own are shuffled.
+        seen = seen.join(F.broadcast(arrived.select(key)), key, "left_semi")
     return materialize(arrived.join(seen, key, "left_anti"))
