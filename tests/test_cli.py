@@ -14,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_a_job_is_described_with_its_output(capsys):
+    assert cli.main(["describe", "materialize_split"]) == 0
+    assert "<out>/split" in capsys.readouterr().out
+
+
 def test_a_report_is_printed_or_saved(spark, small_tables, out, capsys):
     command = ["run", "failure_rate_by_type", "--tables", small_tables]
     assert cli.main(command) == cli.main([*command, "--save", out]) == 0

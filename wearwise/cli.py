@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wearwise", description=sys.modules["wearwise"].__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and report")
+    describe = commands.add_parser("describe", help="say what one job or report returns and writes")
+    describe.add_argument("name", choices=JOBS, metavar="NAME")
 
     def command(name: str, action, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
@@ -86,6 +88,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name}: {job.__doc__.splitlines()[0]}")
         return 0
+    if options.command == "describe":
+        print(inspect.getdoc(JOBS[options.name]))
+        return 0
     try:
         return options.action(SparkSession.getActiveSession() or build_session(), options)
     except (WearwiseError, PySparkException) as error:
