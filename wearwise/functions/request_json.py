@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.json_text import Number, read_strictly
-from wearwise.functions.sql import all_of, computed_once, literal, matches
+from wearwise.functions.sql import all_of, computed_once
 
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_MEMBER = rf'{_SPACE}"\w++"{_SPACE}:{_SPACE}(?:{_NUMBER}|"\w*+"|true|false|null){_SPACE}'
+_SCALAR = rf'{_NUMBER}|"\w*+"|true|false|null'
 
 _SPLIT_DDL = "struct<fault: string, literals: array<string>, extra_keys: array<string>>"
 _SPLIT_TYPE = pa.struct(
@@ -56,6 +56,15 @@ def _split(body: str, keys: Sequence[str]) -> dict[str, Any]:
     }
 
 
+def _flat_literals(body: str, keys: Sequence[str]) -> str:
+    """SQL for the literal of each key in a flat object of that many members; '' where there is none."""
+    member = "|".join(f'{key}"{_SPACE}:{_SPACE}({_SCALAR})' for key in keys)
+    members = rf'(?:(?:\A{_SPACE}\{{|(?!\A),){_SPACE}"(?:{member}){_SPACE}){{{len(keys)}}}'
+    pattern = rf"\A(?:{members}\}}{_SPACE}\z|(?s:.*+))"
+    captured = ",".join(f"${group}" for group in range(1, len(keys) + 1))
+    return f"split(regexp_replace({body}, r'{pattern}', '{captured}'), ',')"
+
+
 def with_literals(rows: DataFrame, body: str, keys: Sequence[str], max_bytes: int) -> DataFrame:
     """Add three columns that describe the JSON in the column ``body``.
 
@@ -69,21 +78,17 @@ def with_literals(rows: DataFrame, body: str, keys: Sequence[str], max_bytes: in
         return pa.array([_split(b, keys) if b else None for b in bodies.to_pylist()], _SPLIT_TYPE)
 
     too_large = f"octet_length({body}) > {max_bytes}"
-    flat_object = rf"{_SPACE}\{{{_MEMBER}(?:,{_MEMBER}){{{len(keys) - 1}}}\}}{_SPACE}"
-    is_flat = f"NOT {too_large} AND {matches(body, flat_object)}"
-    markers = [literal(f'"{key}":') for key in keys]
     # As many members as keys, and every key among them: so none is repeated and none is extra.
-    is_usual = all_of(*(f"contains(_members, {marker})" for marker in markers))
-    literals = ", ".join(f"substring_index(substring_index(_members, {m}, -1), ',', 1)" for m in markers)
+    is_usual = all_of("NOT array_contains(_literals, '')")
     return (
-        computed_once(rows, _members=rf"if({is_flat}, regexp_replace({body}, r'[\s{{}}]++', ''), NULL)")
+        computed_once(rows, _literals=f"if({too_large}, NULL, {_flat_literals(body, keys)})")
         .selectExpr("*", f"{is_usual} AS _usual")
         .withColumn("_split", split_unusual(F.expr(f"if(_usual OR {too_large}, NULL, {body})")))
         .selectExpr(
             *rows.columns,
             f"""CASE WHEN _usual THEN NULL WHEN {too_large} THEN 'too_large'
                 WHEN _split IS NULL THEN 'malformed' ELSE _split.fault END AS fault""",
-            f"if(_usual, array({literals}), _split.literals) AS literals",
+            "if(_usual, _literals, _split.literals) AS literals",
             "if(_usual, array(), _split.extra_keys) AS extra_keys",
         )
     )

@@ -6,7 +6,8 @@ tasks add up loss, gradient and curvature of their rows for every model, and Spa
 model. MLlib would take a job per iteration and model, which rules out thousands of snapshots.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
 from typing import ClassVar
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.sql import is_in, literal
-from wearwise.models.encoding import Encoding, fitted_statistics
+from wearwise.models.encoding import UNKNOWN_TYPE_ERROR, Encoding, fitted_statistics
 from wearwise.operators.skew import split_by_group_size
 from wearwise.protocol import FOLDS, LOGISTIC
 from wearwise.readings import LABEL, MEASURE_NAMES, TYPE, TYPES
@@ -32,22 +33,34 @@ _MODELS_PER_PASS = 1000
 _PER_SNAPSHOT = "snapshot_id bigint, row_count bigint, failures bigint, coefficients array<double>, objective double"
 
 
+def _risk(raw_weights: Iterable[str]) -> Column:
+    """A row's failure probability, from SQL for each raw weight. An unknown type fails the job."""
+    weights = dict(zip((*TYPES, *MEASURE_NAMES), raw_weights))
+    by_type = " ".join(f"WHEN {literal(kind)} THEN {weights[kind]}" for kind in TYPES)
+    slopes = " + ".join(f"{weights[name]} * {name}" for name in MEASURE_NAMES)
+    log_odds = f"CASE {TYPE} {by_type} ELSE {UNKNOWN_TYPE_ERROR} END + {slopes}"
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
 @dataclass(frozen=True)
 class LogisticModel:
+    """One coefficient for each of ``TERMS``, over the inputs that ``encoding`` gives."""
+
     kind: ClassVar[str] = LOGISTIC
 
     encoding: Encoding
     coefficients: list[float]
     objective: float | None = None
 
-    def risk_sql(self) -> str:
-        inputs = [*self.encoding.inputs().values(), "1"]
-        log_odds = " + ".join(f"{literal(weight)} * {term}" for weight, term in zip(self.coefficients, inputs))
-        return f"1 / (1 + exp(-({log_odds})))"
+    def raw_weights(self) -> list[float]:
+        """The log-odds of each type with all measures at zero, and then the slope of each measure."""
+        types, scaled, (constant,) = np.split(np.array(self.coefficients), [len(TYPES), -1])
+        slopes = scaled / self.encoding.scales
+        return [*(types + constant - math.fsum(slopes * self.encoding.means)), *slopes]
 
     def risk(self) -> Column:
         """The failure probability of a row with the six features."""
-        return F.expr(self.risk_sql())
+        return _risk(map(literal, self.raw_weights()))
 
     def parameters(self) -> dict:
         return {"encoding": self.encoding._asdict(), "coefficients": self.coefficients}
@@ -199,8 +212,9 @@ def fit_without_folds(rows: DataFrame, encodings: Mapping[int, Encoding]) -> dic
 
 def out_of_fold_risk(models: Mapping[int, LogisticModel]) -> Column:
     """Each row's risk under the model that left its fold out; null if there is none."""
-    branches = (f"WHEN {fold} THEN {models[fold].risk_sql() if fold in models else 'NULL'}" for fold in range(FOLDS))
-    return F.expr(f"double(CASE fold {' '.join(branches)} END)")
+    unknown = [None] * (len(TERMS) - 1)
+    by_fold = [models[fold].raw_weights() if fold in models else unknown for fold in range(FOLDS)]
+    return _risk(f"double({literal(weight)}[fold])" for weight in zip(*by_fold))
 
 
 def _snapshot_record(snapshot_id: int, encoding: Encoding, fit: LogisticModel | _Search) -> dict:

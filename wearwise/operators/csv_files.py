@@ -62,10 +62,16 @@ def read_files(files: DataFrame, contract: TableContract, trusted: str = "true")
     )
 
 
-def text_records(read: DataFrame, keys: Sequence[str], contract: TableContract) -> DataFrame:
-    """One row per data record of each sound file, with a text column per field; missing is null."""
+def text_records(
+    read: DataFrame, keys: Sequence[str], contract: TableContract, every_file: bool = False
+) -> DataFrame:
+    """One row per data record of each sound file, with a text column per field; missing is null.
+
+    With ``every_file``, a file without records gets one row whose ``record_number`` is null.
+    """
     cells = {c.name: csv_text.present_cell("cells", place) for place, c in enumerate(contract.fields)}
-    numbered = read.selectExpr(*keys, "posexplode(records) AS (place, cells)")
+    explode = "posexplode_outer" if every_file else "posexplode"
+    numbered = read.selectExpr(*keys, f"{explode}(records) AS (place, cells)")
     return numbered.select(*keys, *named(record_number="place + 1L", **cells))
 
 

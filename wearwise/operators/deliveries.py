@@ -24,7 +24,7 @@ from wearwise.functions.sql import (
 from wearwise.operators import csv_files, ordering, validation
 from wearwise.protocol import SCHEMA_VERSION
 from wearwise.readings import SOURCE_CONTRACT, Field
-from wearwise.session import materialize
+from wearwise.session import materialize, on_all_cores
 
 PROVENANCE_FILE = "download_metadata.json"
 DELIVERED = "load_stage = 'delivered'"
@@ -42,6 +42,9 @@ def matches_pin(content: str, kind: str) -> str:
 def with_pinned_file(catalog: DataFrame, files: DataFrame, kind: str, how: str = "inner") -> DataFrame:
     """Add ``file_bytes`` of each entry's pinned file, and whether they are ``as_pinned``."""
     candidates = files.selectExpr("snapshot_id", f"file_name AS {kind}_filename", "file_bytes")
+    if how != "inner":
+        # Files compress so well that Spark's estimate of their size cannot justify a broadcast.
+        candidates = candidates.hint("merge")
     found = catalog.join(candidates, ["snapshot_id", f"{kind}_filename"], how)
     return computed_once(found, as_pinned=matches_pin("file_bytes", kind))
 
@@ -157,8 +160,9 @@ def _file_faults(entries: DataFrame, files: DataFrame) -> DataFrame:
 def _typed_with_kinds(read: DataFrame) -> DataFrame:
     """The typed records of each file, with the kind of literal that each numeric cell was."""
     kinds = {f"kind_of_{column.name}": csv_text.cell_kind(column.name) for column in _NUMERIC}
-    return csv_files.text_records(read, ["snapshot_id"], SOURCE_CONTRACT).select(
-        "snapshot_id", "record_number", *named(**csv_files.typed_values(SOURCE_CONTRACT), **kinds)
+    of_file = read.drop("records").columns
+    return csv_files.text_records(read, of_file, SOURCE_CONTRACT, every_file=True).select(
+        *of_file, "record_number", *named(**csv_files.typed_values(SOURCE_CONTRACT), **kinds)
     )
 
 
@@ -207,9 +211,12 @@ def validate(catalog: DataFrame, files: DataFrame) -> Validated:
     pinned = with_pinned_file(checked, files, "csv", "left").select(
         "snapshot_id", "expected_rows", "file_faults", "file_bytes"
     )
-    read = materialize(csv_files.read_files(pinned, SOURCE_CONTRACT, trusted="file_faults IS NULL"))
+    spread = on_all_cores(materialize(pinned), "snapshot_id")
+    read = csv_files.read_files(spread, SOURCE_CONTRACT, trusted="file_faults IS NULL")
     typed = materialize(_typed_with_kinds(read))
-    return Validated(_verdicts(read.join(_value_facts(typed), "snapshot_id", "left")), typed)
+    per_file = typed.where("coalesce(record_number, 1) = 1").select(*read.drop("records").columns)
+    records = typed.where("record_number IS NOT NULL")
+    return Validated(_verdicts(per_file.join(_value_facts(records), "snapshot_id", "left")), records)
 
 
 def _verdicts(facts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from wearwise.functions import cells
 from wearwise.functions.sql import (
     all_labels,
     any_of,
+    computed_once,
     fan_out,
     first_label,
     how_many,
@@ -163,7 +164,8 @@ def partition_findings(partitions: Mapping[str, DataFrame], contract: TableContr
     stacked = None
     for name, rows in partitions.items():
         require_columns(rows, contract)
-        tagged = rows.selectExpr(f"{literal(name)} AS split_name", *contract.columns)
+        # A plain literal would be folded into the joins below and leave them without a key.
+        tagged = computed_once(rows.select(*contract.columns), split_name=literal(name))
         stacked = tagged if stacked is None else stacked.union(tagged)
     names = [{"split_name": name} for name in partitions]
     facts = (

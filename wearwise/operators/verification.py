@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wearwise.functions import rates
-from wearwise.functions.sql import all_labels, all_of, fan_out, first_label, literal, named, record
+from wearwise.functions.sql import all_labels, all_of, any_of, fan_out, first_label, literal, named, record
 from wearwise.operators import receipts, runs
 from wearwise.operators.ledger import IS_COMPLETE
 from wearwise.operators.metrics import CONFUSION, RANKING_METRICS, TRIALS
@@ -15,20 +15,26 @@ _FINAL = runs.FINAL_EVALUATION.document
 _LEDGER_FILES = (*runs.FROZEN_FILES, runs.FINAL_EVALUATION)
 _CHAINED_FILES = (*_LEDGER_FILES, runs.FINAL_REPORT)
 _MODEL_COLUMNS = ("selected_model", "threshold", runs.MODEL.sha256)
+_PROBLEMS = {
+    "file_missing": "link.declared.least IS NOT NULL AND link.actual IS NULL",
+    "hash_missing": "link.declared.is_omitted AND link.actual IS NOT NULL",
+    "differs": "link.declared.least != link.actual OR link.declared.greatest != link.actual",
+}
 
 
-def _link(declared_in: str, file: runs.RunFile, least: str, greatest: str, is_omitted: str) -> str:
-    """A struct with the problems between a file and the range of hashes declared for it."""
-    problems = {
-        "file_missing": f"{least} IS NOT NULL AND {file.sha256} IS NULL",
-        "hash_missing": f"{is_omitted} AND {file.sha256} IS NOT NULL",
-        "differs": f"{least} != {file.sha256} OR {greatest} != {file.sha256}",
-    }
-    return record(declared_in=literal(declared_in), file_name=literal(file.name), problems=all_labels(problems))
+def _link(declared_in: str, file: runs.RunFile, declared: str) -> str:
+    """A struct of a file's ``actual`` hash and what ``_declared`` says of it."""
+    place = {"declared_in": literal(declared_in), "file_name": literal(file.name)}
+    return record(**place, actual=file.sha256, declared=declared)
+
+
+def _declared(least: str, greatest: str, is_omitted: str) -> str:
+    """The range of the hashes declared for a file, and whether one was left out."""
+    return record(least=least, greatest=greatest, is_omitted=is_omitted)
 
 
 def _with_links(gathered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``links``, every link of the run's hash chain with its problems.
+    """Add ``links``, every link of the run's hash chain.
 
     Any number of ledger entries may name one run. They are reduced before the join: all declared
     hashes are right exactly if the least and the greatest of them are.
@@ -38,7 +44,7 @@ def _with_links(gathered: DataFrame, ledger: DataFrame) -> DataFrame:
         declared, applies = f"selection_receipts.{file.sha256}", "true"
         if file == runs.FINAL_EVALUATION:
             declared, applies = "final_receipt_sha256", IS_COMPLETE
-        return record(
+        return _declared(
             least=f"min(if({applies}, {declared}, NULL))",
             greatest=f"max(if({applies}, {declared}, NULL))",
             is_omitted=f"bool_or({applies} AND {declared} IS NULL)",
@@ -47,10 +53,7 @@ def _with_links(gathered: DataFrame, ledger: DataFrame) -> DataFrame:
     per_run = ledger.groupBy("run_id").agg(
         *named(**{f"ledger_{file.stem}": declared_by_entries(file) for file in _LEDGER_FILES})
     )
-    links = [
-        _link("ledger", file, *(f"ledger_{file.stem}.{part}" for part in ("least", "greatest", "is_omitted")))
-        for file in _LEDGER_FILES
-    ]
+    links = [_link("ledger", file, f"ledger_{file.stem}") for file in _LEDGER_FILES]
     in_documents = [
         *(("manifest", file, _MANIFEST["selection_receipts"][file.sha256]) for file in runs.SELECTION_FILES),
         *(("final", file, _FINAL["selection_receipts"][file.sha256]) for file in runs.FROZEN_FILES),
@@ -60,7 +63,8 @@ def _with_links(gathered: DataFrame, ledger: DataFrame) -> DataFrame:
     for place, file, member in in_documents:
         name = f"declared_in_{place}_for_{file.stem}"
         declared[name] = member.string
-        links.append(_link(place, file, name, name, f"{member.column} IS NOT NULL AND {name} IS NULL"))
+        is_omitted = f"{member.column} IS NOT NULL AND {name} IS NULL"
+        links.append(_link(place, file, _declared(name, name, is_omitted)))
     return (
         gathered.join(per_run, "run_id", "left")
         .select("*", *named(**declared))
@@ -76,8 +80,8 @@ def broken_links(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
     gathered = runs.gather(folders, [runs.RUN_MANIFEST, runs.FINAL_EVALUATION], _CHAINED_FILES)
     return (
         _with_links(gathered, ledger)
-        .selectExpr("run_id", "inline(links)")
-        .selectExpr("run_id", "declared_in", "file_name", "explode(problems) AS problem")
+        .selectExpr("run_id", "explode(links) AS link")
+        .select("run_id", "link.declared_in", "link.file_name", *named(problem=f"explode({all_labels(_PROBLEMS)})"))
     )
 
 
@@ -87,7 +91,8 @@ def _audited(run_files: DataFrame, ledger: DataFrame, audits: Mapping[str, recei
     gathered = runs.gather(run_files, parsed, [*_CHAINED_FILES, runs.MODEL])
     for name, audit in audits.items():
         gathered = audit.with_result(gathered, f"passed_{name}")
-    return _with_links(gathered, ledger).selectExpr("*", "size(flatten(links.problems)) = 0 AS passed_hashes")
+    is_broken = f"exists(links, link -> {any_of(*_PROBLEMS.values())})"
+    return _with_links(gathered, ledger).selectExpr("*", f"NOT {is_broken} AS passed_hashes")
 
 
 def selection_faults(run_files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -73,11 +73,11 @@ def snapshot_intake(spark: SparkSession, tables: str, out: str | None = None) ->
 
 def _validate(spark: SparkSession, tables: str, root: Location) -> deliveries.Validated:
     """Validate the deliveries and record the verdicts; they are returned as recorded."""
-    catalog = read_table(spark, tables, "snapshots", spread=True)
+    catalog = read_table(spark, tables, "snapshots")
     validated = deliveries.validate(catalog, read_table(spark, tables, "snapshot_files"))
     stored = Journal(root / "validation", validated.verdicts.schema)
     stored.upsert(validated.verdicts, ["snapshot_id"])
-    delivered = read_table(spark, tables, "snapshots").where(deliveries.DELIVERED)
+    delivered = catalog.where(deliveries.DELIVERED)
     current = stored.latest(["snapshot_id"]).join(delivered, "snapshot_id", "left_semi")
     return validated._replace(verdicts=current)
 
