@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ MAX_ITERATIONS = 1000
 
 _RELATIVE_GAP = 1e-12
 _MODELS_PER_PASS = 1000
+_BLOCK_ROWS = 50_000
 _PER_SNAPSHOT = "snapshot_id bigint, row_count bigint, failures bigint, coefficients array<double>, objective double"
 
 
@@ -111,42 +112,49 @@ def _numeric(rows: DataFrame, part: str) -> DataFrame:
     return rows.selectExpr(f"bigint({part}) AS part", kind, *MEASURE_NAMES, LABEL)
 
 
-def _arrays(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    measures = np.column_stack([rows[name].to_numpy() for name in MEASURE_NAMES])
-    return rows["kind"].to_numpy(), measures, rows[LABEL].to_numpy()
+class _Problem(NamedTuple):
+    """The rows that one task has for one model; ``design`` has one row per term."""
 
+    design: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
 
-def _design(kinds: np.ndarray, measures: np.ndarray, encoding: Encoding) -> np.ndarray:
-    standardized = (measures - encoding.means) / encoding.scales
-    return np.column_stack([np.eye(len(TYPES))[kinds], standardized, np.ones(len(kinds))])
-
-
-def _sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The weighted log loss of some rows, its gradient and its Hessian, as one vector."""
-    log_odds = design @ at
-    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-    risk = np.exp(log_odds - softplus)
-    loss = weights @ (softplus - labels * log_odds)
-    hessian = (design.T * (weights * risk * (1 - risk))) @ design
-    return np.concatenate([[loss], (weights * (risk - labels)) @ design, hessian.ravel()])
-
-
-def _solve_in_task(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> _Search:
-    search = _Search(weights.sum())
-    while not search.is_done:
-        search.advance(_sums(design, labels, weights, search.trial))
-    return search
-
-
-def _own_optimum(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``_sums`` at zero of the parabola that matches the rows' loss at their own optimum.
-
-    Added up over all tasks, these parabolas have their minimum so close to the true one that it
-    saves about four passes to start from there.
-    """
-    optimum = _solve_in_task(design, labels, weights).best
-    loss, gradient, hessian = _parts(_sums(design, labels, weights, optimum))
-    return np.concatenate([[loss], gradient - hessian @ optimum, hessian.ravel()])
+    @classmethod
+    def of(cls, rows: pa.Table, encoding: Encoding) -> "_Problem":
+        kinds, labels = rows["kind"].to_numpy(), rows[LABEL].to_numpy()
+        scaling = zip(MEASURE_NAMES, encoding.means, encoding.scales)
+        design = [
+            *(kinds == kind for kind in range(len(TYPES))),
+            *((rows[name].to_numpy() - mean) / scale for name, mean, scale in scaling),
+            np.ones(len(rows)),
+        ]
+        return cls(np.stack(design), labels, np.take(encoding.class_weights, labels))
+
+    def sums(self, at: np.ndarray) -> np.ndarray:
+        """The weighted log loss at some coefficients, its gradient and its Hessian, as one vector."""
+        design, labels, weights = self
+        log_odds = at @ design
+        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        risk = np.exp(log_odds - softplus)
+        loss = weights @ (softplus - labels * log_odds)
+        hessian = (design * (weights * risk * (1 - risk))) @ design.T
+        return np.concatenate([[loss], design @ (weights * (risk - labels)), hessian.ravel()])
+
+    def solve(self, start: np.ndarray | None = None) -> _Search:
+        """The optimum of these rows alone."""
+        search = _Search(self.weights.sum(), start)
+        while not search.is_done:
+            search.advance(self.sums(search.trial))
+        return search
+
+    def parabola(self, optimum: np.ndarray) -> np.ndarray:
+        """``sums`` at zero of the parabola that matches the rows' loss at their own optimum.
+
+        Added up over all tasks, these parabolas have their minimum so close to the true one that
+        it saves about four passes to start from there.
+        """
+        loss, gradient, hessian = _parts(self.sums(optimum))
+        return np.concatenate([[loss], gradient - hessian @ optimum, hessian.ravel()])
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -165,20 +173,22 @@ def _one_pass(
     trials: Mapping[int, tuple[Encoding, np.ndarray | None]],
     learns_from: np.ufunc,
 ) -> dict[int, np.ndarray]:
-    """For each model, the total of ``_sums`` at its trial or, without one, of ``_own_optimum``.
+    """For each model, the total of the tasks' sums at its trial or, without one, their parabolas.
 
     What is collected is 91 numbers per model.
     """
-    block_rows = task_rows(numeric.sparkSession)
+    block_rows = min(_BLOCK_ROWS, task_rows(numeric.sparkSession))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        optimum = None
         for block in _in_blocks(batches, block_rows):
-            parts, (kinds, measures, labels) = block["part"].to_numpy(), _arrays(block)
+            parts = block["part"].to_numpy()
             for key, (encoding, at) in trials.items():
                 if (mine := learns_from(parts, key)).any():
-                    design = _design(kinds[mine], measures[mine], encoding)
-                    problem = design, labels[mine], np.take(encoding.class_weights, labels[mine])
-                    sums = _own_optimum(*problem) if at is None else _sums(*problem, at)
+                    problem = _Problem.of(block.filter(mine), encoding)
+                    if at is None:
+                        optimum = problem.solve(start=optimum).best
+                    sums = problem.parabola(optimum) if at is None else problem.sums(at)
                     yield pa.record_batch({"model": [key], "sums": [sums]})
 
     partials = numeric.mapInArrow(partial_sums, "model bigint, sums array<double>")
@@ -228,11 +238,10 @@ def _snapshot_record(snapshot_id: int, encoding: Encoding, fit: LogisticModel |
 
 
 def _fit_small_snapshot(rows: pa.Table) -> pa.Table:
-    kinds, measures, labels = _arrays(rows)
-    scales = np.where(np.ptp(measures, axis=0) > 0, measures.std(axis=0), 1.0)
-    encoding = Encoding(measures.mean(axis=0), scales, *np.bincount(labels).tolist())
-    weights = np.take(encoding.class_weights, labels)
-    search = _solve_in_task(_design(kinds, measures, encoding), labels, weights)
+    measures = np.stack([rows[name].to_numpy() for name in MEASURE_NAMES])
+    scales = np.where(np.ptp(measures, axis=1) > 0, measures.std(axis=1), 1.0)
+    encoding = Encoding(measures.mean(axis=1), scales, *np.bincount(rows[LABEL]).tolist())
+    search = _Problem.of(rows, encoding).solve()
     return pa.Table.from_pylist([_snapshot_record(rows["part"][0].as_py(), encoding, search)])
 
 

@@ -80,7 +80,9 @@ def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
         return marked.where(f"{merit} >= best - {tolerance}").drop("best")
 
     points = curve.where("tp > 0 AND tn + fp > 0").select("*", *named(**rates.DECISION_RATES))
-    points = near_best(points, "f1", f"{group}, slice")
+    # A score without failures lowers F1 by more than this, which rules out most points at once.
+    loss = "f1 * good / (2 * tp + fp + fn)"
+    points = near_best(points.where(f"bad > 0 OR {loss} <= 2 * {tolerance}"), "f1", f"{group}, slice")
     points = near_best(points, "f1", group)
     points = near_best(points, "-abs(precision_rate - recall_rate)", group)
     lowest = f"min(struct(threshold, {', '.join([*CONFUSION, *rates.DECISION_RATES])}))"

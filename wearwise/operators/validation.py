@@ -159,8 +159,13 @@ def snapshot_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
-def partition_findings(partitions: Mapping[str, DataFrame], contract: TableContract) -> DataFrame:
-    """Every rule's findings for each named partition. Repeated features are reported, but pass."""
+def partition_findings(
+    partitions: Mapping[str, DataFrame], contract: TableContract, count_repeats: bool = True
+) -> DataFrame:
+    """Every rule's findings for each named partition.
+
+    Repeated features are reported, but pass. Counting them is the only step that shuffles the rows.
+    """
     stacked = None
     for name, rows in partitions.items():
         require_columns(rows, contract)
@@ -173,7 +178,9 @@ def partition_findings(partitions: Mapping[str, DataFrame], contract: TableContr
         .join(table_facts(stacked, contract, "split_name"), "split_name", "left")
         .fillna(0)
     )
-    rules = {**contract_rules(contract), "duplicate_feature_rows": DUPLICATE_FEATURE_ROWS}
+    rules = contract_rules(contract)
+    if count_repeats:
+        rules["duplicate_feature_rows"] = DUPLICATE_FEATURE_ROWS
     return rule_counts(facts, "split_name", rules).selectExpr(
         "split_name",
         "rule_name",

@@ -39,10 +39,11 @@ def _holdout_scores(spark: SparkSession, tables: str) -> DataFrame:
 def evaluate_holdout_once(
     spark: SparkSession, tables: str, out: str | None = None, confirmed: bool = True
 ) -> DataFrame:
-    """Freeze a run on ``training_rows`` and score the usable, unseen ``holdout_rows`` with it, once.
+    """Freeze a run on ``training_rows`` and score the unseen ``holdout_rows`` with it, once.
 
-    Asking for this job is the confirmation; ``confirmed=False`` only returns a result that is already
-    on record. A later call answers from the receipt. There is no row if the baseline gate closed.
+    Asking for this job is the confirmation; ``confirmed=False`` only returns a result that is
+    already on record. A later call answers from the receipt. There is no row if the baseline gate
+    closed.
     """
     workspace = Workspace(output_location(spark, out, "evaluation"))
     usable = usable_training(spark, tables)
@@ -70,32 +71,54 @@ def evaluate_holdout_once(
 
 
 def precision_recall_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Each candidate's precision, recall and F1 at every one of its distinct scores."""
+    """Each candidate's precision, recall and F1 at every one of its distinct scores.
+
+    A threshold flags the rows whose score is at least as high.
+    """
     return metrics.precision_recall(_pooled_curve(spark, tables), ["candidate"])
 
 
 def pooled_ranking_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Each candidate's exact average precision and ROC-AUC, with all folds pooled."""
+    """Each candidate's exact average precision and ROC-AUC, with all folds pooled.
+
+    Average precision is step-wise, not interpolated, and tied pairs count half in ROC-AUC. Both are
+    null if a class is absent.
+    """
     return metrics.ranking_metrics(_pooled_curve(spark, tables), ["candidate"])
 
 
 def fold_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """The same for each fold, with the gain over the baseline on that fold."""
+    """Exact average precision and ROC-AUC of each candidate on each fold.
+
+    ``ap_gain`` is the lead over the baseline on the same fold, which takes out how hard that fold
+    is.
+    """
     return metrics.fold_metrics(_logged(spark, tables).where(HAS_FOLD))
 
 
 def ranking_metrics_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Average precision within 0.005 and ROC-AUC within 0.001 for each fold, from a histogram."""
+    """Average precision within 0.005 and ROC-AUC within 0.001, per candidate and fold.
+
+    They come from a histogram. A group for which it cannot prove that error is computed exactly.
+    """
     return binned_metrics.ranking_metrics(_logged(spark, tables).where(HAS_FOLD), ["candidate", "fold"])
 
 
 def candidate_selection(spark: SparkSession, tables: str) -> DataFrame:
-    """The candidates' means over the folds, and which model, if any, they select."""
+    """The candidates' means over the folds, and which model, if any, they select.
+
+    The higher mean average precision wins, the logistic model on a tie, and only if it beats the
+    baseline.
+    """
     return metrics.candidate_table(metrics.choose_model(fold_metrics(spark, tables)))
 
 
 def snapshot_candidate_selection(spark: SparkSession, tables: str) -> DataFrame:
-    """Which model each snapshot's own scores would select, or why none."""
+    """Which model each snapshot's own scores would select, or why none.
+
+    ``outcome`` is the model's name, 'gate_closed' if it does not beat the baseline, or 'incomplete'
+    if a fold lacks a class.
+    """
     by = ["snapshot_id"]
     choices = metrics.choose_model(metrics.fold_metrics(_logged(spark, tables).where(HAS_FOLD), by), by)
     means = dict(zip(("dummy_ap", "logistic_ap", "forest_ap"), (f"{name}.mean_ap" for name in CANDIDATES)))
@@ -105,7 +128,10 @@ def snapshot_candidate_selection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def best_f1_threshold(spark: SparkSession, tables: str) -> DataFrame:
-    """The threshold at which each candidate's F1 is highest, with the counts and rates there."""
+    """The threshold at which each candidate's F1 is highest, with the counts and rates there.
+
+    Ties go to the best balance of precision and recall, and then to the lowest threshold.
+    """
     return metrics.best_thresholds(_pooled_curve(spark, tables), ["candidate"])
 
 
@@ -115,14 +141,18 @@ def best_f1_threshold_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_thresholds(spark: SparkSession, tables: str) -> DataFrame:
-    """The threshold with the highest F1 for each snapshot and candidate."""
+    """The threshold with the highest F1 for each snapshot and candidate that has both classes."""
     by = ["snapshot_id", "candidate"]
     best = metrics.best_thresholds(metrics.score_curve(_logged(spark, tables), by), by)
     return best.drop("precision_rate", "recall_rate")
 
 
 def holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every metric of the logged holdout scores, next to what always guessing the majority gives."""
+    """Every metric of the logged holdout scores at a threshold, in one row.
+
+    ``majority_accuracy`` is what always guessing the larger class gives. With rare failures,
+    accuracy means little without it.
+    """
     return metrics.final_metrics(_holdout_scores(spark, tables), threshold)
 
 
@@ -135,7 +165,11 @@ def snapshot_holdout_metrics(spark: SparkSession, tables: str, threshold: float
 
 
 def holdout_wilson_intervals(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Each snapshot's holdout precision and recall, with intervals that show how uncertain they are."""
+    """Each snapshot's holdout precision and recall, with 95% Wilson intervals.
+
+    The intervals show how little a handful of failures proves. Without trials, rate and bounds are
+    null.
+    """
     confusion = metrics.confusion_counts(_holdout_scores(spark, tables), threshold, ["snapshot_id"])
     return metrics.wilson_intervals(confusion, ["snapshot_id"])
 
@@ -159,11 +193,18 @@ def frozen_threshold_evaluation(spark: SparkSession, tables: str, out: str | Non
 
 
 def score_validity_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Logged holdout probabilities that are missing, not finite, out of range or do not sum to one."""
+    """Logged holdout probabilities that no decision may rest on.
+
+    One row per row id and ``problem``: 'missing', 'not_finite', 'out_of_range' or 'bad_sum'.
+    """
     return score_audits.invalid_probabilities(read_table(spark, tables, "holdout_scores"))
 
 
 def score_alignment_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Where the logged scores and the training rows do not match one to one."""
+    """Where the logged scores and the training rows do not match one to one.
+
+    ``problem`` is 'unscored', 'unknown_row', 'repeated', 'fold_differs' or 'label_differs'.
+    Candidates are only comparable on the same rows and folds.
+    """
     scores = read_table(spark, tables, "candidate_scores")
     return score_audits.misaligned_scores(scores, read_table(spark, tables, "training_rows"))

@@ -20,24 +20,41 @@ def _csv_files(spark: SparkSession, tables: str, spread: bool = False) -> DataFr
 
 
 def file_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Files that are missing, differ from their pin in size or hash, or are not pinned at all."""
+    """Files that are missing, differ from their pin in size or hash, or are not pinned at all.
+
+    One row per fault, with the ``problem`` 'missing', 'size', 'hash' or 'unpinned' and what is
+    really stored. Sound files and provenance records give no row.
+    """
     catalog, files = read_table(spark, tables, "snapshots"), read_table(spark, tables, "snapshot_files")
     return deliveries.integrity_faults(catalog, files)
 
 
 def provenance_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each delivery's provenance record can be read, is dated in UTC and fits the catalog."""
+    """Whether each delivery's provenance record can be read, is dated and fits the catalog.
+
+    ``outcome`` is 'ok' or the first fault: 'missing', 'malformed', 'timestamp' for a time that is
+    not a real one in UTC, or 'mismatch' for any member that is changed, lacking or added.
+    """
     entries = read_table(spark, tables, "snapshots").where(deliveries.DELIVERED)
     return deliveries.provenance_outcomes(entries, read_table(spark, tables, "snapshot_files"))
 
 
 def csv_header_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The columns that each CSV file lacks, adds, repeats or has in another order."""
+    """The columns that each CSV file lacks, adds, repeats or has in another order.
+
+    Only the first line that is not empty is judged. Names are not trimmed, since a reader would not
+    trim them either.
+    """
     return csv_files.check_headers(_csv_files(spark, tables), SOURCE_CONTRACT)
 
 
 def csv_type_inference(spark: SparkSession, tables: str) -> DataFrame:
-    """The type that all cells of each CSV column suggest, next to the declared one."""
+    """The type that all cells of each CSV column suggest, next to the declared one.
+
+    One row per column of each readable file with the right header. Types are 'empty', 'integer',
+    'float' and 'string'. A float column of whole numbers fails, as its fractions were probably cut
+    off.
+    """
     return csv_files.infer_types(_csv_files(spark, tables, spread=True), SOURCE_CONTRACT)
 
 

@@ -10,7 +10,7 @@ from wearwise.functions.sql import fan_out, literal, named, record
 from wearwise.operators import correlation, density, distributions, validation
 from wearwise.plans.split.job import PARTITION_COLUMNS, identity_of
 from wearwise.protocol import SCHEMA_VERSION
-from wearwise.readings import FEATURES, LABEL, PARTITION_CONTRACT, TYPE, USABLE
+from wearwise.readings import FEATURES, LABEL, MEASURE_NAMES, PARTITION_CONTRACT, TYPE, USABLE
 from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import Location
 
@@ -30,7 +30,8 @@ def _section(name: str, table: DataFrame, subject: str, detail: str, statistics:
 
 def summary(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per figure of the profile of usable rows, given their ``value_counts``."""
-    classes = rows.agg(*named(row_count="count(*)", failures=f"count_if({LABEL} = 1)")).where("row_count > 0")
+    any_measure = counts.where(f"feature = {literal(MEASURE_NAMES[0])}")
+    classes = any_measure.agg(*named(row_count="sum(overall)", failures="sum(failure)")).dropna()
     repeats = rows.groupBy(*FEATURES).count().selectExpr("sum(count - 1) AS repeats").dropna()
     by_type = distributions.rates_by_type(rows).where("row_count > 0")
     matrix = correlation.correlation_matrix(correlation.with_average_ranks(rows, counts))
@@ -51,7 +52,7 @@ def publish_profile(training: DataFrame, root: Location) -> DataFrame:
     A partition with other than the modelling columns is refused. Its findings under the contract are
     published too, and only its usable rows are profiled. A profile that exists is not made again.
     """
-    findings = validation.partition_findings({"training": training}, PARTITION_CONTRACT)
+    findings = validation.partition_findings({"training": training}, PARTITION_CONTRACT, count_repeats=False)
     identity = identity_of(training)
     folder = root / "profiles" / identity["sha256"]
     if not folder.exists():

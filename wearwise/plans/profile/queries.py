@@ -18,68 +18,101 @@ def _coarse_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profile_training(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Publish the whole profile and its chart tables in ``<out>/profiles``; return every figure."""
+    """Publish the whole profile and its chart tables in ``<out>/profiles``; return every figure.
+
+    The sections are 'target', 'quality', 'type', 'numeric', 'spearman' and 'quintile'. The holdout
+    is never read, and a profile of the same rows is not made twice.
+    """
     return publish_profile(read_as_stored(spark, tables, "training_rows"), output_location(spark, out, "profile"))
 
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:
-    """The size and share of both classes in each snapshot."""
+    """The size and share of both classes in each snapshot; an absent class shows as zero."""
     return distributions.class_balance(usable_training(spark, tables), ["snapshot_id"])
 
 
 def failure_rate_by_type(spark: SparkSession, tables: str) -> DataFrame:
-    """How often each product type fails, with 95% Wilson bounds."""
+    """How often each product type fails, with 95% Wilson bounds.
+
+    All three types get a row, and ``is_highest`` marks the one that fails most.
+    """
     return distributions.rates_by_type(usable_training(spark, tables))
 
 
 def five_number_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact extremes and quartiles of each measure, overall and by class."""
+    """Exact extremes and quartiles of each measure, overall and by class.
+
+    Quartiles are interpolated linearly between neighbouring values.
+    """
     return distributions.five_numbers(_value_counts(spark, tables))
 
 
 def five_number_summary_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact extremes and sketched quartiles, at most 0.04% of the rows away in rank."""
+    """Exact extremes and approximate quartiles of each measure, overall and by class.
+
+    A quartile's rank is off by at most 0.1% of the rows. What is shuffled does not grow with the
+    number of distinct values.
+    """
     return distributions.coarse_five_numbers(_coarse_counts(spark, tables))
 
 
 def failure_rate_by_quintile(spark: SparkSession, tables: str) -> DataFrame:
-    """How the failure rate changes from the lowest to the highest fifth of each measure."""
+    """How the failure rate changes from the lowest to the highest fifth of each measure.
+
+    One row per bin that has rows, with 95% Wilson bounds. Edges are exact quantiles and equal
+    values share a bin, so a measure with many ties has fewer bins.
+    """
     return distributions.rates_by_quintile(_value_counts(spark, tables))
 
 
 def failure_rate_by_quintile_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """The same between sketched edges, which takes two scans and no shuffle of values."""
+    """Failure rates in five nearly equal bins of each measure, from one scan.
+
+    An edge's rank is off by at most 0.1% of the rows. The counts between the edges are exact.
+    """
     return distributions.coarse_rates_by_quintile(_coarse_counts(spark, tables))
 
 
 def ecdf_by_class(spark: SparkSession, tables: str) -> DataFrame:
-    """The cumulative distribution of each measure among failures and among non-failures."""
+    """The cumulative distribution of each measure among failures and among non-failures.
+
+    One row per distinct value. The further the two curves lie apart, the more a measure tells.
+    """
     return distributions.cumulative_distribution(_value_counts(spark, tables))
 
 
 def average_ranks(spark: SparkSession, tables: str) -> DataFrame:
-    """Each row's rank on each measure in the whole table."""
+    """Each row's rank on each measure in the whole table; tied rows share their average rank."""
     ranked = correlation.with_average_ranks(usable_training(spark, tables), _value_counts(spark, tables))
     return ranked.select("row_id", *correlation.RANKS.values())
 
 
 def spearman_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """The rank correlation of every pair of measures."""
+    """The rank correlation of every ordered pair of measures.
+
+    ``rho`` is null for a constant measure. ``is_strongest`` marks the most redundant pair, once.
+    """
     return correlation.correlation_matrix(average_ranks(spark, tables))
 
 
 def hexagon_density(spark: SparkSession, tables: str) -> DataFrame:
-    """Where readings without failure lie, as counts per hexagon in two planes."""
+    """Where readings without failure lie, as counts per hexagon in two planes.
+
+    The planes are air against process temperature, and speed against torque.
+    """
     return density.hexagon_counts(usable_training(spark, tables).where(f"{LABEL} = 0"))
 
 
 def failure_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Where failures lie in the same two planes, point by point."""
+    """Where failures lie in the temperature plane and the speed-torque plane, point by point.
+
+    This is the layer to draw over ``hexagon_density``.
+    """
     return density.point_counts(usable_training(spark, tables).where(f"{LABEL} = 1"), "failures")
 
 
 def snapshot_class_medians(spark: SparkSession, tables: str) -> DataFrame:
-    """The median of each measure in each snapshot, for failures and for non-failures."""
+    """The median of each measure in each snapshot, overall and for either class."""
     return distributions.class_medians(usable_training(spark, tables), "snapshot_id")
 
 

@@ -14,15 +14,21 @@ def _source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_contract_violations(spark: SparkSession, tables: str) -> DataFrame:
-    """How often each loaded snapshot breaks each rule of the source contract."""
+    """How often each loaded snapshot breaks each rule of the source contract.
+
+    One row per snapshot and broken rule, so a supplier learns of all faults at once. The rules
+    cover the row count, missing, blank and infinite cells, types, labels, guardrails, identifiers
+    and repeated rows.
+    """
     return validation.snapshot_violations(_source(spark, tables), read_table(spark, tables, "snapshots"))
 
 
 def source_row_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Part the source into rows fit for modelling and rows in quarantine; return the latter's reasons.
+    """Part the source into rows fit for modelling and rows in quarantine.
 
     ``<out>/screened/passed`` gets only the features and the label, so nothing can leak from it.
-    ``<out>/screened/quarantined`` gets the other rows as they are.
+    ``<out>/screened/quarantined`` gets the other rows as they are. Returns all rules that each of
+    those breaks.
     """
     judged = materialize(validation.with_broken_rules(_source(spark, tables)))
     stored = (output_location(spark, out, "quarantine") / "screened").publish_tables(
@@ -33,52 +39,87 @@ def source_row_quarantine(spark: SparkSession, tables: str, out: str | None = No
 
 
 def source_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Each snapshot's size, gaps, repeats, type and class counts and label disagreements."""
+    """Each snapshot's size, gaps, repeats, type and class counts and label disagreements.
+
+    Repeats are the rows beyond the first of their kind, once over all source columns and once over
+    the features alone.
+    """
     return validation.snapshot_summaries(_source(spark, tables))
 
 
 def column_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Null, NaN, infinite and blank cells of each source column."""
+    """Null, NaN, infinite and blank cells of each source column.
+
+    ``affected_snapshots`` tells a fault of one delivery from one that all of them have.
+    """
     return validation.column_quality(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def guardrail_ranges(spark: SparkSession, tables: str) -> DataFrame:
-    """Each snapshot's extremes against the guardrails, where wrong units show first."""
+    """Each snapshot's extremes against the guardrails, where wrong units show first.
+
+    One row per snapshot and measure. Null and NaN are passed over; infinities count as values.
+    """
     return validation.observed_ranges(_source(spark, tables), SOURCE_CONTRACT, ["snapshot_id"])
 
 
 def category_domain_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Undeclared values that occur, and declared ones that do not, in the type and 0/1 columns."""
+    """Every value of the type and 0/1 columns, with its rows and whether it is declared.
+
+    ``finding`` is 'unexpected' for an undeclared value, 'absent' for a type or class that never
+    occurs, and otherwise 'ok'. A failure mode need not occur.
+    """
     return validation.category_domains(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def duplicate_source_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows that repeat an earlier row of any snapshot in all source columns."""
+    """Rows that repeat an earlier row of any snapshot in all source columns.
+
+    Each names the first row of its kind and the number of ``copies``, that one included.
+    """
     return duplicates.repeated_rows(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def duplicate_feature_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings that occur more than once. They are legitimate, but worth knowing about."""
+    """Readings that occur more than once. They are legitimate, but worth knowing about.
+
+    One row per combination of the six features, with its rows, snapshots and labels. No model can
+    be right on all rows of a reading that has both labels.
+    """
     return duplicates.repeated_readings(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def repeated_identifiers(spark: SparkSession, tables: str) -> DataFrame:
-    """Identifiers that several rows of one snapshot share."""
+    """Identifiers that several rows of one snapshot share.
+
+    One row per snapshot, identifier column and value, with the first and last row that has it.
+    """
     return duplicates.repeated_identifiers(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def failure_mode_disagreements(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows whose label and failure modes contradict each other."""
+    """Rows whose label and failure modes contradict each other.
+
+    ``derived_failure`` is the label that the modes imply. The stored label stays the truth and is
+    not corrected.
+    """
     return validation.mode_disagreements(_source(spark, tables))
 
 
 def snapshot_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """A digest of each snapshot's rows, which shows the snapshots that were delivered twice."""
+    """A digest of each snapshot's rows, which shows the snapshots that were delivered twice.
+
+    Row ids and order play no part in it. ``first_equal_snapshot`` is the lowest one with the same
+    digest.
+    """
     return duplicates.equal_snapshots(_source(spark, tables), SOURCE_CONTRACT)
 
 
 def distinct_features_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimates of how many rows, readings and identifiers are repeats, without shuffling any row."""
+    """Estimates of how many rows, readings and identifiers are repeats.
+
+    They take one scan and shuffle no row. The standard error is 0.4%.
+    """
     subjects = {"source_columns": SOURCE_COLUMNS, "features": FEATURES}
     subjects |= {name: ("snapshot_id", name) for name in IDENTIFIERS}
     return duplicates.estimate_distinct(_source(spark, tables), subjects)

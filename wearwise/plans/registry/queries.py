@@ -21,17 +21,25 @@ def _run_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_identity_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each run's id and configuration hash follow from its manifest, and its gate was passed."""
+    """Whether each run's id and configuration hash follow from its manifest.
+
+    Two more flags say that the run beat the baseline and left the holdout sealed while it was
+    selected.
+    """
     return receipts.IDENTITY.report(_run_files(spark, tables), every_run=True)
 
 
 def feature_allowlist_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each run learned from the six allowed features, and what leaked in if not."""
+    """Whether each run learned from the six allowed features, and what leaked in if not.
+
+    Identifiers, failure modes and the label give the answer away, so the metrics of such a run mean
+    nothing.
+    """
     return receipts.feature_lists(_run_files(spark, tables))
 
 
 def cv_receipt_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the means, gains and winner in each cross-validation receipt follow from its folds."""
+    """Whether the means, gains and winner of each cross-validation follow from its folds."""
     return receipts.CROSS_VALIDATION.report(_run_files(spark, tables))
 
 
@@ -51,14 +59,18 @@ def model_bundle_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def receipt_hash_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Every hash in a manifest, final receipt or ledger entry that does not lead to its file."""
+    """Every hash in a manifest, final receipt or ledger entry that does not lead to its file.
+
+    ``problem`` is 'file_missing', 'hash_missing' or 'differs'. An intact run gives no rows.
+    """
     return verification.broken_links(_run_files(spark, tables), read_table(spark, tables, "holdout_ledger"))
 
 
 def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Which runs may score requests, and the first reason against each of the others.
 
-    Every call adds the list of runs that may, with model, threshold and model hash, as a new
+    ``verdict`` is 'servable', 'identity', 'bundle', 'not_evaluated', 'receipt', 'ledger' or
+    'hashes'. Every call adds the servable runs, with model, threshold and model hash, as a new
     instalment of ``<out>/servable_runs``. Only the last instalment is current.
     """
     entries = read_table(spark, tables, "holdout_ledger")
@@ -121,9 +133,10 @@ def holdout_access_decisions(spark: SparkSession, tables: str, out: str | None =
 
 
 def recover_stopped_evaluations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Complete the ledger entries whose evaluation left a sound receipt, and flag the doubtful ones.
+    """Complete the ledger entries whose evaluation left a sound receipt; flag doubtful ones.
 
-    The resulting ledger is upserted into ``<out>/ledger``; entries that a person has to look at go to
+    ``outcome`` is 'recovered', 'unchanged', 'manual_review' or 'inconsistent'. The resulting ledger
+    is upserted into ``<out>/ledger``; entries that a person has to look at go to
     ``<out>/doubtful_entries``. No reservation is released.
     """
     recovered = materialize(ledger.recover(read_table(spark, tables, "holdout_ledger"), _run_files(spark, tables)))

@@ -17,8 +17,9 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
 def score_requests_batch(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Reject, abstain on or score every request, with the forest stored in ``<out>/forest``.
 
-    The forest is fitted first if it is not there. Decisions and rejections are kept apart below
-    ``<out>/scoring``; a later call adds only the requests that are new.
+    Only valid requests within the training envelope get a score. The forest is fitted first if it
+    is not there. Decisions and rejections are kept apart below ``<out>/scoring``; a later call adds
+    only the requests that are new.
     """
     root = output_location(spark, out, "scoring")
     model = store_forest(usable_training(spark, tables, spread=True), root / "forest")
@@ -28,7 +29,8 @@ def score_requests_batch(spark: SparkSession, tables: str, out: str | None = Non
 def parse_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each request as a typed observation, or the reason why it is none.
 
-    The two kinds are also added to ``<out>/observations`` and ``<out>/rejected``.
+    ``outcome`` is 'accepted', 'too_large', 'malformed', 'duplicate_key' or 'invalid'. Nothing is
+    coerced. The two kinds are also added to ``<out>/observations`` and ``<out>/rejected``.
     """
     parsed = job.parse_distinct(_raw(spark, tables))
     observations = parsed.where(requests.ACCEPTED).drop("outcome")
@@ -37,7 +39,10 @@ def parse_requests(spark: SparkSession, tables: str, out: str | None = None) ->
 
 
 def request_field_errors(spark: SparkSession, tables: str) -> DataFrame:
-    """All fields that a caller has to correct in each invalid request."""
+    """All fields that a caller has to correct in each invalid request, without their values.
+
+    ``error_kind`` is 'extra', 'missing', 'wrong_type', 'bad_category', 'not_finite' or 'too_small'.
+    """
     return requests.field_errors(_raw(spark, tables))
 
 
@@ -47,7 +52,10 @@ def envelope_abstention(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def envelope_provenance(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Whether the pinned envelope is the range of the training rows, which goes to ``<out>/envelope.json``."""
+    """Whether the pinned scoring envelope is the range of the training rows, per measure.
+
+    The range itself goes to ``<out>/envelope.json``. The holdout is not read.
+    """
     compared = requests.training_envelope(usable_training(spark, tables))
     per_measure = [row.asDict() for row in compared.collect()]
     derived = {

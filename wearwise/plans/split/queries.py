@@ -47,52 +47,88 @@ def export_split_csv(spark: SparkSession, tables: str, out: str | None = None) -
 
 
 def stratified_holdout(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each usable source row is for training or for the holdout."""
+    """Whether each usable source row is for training or for the holdout.
+
+    The holdout gets exactly a fifth of the rows, rounded up, and its proportional share of the
+    failures. The seed and the row ids alone decide which.
+    """
     return splitting.with_holdout(read_table(spark, tables, "source_rows").where(USABLE).select("row_id", LABEL))
 
 
 def stratified_holdout_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """The same, with the class counts exact inside every snapshot that has enough of both classes."""
+    """A stratified holdout of exactly a fifth inside every snapshot.
+
+    A snapshot is ``splittable`` if it has two usable rows of each class. The rows of the others get
+    no ``split_name``.
+    """
     usable = read_table(spark, tables, "source_rows").where(USABLE)
     return splitting.with_holdout_per_group(usable.select("row_id", "snapshot_id", LABEL), "snapshot_id")
 
 
 def stratified_folds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """New, balanced folds for the usable training rows, stored in ``<out>/fold_plans``."""
+    """New, balanced folds for the usable training rows, stored in ``<out>/fold_plans``.
+
+    The five folds differ by at most one row, overall and in each class. The job fails if a class
+    has fewer than five rows.
+    """
     planned = materialize(splitting.with_folds(usable_training(spark, tables).select("row_id", LABEL)))
     _, stored = job.publish_fold_plan(planned, output_location(spark, out, "folds"))
     return stored.withColumnRenamed("fold", "new_fold")
 
 
 def split_coverage_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows that the stored partitions have lost, altered, invented or hold twice."""
+    """Rows that the stored partitions have lost, altered, invented or hold twice.
+
+    ``problem`` is 'unknown' to the source, 'overlap' of both partitions, 'uncovered' by either, or
+    'altered'. A sound split gives no rows.
+    """
     names = ("source_rows", "training_rows", "holdout_rows")
     return partitions.coverage_problems(*(read_table(spark, tables, name) for name in names))
 
 
 def partition_contract_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Findings of the modelling contract for both stored partitions. Fails on a leaking column."""
+    """Findings of the modelling contract for both stored partitions.
+
+    One row per partition and rule, zeros included. Wrong columns, above all those that leak the
+    label, fail the job before any row is read.
+    """
     stored = {name: read_as_stored(spark, tables, f"{name}_rows") for name in job.PARTITIONS}
     return validation.partition_findings(stored, PARTITION_CONTRACT)
 
 
 def fold_plan_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each snapshot's stored folds are complete and stratified."""
+    """Whether each snapshot's stored folds are complete and stratified.
+
+    ``plan_ok`` needs a fold and a label for every row, and both classes in every fold.
+    ``stratified`` needs each class to be spread evenly, to within one row.
+    """
     return partitions.fold_plan_fitness(read_table(spark, tables, "training_rows"))
 
 
 def fold_plan_hashes(spark: SparkSession, tables: str) -> DataFrame:
-    """The SHA-256 of each snapshot's stored folds, to compare with the one that a run states."""
+    """The SHA-256 of each snapshot's stored folds, to compare with the one that a run states.
+
+    It covers the folds in ``row_id`` order as 16-bit little-endian numbers, with -1 for a row that
+    has no valid fold.
+    """
     return partitions.fold_sequence_hashes(read_table(spark, tables, "training_rows"))
 
 
 def split_manifest_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Which sections of each split manifest follow the protocol and the catalog."""
+    """Which sections of each split manifest follow the protocol and the catalog.
+
+    One row per manifest and one flag per section. Anything absent, mistyped or not JSON makes its
+    flag false.
+    """
     return manifests.audit(read_table(spark, tables, "split_manifests"), read_table(spark, tables, "snapshots"))
 
 
 def split_identity_diff(spark: SparkSession, tables: str) -> DataFrame:
-    """The fields in which a run's split is no longer its snapshot's split."""
+    """The fields in which a run's split is no longer its snapshot's split.
+
+    ``difference`` is 'only_run', 'only_split' or 'changed'. Such a run must not be evaluated on the
+    current holdout, which it may have been trained on.
+    """
     run_files = read_table(spark, tables, "run_files")
     return manifests.differences_from_runs(run_files, read_table(spark, tables, "split_manifests"))
 

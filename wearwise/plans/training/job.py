@@ -92,9 +92,12 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
     the same rows recomputes the same run, and fails unless every stored file equals the new one.
     """
     validation.require_columns(training, PARTITION_CONTRACT)
-    folded = splitting.with_folds(training.where(USABLE).select(*PARTITION_COLUMNS))
-    planned = materialize(on_all_cores(folded, "row_id"))
-    found = identity_of(planned, split_manifest and split_manifest["training"])
+    rows = training.where(USABLE).select(*PARTITION_COLUMNS)
+    found, planned = concurrently(
+        workspace.spark,
+        lambda: identity_of(rows, split_manifest and split_manifest["training"]),
+        lambda: materialize(on_all_cores(splitting.with_folds(rows), "row_id")),
+    )
     outcome, (fold_plan_sha256, _) = concurrently(
         workspace.spark, lambda: _select(planned), lambda: publish_fold_plan(planned, workspace.root)
     )

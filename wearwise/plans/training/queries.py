@@ -34,9 +34,10 @@ def _out_of_fold(rows: DataFrame, candidate: str) -> DataFrame:
 
 
 def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Compare the three candidates on new folds, publish the run in ``<out>/runs``, and report it.
+    """Compare the three candidates on new folds and publish the run in ``<out>/runs``.
 
-    The winner gets the threshold with the best out-of-fold F1 and is fitted on all usable rows.
+    One row per candidate. The winner, if it beats the baseline, gets the threshold with the best
+    out-of-fold F1 and is fitted on all usable rows.
     """
     workspace = Workspace(output_location(spark, out, "training"))
     run_id = job.train(read_as_stored(spark, tables, "training_rows"), workspace)
@@ -60,7 +61,10 @@ def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -
 
 
 def encode_features(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The usable rows as model inputs. ``<out>/encoding.json`` keeps what was fitted, for reuse."""
+    """The usable rows as model inputs: type indicators, standardized measures and a class weight.
+
+    ``<out>/encoding.json`` keeps the fitted means and deviations, to encode other rows alike.
+    """
     rows = usable_training(spark, tables)
     fitted = encoding.Encoding.of(encoding.fitted_statistics(rows).first())
     (output_location(spark, out, "encoding") / "encoding.json").publish_json(fitted._asdict())
@@ -68,7 +72,10 @@ def encode_features(spark: SparkSession, tables: str, out: str | None = None) ->
 
 
 def fold_fitted_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """The scaling and class weights that each stored fold is scored with, learned from the others."""
+    """The scaling and class weights for each stored fold, learned from the other folds.
+
+    One row per fold and measure. Nothing about a fold's own rows leaks into them.
+    """
     return encoding.fold_statistics(_in_stored_folds(spark, tables))
 
 
@@ -94,7 +101,11 @@ def prior_baseline_scores(spark: SparkSession, tables: str, out: str | None = No
 
 
 def logistic_fit(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The coefficients of the logistic model of all usable rows, which is stored in ``<out>/logistic``."""
+    """The nine coefficients of the balanced logistic model of all usable rows.
+
+    The model is stored with its scaling in ``<out>/logistic``. There are no rows if a class is
+    absent.
+    """
     rows, terms = usable_training(spark, tables), []
     if model := cross_validation.fit_on_all(rows, LOGISTIC):
         identity = bundle.run_identity(spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
@@ -106,12 +117,18 @@ def logistic_fit(spark: SparkSession, tables: str, out: str | None = None) -> Da
 
 
 def logistic_out_of_fold_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Each row's score under the logistic model of the other stored folds."""
+    """Each row's score under the logistic model of the other stored folds.
+
+    The score is null if those folds lack a class.
+    """
     return _out_of_fold(_in_stored_folds(spark, tables), LOGISTIC)
 
 
 def logistic_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """A logistic model of its own for each snapshot with at least five rows of each class."""
+    """A logistic model of its own for each snapshot with at least five rows of each class.
+
+    ``coefficients`` has the three types, the five standardized measures and the constant.
+    """
     return logistic.fit_per_snapshot(usable_training(spark, tables))
 
 
@@ -121,7 +138,11 @@ def forest_out_of_fold_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Store the forest of all usable rows in ``<out>/forest``, and score unseen holdout rows with it."""
+    """Store the forest of all usable rows in ``<out>/forest``, and score unseen rows with it.
+
+    The scores come from the model as loaded back and verified. Holdout rows that also occur in
+    training are left out.
+    """
     folder = output_location(spark, out, "forest") / "forest"
     model = job.store_forest(usable_training(spark, tables, spread=True), folder)
     holdout = read_table(spark, tables, "holdout_rows", spread=True).where(USABLE)
@@ -130,7 +151,11 @@ def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = N
 
 
 def cross_validate_candidates(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The three candidates' metrics on each stored fold, with a receipt in ``<out>/cv_results.json``."""
+    """Average precision and ROC-AUC of the three candidates on each stored fold.
+
+    ``ap_gain`` is the lead over the baseline on the same fold. The receipt is
+    ``<out>/cv_results.json``.
+    """
     result = cross_validation.cross_validate(_ready_for_fitting(spark, tables))
     per_fold, (fold_plan_sha256,) = concurrently(
         spark, lambda: materialize(result.compare()), result.scores.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first

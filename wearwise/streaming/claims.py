@@ -13,10 +13,11 @@ from wearwise.streaming.runner import Pace
 
 
 def stream_ledger_claims(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Reserve each free holdout, in ``<out>/ledger_claims/claims``, for the first eligible arrival.
+    """Reserve each free holdout for the first eligible attempt that arrives.
 
-    A claim stands even if an earlier attempt turns up later, because its run may already be reading
-    the holdout. Returns the claims with the number of attempts and runs that contended for each.
+    A claim, kept in ``<out>/ledger_claims/claims``, stands even if an earlier attempt turns up
+    later, because its run may already be reading the holdout. Returns the claims with the number of
+    attempts and runs that contended for each.
     """
     root = output_location(spark, out, "stream") / "ledger_claims"
     eligible = (

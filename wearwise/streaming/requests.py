@@ -44,9 +44,10 @@ def score_stream(parsed: DataFrame, model: ScoringModel, root: Location, pace: P
 
 
 def score_requests_stream(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Decide arriving requests with the forest in ``<out>/forest``, which is fitted first if absent.
+    """Decide arriving requests, each once, with the forest in ``<out>/forest``.
 
-    The model is loaded and verified once. Decisions and rejections go to ``<out>/scoring_stream``.
+    The forest is fitted first if it is absent, and is loaded and verified once. Decisions and
+    rejections go to ``<out>/scoring_stream``; the decisions are returned.
     """
     root = output_location(spark, out, "stream")
     model = store_forest(usable_training(spark, tables, spread=True), root / "forest")
@@ -62,9 +63,10 @@ def _hourly(fates: DataFrame) -> DataFrame:
 
 
 def stream_request_outcomes(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Count rejected, abstained and scorable requests per UTC hour in ``<out>/request_outcomes/hourly``.
+    """Count rejected, abstained and scorable requests per UTC hour as they arrive.
 
-    A late request corrects its own hour. Of each request only the id, time and fate are kept.
+    A late request corrects its own hour in ``<out>/request_outcomes/hourly``. Of each request only
+    the id, time and fate are kept.
     """
     root = output_location(spark, out, "stream") / "request_outcomes"
     fates = _parsed_stream(spark, tables, pace).select("request_id", "received_at", *named(fate=first_label(_FATES)))

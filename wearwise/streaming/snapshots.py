@@ -48,9 +48,11 @@ def stream_csv_intake(spark: SparkSession, tables: str, out: str | None = None,
 
 
 def stream_snapshot_quality(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep a running summary of every snapshot in ``<out>/snapshot_quality/summaries``, and return it.
+    """Keep a running summary of every snapshot while its rows arrive.
 
-    The state is four counters per snapshot, and each batch upserts only the snapshots that it changed.
+    ``completeness`` is 'short', 'complete', 'over' or 'unknown' against the catalog. The state is
+    four counters per snapshot, and each batch upserts only the snapshots that it changed into
+    ``<out>/snapshot_quality/summaries``.
     """
     root = output_location(spark, out, "stream") / "snapshot_quality"
     counters = {
