@@ -11,13 +11,52 @@ from tests.plain.documents import pretty, sha256
 from wearwise.readings import SOURCE_COLUMNS
 
 _ODD_CELLS = (
-    *("", "NaN", '""', '"NaN"', "nan", " 1", "1 ", "+1", "-0", "1.", ".5", "1e2", "1e999", "1d", "0x1", "1_0", "١"),
+    *(
+        "",
+        "NaN",
+        '""',
+        '"NaN"',
+        "nan",
+        " 1",
+        "1 ",
+        "+1",
+        "-0",
+        "1.",
+        ".5",
+        "1e2",
+        "1e999",
+        "1d",
+        "0x1",
+        "1_0",
+        "١",
+    ),
     *("inf", "-inf", "+inf", "Infinity", "2147483648", "9223372036854775808", "2", "X", "L00001"),
-    *('"1"', '"a,b"', '"a\nb"', '"a\r\n\r\nb"', '"a""b"', '5" pipe', '"a"b', "a\rb", '"open', "1,2"),
+    *(
+        '"1"',
+        '"a,b"',
+        '"a\nb"',
+        '"a\r\n\r\nb"',
+        '"a""b"',
+        '5" pipe',
+        '"a"b',
+        "a\rb",
+        '"open',
+        "1,2",
+    ),
 )
 _ODD_TIMES = (
-    *("2025-02-30T00:00:00Z", "2024-02-29T23:59:59.123456789Z", "2025-01-01T25:00:00Z", "0000-01-01T00:00:00Z"),
-    *("2025-01-01T00:00:00+00:00", "2025-01-01 00:00:00Z", "2025-01-01T00:00:00Z\n", "2025-01-01T00:00:60Z"),
+    *(
+        "2025-02-30T00:00:00Z",
+        "2024-02-29T23:59:59.123456789Z",
+        "2025-01-01T25:00:00Z",
+        "0000-01-01T00:00:00Z",
+    ),
+    *(
+        "2025-01-01T00:00:00+00:00",
+        "2025-01-01 00:00:00Z",
+        "2025-01-01T00:00:00Z\n",
+        "2025-01-01T00:00:60Z",
+    ),
 )
 
 
@@ -45,9 +84,17 @@ def delivery(snapshot_id: int, csv: bytes, archive: bytes | None = None, **catal
     """A folder whose pins and provenance fit its files."""
     files = {"r.zip": archive_of({"r.csv": csv}) if archive is None else archive, "r.csv": csv}
     entry = {"snapshot_id": snapshot_id, "load_stage": "delivered", "expected_rows": 5, "doi": None}
-    entry |= {"dataset_name": 'Fräse "Süd" \\ 1', "source_url": "https://mill.example/r.zip", "license_name": "Open"}
+    entry |= {
+        "dataset_name": 'Fräse "Süd" \\ 1',
+        "source_url": "https://mill.example/r.zip",
+        "license_name": "Open",
+    }
     for kind, name in (("archive", "r.zip"), ("csv", "r.csv")):
-        entry |= {f"{kind}_filename": name, f"{kind}_size_bytes": len(files[name]), f"{kind}_sha256": sha256(files[name])}
+        entry |= {
+            f"{kind}_filename": name,
+            f"{kind}_size_bytes": len(files[name]),
+            f"{kind}_sha256": sha256(files[name]),
+        }
     made = Delivery(entry | catalog, files)
     files["download_metadata.json"] = pretty(made.due_provenance("2025-01-31T08:15:00Z")).encode()
     return made
@@ -55,7 +102,12 @@ def delivery(snapshot_id: int, csv: bytes, archive: bytes | None = None, **catal
 
 def as_tables(made: list[Delivery]) -> dict[str, list[dict]]:
     files = [
-        {"file_path": f"raw/{one.id}/{name}", "snapshot_id": one.id, "file_name": name, "file_bytes": content}
+        {
+            "file_path": f"raw/{one.id}/{name}",
+            "snapshot_id": one.id,
+            "file_name": name,
+            "file_bytes": content,
+        }
         for one in made
         for name, content in one.files.items()
     ]
@@ -66,12 +118,37 @@ def _odd_csvs(chance: random.Random) -> list[bytes]:
     grid = sound_grid(chance)
     sound, (header, *rows) = csv_of(grid), grid
     texts = [
-        *(sound, sound[:-1], sound[:-1] + b"\r", sound + b"\xff", b"\xe2\x82" + sound, sound + b" \n", sound + b'""'),
-        *(b"\xef\xbb\xbf\r\n" + csv_of(grid, "\r\n\r\n"), b"", b"\n\r\n", b"\xef\xbb\xbf", csv_of([header])),
+        *(
+            sound,
+            sound[:-1],
+            sound[:-1] + b"\r",
+            sound + b"\xff",
+            b"\xe2\x82" + sound,
+            sound + b" \n",
+            sound + b'""',
+        ),
+        *(
+            b"\xef\xbb\xbf\r\n" + csv_of(grid, "\r\n\r\n"),
+            b"",
+            b"\n\r\n",
+            b"\xef\xbb\xbf",
+            csv_of([header]),
+        ),
         csv_of([[f'"{cell}"' for cell in row] for row in grid]),
         csv_of([header, *([cell.split(".")[0] for cell in row] for row in rows)]),
-        *(csv_of([header, *body]) for body in (rows[:4] + rows[:1], rows[:4] + [rows[4][:9]], rows[:2])),
-        *(csv_of([other, *rows]) for other in (header[::-1], header[1:], header + ["UDI"], header + ['"é,z"', "", "😀", "～"])),
+        *(
+            csv_of([header, *body])
+            for body in (rows[:4] + rows[:1], rows[:4] + [rows[4][:9]], rows[:2])
+        ),
+        *(
+            csv_of([other, *rows])
+            for other in (
+                header[::-1],
+                header[1:],
+                header + ["UDI"],
+                header + ['"é,z"', "", "😀", "～"],
+            )
+        ),
     ]
     for cell in _ODD_CELLS:
         for column in (0, 1, 6, 8, 13):
@@ -83,14 +160,29 @@ def _odd_csvs(chance: random.Random) -> list[bytes]:
 
 def tables(chance: random.Random) -> dict[str, list[dict]]:
     ids, sound = iter(range(1000, 9000)), csv_of(sound_grid(chance))
-    made = [delivery(next(ids), text, expected_rows=chance.choice([5, None])) for text in _odd_csvs(chance)]
+    made = [
+        delivery(next(ids), text, expected_rows=chance.choice([5, None]))
+        for text in _odd_csvs(chance)
+    ]
     link = zipfile.ZipInfo("r.csv")
     link.external_attr = 0o120777 << 16
     packed = archive_of({"r.csv": sound})
-    contents = [{}, {"R.csv": sound}, {"r.csv": sound, "x": b""}, {"d/r.csv": sound}, {link: sound}, {"r.csv": sound * 9}]
+    contents = [
+        {},
+        {"R.csv": sound},
+        {"r.csv": sound, "x": b""},
+        {"d/r.csv": sound},
+        {link: sound},
+        {"r.csv": sound * 9},
+    ]
     archives = [b"", b"PK", packed[:-9], packed.replace(b"UDI", b"IDU"), *map(archive_of, contents)]
     made += [delivery(next(ids), sound, archive) for archive in archives]
-    catalogs = [{"expected_rows": 6}, {"load_stage": "loaded"}, {"csv_size_bytes": -5}, {"csv_sha256": sha256(sound).upper()}]
+    catalogs = [
+        {"expected_rows": 6},
+        {"load_stage": "loaded"},
+        {"csv_size_bytes": -5},
+        {"csv_sha256": sha256(sound).upper()},
+    ]
     made += [delivery(next(ids), sound, **catalog) for catalog in catalogs]
 
     def with_file(name: str, change) -> None:
@@ -105,5 +197,8 @@ def tables(chance: random.Random) -> dict[str, list[dict]]:
     for time in _ODD_TIMES:
         with_file("download_metadata.json", lambda one: pretty(one.due_provenance(time)).encode())
     for _ in range(120):
-        with_file("download_metadata.json", lambda one: damaged(one.due_provenance("2025-01-31T08:15:00Z"), chance).encode())
+        with_file(
+            "download_metadata.json",
+            lambda one: damaged(one.due_provenance("2025-01-31T08:15:00Z"), chance).encode(),
+        )
     return as_tables(made)

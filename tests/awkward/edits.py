@@ -11,7 +11,9 @@ _REPLACEMENTS = (None, True, False, 0, -1, 1.5, 10**18, "", " ", "other", [], {}
 
 
 def _places(value) -> Iterator[tuple]:
-    for key in value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else ():
+    for key in value if isinstance(value, dict) else range(len(value)) if isinstance(
+        value, list
+    ) else ():
         yield value, key
         yield from _places(value[key])
 
@@ -26,7 +28,9 @@ def edited(document: dict, chance: random.Random) -> dict:
     elif roll < 0.6 and type(value) in (int, float):
         holder[key] = chance.choice([str(value), float(value), value + 1, value + 1e-13])
     elif roll < 0.6 and isinstance(value, list):
-        holder[key] = chance.choice([value[::-1], value + value[:1], value + ["TWF", "Machine failure"]])
+        holder[key] = chance.choice(
+            [value[::-1], value + value[:1], value + ["TWF", "Machine failure"]]
+        )
     elif roll < 0.6 and isinstance(value, dict):
         value["added"] = None
     else:
@@ -56,4 +60,6 @@ def respelled(document: dict, chance: random.Random) -> str:
 
 
 def damaged(document: dict, chance: random.Random) -> str:
-    return pretty(edited(document, chance)) if chance.random() < 0.8 else respelled(document, chance)
+    return (
+        pretty(edited(document, chance)) if chance.random() < 0.8 else respelled(document, chance)
+    )

@@ -13,7 +13,9 @@ _ODD_CELLS = {
     "product_id": (None, "", "\u00a0\t", "L00001", "L00001\n", "l00001", "L٠٠٠٠١"),
     "product_type": (None, "", "\u2003", "l", "L ", "X"),
     **dict.fromkeys(("air_temperature_k", "process_temperature_k", "torque_nm"), _ODD_MEASURES),
-    **dict.fromkeys(("rotational_speed_rpm", "tool_wear_min"), (None, -1, 260, 3000, 2**63 - 1, -(2**63))),
+    **dict.fromkeys(
+        ("rotational_speed_rpm", "tool_wear_min"), (None, -1, 260, 3000, 2**63 - 1, -(2**63))
+    ),
     **dict.fromkeys(("machine_failure", *MODES), (None, 1, 2, -1)),
 }
 
@@ -52,19 +54,33 @@ def _source(chance: random.Random) -> list[dict]:
     for row in chance.sample(rows[:1700], 300):
         for column in chance.sample(list(_ODD_CELLS), chance.choice([1, 1, 3])):
             row[column] = chance.choice(_ODD_CELLS[column])
-    rows += [row | {"row_id": next(ids), "snapshot_id": 45} for row in rows if row["snapshot_id"] == 4]
+    rows += [
+        row | {"row_id": next(ids), "snapshot_id": 45} for row in rows if row["snapshot_id"] == 4
+    ]
     rows += [dict.fromkeys(rows[0]) | {"row_id": next(ids), "snapshot_id": 46} for _ in range(2)]
     steady = reading(0, 47, chance)
-    rows += [steady | {"row_id": next(ids), "machine_failure": n % 2, "fold": n % 5} for n in range(12)]
+    rows += [
+        steady | {"row_id": next(ids), "machine_failure": n % 2, "fold": n % 5} for n in range(12)
+    ]
     return [*rows, reading(2**63 - 2, 1, chance)]
 
 
 def split_manifest(snapshot_id: int, rows: int) -> dict:
     def partition(name: str, size: int) -> dict:
         columns = [HEADERS[column] for column in MODELLING_COLUMNS]
-        return {"filename": name, "rows": size, "sha256": sha256(f"{name}{snapshot_id}"), "columns": columns}
-
-    protocol = {"method": "cut", "random_state": 42, "holdout_fraction": 0.2, "stratified_by": "Machine failure"}
+        return {
+            "filename": name,
+            "rows": size,
+            "sha256": sha256(f"{name}{snapshot_id}"),
+            "columns": columns,
+        }
+
+    protocol = {
+        "method": "cut",
+        "random_state": 42,
+        "holdout_fraction": 0.2,
+        "stratified_by": "Machine failure",
+    }
     return {
         "schema_version": 1,
         "source": {"filename": "readings.csv", "sha256": sha256(str(snapshot_id)), "rows": rows},
@@ -81,10 +97,16 @@ def _scores(training: list[dict], holdout: list[dict], chance: random.Random) ->
         lean = chance.random() ** (0.5 if row["machine_failure"] == 1 else 2)
         scores = {"dummy": 0.1, "logistic_regression": lean, "random_forest": round(lean, 1)}
         # These crowd into one bin of any histogram, or belong to one class only.
-        scores |= {"Crowded ": 0.5 + lean * 1e-7} | ({"one class": lean} if row["machine_failure"] == 0 else {})
+        scores |= {"Crowded ": 0.5 + lean * 1e-7} | (
+            {"one class": lean} if row["machine_failure"] == 0 else {}
+        )
         rows += [row | {"candidate": name, "score": score} for name, score in scores.items()]
     for row in chance.sample(rows, 200):
-        odd = {"score": (None, math.nan, -0.0, 0.0, 1.0, 1.5, 5e-324), "fold": (None, 0, 5), "machine_failure": (None, 2)}
+        odd = {
+            "score": (None, math.nan, -0.0, 0.0, 1.0, 1.5, 5e-324),
+            "fold": (None, 0, 5),
+            "machine_failure": (None, 2),
+        }
         column = chance.choice(list(odd))
         row[column] = chance.choice(odd[column])
     return rows[20:] + chance.sample(rows, 20) + rows[-1:] * 300
@@ -97,19 +119,37 @@ def tables(chance: random.Random) -> dict[str, list[dict]]:
     training = training[6:] + holdout[:4] + [reading(10**12, 99, chance)]
     training = [row for row in training if row["snapshot_id"] != 20]
     for row in chance.sample(training[:1300], 40):
-        row.update(chance.choice([{"fold": None}, {"fold": 7}, {"torque_nm": math.nan}, {"snapshot_id": 2}]))
+        row.update(
+            chance.choice(
+                [{"fold": None}, {"fold": 7}, {"torque_nm": math.nan}, {"snapshot_id": 2}]
+            )
+        )
 
     probabilities = []
     for row in holdout + holdout[:9] + training[:3]:
         risk = round(chance.random() ** (0.5 if row["machine_failure"] == 1 else 2), 1)
-        odd = chance.choice([(None, risk), (0.5, math.nan), (-math.inf, 2.0), (-0.1, 1.1), (1 - risk + 1e-11, risk)])
+        odd = chance.choice(
+            [(None, risk), (0.5, math.nan), (-math.inf, 2.0), (-0.1, 1.1), (1 - risk + 1e-11, risk)]
+        )
         pair = odd if chance.random() < 0.1 else (1 - risk, risk)
-        probabilities.append({"row_id": row["row_id"], "p_no_failure": pair[0], "p_failure": pair[1]})
-
-    pins = {"archive_filename": "readings.zip", "archive_size_bytes": 1, "archive_sha256": "", "csv_size_bytes": 1}
+        probabilities.append(
+            {"row_id": row["row_id"], "p_no_failure": pair[0], "p_failure": pair[1]}
+        )
+
+    pins = {
+        "archive_filename": "readings.zip",
+        "archive_size_bytes": 1,
+        "archive_sha256": "",
+        "csv_size_bytes": 1,
+    }
     catalog = [
         pins
-        | {"snapshot_id": n, "load_stage": "loaded", "csv_filename": "readings.csv", "csv_sha256": sha256(str(n))}
+        | {
+            "snapshot_id": n,
+            "load_stage": "loaded",
+            "csv_filename": "readings.csv",
+            "csv_sha256": sha256(str(n)),
+        }
         | {"expected_rows": chance.choice([18, 18, 18, 19, None])}
         for n in range(2, 240)
     ]

@@ -9,35 +9,109 @@ from tests.plain.requests import ENVELOPE
 START = datetime(2025, 3, 1, tzinfo=UTC)
 _SOUND = dict(zip(("type", *ENVELOPE), ('"M"', "300.0", "310.0", "1500", "40.0", "100")))
 _ODD_LITERALS = (
-    *("0", "-0", "-0.0", "-1", "1500.0", "15e2", "1E+2", "1e400", "-1e400", "1e-400", "5e-324", "300", "300.0" + "0" * 60),
+    *(
+        "0",
+        "-0",
+        "-0.0",
+        "-1",
+        "1500.0",
+        "15e2",
+        "1E+2",
+        "1e400",
+        "-1e400",
+        "1e-400",
+        "5e-324",
+        "300",
+        "300.0" + "0" * 60,
+    ),
     *(str(2**63 - 1), str(2**63), "1" + "0" * 309, "-" + "9" * 30, "7" * 5000),
     *("01", "+1", "1.", ".5", "1e", "1d", "NaN", "-Infinity", "١", "'L'", "True", ""),
-    *("true", "null", '"300"', '"NaN"', '"l"', '"L "', '"\\u004c"', '""', '"H"', '"a\tb"', '"\\ud800"', '"\\x"'),
+    *(
+        "true",
+        "null",
+        '"300"',
+        '"NaN"',
+        '"l"',
+        '"L "',
+        '"\\u004c"',
+        '""',
+        '"H"',
+        '"a\tb"',
+        '"\\ud800"',
+        '"\\x"',
+    ),
     *("[]", "[1]", "{}", '{"a": 1, "a": 1}', '[{"type": "L"}]', '"1, \\"torque_nm\\": 2"'),
 )
 
 
 def body(**literals: str | None) -> str:
     """A valid body, with some literals replaced or, for None, left out."""
-    return "{" + ", ".join(f'"{key}": {text}' for key, text in (_SOUND | literals).items() if text is not None) + "}"
+    return (
+        "{"
+        + ", ".join(
+            f'"{key}": {text}' for key, text in (_SOUND | literals).items() if text is not None
+        )
+        + "}"
+    )
 
 
 def request(request_id: int, text: str | None, hours: float = 0) -> dict:
-    return {"request_id": request_id, "received_at": START + timedelta(hours=hours), "request_body": text}
+    return {
+        "request_id": request_id,
+        "received_at": START + timedelta(hours=hours),
+        "request_body": text,
+    }
 
 
 def tables(chance: random.Random) -> dict[str, list[dict]]:
     sound = body()
     bodies = [body(**{key: text}) for key in _SOUND for text in (*_ODD_LITERALS, None)]
     for key, (low, high, _) in ENVELOPE.items():
-        beyond = (low - 1, high + 1) if isinstance(low, int) else (math.nextafter(low, 0), math.nextafter(high, 999))
+        beyond = (
+            (low - 1, high + 1)
+            if isinstance(low, int)
+            else (math.nextafter(low, 0), math.nextafter(high, 999))
+        )
         bodies += [body(**{key: repr(value)}) for value in (low, high, *beyond)]
     bodies += [
-        *(None, "", " ", "null", "7", '"text"', "{}", f"[{sound}]", sound + sound, sound + " x", sound[:-1], "\ufeff" + sound),
-        *(f"\r\n\t{sound}\n", "\f" + sound, sound[:-1] + ",}", sound.replace(" ", "\u00a0"), sound.replace("type", "\\u0074ype")),
-        *(sound.ljust(16384), sound.ljust(16385), body(note='"' + "ü" * 8200 + '"'), "[" * 16000, "[" * 900 + "]" * 900),
-        *(sound.replace("torque_nm", "type"), sound.replace("type", "subtype"), body(**{"\\u0074ype": '"M"'})),
-        *(body(**{"": "1", "a.b": "2", "確認": "3"}), '{"a": 1, "a": 2', body(torque_nm="1", tool_wear_min="900")),
+        *(
+            None,
+            "",
+            " ",
+            "null",
+            "7",
+            '"text"',
+            "{}",
+            f"[{sound}]",
+            sound + sound,
+            sound + " x",
+            sound[:-1],
+            "\ufeff" + sound,
+        ),
+        *(
+            f"\r\n\t{sound}\n",
+            "\f" + sound,
+            sound[:-1] + ",}",
+            sound.replace(" ", "\u00a0"),
+            sound.replace("type", "\\u0074ype"),
+        ),
+        *(
+            sound.ljust(16384),
+            sound.ljust(16385),
+            body(note='"' + "ü" * 8200 + '"'),
+            "[" * 16000,
+            "[" * 900 + "]" * 900,
+        ),
+        *(
+            sound.replace("torque_nm", "type"),
+            sound.replace("type", "subtype"),
+            body(**{"\\u0074ype": '"M"'}),
+        ),
+        *(
+            body(**{"": "1", "a.b": "2", "確認": "3"}),
+            '{"a": 1, "a": 2',
+            body(torque_nm="1", tool_wear_min="900"),
+        ),
         *(body(torque_nm=str(torque)) for torque in range(5, 76, 2)),
     ]
     rows = [request(number, text, chance.uniform(0, 100)) for number, text in enumerate(bodies)]

@@ -8,10 +8,25 @@ from tests.awkward.edits import damaged
 from tests.awkward.readings import split_manifest
 from tests.awkward.requests import START
 from tests.plain.documents import pretty, sha256
-from tests.plain.runs import CANDIDATES, COMPLETE, FROZEN, RULE, SELECTION, STARTED, hash_key, rates_of
+from tests.plain.runs import (
+    CANDIDATES,
+    COMPLETE,
+    FROZEN,
+    RULE,
+    SELECTION,
+    STARTED,
+    hash_key,
+    rates_of,
+)
 from wearwise.readings import FEATURES, HEADERS
 
-_FILES = (*FROZEN, "model.txt", "artifact_manifest.json", "final_report.md", "final_evaluation.json")
+_FILES = (
+    *FROZEN,
+    "model.txt",
+    "artifact_manifest.json",
+    "final_report.md",
+    "final_evaluation.json",
+)
 
 
 def _candidates(chance: random.Random) -> dict:
@@ -19,10 +34,17 @@ def _candidates(chance: random.Random) -> dict:
     for place, figures in enumerate(results.values()):
         for metric in ("average_precision", "roc_auc"):
             folds = figures[f"{metric}_by_fold"] = [(place + chance.random()) / 3 for _ in range(5)]
-            figures |= {f"{metric}_mean": statistics.mean(folds), f"{metric}_std": statistics.pstdev(folds)}
+            figures |= {
+                f"{metric}_mean": statistics.mean(folds),
+                f"{metric}_std": statistics.pstdev(folds),
+            }
         if place:
-            pairs = zip(figures["average_precision_by_fold"], results["dummy"]["average_precision_by_fold"])
-            gains = figures["average_precision_delta_vs_dummy_by_fold"] = [own - base for own, base in pairs]
+            pairs = zip(
+                figures["average_precision_by_fold"], results["dummy"]["average_precision_by_fold"]
+            )
+            gains = figures["average_precision_delta_vs_dummy_by_fold"] = [
+                own - base for own, base in pairs
+            ]
             figures["average_precision_mean_delta_vs_dummy"] = statistics.mean(gains)
     return results
 
@@ -31,30 +53,61 @@ def _figures(rows: int, chance: random.Random) -> dict:
     fp, fn, tp = (chance.randrange(2) for _ in range(3))
     tn = rows - fp - fn - tp
     counts = {"tn": tn, "fp": fp, "fn": fn, "tp": tp}
-    return counts | rates_of(**counts) | {"predicted_positive": fp + tp, "confusion_matrix": [[tn, fp], [fn, tp]]}
+    return (
+        counts
+        | rates_of(**counts)
+        | {"predicted_positive": fp + tp, "confusion_matrix": [[tn, fp], [fn, tp]]}
+    )
 
 
 def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
     """A run's files and ledger entry. The hashes of later files may or may not cover the damage."""
     snapshot_id, texts, hashes = chance.choice([1, number % 260]), {}, {}
-    victim, is_rehashed = chance.choice([*_FILES, *(n for n in _FILES * 2 if "json" in n), None, None]), chance.random() < 0.6
+    victim, is_rehashed = (
+        chance.choice([*_FILES, *(n for n in _FILES * 2 if "json" in n), None, None]),
+        chance.random() < 0.6,
+    )
 
     def put(name: str, content: dict | str) -> None:
         sound = texts[name] = content if isinstance(content, str) else pretty(heading | content)
         if name == victim:
-            texts[name] = content + "!" if isinstance(content, str) else damaged(heading | content, chance)
+            texts[name] = (
+                content + "!" if isinstance(content, str) else damaged(heading | content, chance)
+            )
         hashes[hash_key(name)] = sha256(texts[name] if is_rehashed else sound)
 
-    split = {key: part for key, part in split_manifest(snapshot_id, 18).items() if key != "schema_version"}
+    split = {
+        key: part
+        for key, part in split_manifest(snapshot_id, 18).items()
+        if key != "schema_version"
+    }
     split["holdout"]["sha256"] = sha256(f"holdout {number}")
-    configuration = {"features": [HEADERS[name] for name in FEATURES], "C": 1.0, "tolerance": 1e-12, "ü": {}}
-    identity = {"configuration_sha256": sha256(pretty(configuration)), "fold_plan_sha256": sha256(str(number))}
+    configuration = {
+        "features": [HEADERS[name] for name in FEATURES],
+        "C": 1.0,
+        "tolerance": 1e-12,
+        "ü": {},
+    }
+    identity = {
+        "configuration_sha256": sha256(pretty(configuration)),
+        "fold_plan_sha256": sha256(str(number)),
+    }
     identity |= {"schema_version": 1, "versions": split["versions"]}
     trained_on = {"training_sha256": split["training"]["sha256"]}
     run_id = sha256(pretty(identity | trained_on))[:16]
-    heading, choice = {"schema_version": 1, "run_id": run_id}, {"selected_model": "random_forest", "threshold": 0.25}
-
-    put("cv_results.json", {"folds": 5, "fold_plan_sha256": identity["fold_plan_sha256"], "candidates": _candidates(chance)})
+    heading, choice = (
+        {"schema_version": 1, "run_id": run_id},
+        {"selected_model": "random_forest", "threshold": 0.25},
+    )
+
+    put(
+        "cv_results.json",
+        {
+            "folds": 5,
+            "fold_plan_sha256": identity["fold_plan_sha256"],
+            "candidates": _candidates(chance),
+        },
+    )
     pooled = {"average_precision_pooled_diagnostic": 0.5, "roc_auc_pooled_diagnostic": 1}
     chosen = {"selected_model": "random_forest", "decision_rule": RULE, "value": 0.25}
     put("threshold_selection.json", chosen | {"oof_metrics": _figures(14, chance) | pooled})
@@ -62,40 +115,85 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
         put(name, f"{name} → {run_id}")
     model = {"model_filename": "model.txt", "model_sha256": hashes["model_sha256"]}
     put("artifact_manifest.json", identity | trained_on | choice | model)
-    gate = {"baseline_gate_passed": True, "dummy_mean_average_precision": 0.1, "selected_mean_average_precision": 0.8}
-    manifest = split | identity | choice | gate | {"configuration": configuration, "artifact": model | {"directory": run_id}}
+    gate = {
+        "baseline_gate_passed": True,
+        "dummy_mean_average_precision": 0.1,
+        "selected_mean_average_precision": 0.8,
+    }
+    manifest = (
+        split
+        | identity
+        | choice
+        | gate
+        | {"configuration": configuration, "artifact": model | {"directory": run_id}}
+    )
     selection = {key: hashes[key] for key in map(hash_key, SELECTION)}
-    put("run_manifest.json", manifest | {"holdout_accessed_during_selection": False, "selection_receipts": selection})
+    put(
+        "run_manifest.json",
+        manifest | {"holdout_accessed_during_selection": False, "selection_receipts": selection},
+    )
     frozen = {key: hashes[key] for key in map(hash_key, FROZEN)}
     final = {
         "model_sha256": hashes["model_sha256"],
-        "holdout": {"rows": 4, "sha256": split["holdout"]["sha256"], "application_reads_for_evaluation": 1},
+        "holdout": {
+            "rows": 4,
+            "sha256": split["holdout"]["sha256"],
+            "application_reads_for_evaluation": 1,
+        },
         "selection_receipts": frozen,
         "outputs": {"report_sha256": hashes["final_report_sha256"]},
-        "metrics": _figures(4, chance) | {"average_precision": 0, "roc_auc": 0.9, "threshold": 0.25, "decision_rule": RULE},
+        "metrics": _figures(4, chance)
+        | {"average_precision": 0, "roc_auc": 0.9, "threshold": 0.25, "decision_rule": RULE},
     }
     put("final_evaluation.json", choice | final)
     if chance.random() < 0.12:
         del texts[chance.choice(_FILES)]
 
-    place = {"run_id": run_id, "snapshot_id": snapshot_id, "modified_at": START + timedelta(days=chance.randrange(4))}
-    files = [place | {"file_path": f"{run_id}/{name}", "file_name": name, "file_text": text} for name, text in texts.items()]
-    entry = {"holdout_sha256": split["holdout"]["sha256"], "run_id": run_id, "access_status": COMPLETE}
-    return files, entry | {"final_receipt_sha256": hashes["final_evaluation_sha256"], "selection_receipts": frozen}
+    place = {
+        "run_id": run_id,
+        "snapshot_id": snapshot_id,
+        "modified_at": START + timedelta(days=chance.randrange(4)),
+    }
+    files = [
+        place | {"file_path": f"{run_id}/{name}", "file_name": name, "file_text": text}
+        for name, text in texts.items()
+    ]
+    entry = {
+        "holdout_sha256": split["holdout"]["sha256"],
+        "run_id": run_id,
+        "access_status": COMPLETE,
+    }
+    return (
+        files,
+        entry
+        | {"final_receipt_sha256": hashes["final_evaluation_sha256"], "selection_receipts": frozen},
+    )
 
 
-def attempt(attempt_id: int, holdout: str, run_id: str, hours: float = 0, **flags: bool | None) -> dict:
+def attempt(
+    attempt_id: int, holdout: str, run_id: str, hours: float = 0, **flags: bool | None
+) -> dict:
     call = {"attempt_id": attempt_id, "holdout_sha256": holdout, "run_id": run_id}
-    return call | {"requested_at": START + timedelta(hours=hours), "gate_passed": True, "confirmed": True} | flags
+    return (
+        call
+        | {"requested_at": START + timedelta(hours=hours), "gate_passed": True, "confirmed": True}
+        | flags
+    )
 
 
 def tables(chance: random.Random) -> dict[str, list[dict]]:
     made = [_run(number, chance) for number in range(900)]
     ledger = [entry for _, entry in made[30:]]
     for entry in chance.sample(ledger, 300):
-        faults = [{"access_status": status, "final_receipt_sha256": None} for status in (STARTED, STARTED, COMPLETE, "x", None)]
+        faults = [
+            {"access_status": status, "final_receipt_sha256": None}
+            for status in (STARTED, STARTED, COMPLETE, "x", None)
+        ]
         faults += [{"run_id": owner} for owner in (None, "unknown", made[0][1]["run_id"])]
-        faults += [{"selection_receipts": pins} for pins in (None, entry["selection_receipts"] | {"cv_results_sha256": None})]
+        faults += [
+            {"selection_receipts": pins}
+            for pins in (None, entry["selection_receipts"] | {"cv_results_sha256": None})
+        ]
         entry.update(chance.choice(faults))
     attempts = []
     for number in range(500):
@@ -103,7 +201,16 @@ def tables(chance: random.Random) -> dict[str, list[dict]]:
         holdout = chance.choice([entry["holdout_sha256"], "much wanted", f"free {number % 50}"])
         run_id = chance.choice([entry["run_id"] or "a", "a", "b"])
         hours = chance.randrange(6)
-        attempts.append(attempt(number, holdout, run_id, hours, gate_passed=chance.choice(flags), confirmed=chance.choice(flags)))
+        attempts.append(
+            attempt(
+                number,
+                holdout,
+                run_id,
+                hours,
+                gate_passed=chance.choice(flags),
+                confirmed=chance.choice(flags),
+            )
+        )
     return {
         "run_files": [file for files, _ in made for file in files],
         "holdout_ledger": ledger,

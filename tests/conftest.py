@@ -13,13 +13,15 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,awkward",
-        help="inputs of the whole-table comparisons: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
+        help="inputs to compare whole tables on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("--tables").split(","), indirect=True)
+        metafunc.parametrize(
+            "tables", metafunc.config.getoption("--tables").split(","), indirect=True
+        )
 
 
 @pytest.fixture(scope="session")

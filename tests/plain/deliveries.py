@@ -17,7 +17,11 @@ DECLARED_KIND = {"int": "integer", "bigint": "integer", "double": "float", "stri
 def _split(text: str) -> list[list[str]]:
     """Python's reader, kept from taking a lone carriage return for a line ending."""
     masked = re.sub(r"\r(?!\n)", "\ue000", text)
-    return [[cell.replace("\ue000", "\r") for cell in row] for row in csv.reader(io.StringIO(masked, newline="")) if row]
+    return [
+        [cell.replace("\ue000", "\r") for cell in row]
+        for row in csv.reader(io.StringIO(masked, newline=""))
+        if row
+    ]
 
 
 def header_of(content: bytes) -> list[str]:
@@ -35,7 +39,10 @@ def read_csv(content: bytes) -> str | list[list[str | None]]:
         return "unreadable"
     if rows[0] != HEADER:
         return "columns"
-    return [[None if cell in ("", "NaN") else cell for cell in row + [""] * (14 - len(row))] for row in rows[1:]]
+    return [
+        [None if cell in ("", "NaN") else cell for cell in row + [""] * (14 - len(row))]
+        for row in rows[1:]
+    ]
 
 
 def column_kind(rows: list[list], place: int) -> str:
@@ -60,7 +67,9 @@ class Delivery:
 
     def __init__(self, entry: dict, files: dict[str, bytes]) -> None:
         self.entry, self.files, self.id = entry, files, entry["snapshot_id"]
-        self.archive, self.csv = (files.get(entry[f"{kind}_filename"]) for kind in ("archive", "csv"))
+        self.archive, self.csv = (
+            files.get(entry[f"{kind}_filename"]) for kind in ("archive", "csv")
+        )
 
     def fits(self, kind: str, content: bytes | None) -> bool:
         pin = (self.entry[f"{kind}_size_bytes"], self.entry[f"{kind}_sha256"])
@@ -73,7 +82,10 @@ class Delivery:
             "schema_version": 1,
             "retrieved_at_utc": retrieved_at,
             "dataset": dataset | {key: entry[key] for key in ("source_url", "doi")},
-            **{k: {part: entry[f"{k}_{part}"] for part in ("filename", "size_bytes", "sha256")} for k in ("archive", "csv")},
+            **{
+                k: {part: entry[f"{k}_{part}"] for part in ("filename", "size_bytes", "sha256")}
+                for k in ("archive", "csv")
+            },
         }
 
     def provenance(self) -> str:
@@ -87,7 +99,9 @@ class Delivery:
             return "malformed"
         time = stated.get("retrieved_at_utc")
         try:
-            datetime.fromisoformat(re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d+)?Z", time, re.ASCII)[1])
+            datetime.fromisoformat(
+                re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d+)?Z", time, re.ASCII)[1]
+            )
         except (TypeError, ValueError):
             return "timestamp"
         return "ok" if same(stated, self.due_provenance(time)) else "mismatch"
@@ -100,7 +114,9 @@ class Delivery:
                 members = [(m.filename, m.external_attr >> 28 == 0o12) for m in archive.infolist()]
                 if members != [(self.entry["csv_filename"], False)]:
                     return "wrong_members"
-                return "extracted" if self.fits("csv", archive.read(members[0][0])) else "csv_mismatch"
+                return (
+                    "extracted" if self.fits("csv", archive.read(members[0][0])) else "csv_mismatch"
+                )
         except zipfile.BadZipFile:
             return "not_zip"
 
@@ -110,10 +126,22 @@ class Delivery:
 
     def typed_rows(self) -> list[dict]:
         rows = []
-        for number, cells in enumerate(read_csv(self.csv) if self.load_outcome() == "loaded" else [], start=1):
-            values = {field.name: _typed(cell, field.sql_type) for field, cell in zip(SOURCE_FIELDS, cells)}
+        for number, cells in enumerate(
+            read_csv(self.csv) if self.load_outcome() == "loaded" else [], start=1
+        ):
+            values = {
+                field.name: _typed(cell, field.sql_type)
+                for field, cell in zip(SOURCE_FIELDS, cells)
+            }
             unparsed = list(values.values()).count(None) - cells.count(None)
-            rows.append({"snapshot_id": self.id, "record_number": number, **values, "unparsed_cells": unparsed})
+            rows.append(
+                {
+                    "snapshot_id": self.id,
+                    "record_number": number,
+                    **values,
+                    "unparsed_cells": unparsed,
+                }
+            )
         return rows
 
     def _has_valid_values(self, rows: list[dict]) -> bool:
@@ -121,16 +149,29 @@ class Delivery:
         return (
             self.entry["expected_rows"] in (None, len(rows))
             and all(None not in row.values() and is_usable(row) for row in rows)
-            and all(column_kind(cells, i) == DECLARED_KIND[f.sql_type] for i, f in enumerate(SOURCE_FIELDS))
+            and all(
+                column_kind(cells, i) == DECLARED_KIND[f.sql_type]
+                for i, f in enumerate(SOURCE_FIELDS)
+            )
             and all(row[mode] in (0, 1) for row in rows for mode in MODES)
-            and all(row["udi"] > 0 and re.fullmatch(row["product_type"] + "[0-9]{5}", row["product_id"]) for row in rows)
-            and [len({row[name] for row in rows}) for name in ("machine_failure", "product_type", "udi", "product_id")]
+            and all(
+                row["udi"] > 0 and re.fullmatch(row["product_type"] + "[0-9]{5}", row["product_id"])
+                for row in rows
+            )
+            and [
+                len({row[name] for row in rows})
+                for name in ("machine_failure", "product_type", "udi", "product_id")
+            ]
             == [2, 3, len(rows), len(rows)]
         )
 
     def validation(self) -> dict:
         rows, outcome = self.typed_rows(), self.load_outcome()
-        if outcome == "mismatch" or not self.fits("archive", self.archive) or self.provenance() != "ok":
+        if (
+            outcome == "mismatch"
+            or not self.fits("archive", self.archive)
+            or self.provenance() != "ok"
+        ):
             outcome = "integrity"
         elif outcome == "loaded":
             outcome = "valid" if self._has_valid_values(rows) else "values"
@@ -138,15 +179,26 @@ class Delivery:
         summary = {
             "row_count": len(rows),
             "failures": sum(row["machine_failure"] for row in rows),
-            "duplicate_feature_rows": len(rows) - len({tuple(row[name] for name in FEATURES) for row in rows}),
-            "mode_disagreements": sum(row["machine_failure"] != max(row[m] for m in MODES) for row in rows),
+            "duplicate_feature_rows": len(rows)
+            - len({tuple(row[name] for name in FEATURES) for row in rows}),
+            "mode_disagreements": sum(
+                row["machine_failure"] != max(row[m] for m in MODES) for row in rows
+            ),
+        }
+        return {
+            "snapshot_id": self.id,
+            "outcome": outcome,
+            **(summary if rows else dict.fromkeys(summary)),
         }
-        return {"snapshot_id": self.id, "outcome": outcome, **(summary if rows else dict.fromkeys(summary))}
 
 
 def read_all(tables: str, delivered_only: bool = True) -> list[Delivery]:
     folders = {}
     for file in input_rows(tables, "snapshot_files"):
         folders.setdefault(file["snapshot_id"], {})[file["file_name"]] = file["file_bytes"]
-    entries = [e for e in input_rows(tables, "snapshots") if e["load_stage"] == "delivered" or not delivered_only]
+    entries = [
+        e
+        for e in input_rows(tables, "snapshots")
+        if e["load_stage"] == "delivered" or not delivered_only
+    ]
     return [Delivery(entry, folders.get(entry["snapshot_id"], {})) for entry in entries]

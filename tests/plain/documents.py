@@ -34,7 +34,13 @@ def _typed(*kinds: type) -> Callable:
     return require
 
 
-number, integer, text, array, mapping = _typed(int, float), _typed(int), _typed(str), _typed(list), _typed(dict)
+number, integer, text, array, mapping = (
+    _typed(int, float),
+    _typed(int),
+    _typed(str),
+    _typed(list),
+    _typed(dict),
+)
 
 
 def attempt(compute: Callable):

@@ -21,16 +21,24 @@ class Logistic:
 
     def __init__(self, rows: list[dict]) -> None:
         measures = _measures(rows)
-        self.mean, self.scale = measures.mean(axis=0), np.where(np.ptp(measures, axis=0), measures.std(axis=0), 1)
+        self.mean, self.scale = (
+            measures.mean(axis=0),
+            np.where(np.ptp(measures, axis=0), measures.std(axis=0), 1),
+        )
         self.x, self.y = self.design(rows), np.array([row["machine_failure"] for row in rows])
         self.weights = len(rows) / (2 * np.bincount(self.y)[self.y])
 
     def design(self, rows: list[dict]) -> np.ndarray:
         kinds = [[row["product_type"] == kind for kind in "LMH"] for row in rows]
-        return np.hstack([kinds, (_measures(rows) - self.mean) / self.scale, np.ones((len(rows), 1))])
+        return np.hstack(
+            [kinds, (_measures(rows) - self.mean) / self.scale, np.ones((len(rows), 1))]
+        )
 
     def objective(self, beta) -> float:
-        return float(np.dot(beta, beta) / 2 + self.weights @ np.log1p(np.exp((1 - 2 * self.y) * (self.x @ beta))))
+        return float(
+            np.dot(beta, beta) / 2
+            + self.weights @ np.log1p(np.exp((1 - 2 * self.y) * (self.x @ beta)))
+        )
 
     def minimizer(self) -> np.ndarray:
         """Found by half Newton steps, and proven by its vanishing gradient."""
@@ -38,7 +46,9 @@ class Logistic:
         for _ in range(80):
             risk = 1 / (1 + np.exp(-self.x @ beta))
             gradient = beta + self.x.T @ (self.weights * (risk - self.y))
-            curvature = np.eye(9) + self.x.T @ (self.x * (self.weights * risk * (1 - risk))[:, None])
+            curvature = np.eye(9) + self.x.T @ (
+                self.x * (self.weights * risk * (1 - risk))[:, None]
+            )
             beta = beta - np.linalg.solve(curvature, gradient) / 2
         assert np.abs(gradient).max() < 1e-6
         return beta

@@ -21,7 +21,9 @@ def _error(name: str, fields: dict) -> str | None:
     if name not in fields:
         return "missing"
     value = fields[name]
-    if not isinstance(value, str if name == "type" else Decimal if name in WHOLE else Decimal | float):
+    if not isinstance(
+        value, str if name == "type" else Decimal if name in WHOLE else Decimal | float
+    ):
         return "wrong_type"
     if name == "type":
         return None if value in ("L", "M", "H") else "bad_category"
@@ -31,7 +33,7 @@ def _error(name: str, fields: dict) -> str | None:
 
 
 class Request:
-    """One body, judged. Integer literals are read as ``Decimal``, so that they may have any length."""
+    """One body, judged. Integers are read as ``Decimal``, so that they may have any length."""
 
     def __init__(self, body: str | None) -> None:
         self.fields, self.errors, self._repeats = {}, {}, False
@@ -45,14 +47,18 @@ class Request:
         if body is not None and len(body.encode()) > 16384:
             return "too_large"
         try:
-            value = json.loads(body, parse_int=Decimal, parse_constant=refuse, object_pairs_hook=self._object)
+            value = json.loads(
+                body, parse_int=Decimal, parse_constant=refuse, object_pairs_hook=self._object
+            )
         except (TypeError, ValueError, RecursionError):
             return "malformed"
         if self._repeats:
             return "duplicate_key"
         if not isinstance(value, dict):
             return "invalid"
-        self.errors = {name: kind for name in {"type", *ENVELOPE, *value} if (kind := _error(name, value))}
+        self.errors = {
+            name: kind for name in {"type", *ENVELOPE, *value} if (kind := _error(name, value))
+        }
         self.fields = {} if self.errors else value
         return "invalid" if self.errors else "accepted"
 
@@ -72,7 +78,13 @@ class Request:
 
     @property
     def fate(self) -> str:
-        return "rejected" if self.outcome != "accepted" else "abstained" if self.outside else "within_envelope"
+        return (
+            "rejected"
+            if self.outcome != "accepted"
+            else "abstained"
+            if self.outside
+            else "within_envelope"
+        )
 
 
 def judge_all(rows: list[dict]) -> dict[int, Request]:

@@ -2,7 +2,18 @@ import re
 import statistics
 from pathlib import Path
 
-from tests.plain.documents import array, attempt, holds, integer, load_object, number, pretty, same, sha256, text
+from tests.plain.documents import (
+    array,
+    attempt,
+    holds,
+    integer,
+    load_object,
+    number,
+    pretty,
+    same,
+    sha256,
+    text,
+)
 from tests.support import input_rows
 
 CANDIDATES = ("dummy", "logistic_regression", "random_forest")
@@ -44,7 +55,9 @@ def _figure_checks(stated, rows, derived: int, others: list[str]) -> dict[str, b
     names = list(rates_of(1, 1, 1, 1))[:derived]
     values_ok = holds(
         lambda: all(_is_share(stated[name]) for name in names + others)
-        and all(integer(stated[name]) >= 0 for name in ("tn", "fp", "fn", "tp", "predicted_positive"))
+        and all(
+            integer(stated[name]) >= 0 for name in ("tn", "fp", "fn", "tp", "predicted_positive")
+        )
     )
     if not values_ok:
         return dict.fromkeys(["values_ok", "counts_ok", "rates_ok"], False)
@@ -65,24 +78,45 @@ class Run:
         self.hashes = {name: sha256(content) for name, content in self.texts.items()}
         self.manifest, self.cv, self.choice, self.bundle, self.final = (
             load_object(self.texts.get(f"{stem}.json"))
-            for stem in ("run_manifest", "cv_results", "threshold_selection", "artifact_manifest", "final_evaluation")
+            for stem in (
+                "run_manifest",
+                "cv_results",
+                "threshold_selection",
+                "artifact_manifest",
+                "final_evaluation",
+            )
         )
 
     def identity_checks(self) -> dict[str, bool]:
         m, as_written = self.manifest, "\0{}".format
-        raw = load_object(self.texts.get("run_manifest.json"), parse_int=as_written, parse_float=as_written)
+        raw = load_object(
+            self.texts.get("run_manifest.json"), parse_int=as_written, parse_float=as_written
+        )
 
         def due_id() -> str:
-            parts = {key: raw[key] for key in ("configuration_sha256", "fold_plan_sha256", "schema_version", "versions")}
+            parts = {
+                key: raw[key]
+                for key in (
+                    "configuration_sha256",
+                    "fold_plan_sha256",
+                    "schema_version",
+                    "versions",
+                )
+            }
             return _canonical_hash(parts | {"training_sha256": raw["training"]["sha256"]})[:16]
 
         return {
-            "configuration_ok": holds(lambda: m["configuration_sha256"] == _canonical_hash(raw["configuration"])),
+            "configuration_ok": holds(
+                lambda: m["configuration_sha256"] == _canonical_hash(raw["configuration"])
+            ),
             "id_ok": holds(lambda: m["run_id"] == self.id == due_id()),
             "gate_ok": holds(
                 lambda: m["baseline_gate_passed"] is True
                 and m["selected_model"] in CANDIDATES[1:]
-                and 0 <= number(m["dummy_mean_average_precision"]) < number(m["selected_mean_average_precision"]) <= 1
+                and 0
+                <= number(m["dummy_mean_average_precision"])
+                < number(m["selected_mean_average_precision"])
+                <= 1
                 and _is_share(m["threshold"])
             ),
             "sealed_ok": holds(lambda: m["holdout_accessed_during_selection"] is False),
@@ -90,7 +124,9 @@ class Run:
 
     def cv_checks(self) -> dict[str, bool]:
         stated = attempt(lambda: self.cv["candidates"])
-        series = [(name, metric) for name in CANDIDATES for metric in ("average_precision", "roc_auc")]
+        series = [
+            (name, metric) for name in CANDIDATES for metric in ("average_precision", "roc_auc")
+        ]
 
         def folds(name: str, metric: str = "average_precision") -> list:
             return array(stated[name][f"{metric}_by_fold"])
@@ -99,14 +135,24 @@ class Run:
             gains = [own - base for own, base in zip(folds(name), folds("dummy"))]
             claimed = folds(name, "average_precision_delta_vs_dummy")
             mean = stated[name]["average_precision_mean_delta_vs_dummy"]
-            return len(claimed) == 5 and all(map(_near, claimed, gains)) and _near(mean, statistics.mean(gains))
+            return (
+                len(claimed) == 5
+                and all(map(_near, claimed, gains))
+                and _near(mean, statistics.mean(gains))
+            )
 
         def winner() -> str | None:
-            base, logistic, forest = (number(stated[name]["average_precision_mean"]) for name in CANDIDATES)
-            name, best = (CANDIDATES[2], forest) if forest - logistic > 1e-12 else (CANDIDATES[1], logistic)
+            base, logistic, forest = (
+                number(stated[name]["average_precision_mean"]) for name in CANDIDATES
+            )
+            name, best = (
+                (CANDIDATES[2], forest) if forest - logistic > 1e-12 else (CANDIDATES[1], logistic)
+            )
             return name if best > base else None
 
-        folds_ok = holds(lambda: all(len(folds(*s)) == 5 and all(map(_is_share, folds(*s))) for s in series))
+        folds_ok = holds(
+            lambda: all(len(folds(*s)) == 5 and all(map(_is_share, folds(*s))) for s in series)
+        )
         aggregates = {"mean": statistics.mean, "std": statistics.pstdev}
         return {
             "identity_ok": holds(
@@ -116,7 +162,13 @@ class Run:
             ),
             "folds_ok": folds_ok,
             "aggregates_ok": folds_ok
-            and holds(lambda: all(_near(stated[n][f"{m}_{a}"], f(folds(n, m))) for n, m in series for a, f in aggregates.items())),
+            and holds(
+                lambda: all(
+                    _near(stated[n][f"{m}_{a}"], f(folds(n, m)))
+                    for n, m in series
+                    for a, f in aggregates.items()
+                )
+            ),
             "deltas_ok": folds_ok and holds(lambda: all(map(has_right_gains, CANDIDATES[1:]))),
             "selection_ok": holds(lambda: self.manifest["selected_model"] == winner()),
         }
@@ -126,15 +178,22 @@ class Run:
         identity_ok = holds(
             lambda: (receipt["run_id"], receipt["decision_rule"]) == (self.id, RULE)
             and _is_share(receipt["value"])
-            and (text(receipt["selected_model"]), receipt["value"]) == (m["selected_model"], number(m["threshold"]))
+            and (text(receipt["selected_model"]), receipt["value"])
+            == (m["selected_model"], number(m["threshold"]))
         )
         diagnostics = ["average_precision_pooled_diagnostic", "roc_auc_pooled_diagnostic"]
-        stated, rows = attempt(lambda: receipt["oof_metrics"]), attempt(lambda: m["training"]["rows"])
+        stated, rows = (
+            attempt(lambda: receipt["oof_metrics"]),
+            attempt(lambda: m["training"]["rows"]),
+        )
         return {"identity_ok": identity_ok, **_figure_checks(stated, rows, 3, diagnostics)}
 
     def final_checks(self) -> dict[str, bool]:
         m, receipt = self.manifest, self.final
-        stated, rows = attempt(lambda: receipt["metrics"]), attempt(lambda: receipt["holdout"]["rows"])
+        stated, rows = (
+            attempt(lambda: receipt["metrics"]),
+            attempt(lambda: receipt["holdout"]["rows"]),
+        )
         return {
             "identity_ok": holds(
                 lambda: receipt["run_id"] == self.id
@@ -145,23 +204,39 @@ class Run:
                 and text(receipt["model_sha256"]) == m["artifact"]["model_sha256"]
                 and number(receipt["holdout"]["application_reads_for_evaluation"]) == 1
             ),
-            "rule_ok": holds(lambda: stated["decision_rule"] == RULE and number(stated["threshold"]) == number(m["threshold"])),
+            "rule_ok": holds(
+                lambda: stated["decision_rule"] == RULE
+                and number(stated["threshold"]) == number(m["threshold"])
+            ),
             **_figure_checks(stated, rows, 6, ["average_precision", "roc_auc"]),
         }
 
     def bundle_checks(self) -> dict[str, bool]:
         m, bundle = self.manifest, self.bundle
-        shared = ("schema_version", "configuration_sha256", "fold_plan_sha256", "selected_model", "threshold", "versions")
+        shared = (
+            "schema_version",
+            "configuration_sha256",
+            "fold_plan_sha256",
+            "selected_model",
+            "threshold",
+            "versions",
+        )
         return {
             "identity_ok": holds(
                 lambda: bundle["run_id"] == self.id
                 and all(same(bundle[key], m[key]) for key in shared)
                 and same(bundle["training_sha256"], m["training"]["sha256"])
             ),
-            "model_ok": holds(lambda: (bundle["model_filename"], bundle["model_sha256"]) == ("model.txt", self.hashes["model.txt"])),
+            "model_ok": holds(
+                lambda: (bundle["model_filename"], bundle["model_sha256"])
+                == ("model.txt", self.hashes["model.txt"])
+            ),
             "link_ok": holds(
                 lambda: m["artifact"]["directory"] == self.id
-                and all(m["artifact"][key] == text(bundle[key]) for key in ("model_filename", "model_sha256"))
+                and all(
+                    m["artifact"][key] == text(bundle[key])
+                    for key in ("model_filename", "model_sha256")
+                )
             ),
         }
 
@@ -174,13 +249,27 @@ class Run:
             links += [("manifest", name, declared(self.manifest, name)) for name in SELECTION]
         if self.final is not None:
             links += [("final", name, declared(self.final, name)) for name in FROZEN]
-            links.append(("final", "final_report.md", attempt(lambda: text(self.final["outputs"]["report_sha256"]))))
+            links.append(
+                (
+                    "final",
+                    "final_report.md",
+                    attempt(lambda: text(self.final["outputs"]["report_sha256"])),
+                )
+            )
         for entry in (entry for entry in ledger if entry["run_id"] == self.id):
             links += [("ledger", name, declared(entry, name)) for name in FROZEN]
             if entry["access_status"] == COMPLETE:
                 links.append(("ledger", "final_evaluation.json", entry["final_receipt_sha256"]))
         return {
-            (place, name, "hash_missing" if digest is None else "differs" if name in self.hashes else "file_missing")
+            (
+                place,
+                name,
+                "hash_missing"
+                if digest is None
+                else "differs"
+                if name in self.hashes
+                else "file_missing",
+            )
             for place, name, digest in links
             if digest != self.hashes.get(name)
         }
@@ -194,15 +283,24 @@ class Run:
             return "not_evaluated"
         if not all(self.final_checks().values()):
             return "receipt"
-        due = (self.manifest["holdout"]["sha256"], self.id, COMPLETE, self.hashes["final_evaluation.json"])
+        due = (
+            self.manifest["holdout"]["sha256"],
+            self.id,
+            COMPLETE,
+            self.hashes["final_evaluation.json"],
+        )
         if not any(tuple(entry.values())[:4] == due for entry in ledger):
             return "ledger"
         return "hashes" if self.broken_links(ledger) else "servable"
 
     def has_sound_receipt(self, entry: dict) -> bool:
         return holds(
-            lambda: (self.final["run_id"], self.final["holdout"]["sha256"]) == (entry["run_id"], entry["holdout_sha256"])
-            and all(self.final["selection_receipts"][key] == text(entry["selection_receipts"][key]) for key in map(hash_key, FROZEN))
+            lambda: (self.final["run_id"], self.final["holdout"]["sha256"])
+            == (entry["run_id"], entry["holdout_sha256"])
+            and all(
+                self.final["selection_receipts"][key] == text(entry["selection_receipts"][key])
+                for key in map(hash_key, FROZEN)
+            )
             and self.final["outputs"]["report_sha256"] == self.hashes["final_report.md"]
         )
 
@@ -215,4 +313,7 @@ def read_all(tables: str) -> dict[str, Run]:
 
 
 def read_folder(folder: Path) -> Run:
-    return Run(folder.name, [{"file_name": file.name, "file_text": file.read_text()} for file in folder.glob("[a-z]*")])
+    return Run(
+        folder.name,
+        [{"file_name": file.name, "file_text": file.read_text()} for file in folder.glob("[a-z]*")],
+    )

@@ -21,13 +21,17 @@ MEASURE_LIMITS = {
 
 
 def arrow_schema(table: str) -> pa.Schema:
-    columns = SCHEMAS[table].translate(str.maketrans("<>:", "() ")).replace("timestamp", "timestamptz")
+    columns = (
+        SCHEMAS[table].translate(str.maketrans("<>:", "() ")).replace("timestamp", "timestamptz")
+    )
     with duckdb.connect() as connection:
         connection.execute(f"SET TimeZone = 'UTC'; CREATE TABLE shape ({columns})")
         return connection.table("shape").arrow().schema
 
 
-def write_table(folder: Path | str, table: str, rows: Iterable[Mapping], part: str | None = None) -> str:
+def write_table(
+    folder: Path | str, table: str, rows: Iterable[Mapping], part: str | None = None
+) -> str:
     """Write an input table, or add the file ``part`` to it. Returns the folder."""
     path = Path(folder) / f"{table}.parquet"
     if part:
@@ -50,7 +54,10 @@ def input_rows(tables: str, table: str) -> list[dict]:
 
 
 def is_usable(row: Mapping) -> bool:
-    in_limits = all(row[name] is not None and low <= row[name] <= high for name, (low, high) in MEASURE_LIMITS.items())
+    in_limits = all(
+        row[name] is not None and low <= row[name] <= high
+        for name, (low, high) in MEASURE_LIMITS.items()
+    )
     return in_limits and row["product_type"] in ("L", "M", "H") and row["machine_failure"] in (0, 1)
 
 
@@ -73,7 +80,11 @@ def run_sql(tables: str, statement: str) -> list[dict]:
 
 def file_states(folder: Path | str) -> dict[Path, tuple[int, bytes]]:
     """Time and content of every file below a folder, to prove that a rerun touched nothing."""
-    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        path: (path.stat().st_mtime_ns, path.read_bytes())
+        for path in Path(folder).rglob("*")
+        if path.is_file()
+    }
 
 
 def rewrite(path: Path, text: str) -> None:
@@ -89,12 +100,23 @@ def only(rows: Iterable[Mapping], *columns: str) -> list[dict]:
 def _order(row: Mapping) -> tuple:
     values = [row[column] for column in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float)]
-    return exact, [(1, 0) if math.isnan(value) else (0, round(value, 9)) for value in values if isinstance(value, float)]
+    return (
+        exact,
+        [
+            (1, 0) if math.isnan(value) else (0, round(value, 9))
+            for value in values
+            if isinstance(value, float)
+        ],
+    )
 
 
 def _is_same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-10) or math.isnan(left) and math.isnan(right)
+        return (
+            math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-10)
+            or math.isnan(left)
+            and math.isnan(right)
+        )
     return left == right and type(left) is type(right)
 
 
@@ -104,5 +126,7 @@ def assert_same(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mappin
     expected = sorted(expected, key=_order)
     for found, due in zip(actual, expected):
         assert found.keys() == due.keys()
-        assert all(_is_same(found[column], due[column]) for column in due), f"{found!r:.900} is not {due!r:.900}"
+        assert all(
+            _is_same(found[column], due[column]) for column in due
+        ), f"{found!r:.900} is not {due!r:.900}"
     assert len(actual) == len(expected)

@@ -25,9 +25,15 @@ def test_a_report_is_printed_or_saved(spark, small_tables, out, capsys):
     assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == stored(out)
 
 
-@pytest.mark.parametrize(("expected_rows", "outcome", "status"), [(5, "valid", 0), (6, "values", 1)])
-def test_validation_reports_by_exit_status(spark, tmp_path, out, capsys, expected_rows, outcome, status):
-    delivery = made_up.delivery(1, made_up.csv_of(made_up.sound_grid(random.Random(0))), expected_rows=expected_rows)
+@pytest.mark.parametrize(
+    ("expected_rows", "outcome", "status"), [(5, "valid", 0), (6, "values", 1)]
+)
+def test_validation_reports_by_exit_status(
+    spark, tmp_path, out, capsys, expected_rows, outcome, status
+):
+    delivery = made_up.delivery(
+        1, made_up.csv_of(made_up.sound_grid(random.Random(0))), expected_rows=expected_rows
+    )
     for name, rows in made_up.as_tables([delivery]).items():
         write_table(tmp_path, name, rows)
     assert cli.main(["validate", "--tables", str(tmp_path), "--out", out]) == status

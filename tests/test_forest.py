@@ -52,7 +52,10 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree):
     codes = ((2 * bins + labels[:, None]) << (np.arange(6) * 8)).sum(axis=1)
     blocks = [trees.Block(codes[part], tickets[part]) for part in (slice(501), slice(501, None))]
     (key,), weights = trees.bootstrap_keys(1, 1), np.array([[0.6, 3.0], [1.0, 1.0]])
-    cohort, draws = trees.Cohort.of_roots(key, settings, weights), trees.bootstrap_draws(tickets, key)
+    cohort, draws = (
+        trees.Cohort.of_roots(key, settings, weights),
+        trees.bootstrap_draws(tickets, key),
+    )
 
     def mass(chosen):
         return np.bincount(labels[chosen], draws[chosen], 2) * weights[tree]
@@ -86,17 +89,25 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree):
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     tickets = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     first, second = (trees.bootstrap_draws(tickets, key) for key in trees.bootstrap_keys(42, 2))
-    assert (first.mean(), first.var(), np.mean(first == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
+    assert (first.mean(), first.var(), np.mean(first == 0)) == pytest.approx(
+        (1, 1, np.exp(-1)), abs=0.02
+    )
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
 def test_forest_is_the_same_however_the_rows_are_sharded(rows, few_trees, tight_limits):
     sharded = fit(rows.repartition(5), fan_in=3)
-    assert [model.parameters() for model in sharded.values()] == [model.parameters() for model in few_trees.values()]
+    assert [model.parameters() for model in sharded.values()] == [
+        model.parameters() for model in few_trees.values()
+    ]
 
 
 def test_labels_of_a_fold_do_not_reach_its_forest(rows, few_trees):
-    flipped = fit(rows.withColumn("machine_failure", F.expr("if(fold = 0, 1 - machine_failure, machine_failure)")))
+    flipped = fit(
+        rows.withColumn(
+            "machine_failure", F.expr("if(fold = 0, 1 - machine_failure, machine_failure)")
+        )
+    )
     assert flipped[0].parameters() == few_trees[0].parameters()
     assert flipped[1].parameters() != few_trees[1].parameters()
 
@@ -104,18 +115,31 @@ def test_labels_of_a_fold_do_not_reach_its_forest(rows, few_trees):
 def test_forest_ranks_held_out_rows_as_well_as_that_of_mllib(spark, data_folder):
     rows = usable_training(spark, str(data_folder / "sf0.01")).where(HAS_FOLD)
     good, bad = fit_encodings(rows, [0])[0].class_weights
-    vectors = RFormula(formula="machine_failure ~ " + " + ".join(FEATURES)).fit(rows).transform(rows)
+    vectors = (
+        RFormula(formula="machine_failure ~ " + " + ".join(FEATURES)).fit(rows).transform(rows)
+    )
     vectors = vectors.withColumn("weight", F.when(F.col("label") == 1, bad).otherwise(good))
-    theirs = RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=5, weightCol="weight", seed=42)
+    theirs = RandomForestClassifier(
+        numTrees=40, maxDepth=8, minInstancesPerNode=5, weightCol="weight", seed=42
+    )
     held_out = theirs.fit(vectors.where("fold != 0")).transform(vectors.where("fold = 0"))
     ours = fit(rows, forest.TREES)[0].risk()
-    scored = records(held_out.select("machine_failure", vector_to_array("probability")[1].alias("theirs"), ours.alias("ours")))
-    assert all(own > 0.98 * other for own, other in zip(quality(scored, "ours"), quality(scored, "theirs")))
+    scored = records(
+        held_out.select(
+            "machine_failure", vector_to_array("probability")[1].alias("theirs"), ours.alias("ours")
+        )
+    )
+    assert all(
+        own > 0.98 * other for own, other in zip(quality(scored, "ours"), quality(scored, "theirs"))
+    )
 
 
 def test_out_of_fold_scores_are_complete_and_rank_well(spark, small_tables):
     scored = records(queries.forest_out_of_fold_scores(spark, small_tables))
-    due, columns = [row for row in usable_rows(small_tables) if row["fold"] in range(5)], ("row_id", "fold", "machine_failure")
+    due, columns = (
+        [row for row in usable_rows(small_tables) if row["fold"] in range(5)],
+        ("row_id", "fold", "machine_failure"),
+    )
     assert_same(only(scored, *columns), only(due, *columns))
     lift, roc_auc = quality(scored, "score")
     assert lift >= 5 and roc_auc >= 0.85
@@ -125,12 +149,18 @@ def test_stored_forest_scores_unseen_rows_and_is_not_replaced(spark, small_table
     scored = records(queries.forest_store_and_score(spark, small_tables, out))
     seen = {row["row_id"] for row in input_rows(small_tables, "training_rows")}
     unseen = [row for row in usable_rows(small_tables, "holdout_rows") if row["row_id"] not in seen]
-    assert_same(only(scored, "row_id", "machine_failure"), only(unseen, "row_id", "machine_failure"))
+    assert_same(
+        only(scored, "row_id", "machine_failure"), only(unseen, "row_id", "machine_failure")
+    )
     assert all(abs(row["p_failure"] + row["p_no_failure"] - 1) <= 1e-12 for row in scored)
     lift, roc_auc = quality(scored, "p_failure")
     assert lift >= 4 and roc_auc >= 0.75
 
-    other = write_table(tmp_path, "training_rows", [reading(number, 1, random.Random(number)) for number in range(30)])
+    other = write_table(
+        tmp_path,
+        "training_rows",
+        [reading(number, 1, random.Random(number)) for number in range(30)],
+    )
     with pytest.raises(IntegrityError, match="wrong identity"):
         queries.forest_store_and_score(spark, other, out)
 
@@ -138,7 +168,9 @@ def test_stored_forest_scores_unseen_rows_and_is_not_replaced(spark, small_table
 @pytest.fixture
 def stored_bundle(spark, few_trees, out):
     folder = Location(spark, out)
-    folder.publish_texts(bundle.bundle_files(few_trees[0], bundle.run_identity(spark, "rows", None), 0.5))
+    folder.publish_texts(
+        bundle.bundle_files(few_trees[0], bundle.run_identity(spark, "rows", None), 0.5)
+    )
     return folder
 
 
@@ -161,7 +193,12 @@ def test_an_edited_model_is_not_loaded(stored_bundle, out, change, complaint):
     model, manifest = Path(out, "model.txt"), Path(out, "artifact_manifest.json")
     rewrite(model, json.dumps(json.loads(model.read_text()) | change))
     if change:
-        rewrite(manifest, json.dumps(json.loads(manifest.read_text()) | {"model_sha256": sha256(model.read_text())}))
+        rewrite(
+            manifest,
+            json.dumps(
+                json.loads(manifest.read_text()) | {"model_sha256": sha256(model.read_text())}
+            ),
+        )
     with pytest.raises(IntegrityError, match=complaint):
         bundle.load_bundle(stored_bundle)
 

@@ -13,7 +13,11 @@ from wearwise.readings import SOURCE_COLUMNS, SOURCE_FIELDS
 
 def csv_files(tables):
     files = input_rows(tables, "snapshot_files")
-    return {file["file_path"]: file["file_bytes"] for file in files if file["file_name"].endswith(".csv")}
+    return {
+        file["file_path"]: file["file_bytes"]
+        for file in files
+        if file["file_name"].endswith(".csv")
+    }
 
 
 def write_deliveries(folder, made):
@@ -28,7 +32,9 @@ def grid():
 
 
 def test_provenance(spark, tables):
-    expected = [{"snapshot_id": one.id, "outcome": one.provenance()} for one in plain.read_all(tables)]
+    expected = [
+        {"snapshot_id": one.id, "outcome": one.provenance()} for one in plain.read_all(tables)
+    ]
     assert_same(queries.provenance_audit(spark, tables), expected)
 
 
@@ -74,26 +80,40 @@ def test_intake_stores_verified_files_with_provenance(spark, tables, out):
     folders = {}
     for file in stored(out, "extracted"):
         folders.setdefault(file["snapshot_id"], {})[file["file_name"]] = file["file_bytes"]
-    copies = [plain.Delivery(one.entry, folders.pop(one.id)) for one in delivered if one.intake() == "extracted"]
+    copies = [
+        plain.Delivery(one.entry, folders.pop(one.id))
+        for one in delivered
+        if one.intake() == "extracted"
+    ]
     assert not folders
     assert all(copy.fits("csv", copy.csv) and copy.provenance() == "ok" for copy in copies)
 
 
 def test_validation(spark, tables, out):
-    assert_same(queries.validate_snapshots(spark, tables, out), [one.validation() for one in plain.read_all(tables)])
-    assert all(bool(row["violations"]) == (row["outcome"] != "valid") for row in stored(out, "validation"))
+    assert_same(
+        queries.validate_snapshots(spark, tables, out),
+        [one.validation() for one in plain.read_all(tables)],
+    )
+    assert all(
+        bool(row["violations"]) == (row["outcome"] != "valid") for row in stored(out, "validation")
+    )
 
 
 def test_ingest(spark, tables, out):
     present = [one for one in plain.read_all(tables, delivered_only=False) if one.csv is not None]
-    assert_same(queries.ingest_snapshot_csv(spark, tables, out), [row for one in present for row in one.typed_rows()])
+    assert_same(
+        queries.ingest_snapshot_csv(spark, tables, out),
+        [row for one in present for row in one.typed_rows()],
+    )
     outcomes = [{"snapshot_id": one.id, "reason": one.load_outcome()} for one in present]
     assert_same(stored(out, "skipped"), [row for row in outcomes if row["reason"] != "loaded"])
 
 
 def test_validation_lists_every_violation_of_a_snapshot(spark, tmp_path, out, grid):
     grid[1][0], grid[2][6], grid[3][3], grid[4][8] = "0", "inf", "", "0.5"
-    folder = write_deliveries(tmp_path, [made_up.delivery(1, made_up.csv_of(grid), expected_rows=8)])
+    folder = write_deliveries(
+        tmp_path, [made_up.delivery(1, made_up.csv_of(grid), expected_rows=8)]
+    )
     queries.validate_snapshots(spark, folder, out)
     (verdict,) = stored(out, "validation")
     found = {violation["rule_name"]: violation["violations"] for violation in verdict["violations"]}
@@ -119,7 +139,9 @@ def test_reruns_touch_nothing_and_add_only_new_snapshots(spark, tmp_path, out, g
 
 
 def test_intake_never_replaces_a_snapshot_whose_pins_changed(spark, tmp_path, out, grid):
-    queries.snapshot_intake(spark, write_deliveries(tmp_path / "old", [made_up.delivery(1, made_up.csv_of(grid))]), out)
+    queries.snapshot_intake(
+        spark, write_deliveries(tmp_path / "old", [made_up.delivery(1, made_up.csv_of(grid))]), out
+    )
     before = file_states(out)
     repinned = write_deliveries(tmp_path / "new", [made_up.delivery(1, made_up.csv_of(grid[:-1]))])
     with pytest.raises(IntegrityError, match="snapshot 1"):
@@ -129,9 +151,17 @@ def test_intake_never_replaces_a_snapshot_whose_pins_changed(spark, tmp_path, ou
 
 def test_valid_snapshots_become_source_rows_numbered_in_file_order(spark, tables):
     delivered = sorted(plain.read_all(tables), key=lambda one: one.id)
-    rows = [row for one in delivered if one.validation()["outcome"] == "valid" for row in one.typed_rows()]
+    rows = [
+        row
+        for one in delivered
+        if one.validation()["outcome"] == "valid"
+        for row in one.typed_rows()
+    ]
     expected = [row | {"row_id": number} for number, row in enumerate(rows, start=1)]
-    assert_same(queries.load_valid_snapshots(spark, tables), only(expected, "row_id", "snapshot_id", *SOURCE_COLUMNS))
+    assert_same(
+        queries.load_valid_snapshots(spark, tables),
+        only(expected, "row_id", "snapshot_id", *SOURCE_COLUMNS),
+    )
 
 
 def test_loaded_rows_keep_their_ids_and_can_be_split(spark, tmp_path, out, grid):

@@ -32,17 +32,29 @@ def test_fit_reaches_the_minimum_and_is_stored(spark, tables, out):
     assert {term["row_count"] for term in terms} == {len(rows)}
     assert_minimal(rows, [term["coefficient"] for term in terms], terms[0]["objective"])
 
-    scored = records(bundle.load_bundle(Location(spark, out) / "logistic").score(usable_training(spark, tables)))
-    assert [row["p_failure"] for row in scored] == pytest.approx(Logistic(rows).scores(scored), rel=1e-3)
+    scored = records(
+        bundle.load_bundle(Location(spark, out) / "logistic").score(usable_training(spark, tables))
+    )
+    assert [row["p_failure"] for row in scored] == pytest.approx(
+        Logistic(rows).scores(scored), rel=1e-3
+    )
 
 
 def test_each_fold_is_scored_by_the_model_of_the_others(spark, tables):
     rows = [row for row in usable_rows(tables) if row["fold"] in range(5)]
-    scores = {row["row_id"]: row["score"] for row in records(queries.logistic_out_of_fold_scores(spark, tables))}
+    scores = {
+        row["row_id"]: row["score"]
+        for row in records(queries.logistic_out_of_fold_scores(spark, tables))
+    }
     assert len(scores) == len(rows)
     for fold in {row["fold"] for row in rows}:
-        own, others = [row for row in rows if row["fold"] == fold], [row for row in rows if row["fold"] != fold]
-        assert [scores[row["row_id"]] for row in own] == pytest.approx(Logistic(others).scores(own), rel=1e-3)
+        own, others = (
+            [row for row in rows if row["fold"] == fold],
+            [row for row in rows if row["fold"] != fold],
+        )
+        assert [scores[row["row_id"]] for row in own] == pytest.approx(
+            Logistic(others).scores(own), rel=1e-3
+        )
 
 
 def test_each_snapshot_reaches_its_own_minimum(spark, tables):

@@ -16,7 +16,10 @@ PROTOCOL = {
 
 
 def read_manifests(tables):
-    return {row["snapshot_id"]: load_object(row["manifest_json"]) for row in input_rows(tables, "split_manifests")}
+    return {
+        row["snapshot_id"]: load_object(row["manifest_json"])
+        for row in input_rows(tables, "split_manifests")
+    }
 
 
 def manifest_checks(manifest, entry):
@@ -24,31 +27,54 @@ def manifest_checks(manifest, entry):
         rows, part = number(manifest["source"]["rows"]), manifest[name]
         due_rows = math.ceil(rows / 5) if name == "holdout" else rows - math.ceil(rows / 5)
         is_hash = len(text(part["sha256"])) == 64 and set(part["sha256"]) <= set("0123456789abcdef")
-        return is_hash and (part["filename"], number(part["rows"]), part["columns"]) == (file_name, due_rows, HEADER[2:9])
+        return (
+            is_hash
+            and (part["filename"], number(part["rows"]), part["columns"])
+            == (file_name, due_rows, HEADER[2:9])
+        )
 
     return {
-        "keys_ok": holds(lambda: set(manifest) == {"schema_version", "versions", *SECTIONS} and same(manifest["schema_version"], 1)),
+        "keys_ok": holds(
+            lambda: set(manifest) == {"schema_version", "versions", *SECTIONS}
+            and same(manifest["schema_version"], 1)
+        ),
         "source_ok": holds(
-            lambda: all(manifest["source"][key] == entry[f"csv_{key}"] for key in ("filename", "sha256"))
-            and (entry["expected_rows"] is None or same(manifest["source"]["rows"], entry["expected_rows"]))
+            lambda: all(
+                manifest["source"][key] == entry[f"csv_{key}"] for key in ("filename", "sha256")
+            )
+            and (
+                entry["expected_rows"] is None
+                or same(manifest["source"]["rows"], entry["expected_rows"])
+            )
+        ),
+        "split_ok": holds(
+            lambda: all(same(manifest["split"][key], value) for key, value in PROTOCOL.items())
         ),
-        "split_ok": holds(lambda: all(same(manifest["split"][key], value) for key, value in PROTOCOL.items())),
         "training_ok": holds(lambda: partition_ok("training", "train.csv")),
         "holdout_ok": holds(lambda: partition_ok("holdout", "holdout.csv")),
-        "versions_ok": holds(lambda: mapping(manifest["versions"]) and all(text(v).strip() for v in manifest["versions"].values())),
+        "versions_ok": holds(
+            lambda: mapping(manifest["versions"])
+            and all(text(v).strip() for v in manifest["versions"].values())
+        ),
     }
 
 
 def load_outcome(manifest, rows):
     def is_sound():
         stated = manifest["training"]
-        return integer(stated["rows"]) is not None and (stated["filename"], stated["columns"]) == ("train.csv", HEADER[2:9])
+        return (
+            integer(stated["rows"]) is not None
+            and (stated["filename"], stated["columns"]) == ("train.csv", HEADER[2:9])
+        )
 
     if not holds(is_sound):
         return "bad_manifest"
     if len(rows) != manifest["training"]["rows"] or not rows:
         return "row_count" if rows else "no_rows"
-    is_varied = len({row["product_type"] for row in rows}) == 3 and len({row["machine_failure"] for row in rows}) == 2
+    is_varied = (
+        len({row["product_type"] for row in rows}) == 3
+        and len({row["machine_failure"] for row in rows}) == 2
+    )
     return "loaded" if is_varied and all(map(is_usable, rows)) else "contract"
 
 
@@ -64,13 +90,25 @@ def test_manifest_audit(spark, tables):
 def test_differences_between_runs_and_manifests(spark, tables):
     manifests, expected = read_manifests(tables), []
     for run in plain_runs.read_all(tables).values():
-        current = None if run.manifest is None else manifests.get(run.files["run_manifest.json"]["snapshot_id"])
+        current = (
+            None
+            if run.manifest is None
+            else manifests.get(run.files["run_manifest.json"]["snapshot_id"])
+        )
         for section in () if current is None else SECTIONS:
-            old, new = (part if isinstance(part := side.get(section), dict) else {} for side in (run.manifest, current))
-            kinds = {key: "changed" for key in old.keys() & new.keys() if not same(old[key], new[key])}
-            kinds |= dict.fromkeys(old.keys() - new.keys(), "only_run") | dict.fromkeys(new.keys() - old.keys(), "only_split")
+            old, new = (
+                part if isinstance(part := side.get(section), dict) else {}
+                for side in (run.manifest, current)
+            )
+            kinds = {
+                key: "changed" for key in old.keys() & new.keys() if not same(old[key], new[key])
+            }
+            kinds |= dict.fromkeys(old.keys() - new.keys(), "only_run") | dict.fromkeys(
+                new.keys() - old.keys(), "only_split"
+            )
             expected += [
-                {"run_id": run.id, "section_name": section, "field_name": key, "difference": kind} for key, kind in kinds.items()
+                {"run_id": run.id, "section_name": section, "field_name": key, "difference": kind}
+                for key, kind in kinds.items()
             ]
     assert_same(queries.split_identity_diff(spark, tables), expected)
 
@@ -84,12 +122,19 @@ def test_only_verified_snapshots_are_loaded(spark, tables, out):
             "snapshot_id": snapshot,
             "row_count": len(rows),
             "unusable_rows": len(rows) - sum(map(is_usable, rows)),
-            "outcome": load_outcome(manifests[snapshot], rows) if snapshot in manifests else "no_manifest",
+            "outcome": load_outcome(manifests[snapshot], rows)
+            if snapshot in manifests
+            else "no_manifest",
         }
         for snapshot, rows in (dict.fromkeys(manifests, []) | snapshots).items()
     ]
     assert_same(queries.verified_training_load(spark, tables, out), expected)
-    loaded = [row for one in expected if one["outcome"] == "loaded" for row in snapshots[one["snapshot_id"]]]
+    loaded = [
+        row
+        for one in expected
+        if one["outcome"] == "loaded"
+        for row in snapshots[one["snapshot_id"]]
+    ]
     assert_same(stored(out, "verified_training"), loaded)
 
 
@@ -97,8 +142,15 @@ def test_only_absent_partitions_are_rebuilt_and_only_once(spark, tables, out):
     outcomes = records(queries.rebuild_training_partitions(spark, tables, out))
     absent = {row["snapshot_id"] for row in outcomes if row["outcome"] == "written"}
     held_out = {row["row_id"] for row in input_rows(tables, "holdout_rows")}
-    due = [row for row in input_rows(tables, "source_rows") if row["snapshot_id"] in absent and row["row_id"] not in held_out]
-    assert_same(only(stored(out, "rebuilt_training"), "row_id", "torque_nm"), only(due, "row_id", "torque_nm"))
+    due = [
+        row
+        for row in input_rows(tables, "source_rows")
+        if row["snapshot_id"] in absent and row["row_id"] not in held_out
+    ]
+    assert_same(
+        only(stored(out, "rebuilt_training"), "row_id", "torque_nm"),
+        only(due, "row_id", "torque_nm"),
+    )
 
     before = file_states(out)
     assert_same(queries.rebuild_training_partitions(spark, tables, out), outcomes)

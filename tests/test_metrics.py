@@ -14,20 +14,27 @@ from wearwise.sources.tables import small_table
 
 
 def scored(spark, labels, scores):
-    rows = [{"candidate": "c", "machine_failure": label, "score": score} for label, score in zip(labels, scores)]
+    rows = [
+        {"candidate": "c", "machine_failure": label, "score": score}
+        for label, score in zip(labels, scores)
+    ]
     return small_table(spark, rows, "candidate string, machine_failure int, score double")
 
 
 def test_known_metrics_with_a_tie_at_the_threshold(spark):
     found = metrics.final_metrics(scored(spark, [0, 1, 0, 1], [0.1, 0.5, 0.5, 0.9]), 0.5).first()
     assert (found.tn, found.fp, found.fn, found.tp) == (1, 1, 0, 2)
-    assert (found.precision_rate, found.recall_rate, found.f1, found.accuracy) == (2 / 3, 1, 0.8, 0.75)
+    assert (
+        (found.precision_rate, found.recall_rate, found.f1, found.accuracy) == (2 / 3, 1, 0.8, 0.75)
+    )
     assert (found.average_precision, found.roc_auc) == pytest.approx((5 / 6, 0.875), abs=1e-15)
 
 
 @pytest.mark.parametrize(("labels", "threshold"), [([0, 1, 0, 0, 0, 1], 0.8), ([1, 0, 0, 1], 0.6)])
 def test_f1_ties_go_to_balance_and_then_to_the_lower_threshold(spark, labels, threshold):
-    curve = metrics.score_curve(scored(spark, labels, [0.9, 0.8, 0.7, 0.6, 0.5, 0.4]), ["candidate"])
+    curve = metrics.score_curve(
+        scored(spark, labels, [0.9, 0.8, 0.7, 0.6, 0.5, 0.4]), ["candidate"]
+    )
     assert metrics.best_thresholds(curve, ["candidate"]).first().threshold == threshold
 
 
@@ -56,12 +63,19 @@ def test_model_choice_and_baseline_gate(spark, means, winner):
     ],
 )
 def test_known_wilson_bounds(spark, successes, trials, bounds):
-    found = spark.range(1).select(*named(**rates.wilson_bounds(str(successes), str(trials), rates.EXACT_Z))).first()
+    found = (
+        spark.range(1)
+        .select(*named(**rates.wilson_bounds(str(successes), str(trials), rates.EXACT_Z)))
+        .first()
+    )
     assert tuple(found) == pytest.approx(bounds, abs=1e-15)
 
 
 def test_binned_ranking_metrics_stay_within_their_error(spark, tables):
-    exact = {(row["candidate"], row["fold"]): row for row in run_sql(tables, plain_sql(queries.fold_metrics))}
+    exact = {
+        (row["candidate"], row["fold"]): row
+        for row in run_sql(tables, plain_sql(queries.fold_metrics))
+    }
     for row in records(queries.ranking_metrics_approx(spark, tables)):
         due = exact.pop((row["candidate"], row["fold"]))
         assert (row["row_count"], row["failures"]) == (due["row_count"], due["failures"])
@@ -72,17 +86,27 @@ def test_binned_ranking_metrics_stay_within_their_error(spark, tables):
 
 def test_binned_threshold_is_nearly_best_and_has_exact_counts(spark, tables):
     exact = {row["candidate"]: row for row in run_sql(tables, plain_sql(queries.best_f1_threshold))}
-    curve = {(row["candidate"], row["threshold"]): row for row in run_sql(tables, plain_sql(queries.precision_recall_points))}
+    curve = {
+        (row["candidate"], row["threshold"]): row
+        for row in run_sql(tables, plain_sql(queries.precision_recall_points))
+    }
     for row in records(queries.best_f1_threshold_approx(spark, tables)):
         best, point = exact.pop(row["candidate"]), curve[row["candidate"], row["threshold"]]
-        assert (row["tp"], row["fp"], row["f1"]) == pytest.approx((point["tp"], point["fp"], point["f1"]), abs=1e-12)
-        assert (row["failures"], row["row_count"] - row["failures"]) == (best["tp"] + best["fn"], best["tn"] + best["fp"])
+        assert (row["tp"], row["fp"], row["f1"]) == pytest.approx(
+            (point["tp"], point["fp"], point["f1"]), abs=1e-12
+        )
+        assert (row["failures"], row["row_count"] - row["failures"]) == (
+            best["tp"] + best["fn"],
+            best["tn"] + best["fp"],
+        )
         assert row["f1"] >= best["f1"] - 0.005
     assert not exact
 
 
 def test_threshold_is_on_record_before_the_holdout_is_opened(spark, small_tables, tmp_path, out):
-    without_holdout = write_table(tmp_path, "candidate_scores", input_rows(small_tables, "candidate_scores"))
+    without_holdout = write_table(
+        tmp_path, "candidate_scores", input_rows(small_tables, "candidate_scores")
+    )
     with pytest.raises(AnalysisException, match="holdout_scores"):
         queries.frozen_threshold_evaluation(spark, without_holdout, out)
     assert Path(out, "frozen_threshold.json").exists()

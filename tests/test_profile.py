@@ -6,7 +6,17 @@ import numpy as np
 import pytest
 
 from tests.awkward.readings import reading
-from tests.support import MEASURE_LIMITS, assert_same, file_states, input_rows, records, run_sql, stored, usable_rows, write_table
+from tests.support import (
+    MEASURE_LIMITS,
+    assert_same,
+    file_states,
+    input_rows,
+    records,
+    run_sql,
+    stored,
+    usable_rows,
+    write_table,
+)
 from wearwise.catalog import plain_sql
 from wearwise.plans.profile import queries
 from wearwise.readings import FEATURES
@@ -22,14 +32,37 @@ def by_sql(tables, query):
 
 
 def expected_summary(tables):
-    parts = [("type", "product_type", r["product_type"], r, BOUNDED_RATE) for r in by_sql(tables, queries.failure_rate_by_type)]
-    parts += [("numeric", r["feature"], r["group_name"], r, SPREAD) for r in by_sql(tables, queries.five_number_summary)]
-    parts += [("spearman", r["feature_a"], r["feature_b"], r, {"rho": "rho"}) for r in by_sql(tables, queries.spearman_matrix)]
-    parts += [("quintile", r["feature"], str(r["quintile"]), r, BIN) for r in by_sql(tables, queries.failure_rate_by_quintile)]
+    parts = [
+        ("type", "product_type", r["product_type"], r, BOUNDED_RATE)
+        for r in by_sql(tables, queries.failure_rate_by_type)
+    ]
+    parts += [
+        ("numeric", r["feature"], r["group_name"], r, SPREAD)
+        for r in by_sql(tables, queries.five_number_summary)
+    ]
+    parts += [
+        ("spearman", r["feature_a"], r["feature_b"], r, {"rho": "rho"})
+        for r in by_sql(tables, queries.spearman_matrix)
+    ]
+    parts += [
+        ("quintile", r["feature"], str(r["quintile"]), r, BIN)
+        for r in by_sql(tables, queries.failure_rate_by_quintile)
+    ]
     if rows := usable_rows(tables):
-        failures, readings = sum(row["machine_failure"] for row in rows), {tuple(row[name] for name in FEATURES) for row in rows}
-        whole = {"row_count": len(rows), "failures": failures, "failure_rate": failures / len(rows), "repeats": len(rows) - len(readings)}
-        parts += [("target", "machine_failure", "all", whole, RATE), ("quality", "features", "all", whole, {"duplicate_feature_rows": "repeats"})]
+        failures, readings = (
+            sum(row["machine_failure"] for row in rows),
+            {tuple(row[name] for name in FEATURES) for row in rows},
+        )
+        whole = {
+            "row_count": len(rows),
+            "failures": failures,
+            "failure_rate": failures / len(rows),
+            "repeats": len(rows) - len(readings),
+        }
+        parts += [
+            ("target", "machine_failure", "all", whole, RATE),
+            ("quality", "features", "all", whole, {"duplicate_feature_rows": "repeats"}),
+        ]
     return [
         {"section_name": section, "subject": subject, "detail": detail, "statistic": name}
         | {"figure": None if row[column] is None else float(row[column])}
@@ -41,7 +74,11 @@ def expected_summary(tables):
 
 def is_near_quantile(values, reported, share):
     slack = 0.001 * len(values) + 1
-    return np.sum(values < reported) - slack <= share * len(values) <= np.sum(values <= reported) + slack
+    return (
+        np.sum(values < reported) - slack
+        <= share * len(values)
+        <= np.sum(values <= reported) + slack
+    )
 
 
 def test_published_profile(spark, tables, tmp_path, out):
@@ -68,21 +105,32 @@ def check_approximate_quartiles(spark, tables):
         if (values := [row[name] for row in rows if row["machine_failure"] in labels])
     }
     for row in records(queries.five_number_summary_approx(spark, tables)):
-        values, figures = groups.pop((row["feature"], row["group_name"])), [row[column] for column in SPREAD.values()]
-        assert (row["row_count"], figures[0], figures[4]) == (len(values), values.min(), values.max())
+        values, figures = (
+            groups.pop((row["feature"], row["group_name"])),
+            [row[column] for column in SPREAD.values()],
+        )
+        assert (
+            (row["row_count"], figures[0], figures[4]) == (len(values), values.min(), values.max())
+        )
         assert figures == sorted(figures)
         assert all(is_near_quantile(values, figures[part], part / 4) for part in (1, 2, 3))
     assert not groups
 
 
 def check_approximate_quintiles(spark, tables):
-    rows, found = usable_rows(tables), records(queries.failure_rate_by_quintile_approx(spark, tables))
+    rows, found = (
+        usable_rows(tables),
+        records(queries.failure_rate_by_quintile_approx(spark, tables)),
+    )
     assert len(found) == (25 if rows else 0)
     labels = np.array([row["machine_failure"] for row in rows])
     for row in found:
         values, number = np.array([reading[row["feature"]] for reading in rows]), row["quintile"]
         inside = ((values > row["lower_bound"]) | (number == 1)) & (values <= row["upper_bound"])
-        assert (row["row_count"], row["failures"], row["total_rows"]) == (inside.sum(), labels[inside].sum(), len(rows))
+        assert (
+            (row["row_count"], row["failures"], row["total_rows"])
+            == (inside.sum(), labels[inside].sum(), len(rows))
+        )
         assert row["failure_rate"] == (labels[inside].mean() if inside.any() else None)
         assert is_near_quantile(values, row["lower_bound"], (number - 1) / 5)
         assert is_near_quantile(values, row["upper_bound"], number / 5)

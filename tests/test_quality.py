@@ -7,19 +7,34 @@ from wearwise.errors import ContractError
 from wearwise.functions.digests import fingerprint
 from wearwise.operators import validation
 from wearwise.plans.quality import queries
-from wearwise.readings import FEATURES, MODELLING_COLUMNS, PARTITION_CONTRACT, SOURCE_COLUMNS, Field, Range, TableContract
+from wearwise.readings import (
+    FEATURES,
+    MODELLING_COLUMNS,
+    PARTITION_CONTRACT,
+    SOURCE_COLUMNS,
+    Field,
+    Range,
+    TableContract,
+)
 from wearwise.sources.tables import ddl, small_table
 
 
 def content(row, columns):
     """A row's values in a form in which NaN equals NaN and the two zeros are one."""
-    return tuple(repr(row[name] + 0.0) if isinstance(row[name], float) else row[name] for name in columns)
+    return tuple(
+        repr(row[name] + 0.0) if isinstance(row[name], float) else row[name] for name in columns
+    )
 
 
 def test_every_row_is_either_passed_or_quarantined(spark, tables, out):
-    reasons = {row["row_id"]: row["broken_rules"] for row in records(queries.source_row_quarantine(spark, tables, out))}
+    reasons = {
+        row["row_id"]: row["broken_rules"]
+        for row in records(queries.source_row_quarantine(spark, tables, out))
+    }
     source = input_rows(tables, "source_rows")
-    quarantined = [row | {"broken_rules": reasons[row["row_id"]]} for row in source if row["row_id"] in reasons]
+    quarantined = [
+        row | {"broken_rules": reasons[row["row_id"]]} for row in source if row["row_id"] in reasons
+    ]
     assert_same(stored(out, "screened", "quarantined"), quarantined)
     passed = [row for row in source if row["row_id"] not in reasons]
     assert_same(stored(out, "screened", "passed"), only(passed, "row_id", *MODELLING_COLUMNS))
@@ -30,7 +45,11 @@ def test_snapshots_share_a_fingerprint_exactly_if_their_rows_are_equal(spark, ta
     for row in input_rows(tables, "source_rows"):
         contents.setdefault(row["snapshot_id"], Counter())[content(row, SOURCE_COLUMNS)] += 1
     expected = [
-        {"snapshot_id": key, "row_count": rows.total(), "first_equal_snapshot": firsts.setdefault(frozenset(rows.items()), key)}
+        {
+            "snapshot_id": key,
+            "row_count": rows.total(),
+            "first_equal_snapshot": firsts.setdefault(frozenset(rows.items()), key),
+        }
         for key, rows in sorted(contents.items())
     ]
     found = records(queries.snapshot_fingerprints(spark, tables))
@@ -50,9 +69,13 @@ def test_fingerprint_notices_nulls_that_move_and_rows_that_repeat(spark):
         [("a", "b", 1.0), ("c", "d", 1.0)],
         [("a", "d", 1.0), ("c", "b", 1.0)],
     ]
-    cells = [dict(zip("gxyz", (group, *row))) for group, rows in enumerate(contents) for row in rows]
+    cells = [
+        dict(zip("gxyz", (group, *row))) for group, rows in enumerate(contents) for row in rows
+    ]
     table = small_table(spark, cells, "g int, x string, y string, z double")
-    digests = spark.sql(f"SELECT DISTINCT {fingerprint(['x', 'y', 'z'])} FROM {{table}} GROUP BY g", table=table)
+    digests = spark.sql(
+        f"SELECT DISTINCT {fingerprint(['x', 'y', 'z'])} FROM {{table}} GROUP BY g", table=table
+    )
     assert digests.count() == len(contents)
 
 
@@ -87,9 +110,21 @@ def test_wrong_columns_are_refused(spark, columns, complaint):
 
 
 def test_rules_apply_to_a_table_with_another_contract(spark):
-    fields = (Field("site", "string", "Site"), Field("bar", "double", "Pressure"), Field("leak", "int", "Leak"))
-    pumps = TableContract(fields, ("site", "bar"), "leak", "site", ("north", "south"), {"bar": Range(0, 9.5)})
-    rows = [{"site": "north", "bar": 9.5, "leak": 0}, {"site": "it's east", "bar": 9.6, "leak": 0}, {"site": "north"}]
-    found = validation.partition_findings({"pumps": small_table(spark, rows, ddl(fields))}, pumps).where("NOT passed")
+    fields = (
+        Field("site", "string", "Site"),
+        Field("bar", "double", "Pressure"),
+        Field("leak", "int", "Leak"),
+    )
+    pumps = TableContract(
+        fields, ("site", "bar"), "leak", "site", ("north", "south"), {"bar": Range(0, 9.5)}
+    )
+    rows = [
+        {"site": "north", "bar": 9.5, "leak": 0},
+        {"site": "it's east", "bar": 9.6, "leak": 0},
+        {"site": "north"},
+    ]
+    found = validation.partition_findings(
+        {"pumps": small_table(spark, rows, ddl(fields))}, pumps
+    ).where("NOT passed")
     expected = {"missing_cells": 2, "out_of_range": 1, "type_set": 2, "both_classes": 1}
     assert dict(found.select("rule_name", "findings").collect()) == expected

@@ -21,7 +21,11 @@ def test_parsing_parts_observations_from_rejections(spark, tables, out):
     accepted = [row for row in expected if row["outcome"] == "accepted"]
     typed = ("request_id", "product_type", *ENVELOPE)
     assert_same(only(stored(out, "observations"), *typed), only(accepted, *typed))
-    refused = [{"request_id": row["request_id"], "reason": row["outcome"]} for row in expected if row["outcome"] != "accepted"]
+    refused = [
+        {"request_id": row["request_id"], "reason": row["outcome"]}
+        for row in expected
+        if row["outcome"] != "accepted"
+    ]
     assert_same(only(stored(out, "rejected"), "request_id", "reason"), refused)
 
 
@@ -36,7 +40,14 @@ def test_field_errors(spark, tables):
 
 def test_envelope_warnings(spark, tables):
     expected = [
-        {"request_id": key, "field_name": name, "side": side, "envelope_min": float(low), "envelope_max": float(high), "unit": unit}
+        {
+            "request_id": key,
+            "field_name": name,
+            "side": side,
+            "envelope_min": float(low),
+            "envelope_max": float(high),
+            "unit": unit,
+        }
         for key, request in judged(tables).items()
         for name, side in request.outside.items()
         for low, high, unit in [ENVELOPE[name]]
@@ -44,7 +55,10 @@ def test_envelope_warnings(spark, tables):
     found = queries.envelope_abstention(spark, tables).toArrow()
     assert_same(found.drop_columns("warning").to_pylist(), expected)
     for row in found.to_pylist():
-        assert all(str(part) in row["warning"] for part in (row["field_name"], *ENVELOPE[row["field_name"]]))
+        assert all(
+            str(part) in row["warning"]
+            for part in (row["field_name"], *ENVELOPE[row["field_name"]])
+        )
 
 
 def test_derived_envelope_is_published_as_training_only(spark, small_tables, out):

@@ -15,7 +15,11 @@ AUDITS = {
     "identity": (queries.run_identity_audit, plain.Run.identity_checks, None),
     "bundle": (queries.model_bundle_audit, plain.Run.bundle_checks, None),
     "folds": (queries.cv_receipt_audit, plain.Run.cv_checks, "cv_results.json"),
-    "threshold": (queries.threshold_receipt_audit, plain.Run.threshold_checks, "threshold_selection.json"),
+    "threshold": (
+        queries.threshold_receipt_audit,
+        plain.Run.threshold_checks,
+        "threshold_selection.json",
+    ),
     "final": (queries.final_metrics_audit, plain.Run.final_checks, "final_evaluation.json"),
 }
 
@@ -41,14 +45,23 @@ def test_feature_lists(spark, tables):
             "allowed": listed == allowed,
         }
         for run in plain.read_all(tables).values()
-        if (listed := attempt(lambda: [text(name) for name in array(run.manifest["configuration"]["features"])])) is not None
+        if (
+            listed := attempt(
+                lambda: [text(name) for name in array(run.manifest["configuration"]["features"])]
+            )
+        )
+        is not None
     ]
     assert_same(queries.feature_allowlist_audit(spark, tables), expected)
 
 
 def test_hash_chain(spark, tables):
     ledger = input_rows(tables, "holdout_ledger")
-    named = {entry["run_id"]: plain.Run(entry["run_id"], []) for entry in ledger if entry["run_id"] is not None}
+    named = {
+        entry["run_id"]: plain.Run(entry["run_id"], [])
+        for entry in ledger
+        if entry["run_id"] is not None
+    }
     expected = [
         {"run_id": run.id, "declared_in": place, "file_name": name, "problem": problem}
         for run in (named | plain.read_all(tables)).values()
@@ -60,7 +73,11 @@ def test_hash_chain(spark, tables):
 def test_serving_verdicts(spark, tables, out):
     ledger, runs = input_rows(tables, "holdout_ledger"), plain.read_all(tables).values()
     expected = [
-        {"run_id": run.id, "snapshot_id": min(file["snapshot_id"] for file in run.files.values()), "verdict": run.verdict(ledger)}
+        {
+            "run_id": run.id,
+            "snapshot_id": min(file["snapshot_id"] for file in run.files.values()),
+            "verdict": run.verdict(ledger),
+        }
         for run in runs
     ]
     assert_same(queries.verify_serving_runs(spark, tables, out), expected)
@@ -73,16 +90,31 @@ def test_recovery_completes_only_entries_with_a_sound_receipt(spark, tables, out
     runs, expected = plain.read_all(tables), []
     for entry in input_rows(tables, "holdout_ledger"):
         run = runs.get(entry["run_id"])
-        receipt = run.hashes["final_evaluation.json"] if run and run.has_sound_receipt(entry) else None
+        receipt = (
+            run.hashes["final_evaluation.json"] if run and run.has_sound_receipt(entry) else None
+        )
         finished = entry | {"access_status": plain.COMPLETE, "final_receipt_sha256": receipt}
         if entry["access_status"] == plain.STARTED:
-            expected.append(finished | {"outcome": "recovered"} if receipt else entry | {"outcome": "manual_review"})
+            expected.append(
+                finished | {"outcome": "recovered"}
+                if receipt
+                else entry | {"outcome": "manual_review"}
+            )
         else:
-            expected.append(entry | {"outcome": "unchanged" if receipt and entry == finished else "inconsistent"})
+            expected.append(
+                entry
+                | {"outcome": "unchanged" if receipt and entry == finished else "inconsistent"}
+            )
 
     found = queries.recover_stopped_evaluations(spark, tables, out)
     assert_same(found, only(expected, *found.columns))
-    entries = ("holdout_sha256", "run_id", "access_status", "final_receipt_sha256", "selection_receipts")
+    entries = (
+        "holdout_sha256",
+        "run_id",
+        "access_status",
+        "final_receipt_sha256",
+        "selection_receipts",
+    )
     assert_same(stored(out, "ledger"), only(expected, *entries))
     doubtful = [row for row in expected if row["outcome"] in ("manual_review", "inconsistent")]
     assert_same(stored(out, "doubtful_entries"), doubtful)
@@ -91,11 +123,21 @@ def test_recovery_completes_only_entries_with_a_sound_receipt(spark, tables, out
 def expected_pointers(tables):
     histories = {}
     for run in plain.read_all(tables).values():
-        if run.manifest and run.manifest.get("run_id") == run.id and isinstance(gate := run.manifest.get("baseline_gate_passed"), bool):
+        if (
+            run.manifest
+            and run.manifest.get("run_id") == run.id
+            and isinstance(gate := run.manifest.get("baseline_gate_passed"), bool)
+        ):
             file = run.files["run_manifest.json"]
-            histories.setdefault(file["snapshot_id"], []).append((file["modified_at"], run.id, gate))
+            histories.setdefault(file["snapshot_id"], []).append(
+                (file["modified_at"], run.id, gate)
+            )
     return [
-        {"snapshot_id": snapshot, "run_count": len(history), "passed_runs": sum(gate for *_, gate in history)}
+        {
+            "snapshot_id": snapshot,
+            "run_count": len(history),
+            "passed_runs": sum(gate for *_, gate in history),
+        }
         | dict(zip(("activated_at", "active_run_id", "gate_passed"), max(history)))
         for snapshot, history in histories.items()
     ]
@@ -103,12 +145,16 @@ def expected_pointers(tables):
 
 def test_registry_points_at_the_latest_run(spark, tables, out):
     assert_same(queries.active_run_registry(spark, tables, out), expected_pointers(tables))
-    manifests = [file for file in input_rows(tables, "run_files") if file["file_name"] == "run_manifest.json"]
+    manifests = [
+        file for file in input_rows(tables, "run_files") if file["file_name"] == "run_manifest.json"
+    ]
     listed = stored(out, "registry", "runs") + stored(out, "registry", "refused")
     assert_same(only(listed, "run_id"), only(manifests, "run_id"))
 
 
-def test_registry_is_the_same_when_older_runs_come_later_or_twice(spark, data_folder, tmp_path, out):
+def test_registry_is_the_same_when_older_runs_come_later_or_twice(
+    spark, data_folder, tmp_path, out
+):
     whole = str(data_folder / "sf0.01")
     files = sorted(input_rows(whole, "run_files"), key=lambda file: file["modified_at"])
     queries.active_run_registry(spark, write_table(tmp_path / "new", "run_files", files[300:]), out)
@@ -121,17 +167,28 @@ def test_registry_is_the_same_when_older_runs_come_later_or_twice(spark, data_fo
 
 def test_grants_enter_the_ledger_once_and_are_never_taken_back(spark, tmp_path, out):
     def inputs(name, attempts):
-        write_table(tmp_path / name, "holdout_ledger", [{"holdout_sha256": "spent", "run_id": "old"}])
+        write_table(
+            tmp_path / name, "holdout_ledger", [{"holdout_sha256": "spent", "run_id": "old"}]
+        )
         return write_table(tmp_path / name, "evaluation_attempts", attempts)
 
-    attempts = [made_up_attempt(1, "free", "a", 5), made_up_attempt(2, "free", "b", 6), made_up_attempt(3, "spent", "a")]
+    attempts = [
+        made_up_attempt(1, "free", "a", 5),
+        made_up_attempt(2, "free", "b", 6),
+        made_up_attempt(3, "spent", "a"),
+    ]
     decisions = records(queries.holdout_access_decisions(spark, inputs("first", attempts), out))
-    assert {entry["holdout_sha256"]: entry["run_id"] for entry in stored(out, "ledger")} == {"spent": "old", "free": "a"}
+    assert {entry["holdout_sha256"]: entry["run_id"] for entry in stored(out, "ledger")} == {
+        "spent": "old",
+        "free": "a",
+    }
 
     before = file_states(out)
     assert_same(queries.holdout_access_decisions(spark, inputs("again", attempts), out), decisions)
     with pytest.raises(IntegrityError, match="out of date"):
-        queries.holdout_access_decisions(spark, inputs("late", [*attempts, made_up_attempt(4, "free", "c", 1)]), out)
+        queries.holdout_access_decisions(
+            spark, inputs("late", [*attempts, made_up_attempt(4, "free", "c", 1)]), out
+        )
     assert file_states(out) == before
 
 
@@ -156,6 +213,10 @@ def test_only_a_servable_active_run_shows_its_model_and_metrics(spark, tables):
             due = run.final | run.final["metrics"] | {"holdout_rows": run.final["holdout"]["rows"]}
             for name, missed in (("precision", "fp"), ("recall", "fn")):
                 low, high = wilson_bounds(due["tp"], due["tp"] + due[missed])
-                due |= {f"{name}_rate": due[name], f"{name}_wilson_low": low, f"{name}_wilson_high": high}
+                due |= {
+                    f"{name}_rate": due[name],
+                    f"{name}_wilson_low": low,
+                    f"{name}_wilson_high": high,
+                }
         assert shown == pytest.approx({name: due[name] for name in shown})
     assert not pointers

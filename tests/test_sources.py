@@ -16,7 +16,11 @@ from wearwise.sources.tables import SCHEMAS, small_table
 
 
 def pairs(spark, **values):
-    return small_table(spark, [{"key": key, "value": value} for key, value in values.items()], "key string, value int")
+    return small_table(
+        spark,
+        [{"key": key, "value": value} for key, value in values.items()],
+        "key string, value int",
+    )
 
 
 def test_published_texts_are_kept_and_never_replaced(spark, out):
@@ -73,15 +77,21 @@ def test_folders_of_plain_files_can_be_audited(spark, tmp_path):
     for name, content in (delivery.files | {"a note.txt": b"stray"}).items():
         (tmp_path / "12" / name).write_bytes(content)
     catalog = small_table(spark, [delivery.entry], SCHEMAS["snapshots"])
-    faults = deliveries.integrity_faults(catalog, folders.read_snapshot_folders(spark, str(tmp_path)))
-    assert [(fault.snapshot_id, fault.file_name, fault.problem) for fault in faults.collect()] == [(12, "a note.txt", "unpinned")]
+    faults = deliveries.integrity_faults(
+        catalog, folders.read_snapshot_folders(spark, str(tmp_path))
+    )
+    assert [(fault.snapshot_id, fault.file_name, fault.problem) for fault in faults.collect()] == [
+        (12, "a note.txt", "unpinned")
+    ]
 
 
 def test_csv_round_trip(spark, out):
     chance = random.Random(0)
     rows = [reading(number, 1, chance) for number in range(50)]
     rows[3] |= {"product_id": ' L,"1" ', "torque_nm": None, "air_temperature_k": 1e-7}
-    folders.write_csv(small_table(spark, rows, SCHEMAS["source_rows"]), Location(spark, out), SOURCE_CONTRACT)
+    folders.write_csv(
+        small_table(spark, rows, SCHEMAS["source_rows"]), Location(spark, out), SOURCE_CONTRACT
+    )
     assert_same(folders.read_csv(spark, out), only(rows, *SOURCE_COLUMNS))
 
 

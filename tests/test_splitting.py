@@ -11,7 +11,17 @@ import pytest
 from pyarrow.csv import read_csv
 
 from tests.awkward.readings import reading
-from tests.support import assert_same, file_states, input_rows, only, records, rewrite, stored, usable_rows, write_table
+from tests.support import (
+    assert_same,
+    file_states,
+    input_rows,
+    only,
+    records,
+    rewrite,
+    stored,
+    usable_rows,
+    write_table,
+)
 from wearwise.errors import ContractError, IntegrityError
 from wearwise.operators import splitting
 from wearwise.plans.split import job, queries
@@ -20,7 +30,10 @@ from wearwise.readings import HEADERS, MODELLING_COLUMNS
 
 def holdout_quota(rows) -> Counter:
     size = math.ceil(len(rows) / 5)
-    failures = math.ceil(Fraction(size * sum(row["machine_failure"] for row in rows), len(rows) or 1) - Fraction(1, 2))
+    failures = math.ceil(
+        Fraction(size * sum(row["machine_failure"] for row in rows), len(rows) or 1)
+        - Fraction(1, 2)
+    )
     return Counter({0: size - failures, 1: failures})
 
 
@@ -33,7 +46,10 @@ def labelled(spark, rows: int, failures: int):
 
 
 def test_holdout_has_exact_class_counts(spark, tables):
-    usable, found = usable_rows(tables, "source_rows"), records(queries.stratified_holdout(spark, tables))
+    usable, found = (
+        usable_rows(tables, "source_rows"),
+        records(queries.stratified_holdout(spark, tables)),
+    )
     assert_same(only(found, "row_id", "machine_failure"), only(usable, "row_id", "machine_failure"))
     assert held_out(found) == holdout_quota(usable)
 
@@ -47,11 +63,16 @@ def test_each_snapshot_has_exact_class_counts(spark, tables):
     for rows in snapshots.values():
         classes = Counter(row["machine_failure"] for row in rows)
         splittable = min(classes[0], classes[1]) >= 2
-        assert {(row["splittable"], row["split_name"] is not None) for row in rows} == {(splittable, splittable)}
+        assert {(row["splittable"], row["split_name"] is not None) for row in rows} == {
+            (splittable, splittable)
+        }
         assert not splittable or held_out(rows) == holdout_quota(rows)
 
 
-@pytest.mark.parametrize(("rows", "failures", "due"), [(10_000, 339, {0: 1932, 1: 68}), (100, 10, {0: 18, 1: 2}), (8, 2, {0: 2})])
+@pytest.mark.parametrize(
+    ("rows", "failures", "due"),
+    [(10_000, 339, {0: 1932, 1: 68}), (100, 10, {0: 18, 1: 2}), (8, 2, {0: 2})],
+)
 def test_known_holdout_sizes(spark, rows, failures, due):
     assert held_out(records(splitting.with_holdout(labelled(spark, rows, failures)))) == due
 
@@ -68,11 +89,17 @@ def test_assignment_is_a_shuffle_that_depends_on_the_seed_alone(spark, assign):
 def test_other_snapshots_do_not_affect_a_split(spark):
     rows = labelled(spark, 3000, 600).selectExpr("*", "row_id % 3 AS snapshot_id")
     alone = splitting.with_holdout_per_group(rows.where("snapshot_id = 1"), "snapshot_id")
-    assert_same(splitting.with_holdout_per_group(rows, "snapshot_id").where("snapshot_id = 1"), records(alone))
+    assert_same(
+        splitting.with_holdout_per_group(rows, "snapshot_id").where("snapshot_id = 1"),
+        records(alone),
+    )
 
 
 def test_known_fold_sizes(spark):
-    counts = Counter((row.machine_failure, row.fold) for row in splitting.with_folds(labelled(spark, 8000, 271)).collect())
+    counts = Counter(
+        (row.machine_failure, row.fold)
+        for row in splitting.with_folds(labelled(spark, 8000, 271)).collect()
+    )
     assert [counts[1, fold] for fold in range(5)] == [54, 54, 54, 54, 55]
     assert {counts[0, fold] + counts[1, fold] for fold in range(5)} == {1600}
 
@@ -146,7 +173,9 @@ def test_a_stopped_split_leaves_nothing(spark, tmp_path, out, source, monkeypatc
 def test_a_partition_with_a_leaking_column_is_refused(spark, tmp_path, source):
     write_table(tmp_path, "source_rows", source)
     write_table(tmp_path, "holdout_rows", source)
-    pq.write_table(pq.read_table(tmp_path / "source_rows.parquet"), tmp_path / "training_rows.parquet")
+    pq.write_table(
+        pq.read_table(tmp_path / "source_rows.parquet"), tmp_path / "training_rows.parquet"
+    )
     with pytest.raises(ContractError, match="leak the label: udi, product_id, twf"):
         queries.partition_contract_check(spark, str(tmp_path))
 
@@ -158,8 +187,12 @@ def test_exported_csv_holds_the_partitions_in_source_order(spark, tmp_path, out,
     for name, files in (("training", "train.csv"), ("holdout", "holdout.csv")):
         parts = sorted(Path(out, "split_csv", files).glob("part-*"))
         exported = [row for part in parts for row in read_csv(part).to_pylist()]
-        due = sorted(stored(out, "split", "partitions", f"split_name={name}"), key=lambda row: row["row_id"])
-        assert exported == [{HEADERS[column]: row[column] for column in MODELLING_COLUMNS} for row in due]
+        due = sorted(
+            stored(out, "split", "partitions", f"split_name={name}"), key=lambda row: row["row_id"]
+        )
+        assert exported == [
+            {HEADERS[column]: row[column] for column in MODELLING_COLUMNS} for row in due
+        ]
     assert [row["row_count"] for row in described] == [159, 40]
 
     before = file_states(out)

@@ -24,7 +24,7 @@ FATES = ("rejected", "abstained", "within_envelope")
 
 @pytest.fixture
 def in_two_parts(spark, tmp_path, out, monkeypatch):
-    """Run a job on ``first``; add ``second``; stop it once ``last_written`` has that batch; resume."""
+    """Run a job on ``first``; add ``second``; stop once ``last_written`` has that; resume."""
 
     def run(job, table, first, second, last_written):
         append_batch = Journal.append_batch
@@ -36,7 +36,10 @@ def in_two_parts(spark, tmp_path, out, monkeypatch):
 
         job(spark, write_table(tmp_path, table, first, "first"), out)
         write_table(tmp_path, table, second, "second")
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        with (
+            monkeypatch.context() as patched,
+            pytest.raises(StreamingQueryException, match="stopped by the test"),
+        ):
             patched.setattr(Journal, "append_batch", write_one_output_and_stop)
             job(spark, str(tmp_path), out)
         return records(job(spark, str(tmp_path), out))
@@ -54,15 +57,35 @@ def test_each_csv_is_loaded_once(tables, tmp_path, out, in_two_parts):
     write_table(tmp_path, "snapshots", input_rows(tables, "snapshots"))
     first, second = overlapping_parts(input_rows(tables, "snapshot_files"))
     found = in_two_parts(stream_csv_intake, "snapshot_files", first, second * 2, "readings")
-    present = [one for one in deliveries.read_all(tables, delivered_only=False) if one.csv is not None]
-    assert_same(found, [{"snapshot_id": one.id, "outcome": one.load_outcome(), "loaded_rows": len(one.typed_rows())} for one in present])
-    assert_same(stored(out, "csv_intake", "readings"), [row for one in present for row in one.typed_rows()])
+    present = [
+        one for one in deliveries.read_all(tables, delivered_only=False) if one.csv is not None
+    ]
+    assert_same(
+        found,
+        [
+            {
+                "snapshot_id": one.id,
+                "outcome": one.load_outcome(),
+                "loaded_rows": len(one.typed_rows()),
+            }
+            for one in present
+        ],
+    )
+    assert_same(
+        stored(out, "csv_intake", "readings"), [row for one in present for row in one.typed_rows()]
+    )
 
 
 def test_snapshot_summaries_count_no_row_twice(small_tables, tmp_path, in_two_parts):
     write_table(tmp_path, "snapshots", input_rows(small_tables, "snapshots"))
     rows = input_rows(small_tables, "source_rows")
-    found = in_two_parts(stream_snapshot_quality, "source_rows", rows[:900:2], rows[1:900:2] + rows[900:], "summaries")
+    found = in_two_parts(
+        stream_snapshot_quality,
+        "source_rows",
+        rows[:900:2],
+        rows[1:900:2] + rows[900:],
+        "summaries",
+    )
     assert_same(found, run_sql(small_tables, plain_sql(stream_snapshot_quality)))
 
 
@@ -70,29 +93,62 @@ def test_late_and_repeated_requests_count_once_in_their_own_hour(tables, out, in
     rows, hours = input_rows(tables, "predict_requests"), {}
     judged = judge_all(rows)
     for key, time in {row["request_id"]: row["received_at"] for row in rows}.items():
-        hours.setdefault(time.replace(minute=0, second=0, microsecond=0), Counter())[judged[key].fate] += 1
-    expected = [{"hour_start": hour, "requests": fates.total(), **{f: fates[f] for f in FATES}} for hour, fates in hours.items()]
-    assert_same(in_two_parts(stream_request_outcomes, "predict_requests", *overlapping_parts(rows), "counted"), expected)
-    assert all(row.keys() == {"request_id", "received_at", "fate"} for row in stored(out, "request_outcomes", "counted"))
-
-
-def test_batch_and_stream_decide_alike_and_abstain_outside_the_envelope(spark, data_folder, tmp_path, out, in_two_parts):
+        hours.setdefault(
+            time.replace(minute=0, second=0, microsecond=0), Counter()
+        )[judged[key].fate] += 1
+    expected = [
+        {"hour_start": hour, "requests": fates.total(), **{f: fates[f] for f in FATES}}
+        for hour, fates in hours.items()
+    ]
+    assert_same(
+        in_two_parts(
+            stream_request_outcomes, "predict_requests", *overlapping_parts(rows), "counted"
+        ),
+        expected,
+    )
+    assert all(
+        row.keys() == {"request_id", "received_at", "fate"}
+        for row in stored(out, "request_outcomes", "counted")
+    )
+
+
+def test_batch_and_stream_decide_alike_and_abstain_outside_the_envelope(
+    spark, data_folder, tmp_path, out, in_two_parts
+):
     tables = str(data_folder / "sf0.01")
-    rows, decided = input_rows(tables, "predict_requests"), records(score_requests_batch(spark, tables, out))
+    rows, decided = (
+        input_rows(tables, "predict_requests"),
+        records(score_requests_batch(spark, tables, out)),
+    )
     judged = judge_all(rows)
-    outcomes = dict(zip(FATES, ("rejected", "outside_reference_envelope", "within_reference_envelope")))
-    expected = [{"request_id": key, "outcome": outcomes[one.fate], "outside_fields": list(one.outside)} for key, one in judged.items()]
+    outcomes = dict(
+        zip(FATES, ("rejected", "outside_reference_envelope", "within_reference_envelope"))
+    )
+    expected = [
+        {"request_id": key, "outcome": outcomes[one.fate], "outside_fields": list(one.outside)}
+        for key, one in judged.items()
+    ]
     assert_same(only(decided, "request_id", "outcome", "outside_fields"), expected)
     assert len({(row["run_id"], row["threshold"]) for row in decided}) == 1
     for row in decided:
         is_scored = judged[row["request_id"]].fate == "within_envelope"
         assert row["decision_applicable"] == is_scored == (row["risk_score"] is not None)
-        assert row["predicted_failure"] == (row["risk_score"] >= row["threshold"] if is_scored else None)
-    risks = np.array([(row["risk_score"], judged[row["request_id"]].value("torque_nm")) for row in decided if row["decision_applicable"]])
+        assert row["predicted_failure"] == (
+            row["risk_score"] >= row["threshold"] if is_scored else None
+        )
+    risks = np.array(
+        [
+            (row["risk_score"], judged[row["request_id"]].value("torque_nm"))
+            for row in decided
+            if row["decision_applicable"]
+        ]
+    )
     assert risks[:, 0].mean() < 0.3 and risks[risks[:, 1] > 65, 0].mean() > 0.5
 
     write_table(tmp_path, "training_rows", input_rows(tables, "training_rows"))
-    streamed = in_two_parts(score_requests_stream, "predict_requests", *overlapping_parts(rows), "decisions")
+    streamed = in_two_parts(
+        score_requests_stream, "predict_requests", *overlapping_parts(rows), "decisions"
+    )
     for name in ("rejected", "decisions"):
         in_batch = stored(out, "scoring", decided[0]["run_id"], name)
         assert_same(stored(out, "scoring_stream", name), in_batch)
@@ -101,22 +157,42 @@ def test_batch_and_stream_decide_alike_and_abstain_outside_the_envelope(spark, d
 
 
 def test_every_free_holdout_is_claimed_by_an_eligible_attempt(tables, tmp_path, in_two_parts):
-    ledger, rows, contenders = input_rows(tables, "holdout_ledger"), input_rows(tables, "evaluation_attempts"), {}
+    ledger, rows, contenders = (
+        input_rows(tables, "holdout_ledger"),
+        input_rows(tables, "evaluation_attempts"),
+        {},
+    )
     spent = {entry["holdout_sha256"] for entry in ledger}
     for row in rows:
         if row["gate_passed"] and row["confirmed"] and row["holdout_sha256"] not in spent:
             contenders.setdefault(row["holdout_sha256"], {})[row["attempt_id"]] = row["run_id"]
     write_table(tmp_path, "holdout_ledger", ledger)
-    for claim in in_two_parts(stream_ledger_claims, "evaluation_attempts", *overlapping_parts(rows), "claims"):
+    for claim in in_two_parts(
+        stream_ledger_claims, "evaluation_attempts", *overlapping_parts(rows), "claims"
+    ):
         runs = contenders.pop(claim["holdout_sha256"])
-        assert (claim["eligible_attempts"], claim["contending_runs"]) == (len(runs), len(set(runs.values())))
+        assert (claim["eligible_attempts"], claim["contending_runs"]) == (
+            len(runs),
+            len(set(runs.values())),
+        )
         assert runs[claim["attempt_id"]] == claim["run_id"]
     assert not contenders
 
 
 def test_an_earlier_attempt_that_arrives_late_does_not_take_the_claim(tmp_path, out, in_two_parts):
     write_table(tmp_path, "holdout_ledger", [])
-    first, late = [attempt(7, "h", "b", hours=50), attempt(5, "h", "a", hours=50)], [attempt(1, "h", "c")]
+    first, late = (
+        [attempt(7, "h", "b", hours=50), attempt(5, "h", "a", hours=50)],
+        [attempt(1, "h", "c")],
+    )
     (claim,) = in_two_parts(stream_ledger_claims, "evaluation_attempts", first, late, "attempts")
-    assert claim == {"holdout_sha256": "h", "eligible_attempts": 3, "contending_runs": 3, "attempt_id": 5, "run_id": "a"}
-    assert [row["access_status"] for row in stored(out, "ledger_claims", "claims")] == ["holdout_access_started"]
+    assert claim == {
+        "holdout_sha256": "h",
+        "eligible_attempts": 3,
+        "contending_runs": 3,
+        "attempt_id": 5,
+        "run_id": "a",
+    }
+    assert [row["access_status"] for row in stored(out, "ledger_claims", "claims")] == [
+        "holdout_access_started"
+    ]

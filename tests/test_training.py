@@ -8,35 +8,65 @@ import pytest
 from tests.awkward.readings import reading
 from tests.plain.learning import Logistic, ranking_metrics
 from tests.plain.runs import read_folder
-from tests.support import assert_same, file_states, input_rows, records, stored, usable_rows, write_table
+from tests.support import (
+    assert_same,
+    file_states,
+    input_rows,
+    records,
+    stored,
+    usable_rows,
+    write_table,
+)
 from wearwise.plans.evaluation.queries import evaluate_holdout_once
 from wearwise.plans.training import queries
 
 
 def test_train_job_publishes_a_run_that_passes_all_audits(spark, small_tables, tmp_path, out):
     training = input_rows(small_tables, "training_rows")
-    found = records(queries.train_and_select(spark, write_table(tmp_path / "once", "training_rows", training), out))
+    found = records(
+        queries.train_and_select(
+            spark, write_table(tmp_path / "once", "training_rows", training), out
+        )
+    )
     baseline, (winner,) = found[0], [row for row in found if row["selected"]]
-    assert (baseline["candidate"], baseline["mean_roc_auc"], baseline["threshold"]) == ("dummy", 0.5, None)
+    assert (
+        (baseline["candidate"], baseline["mean_roc_auc"], baseline["threshold"])
+        == ("dummy", 0.5, None)
+    )
     assert winner["mean_ap"] == max(row["mean_ap"] for row in found) >= 5 * baseline["mean_ap"]
     assert winner["mean_roc_auc"] >= 0.85
-    assert sum(winner[name] for name in ("tn", "fp", "fn", "tp")) == winner["row_count"] == len(usable_rows(small_tables))
+    assert (
+        sum(winner[name] for name in ("tn", "fp", "fn", "tp"))
+        == winner["row_count"]
+        == len(usable_rows(small_tables))
+    )
 
     run = read_folder(Path(out, "runs", winner["run_id"]))
-    for checks in (run.identity_checks(), run.cv_checks(), run.threshold_checks(), run.bundle_checks()):
+    for checks in (
+        run.identity_checks(),
+        run.cv_checks(),
+        run.threshold_checks(),
+        run.bundle_checks(),
+    ):
         assert all(checks.values()), checks
     assert not run.broken_links([])
 
     before = file_states(out)
     for part in range(3):
-        reordered = write_table(tmp_path / "again", "training_rows", training[part::3][::-1], f"part-{part}")
+        reordered = write_table(
+            tmp_path / "again", "training_rows", training[part::3][::-1], f"part-{part}"
+        )
     assert_same(queries.train_and_select(spark, reordered, out), found)
     assert file_states(out) == before
 
 
 def test_a_closed_gate_is_recorded_and_spends_no_holdout(spark, tmp_path, out):
     steady = reading(0, 1, random.Random(0))
-    folder = write_table(tmp_path, "training_rows", [steady | {"row_id": n, "machine_failure": n % 2} for n in range(40)])
+    folder = write_table(
+        tmp_path,
+        "training_rows",
+        [steady | {"row_id": n, "machine_failure": n % 2} for n in range(40)],
+    )
     assert evaluate_holdout_once(spark, folder, out).isEmpty()
     (run,) = map(read_folder, Path(out, "runs").iterdir())
     assert sorted(run.texts) == ["cv_results.json", "run_manifest.json", "selection_report.md"]
@@ -45,14 +75,28 @@ def test_a_closed_gate_is_recorded_and_spends_no_holdout(spark, tmp_path, out):
 
 
 def test_candidates_are_compared_on_the_stored_folds(spark, small_tables, out):
-    found = {(row["candidate"], row["fold"]): row for row in records(queries.cross_validate_candidates(spark, small_tables, out))}
+    found = {
+        (row["candidate"], row["fold"]): row
+        for row in records(queries.cross_validate_candidates(spark, small_tables, out))
+    }
     rows = [row for row in usable_rows(small_tables) if row["fold"] in range(5)]
     assert len(found) == 15
     for fold in range(5):
-        own, others = [row for row in rows if row["fold"] == fold], [row for row in rows if row["fold"] != fold]
-        labels, (baseline, logistic) = [row["machine_failure"] for row in own], (found["dummy", fold], found["logistic_regression", fold])
-        assert (baseline["average_precision"], baseline["roc_auc"], baseline["ap_gain"]) == pytest.approx((np.mean(labels), 0.5, 0))
-        assert (logistic["average_precision"], logistic["roc_auc"]) == pytest.approx(ranking_metrics(labels, Logistic(others).scores(own)))
+        own, others = (
+            [row for row in rows if row["fold"] == fold],
+            [row for row in rows if row["fold"] != fold],
+        )
+        labels, (baseline, logistic) = (
+            [row["machine_failure"] for row in own],
+            (found["dummy", fold], found["logistic_regression", fold]),
+        )
+        assert (
+            (baseline["average_precision"], baseline["roc_auc"], baseline["ap_gain"])
+            == pytest.approx((np.mean(labels), 0.5, 0))
+        )
+        assert (logistic["average_precision"], logistic["roc_auc"]) == pytest.approx(
+            ranking_metrics(labels, Logistic(others).scores(own))
+        )
 
     receipt = json.loads(Path(out, "cv_results.json").read_text())["candidates"]
     assert max(receipt, key=lambda name: receipt[name]["average_precision_mean"]) == "random_forest"
@@ -65,15 +109,28 @@ def test_candidates_are_compared_on_the_stored_folds(spark, small_tables, out):
 def test_a_fold_that_holds_all_failures_gets_no_logistic_metrics(spark, tmp_path):
     chance = random.Random(2)
     rows = [reading(n, 1, chance, fold=n % 3, machine_failure=int(n % 6 == 0)) for n in range(60)]
-    found = records(queries.cross_validate_candidates(spark, write_table(tmp_path, "training_rows", rows)))
+    found = records(
+        queries.cross_validate_candidates(spark, write_table(tmp_path, "training_rows", rows))
+    )
     assert len(found) == 9 and {row["row_count"] for row in found} == {20}
-    assert {(row["candidate"], row["fold"]) for row in found if row["roc_auc"] is not None} == {("dummy", 0), ("random_forest", 0)}
+    assert {(row["candidate"], row["fold"]) for row in found if row["roc_auc"] is not None} == {
+        ("dummy", 0),
+        ("random_forest", 0),
+    }
 
 
 def test_baseline_publishes_one_score_per_row(spark, small_tables, out):
-    per_fold = {row["fold"]: row["score"] for row in records(queries.prior_baseline_scores(spark, small_tables, out))}
+    per_fold = {
+        row["fold"]: row["score"]
+        for row in records(queries.prior_baseline_scores(spark, small_tables, out))
+    }
     due = [
-        {"row_id": row["row_id"], "fold": row["fold"], "machine_failure": row["machine_failure"], "score": per_fold[row["fold"]]}
+        {
+            "row_id": row["row_id"],
+            "fold": row["fold"],
+            "machine_failure": row["machine_failure"],
+            "score": per_fold[row["fold"]],
+        }
         for row in usable_rows(small_tables)
         if row["fold"] in per_fold
     ]

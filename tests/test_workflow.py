@@ -9,7 +9,15 @@ import pytest
 
 from tests.plain.requests import judge_all
 from tests.plain.runs import COMPLETE, STARTED, read_folder
-from tests.support import assert_same, file_states, input_rows, records, rewrite, usable_rows, write_table
+from tests.support import (
+    assert_same,
+    file_states,
+    input_rows,
+    records,
+    rewrite,
+    usable_rows,
+    write_table,
+)
 from wearwise import cli
 from wearwise.errors import HoldoutAccessError, IntegrityError
 from wearwise.plans.evaluation import job as evaluation
@@ -46,32 +54,44 @@ def statuses(workflow) -> list[str]:
 
 def evaluate_without_holdout(workflow) -> dict:
     training = usable_training(workflow.workspace.spark, workflow.tables)
-    return evaluation.evaluate(workflow.workspace, training, lambda: pytest.fail("The holdout was opened."), confirmed=True)
+    return evaluation.evaluate(
+        workflow.workspace, training, lambda: pytest.fail("The holdout was opened."), confirmed=True
+    )
 
 
 def stop(*_):
     raise KeyboardInterrupt
 
 
-def test_workflow_resumes_and_a_finished_one_changes_nothing(spark, small_tables, workflow, out, capsys):
+def test_workflow_resumes_and_a_finished_one_changes_nothing(
+    spark, small_tables, workflow, out, capsys
+):
     before = file_states(out)
     (result,) = records(source_to_decisions(spark, small_tables, out))
     assert before.items() <= file_states(out).items()
 
-    fates = Counter(request.fate for request in judge_all(input_rows(small_tables, "predict_requests")).values())
+    fates = Counter(
+        request.fate for request in judge_all(input_rows(small_tables, "predict_requests")).values()
+    )
     counted = [result[f"{fate}_requests"] for fate in ("rejected", "abstained", "scored")]
     assert counted == [fates["rejected"], fates["abstained"], fates["within_envelope"]]
     assert 0 < result["flagged_requests"] < result["scored_requests"]
     assert result["source_count"] == len(input_rows(small_tables, "source_rows"))
     assert result["training_count"] + result["holdout_count"] == result["kept_count"]
     assert result["roc_auc"] >= 0.75
-    assert read_folder(run_folder(workflow)).verdict(records(workflow.workspace.ledger_entries())) == "servable"
+    assert read_folder(run_folder(workflow)).verdict(
+        records(workflow.workspace.ledger_entries())
+    ) == "servable"
 
     before = file_states(out)
     assert cli.main(["workflow", "--tables", small_tables, "--out", out]) == 0
     reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [report["stage"] for report in reports] == ["split", "profile", "train", "evaluate", "score"]
-    assert result.items() <= {name: value for report in reports for name, value in report.items()}.items()
+    assert [
+        report["stage"] for report in reports
+    ] == ["split", "profile", "train", "evaluate", "score"]
+    assert result.items() <= {
+        name: value for report in reports for name, value in report.items()
+    }.items()
     assert file_states(out) == before
 
 
@@ -92,7 +112,11 @@ def test_a_stop_before_the_receipt_blocks_the_holdout(workflow, monkeypatch):
 def test_a_stop_after_the_receipt_is_finished_without_the_holdout(workflow, monkeypatch):
     append = Journal.append
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Journal, "append", lambda self, rows, number: stop() if number else append(self, rows, number))
+        patched.setattr(
+            Journal,
+            "append",
+            lambda self, rows, number: stop() if number else append(self, rows, number),
+        )
         workflow.evaluate()
     assert statuses(workflow) == [STARTED]
     assert evaluate_without_holdout(workflow) == read_folder(run_folder(workflow)).final
@@ -101,7 +125,12 @@ def test_a_stop_after_the_receipt_is_finished_without_the_holdout(workflow, monk
 
 def test_a_holdout_that_another_run_has_used_is_refused(spark, workflow):
     ledger, holdout = workflow.workspace.ledger, workflow.workspace.active_manifest()["holdout"]
-    ledger.append(small_table(spark, [{"holdout_sha256": holdout["sha256"], "run_id": "earlier"}], ledger.schema), 0)
+    ledger.append(
+        small_table(
+            spark, [{"holdout_sha256": holdout["sha256"], "run_id": "earlier"}], ledger.schema
+        ),
+        0,
+    )
     with pytest.raises(HoldoutAccessError, match="used by run earlier"):
         evaluate_without_holdout(workflow)
 
@@ -123,18 +152,29 @@ def test_an_altered_partition_stops_the_next_stage(workflow, out, partition, sta
     assert statuses(workflow) == []
 
 
-def test_a_changed_source_does_not_resume_the_old_split(spark, small_tables, workflow, tmp_path, out):
+def test_a_changed_source_does_not_resume_the_old_split(
+    spark, small_tables, workflow, tmp_path, out
+):
     changed = write_table(tmp_path, "source_rows", input_rows(small_tables, "source_rows")[1:])
     with pytest.raises(IntegrityError, match="other source rows"):
         source_to_decisions(spark, changed, out)
 
 
-def test_stored_holdout_is_evaluated_once_and_then_answered_from_the_receipt(spark, small_tables, tmp_path, out):
+def test_stored_holdout_is_evaluated_once_and_then_answered_from_the_receipt(
+    spark, small_tables, tmp_path, out
+):
     (result,) = records(evaluate_holdout_once(spark, small_tables, out))
     training = input_rows(small_tables, "training_rows")
     seen = {row["row_id"] for row in training}
-    labels = [row["machine_failure"] for row in usable_rows(small_tables, "holdout_rows") if row["row_id"] not in seen]
-    assert (result["row_count"], result["failures"], result["holdout_reads"]) == (len(labels), sum(labels), 1)
+    labels = [
+        row["machine_failure"]
+        for row in usable_rows(small_tables, "holdout_rows")
+        if row["row_id"] not in seen
+    ]
+    assert (
+        (result["row_count"], result["failures"], result["holdout_reads"])
+        == (len(labels), sum(labels), 1)
+    )
     assert result["tn"] + result["fp"] + result["fn"] + result["tp"] == len(labels)
     assert result["roc_auc"] >= 0.75 and result["average_precision"] >= 4 * result["prevalence"]
 

@@ -17,7 +17,20 @@ from wearwise.plans.split import queries as split
 from wearwise.plans.training import queries as training
 from wearwise.streaming import claims, requests, snapshots
 
-_MODULES = (intake, quality, split, profile, training, evaluation, serving, registry, workflow, snapshots, requests, claims)
+_MODULES = (
+    intake,
+    quality,
+    split,
+    profile,
+    training,
+    evaluation,
+    serving,
+    registry,
+    workflow,
+    snapshots,
+    requests,
+    claims,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -31,6 +44,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def plain_sql(job: Callable[..., DataFrame]) -> str | None:
-    """The DuckDB statement of a job's result, if a ``.sql`` file of its name lies beside its code."""
+    """The DuckDB statement of a job's result, if a ``.sql`` file of its name lies beside it."""
     statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text() if statement.exists() else None

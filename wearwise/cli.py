@@ -1,7 +1,7 @@
 """The command line: ``python -m wearwise --help``.
 
-Results go to standard output as JSON lines. The exit status is 0 on success, and 1 if a job refused to
-go on or a snapshot is invalid.
+Results go to standard output as JSON lines. The exit status is 0 on success, and 1 if a job refused
+to go on or a snapshot is invalid.
 """
 
 import argparse
@@ -35,7 +35,9 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _workflow(spark: SparkSession, options: argparse.Namespace) -> int:
-    workflow = Workflow(options.tables, Workspace(Location(spark, options.out)), options.spend_holdout)
+    workflow = Workflow(
+        options.tables, Workspace(Location(spark, options.out)), options.spend_holdout
+    )
     for stage, figures in workflow.run([options.stage] if options.stage else STAGES):
         _emit({"stage": stage, **figures})
     return 0
@@ -43,9 +45,17 @@ def _workflow(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.name]
-    offered = {"out": options.out, "confirmed": options.spend_holdout, "pace": Pace(interval=options.every)}
+    offered = {
+        "out": options.out,
+        "confirmed": options.spend_holdout,
+        "pace": Pace(interval=options.every),
+    }
     accepted = inspect.signature(job).parameters
-    result = job(spark, options.tables, **{name: value for name, value in offered.items() if name in accepted})
+    result = job(
+        spark,
+        options.tables,
+        **{name: value for name, value in offered.items() if name in accepted},
+    )
     if options.save:
         with Location(spark, options.save).publishing() as draft:
             result.write.parquet(draft.path)
@@ -66,9 +76,13 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         added.add_argument("--tables", required=True, help="folder of the input tables")
-        added.add_argument("--out", required=name != "run", help="folder to publish in and resume from")
+        added.add_argument(
+            "--out", required=name != "run", help="folder to publish in and resume from"
+        )
         if name != "validate":
-            added.add_argument("--spend-holdout", action="store_true", help="allow the one final evaluation")
+            added.add_argument(
+                "--spend-holdout", action="store_true", help="allow the one final evaluation"
+            )
         return added
 
     command("validate", _validate, "check the delivered snapshots; fail if any is invalid")
@@ -77,8 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job or report")
     run.add_argument("name", choices=JOBS, metavar="NAME", help="see the command 'list'")
     run.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
-    run.add_argument("--show", metavar="N", type=int, default=20, help="rows to print without --save")
-    run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, e.g. '1 minute'")
+    run.add_argument(
+        "--show", metavar="N", type=int, default=20, help="rows to print without --save"
+    )
+    run.add_argument(
+        "--every", metavar="INTERVAL", help="keep a streaming job running, e.g. '1 minute'"
+    )
     return parser
 
 

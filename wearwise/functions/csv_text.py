@@ -50,7 +50,8 @@ def cells(record: str) -> str:
         f"""regexp_extract(cell, r'(?s)"({_QUOTED_TEXT})"?+(.*+)', {group})""" for group in (1, 2)
     )
     unquoted = f"""if(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
-    return f"""if(contains({record}, '"'), transform({raw}, cell -> {unquoted}), split({record}, ','))"""
+    has_quotes = f"""contains({record}, '"')"""
+    return f"if({has_quotes}, transform({raw}, cell -> {unquoted}), split({record}, ','))"
 
 
 def present_cell(row_cells: str, position: int) -> str:

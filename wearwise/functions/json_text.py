@@ -34,7 +34,9 @@ def read_strictly(text: str, build_object: Callable[[list], dict] | None = None)
 def _layout(value: Any, margin: str) -> str:
     inner = margin + "  "
     if isinstance(value, Mapping) and value:
-        lines = [f"{inner}{_layout(key, inner)}: {_layout(value[key], inner)}" for key in sorted(value)]
+        lines = [
+            f"{inner}{_layout(key, inner)}: {_layout(value[key], inner)}" for key in sorted(value)
+        ]
         return "{\n" + ",\n".join(lines) + f"\n{margin}}}"
     if isinstance(value, list | tuple) and value:
         return "[\n" + ",\n".join(inner + _layout(item, inner) for item in value) + f"\n{margin}]"
@@ -44,7 +46,7 @@ def _layout(value: Any, margin: str) -> str:
 
 
 def canonical_json(value: Any) -> str:
-    """The one spelling of a value that gets hashed: sorted keys, two-space indents, final newline."""
+    """The spelling of a value that gets hashed: sorted keys, two-space indents, final newline."""
     return _layout(value, "") + "\n"
 
 

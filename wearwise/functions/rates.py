@@ -36,7 +36,10 @@ def wilson_bounds(
             f"ELSE ({k} + {z2} / 2 {sign} {reach}) / ({n} + {z2}) END"
         )
 
-    return {"wilson_low": bound("-", f"{k} = 0", "0D"), "wilson_high": bound("+", f"{k} = {n}", "1D")}
+    return {
+        "wilson_low": bound("-", f"{k} = 0", "0D"),
+        "wilson_high": bound("+", f"{k} = {n}", "1D"),
+    }
 
 
 def is_probability(value: str) -> str:

@@ -57,7 +57,7 @@ def _split(body: str, keys: Sequence[str]) -> dict[str, Any]:
 
 
 def _flat_literals(body: str, keys: Sequence[str]) -> str:
-    """SQL for the literal of each key in a flat object of that many members; '' where there is none."""
+    """SQL for each key's literal in a flat object of that many members; '' where there is none."""
     member = "|".join(f'{key}"{_SPACE}:{_SPACE}({_SCALAR})' for key in keys)
     members = rf'(?:(?:\A{_SPACE}\{{|(?!\A),){_SPACE}"(?:{member}){_SPACE}){{{len(keys)}}}'
     pattern = rf"\A(?:{members}\}}{_SPACE}\z|(?s:.*+))"
@@ -68,9 +68,9 @@ def _flat_literals(body: str, keys: Sequence[str]) -> str:
 def with_literals(rows: DataFrame, body: str, keys: Sequence[str], max_bytes: int) -> DataFrame:
     """Add three columns that describe the JSON in the column ``body``.
 
-    ``fault`` is 'too_large', 'malformed', 'duplicate_key' or, for JSON that is no object, 'invalid'.
-    Where it is null, ``literals`` has the JSON text of each of ``keys``, null for an absent one, and
-    ``extra_keys`` has all other keys.
+    ``fault`` is 'too_large', 'malformed', 'duplicate_key' or, for JSON that is no object,
+    'invalid'. Where it is null, ``literals`` has the JSON text of each of ``keys``, null for an
+    absent one, and ``extra_keys`` has all other keys.
     """
 
     @F.arrow_udf(_SPLIT_DDL)

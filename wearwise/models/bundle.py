@@ -1,6 +1,7 @@
 """A fitted model stored with its identity, and loading it back only if all of that still holds.
 
-A bundle is two small JSON texts: the model, and a manifest with its hash. Loading runs no stored code.
+A bundle is two small JSON texts: the model, and a manifest with its hash. Loading runs no stored
+code.
 """
 
 import json
@@ -36,7 +37,11 @@ CONFIGURATION = {
     "cv": {"folds": protocol.FOLDS, "seed": protocol.SEED, "metric": "average_precision"},
     "candidates": {
         protocol.BASELINE: {"score": "share of failures"},
-        protocol.LOGISTIC: {"l2_penalty": 1.0, "classes": "balanced", "max_iterations": logistic.MAX_ITERATIONS},
+        protocol.LOGISTIC: {
+            "l2_penalty": 1.0,
+            "classes": "balanced",
+            "max_iterations": logistic.MAX_ITERATIONS,
+        },
         protocol.FOREST: {
             "trees": forest.TREES,
             "impurity": "gini",
@@ -64,7 +69,10 @@ class ScoringModel(NamedTuple):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_no_failure`` and ``p_failure``. Invalid probabilities fail the job."""
         problem = probability_problem("1 - risk", "risk")
-        checked = f"if({problem} IS NULL, risk, raise_error('Invalid class probabilities: ' || {problem}))"
+        checked = (
+            f"if({problem} IS NULL, risk, raise_error('Invalid class probabilities: ' "
+            f"|| {problem}))"
+        )
         return (
             rows.withColumn("risk", self.model.risk())
             .select(*rows.columns, *named(p_failure=checked))
@@ -88,7 +96,9 @@ def versions(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def run_identity(spark: SparkSession, training_sha256: str, fold_plan_sha256: str | None) -> dict[str, Any]:
+def run_identity(
+    spark: SparkSession, training_sha256: str, fold_plan_sha256: str | None
+) -> dict[str, Any]:
     """What determines a run: its data, its folds, the configuration and the software."""
     return {
         "configuration_sha256": text_sha256(canonical_json(CONFIGURATION)),
@@ -105,7 +115,12 @@ def run_id_of(identity: Mapping[str, Any]) -> str:
 
 def bundle_files(model: Model, identity: Mapping[str, Any], threshold: float) -> dict[str, str]:
     """The text of each file of a bundle, by name."""
-    content = {"kind": model.kind, "classes": CLASSES, "features": FEATURES, "parameters": model.parameters()}
+    content = {
+        "kind": model.kind,
+        "classes": CLASSES,
+        "features": FEATURES,
+        "parameters": model.parameters(),
+    }
     model_text = json.dumps(content, separators=(",", ":"), allow_nan=False)
     manifest = {
         **identity,
@@ -120,13 +135,17 @@ def bundle_files(model: Model, identity: Mapping[str, Any], threshold: float) ->
 
 
 def load_bundle(folder: Location, run_id: str | None = None) -> ScoringModel:
-    """The stored model, if its hash, identity, kind, classes and feature order are all as stated."""
-    manifest, model_text = (folder / ARTIFACT_MANIFEST.name).read_json(), (folder / MODEL.name).read_text()
+    """The stored model, if its hash, identity, kind, classes and feature order are as stated."""
+    manifest, model_text = (
+        (folder / ARTIFACT_MANIFEST.name).read_json(),
+        (folder / MODEL.name).read_text(),
+    )
     try:
         stored = json.loads(model_text)
         checks = {
             "hash": text_sha256(model_text) == manifest["model_sha256"],
-            "identity": run_id_of(manifest) == manifest["run_id"] and run_id in (None, manifest["run_id"]),
+            "identity": run_id_of(manifest) == manifest["run_id"]
+            and run_id in (None, manifest["run_id"]),
             "model kind": stored["kind"] == manifest["selected_model"],
             "classes": stored["classes"] == CLASSES,
             "feature order": stored["features"] == list(FEATURES),

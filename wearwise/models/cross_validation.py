@@ -30,7 +30,7 @@ class CrossValidation(NamedTuple):
     has_unscored_folds: bool
 
     def compare(self) -> DataFrame:
-        """``fold_metrics`` of all candidates, with null metrics for a fold that one cannot score."""
+        """``fold_metrics`` of all candidates; null for a fold that one of them cannot score."""
         stacked = self.scores.unpivot(["fold", LABEL], list(CANDIDATES), "candidate", "score")
         per_fold = metrics.fold_metrics(stacked.where("score IS NOT NULL"))
         if not self.has_unscored_folds:
@@ -47,12 +47,23 @@ def _baseline_risk(encodings: Mapping[int, Encoding]) -> Column:
     return F.expr(f"double({literal(shares)}[fold])")
 
 
-def _require_one_score_each(rows: DataFrame, scores: DataFrame, scored_folds: Mapping[str, list[int]]) -> None:
-    is_valid = all_of(*(f"{is_probability(name)} OR NOT {is_in('fold', folds)}" for name, folds in scored_folds.items()))
+def _require_one_score_each(
+    rows: DataFrame, scores: DataFrame, scored_folds: Mapping[str, list[int]]
+) -> None:
+    is_valid = all_of(
+        *(
+            f"{is_probability(name)} OR NOT {is_in('fold', folds)}"
+            for name, folds in scored_folds.items()
+        )
+    )
     digest = fingerprint(["row_id"])
-    expected, found = rows.selectExpr(digest).union(scores.where(is_valid).selectExpr(digest)).collect()
+    expected, found = (
+        rows.selectExpr(digest).union(scores.where(is_valid).selectExpr(digest)).collect()
+    )
     if expected != found:
-        raise IntegrityError("Cross-validation did not give every row exactly one score from 0 to 1.")
+        raise IntegrityError(
+            "Cross-validation did not give every row exactly one score from 0 to 1."
+        )
 
 
 def cross_validate(
@@ -72,12 +83,18 @@ def cross_validate(
     scored_folds = {name: list(models) for name, models in fitted.items()}
     if BASELINE in candidates:
         risks[BASELINE] = _baseline_risk(encodings)
-        scored_folds[BASELINE] = [fold for fold, encoding in encodings.items() if encoding.row_count]
-    scores = materialize(rows.select("row_id", "fold", LABEL, *(risks[name].alias(name) for name in candidates)))
+        scored_folds[BASELINE] = [
+            fold for fold, encoding in encodings.items() if encoding.row_count
+        ]
+    scores = materialize(
+        rows.select("row_id", "fold", LABEL, *(risks[name].alias(name) for name in candidates))
+    )
     _require_one_score_each(rows, scores, scored_folds)
     return CrossValidation(
         scores,
-        final_models={name: models[NO_FOLD] for name, models in fitted.items() if NO_FOLD in models},
+        final_models={
+            name: models[NO_FOLD] for name, models in fitted.items() if NO_FOLD in models
+        },
         has_unscored_folds=any(set(range(FOLDS)) - set(folds) for folds in scored_folds.values()),
     )
 
@@ -85,4 +102,8 @@ def cross_validate(
 def fit_on_all(rows: DataFrame, candidate: str) -> Model | None:
     """One model of all rows; None for a logistic model if a class is absent."""
     unfolded = rows.withColumn("fold", F.lit(0))
-    return _LEARNERS[candidate].fit_without_folds(unfolded, fit_encodings(unfolded, [NO_FOLD])).get(NO_FOLD)
+    return (
+        _LEARNERS[candidate]
+        .fit_without_folds(unfolded, fit_encodings(unfolded, [NO_FOLD]))
+        .get(NO_FOLD)
+    )

@@ -1,4 +1,4 @@
-"""Model inputs: one indicator per product type, standardized measures and balanced class weights."""
+"""Model inputs: an indicator per product type, standardized measures and balanced class weights."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -29,7 +29,9 @@ class Encoding(NamedTuple):
 
         The last digits depend on the order in which partial sums met, and are dropped.
         """
-        means, scales = ([float(f"{value:.13g}") for value in statistics[key]] for key in ("means", "scales"))
+        means, scales = (
+            [float(f"{value:.13g}") for value in statistics[key]] for key in ("means", "scales")
+        )
         return cls(means, scales, statistics.non_failures, statistics.failures)
 
     @property
@@ -43,13 +45,16 @@ class Encoding(NamedTuple):
     @property
     def class_weights(self) -> list[float]:
         """The weights, by label, with which both classes count equally."""
-        return [self.row_count / (2 * size) if size else 1.0 for size in (self.non_failures, self.failures)]
+        return [
+            self.row_count / (2 * size) if size else 1.0
+            for size in (self.non_failures, self.failures)
+        ]
 
     def inputs(self) -> dict[str, str]:
         """SQL for each model input. A row of an unknown type fails the job."""
+        checked_type = f"if({KNOWN_TYPE}, {TYPE}, {UNKNOWN_TYPE_ERROR})"
         indicators = {
-            f"type_{kind.lower()}": f"if({KNOWN_TYPE}, double({TYPE} = {literal(kind)}), {UNKNOWN_TYPE_ERROR})"
-            for kind in TYPES
+            f"type_{kind.lower()}": f"double({checked_type} = {literal(kind)})" for kind in TYPES
         }
         standardized = {
             f"{measure.short_name}_z": f"(({measure.name} - {literal(mean)}) / {literal(scale)})"
@@ -69,7 +74,11 @@ def fitted_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     MLlib's ``StandardScaler`` would use the sample deviation, and fit one group per job.
     """
     means = ", ".join(f"coalesce(avg({name}), 0D)" for name in MEASURE_NAMES)
-    scales = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in MEASURE_NAMES)
+    scales = (
+        ", ".join(
+            f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in MEASURE_NAMES
+        )
+    )
     return rows.groupBy(*by).agg(
         *named(
             means=f"array({means})",
@@ -81,21 +90,27 @@ def fitted_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _statistics_without(rows: DataFrame, left_out: Sequence[int]) -> DataFrame:
-    """``fitted_statistics`` of the rows outside each fold. The copies are summed before the shuffle."""
-    copies = rows.selectExpr("*", f"explode({literal(left_out)}) AS left_out").where("fold != left_out")
+    """``fitted_statistics`` of the rows outside each fold. Copies are summed before the shuffle."""
+    copies = (
+        rows.selectExpr("*", f"explode({literal(left_out)}) AS left_out").where("fold != left_out")
+    )
     return fitted_statistics(copies, ["left_out"])
 
 
 def fit_encodings(rows: DataFrame, left_out: Sequence[int]) -> dict[int, Encoding]:
     """For each fold, the encoding fitted on all other folds, in one scan."""
     unfitted = Encoding([0.0] * len(MEASURES), [1.0] * len(MEASURES), 0, 0)
-    fitted = {row.left_out: Encoding.of(row) for row in _statistics_without(rows, left_out).collect()}
+    fitted = {
+        row.left_out: Encoding.of(row) for row in _statistics_without(rows, left_out).collect()
+    }
     return {fold: fitted.get(fold, unfitted) for fold in left_out}
 
 
 def fold_statistics(rows: DataFrame) -> DataFrame:
     """Per fold and measure, the scaling and class weights that the other folds give."""
-    folds = small_table(rows.sparkSession, [{"left_out": fold} for fold in range(FOLDS)], "left_out int")
+    folds = small_table(
+        rows.sparkSession, [{"left_out": fold} for fold in range(FOLDS)], "left_out int"
+    )
     per_measure = (
         record(
             feature=literal(name),

@@ -1,9 +1,9 @@
 """Balanced, L2-regularized logistic regression, for many models in the same passes.
 
 The objective is half the squared coefficients, the constant's included, plus the class-weighted log
-loss. With nine coefficients, Newton's method needs only a few passes over the rows. In each pass the
-tasks add up loss, gradient and curvature of their rows for every model, and Spark sums those per
-model. MLlib would take a job per iteration and model, which rules out thousands of snapshots.
+loss. With nine coefficients, Newton's method needs only a few passes over the rows. In each pass
+the tasks add up loss, gradient and curvature of their rows for every model, and Spark sums those
+per model. MLlib would take a job per iteration and model, which rules out thousands of snapshots.
 """
 
 import math
@@ -31,7 +31,10 @@ MAX_ITERATIONS = 1000
 _RELATIVE_GAP = 1e-12
 _MODELS_PER_PASS = 1000
 _BLOCK_ROWS = 50_000
-_PER_SNAPSHOT = "snapshot_id bigint, row_count bigint, failures bigint, coefficients array<double>, objective double"
+_PER_SNAPSHOT = (
+    "snapshot_id bigint, row_count bigint, failures bigint, coefficients "
+    "array<double>, objective double"
+)
 
 
 def _risk(raw_weights: Iterable[str]) -> Column:
@@ -54,7 +57,7 @@ class LogisticModel:
     objective: float | None = None
 
     def raw_weights(self) -> list[float]:
-        """The log-odds of each type with all measures at zero, and then the slope of each measure."""
+        """The log-odds of each type with all measures at zero, then the slope of each measure."""
         types, scaled, (constant,) = np.split(np.array(self.coefficients), [len(TYPES), -1])
         slopes = scaled / self.encoding.scales
         return [*(types + constant - math.fsum(slopes * self.encoding.means)), *slopes]
@@ -78,7 +81,7 @@ def _parts(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
 
 
 class _Search:
-    """Newton's method with step halving. It is told the sums at ``trial`` and picks the next one."""
+    """Newton's method with step halving. It is told the sums at ``trial`` and picks the next."""
 
     def __init__(self, total_weight: float, start: np.ndarray | None = None) -> None:
         # With all coefficients zero every row has the loss ln 2, so a bad start is known as one.
@@ -131,7 +134,7 @@ class _Problem(NamedTuple):
         return cls(np.stack(design), labels, np.take(encoding.class_weights, labels))
 
     def sums(self, at: np.ndarray) -> np.ndarray:
-        """The weighted log loss at some coefficients, its gradient and its Hessian, as one vector."""
+        """The weighted log loss at some coefficients, its gradient and Hessian, as one vector."""
         design, labels, weights = self
         log_odds = at @ design
         softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
@@ -203,19 +206,28 @@ def _fit_together(
     numeric: DataFrame, encodings: Mapping[int, Encoding], learns_from: np.ufunc
 ) -> dict[int, LogisticModel]:
     """Fit the model of each key on the rows for which ``learns_from(part, key)`` is true."""
-    unstarted = {key: (fitted, None) for key, fitted in encodings.items() if fitted.has_both_classes}
+    unstarted = {
+        key: (fitted, None) for key, fitted in encodings.items() if fitted.has_both_classes
+    }
     searches = {}
     for key, sums in _one_pass(numeric, unstarted, learns_from).items():
         _, gradient, hessian = _parts(sums)
         start = -np.linalg.solve(hessian + np.eye(len(TERMS)), gradient)
         searches[key] = _Search(encodings[key].row_count, start)
-    while trials := {key: (encodings[key], s.trial) for key, s in searches.items() if not s.is_done}:
+    while trials := {
+        key: (encodings[key], s.trial) for key, s in searches.items() if not s.is_done
+    }:
         for key, sums in _one_pass(numeric, trials, learns_from).items():
             searches[key].advance(sums)
-    return {key: LogisticModel(encodings[key], s.coefficients, s.objective) for key, s in searches.items()}
+    return {
+        key: LogisticModel(encodings[key], s.coefficients, s.objective)
+        for key, s in searches.items()
+    }
 
 
-def fit_without_folds(rows: DataFrame, encodings: Mapping[int, Encoding]) -> dict[int, LogisticModel]:
+def fit_without_folds(
+    rows: DataFrame, encodings: Mapping[int, Encoding]
+) -> dict[int, LogisticModel]:
     """For each fold of ``fit_encodings`` whose other folds have both classes, their model."""
     return _fit_together(_numeric(rows, "fold"), encodings, np.not_equal)
 
@@ -265,7 +277,9 @@ def fit_per_snapshot(rows: DataFrame) -> DataFrame:
     if large is None:
         return fitted
     numeric = materialize(_numeric(large, "snapshot_id"))
-    statistics = fitted_statistics(numeric, ["part"]).where(f"least(failures, non_failures) >= {FOLDS}")
+    statistics = fitted_statistics(numeric, ["part"]).where(
+        f"least(failures, non_failures) >= {FOLDS}"
+    )
     for some in batched(statistics.toLocalIterator(), _MODELS_PER_PASS):
         encodings = {row.part: Encoding.of(row) for row in some}
         models = _fit_together(numeric.where(is_in("part", encodings)), encodings, np.equal)

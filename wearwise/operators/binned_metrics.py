@@ -32,7 +32,10 @@ def _binned_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         ELSE least({_LOG_ODDS_LIMIT}, greatest(-{_LOG_ODDS_LIMIT}, ln(score / (1 - score)))) END"""
     group = f"PARTITION BY {', '.join(by)}"
     figures = named(
-        **metrics.CLASS_COUNTS, threshold="min(score)", blurred="min(score) < max(score)", salts=salts_in_use()
+        **metrics.CLASS_COUNTS,
+        threshold="min(score)",
+        blurred="min(score) < max(score)",
+        salts=salts_in_use(),
     )
     return (
         scores.groupBy(*by, *named(bin=f"floor(({log_odds}) * {_BINS_PER_UNIT})"))
@@ -69,9 +72,14 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     best, worst = "tp / (tp + fp - good)", "(tp - bad + 1) / (tp - bad + 1 + fp)"
 
     def mean_over_failures(value: str, where: str = "true") -> str:
-        return f"if(sum(good) > 0, try_divide(sum(if(bad > 0 AND {where}, bad * ({value}), 0)), sum(bad)), NULL)"
+        return (
+            f"if(sum(good) > 0, try_divide(sum(if(bad > 0 AND {where}, bad * "
+            f"({value}), 0)), sum(bad)), NULL)"
+        )
 
-    ap_error = mean_over_failures(f"greatest({best} - {precision}, {precision} - {worst})", "blurred")
+    ap_error = mean_over_failures(
+        f"greatest({best} - {precision}, {precision} - {worst})", "blurred"
+    )
     auc_error = mean_over_failures("try_divide(good / 2, all_good)", "blurred")
     within = f"{ap_error} < {literal(AP_TOLERANCE)} AND {auc_error} < {literal(AUC_TOLERANCE)}"
     figures = named(
@@ -83,11 +91,13 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         salts="bit_or(salts)",
     )
     estimates = _binned_curve(scores, by).groupBy(*by).agg(*figures)
-    return _exact_where_unproven(estimates, scores, by, lambda curve: metrics.ranking_metrics(curve, by))
+    return _exact_where_unproven(
+        estimates, scores, by, lambda curve: metrics.ranking_metrics(curve, by)
+    )
 
 
 def best_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A threshold per group, with its exact counts, whose F1 is within ``F1_TOLERANCE`` of the best."""
+    """A threshold per group, with exact counts, whose F1 is within ``F1_TOLERANCE`` of the best."""
     f1 = "2 * tp / (tp + fp + all_bad)"
     f1_at_best = "2 * tp / (tp + fp - if(blurred, good, 0) + all_bad)"
     figures = named(

@@ -42,7 +42,9 @@ def ranks_within(rows: DataFrame, by: str) -> DataFrame:
     ranks = small.selectExpr(by, *map(windowed, MEASURE_NAMES))
     if large is None:
         return ranks
-    return ranks.union(with_average_ranks(large, value_counts(large, [by]), [by]).select(*ranks.columns))
+    return ranks.union(
+        with_average_ranks(large, value_counts(large, [by]), [by]).select(*ranks.columns)
+    )
 
 
 def _rho_column(first: str, second: str) -> str:

@@ -45,18 +45,23 @@ def check_headers(files: DataFrame, contract: TableContract) -> DataFrame:
 def read_files(files: DataFrame, contract: TableContract, trusted: str = "true") -> DataFrame:
     """Replace ``file_bytes`` by ``csv_fault`` and ``records``, the cells of each data record.
 
-    The fault is 'unreadable', 'columns' or null. ``records`` is null for a file with a fault. A file
-    for which ``trusted`` is not true is not opened, and counts as unreadable.
+    The fault is 'unreadable', 'columns' or null. ``records`` is null for a file with a fault. A
+    file for which ``trusted`` is not true is not opened, and counts as unreadable.
     """
     kept = [column for column in files.columns if column != "file_bytes"]
-    text = f"if(({trusted}) AND is_valid_utf8(string(file_bytes)), {csv_text.decoded('file_bytes')}, NULL)"
+    text = (
+        f"if(({trusted}) AND is_valid_utf8(string(file_bytes)), "
+        f"{csv_text.decoded('file_bytes')}, NULL)"
+    )
     lines = computed_once(files, lines=csv_text.records(text))
     grid = computed_once(lines, grid=f"transform(lines, line -> {csv_text.cells('line')})")
     is_readable = all_of(
         csv_text.closes_quotes("try_element_at(lines, -1)"),
         "forall(grid, cells -> size(cells) <= size(get(grid, 0)))",
     )
-    fault = first_label({"unreadable": f"NOT {is_readable}", "columns": f"get(grid, 0) != {_headers(contract)}"})
+    fault = first_label(
+        {"unreadable": f"NOT {is_readable}", "columns": f"get(grid, 0) != {_headers(contract)}"}
+    )
     return computed_once(grid, csv_fault=fault).selectExpr(
         *kept, "csv_fault", "if(csv_fault IS NULL, slice(grid, 2, size(grid)), NULL) AS records"
     )
@@ -69,7 +74,9 @@ def text_records(
 
     With ``every_file``, a file without records gets one row whose ``record_number`` is null.
     """
-    cells = {c.name: csv_text.present_cell("cells", place) for place, c in enumerate(contract.fields)}
+    cells = {
+        c.name: csv_text.present_cell("cells", place) for place, c in enumerate(contract.fields)
+    }
     explode = "posexplode_outer" if every_file else "posexplode"
     numbered = read.selectExpr(*keys, f"{explode}(records) AS (place, cells)")
     return numbered.select(*keys, *named(record_number="place + 1L", **cells))
@@ -86,7 +93,12 @@ def typed_records(read: DataFrame, keys: Sequence[str], contract: TableContract)
     return (
         text_records(read, keys, contract)
         .select(*keys, "record_number", *named(**typed_values(contract), filled_as_text=filled))
-        .selectExpr(*keys, "record_number", *contract.columns, f"filled_as_text - {filled} AS unparsed_cells")
+        .selectExpr(
+            *keys,
+            "record_number",
+            *contract.columns,
+            f"filled_as_text - {filled} AS unparsed_cells",
+        )
     )
 
 

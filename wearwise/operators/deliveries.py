@@ -31,7 +31,9 @@ DELIVERED = "load_stage = 'delivered'"
 PIN_KINDS = ("archive", "csv")
 
 _NUMERIC = [column for column in SOURCE_CONTRACT.fields if column.sql_type != "string"]
-_UTC_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?Z"
+_UTC_TIME = (
+    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?Z"
+)
 
 
 def matches_pin(content: str, kind: str) -> str:
@@ -39,7 +41,9 @@ def matches_pin(content: str, kind: str) -> str:
     return all_of(f"length({content}) = {kind}_size_bytes", f"sha2({content}, 256) = {kind}_sha256")
 
 
-def with_pinned_file(catalog: DataFrame, files: DataFrame, kind: str, how: str = "inner") -> DataFrame:
+def with_pinned_file(
+    catalog: DataFrame, files: DataFrame, kind: str, how: str = "inner"
+) -> DataFrame:
     """Add ``file_bytes`` of each entry's pinned file, and whether they are ``as_pinned``."""
     candidates = files.selectExpr("snapshot_id", f"file_name AS {kind}_filename", "file_bytes")
     if how != "inner":
@@ -52,10 +56,17 @@ def with_pinned_file(catalog: DataFrame, files: DataFrame, kind: str, how: str =
 def integrity_faults(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """The pinned files that are missing or altered, and the stored files that nothing pins."""
     pins = (
-        record(pin_kind=literal(k), file_name=f"{k}_filename", size=f"{k}_size_bytes", sha256=f"{k}_sha256")
+        record(
+            pin_kind=literal(k),
+            file_name=f"{k}_filename",
+            size=f"{k}_size_bytes",
+            sha256=f"{k}_sha256",
+        )
         for k in PIN_KINDS
     )
-    actual = named(actual_size_bytes="bigint(length(file_bytes))", actual_sha256="sha2(file_bytes, 256)")
+    actual = named(
+        actual_size_bytes="bigint(length(file_bytes))", actual_sha256="sha2(file_bytes, 256)"
+    )
     problem = first_label(
         {
             "missing": "actual_sha256 IS NULL",
@@ -69,7 +80,12 @@ def integrity_faults(catalog: DataFrame, files: DataFrame) -> DataFrame:
         catalog.where(DELIVERED)
         .select("snapshot_id", fan_out(pins))
         .join(files.select(*place, *actual), place, "full")
-        .select(*place, *named(pin_kind="coalesce(pin_kind, 'none')", problem=problem), "actual_size_bytes", "actual_sha256")
+        .select(
+            *place,
+            *named(pin_kind="coalesce(pin_kind, 'none')", problem=problem),
+            "actual_size_bytes",
+            "actual_sha256",
+        )
         .where("problem IS NOT NULL")
     )
 
@@ -80,10 +96,17 @@ def provenance_record(retrieved_at: str) -> str:
         schema_version=str(SCHEMA_VERSION),
         retrieved_at_utc=retrieved_at,
         dataset=record(
-            name="dataset_name", source_url="source_url", doi="doi", license=record(name="license_name")
+            name="dataset_name",
+            source_url="source_url",
+            doi="doi",
+            license=record(name="license_name"),
         ),
         **{
-            kind: record(filename=f"{kind}_filename", size_bytes=f"{kind}_size_bytes", sha256=f"{kind}_sha256")
+            kind: record(
+                filename=f"{kind}_filename",
+                size_bytes=f"{kind}_size_bytes",
+                sha256=f"{kind}_sha256",
+            )
             for kind in PIN_KINDS
         },
     )
@@ -97,9 +120,12 @@ def provenance_outcomes(entries: DataFrame, files: DataFrame) -> DataFrame:
     )
     stated = Member("document")
     records = with_document(texts, "text", "document").select(
-        "snapshot_id", *named(found="true", stated=stated.json, retrieved_at=stated["retrieved_at_utc"].string)
+        "snapshot_id",
+        *named(found="true", stated=stated.json, retrieved_at=stated["retrieved_at_utc"].string),
+    )
+    is_dated = all_of(
+        matches("retrieved_at", _UTC_TIME), "try_cast(left(retrieved_at, 10) AS date) IS NOT NULL"
     )
-    is_dated = all_of(matches("retrieved_at", _UTC_TIME), "try_cast(left(retrieved_at, 10) AS date) IS NOT NULL")
     faults = {
         "missing": "found IS NULL",
         "malformed": "stated IS NULL",
@@ -133,15 +159,23 @@ def extract_archives(entries: DataFrame, files: DataFrame) -> DataFrame:
         with_pinned_file(entries, files, "archive", "left")
         .withColumn("member", member)
         .select("*", *named(outcome=outcome))
-        .selectExpr(*entries.columns, "outcome", "if(outcome = 'extracted', member.content, NULL) AS csv_bytes")
+        .selectExpr(
+            *entries.columns,
+            "outcome",
+            "if(outcome = 'extracted', member.content, NULL) AS csv_bytes",
+        )
     )
 
 
 def read_pinned_csvs(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Per pinned CSV that is present: ``outcome`` and, if it is 'loaded', its ``records``."""
-    pinned = with_pinned_file(catalog, files, "csv").select("snapshot_id", "as_pinned", "file_bytes")
+    pinned = with_pinned_file(catalog, files, "csv").select(
+        "snapshot_id", "as_pinned", "file_bytes"
+    )
     return csv_files.read_files(pinned, SOURCE_CONTRACT, trusted="as_pinned").selectExpr(
-        "snapshot_id", "if(as_pinned, coalesce(csv_fault, 'loaded'), 'mismatch') AS outcome", "records"
+        "snapshot_id",
+        "if(as_pinned, coalesce(csv_fault, 'loaded'), 'mismatch') AS outcome",
+        "records",
     )
 
 
@@ -184,7 +218,7 @@ class Validated(NamedTuple):
     records: DataFrame
 
     def source_rows(self, loaded: DataFrame) -> DataFrame:
-        """The records of the valid snapshots that ``loaded`` lacks, with row ids that follow its own.
+        """The records of the valid snapshots that ``loaded`` lacks, with the next row ids.
 
         Ids count up by snapshot and then in file order, from running totals of the files' sizes.
         """
@@ -216,7 +250,9 @@ def validate(catalog: DataFrame, files: DataFrame) -> Validated:
     typed = materialize(_typed_with_kinds(read))
     per_file = typed.where("coalesce(record_number, 1) = 1").select(*read.drop("records").columns)
     records = typed.where("record_number IS NOT NULL")
-    return Validated(_verdicts(per_file.join(_value_facts(records), "snapshot_id", "left")), records)
+    return Validated(
+        _verdicts(per_file.join(_value_facts(records), "snapshot_id", "left")), records
+    )
 
 
 def _verdicts(facts: DataFrame) -> DataFrame:
@@ -234,7 +270,8 @@ def _verdicts(facts: DataFrame) -> DataFrame:
         WHEN file_faults IS NOT NULL THEN transform(file_faults, fault -> {violation("fault")})
         WHEN csv_fault IS NOT NULL THEN array({violation("csv_fault")})
         ELSE filter(array({counted}), found -> found.violations > 0) END"""
-    outcome = """CASE WHEN file_faults IS NOT NULL THEN 'integrity' WHEN csv_fault IS NOT NULL THEN csv_fault
+    outcome = """CASE WHEN file_faults IS NOT NULL THEN 'integrity'
+        WHEN csv_fault IS NOT NULL THEN csv_fault
         WHEN size(violations) > 0 THEN 'values' ELSE 'valid' END"""
     summary = {
         "row_count": "row_count",

@@ -16,7 +16,6 @@ from wearwise.operators.ordering import quantile, running_totals
 from wearwise.operators.skew import salts_in_use, split_by_group_size
 from wearwise.readings import LABEL, MEASURE_NAMES, PARTITION_CONTRACT, TYPE, TYPES
 from wearwise.session import materialize
-from wearwise.sources.tables import small_table
 
 _MEMBERS = {"overall": "true", "failure": f"{LABEL} = 1", "no_failure": f"{LABEL} = 0"}
 # The groups that a measure is summarized for, and the aggregate that counts each one's rows.
@@ -46,7 +45,9 @@ def measure_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Running totals of each of ``GROUPS`` over every measure's distinct values."""
     values = measure_values(rows, [*by, "row_id", LABEL])
-    return running_totals(values, [*by, "feature"], "value", GROUPS, carried={"salts": salts_in_use()})
+    return running_totals(
+        values, [*by, "feature"], "value", GROUPS, carried={"salts": salts_in_use()}
+    )
 
 
 def class_balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,7 +74,9 @@ def rates_by_type(rows: DataFrame) -> DataFrame:
     is_highest = "display_order <=> array_position(rates, array_max(rates))"
     return (
         per_type.selectExpr(f"array({', '.join(slots)}) AS types")
-        .selectExpr("inline(types)", "transform(types, t -> try_divide(t.failures, t.row_count)) AS rates")
+        .selectExpr(
+            "inline(types)", "transform(types, t -> try_divide(t.failures, t.row_count)) AS rates"
+        )
         .select("*", *named(**_RATE_WITH_BOUNDS, is_highest=is_highest))
         .drop("rates")
     )
@@ -144,7 +147,9 @@ def rates_by_quintile(counts: DataFrame) -> DataFrame:
     that all measures' charts can share.
     """
     cuts = ", ".join(quantile("value", "overall", part, BINS) for part in range(BINS + 1))
-    one_row_per_measure = counts.groupBy("feature").agg(*named(edges=f"array_distinct(array({cuts}))"))
+    one_row_per_measure = counts.groupBy("feature").agg(
+        *named(edges=f"array_distinct(array({cuts}))")
+    )
     edges_below = how_many(f"get(edges, {place}) < value" for place in range(1, BINS))
     bins = (
         counts.join(F.broadcast(one_row_per_measure), "feature")

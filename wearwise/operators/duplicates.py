@@ -20,7 +20,9 @@ _SKETCH_BITS = 16
 
 def repeated_rows(rows: DataFrame, contract: TableContract) -> DataFrame:
     """Each row that equals an earlier one, with the first of its kind and the group's size."""
-    keyed = rows.selectExpr("row_id", "snapshot_id", f"struct({', '.join(contract.columns)}) AS content")
+    keyed = rows.selectExpr(
+        "row_id", "snapshot_id", f"struct({', '.join(contract.columns)}) AS content"
+    )
     groups = keyed.groupBy("content").agg(
         *named(
             first_row_id="min(row_id)",

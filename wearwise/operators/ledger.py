@@ -22,8 +22,16 @@ def access_decisions(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     attempts = attempts.distinct()
     holdouts = (
         attempts.groupBy("holdout_sha256")
-        .agg(*named(first=f"min(if({ELIGIBLE}, {_ATTEMPT}, NULL))", salts=salts_in_use("attempt_id")))
-        .join(ledger.selectExpr("holdout_sha256", f"struct(run_id, {IS_COMPLETE} AS complete) AS listed"), "holdout_sha256", "left")
+        .agg(
+            *named(first=f"min(if({ELIGIBLE}, {_ATTEMPT}, NULL))", salts=salts_in_use("attempt_id"))
+        )
+        .join(
+            ledger.selectExpr(
+                "holdout_sha256", f"struct(run_id, {IS_COMPLETE} AS complete) AS listed"
+            ),
+            "holdout_sha256",
+            "left",
+        )
     )
     granted_entry = record(run_id="first.run_id", complete="true")
     decision = first_label(
@@ -38,10 +46,15 @@ def access_decisions(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     return (
         join_salted(attempts, holdouts, ["holdout_sha256"], row_key="attempt_id")
-        .select("*", *named(entry=f"coalesce(listed, if(first < {_ATTEMPT}, {granted_entry}, NULL))"))
+        .select(
+            "*", *named(entry=f"coalesce(listed, if(first < {_ATTEMPT}, {granted_entry}, NULL))")
+        )
         .select("*", *named(decision=decision))
         .selectExpr(
-            "attempt_id", "holdout_sha256", "decision", "if(decision = 'granted', run_id, entry.run_id) AS owner_run_id"
+            "attempt_id",
+            "holdout_sha256",
+            "decision",
+            "if(decision = 'granted', run_id, entry.run_id) AS owner_run_id",
         )
     )
 
@@ -62,7 +75,9 @@ def recover(ledger: DataFrame, run_files: DataFrame) -> DataFrame:
     No entry is ever dropped or released.
     """
     receipt = runs.FINAL_EVALUATION.document
-    pinned = {file.sha256: receipt["selection_receipts"][file.sha256].string for file in runs.FROZEN_FILES}
+    pinned = {
+        file.sha256: receipt["selection_receipts"][file.sha256].string for file in runs.FROZEN_FILES
+    }
     is_intact = all_of(
         f"{receipt['run_id'].string} = run_id",
         f"{receipt['outputs']['report_sha256'].string} = {runs.FINAL_REPORT.sha256}",

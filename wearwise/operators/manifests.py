@@ -25,7 +25,8 @@ def _parsed(manifests: DataFrame) -> DataFrame:
 def _names_its_file_and_columns(partition: str) -> str:
     return all_of(
         f"{_MANIFEST[partition]['filename'].string} = {literal(PARTITION_FILES[partition])}",
-        f"{_MANIFEST[partition]['columns'].strings} = {literal([HEADERS[c] for c in MODELLING_COLUMNS])}",
+        f"{_MANIFEST[partition]['columns'].strings} = "
+        f"{literal([HEADERS[c] for c in MODELLING_COLUMNS])}",
     )
 
 
@@ -73,7 +74,10 @@ def training_load_outcomes(training: DataFrame, manifests: DataFrame) -> DataFra
     stated_rows = _MANIFEST["training"]["rows"].integer
     claims = _parsed(manifests).select(
         "snapshot_id",
-        *named(has_manifest="true", stated_rows=f"if({_names_its_file_and_columns('training')}, {stated_rows}, NULL)"),
+        *named(
+            has_manifest="true",
+            stated_rows=f"if({_names_its_file_and_columns('training')}, {stated_rows}, NULL)",
+        ),
     )
     required = [*(f"{TYPE} = {literal(kind)}" for kind in TYPES), f"{LABEL} = 0", f"{LABEL} = 1"]
     facts = training.groupBy("snapshot_id").agg(
@@ -94,7 +98,13 @@ def training_load_outcomes(training: DataFrame, manifests: DataFrame) -> DataFra
     return (
         facts.join(claims, "snapshot_id", "full")
         .fillna(0, ["row_count", "unusable_rows"])
-        .select("snapshot_id", "row_count", "unusable_rows", *named(outcome=first_label(faults, "loaded")), "salts")
+        .select(
+            "snapshot_id",
+            "row_count",
+            "unusable_rows",
+            *named(outcome=first_label(faults, "loaded")),
+            "salts",
+        )
     )
 
 
@@ -108,7 +118,11 @@ def differences_from_runs(run_files: DataFrame, manifests: DataFrame) -> DataFra
         return f"coalesce(transform_values({section.members}, (key, item) -> to_json(item)), map())"
 
     sections = (
-        record(section_name=literal(name), in_run=fields(Member("document")[name]), in_split=fields(_MANIFEST[name]))
+        record(
+            section_name=literal(name),
+            in_run=fields(Member("document")[name]),
+            in_split=fields(_MANIFEST[name]),
+        )
         for name in SECTIONS
     )
     recorded, stated = "try_element_at(in_run, field_name)", "try_element_at(in_split, field_name)"

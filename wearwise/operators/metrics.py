@@ -70,8 +70,8 @@ def ranking_metrics(curve: DataFrame, by: Sequence[str]) -> DataFrame:
 def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """The threshold with the highest F1 in each group that has both classes.
 
-    Ties go to the best balance of precision and recall, and then to the lowest threshold. Each slice
-    of the curve first keeps only its own best points, so few rows of a group ever meet.
+    Ties go to the best balance of precision and recall, and then to the lowest threshold. Each
+    slice of the curve first keeps only its own best points, so few rows of a group ever meet.
     """
     group, tolerance = ", ".join(by), literal(TIE_TOLERANCE)
 
@@ -82,7 +82,9 @@ def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     points = curve.where("tp > 0 AND tn + fp > 0").select("*", *named(**rates.DECISION_RATES))
     # A score without failures lowers F1 by more than this, which rules out most points at once.
     loss = "f1 * good / (2 * tp + fp + fn)"
-    points = near_best(points.where(f"bad > 0 OR {loss} <= 2 * {tolerance}"), "f1", f"{group}, slice")
+    points = near_best(
+        points.where(f"bad > 0 OR {loss} <= 2 * {tolerance}"), "f1", f"{group}, slice"
+    )
     points = near_best(points, "f1", group)
     points = near_best(points, "-abs(precision_rate - recall_rate)", group)
     lowest = f"min(struct(threshold, {', '.join([*CONFUSION, *rates.DECISION_RATES])}))"
@@ -105,14 +107,17 @@ def choose_model(per_fold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
 
     def by_fold(metric: str) -> str:
-        return f"array({', '.join(f'max(if(fold = {fold}, {metric}, NULL))' for fold in range(FOLDS))})"
+        values = (f"max(if(fold = {fold}, {metric}, NULL))" for fold in range(FOLDS))
+        return f"array({', '.join(values)})"
 
     means = record(
         mean_ap=rates.array_mean("aps"),
         std_ap=rates.array_deviation("aps"),
         mean_roc_auc=rates.array_mean("aucs"),
     )
-    side_by_side = {name: f"max(if(candidate = {literal(name)}, means, NULL))" for name in CANDIDATES}
+    side_by_side = {
+        name: f"max(if(candidate = {literal(name)}, means, NULL))" for name in CANDIDATES
+    }
     return (
         per_fold.where(is_in("candidate", CANDIDATES))
         .groupBy(*by, "candidate")
@@ -161,7 +166,9 @@ def final_metrics(scores: DataFrame, threshold: float, by: Sequence[str] = ()) -
         majority_accuracy=rates.MAJORITY_ACCURACY,
     )
     return (
-        score_curve(scores.selectExpr(*by, "score", LABEL, "true AS everything"), by or ["everything"])
+        score_curve(
+            scores.selectExpr(*by, "score", LABEL, "true AS everything"), by or ["everything"]
+        )
         .groupBy(*by)
         .agg(*named(row_count=total("bad + good"), confusion=confusion, **RANKING_METRICS))
         .select("*", "confusion.*")

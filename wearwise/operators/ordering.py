@@ -1,9 +1,9 @@
 """Exact running totals in value order, without sending any large group through one task.
 
 Ranks, quantiles, precision-recall curves and exact stratified splits all need to know how many rows
-come before a value. A plain window would sort each group in one task. Here a large group is cut into
-slices of consecutive values. Each slice is summed on its own, and the totals of the slices before it
-are added afterwards. Where the cuts fall decides only the balance, never the result.
+come before a value. A plain window would sort each group in one task. Here a large group is cut
+into slices of consecutive values. Each slice is summed on its own, and the totals of the slices
+before it are added afterwards. Where the cuts fall decides only the balance, never the result.
 """
 
 from collections import Counter
@@ -79,7 +79,9 @@ def accumulate(
         )
     )
     local = sliced.selectExpr(
-        "*", *sums(in_slice, "CURRENT ROW", "local"), *sums(in_slice, "UNBOUNDED FOLLOWING", "in_slice")
+        "*",
+        *sums(in_slice, "CURRENT ROW", "local"),
+        *sums(in_slice, "UNBOUNDED FOLLOWING", "in_slice"),
     )
     return local.join(offsets, [*by, "slice"], "left").selectExpr(
         *sliced.columns,
@@ -98,8 +100,9 @@ def running_totals(
 ) -> DataFrame:
     """One row per group and distinct value, with each weight, its running total and its total.
 
-    ``weights`` and ``carried`` map names to aggregates; the latter are not accumulated. Equal values
-    are combined before the first shuffle, so a hot value costs nothing, and ``rows`` is read once.
+    ``weights`` and ``carried`` map names to aggregates; the latter are not accumulated. Equal
+    values are combined before the first shuffle, so a hot value costs nothing, and ``rows`` is read
+    once.
     """
     tallies = materialize(rows.groupBy(*by, value).agg(*named(**weights, **(carried or {}))))
     return accumulate(tallies, by, value, list(weights), descending)
@@ -113,7 +116,8 @@ def quantile(value: str, weight: str, part: int, parts: int) -> str:
     """
     position = f"{part} * ({weight}_total - 1)"
     below, above = (
-        f"min(if({weight} > 0 AND {weight}_so_far > ({position} + {up}) div {parts}, {value}, NULL))"
+        f"min(if({weight} > 0 AND {weight}_so_far > ({position} + {up}) div {parts}, "
+        f"{value}, NULL))"
         for up in (0, parts - 1)
     )
     return f"({below} + ({above} - {below}) * (max({position}) % {parts} / {parts}))"

@@ -18,7 +18,7 @@ _STRETCH_BITS = 16
 
 
 def coverage_problems(source: DataFrame, training: DataFrame, holdout: DataFrame) -> DataFrame:
-    """The rows that keep two partitions from being a disjoint and faithful cover of their source."""
+    """The rows that keep two partitions from being a disjoint, faithful cover of their source."""
     sides = {"source": source, "training": training, "holdout": holdout}
     origin, left, right = (
         rows.selectExpr("row_id", f"{_CONTENT} AS {name}") for name, rows in sides.items()
@@ -40,7 +40,9 @@ def coverage_problems(source: DataFrame, training: DataFrame, holdout: DataFrame
         }
     )
     presence = {f"in_{name}": f"{name} IS NOT NULL" for name in sides}
-    return together.select("row_id", *named(**presence, problem=problem)).where("problem IS NOT NULL")
+    return (
+        together.select("row_id", *named(**presence, problem=problem)).where("problem IS NOT NULL")
+    )
 
 
 def compare_partitions(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
@@ -127,7 +129,9 @@ def fold_sequence_hashes(rows: DataFrame) -> DataFrame:
     )
     schema = "snapshot_id bigint, stretch bigint, size bigint, unassigned bigint, digest string"
     figures = named(
-        row_count="sum(size)", unassigned_rows="sum(unassigned)", fold_plan_sha256="max_by(digest, stretch)"
+        row_count="sum(size)",
+        unassigned_rows="sum(unassigned)",
+        fold_plan_sha256="max_by(digest, stretch)",
     )
     return (
         stretches.repartition("snapshot_id")

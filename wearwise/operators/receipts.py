@@ -61,9 +61,13 @@ def _states(member: Member, recomputed: str) -> str:
 
 
 def _identity_audit() -> Audit:
-    baseline, selected = (_MANIFEST[f"{who}_mean_average_precision"].number for who in (BASELINE, "selected"))
+    baseline, selected = (
+        _MANIFEST[f"{who}_mean_average_precision"].number for who in (BASELINE, "selected")
+    )
     checks = {
-        "configuration_ok": all_of(f"{_MANIFEST['configuration_sha256'].string} = due_configuration_sha256"),
+        "configuration_ok": all_of(
+            f"{_MANIFEST['configuration_sha256'].string} = due_configuration_sha256"
+        ),
         "id_ok": all_of(f"{_MANIFEST['run_id'].string} = run_id", "run_id = due_run_id"),
         "gate_ok": all_of(
             _MANIFEST["baseline_gate_passed"].boolean,
@@ -79,11 +83,16 @@ def _identity_audit() -> Audit:
 def _cross_validation_audit() -> Audit:
     receipt = runs.CV_RESULTS.document
     stated = receipt["candidates"]
-    series = {f"{name}_{metric}": (stated[name], metric) for name in CANDIDATES for metric in _FOLD_METRICS}
+    series = {
+        f"{name}_{metric}": (stated[name], metric)
+        for name in CANDIDATES
+        for metric in _FOLD_METRICS
+    }
     facts = {values: of[f"{metric}_by_fold"].numbers for values, (of, metric) in series.items()}
     folds_ok = all_of(
         f"""forall(array({", ".join(series)}),
-            folds -> size(folds) = {FOLDS} AND forall(folds, value -> {rates.is_probability("value")}))"""
+            folds -> size(folds) = {FOLDS}
+                AND forall(folds, value -> {rates.is_probability("value")}))"""
     )
     aggregates = [
         _states(of[f"{metric}_{figure}"], recompute(values))
@@ -97,7 +106,9 @@ def _cross_validation_audit() -> Audit:
         claimed = stated[name]["average_precision_delta_vs_dummy_by_fold"].numbers
         is_right = rates.is_close("claim", "gain", RECEIPT_TOLERANCE)
         mean_gain = f"{rates.array_mean(own)} - {rates.array_mean(baseline)}"
-        deltas.append(f"forall(zip_with({claimed}, {gains}, (claim, gain) -> {is_right}), ok -> ok)")
+        deltas.append(
+            f"forall(zip_with({claimed}, {gains}, (claim, gain) -> {is_right}), ok -> ok)"
+        )
         deltas.append(_states(stated[name]["average_precision_mean_delta_vs_dummy"], mean_gain))
     means = {f"{name}_mean": stated[name]["average_precision_mean"].number for name in CANDIDATES}
     due_choice = f"""coalesce('"' || {rates.chosen_model(*means)} || '"', 'null')"""
@@ -111,7 +122,8 @@ def _cross_validation_audit() -> Audit:
         "aggregates_ok": all_of(folds_ok, *aggregates),
         "deltas_ok": all_of(folds_ok, *deltas),
         "selection_ok": all_of(
-            *(f"{mean} IS NOT NULL" for mean in means), f"{_MANIFEST['selected_model'].json} = {due_choice}"
+            *(f"{mean} IS NOT NULL" for mean in means),
+            f"{_MANIFEST['selected_model'].json} = {due_choice}",
         ),
     }
     return Audit(runs.CV_RESULTS, checks, {**facts, **means})
@@ -135,11 +147,15 @@ def _confusion_checks(
         "values_ok": values_ok,
         "counts_ok": all_of(
             values_ok,
-            same_json(stated["confusion_matrix"].json, "to_json(array(array(tn, fp), array(fn, tp)))"),
+            same_json(
+                stated["confusion_matrix"].json, "to_json(array(array(tn, fp), array(fn, tp)))"
+            ),
             f"tn + fp + fn + tp = {rows.number}",
             "predicted_positive = fp + tp",
         ),
-        "rates_ok": all_of(values_ok, *(_states(stated[name], rate) for name, rate in derived.items())),
+        "rates_ok": all_of(
+            values_ok, *(_states(stated[name], rate) for name, rate in derived.items())
+        ),
     }
 
 
@@ -160,7 +176,11 @@ def _threshold_audit() -> Audit:
 
 def _final_metrics_audit() -> Audit:
     receipt = runs.FINAL_EVALUATION.document
-    stated, holdout, threshold = receipt["metrics"], receipt["holdout"], _MANIFEST["threshold"].number
+    stated, holdout, threshold = (
+        receipt["metrics"],
+        receipt["holdout"],
+        _MANIFEST["threshold"].number,
+    )
     checks = {
         "identity_ok": all_of(
             f"{receipt['run_id'].string} = run_id",
@@ -182,7 +202,14 @@ def _final_metrics_audit() -> Audit:
 
 def _bundle_audit() -> Audit:
     bundle, link = runs.ARTIFACT_MANIFEST.document, _MANIFEST["artifact"]
-    shared = ("schema_version", "configuration_sha256", "fold_plan_sha256", "selected_model", "threshold", "versions")
+    shared = (
+        "schema_version",
+        "configuration_sha256",
+        "fold_plan_sha256",
+        "selected_model",
+        "threshold",
+        "versions",
+    )
     checks = {
         "identity_ok": all_of(
             f"{bundle['run_id'].string} = run_id",
@@ -195,7 +222,10 @@ def _bundle_audit() -> Audit:
         ),
         "link_ok": all_of(
             f"{link['directory'].string} = run_id",
-            *(f"{link[key].string} = {bundle[key].string}" for key in ("model_filename", "model_sha256")),
+            *(
+                f"{link[key].string} = {bundle[key].string}"
+                for key in ("model_filename", "model_sha256")
+            ),
         ),
     }
     return Audit(runs.ARTIFACT_MANIFEST, checks, hashed=(runs.MODEL,))

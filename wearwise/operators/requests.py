@@ -1,4 +1,4 @@
-"""From raw scoring requests to decisions. Each step is a projection, the same for batch and stream."""
+"""From raw scoring requests to decisions, in steps that are the same for batch and stream."""
 
 from pyspark.sql import DataFrame
 
@@ -37,17 +37,21 @@ def _field_errors() -> dict[str, str]:
     }
     for name, _, unit, *_ in MEASURES:
         if SQL_TYPES[name] == "double":
-            rules[name] = {"wrong_type": f"{name} IS NULL", "not_finite": f"abs({name}) = double('inf')"}
+            rules[name] = {
+                "wrong_type": f"{name} IS NULL",
+                "not_finite": f"abs({name}) = double('inf')",
+            }
         else:
             rules[name] = {"wrong_type": "NOT " + matches(_LITERAL[name], "-?+[0-9]++")}
         rules[name]["too_small"] = f"{name} <= 0" if unit == "K" else f"{name} < 0"
     return {
-        name: first_label({"missing": f"{_LITERAL[name]} IS NULL", **cases}) for name, cases in rules.items()
+        name: first_label({"missing": f"{_LITERAL[name]} IS NULL", **cases})
+        for name, cases in rules.items()
     }
 
 
 def _inspect(requests: DataFrame) -> DataFrame:
-    """Add each measure as a double, and ``errors`` with one entry for each of ``REQUEST_FIELDS``."""
+    """Add each measure as a double, and ``errors`` with one entry per request field."""
     split = with_literals(requests, "request_body", REQUEST_FIELDS, MAX_BODY_BYTES)
     numbers = {name: f"try_cast({_LITERAL[name]} AS double)" for name in MEASURE_NAMES}
     errors = f"if(fault IS NULL, array({', '.join(_field_errors().values())}), NULL)"
@@ -62,7 +66,9 @@ def parse(requests: DataFrame) -> DataFrame:
     """
     kept = [column for column in requests.columns if column != "request_body"]
     is_sound = "size(extra_keys) = 0 AND concat_ws('', errors) = ''"
-    judged = computed_once(_inspect(requests), outcome=f"coalesce(fault, if({is_sound}, 'accepted', 'invalid'))")
+    judged = computed_once(
+        _inspect(requests), outcome=f"coalesce(fault, if({is_sound}, 'accepted', 'invalid'))"
+    )
     values = {TYPE: f"""btrim({_LITERAL["type"]}, '"')"""} | {
         name: name if SQL_TYPES[name] == "double" else f"try_cast({_LITERAL[name]} AS bigint)"
         for name in MEASURE_NAMES
@@ -79,7 +85,9 @@ def field_errors(requests: DataFrame) -> DataFrame:
     findings = "array<struct<field_name: string, error_kind: string>>"
     return (
         _inspect(requests)
-        .selectExpr("request_id", f"inline(CAST({expected} AS {findings}) || CAST({extra} AS {findings}))")
+        .selectExpr(
+            "request_id", f"inline(CAST({expected} AS {findings}) || CAST({extra} AS {findings}))"
+        )
         .where("error_kind IS NOT NULL")
         .distinct()
     )
@@ -128,7 +136,9 @@ def decide(parsed: DataFrame, model: ScoringModel) -> DataFrame:
     Only requests within the envelope reach the model. The others keep a null score and decision and
     get a warning per offending field.
     """
-    accepted = parsed.where(ACCEPTED).selectExpr("*", "size(outside_fields) = 0 AS decision_applicable")
+    accepted = parsed.where(ACCEPTED).selectExpr(
+        "*", "size(outside_fields) = 0 AS decision_applicable"
+    )
     scored = model.score(accepted.where("decision_applicable"))
     both = scored.unionByName(accepted.where("NOT decision_applicable"), allowMissingColumns=True)
     texts = ", ".join(f"{literal(measure.name)}, {_warning(measure)}" for measure in MEASURES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wearwise.functions.documents import Member, with_document
 from wearwise.functions.json_text import canonical_part
-from wearwise.functions.sql import first_label, is_in, literal, named
+from wearwise.functions.sql import first_label, is_in, named
 
 
 class RunFile(NamedTuple):
@@ -54,8 +54,8 @@ RUN_IDENTITY = {
 }
 
 
-def _is(file: RunFile) -> str:
-    return f"file_name = {literal(file.name)}"
+def _is(*files: RunFile) -> str:
+    return is_in("file_name", [file.name for file in files])
 
 
 def run_documents(run_files: DataFrame, file: RunFile) -> DataFrame:
@@ -63,7 +63,9 @@ def run_documents(run_files: DataFrame, file: RunFile) -> DataFrame:
     return with_document(run_files.where(_is(file)), "file_text", "document").drop("file_text")
 
 
-def gather(run_files: DataFrame, parsed: Sequence[RunFile], hashed: Sequence[RunFile] = ()) -> DataFrame:
+def gather(
+    run_files: DataFrame, parsed: Sequence[RunFile], hashed: Sequence[RunFile] = ()
+) -> DataFrame:
     """One row per run, in one scan and one shuffle.
 
     It has the hash of each parsed or hashed file, null if the file is absent, and the document of
@@ -74,8 +76,8 @@ def gather(run_files: DataFrame, parsed: Sequence[RunFile], hashed: Sequence[Run
         "snapshot_id",
         "file_name",
         *named(
-            text=f"if({is_in('file_name', [file.name for file in parsed])}, file_text, NULL)",
-            sha256=f"if({is_in('file_name', [file.name for file in (*parsed, *hashed)])}, sha2(file_text, 256), NULL)",
+            text=f"if({_is(*parsed)}, file_text, NULL)",
+            sha256=f"if({_is(*parsed, *hashed)}, sha2(file_text, 256), NULL)",
         ),
     )
     documents = {file.stem: f"any_value(if({_is(file)}, document, NULL), true)" for file in parsed}
@@ -84,7 +86,11 @@ def gather(run_files: DataFrame, parsed: Sequence[RunFile], hashed: Sequence[Run
     return (
         with_document(files, "text", "document")
         .groupBy("run_id")
-        .agg(*named(snapshot_id="min(snapshot_id)", **documents, **hashes, manifest_text=manifest_text))
+        .agg(
+            *named(
+                snapshot_id="min(snapshot_id)", **documents, **hashes, manifest_text=manifest_text
+            )
+        )
     )
 
 
@@ -92,8 +98,11 @@ def with_recomputed_identity(runs: DataFrame) -> DataFrame:
     """Add what the configuration hash and the id of gathered runs should be."""
     return runs.withColumns(
         {
-            "due_configuration_sha256": F.sha2(canonical_part("manifest_text", "configuration"), 256),
-            "due_run_id": F.sha2(canonical_part("manifest_text", RUN_IDENTITY), 256).substr(1, RUN_ID_LENGTH),
+            "due_configuration_sha256": F.sha2(
+                canonical_part("manifest_text", "configuration"), 256
+            ),
+            "due_run_id": F.sha2(canonical_part("manifest_text", RUN_IDENTITY), 256)
+            .substr(1, RUN_ID_LENGTH),
         }
     )
 

@@ -16,9 +16,11 @@ def labelled_scores(probabilities: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def invalid_probabilities(probabilities: DataFrame) -> DataFrame:
-    """Per row and problem, how many logged pairs of class probabilities are unfit for a decision."""
+    """Per row and problem, how many logged pairs of probabilities are unfit for a decision."""
     return (
-        probabilities.select("row_id", *named(problem=probability_problem("p_no_failure", "p_failure")))
+        probabilities.select(
+            "row_id", *named(problem=probability_problem("p_no_failure", "p_failure"))
+        )
         .where("problem IS NOT NULL")
         .groupBy("row_id", "problem")
         .agg(*named(row_count="count(*)"))
@@ -26,7 +28,7 @@ def invalid_probabilities(probabilities: DataFrame) -> DataFrame:
 
 
 def misaligned_scores(scores: DataFrame, training: DataFrame) -> DataFrame:
-    """Where a candidate did not score a training row exactly once, in its fold and with its label."""
+    """Where a candidate did not score a training row exactly once, with its fold and label."""
 
     def logged(candidate: str) -> str:
         mine = f"candidate = {literal(candidate)}"
@@ -42,7 +44,9 @@ def misaligned_scores(scores: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("row_id")
         .agg(*named(**{name: logged(name) for name in CANDIDATES}))
     )
-    paired = per_row.join(training.selectExpr("row_id", "fold", LABEL, "true AS known"), "row_id", "full")
+    paired = per_row.join(
+        training.selectExpr("row_id", "fold", LABEL, "true AS known"), "row_id", "full"
+    )
     per_candidate = (
         record(candidate=literal(name), score_rows=f"coalesce({name}.rows, 0)", logged=name)
         for name in CANDIDATES

@@ -87,7 +87,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup.of(rows.groupBy(*keys).agg(*figures).where("copies > 1").drop("copies"))
 
 
-def with_repeat_flag(rows: DataFrame, repeated: Lookup, keys: Sequence[str], name: str) -> DataFrame:
+def with_repeat_flag(
+    rows: DataFrame, repeated: Lookup, keys: Sequence[str], name: str
+) -> DataFrame:
     """Flag the rows that come after the first one of their ``repeated_keys``."""
     flag = f"coalesce(row_id > first_row_id, false) AS {name}"
     return repeated.join(rows, keys, "left").selectExpr(*rows.columns, flag)

@@ -50,7 +50,9 @@ class _Lottery:
         ends = self._counts.cumsum()
         buckets = sorted(set(np.searchsorted(ends, places).tolist()))
         rows_before = ", ".join(f"{b}L, {ends[b] - self._counts[b]}L" for b in buckets)
-        place = f"map({rows_before})[bucket] + row_number() OVER (PARTITION BY bucket ORDER BY ticket)"
+        place = (
+            f"map({rows_before})[bucket] + row_number() OVER (PARTITION BY bucket ORDER BY ticket)"
+        )
         placed = self._tickets.where(is_in("bucket", buckets)).select(*named(place=place), "ticket")
         return dict(placed.where(is_in("place", places)).collect())
 
@@ -61,7 +63,9 @@ class _Lottery:
         wanted = [end for start, own in zip(starts, ends) for end in own if end > start]
         last_tickets = self._tickets_at(wanted) if wanted else {}
         good, bad = (
-            how_many(f"{self._ticket} > {last_tickets[end]}L" if end > start else "true" for end in own)
+            how_many(
+                f"{self._ticket} > {last_tickets[end]}L" if end > start else "true" for end in own
+            )
             for start, own in zip(starts, ends)
         )
         return f"if({LABEL} = 1, {bad}, {good})"
@@ -73,7 +77,9 @@ def _exact(fraction: float) -> Fraction:
     return Fraction(fraction).limit_denominator(10**6)
 
 
-def with_holdout(rows: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> DataFrame:
+def with_holdout(
+    rows: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Add ``split_name``, 'training' or 'holdout', to rows whose label is 0 or 1.
 
     The holdout's size is rounded up, and its share of failures to nearest, halves down.
@@ -101,8 +107,12 @@ def with_holdout_per_group(
         splittable="least(good_total, bad_total) >= 2",
         split_name=f"if(splittable, if({is_held}, 'holdout', 'training'), NULL)",
     )
-    ticketed = rows.select("*", *named(ticket=_ticket("holdout", seed), bad=LABEL, good=f"1 - {LABEL}"))
-    return ordering.accumulate(ticketed, [by], "ticket", ["good", "bad"]).select(*rows.columns, *outcome)
+    ticketed = rows.select(
+        "*", *named(ticket=_ticket("holdout", seed), bad=LABEL, good=f"1 - {LABEL}")
+    )
+    return ordering.accumulate(ticketed, [by], "ticket", ["good", "bad"]).select(
+        *rows.columns, *outcome
+    )
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -118,7 +128,9 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFra
             f"there are {failures} failures and {non_failures} non-failures."
         )
     good = [len(range(fold, non_failures, folds)) for fold in range(folds - 1)]
-    bad = [len(range(fold, non_failures + failures, folds)) - good[fold] for fold in range(folds - 1)]
+    bad = [
+        len(range(fold, non_failures + failures, folds)) - good[fold] for fold in range(folds - 1)
+    ]
     return rows.select("*", *named(fold=lottery.part([good, bad])))
 
 
@@ -129,7 +141,12 @@ def with_exclusion_reasons(rows: DataFrame) -> DataFrame:
     """
     keys, is_fit = ["snapshot_id", "udi"], f"{USABLE} AND udi > 0"
     flagged = with_repeat_flag(rows, repeated_keys(rows.where(is_fit), keys), keys, "repeated")
-    required = {"type": KNOWN_TYPE, "label": KNOWN_LABEL, "measure": WITHIN_GUARDRAILS, "udi": "udi > 0"}
+    required = {
+        "type": KNOWN_TYPE,
+        "label": KNOWN_LABEL,
+        "measure": WITHIN_GUARDRAILS,
+        "udi": "udi > 0",
+    }
     reasons = {name: f"NOT {all_of(condition)}" for name, condition in required.items()}
     reasons["repeated_udi"] = f"repeated AND {is_fit}"
     return flagged.select(*rows.columns, *named(reasons=all_labels(reasons)))

@@ -48,8 +48,12 @@ def require_columns(rows: DataFrame, contract: TableContract) -> None:
         "unexpected columns": [name for name in strangers if name not in LEAKING_COLUMNS],
         "missing columns": [name for name in expected if name not in names],
         "repeated columns": sorted({name for name in names if names.count(name) > 1}),
-        "wrong types": [f"{name} {kind}" for name, kind in found if expected.get(name, kind) != kind],
-        "wrong order": names if names != list(expected) and sorted(names) == sorted(expected) else [],
+        "wrong types": [
+            f"{name} {kind}" for name, kind in found if expected.get(name, kind) != kind
+        ],
+        "wrong order": names
+        if names != list(expected) and sorted(names) == sorted(expected)
+        else [],
     }
     if any(faults.values()):
         listed = (f"{fault}: {', '.join(items)}" for fault, items in faults.items() if items)
@@ -80,8 +84,9 @@ def table_facts(
 ) -> DataFrame:
     """One row per group with the counts that the contract's rules and summaries are made of.
 
-    Spark prunes the counts that a caller leaves unused. Distinct counts have an aggregation of their
-    own, so that their shuffle, which is as long as the table, does not carry all other counters.
+    Spark prunes the counts that a caller leaves unused. Distinct counts have an aggregation of
+    their own, so that their shuffle, which is as long as the table, does not carry all other
+    counters.
     """
     counters = {
         "row_count": "count(*)",
@@ -129,21 +134,30 @@ def contract_rules(contract: TableContract) -> dict[str, str]:
 
 def rule_counts(facts: DataFrame, by: str, rules: Mapping[str, str]) -> DataFrame:
     """One row per group and rule, zeros included."""
-    counts = (record(rule_name=literal(name), violations=f"bigint({sql})") for name, sql in rules.items())
+    counts = (
+        record(rule_name=literal(name), violations=f"bigint({sql})") for name, sql in rules.items()
+    )
     return facts.select(by, fan_out(counts))
 
 
 def snapshot_violations(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rules of the source contract that each snapshot breaks, and how often."""
     facts = table_facts(rows, SOURCE_CONTRACT, "snapshot_id")
-    known = facts.join(catalog, "snapshot_id", "full").where("row_count > 0 OR load_stage = 'loaded'")
-    rules = {"row_count": "abs(coalesce(row_count, 0) - expected_rows)", **contract_rules(SOURCE_CONTRACT)}
+    known = facts.join(catalog, "snapshot_id", "full").where(
+        "row_count > 0 OR load_stage = 'loaded'"
+    )
+    rules = {
+        "row_count": "abs(coalesce(row_count, 0) - expected_rows)",
+        **contract_rules(SOURCE_CONTRACT),
+    }
     return rule_counts(known, "snapshot_id", rules).where("violations > 0")
 
 
 def snapshot_summaries(rows: DataFrame) -> DataFrame:
     """Size, gaps, repeats, type and class counts and label disagreements of each snapshot."""
-    types = {f"type_{value.lower()}": name for value, name in category_counts(SOURCE_CONTRACT).items()}
+    types = {
+        f"type_{value.lower()}": name for value, name in category_counts(SOURCE_CONTRACT).items()
+    }
     return table_facts(rows, SOURCE_CONTRACT, "snapshot_id", MODE_DISAGREEMENTS).select(
         "snapshot_id",
         "row_count",
@@ -264,7 +278,10 @@ def observed_ranges(rows: DataFrame, contract: TableContract, by: Sequence[str])
 
 def category_domains(rows: DataFrame, contract: TableContract) -> DataFrame:
     """Each value that a categorical or binary column holds or should hold, with its row count."""
-    domains = {contract.category: contract.categories, **dict.fromkeys(contract.binary_columns, ("0", "1"))}
+    domains = {
+        contract.category: contract.categories,
+        **dict.fromkeys(contract.binary_columns, ("0", "1")),
+    }
     seen = (
         rows.groupBy(*domains)
         .count()

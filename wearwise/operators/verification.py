@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wearwise.functions import rates
-from wearwise.functions.sql import all_labels, all_of, any_of, fan_out, first_label, literal, named, record
+from wearwise.functions.sql import all_labels, any_of, fan_out, first_label, literal, named, record
 from wearwise.operators import receipts, runs
 from wearwise.operators.ledger import IS_COMPLETE
 from wearwise.operators.metrics import CONFUSION, RANKING_METRICS, TRIALS
@@ -55,7 +55,10 @@ def _with_links(gathered: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     links = [_link("ledger", file, f"ledger_{file.stem}") for file in _LEDGER_FILES]
     in_documents = [
-        *(("manifest", file, _MANIFEST["selection_receipts"][file.sha256]) for file in runs.SELECTION_FILES),
+        *(
+            ("manifest", file, _MANIFEST["selection_receipts"][file.sha256])
+            for file in runs.SELECTION_FILES
+        ),
         *(("final", file, _FINAL["selection_receipts"][file.sha256]) for file in runs.FROZEN_FILES),
         ("final", runs.FINAL_REPORT, _FINAL["outputs"]["report_sha256"]),
     ]
@@ -81,13 +84,22 @@ def broken_links(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         _with_links(gathered, ledger)
         .selectExpr("run_id", "explode(links) AS link")
-        .select("run_id", "link.declared_in", "link.file_name", *named(problem=f"explode({all_labels(_PROBLEMS)})"))
+        .select(
+            "run_id",
+            "link.declared_in",
+            "link.file_name",
+            *named(problem=f"explode({all_labels(_PROBLEMS)})"),
+        )
     )
 
 
-def _audited(run_files: DataFrame, ledger: DataFrame, audits: Mapping[str, receipts.Audit]) -> DataFrame:
+def _audited(
+    run_files: DataFrame, ledger: DataFrame, audits: Mapping[str, receipts.Audit]
+) -> DataFrame:
     """One row per run with ``passed_<name>`` for each audit and ``passed_hashes`` for its chain."""
-    parsed = sorted({runs.RUN_MANIFEST, runs.FINAL_EVALUATION, *(audit.file for audit in audits.values())})
+    parsed = sorted(
+        {runs.RUN_MANIFEST, runs.FINAL_EVALUATION, *(audit.file for audit in audits.values())}
+    )
     gathered = runs.gather(run_files, parsed, [*_CHAINED_FILES, runs.MODEL])
     for name, audit in audits.items():
         gathered = audit.with_result(gathered, f"passed_{name}")
@@ -112,7 +124,11 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The run's model name, threshold, model hash and stated ``evaluation`` come with the verdict.
     """
-    audits = {"identity": receipts.IDENTITY, "bundle": receipts.BUNDLE, "receipt": receipts.FINAL_METRICS}
+    audits = {
+        "identity": receipts.IDENTITY,
+        "bundle": receipts.BUNDLE,
+        "receipt": receipts.FINAL_METRICS,
+    }
     entry = ["run_id", "holdout_sha256", "final_receipt_sha256"]
     claims = named(
         holdout_sha256=_MANIFEST["holdout"]["sha256"].string,
@@ -144,12 +160,16 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def active_models(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each snapshot's active run and its verdict; for a servable one, also its model and metrics."""
+    """Each snapshot's active run and its verdict; if it is servable, its model and metrics too."""
     registered = runs.registrations(run_files).where("refusal IS NULL")
     active = runs.active_pointers(registered).withColumnRenamed("active_run_id", "run_id")
-    trusted = {name: f"if(verdict = 'servable', {name}, NULL)" for name in (*_MODEL_COLUMNS, "evaluation")}
+    trusted = {
+        name: f"if(verdict = 'servable', {name}, NULL)" for name in (*_MODEL_COLUMNS, "evaluation")
+    }
     figures = {"holdout_rows": "tn + fp + fn + tp"}
-    figures |= {name: f"if(tp IS NULL, NULL, {rate})" for name, rate in rates.DECISION_RATES.items()}
+    figures |= {
+        name: f"if(tp IS NULL, NULL, {rate})" for name, rate in rates.DECISION_RATES.items()
+    }
     for name, trials in TRIALS.items():
         bounds = rates.wilson_bounds("tp", trials, rates.EXACT_Z)
         figures |= {f"{name}_{end}": bound for end, bound in bounds.items()}

@@ -2,5 +2,6 @@
 
 Those that publish something also take ``out``, the folder to publish in. Calling one again with the
 same ``out`` resumes or verifies its work. Without ``out`` it works in a new folder below
-``spark.checkpoint.dir``. A ``.sql`` file beside a function states the same result in plain DuckDB SQL.
+``spark.checkpoint.dir``. A ``.sql`` file beside a function states the same result in plain DuckDB
+SQL.
 """

@@ -25,13 +25,15 @@ def _refuse_if_spent(entries: DataFrame, holdout_sha256: str) -> None:
 
 
 def _finish_from_receipt(workspace: Workspace, run_id: str, entry: DataFrame) -> None:
-    """Complete the run's ledger entry if only that is left to do; fail if its receipt is not sound."""
+    """Complete the run's ledger entry if only that is left; fail if its receipt is not sound."""
     recovered = materialize(ledger.recover(entry, workspace.run_files(run_id)))
     match recovered.first().outcome:
         case "recovered":
             workspace.ledger.upsert(recovered, ["holdout_sha256"])
         case "manual_review":
-            raise HoldoutAccessError(f"Run {run_id} reserved the holdout but left no sound receipt; it stays blocked.")
+            raise HoldoutAccessError(
+                f"Run {run_id} reserved the holdout but left no sound receipt; it stays blocked."
+            )
         case "inconsistent":
             raise IntegrityError(f"The ledger and the final receipt of run {run_id} disagree.")
 
@@ -54,8 +56,26 @@ def _measure(model: ScoringModel, holdout: DataFrame) -> dict:
 def _report(run_id: str, rows: int, measured: Mapping) -> str:
     figures = (f"| {name} | {value} |" for name, value in sorted(measured.items()))
     opening = f"The frozen model and threshold were applied once to {rows} sealed rows."
-    caution = "Scores rank risks. They are not calibrated probabilities, because the classes were balanced."
-    return "\n".join([f"# Run {run_id}", "", opening, "", "| Figure | Value |", "|---|---|", *figures, "", caution, ""])
+    caution = (
+        "Scores rank risks. They are not calibrated probabilities, because the classes "
+        "were balanced."
+    )
+    return (
+        "\n".join(
+            [
+                f"# Run {run_id}",
+                "",
+                opening,
+                "",
+                "| Figure | Value |",
+                "|---|---|",
+                *figures,
+                "",
+                caution,
+                "",
+            ]
+        )
+    )
 
 
 def evaluate(
@@ -67,16 +87,19 @@ def evaluate(
 ) -> dict:
     """Evaluate the active run and return its receipt. ``training`` only serves to probe the model.
 
-    ``open_holdout`` is called only after the run has passed its audits, and never once the run has a
-    ledger entry. The holdout is reserved before it is scored, and a reservation is never released:
-    after a stop the evaluation is finished from its receipt or, without one, stays blocked.
+    ``open_holdout`` is called only after the run has passed its audits, and never once the run has
+    a ledger entry. The holdout is reserved before it is scored, and a reservation is never
+    released: after a stop the evaluation is finished from its receipt or, without one, stays
+    blocked.
     """
     manifest = workspace.active_manifest()
     run_id, pinned = manifest["run_id"], manifest.get("holdout")
     folder, position = workspace.run_folder(run_id), workspace.ledger.next_number()
     receipt_file, entries = folder / runs.FINAL_EVALUATION.name, workspace.ledger_entries(position)
     if manifest.get("baseline_gate_passed") is not True:
-        raise GateClosedError(f"Run {run_id} did not beat the baseline, so it may not use the holdout.")
+        raise GateClosedError(
+            f"Run {run_id} did not beat the baseline, so it may not use the holdout."
+        )
     verify_selection(workspace, run_id)
 
     own_entry = entries.where(f"run_id = {literal(run_id)}")
@@ -88,20 +111,32 @@ def evaluate(
     if pinned:
         _refuse_if_spent(entries, pinned["sha256"])
     if not confirmed:
-        raise HoldoutAccessError("The final evaluation spends the holdout for good and has to be confirmed.")
+        raise HoldoutAccessError(
+            "The final evaluation spends the holdout for good and has to be confirmed."
+        )
     model = load_bundle(folder, run_id)
     model.probe(training)
 
     holdout = materialize(open_holdout().select(*PARTITION_COLUMNS))
     identity = identity_of(holdout, pinned)
     _refuse_if_spent(entries, identity["sha256"])
-    frozen = receipts.hashes({file.name: (folder / file.name).read_text() for file in runs.FROZEN_FILES}, runs.FROZEN_FILES)
+    frozen = receipts.hashes(
+        {file.name: (folder / file.name).read_text() for file in runs.FROZEN_FILES},
+        runs.FROZEN_FILES,
+    )
 
     def record_access(number: int, **state: str) -> None:
-        entry = {"holdout_sha256": identity["sha256"], "run_id": run_id, "selection_receipts": frozen, **state}
-        workspace.ledger.append(small_table(workspace.spark, [entry], workspace.ledger.schema), number)
-
-    # Writing at the position that was read makes this fail if anyone has written to the ledger since.
+        entry = {
+            "holdout_sha256": identity["sha256"],
+            "run_id": run_id,
+            "selection_receipts": frozen,
+            **state,
+        }
+        workspace.ledger.append(
+            small_table(workspace.spark, [entry], workspace.ledger.schema), number
+        )
+
+    # Writing at the position that was read fails if anyone has written to the ledger since.
     record_access(position, access_status=ACCESS_STARTED)
     measured = _measure(model, holdout)
     report = _report(run_id, identity["rows"], measured)
@@ -112,7 +147,10 @@ def evaluate(
         "holdout": {**identity, "application_reads_for_evaluation": 1},
         "selection_receipts": frozen,
         "metrics": measured,
-        "outputs": {"report_filename": runs.FINAL_REPORT.name, "report_sha256": text_sha256(report)},
+        "outputs": {
+            "report_filename": runs.FINAL_REPORT.name,
+            "report_sha256": text_sha256(report),
+        },
     }
     (folder / runs.FINAL_REPORT.name).publish_text(report)
     receipt_file.publish_json(receipt)

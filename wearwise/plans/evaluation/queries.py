@@ -12,13 +12,20 @@ from wearwise.plans.workspace import Workspace
 from wearwise.protocol import CANDIDATES, DECISION_RULE, FOREST
 from wearwise.readings import USABLE
 from wearwise.sources.storage import output_location
-from wearwise.sources.tables import HAS_FOLD, read_as_stored, read_table, small_table, usable_training
+from wearwise.sources.tables import (
+    HAS_FOLD,
+    read_as_stored,
+    read_table,
+    small_table,
+    usable_training,
+)
 
 DEFAULT_THRESHOLD = 0.5
 
 _EVALUATION_SCHEMA = """run_id string, selected_model string, threshold double, row_count bigint,
     failures bigint, prevalence double, majority_accuracy double,
-    tn bigint, fp bigint, fn bigint, tp bigint, precision_rate double, recall_rate double, f1 double,
+    tn bigint, fp bigint, fn bigint, tp bigint,
+    precision_rate double, recall_rate double, f1 double,
     accuracy double, average_precision double, roc_auc double, holdout_reads int"""
 
 
@@ -47,7 +54,10 @@ def evaluate_holdout_once(
     """
     workspace = Workspace(output_location(spark, out, "evaluation"))
     usable = usable_training(spark, tables)
-    if not workspace.active_run_id() or workspace.active_manifest()["training"] != identity_of(usable):
+    if (
+        not workspace.active_run_id()
+        or workspace.active_manifest()["training"] != identity_of(usable)
+    ):
         train(read_as_stored(spark, tables, "training_rows"), workspace)
     if not workspace.active_manifest()["baseline_gate_passed"]:
         return small_table(spark, [], _EVALUATION_SCHEMA)
@@ -101,7 +111,9 @@ def ranking_metrics_approx(spark: SparkSession, tables: str) -> DataFrame:
 
     They come from a histogram. A group for which it cannot prove that error is computed exactly.
     """
-    return binned_metrics.ranking_metrics(_logged(spark, tables).where(HAS_FOLD), ["candidate", "fold"])
+    return binned_metrics.ranking_metrics(
+        _logged(spark, tables).where(HAS_FOLD), ["candidate", "fold"]
+    )
 
 
 def candidate_selection(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,9 +132,15 @@ def snapshot_candidate_selection(spark: SparkSession, tables: str) -> DataFrame:
     if a fold lacks a class.
     """
     by = ["snapshot_id"]
-    choices = metrics.choose_model(metrics.fold_metrics(_logged(spark, tables).where(HAS_FOLD), by), by)
-    means = dict(zip(("dummy_ap", "logistic_ap", "forest_ap"), (f"{name}.mean_ap" for name in CANDIDATES)))
-    outcome = f"if({' + '.join(means.values())} IS NULL, 'incomplete', coalesce(chosen, 'gate_closed'))"
+    choices = metrics.choose_model(
+        metrics.fold_metrics(_logged(spark, tables).where(HAS_FOLD), by), by
+    )
+    means = dict(
+        zip(("dummy_ap", "logistic_ap", "forest_ap"), (f"{name}.mean_ap" for name in CANDIDATES))
+    )
+    outcome = (
+        f"if({' + '.join(means.values())} IS NULL, 'incomplete', coalesce(chosen, 'gate_closed'))"
+    )
     snapshots = read_table(spark, tables, "candidate_scores").select(*by).distinct()
     return snapshots.join(choices, by, "left").select(*by, *named(**means, outcome=outcome))
 
@@ -147,7 +165,9 @@ def snapshot_thresholds(spark: SparkSession, tables: str) -> DataFrame:
     return best.drop("precision_rate", "recall_rate")
 
 
-def holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def holdout_metrics(
+    spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Every metric of the logged holdout scores at a threshold, in one row.
 
     ``majority_accuracy`` is what always guessing the larger class gives. With rare failures,
@@ -156,7 +176,9 @@ def holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT
     return metrics.final_metrics(_holdout_scores(spark, tables), threshold)
 
 
-def snapshot_holdout_metrics(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def snapshot_holdout_metrics(
+    spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Every metric of the logged holdout scores within each snapshot.
 
     Pooled figures are dominated by the largest snapshot; these show where the model does worse.
@@ -164,7 +186,9 @@ def snapshot_holdout_metrics(spark: SparkSession, tables: str, threshold: float
     return metrics.final_metrics(_holdout_scores(spark, tables), threshold, ["snapshot_id"])
 
 
-def holdout_wilson_intervals(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def holdout_wilson_intervals(
+    spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Each snapshot's holdout precision and recall, with 95% Wilson intervals.
 
     The intervals show how little a handful of failures proves. Without trials, rate and bounds are
@@ -174,20 +198,28 @@ def holdout_wilson_intervals(spark: SparkSession, tables: str, threshold: float
     return metrics.wilson_intervals(confusion, ["snapshot_id"])
 
 
-def frozen_threshold_evaluation(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def frozen_threshold_evaluation(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """How the threshold chosen on the forest's logged scores does there and on the holdout.
 
     The choice is recorded in ``<out>/frozen_threshold.json`` before the holdout is opened.
     """
-    curve = metrics.score_curve(_logged(spark, tables).where(f"candidate = {literal(FOREST)}"), ["candidate"])
-    best = metrics.best_thresholds(curve, ["candidate"]).selectExpr("'out_of_fold' AS stage", "* EXCEPT (candidate)")
+    curve = metrics.score_curve(
+        _logged(spark, tables).where(f"candidate = {literal(FOREST)}"), ["candidate"]
+    )
+    best = metrics.best_thresholds(curve, ["candidate"]).selectExpr(
+        "'out_of_fold' AS stage", "* EXCEPT (candidate)"
+    )
     chosen = best.first()
     if chosen is None:
         return small_table(spark, [], best.schema)
     receipt = {"selected_model": FOREST, "decision_rule": DECISION_RULE, **chosen.asDict()}
     (output_location(spark, out, "threshold") / "frozen_threshold.json").publish_json(receipt)
     on_holdout = metrics.confusion_counts(_holdout_scores(spark, tables), chosen.threshold).select(
-        *named(stage="'holdout'", threshold=literal(chosen.threshold)), "*", *named(**rates.DECISION_RATES)
+        *named(stage="'holdout'", threshold=literal(chosen.threshold)),
+        "*",
+        *named(**rates.DECISION_RATES),
     )
     return small_table(spark, [chosen.asDict()], best.schema).union(on_holdout)
 

@@ -12,11 +12,15 @@ from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location, output_location
 from wearwise.sources.tables import SCHEMAS, read_table
 
-_NOW_IN_UTC = """date_format(convert_timezone('UTC', localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
+_NOW_IN_UTC = (
+    """date_format(convert_timezone('UTC', localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
+)
 
 
 def _csv_files(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, tables, "snapshot_files", spread=spread).where("endswith(file_name, '.csv')")
+    return read_table(spark, tables, "snapshot_files", spread=spread).where(
+        "endswith(file_name, '.csv')"
+    )
 
 
 def file_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,7 +29,10 @@ def file_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
     One row per fault, with the ``problem`` 'missing', 'size', 'hash' or 'unpinned' and what is
     really stored. Sound files and provenance records give no row.
     """
-    catalog, files = read_table(spark, tables, "snapshots"), read_table(spark, tables, "snapshot_files")
+    catalog, files = (
+        read_table(spark, tables, "snapshots"),
+        read_table(spark, tables, "snapshot_files"),
+    )
     return deliveries.integrity_faults(catalog, files)
 
 
@@ -63,14 +70,16 @@ def _verify_extracted(stored: DataFrame, catalog: DataFrame) -> None:
     altered = deliveries.with_pinned_file(entries, stored, "csv", "left").where("NOT as_pinned")
     misdescribed = deliveries.provenance_outcomes(entries, stored).where("outcome != 'ok'")
     if example := altered.select("snapshot_id").union(misdescribed.select("snapshot_id")).first():
-        raise IntegrityError(f"What was extracted for snapshot {example[0]} no longer fits the catalog.")
+        raise IntegrityError(
+            f"What was extracted for snapshot {example[0]} no longer fits the catalog."
+        )
 
 
 def snapshot_intake(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Extract the CSV of every delivered archive that matches its pins; return each outcome.
 
-    The CSV and a provenance record go together into the file table ``<out>/extracted``. A later call
-    checks what is there against the catalog, fails if it differs, and adds only new snapshots.
+    The CSV and a provenance record go together into the file table ``<out>/extracted``. A later
+    call checks what is there against the catalog, fails if it differs, and adds only new snapshots.
     """
     catalog = read_table(spark, tables, "snapshots")
     files = read_table(spark, tables, "snapshot_files")
@@ -130,7 +139,10 @@ def ingest_snapshot_csv(spark: SparkSession, tables: str, out: str | None = None
     A snapshot is loaded once. Files that are altered, unreadable or wrongly headed are listed with
     the reason in ``<out>/skipped``.
     """
-    catalog, files = read_table(spark, tables, "snapshots"), read_table(spark, tables, "snapshot_files", spread=True)
+    catalog, files = (
+        read_table(spark, tables, "snapshots"),
+        read_table(spark, tables, "snapshot_files", spread=True),
+    )
     read = materialize(deliveries.read_pinned_csvs(catalog, files))
     typed = csv_files.typed_records(read, ["snapshot_id"], SOURCE_CONTRACT)
     skipped = read.where("outcome != 'loaded'").selectExpr("snapshot_id", "outcome AS reason")

@@ -14,7 +14,9 @@ from wearwise.readings import FEATURES, LABEL, MEASURE_NAMES, PARTITION_CONTRACT
 from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import Location
 
-SUMMARY_SCHEMA = "section_name string, subject string, detail string, statistic string, figure double"
+SUMMARY_SCHEMA = (
+    "section_name string, subject string, detail string, statistic string, figure double"
+)
 
 # The statistics of the summary, and the columns that they are taken from.
 _RATE = {"rows": "row_count", "positive": "failures", "positive_rate": distributions.FAILURE_RATE}
@@ -23,9 +25,16 @@ _BIN = {**_BOUNDED_RATE, "lower_bound": "lower_bound", "upper_bound": "upper_bou
 _SPREAD = dict(zip(("min", "q1", "median", "q3", "max"), distributions.FIVE_NUMBERS))
 
 
-def _section(name: str, table: DataFrame, subject: str, detail: str, statistics: Mapping[str, str]) -> DataFrame:
-    figures = (record(statistic=literal(key), figure=f"double({sql})") for key, sql in statistics.items())
-    return table.select(*named(section_name=literal(name), subject=subject, detail=f"string({detail})"), fan_out(figures))
+def _section(
+    name: str, table: DataFrame, subject: str, detail: str, statistics: Mapping[str, str]
+) -> DataFrame:
+    figures = (
+        record(statistic=literal(key), figure=f"double({sql})") for key, sql in statistics.items()
+    )
+    return table.select(
+        *named(section_name=literal(name), subject=subject, detail=f"string({detail})"),
+        fan_out(figures),
+    )
 
 
 def summary(rows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -49,10 +58,13 @@ def summary(rows: DataFrame, counts: DataFrame) -> DataFrame:
 def publish_profile(training: DataFrame, root: Location) -> DataFrame:
     """Publish the profile of a training partition under its fingerprint, and return the summary.
 
-    A partition with other than the modelling columns is refused. Its findings under the contract are
-    published too, and only its usable rows are profiled. A profile that exists is not made again.
+    A partition with other than the modelling columns is refused. Its findings under the contract
+    are published too, and only its usable rows are profiled. A profile that exists is not made
+    again.
     """
-    findings = validation.partition_findings({"training": training}, PARTITION_CONTRACT, count_repeats=False)
+    findings = validation.partition_findings(
+        {"training": training}, PARTITION_CONTRACT, count_repeats=False
+    )
     identity = identity_of(training)
     folder = root / "profiles" / identity["sha256"]
     if not folder.exists():
@@ -62,14 +74,25 @@ def publish_profile(training: DataFrame, root: Location) -> DataFrame:
             def write_distributions() -> None:
                 counts = materialize(distributions.value_counts(rows))
                 by_class = distributions.cumulative_distribution(counts)
-                draft.write_tables({"summary": summary(rows, counts), "distributions_by_class": by_class})
+                draft.write_tables(
+                    {"summary": summary(rows, counts), "distributions_by_class": by_class}
+                )
 
             def write_planes() -> None:
                 hexagons = density.hexagon_counts(rows.where(f"{LABEL} = 0"))
                 points = density.point_counts(rows.where(f"{LABEL} = 1"), "failures")
                 draft.write_tables({"hexagon_density": hexagons, "failure_points": points})
 
-            concurrently(root.spark, lambda: draft.write_tables({"findings": findings}), write_distributions, write_planes)
-            manifest = {"schema_version": SCHEMA_VERSION, "scope": "training_only", "training": identity}
+            concurrently(
+                root.spark,
+                lambda: draft.write_tables({"findings": findings}),
+                write_distributions,
+                write_planes,
+            )
+            manifest = {
+                "schema_version": SCHEMA_VERSION,
+                "scope": "training_only",
+                "training": identity,
+            }
             (draft / "manifest.json").write_text(canonical_json(manifest))
     return (folder / "summary").read_table(SUMMARY_SCHEMA)

@@ -23,7 +23,9 @@ def profile_training(spark: SparkSession, tables: str, out: str | None = None) -
     The sections are 'target', 'quality', 'type', 'numeric', 'spearman' and 'quintile'. The holdout
     is never read, and a profile of the same rows is not made twice.
     """
-    return publish_profile(read_as_stored(spark, tables, "training_rows"), output_location(spark, out, "profile"))
+    return publish_profile(
+        read_as_stored(spark, tables, "training_rows"), output_location(spark, out, "profile")
+    )
 
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +85,9 @@ def ecdf_by_class(spark: SparkSession, tables: str) -> DataFrame:
 
 def average_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's rank on each measure in the whole table; tied rows share their average rank."""
-    ranked = correlation.with_average_ranks(usable_training(spark, tables), _value_counts(spark, tables))
+    ranked = correlation.with_average_ranks(
+        usable_training(spark, tables), _value_counts(spark, tables)
+    )
     return ranked.select("row_id", *correlation.RANKS.values())
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwise.operators import duplicates, validation
-from wearwise.readings import FEATURES, IDENTIFIERS, MODELLING_COLUMNS, SOURCE_COLUMNS, SOURCE_CONTRACT
+from wearwise.readings import (
+    FEATURES,
+    IDENTIFIERS,
+    MODELLING_COLUMNS,
+    SOURCE_COLUMNS,
+    SOURCE_CONTRACT,
+)
 from wearwise.session import materialize
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_table
@@ -20,7 +26,9 @@ def source_contract_violations(spark: SparkSession, tables: str) -> DataFrame:
     cover the row count, missing, blank and infinite cells, types, labels, guardrails, identifiers
     and repeated rows.
     """
-    return validation.snapshot_violations(_source(spark, tables), read_table(spark, tables, "snapshots"))
+    return validation.snapshot_violations(
+        _source(spark, tables), read_table(spark, tables, "snapshots")
+    )
 
 
 def source_row_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -63,7 +63,9 @@ def receipt_hash_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
 
     ``problem`` is 'file_missing', 'hash_missing' or 'differs'. An intact run gives no rows.
     """
-    return verification.broken_links(_run_files(spark, tables), read_table(spark, tables, "holdout_ledger"))
+    return verification.broken_links(
+        _run_files(spark, tables), read_table(spark, tables, "holdout_ledger")
+    )
 
 
 def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -74,7 +76,9 @@ def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None
     instalment of ``<out>/servable_runs``. Only the last instalment is current.
     """
     entries = read_table(spark, tables, "holdout_ledger")
-    verdicts = materialize(verification.serving_verdicts(_run_files(spark, tables), entries).drop("evaluation"))
+    verdicts = materialize(
+        verification.serving_verdicts(_run_files(spark, tables), entries).drop("evaluation")
+    )
     servable = verdicts.where("verdict = 'servable'").drop("verdict")
     lists = Journal(output_location(spark, out, "serving") / "servable_runs", servable.schema)
     lists.append(servable, lists.next_number())
@@ -84,17 +88,21 @@ def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None
 def active_run_registry(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Register the runs in ``<out>/registry`` and return each snapshot's active run.
 
-    The registry has the tables ``runs``, ``pointers`` and ``refused``. It ends up the same whether the
-    files come at once, in instalments, in another order or twice.
+    The registry has the tables ``runs``, ``pointers`` and ``refused``. It ends up the same whether
+    the files come at once, in instalments, in another order or twice.
     """
     root = output_location(spark, out, "registry") / "registry"
     offered = materialize(runs.registrations(_run_files(spark, tables)))
-    accepted, refused = offered.where("refusal IS NULL").drop("refusal"), offered.where("refusal IS NOT NULL")
+    accepted, refused = (
+        offered.where("refusal IS NULL").drop("refusal"),
+        offered.where("refusal IS NOT NULL"),
+    )
     registered = Journal(root / "runs", accepted.schema)
     concurrently(
         spark,
         lambda: registered.insert_absent(accepted, ["run_id"]),
-        lambda: Journal(root / "refused", refused.schema).insert_absent(refused, ["run_id", "refusal"]),
+        lambda: Journal(root / "refused", refused.schema)
+        .insert_absent(refused, ["run_id", "refusal"]),
     )
     current = runs.active_pointers(registered.read())
     pointers = Journal(root / "pointers", current.schema)
@@ -120,31 +128,43 @@ def holdout_access_decisions(spark: SparkSession, tables: str, out: str | None =
     later call that would give one of their holdouts to another run fails.
     """
     entries = read_table(spark, tables, "holdout_ledger")
-    decisions = materialize(ledger.access_decisions(read_table(spark, tables, "evaluation_attempts"), entries))
+    decisions = materialize(
+        ledger.access_decisions(read_table(spark, tables, "evaluation_attempts"), entries)
+    )
     granted = decisions.where("decision = 'granted'").selectExpr(
         "holdout_sha256", "owner_run_id AS run_id", f"{literal(ACCESS_COMPLETE)} AS access_status"
     )
     written = Workspace(output_location(spark, out, "access")).ledger
     owners = written.read().selectExpr("holdout_sha256", "run_id AS owner")
     if clash := granted.join(owners, "holdout_sha256").where("NOT owner <=> run_id").first():
-        raise IntegrityError(f"Holdout {clash.holdout_sha256} is run {clash.owner}'s; the given ledger is out of date.")
-    written.insert_absent(entries.unionByName(granted, allowMissingColumns=True), ["holdout_sha256"])
+        raise IntegrityError(
+            f"Holdout {clash.holdout_sha256} is run {clash.owner}'s; the given ledger "
+            "is out of date."
+        )
+    written.insert_absent(
+        entries.unionByName(granted, allowMissingColumns=True), ["holdout_sha256"]
+    )
     return decisions
 
 
-def recover_stopped_evaluations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def recover_stopped_evaluations(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """Complete the ledger entries whose evaluation left a sound receipt; flag doubtful ones.
 
     ``outcome`` is 'recovered', 'unchanged', 'manual_review' or 'inconsistent'. The resulting ledger
     is upserted into ``<out>/ledger``; entries that a person has to look at go to
     ``<out>/doubtful_entries``. No reservation is released.
     """
-    recovered = materialize(ledger.recover(read_table(spark, tables, "holdout_ledger"), _run_files(spark, tables)))
+    recovered = materialize(
+        ledger.recover(read_table(spark, tables, "holdout_ledger"), _run_files(spark, tables))
+    )
     doubtful = recovered.where("outcome IN ('manual_review', 'inconsistent')")
     workspace = Workspace(output_location(spark, out, "recovery"))
     concurrently(
         spark,
         lambda: workspace.ledger.upsert(recovered, ["holdout_sha256"]),
-        lambda: Journal(workspace.root / "doubtful_entries", doubtful.schema).upsert(doubtful, ["holdout_sha256"]),
+        lambda: Journal(workspace.root / "doubtful_entries", doubtful.schema)
+        .upsert(doubtful, ["holdout_sha256"]),
     )
     return recovered.drop("selection_receipts")

@@ -25,12 +25,16 @@ def record_once(root: Location, **outputs: DataFrame) -> list[DataFrame]:
         journal.insert_absent(rows, ["request_id"])
         return journal.read()
 
-    return concurrently(root.spark, *(partial(record, name, rows) for name, rows in outputs.items()))
+    return concurrently(
+        root.spark, *(partial(record, name, rows) for name, rows in outputs.items())
+    )
 
 
 def score_requests(raw: DataFrame, model: ScoringModel, root: Location) -> DataFrame:
-    """Record a decision or a rejection for every request under the model's run; return all of them."""
+    """Record a decision or a rejection for every request under the model's run; return them all."""
     parsed = parse_distinct(raw)
     decided = requests.decide(on_all_cores(parsed, "request_id"), model)
-    decisions, rejected = record_once(root / "scoring" / model.run_id, decisions=decided, rejected=requests.rejections(parsed))
+    decisions, rejected = record_once(
+        root / "scoring" / model.run_id, decisions=decided, rejected=requests.rejections(parsed)
+    )
     return requests.outcomes(decisions, rejected, model)

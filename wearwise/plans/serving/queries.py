@@ -34,7 +34,11 @@ def parse_requests(spark: SparkSession, tables: str, out: str | None = None) ->
     """
     parsed = job.parse_distinct(_raw(spark, tables))
     observations = parsed.where(requests.ACCEPTED).drop("outcome")
-    job.record_once(output_location(spark, out, "requests"), observations=observations, rejected=requests.rejections(parsed))
+    job.record_once(
+        output_location(spark, out, "requests"),
+        observations=observations,
+        rejected=requests.rejections(parsed),
+    )
     return parsed.select("request_id", "outcome", *FEATURES)
 
 
@@ -61,7 +65,9 @@ def envelope_provenance(spark: SparkSession, tables: str, out: str | None = None
     derived = {
         "scope": "training_only",
         "rows": per_measure[0]["row_count"],
-        "envelope": {row["feature"]: [row["training_min"], row["training_max"]] for row in per_measure},
+        "envelope": {
+            row["feature"]: [row["training_min"], row["training_max"]] for row in per_measure
+        },
     }
     (output_location(spark, out, "envelope") / "envelope.json").publish_json(derived)
     return small_table(spark, per_measure, compared.drop("row_count").schema)

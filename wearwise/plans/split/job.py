@@ -27,7 +27,10 @@ PARTITION_COLUMNS = ("row_id", *MODELLING_COLUMNS)
 PARTITION_IDENTITY = {"rows": "count(*)", "sha256": fingerprint(PARTITION_COLUMNS)}
 FOLD_PLAN_COLUMNS = ("row_id", LABEL, "fold")
 
-_SOURCE_IDENTITY = {"rows": "count(*)", "sha256": fingerprint(["row_id", "snapshot_id", *SOURCE_CONTRACT.columns])}
+_SOURCE_IDENTITY = {
+    "rows": "count(*)",
+    "sha256": fingerprint(["row_id", "snapshot_id", *SOURCE_CONTRACT.columns]),
+}
 _SCHEMA = f"row_id bigint, {ddl(PARTITION_CONTRACT.fields)}"
 _MANIFEST = "manifest.json"
 
@@ -44,7 +47,9 @@ def _stored_partitions(folder: Location) -> DataFrame:
 
 def _source_identity(judged: DataFrame, kept: DataFrame) -> dict:
     everything = judged.select(*named(**_SOURCE_IDENTITY))
-    whole, part = concurrently(judged.sparkSession, everything.first, kept.select(*named(**PARTITION_IDENTITY)).first)
+    whole, part = concurrently(
+        judged.sparkSession, everything.first, kept.select(*named(**PARTITION_IDENTITY)).first
+    )
     if part.rows < len(PARTITIONS):
         raise ContractError(f"Only {part.rows} of {whole.rows} source rows are fit for a split.")
     return {**whole.asDict(), "kept_rows": part.rows, "kept_sha256": part.sha256}
@@ -54,7 +59,9 @@ def _manifest(source: Mapping, partitions: Mapping[str | None, Row]) -> dict:
     """The manifest without its versions. It says nothing about the holdout's labels."""
     # Row ids are unique, so equal multisets mean that every kept row is in exactly one partition.
     if partitions[None].sha256 != source["kept_sha256"]:
-        raise IntegrityError("Training and holdout are not a disjoint and complete cover of the kept rows.")
+        raise IntegrityError(
+            "Training and holdout are not a disjoint and complete cover of the kept rows."
+        )
     training, holdout = (
         {
             "filename": f"partitions/split_name={name}",
@@ -80,12 +87,14 @@ def _manifest(source: Mapping, partitions: Mapping[str | None, Row]) -> dict:
 
 
 def publish_split(source: DataFrame, workspace: Workspace) -> dict:
-    """Cut and publish the split, or verify the published one against a new cut. Returns the manifest."""
+    """Cut and publish the split, or check the published one by a new cut; return the manifest."""
     validation.require_columns(source, SOURCE_CONTRACT)
     judged = materialize(splitting.with_exclusion_reasons(source))
     kept = judged.where("size(reasons) = 0").select(*PARTITION_COLUMNS)
     identity, assigned = concurrently(
-        workspace.spark, lambda: _source_identity(judged, kept), lambda: splitting.with_holdout(kept)
+        workspace.spark,
+        lambda: _source_identity(judged, kept),
+        lambda: splitting.with_holdout(kept),
     )
 
     if workspace.split.exists():
@@ -93,14 +102,19 @@ def publish_split(source: DataFrame, workspace: Workspace) -> dict:
         # Versions are informative: other software that cuts the same split changes nothing.
         is_same = {**_manifest(identity, expected), "versions": stored.get("versions")} == stored
         if not is_same or _describe(_stored_partitions(workspace.split)) != expected:
-            raise IntegrityError(f"The split in {workspace.split.path} differs from this one and is not replaced.")
+            raise IntegrityError(
+                f"The split in {workspace.split.path} differs from this one and is not replaced."
+            )
         return stored
 
     with workspace.split.publishing() as draft:
-        in_source_order = assigned.repartitionByRange("row_id").sortWithinPartitions("split_name", "row_id")
+        in_source_order = assigned.repartitionByRange("row_id").sortWithinPartitions(
+            "split_name", "row_id"
+        )
         concurrently(
             workspace.spark,
-            lambda: in_source_order.write.partitionBy("split_name").parquet((draft / "partitions").path),
+            lambda: in_source_order.write.partitionBy("split_name")
+            .parquet((draft / "partitions").path),
             lambda: judged.where("size(reasons) > 0").write.parquet((draft / "quarantine").path),
         )
         manifest = _manifest(identity, _describe(_stored_partitions(draft)))
@@ -114,7 +128,7 @@ def read_manifest(workspace: Workspace) -> dict:
 
 
 def resume_split(source: DataFrame, workspace: Workspace) -> dict:
-    """``publish_split``, but a published split is only checked, in one scan, to stem from ``source``."""
+    """``publish_split``, but a published split is only checked to stem from ``source``."""
     if not workspace.split.exists():
         return publish_split(source, workspace)
     manifest = read_manifest(workspace)
@@ -133,7 +147,9 @@ def identity_of(rows: DataFrame, stated: Mapping | None = None) -> dict:
     """A partition's row count and fingerprint. Fails if a manifest section states others."""
     found = rows.select(*named(**PARTITION_IDENTITY)).first().asDict()
     if stated is not None and any(stated.get(key) != value for key, value in found.items()):
-        raise IntegrityError(f"The rows in {stated.get('filename')} are not those that its manifest describes.")
+        raise IntegrityError(
+            f"The rows in {stated.get('filename')} are not those that its manifest describes."
+        )
     return found
 
 
@@ -155,7 +171,11 @@ def export_csv(workspace: Workspace) -> dict[str, dict]:
         identity_of(rows, stated[name])
         if folder != target:
             folders.write_csv(rows, files, PARTITION_CONTRACT)
-        found = folders.read_csv(workspace.spark, files.path, PARTITION_CONTRACT).select(*content).first()
+        found = (
+            folders.read_csv(workspace.spark, files.path, PARTITION_CONTRACT)
+            .select(*content)
+            .first()
+        )
         if found != rows.select(*content).first():
             raise IntegrityError(f"{files.path} does not hold the rows of the {name} partition.")
         return found.asDict()
@@ -173,5 +193,7 @@ def publish_fold_plan(planned: DataFrame, root: Location) -> tuple[str, DataFram
     if not folder.exists():
         with folder.publishing() as draft:
             draft.write_tables({"rows": plan})
-            (draft / _MANIFEST).write_text(canonical_json({"folds": FOLDS, "seed": SEED, "rows": rows, "sha256": digest}))
+            (draft / _MANIFEST).write_text(
+                canonical_json({"folds": FOLDS, "seed": SEED, "rows": rows, "sha256": digest})
+            )
     return digest, (folder / "rows").read_table(plan.schema)

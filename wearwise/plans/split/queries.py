@@ -17,7 +17,8 @@ def materialize_split(spark: SparkSession, tables: str, out: str | None = None)
     """Publish a stratified 80/20 split of the source in ``<out>/split``; describe both partitions.
 
     Identifiers and failure modes are left out, and unfit rows go to a quarantine. The holdout's
-    failures are not disclosed. A later call changes nothing, and fails if it would cut another split.
+    failures are not disclosed. A later call changes nothing, and fails if it would cut another
+    split.
     """
     workspace = Workspace(output_location(spark, out, "split"))
     manifest = job.publish_split(read_as_stored(spark, tables, "source_rows"), workspace)
@@ -30,7 +31,9 @@ def materialize_split(spark: SparkSession, tables: str, out: str | None = None)
         }
         for name in job.PARTITIONS
     ]
-    return small_table(spark, described, "split_name string, row_count bigint, failures bigint, fingerprint string")
+    return small_table(
+        spark, described, "split_name string, row_count bigint, failures bigint, fingerprint string"
+    )
 
 
 def export_split_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -52,7 +55,9 @@ def stratified_holdout(spark: SparkSession, tables: str) -> DataFrame:
     The holdout gets exactly a fifth of the rows, rounded up, and its proportional share of the
     failures. The seed and the row ids alone decide which.
     """
-    return splitting.with_holdout(read_table(spark, tables, "source_rows").where(USABLE).select("row_id", LABEL))
+    return splitting.with_holdout(
+        read_table(spark, tables, "source_rows").where(USABLE).select("row_id", LABEL)
+    )
 
 
 def stratified_holdout_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,7 +67,9 @@ def stratified_holdout_per_snapshot(spark: SparkSession, tables: str) -> DataFra
     no ``split_name``.
     """
     usable = read_table(spark, tables, "source_rows").where(USABLE)
-    return splitting.with_holdout_per_group(usable.select("row_id", "snapshot_id", LABEL), "snapshot_id")
+    return splitting.with_holdout_per_group(
+        usable.select("row_id", "snapshot_id", LABEL), "snapshot_id"
+    )
 
 
 def stratified_folds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -71,7 +78,9 @@ def stratified_folds(spark: SparkSession, tables: str, out: str | None = None) -
     The five folds differ by at most one row, overall and in each class. The job fails if a class
     has fewer than five rows.
     """
-    planned = materialize(splitting.with_folds(usable_training(spark, tables).select("row_id", LABEL)))
+    planned = materialize(
+        splitting.with_folds(usable_training(spark, tables).select("row_id", LABEL))
+    )
     _, stored = job.publish_fold_plan(planned, output_location(spark, out, "folds"))
     return stored.withColumnRenamed("fold", "new_fold")
 
@@ -120,7 +129,9 @@ def split_manifest_audit(spark: SparkSession, tables: str) -> DataFrame:
     One row per manifest and one flag per section. Anything absent, mistyped or not JSON makes its
     flag false.
     """
-    return manifests.audit(read_table(spark, tables, "split_manifests"), read_table(spark, tables, "snapshots"))
+    return manifests.audit(
+        read_table(spark, tables, "split_manifests"), read_table(spark, tables, "snapshots")
+    )
 
 
 def split_identity_diff(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,7 +147,9 @@ def split_identity_diff(spark: SparkSession, tables: str) -> DataFrame:
 def _append_snapshots(rows: DataFrame, chosen: DataFrame, journal: Journal) -> None:
     """Append all rows of those chosen snapshots that the journal does not have yet."""
     number = journal.next_number()
-    absent = chosen.join(journal.read(number).select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+    absent = chosen.join(
+        journal.read(number).select("snapshot_id").distinct(), "snapshot_id", "left_anti"
+    )
     if number == 0 or not absent.isEmpty():
         journal.append(join_salted(rows, absent, ["snapshot_id"], "left_semi"), number)
 
@@ -147,21 +160,29 @@ def verified_training_load(spark: SparkSession, tables: str, out: str | None = N
     Returns each snapshot's outcome. The holdout is not read.
     """
     training = read_table(spark, tables, "training_rows")
-    outcomes = materialize(manifests.training_load_outcomes(training, read_table(spark, tables, "split_manifests")))
+    outcomes = materialize(
+        manifests.training_load_outcomes(training, read_table(spark, tables, "split_manifests"))
+    )
     verified = Journal(output_location(spark, out, "load") / "verified_training", training.schema)
     _append_snapshots(training, outcomes.where("outcome = 'loaded'"), verified)
     return outcomes.drop("salts")
 
 
-def rebuild_training_partitions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def rebuild_training_partitions(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """Rebuild each training partition from the source and compare it with the stored one.
 
     Only partitions that are not stored at all are written, to ``<out>/rebuilt_training``. One that
     has drifted is reported and left alone, because a run may have been trained on it.
     """
-    source = read_table(spark, tables, "source_rows").select("row_id", "snapshot_id", *MODELLING_COLUMNS)
+    source = read_table(spark, tables, "source_rows").select(
+        "row_id", "snapshot_id", *MODELLING_COLUMNS
+    )
     rebuilt = source.join(read_table(spark, tables, "holdout_rows"), "row_id", "left_anti")
-    outcomes = materialize(partitions.compare_partitions(rebuilt, read_table(spark, tables, "training_rows")))
+    outcomes = materialize(
+        partitions.compare_partitions(rebuilt, read_table(spark, tables, "training_rows"))
+    )
     written = Journal(output_location(spark, out, "rebuild") / "rebuilt_training", rebuilt.schema)
     _append_snapshots(rebuilt, outcomes.where("outcome = 'written'"), written)
     return outcomes.drop("salts")

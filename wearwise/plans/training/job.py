@@ -35,7 +35,7 @@ def _choose_threshold(scores: DataFrame, model: str) -> dict:
 
 
 class _Outcome(NamedTuple):
-    """The metrics by candidate and fold and, unless the gate closed, the winner and its threshold."""
+    """The metrics by candidate and fold and, if the gate is open, the winner and its threshold."""
 
     per_fold: list[Row]
     model: bundle.Model | None = None
@@ -46,7 +46,9 @@ def _select(planned: DataFrame) -> _Outcome:
     result = cross_validation.cross_validate(planned, fit_final=True)
     per_fold = materialize(result.compare())
     listed, (winner,) = concurrently(
-        planned.sparkSession, per_fold.collect, metrics.choose_model(per_fold).select("chosen").first
+        planned.sparkSession,
+        per_fold.collect,
+        metrics.choose_model(per_fold).select("chosen").first,
     )
     if winner is None:
         return _Outcome(listed)
@@ -77,9 +79,15 @@ def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[
         texts[runs.THRESHOLD_SELECTION.name] = canonical_json(heading | selection)
         texts |= bundle.bundle_files(outcome.model, identity, selection["value"])
         manifest |= {
-            "selected_mean_average_precision": compared["candidates"][winner]["average_precision_mean"],
+            "selected_mean_average_precision": compared["candidates"][winner][
+                "average_precision_mean"
+            ],
             "threshold": selection["value"],
-            "artifact": {"directory": run_id, "model_filename": runs.MODEL.name, **receipts.hashes(texts, [runs.MODEL])},
+            "artifact": {
+                "directory": run_id,
+                "model_filename": runs.MODEL.name,
+                **receipts.hashes(texts, [runs.MODEL]),
+            },
         }
     manifest["selection_receipts"] = receipts.hashes(texts, runs.SELECTION_FILES)
     return texts | {runs.RUN_MANIFEST.name: canonical_json(manifest)}
@@ -99,10 +107,14 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
         lambda: materialize(on_all_cores(splitting.with_folds(rows), "row_id")),
     )
     outcome, (fold_plan_sha256, _) = concurrently(
-        workspace.spark, lambda: _select(planned), lambda: publish_fold_plan(planned, workspace.root)
+        workspace.spark,
+        lambda: _select(planned),
+        lambda: publish_fold_plan(planned, workspace.root),
     )
     identity = bundle.run_identity(workspace.spark, found["sha256"], fold_plan_sha256)
-    sections = {name: split_manifest[name] for name in SECTIONS} if split_manifest else {"training": found}
+    sections = (
+        {name: split_manifest[name] for name in SECTIONS} if split_manifest else {"training": found}
+    )
     run_id = bundle.run_id_of(identity)
     workspace.run_folder(run_id).publish_texts(_run_texts(outcome, identity, sections))
     workspace.activate(run_id)
@@ -111,7 +123,11 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
 
 def verify_selection(workspace: Workspace, run_id: str) -> None:
     """Fail unless the run's identity, receipts, bundle and hash chain all pass their audits."""
-    faults = verification.selection_faults(workspace.run_files(run_id), workspace.ledger_entries()).first().faults
+    faults = (
+        verification.selection_faults(workspace.run_files(run_id), workspace.ledger_entries())
+        .first()
+        .faults
+    )
     if faults:
         raise IntegrityError(f"Run {run_id} fails these audits: {', '.join(faults)}.")
 
@@ -119,8 +135,8 @@ def verify_selection(workspace: Workspace, run_id: str) -> None:
 def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     """Fit and store the forest of usable training rows, and return it as loaded back and probed.
 
-    Its threshold has about the highest F1 on out-of-bag scores, which needs no further forest. A stored
-    forest of the same identity is reused, and one of another identity is refused.
+    Its threshold has about the highest F1 on out-of-bag scores, which needs no further forest. A
+    stored forest of the same identity is reused, and one of another identity is refused.
     """
     identity = bundle.run_identity(folder.spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
     if not folder.exists():
@@ -129,7 +145,9 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
         scored = rows.select("row_id", LABEL, model.out_of_bag_risk().alias("score"))
         scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate")).dropna()
         best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
-        folder.publish_texts(bundle.bundle_files(model, identity, best.threshold if best else NEUTRAL_THRESHOLD))
+        folder.publish_texts(
+            bundle.bundle_files(model, identity, best.threshold if best else NEUTRAL_THRESHOLD)
+        )
     loaded = bundle.load_bundle(folder, bundle.run_id_of(identity))
     loaded.probe(rows)
     return loaded

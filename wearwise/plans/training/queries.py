@@ -14,7 +14,13 @@ from wearwise.protocol import BASELINE, FOREST, LOGISTIC
 from wearwise.readings import LABEL, USABLE
 from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import output_location
-from wearwise.sources.tables import HAS_FOLD, read_as_stored, read_table, small_table, usable_training
+from wearwise.sources.tables import (
+    HAS_FOLD,
+    read_as_stored,
+    read_table,
+    small_table,
+    usable_training,
+)
 
 _SELECTION_SCHEMA = """candidate string, row_count bigint, mean_ap double, std_ap double,
     mean_roc_auc double, selected boolean, threshold double,
@@ -30,7 +36,10 @@ def _ready_for_fitting(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _out_of_fold(rows: DataFrame, candidate: str) -> DataFrame:
-    return cross_validation.cross_validate(rows, [candidate]).scores.withColumnRenamed(candidate, "score")
+    return (
+        cross_validation.cross_validate(rows, [candidate])
+        .scores.withColumnRenamed(candidate, "score")
+    )
 
 
 def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -56,7 +65,10 @@ def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -
     }
     if winner := manifest["selected_model"]:
         out_of_fold = (folder / runs.THRESHOLD_SELECTION.name).read_json()["oof_metrics"]
-        reported[winner] |= {"threshold": manifest["threshold"], **{name: out_of_fold[name] for name in CONFUSION}}
+        reported[winner] |= {
+            "threshold": manifest["threshold"],
+            **{name: out_of_fold[name] for name in CONFUSION},
+        }
     return small_table(spark, list(reported.values()), _SELECTION_SCHEMA)
 
 
@@ -85,7 +97,9 @@ def prior_baseline_scores(spark: SparkSession, tables: str, out: str | None = No
     Its score for every row is published in ``<out>/baseline/scores``.
     """
     scores = _out_of_fold(_in_stored_folds(spark, tables), BASELINE)
-    stored = (output_location(spark, out, "baseline") / "baseline").publish_tables(scores=scores)["scores"]
+    stored = (
+        output_location(spark, out, "baseline") / "baseline"
+    ).publish_tables(scores=scores)["scores"]
     is_defined = "score IS NOT NULL AND failures > 0 AND failures < row_count"
     return (
         stored.groupBy("fold")
@@ -112,8 +126,13 @@ def logistic_fit(spark: SparkSession, tables: str, out: str | None = None) -> Da
         folder = output_location(spark, out, "logistic") / "logistic"
         folder.publish_texts(bundle.bundle_files(model, identity, job.NEUTRAL_THRESHOLD))
         overall = {"row_count": model.encoding.row_count, "objective": model.objective}
-        terms = [{"term": t, "coefficient": c, **overall} for t, c in zip(logistic.TERMS, model.coefficients)]
-    return small_table(spark, terms, "term string, coefficient double, row_count bigint, objective double")
+        terms = [
+            {"term": t, "coefficient": c, **overall}
+            for t, c in zip(logistic.TERMS, model.coefficients)
+        ]
+    return small_table(
+        spark, terms, "term string, coefficient double, row_count bigint, objective double"
+    )
 
 
 def logistic_out_of_fold_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +169,9 @@ def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = N
     return model.score(unseen).select("row_id", LABEL, "p_no_failure", "p_failure")
 
 
-def cross_validate_candidates(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def cross_validate_candidates(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
     """Average precision and ROC-AUC of the three candidates on each stored fold.
 
     ``ap_gain`` is the lead over the baseline on the same fold. The receipt is
@@ -158,7 +179,9 @@ def cross_validate_candidates(spark: SparkSession, tables: str, out: str | None
     """
     result = cross_validation.cross_validate(_ready_for_fitting(spark, tables))
     per_fold, (fold_plan_sha256,) = concurrently(
-        spark, lambda: materialize(result.compare()), result.scores.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first
+        spark,
+        lambda: materialize(result.compare()),
+        result.scores.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first,
     )
     receipt = receipts.cross_validation(per_fold.collect(), fold_plan_sha256)
     (output_location(spark, out, "cross-validation") / runs.CV_RESULTS.name).publish_json(receipt)

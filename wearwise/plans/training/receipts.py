@@ -33,7 +33,9 @@ def cross_validation(per_fold: Sequence[Row], fold_plan_sha256: str) -> dict:
             values = figures[f"{metric}_by_fold"] = by_fold(name, metric)
             figures[f"{metric}_mean"], figures[f"{metric}_std"] = _mean(values), _deviation(values)
         if name in MODELS:
-            gains = figures[f"average_precision_delta_vs_{BASELINE}_by_fold"] = by_fold(name, "ap_gain")
+            gains = figures[f"average_precision_delta_vs_{BASELINE}_by_fold"] = by_fold(
+                name, "ap_gain"
+            )
             figures[f"average_precision_mean_delta_vs_{BASELINE}"] = _mean(gains)
     return {"fold_plan_sha256": fold_plan_sha256, "folds": FOLDS, "candidates": candidates}
 
@@ -53,7 +55,9 @@ def decision_figures(at_threshold: Row) -> dict:
 
 def threshold_selection(model: str, best: Row, pooled: Row) -> dict:
     """The chosen threshold and how it did on the out-of-fold scores."""
-    diagnostics = {f"{name}_pooled_diagnostic": pooled[name] for name in ("average_precision", "roc_auc")}
+    diagnostics = {
+        f"{name}_pooled_diagnostic": pooled[name] for name in ("average_precision", "roc_auc")
+    }
     return {
         "selected_model": model,
         "decision_rule": DECISION_RULE,
@@ -64,20 +68,32 @@ def threshold_selection(model: str, best: Row, pooled: Row) -> dict:
 
 def selection_report(run_id: str, compared: Mapping, selection: Mapping | None) -> str:
     """The outcome of a run for people to read."""
-    lines = [f"# Run {run_id}", "", "| Candidate | Mean AP | Deviation | Mean ROC-AUC |", "|---|---:|---:|---:|"]
+    lines = [
+        f"# Run {run_id}",
+        "",
+        "| Candidate | Mean AP | Deviation | Mean ROC-AUC |",
+        "|---|---:|---:|---:|",
+    ]
     for name, figures in compared["candidates"].items():
-        shown = (figures[key] for key in ("average_precision_mean", "average_precision_std", "roc_auc_mean"))
+        shown = (
+            figures[key]
+            for key in ("average_precision_mean", "average_precision_std", "roc_auc_mean")
+        )
         lines.append(f"| {name} | {' | '.join(f'{value:.4f}' for value in shown)} |")
     if selection is None:
         verdict = "Neither model beat the baseline, so none was stored."
     else:
         verdict = (
-            f"{selection['selected_model']} won. Its threshold {selection['value']:.4f} reached an F1 of "
-            f"{selection['oof_metrics']['f1']:.4f} on the scores that it was chosen from, which flatters it."
+            f"{selection['selected_model']} won. Its threshold "
+            f"{selection['value']:.4f} reached an F1 of "
+            f"{selection['oof_metrics']['f1']:.4f} on the scores that it was chosen "
+            "from, which flatters it."
         )
     return "\n".join([*lines, "", verdict, "Only training rows were read.", ""])
 
 
 def hashes(texts: Mapping[str, str], files: Sequence[RunFile]) -> dict[str, str | None]:
     """The hashes that a receipt declares for other files; None for one that does not exist."""
-    return {file.sha256: text_sha256(texts[file.name]) if file.name in texts else None for file in files}
+    return {
+        file.sha256: text_sha256(texts[file.name]) if file.name in texts else None for file in files
+    }

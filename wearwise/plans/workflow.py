@@ -26,17 +26,23 @@ from wearwise.sources.tables import read_as_stored, read_table, small_table
 
 STAGES = ("split", "profile", "train", "evaluate", "score")
 
-_RESULT_SCHEMA = """source_count bigint, kept_count bigint, training_count bigint, holdout_count bigint,
+_RESULT_SCHEMA = """source_count bigint, kept_count bigint,
+    training_count bigint, holdout_count bigint,
     selected_model string, threshold double, average_precision double, roc_auc double,
-    rejected_requests bigint, abstained_requests bigint, scored_requests bigint, flagged_requests bigint"""
+    rejected_requests bigint, abstained_requests bigint,
+    scored_requests bigint, flagged_requests bigint"""
 
 _log = logging.getLogger(__name__)
 
 
 def load_serving_model(workspace: Workspace) -> ScoringModel:
-    """The active run's model, but only if the run is intact, evaluated and complete on the ledger."""
+    """The active run's model, if the run is intact, evaluated and complete on the ledger."""
     run_id = workspace.active_manifest()["run_id"]
-    verdict = verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries()).first().verdict
+    verdict = (
+        verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries())
+        .first()
+        .verdict
+    )
     if verdict != "servable":
         raise IntegrityError(f"Run {run_id} may not score requests: {verdict}.")
     return load_bundle(workspace.run_folder(run_id), run_id)
@@ -75,7 +81,11 @@ class Workflow:
 
     def profile(self) -> dict:
         """Describe the training partition."""
-        return {"figures": publish_profile(split_job.verified_training(self.workspace), self.workspace.root).count()}
+        return {
+            "figures": publish_profile(
+                split_job.verified_training(self.workspace), self.workspace.root
+            ).count()
+        }
 
     def train(self) -> dict:
         """Choose a model and its threshold on the training partition."""
@@ -117,12 +127,15 @@ def source_to_decisions(
 ) -> DataFrame:
     """Split, profile, train, evaluate once and score, resuming whatever ``out`` already holds.
 
-    Returns one row with the main figures, or none if no model beats the baseline. Asking for the whole
-    workflow confirms its final evaluation; with ``confirmed=False`` it fails before that instead.
+    Returns one row with the main figures, or none if no model beats the baseline. Asking for the
+    whole workflow confirms its final evaluation; with ``confirmed=False`` it fails before that
+    instead.
     """
     workflow = Workflow(tables, Workspace(output_location(spark, out, "workflow")), confirmed)
     try:
-        figures = [{name: value for _, reported in workflow.run() for name, value in reported.items()}]
+        figures = [
+            {name: value for _, reported in workflow.run() for name, value in reported.items()}
+        ]
     except GateClosedError:
         figures = []
     return small_table(spark, figures, _RESULT_SCHEMA)

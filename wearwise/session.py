@@ -27,7 +27,9 @@ TASK_ROWS = "spark.wearwise.taskRows"
 BROADCAST_BYTES = "spark.wearwise.broadcastBytes"
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session built elsewhere."""
     builder = SparkSession.builder.appName("wearwise")
     if master:
@@ -77,7 +79,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Stored rows, shuffled by a unique key only if they have fewer partitions than there are cores."""
+    """Stored rows, shuffled by a unique key only if there are more cores than partitions."""
     slots = task_slots(rows.sparkSession)
     return rows if rows.rdd.getNumPartitions() >= slots else rows.repartition(slots, key)
 

@@ -19,7 +19,12 @@ def read_snapshot_folders(spark: SparkSession, root: str) -> DataFrame:
     """``<root>/<snapshot_id>/<file>`` as a ``snapshot_files`` table. Spark skips empty files."""
     return (
         _files(spark, f"{root}/*")
-        .selectExpr("file_path", "try_cast(folder AS bigint) AS snapshot_id", "file_name", "content AS file_bytes")
+        .selectExpr(
+            "file_path",
+            "try_cast(folder AS bigint) AS snapshot_id",
+            "file_name",
+            "content AS file_bytes",
+        )
         .where("snapshot_id IS NOT NULL")
     )
 
@@ -36,18 +41,22 @@ def read_run_folders(spark: SparkSession, root: str, run_id: str = "*") -> DataF
     )
 
 
-def read_csv(spark: SparkSession, path: str, contract: TableContract = SOURCE_CONTRACT) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, contract: TableContract = SOURCE_CONTRACT
+) -> DataFrame:
     """CSV files of any size as typed rows under the contract's column names.
 
-    Large files are split between tasks, so no cell may hold a line break. A file with another header
-    or a record of another length fails the job. A cell that does not fit its type becomes null, for
-    the contract rules to report.
+    Large files are split between tasks, so no cell may hold a line break. A file with another
+    header or a record of another length fails the job. A cell that does not fit its type becomes
+    null, for the contract rules to report.
     """
     location = Location(spark, path)
     if not location.exists() or location.size() == 0:
         raise ContractError(f"There is no CSV data at {path}.")
     as_text = ", ".join(f"`{column.header}` string" for column in contract.fields)
-    cells = spark.read.csv(path, as_text, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    cells = spark.read.csv(
+        path, as_text, header=True, enforceSchema=False, escape='"', mode="FAILFAST"
+    )
     typed = {
         column.name: csv_text.typed_cell(csv_text.present_cell("cells", place), column)
         for place, column in enumerate(contract.fields)
@@ -60,5 +69,9 @@ def write_csv(rows: DataFrame, target: Location, contract: TableContract) -> Non
     headed = named(**{column.header: column.name for column in contract.fields})
     with target.publishing() as draft:
         rows.orderBy("row_id").select(*headed).write.csv(
-            draft.path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+            draft.path,
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
         )

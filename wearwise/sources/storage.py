@@ -127,7 +127,9 @@ class Location:
                 for name, text in texts.items():
                     (draft / name).write_text(text)
         elif changed := [name for name, text in texts.items() if (self / name).read_text() != text]:
-            raise IntegrityError(f"{self.path} holds another {', '.join(changed)} and is not replaced.")
+            raise IntegrityError(
+                f"{self.path} holds another {', '.join(changed)} and is not replaced."
+            )
 
     def publish_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish tables together by the rule of ``publish_text``, and return them as stored."""

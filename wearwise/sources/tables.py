@@ -21,12 +21,14 @@ def ddl(fields: Sequence[Field]) -> str:
 
 SCHEMAS = {
     "source_rows": f"row_id bigint, snapshot_id bigint, {ddl(SOURCE_FIELDS)}",
-    "training_rows": f"row_id bigint, snapshot_id bigint, {ddl(PARTITION_CONTRACT.fields)}, fold int",
+    "training_rows": f"""row_id bigint, snapshot_id bigint, {ddl(PARTITION_CONTRACT.fields)},
+        fold int""",
     "holdout_rows": f"row_id bigint, snapshot_id bigint, {ddl(PARTITION_CONTRACT.fields)}",
     "candidate_scores": """row_id bigint, snapshot_id bigint, candidate string, fold int,
         machine_failure int, score double""",
     "holdout_scores": "row_id bigint, p_no_failure double, p_failure double",
-    "predict_requests": "request_id bigint, received_at timestamp, caller string, request_body string",
+    "predict_requests": """request_id bigint, received_at timestamp, caller string,
+        request_body string""",
     "snapshots": """snapshot_id bigint, load_stage string, dataset_name string, source_url string,
         doi string, license_name string, expected_rows bigint,
         archive_filename string, archive_size_bytes bigint, archive_sha256 string,

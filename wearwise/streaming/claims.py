@@ -12,7 +12,9 @@ from wearwise.streaming import runner
 from wearwise.streaming.runner import Pace
 
 
-def stream_ledger_claims(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ledger_claims(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Reserve each free holdout for the first eligible attempt that arrives.
 
     A claim, kept in ``<out>/ledger_claims/claims``, stands even if an earlier attempt turns up
@@ -32,7 +34,7 @@ def stream_ledger_claims(spark: SparkSession, tables: str, out: str | None = Non
     def claim(batch: DataFrame, batch_id: int) -> None:
         fresh = runner.first_arrivals(batch, batch_id, [attempts], "attempt_id", "requested_at")
         taken = spent.union(claims.read(batch_id).select("holdout_sha256"))
-        # Attempts are reduced to one per holdout before the join, so a much-wanted one is no hot key.
+        # Attempts are reduced to one per holdout first, so a much-wanted one is no hot key.
         granted = ledger.first_claims(fresh).join(taken, "holdout_sha256", "left_anti")
         concurrently(
             batch.sparkSession,
@@ -43,4 +45,6 @@ def stream_ledger_claims(spark: SparkSession, tables: str, out: str | None = Non
     runner.run(eligible, root, pace, claim)
     contention = named(eligible_attempts="count(*)", contending_runs="count(DISTINCT run_id)")
     claimed = claims.read().select("holdout_sha256", "attempt_id", "run_id")
-    return attempts.read().groupBy("holdout_sha256").agg(*contention).join(claimed, "holdout_sha256")
+    return (
+        attempts.read().groupBy("holdout_sha256").agg(*contention).join(claimed, "holdout_sha256")
+    )

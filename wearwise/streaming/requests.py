@@ -22,16 +22,22 @@ _FATES = {
 
 
 def _parsed_stream(spark: SparkSession, tables: str, pace: Pace) -> DataFrame:
-    return requests.parse(read_stream(spark, tables, "predict_requests", pace.files_per_batch).drop("caller"))
+    return requests.parse(
+        read_stream(spark, tables, "predict_requests", pace.files_per_batch).drop("caller")
+    )
 
 
-def score_stream(parsed: DataFrame, model: ScoringModel, root: Location, pace: Pace = Pace()) -> DataFrame:
-    """Write each parsed request once to ``<root>/decisions`` or ``<root>/rejected``; return the former."""
+def score_stream(
+    parsed: DataFrame, model: ScoringModel, root: Location, pace: Pace = Pace()
+) -> DataFrame:
+    """Write each request once to ``<root>/rejected`` or ``<root>/decisions``; return the latter."""
     decisions = Journal(root / "decisions", requests.decide(parsed, model).schema)
     rejected = Journal(root / "rejected", requests.rejections(parsed).schema)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        fresh = runner.first_arrivals(batch, batch_id, [decisions, rejected], "request_id", "received_at")
+        fresh = runner.first_arrivals(
+            batch, batch_id, [decisions, rejected], "request_id", "received_at"
+        )
         decided = requests.decide(on_all_cores(fresh, "request_id"), model)
         concurrently(
             batch.sparkSession,
@@ -43,7 +49,9 @@ def score_stream(parsed: DataFrame, model: ScoringModel, root: Location, pace: P
     return decisions.read()
 
 
-def score_requests_stream(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def score_requests_stream(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Decide arriving requests, each once, with the forest in ``<out>/forest``.
 
     The forest is fitted first if it is absent, and is loaded and verified once. Decisions and
@@ -51,26 +59,40 @@ def score_requests_stream(spark: SparkSession, tables: str, out: str | None = No
     """
     root = output_location(spark, out, "stream")
     model = store_forest(usable_training(spark, tables, spread=True), root / "forest")
-    decisions = score_stream(_parsed_stream(spark, tables, pace), model, root / "scoring_stream", pace)
-    return decisions.select("request_id", "received_at", "domain_status", "threshold", "risk_score", "predicted_failure")
+    decisions = score_stream(
+        _parsed_stream(spark, tables, pace), model, root / "scoring_stream", pace
+    )
+    return decisions.select(
+        "request_id", "received_at", "domain_status", "threshold", "risk_score", "predicted_failure"
+    )
 
 
 def _hourly(fates: DataFrame) -> DataFrame:
     # Hours are cut on the epoch, so the session's time zone plays no part.
-    hour = f"timestamp_micros(unix_micros(received_at) - pmod(unix_micros(received_at), {_HOUR_MICROS}))"
+    hour = (
+        "timestamp_micros(unix_micros(received_at) - pmod(unix_micros(received_at), "
+        f"{_HOUR_MICROS}))"
+    )
     counts = {fate: f"count_if(fate = {literal(fate)})" for fate in _FATES}
     return fates.groupBy(*named(hour_start=hour)).agg(*named(requests="count(*)", **counts))
 
 
-def stream_request_outcomes(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count rejected, abstained and scorable requests per UTC hour as they arrive.
 
     A late request corrects its own hour in ``<out>/request_outcomes/hourly``. Of each request only
     the id, time and fate are kept.
     """
     root = output_location(spark, out, "stream") / "request_outcomes"
-    fates = _parsed_stream(spark, tables, pace).select("request_id", "received_at", *named(fate=first_label(_FATES)))
-    counted, hourly = Journal(root / "counted", fates.schema), Journal(root / "hourly", _hourly(fates).schema)
+    fates = _parsed_stream(spark, tables, pace).select(
+        "request_id", "received_at", *named(fate=first_label(_FATES))
+    )
+    counted, hourly = (
+        Journal(root / "counted", fates.schema),
+        Journal(root / "hourly", _hourly(fates).schema),
+    )
 
     def count(batch: DataFrame, batch_id: int) -> None:
         fresh = runner.first_arrivals(batch, batch_id, [counted], "request_id", "received_at")
@@ -79,7 +101,9 @@ def stream_request_outcomes(spark: SparkSession, tables: str, out: str | None =
         sums = named(**{name: f"sum({name})" for name in ("requests", *_FATES)})
         concurrently(
             batch.sparkSession,
-            lambda: hourly.append_batch(added.union(earlier).groupBy("hour_start").agg(*sums), batch_id),
+            lambda: hourly.append_batch(
+                added.union(earlier).groupBy("hour_start").agg(*sums), batch_id
+            ),
             lambda: counted.append_batch(fresh, batch_id),
         )
 

@@ -44,7 +44,9 @@ def run(
         query.stop()
 
 
-def first_arrivals(batch: DataFrame, batch_id: int, outputs: Sequence[Journal], key: str, time: str) -> DataFrame:
+def first_arrivals(
+    batch: DataFrame, batch_id: int, outputs: Sequence[Journal], key: str, time: str
+) -> DataFrame:
     """The rows of a batch that no earlier batch has put into one of ``outputs``, each once.
 
     A watermark would lose rows that are later than it allows, and state without one grows for ever.
@@ -56,8 +58,12 @@ def first_arrivals(batch: DataFrame, batch_id: int, outputs: Sequence[Journal],
         return arrived
     ends = (f"unix_micros({end}({time}))" for end in ("min", "max"))
     size, start, end = arrived.selectExpr("count(*)", *ends).first()
-    in_span = f"{time} BETWEEN timestamp_micros({literal(start)}) AND timestamp_micros({literal(end)})"
-    seen = reduce(DataFrame.union, (output.read(batch_id).where(in_span).select(key) for output in outputs))
+    in_span = (
+        f"{time} BETWEEN timestamp_micros({literal(start)}) AND timestamp_micros({literal(end)})"
+    )
+    seen = reduce(
+        DataFrame.union, (output.read(batch_id).where(in_span).select(key) for output in outputs)
+    )
     if size * _KEY_BYTES <= broadcast_bytes(batch.sparkSession):
         # The earlier keys are then only scanned, and none but the batch's own are shuffled.
         seen = seen.join(F.broadcast(arrived.select(key)), key, "left_semi")

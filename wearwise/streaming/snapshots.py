@@ -13,7 +13,9 @@ from wearwise.streaming import runner
 from wearwise.streaming.runner import Pace
 
 
-def stream_csv_intake(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_csv_intake(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Verify each pinned CSV on arrival and load it whole into ``<out>/csv_intake/readings``.
 
     Returns the log beside it, with each file's outcome and loaded rows. A snapshot that has been
@@ -27,9 +29,14 @@ def stream_csv_intake(spark: SparkSession, tables: str, out: str | None = None,
         return csv_files.typed_records(batch, ["snapshot_id"], SOURCE_CONTRACT)
 
     def logged(batch: DataFrame) -> DataFrame:
-        return batch.selectExpr("snapshot_id", "outcome", "bigint(coalesce(array_size(records), 0)) AS loaded_rows")
+        return batch.selectExpr(
+            "snapshot_id", "outcome", "bigint(coalesce(array_size(records), 0)) AS loaded_rows"
+        )
 
-    readings, log = Journal(root / "readings", typed(read).schema), Journal(root / "log", logged(read).schema)
+    readings, log = (
+        Journal(root / "readings", typed(read).schema),
+        Journal(root / "log", logged(read).schema),
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         loaded = log.read(batch_id).where("outcome = 'loaded'")
@@ -47,7 +54,9 @@ def stream_csv_intake(spark: SparkSession, tables: str, out: str | None = None,
     return log.latest(["snapshot_id"])
 
 
-def stream_snapshot_quality(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_snapshot_quality(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a running summary of every snapshot while its rows arrive.
 
     ``completeness`` is 'short', 'complete', 'over' or 'unknown' against the catalog. The state is
@@ -62,13 +71,19 @@ def stream_snapshot_quality(spark: SparkSession, tables: str, out: str | None =
         "failures": f"count_if({USABLE} AND {LABEL} = 1)",
     }
     signs = {"short": "<", "complete": "=", "over": ">"}
-    completeness = first_label({word: f"row_count {sign} expected_rows" for word, sign in signs.items()}, "unknown")
+    completeness = first_label(
+        {word: f"row_count {sign} expected_rows" for word, sign in signs.items()}, "unknown"
+    )
     changed = (
         read_stream(spark, tables, "source_rows", pace.files_per_batch)
         .groupBy("snapshot_id")
         .agg(*named(**counters))
         .join(read_table(spark, tables, "snapshots"), "snapshot_id", "left")
-        .select("snapshot_id", *counters, *named(prevalence="try_divide(failures, usable_rows)", completeness=completeness))
+        .select(
+            "snapshot_id",
+            *counters,
+            *named(prevalence="try_divide(failures, usable_rows)", completeness=completeness),
+        )
     )
     summaries = Journal(root / "summaries", changed.schema)
 
