@@ -69,10 +69,8 @@ class ScoringModel(NamedTuple):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_no_failure`` and ``p_failure``. Invalid probabilities fail the job."""
         problem = probability_problem("1 - risk", "risk")
-        checked = (
-            f"if({problem} IS NULL, risk, raise_error('Invalid class probabilities: ' "
-            f"|| {problem}))"
-        )
+        complaint = f"raise_error('Invalid class probabilities: ' || {problem})"
+        checked = f"if({problem} IS NULL, risk, {complaint})"
         return (
             rows.withColumn("risk", self.model.risk())
             .select(*rows.columns, *named(p_failure=checked))
@@ -136,16 +134,13 @@ def bundle_files(model: Model, identity: Mapping[str, Any], threshold: float) ->
 
 def load_bundle(folder: Location, run_id: str | None = None) -> ScoringModel:
     """The stored model, if its hash, identity, kind, classes and feature order are as stated."""
-    manifest, model_text = (
-        (folder / ARTIFACT_MANIFEST.name).read_json(),
-        (folder / MODEL.name).read_text(),
-    )
+    manifest = (folder / ARTIFACT_MANIFEST.name).read_json()
+    model_text = (folder / MODEL.name).read_text()
     try:
         stored = json.loads(model_text)
         checks = {
             "hash": text_sha256(model_text) == manifest["model_sha256"],
-            "identity": run_id_of(manifest) == manifest["run_id"]
-            and run_id in (None, manifest["run_id"]),
+            "identity": run_id_of(manifest) == manifest["run_id"] == (run_id or manifest["run_id"]),
             "model kind": stored["kind"] == manifest["selected_model"],
             "classes": stored["classes"] == CLASSES,
             "feature order": stored["features"] == list(FEATURES),

@@ -102,8 +102,5 @@ def cross_validate(
 def fit_on_all(rows: DataFrame, candidate: str) -> Model | None:
     """One model of all rows; None for a logistic model if a class is absent."""
     unfolded = rows.withColumn("fold", F.lit(0))
-    return (
-        _LEARNERS[candidate]
-        .fit_without_folds(unfolded, fit_encodings(unfolded, [NO_FOLD]))
-        .get(NO_FOLD)
-    )
+    encodings = fit_encodings(unfolded, [NO_FOLD])
+    return _LEARNERS[candidate].fit_without_folds(unfolded, encodings).get(NO_FOLD)

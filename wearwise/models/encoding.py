@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from wearwise.functions.sql import fan_out, literal, named, record
@@ -30,10 +31,14 @@ class Encoding(NamedTuple):
         The last digits depend on the order in which partial sums met, and are dropped.
         """
         means, scales = (
-            [float(f"{value:.13g}") for value in statistics[key]] for key in ("means", "scales")
+            [float(f"{value:.10g}") for value in statistics[key]] for key in ("means", "scales")
         )
         return cls(means, scales, statistics.non_failures, statistics.failures)
 
+    def is_close_to(self, other: "Encoding") -> bool:
+        """Whether the two differ by no more than adding up the same rows in another order would."""
+        return all(np.allclose(own, others, rtol=1e-11, atol=0) for own, others in zip(self, other))
+
     @property
     def row_count(self) -> int:
         return self.non_failures + self.failures
@@ -74,10 +79,8 @@ def fitted_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     MLlib's ``StandardScaler`` would use the sample deviation, and fit one group per job.
     """
     means = ", ".join(f"coalesce(avg({name}), 0D)" for name in MEASURE_NAMES)
-    scales = (
-        ", ".join(
-            f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in MEASURE_NAMES
-        )
+    scales = ", ".join(
+        f"if(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in MEASURE_NAMES
     )
     return rows.groupBy(*by).agg(
         *named(
@@ -91,10 +94,8 @@ def fitted_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _statistics_without(rows: DataFrame, left_out: Sequence[int]) -> DataFrame:
     """``fitted_statistics`` of the rows outside each fold. Copies are summed before the shuffle."""
-    copies = (
-        rows.selectExpr("*", f"explode({literal(left_out)}) AS left_out").where("fold != left_out")
-    )
-    return fitted_statistics(copies, ["left_out"])
+    copies = rows.selectExpr("*", f"explode({literal(left_out)}) AS left_out")
+    return fitted_statistics(copies.where("fold != left_out"), ["left_out"])
 
 
 def fit_encodings(rows: DataFrame, left_out: Sequence[int]) -> dict[int, Encoding]:

@@ -31,10 +31,10 @@ MAX_ITERATIONS = 1000
 _RELATIVE_GAP = 1e-12
 _MODELS_PER_PASS = 1000
 _BLOCK_ROWS = 50_000
-_PER_SNAPSHOT = (
-    "snapshot_id bigint, row_count bigint, failures bigint, coefficients "
-    "array<double>, objective double"
-)
+# Adding to all types what is taken from the constant changes no score; the optimum has none of it.
+_IDLE_DIRECTION = np.array([*(0.5 for _ in TYPES), *(0 for _ in MEASURE_NAMES), -0.5])
+_PER_SNAPSHOT = """snapshot_id bigint, row_count bigint, failures bigint,
+    coefficients array<double>, objective double"""
 
 
 def _risk(raw_weights: Iterable[str]) -> Column:
@@ -107,7 +107,8 @@ class _Search:
     @property
     def coefficients(self) -> list[float]:
         """Without the digits that depend on how the rows were partitioned."""
-        return (self.best.round(7) + 0.0).tolist()
+        steady = self.best - _IDLE_DIRECTION * (_IDLE_DIRECTION @ self.best)
+        return (steady.round(7) + 0.0).tolist()
 
 
 def _numeric(rows: DataFrame, part: str) -> DataFrame:

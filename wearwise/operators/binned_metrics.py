@@ -72,10 +72,8 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     best, worst = "tp / (tp + fp - good)", "(tp - bad + 1) / (tp - bad + 1 + fp)"
 
     def mean_over_failures(value: str, where: str = "true") -> str:
-        return (
-            f"if(sum(good) > 0, try_divide(sum(if(bad > 0 AND {where}, bad * "
-            f"({value}), 0)), sum(bad)), NULL)"
-        )
+        summed = f"sum(if(bad > 0 AND {where}, bad * ({value}), 0))"
+        return f"if(sum(good) > 0, try_divide({summed}, sum(bad)), NULL)"
 
     ap_error = mean_over_failures(
         f"greatest({best} - {precision}, {precision} - {worst})", "blurred"

@@ -20,19 +20,11 @@ def access_decisions(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     one aggregate per holdout says what any attempt finds there.
     """
     attempts = attempts.distinct()
-    holdouts = (
-        attempts.groupBy("holdout_sha256")
-        .agg(
-            *named(first=f"min(if({ELIGIBLE}, {_ATTEMPT}, NULL))", salts=salts_in_use("attempt_id"))
-        )
-        .join(
-            ledger.selectExpr(
-                "holdout_sha256", f"struct(run_id, {IS_COMPLETE} AS complete) AS listed"
-            ),
-            "holdout_sha256",
-            "left",
-        )
+    firsts = attempts.groupBy("holdout_sha256").agg(
+        *named(first=f"min(if({ELIGIBLE}, {_ATTEMPT}, NULL))", salts=salts_in_use("attempt_id"))
     )
+    listed = named(listed=record(run_id="run_id", complete=IS_COMPLETE))
+    holdouts = firsts.join(ledger.select("holdout_sha256", *listed), "holdout_sha256", "left")
     granted_entry = record(run_id="first.run_id", complete="true")
     decision = first_label(
         {

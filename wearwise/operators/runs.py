@@ -96,15 +96,9 @@ def gather(
 
 def with_recomputed_identity(runs: DataFrame) -> DataFrame:
     """Add what the configuration hash and the id of gathered runs should be."""
-    return runs.withColumns(
-        {
-            "due_configuration_sha256": F.sha2(
-                canonical_part("manifest_text", "configuration"), 256
-            ),
-            "due_run_id": F.sha2(canonical_part("manifest_text", RUN_IDENTITY), 256)
-            .substr(1, RUN_ID_LENGTH),
-        }
-    )
+    configuration = F.sha2(canonical_part("manifest_text", "configuration"), 256)
+    run_id = F.sha2(canonical_part("manifest_text", RUN_IDENTITY), 256).substr(1, RUN_ID_LENGTH)
+    return runs.withColumns({"due_configuration_sha256": configuration, "due_run_id": run_id})
 
 
 def registrations(run_files: DataFrame) -> DataFrame:

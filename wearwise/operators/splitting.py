@@ -135,9 +135,9 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFra
 
 
 def with_exclusion_reasons(rows: DataFrame) -> DataFrame:
-    """Add ``reasons``, empty for the source rows that go into a split.
+    """Add ``is_kept`` for the source rows that go into a split, and the others' ``reasons``.
 
-    Those are the usable rows with a positive ``udi``, each ``udi`` once per snapshot.
+    Kept are the usable rows with a positive ``udi``, each ``udi`` once per snapshot.
     """
     keys, is_fit = ["snapshot_id", "udi"], f"{USABLE} AND udi > 0"
     flagged = with_repeat_flag(rows, repeated_keys(rows.where(is_fit), keys), keys, "repeated")
@@ -149,4 +149,5 @@ def with_exclusion_reasons(rows: DataFrame) -> DataFrame:
     }
     reasons = {name: f"NOT {all_of(condition)}" for name, condition in required.items()}
     reasons["repeated_udi"] = f"repeated AND {is_fit}"
-    return flagged.select(*rows.columns, *named(reasons=all_labels(reasons)))
+    is_kept = all_of(is_fit, "NOT repeated")
+    return flagged.select(*rows.columns, *named(is_kept=is_kept, reasons=all_labels(reasons)))

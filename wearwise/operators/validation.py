@@ -43,6 +43,7 @@ def require_columns(rows: DataFrame, contract: TableContract) -> None:
     names = [name for name, _ in found]
     expected = {column.name: column.sql_type for column in contract.fields}
     strangers = [name for name in names if name not in expected]
+    is_reordered = names != list(expected) and sorted(names) == sorted(expected)
     faults = {
         "columns that leak the label": [name for name in strangers if name in LEAKING_COLUMNS],
         "unexpected columns": [name for name in strangers if name not in LEAKING_COLUMNS],
@@ -51,9 +52,7 @@ def require_columns(rows: DataFrame, contract: TableContract) -> None:
         "wrong types": [
             f"{name} {kind}" for name, kind in found if expected.get(name, kind) != kind
         ],
-        "wrong order": names
-        if names != list(expected) and sorted(names) == sorted(expected)
-        else [],
+        "wrong order": names if is_reordered else [],
     }
     if any(faults.values()):
         listed = (f"{fault}: {', '.join(items)}" for fault, items in faults.items() if items)
@@ -220,7 +219,9 @@ def with_broken_rules(rows: DataFrame) -> DataFrame:
         "prefix": contract.row_rules["type_prefix"],
         **{f"repeated_{name}": f"repeated_{name}" for name in contract.identifiers},
     }
-    return flagged.select(*rows.columns, *named(broken_rules=all_labels(rules)))
+    return computed_once(flagged, broken_rules=all_labels(rules)).select(
+        *rows.columns, "broken_rules"
+    )
 
 
 def column_quality(rows: DataFrame, contract: TableContract) -> DataFrame:

@@ -54,27 +54,12 @@ def _measure(model: ScoringModel, holdout: DataFrame) -> dict:
 
 
 def _report(run_id: str, rows: int, measured: Mapping) -> str:
-    figures = (f"| {name} | {value} |" for name, value in sorted(measured.items()))
-    opening = f"The frozen model and threshold were applied once to {rows} sealed rows."
-    caution = (
-        "Scores rank risks. They are not calibrated probabilities, because the classes "
-        "were balanced."
-    )
+    figures = "\n".join(f"| {name} | {value} |" for name, value in sorted(measured.items()))
     return (
-        "\n".join(
-            [
-                f"# Run {run_id}",
-                "",
-                opening,
-                "",
-                "| Figure | Value |",
-                "|---|---|",
-                *figures,
-                "",
-                caution,
-                "",
-            ]
-        )
+        f"# Run {run_id}\n\n"
+        f"The frozen model and threshold were applied once to {rows} sealed rows.\n\n"
+        f"| Figure | Value |\n|---|---|\n{figures}\n\n"
+        "Scores rank risks. They are not calibrated probabilities, as the classes were balanced.\n"
     )
 
 

@@ -29,10 +29,8 @@ def file_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
     One row per fault, with the ``problem`` 'missing', 'size', 'hash' or 'unpinned' and what is
     really stored. Sound files and provenance records give no row.
     """
-    catalog, files = (
-        read_table(spark, tables, "snapshots"),
-        read_table(spark, tables, "snapshot_files"),
-    )
+    catalog = read_table(spark, tables, "snapshots")
+    files = read_table(spark, tables, "snapshot_files")
     return deliveries.integrity_faults(catalog, files)
 
 
@@ -139,10 +137,8 @@ def ingest_snapshot_csv(spark: SparkSession, tables: str, out: str | None = None
     A snapshot is loaded once. Files that are altered, unreadable or wrongly headed are listed with
     the reason in ``<out>/skipped``.
     """
-    catalog, files = (
-        read_table(spark, tables, "snapshots"),
-        read_table(spark, tables, "snapshot_files", spread=True),
-    )
+    catalog = read_table(spark, tables, "snapshots")
+    files = read_table(spark, tables, "snapshot_files", spread=True)
     read = materialize(deliveries.read_pinned_csvs(catalog, files))
     typed = csv_files.typed_records(read, ["snapshot_id"], SOURCE_CONTRACT)
     skipped = read.where("outcome != 'loaded'").selectExpr("snapshot_id", "outcome AS reason")

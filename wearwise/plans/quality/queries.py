@@ -10,7 +10,6 @@ from wearwise.readings import (
     SOURCE_COLUMNS,
     SOURCE_CONTRACT,
 )
-from wearwise.session import materialize
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_table
 
@@ -38,7 +37,7 @@ def source_row_quarantine(spark: SparkSession, tables: str, out: str | None = No
     ``<out>/screened/quarantined`` gets the other rows as they are. Returns all rules that each of
     those breaks.
     """
-    judged = materialize(validation.with_broken_rules(_source(spark, tables)))
+    judged = validation.with_broken_rules(_source(spark, tables))
     stored = (output_location(spark, out, "quarantine") / "screened").publish_tables(
         passed=judged.where("size(broken_rules) = 0").select("row_id", *MODELLING_COLUMNS),
         quarantined=judged.where("size(broken_rules) > 0"),

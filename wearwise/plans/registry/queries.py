@@ -93,16 +93,14 @@ def active_run_registry(spark: SparkSession, tables: str, out: str | None = None
     """
     root = output_location(spark, out, "registry") / "registry"
     offered = materialize(runs.registrations(_run_files(spark, tables)))
-    accepted, refused = (
-        offered.where("refusal IS NULL").drop("refusal"),
-        offered.where("refusal IS NOT NULL"),
-    )
+    accepted = offered.where("refusal IS NULL").drop("refusal")
+    refused = offered.where("refusal IS NOT NULL")
+    refusals = Journal(root / "refused", refused.schema)
     registered = Journal(root / "runs", accepted.schema)
     concurrently(
         spark,
         lambda: registered.insert_absent(accepted, ["run_id"]),
-        lambda: Journal(root / "refused", refused.schema)
-        .insert_absent(refused, ["run_id", "refusal"]),
+        lambda: refusals.insert_absent(refused, ["run_id", "refusal"]),
     )
     current = runs.active_pointers(registered.read())
     pointers = Journal(root / "pointers", current.schema)
@@ -161,10 +159,10 @@ def recover_stopped_evaluations(
     )
     doubtful = recovered.where("outcome IN ('manual_review', 'inconsistent')")
     workspace = Workspace(output_location(spark, out, "recovery"))
+    flagged = Journal(workspace.root / "doubtful_entries", doubtful.schema)
     concurrently(
         spark,
         lambda: workspace.ledger.upsert(recovered, ["holdout_sha256"]),
-        lambda: Journal(workspace.root / "doubtful_entries", doubtful.schema)
-        .upsert(doubtful, ["holdout_sha256"]),
+        lambda: flagged.upsert(doubtful, ["holdout_sha256"]),
     )
     return recovered.drop("selection_receipts")

@@ -22,7 +22,7 @@ def score_requests_batch(spark: SparkSession, tables: str, out: str | None = Non
     only the requests that are new.
     """
     root = output_location(spark, out, "scoring")
-    model = store_forest(usable_training(spark, tables, spread=True), root / "forest")
+    model = store_forest(usable_training(spark, tables), root / "forest")
     return job.score_requests(_raw(spark, tables), model, root)
 
 

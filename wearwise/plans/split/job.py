@@ -16,7 +16,7 @@ from wearwise.operators.manifests import PARTITION_FILES
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import FOLDS, HOLDOUT_FRACTION, SCHEMA_VERSION, SEED
 from wearwise.readings import HEADERS, LABEL, MODELLING_COLUMNS, PARTITION_CONTRACT, SOURCE_CONTRACT
-from wearwise.session import concurrently, materialize
+from wearwise.session import concurrently, materialize_columns
 from wearwise.sources import folders
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import ddl
@@ -45,10 +45,10 @@ def _stored_partitions(folder: Location) -> DataFrame:
     return (folder / "partitions").read_table(f"{_SCHEMA}, split_name string")
 
 
-def _source_identity(judged: DataFrame, kept: DataFrame) -> dict:
-    everything = judged.select(*named(**_SOURCE_IDENTITY))
+def _source_identity(source: DataFrame, kept: DataFrame) -> dict:
+    everything = source.select(*named(**_SOURCE_IDENTITY))
     whole, part = concurrently(
-        judged.sparkSession, everything.first, kept.select(*named(**PARTITION_IDENTITY)).first
+        source.sparkSession, everything.first, kept.select(*named(**PARTITION_IDENTITY)).first
     )
     if part.rows < len(PARTITIONS):
         raise ContractError(f"Only {part.rows} of {whole.rows} source rows are fit for a split.")
@@ -89,11 +89,11 @@ def _manifest(source: Mapping, partitions: Mapping[str | None, Row]) -> dict:
 def publish_split(source: DataFrame, workspace: Workspace) -> dict:
     """Cut and publish the split, or check the published one by a new cut; return the manifest."""
     validation.require_columns(source, SOURCE_CONTRACT)
-    judged = materialize(splitting.with_exclusion_reasons(source))
-    kept = judged.where("size(reasons) = 0").select(*PARTITION_COLUMNS)
+    judged = splitting.with_exclusion_reasons(source)
+    kept = materialize_columns(judged.where("is_kept").select(*PARTITION_COLUMNS))
     identity, assigned = concurrently(
         workspace.spark,
-        lambda: _source_identity(judged, kept),
+        lambda: _source_identity(source, kept),
         lambda: splitting.with_holdout(kept),
     )
 
@@ -111,11 +111,12 @@ def publish_split(source: DataFrame, workspace: Workspace) -> dict:
         in_source_order = assigned.repartitionByRange("row_id").sortWithinPartitions(
             "split_name", "row_id"
         )
+        partitions = in_source_order.write.partitionBy("split_name")
+        quarantine = judged.where("NOT is_kept").drop("is_kept").write
         concurrently(
             workspace.spark,
-            lambda: in_source_order.write.partitionBy("split_name")
-            .parquet((draft / "partitions").path),
-            lambda: judged.where("size(reasons) > 0").write.parquet((draft / "quarantine").path),
+            lambda: partitions.parquet((draft / "partitions").path),
+            lambda: quarantine.parquet((draft / "quarantine").path),
         )
         manifest = _manifest(identity, _describe(_stored_partitions(draft)))
         manifest["versions"] = versions(workspace.spark)

@@ -61,6 +61,7 @@ def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[
     winner = outcome.model and outcome.model.kind
     heading = {"schema_version": SCHEMA_VERSION, "run_id": run_id}
     compared = receipts.cross_validation(outcome.per_fold, identity["fold_plan_sha256"])
+    mean_aps = {name: own["average_precision_mean"] for name, own in compared["candidates"].items()}
     texts = {
         runs.CV_RESULTS.name: canonical_json(heading | compared),
         runs.SELECTION_REPORT.name: receipts.selection_report(run_id, compared, selection),
@@ -73,15 +74,13 @@ def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[
         "holdout_accessed_during_selection": False,
         "baseline_gate_passed": winner is not None,
         "selected_model": winner,
-        "dummy_mean_average_precision": compared["candidates"][BASELINE]["average_precision_mean"],
+        "dummy_mean_average_precision": mean_aps[BASELINE],
     }
     if winner:
         texts[runs.THRESHOLD_SELECTION.name] = canonical_json(heading | selection)
         texts |= bundle.bundle_files(outcome.model, identity, selection["value"])
         manifest |= {
-            "selected_mean_average_precision": compared["candidates"][winner][
-                "average_precision_mean"
-            ],
+            "selected_mean_average_precision": mean_aps[winner],
             "threshold": selection["value"],
             "artifact": {
                 "directory": run_id,
@@ -104,7 +103,7 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
     found, planned = concurrently(
         workspace.spark,
         lambda: identity_of(rows, split_manifest and split_manifest["training"]),
-        lambda: materialize(on_all_cores(splitting.with_folds(rows), "row_id")),
+        lambda: on_all_cores(splitting.with_folds(rows), "row_id"),
     )
     outcome, (fold_plan_sha256, _) = concurrently(
         workspace.spark,
@@ -123,12 +122,8 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
 
 def verify_selection(workspace: Workspace, run_id: str) -> None:
     """Fail unless the run's identity, receipts, bundle and hash chain all pass their audits."""
-    faults = (
-        verification.selection_faults(workspace.run_files(run_id), workspace.ledger_entries())
-        .first()
-        .faults
-    )
-    if faults:
+    audited = verification.selection_faults(workspace.run_files(run_id), workspace.ledger_entries())
+    if faults := audited.first().faults:
         raise IntegrityError(f"Run {run_id} fails these audits: {', '.join(faults)}.")
 
 
@@ -140,14 +135,13 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     """
     identity = bundle.run_identity(folder.spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
     if not folder.exists():
-        rows = materialize(rows.select(*PARTITION_COLUMNS))
+        rows = on_all_cores(rows.select(*PARTITION_COLUMNS), "row_id")
         model = cross_validation.fit_on_all(rows, FOREST)
         scored = rows.select("row_id", LABEL, model.out_of_bag_risk().alias("score"))
         scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate")).dropna()
         best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
-        folder.publish_texts(
-            bundle.bundle_files(model, identity, best.threshold if best else NEUTRAL_THRESHOLD)
-        )
+        threshold = best.threshold if best else NEUTRAL_THRESHOLD
+        folder.publish_texts(bundle.bundle_files(model, identity, threshold))
     loaded = bundle.load_bundle(folder, bundle.run_id_of(identity))
     loaded.probe(rows)
     return loaded

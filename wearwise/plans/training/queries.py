@@ -12,7 +12,7 @@ from wearwise.plans.training import job, receipts
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import BASELINE, FOREST, LOGISTIC
 from wearwise.readings import LABEL, USABLE
-from wearwise.session import concurrently, materialize
+from wearwise.session import concurrently, materialize, on_all_cores
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import (
     HAS_FOLD,
@@ -32,14 +32,12 @@ def _in_stored_folds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ready_for_fitting(spark: SparkSession, tables: str) -> DataFrame:
-    return materialize(usable_training(spark, tables, spread=True).where(HAS_FOLD))
+    return on_all_cores(_in_stored_folds(spark, tables), "row_id")
 
 
 def _out_of_fold(rows: DataFrame, candidate: str) -> DataFrame:
-    return (
-        cross_validation.cross_validate(rows, [candidate])
-        .scores.withColumnRenamed(candidate, "score")
-    )
+    scores = cross_validation.cross_validate(rows, [candidate]).scores
+    return scores.withColumnRenamed(candidate, "score")
 
 
 def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -78,8 +76,11 @@ def encode_features(spark: SparkSession, tables: str, out: str | None = None) ->
     ``<out>/encoding.json`` keeps the fitted means and deviations, to encode other rows alike.
     """
     rows = usable_training(spark, tables)
-    fitted = encoding.Encoding.of(encoding.fitted_statistics(rows).first())
-    (output_location(spark, out, "encoding") / "encoding.json").publish_json(fitted._asdict())
+    fitted = encoding.Encoding(**encoding.fitted_statistics(rows).first().asDict())
+    file = output_location(spark, out, "encoding") / "encoding.json"
+    if file.exists() and fitted.is_close_to(earlier := encoding.Encoding(**file.read_json())):
+        fitted = earlier
+    file.publish_json(fitted._asdict())
     return fitted.encode(rows)
 
 
@@ -97,9 +98,8 @@ def prior_baseline_scores(spark: SparkSession, tables: str, out: str | None = No
     Its score for every row is published in ``<out>/baseline/scores``.
     """
     scores = _out_of_fold(_in_stored_folds(spark, tables), BASELINE)
-    stored = (
-        output_location(spark, out, "baseline") / "baseline"
-    ).publish_tables(scores=scores)["scores"]
+    folder = output_location(spark, out, "baseline") / "baseline"
+    stored = folder.publish_tables(scores=scores)["scores"]
     is_defined = "score IS NOT NULL AND failures > 0 AND failures < row_count"
     return (
         stored.groupBy("fold")
@@ -163,7 +163,7 @@ def forest_store_and_score(spark: SparkSession, tables: str, out: str | None = N
     training are left out.
     """
     folder = output_location(spark, out, "forest") / "forest"
-    model = job.store_forest(usable_training(spark, tables, spread=True), folder)
+    model = job.store_forest(usable_training(spark, tables), folder)
     holdout = read_table(spark, tables, "holdout_rows", spread=True).where(USABLE)
     unseen = holdout.join(read_table(spark, tables, "training_rows"), "row_id", "left_anti")
     return model.score(unseen).select("row_id", LABEL, "p_no_failure", "p_failure")

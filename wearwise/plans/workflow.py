@@ -38,12 +38,8 @@ _log = logging.getLogger(__name__)
 def load_serving_model(workspace: Workspace) -> ScoringModel:
     """The active run's model, if the run is intact, evaluated and complete on the ledger."""
     run_id = workspace.active_manifest()["run_id"]
-    verdict = (
-        verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries())
-        .first()
-        .verdict
-    )
-    if verdict != "servable":
+    judged = verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries())
+    if (verdict := judged.first().verdict) != "servable":
         raise IntegrityError(f"Run {run_id} may not score requests: {verdict}.")
     return load_bundle(workspace.run_folder(run_id), run_id)
 
@@ -81,11 +77,8 @@ class Workflow:
 
     def profile(self) -> dict:
         """Describe the training partition."""
-        return {
-            "figures": publish_profile(
-                split_job.verified_training(self.workspace), self.workspace.root
-            ).count()
-        }
+        training = split_job.verified_training(self.workspace)
+        return {"figures": publish_profile(training, self.workspace.root).count()}
 
     def train(self) -> dict:
         """Choose a model and its threshold on the training partition."""

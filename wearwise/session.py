@@ -1,6 +1,7 @@
 """Session settings, the cluster's shared folder, and running independent jobs side by side."""
 
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -60,6 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet: slower to write, but far smaller and readable by column."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -79,9 +88,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Stored rows, shuffled by a unique key only if there are more cores than partitions."""
+    """Stored rows that will be worked on hard, with a partition for every core.
+
+    A large table has that already and is not copied. A small one is dealt out by a unique key.
+    """
     slots = task_slots(rows.sparkSession)
-    return rows if rows.rdd.getNumPartitions() >= slots else rows.repartition(slots, key)
+    if rows.rdd.getNumPartitions() >= slots:
+        return rows
+    return materialize(rows.repartition(slots, key))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

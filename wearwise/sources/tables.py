@@ -73,9 +73,9 @@ def read_as_stored(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return table_location(spark, tables, name).read_table()
 
 
-def usable_training(spark: SparkSession, tables: str, *, spread: bool = False) -> DataFrame:
+def usable_training(spark: SparkSession, tables: str) -> DataFrame:
     """The training rows with a known type and label and all measures within their guardrails."""
-    return read_table(spark, tables, "training_rows", spread=spread).where(USABLE)
+    return read_table(spark, tables, "training_rows").where(USABLE)
 
 
 def read_stream(

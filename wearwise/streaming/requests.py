@@ -58,7 +58,7 @@ def score_requests_stream(
     rejections go to ``<out>/scoring_stream``; the decisions are returned.
     """
     root = output_location(spark, out, "stream")
-    model = store_forest(usable_training(spark, tables, spread=True), root / "forest")
+    model = store_forest(usable_training(spark, tables), root / "forest")
     decisions = score_stream(
         _parsed_stream(spark, tables, pace), model, root / "scoring_stream", pace
     )
