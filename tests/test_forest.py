@@ -15,7 +15,7 @@ from tests.awkward.readings import reading
 from tests.plain.documents import sha256
 from tests.plain.learning import ranking_metrics
 from tests.support import assert_same, input_rows, only, records, rewrite, usable_rows, write_table
-from wearwise.errors import IntegrityError
+from wearwise.errors import ContractError, IntegrityError
 from wearwise.models import bundle, forest, trees
 from wearwise.models.encoding import fit_encodings
 from wearwise.plans.training import queries
@@ -207,3 +207,10 @@ def test_invalid_probabilities_fail_the_probe(rows, few_trees):
     broken = forest.ForestModel(few_trees[0].tests, few_trees[0].risks + 1.5 * forest.RISK_SCALE)
     with pytest.raises(PySparkException, match="out_of_range"):
         bundle.ScoringModel("run", 0.5, broken).probe(rows)
+
+
+def test_no_forest_is_stored_without_both_classes(spark, tmp_path, out):
+    sound = [reading(number, 1, random.Random(number), machine_failure=0) for number in range(30)]
+    with pytest.raises(ContractError, match="both classes"):
+        queries.forest_store_and_score(spark, write_table(tmp_path, "training_rows", sound), out)
+    assert not Path(out).exists()

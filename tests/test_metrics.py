@@ -2,7 +2,7 @@ import math
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import input_rows, records, run_sql, write_table
 from wearwise.catalog import plain_sql
@@ -71,6 +71,12 @@ def test_known_wilson_bounds(spark, successes, trials, bounds):
     assert tuple(found) == pytest.approx(bounds, abs=1e-15)
 
 
+@pytest.mark.parametrize("successes", ["-1", "11"])
+def test_impossible_counts_get_no_wilson_bounds(spark, successes):
+    with pytest.raises(PySparkException, match="Impossible number"):
+        spark.range(1).select(*named(**rates.wilson_bounds(successes, "10", rates.EXACT_Z))).first()
+
+
 def test_binned_ranking_metrics_stay_within_their_error(spark, tables):
     exact = {
         (row["candidate"], row["fold"]): row

@@ -26,13 +26,17 @@ DECISION_RATES = {"precision_rate": PRECISION, "recall_rate": RECALL, "f1": F1}
 def wilson_bounds(
     successes: str, trials: str, z: float, undefined: float | None = None
 ) -> dict[str, str]:
-    """``wilson_low`` and ``wilson_high`` of a proportion; ``undefined`` without trials."""
+    """``wilson_low`` and ``wilson_high`` of a proportion; ``undefined`` without trials.
+
+    Counts that no proportion can have fail the job.
+    """
     k, n, z2 = f"double({successes})", f"double({trials})", literal(z * z)
     reach = f"{literal(z)} * sqrt({k} * ({n} - {k}) / {n} + {z2} / 4)"
 
     def bound(sign: str, at_limit: str, limit: str) -> str:
         return (
-            f"CASE WHEN {n} = 0 THEN {literal(undefined)} WHEN {at_limit} THEN {limit} "
+            f"CASE WHEN {k} < 0 OR {k} > {n} THEN raise_error('Impossible number of successes') "
+            f"WHEN {n} = 0 THEN {literal(undefined)} WHEN {at_limit} THEN {limit} "
             f"ELSE ({k} + {z2} / 2 {sign} {reach}) / ({n} + {z2}) END"
         )
 

@@ -100,7 +100,9 @@ def cross_validate(
 
 
 def fit_on_all(rows: DataFrame, candidate: str) -> Model | None:
-    """One model of all rows; None for a logistic model if a class is absent."""
+    """One model of all rows, or None if a class is absent."""
     unfolded = rows.withColumn("fold", F.lit(0))
     encodings = fit_encodings(unfolded, [NO_FOLD])
-    return _LEARNERS[candidate].fit_without_folds(unfolded, encodings).get(NO_FOLD)
+    if not encodings[NO_FOLD].has_both_classes:
+        return None
+    return _LEARNERS[candidate].fit_without_folds(unfolded, encodings)[NO_FOLD]

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +66,13 @@ def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _deal(coded: DataFrame, grid: _Grid) -> DataFrame:
-    """One partition per task of the grid. Rows of a fold stay together, as they share trees."""
+    """One partition per task of the grid. Rows of a fold stay together, as they share trees.
+
+    They are sorted only so that a retried task packs the same bytes as the lost one.
+    """
     packed = (
         coded.repartitionByRange(grid.shards, "fold", "ticket")
+        .sortWithinPartitions("ticket")
         .mapInArrow(_pack_rows, "fold bigint, pairs binary")
         .withColumn("shard", F.spark_partition_id())
         .withColumn("team", F.explode(F.lit(list(range(grid.teams)))))
@@ -112,14 +117,14 @@ def _totals(counted: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _count_shard(
-    parcels: Sequence[bytes], left_out: Sequence[int], teams: int, batches: Iterator[pa.RecordBatch]
+    parcels: Broadcast, left_out: Sequence[int], teams: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     shard = [piece for batch in batches for piece in batch.to_pylist()]
     if not shard:
         return
     folds, place = list(_by_fold(shard, left_out)), np.int32([shard[0]["shard"]])
-    for number in range(shard[0]["team"], len(parcels), teams):
-        counts = _pack_counts(cohort.histogram(folds) for cohort in _thaw(parcels[number]))
+    for number in range(shard[0]["team"], len(parcels.value), teams):
+        counts = _pack_counts(cohort.histogram(folds) for cohort in _thaw(parcels.value[number]))
         yield pa.record_batch({"parcel": np.int32([number]), "shard": place, "counts": [counts]})
 
 
@@ -128,18 +133,18 @@ def _add_shards(counted: pa.Table) -> pa.Table:
     return place.append_column("counts", pa.array([_pack_counts(_totals(counted))]))
 
 
-def _split_parcels(counted: DataFrame, parcels: Sequence[bytes]) -> list[bytes]:
+def _split_parcels(counted: DataFrame, parcels: Broadcast) -> list[bytes]:
     """Every parcel one level deeper. Without any rows the trees stay as they are."""
 
     def split(own: pa.Table) -> pa.Table:
         number = own["parcel"][0].as_py()
-        grown = map(Cohort.split, _thaw(parcels[number]), _totals(own))
+        grown = map(Cohort.split, _thaw(parcels.value[number]), _totals(own))
         return pa.table({"parcel": [number], "grown": [_freeze(grown)]})
 
-    tasks = min(task_slots(counted.sparkSession), len(parcels))
+    tasks = min(task_slots(counted.sparkSession), len(parcels.value))
     by_parcel = counted.repartitionById(tasks, "parcel").groupBy("parcel")
     deeper = dict(by_parcel.applyInArrow(split, "parcel bigint, grown binary").collect())
-    return [deeper.get(number, parcel) for number, parcel in enumerate(parcels)]
+    return [deeper.get(number, parcel) for number, parcel in enumerate(parcels.value)]
 
 
 def grow(
@@ -154,11 +159,13 @@ def grow(
     grid = _Grid.for_rows(coded, len(parcels))
     dealt = _deal(coded, grid)
     for _ in range(depth):
-        counted = dealt.mapInArrow(partial(_count_shard, parcels, left_out, grid.teams), _COUNTED)
+        so_far = coded.sparkSession.sparkContext.broadcast(parcels)
+        counted = dealt.mapInArrow(partial(_count_shard, so_far, left_out, grid.teams), _COUNTED)
         partial_sums = grid.shards
         while partial_sums > fan_in:
             partial_sums = math.ceil(partial_sums / fan_in)
             merged = counted.withColumn("shard", F.expr(f"int(shard div {fan_in})"))
             counted = merged.groupBy("parcel", "shard").applyInArrow(_add_shards, _COUNTED)
-        parcels = _split_parcels(counted, parcels)
+        parcels = _split_parcels(counted, so_far)
+        so_far.unpersist()
     return [cohort for parcel in parcels for cohort in _thaw(parcel)]

@@ -5,6 +5,8 @@ plus the label, which is the row's cell in a histogram over bins and classes.
 
 A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the children ``i`` and
 ``n + i``. Its test is ``feature * BINS + cut``, where ``cut`` is the last bin that goes left.
+
+No index ever wraps around; ``take(..., mode="wrap")`` is used because it is the fastest gather.
 """
 
 import math
@@ -56,7 +58,11 @@ class Block:
         self._masks = np.concatenate(np.packbits(goes_right, axis=2))
 
     def nodes(self, tests: np.ndarray) -> np.ndarray:
-        """By tree and row, the node that the row reaches below the tree's ``tests``."""
+        """By tree and row, the node that the row reaches below the tree's ``tests``.
+
+        Each node's members are a bit mask, which its test parts in two. A row's turns to the right,
+        one bit per level, spell the number of its node.
+        """
         tree_count, inner = tests.shape
         widths = [2**depth for depth in range(inner.bit_length())]
         members = np.empty((inner + 1, tree_count, self._masks.shape[1]), np.uint8)
@@ -81,7 +87,7 @@ def _count(
 ) -> None:
     """Add the rows' draws to their cells, once for each feature that their node is offered."""
     nodes, draws = nodes.astype(np.intp, copy=False), draws.astype(counts.dtype)
-    first_cells = nodes.view(np.uint64) << 8
+    first_cells = nodes.view(np.uint64) * _CELLS
     for lift, total in zip(lifts, counts):
         cells = lift.take(nodes, mode="wrap")
         cells *= codes

@@ -35,7 +35,9 @@ def join_salted(
     copied only for the salts that its rows have, so the copies never outnumber the rows. Both sides
     get a shuffle of their own, which also lets adaptive execution split a salt that is still large.
     """
-    copies = groups.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    only_salt, every_salt = "array(length(bin(salts)) - 1)", f"sequence(0, {_SALTS - 1})"
+    tried = f"if(bit_count(salts) = 1, {only_salt}, {every_salt})"
+    copies = groups.selectExpr("*", f"explode({tried}) AS salt")
     copies = copies.where("bit_get(salts, salt) = 1").drop("salts")
     salted = rows.selectExpr("*", f"{_salt(row_key)} AS salt")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

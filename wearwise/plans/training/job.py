@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from wearwise.errors import IntegrityError
+from wearwise.errors import ContractError, IntegrityError
 from wearwise.functions.json_text import canonical_json
 from wearwise.functions.sql import literal
 from wearwise.models import bundle, cross_validation
@@ -137,6 +137,8 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     if not folder.exists():
         rows = on_all_cores(rows.select(*PARTITION_COLUMNS), "row_id")
         model = cross_validation.fit_on_all(rows, FOREST)
+        if model is None:
+            raise ContractError("A forest that is to decide anything needs rows of both classes.")
         scored = rows.select("row_id", LABEL, model.out_of_bag_risk().alias("score"))
         scores = materialize(scored.selectExpr("*", f"{literal(FOREST)} AS candidate")).dropna()
         best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
