@@ -113,6 +113,21 @@ def test_fold_plan_is_balanced_and_stored_under_its_fingerprint(spark, small_tab
     assert json.loads((plan / "manifest.json").read_text())["sha256"] == plan.name
 
 
+def test_folds_are_balanced_inside_each_snapshot(spark, tables):
+    found, snapshots = records(queries.stratified_folds_per_snapshot(spark, tables)), {}
+    columns = ("row_id", "snapshot_id", "machine_failure")
+    assert_same(only(found, *columns), only(usable_rows(tables), *columns))
+    for row in found:
+        snapshots.setdefault(row["snapshot_id"], []).append(
+            (row["machine_failure"], row["new_fold"])
+        )
+    for pairs in snapshots.values():
+        labels = sorted(label for label, _ in pairs)
+        suffices = min(labels.count(0), labels.count(1)) >= 5
+        dealt = [(label, number % 5 if suffices else None) for number, label in enumerate(labels)]
+        assert Counter(pairs) == Counter(dealt)
+
+
 def test_folds_need_five_rows_of_each_class(spark):
     with pytest.raises(ContractError, match="4 failures"):
         splitting.with_folds(labelled(spark, 100, 4))

@@ -59,9 +59,9 @@ def class_balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*named(**GROUPS)).select(*by, fan_out(classes))
 
 
-def rates_by_type(rows: DataFrame) -> DataFrame:
+def rates_by_type(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Failure rate and Wilson bounds of each product type, marking the first with the top rate."""
-    per_type = rows.groupBy(TYPE).agg(*named(**GROUPS))
+    per_type = rows.groupBy(*by, TYPE).agg(*named(**GROUPS))
     slots = (
         record(
             product_type=literal(kind),
@@ -71,12 +71,12 @@ def rates_by_type(rows: DataFrame) -> DataFrame:
         )
         for order, kind in enumerate(TYPES, start=1)
     )
+    rates = "transform(types, t -> try_divide(t.failures, t.row_count))"
     is_highest = "display_order <=> array_position(rates, array_max(rates))"
     return (
-        per_type.selectExpr(f"array({', '.join(slots)}) AS types")
-        .selectExpr(
-            "inline(types)", "transform(types, t -> try_divide(t.failures, t.row_count)) AS rates"
-        )
+        per_type.groupBy(*by)
+        .agg(*named(types=f"array({', '.join(slots)})"))
+        .selectExpr(*by, "inline(types)", f"{rates} AS rates")
         .select("*", *named(**_RATE_WITH_BOUNDS, is_highest=is_highest))
         .drop("rates")
     )

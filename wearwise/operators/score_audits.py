@@ -10,7 +10,11 @@ from wearwise.readings import LABEL
 
 
 def labelled_scores(probabilities: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each valid failure probability as ``score``, next to the known label of its row."""
+    """Each valid failure probability as ``score``, next to the known label of its row.
+
+    Nothing after this join needs its partitioning, so adaptive execution is free to split up a row
+    that was logged a great many times.
+    """
     scores = probabilities.selectExpr("row_id", "p_failure AS score")
     return scores.join(rows.select("row_id", "snapshot_id", LABEL), "row_id").where(JUDGEABLE)
 

@@ -92,6 +92,12 @@ def with_holdout(
     return rows.select("*", *named(split_name=f"if({part} = 0, 'holdout', 'training')"))
 
 
+def _in_ticket_order(rows: DataFrame, by: str, ticket: str) -> DataFrame:
+    """Running totals, within each group, of its ``good`` and its ``bad`` rows."""
+    ticketed = rows.select("*", *named(ticket=ticket, bad=LABEL, good=f"1 - {LABEL}"))
+    return ordering.accumulate(ticketed, [by], "ticket", ["good", "bad"])
+
+
 def with_holdout_per_group(
     rows: DataFrame, by: str, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
 ) -> DataFrame:
@@ -107,12 +113,7 @@ def with_holdout_per_group(
         splittable="least(good_total, bad_total) >= 2",
         split_name=f"if(splittable, if({is_held}, 'holdout', 'training'), NULL)",
     )
-    ticketed = rows.select(
-        "*", *named(ticket=_ticket("holdout", seed), bad=LABEL, good=f"1 - {LABEL}")
-    )
-    return ordering.accumulate(ticketed, [by], "ticket", ["good", "bad"]).select(
-        *rows.columns, *outcome
-    )
+    return _in_ticket_order(rows, by, _ticket("holdout", seed)).select(*rows.columns, *outcome)
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -134,6 +135,16 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFra
     return rows.select("*", *named(fold=lottery.part([good, bad])))
 
 
+def with_folds_per_group(
+    rows: DataFrame, by: str, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """``with_folds`` within each group; ``fold`` is null in a group with too small a class."""
+    card = "if(bad = 1, good_total + bad_so_far, good_so_far) - 1"
+    fold = f"if(least(good_total, bad_total) >= {folds}, int(({card}) % {folds}), NULL)"
+    ordered = _in_ticket_order(rows, by, _ticket("folds", seed))
+    return ordered.select(*rows.columns, *named(fold=fold))
+
+
 def with_exclusion_reasons(rows: DataFrame) -> DataFrame:
     """Add ``is_kept`` for the source rows that go into a split, and the others' ``reasons``.
 

@@ -115,6 +115,14 @@ def failure_points(spark: SparkSession, tables: str) -> DataFrame:
     return density.point_counts(usable_training(spark, tables).where(f"{LABEL} = 1"), "failures")
 
 
+def snapshot_failure_rate_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each product type fails within each snapshot, with 95% Wilson bounds.
+
+    A type that a snapshot lacks has no rate, and both of its bounds are 0.
+    """
+    return distributions.rates_by_type(usable_training(spark, tables), ["snapshot_id"])
+
+
 def snapshot_class_medians(spark: SparkSession, tables: str) -> DataFrame:
     """The median of each measure in each snapshot, overall and for either class."""
     return distributions.class_medians(usable_training(spark, tables), "snapshot_id")

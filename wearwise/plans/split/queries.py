@@ -85,6 +85,16 @@ def stratified_folds(spark: SparkSession, tables: str, out: str | None = None) -
     return stored.withColumnRenamed("fold", "new_fold")
 
 
+def stratified_folds_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """New folds that are balanced inside every snapshot, for plans that ``fold_plan_audit`` fails.
+
+    ``new_fold`` is null in a snapshot with fewer than five usable rows of a class.
+    """
+    usable = usable_training(spark, tables).select("row_id", "snapshot_id", LABEL)
+    planned = splitting.with_folds_per_group(usable, "snapshot_id")
+    return planned.withColumnRenamed("fold", "new_fold")
+
+
 def split_coverage_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Rows that the stored partitions have lost, altered, invented or hold twice.
 
