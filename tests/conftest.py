@@ -69,3 +69,13 @@ def tables(request, data_folder, tmp_path_factory) -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -1,11 +1,26 @@
-"""Every job whose result plain SQL can state gives what DuckDB gives for that SQL."""
+"""Every job whose result plain SQL can state gives what DuckDB gives, by a plan that scales."""
+
+import re
 
 import pytest
 
 from tests.support import assert_same, run_sql
 from wearwise.catalog import JOBS, plain_sql
 
+ALL_PAIRS_OR_ROW_WISE_PYTHON = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specified)"
+
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_equals_its_sql(spark, tables, name):
-    assert_same(JOBS[name](spark, tables), run_sql(tables, plain_sql(JOBS[name])))
+def test_job_equals_its_sql(spark, tables, plan_of, name):
+    result = JOBS[name](spark, tables)
+    plan = plan_of(result)
+    assert not re.search(ALL_PAIRS_OR_ROW_WISE_PYTHON, plan)
+    assert not re.search(UNPARTITIONED_WINDOW, plan)
+    assert_same(result, run_sql(tables, plain_sql(JOBS[name])))
+
+
+@pytest.mark.parametrize("window", ["", "ORDER BY id"])
+def test_an_unpartitioned_window_would_be_noticed(spark, plan_of, window):
+    plan = plan_of(spark.range(9).selectExpr(f"sum(id) OVER ({window})"))
+    assert re.search(UNPARTITIONED_WINDOW, plan)

@@ -23,27 +23,29 @@ _PROBES_PER_SLICE = 32
 _MOST_PROBES = 2**20
 
 
-def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> tuple[DataFrame, float]:
     """Add ``slice``, which cuts the large groups into about equal runs of ``value``.
 
     Like a range partitioner, this looks at a fixed number of random rows per slice. They show which
-    groups are large and where to cut them. A table that fits into one task is not cut.
+    groups are large and where to cut them. A table that fits into one task is not cut. Also
+    returns the share of the rows that is in large groups.
     """
     spark, row_count = rows.sparkSession, rows.count()
     uncut = rows.selectExpr("*", f"{_UNCUT} AS slice")
     if row_count <= task_rows(spark):
-        return uncut
+        return uncut, 0
     group = f"xxhash64({', '.join(by)})"
     wanted = min(_PROBES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_width(spark), _MOST_PROBES)
     probes = rows.sample(min(1.0, wanted / row_count), SEED).selectExpr(group, value).collect()
     hits = Counter(key for key, _ in probes)
     large = {key for key, count in hits.items() if count >= _PROBES_PER_SLICE / 2}
     if not large:
-        return uncut
+        return uncut, 0
     edges = sorted(float(found) for key, found in probes if key in large)[::_PROBES_PER_SLICE]
     cutter = Bucketizer(splits=sorted({-inf, *edges, inf}), inputCol=value, outputCol="bucket")
     place = f"if({is_in(group, large)}, int(bucket), {_UNCUT}) AS slice"
-    return cutter.transform(rows).selectExpr(*rows.columns, place)
+    share = sum(hits[key] for key in large) / len(probes)
+    return cutter.transform(rows).selectExpr(*rows.columns, place), share
 
 
 def accumulate(
@@ -58,7 +60,7 @@ def accumulate(
     ``value`` has to be finite and unique within a group, and the group's keys may not be null. The
     result is partitioned by the keys and ``slice``.
     """
-    sliced = _with_slices(rows, by, value)
+    sliced, large_share = _with_slices(rows, by, value)
     group, direction = ", ".join(by), "DESC" if descending else "ASC"
     in_slice = f"PARTITION BY {group}, slice ORDER BY {value} {direction} ROWS BETWEEN"
     over_slices = f"PARTITION BY {group} ORDER BY slice {direction} ROWS BETWEEN"
@@ -78,6 +80,11 @@ def accumulate(
             *sums(over_slices, "UNBOUNDED FOLLOWING", "in_group"),
         )
     )
+    if large_share > 0.5:
+        # One number takes a fast radix sort, after which the window's own sort finds long runs.
+        sliced = sliced.repartition(*by, "slice").sortWithinPartitions(
+            value, ascending=not descending
+        )
     local = sliced.selectExpr(
         "*",
         *sums(in_slice, "CURRENT ROW", "local"),
