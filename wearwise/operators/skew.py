@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from wearwise.functions.sql import named, total
 from wearwise.session import broadcast_bytes, materialize, task_rows
@@ -47,13 +47,29 @@ def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
-    if isinstance(kind, StringType):
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (bytes, element) -> bytes + {each}), 8)"
+    if isinstance(kind, StringType | BinaryType):
         return f"coalesce(octet_length({value}), 0) + 16"
-    if isinstance(kind, NumericType):
+    if isinstance(kind, AtomicType):
         return "8"
     raise TypeError(f"The size of a {kind.simpleString()} cannot be measured.")
 
 
+def measured_bytes(stored: DataFrame) -> int:
+    """The bytes that the rows of a table take in memory, from a scan and not from an estimate."""
+    size = total(_bytes_of("entry", stored.schema))
+    return stored.selectExpr("struct(*) AS entry").selectExpr(size).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, and marked for broadcast if their measured size allows it."""
+    stored = materialize(rows)
+    fits = measured_bytes(stored) <= broadcast_bytes(rows.sparkSession)
+    return F.broadcast(stored) if fits else stored
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Stored groups, as ``join_salted`` takes them, whose size has been measured."""
@@ -64,8 +80,7 @@ class Lookup:
     @classmethod
     def of(cls, groups: DataFrame) -> "Lookup":
         stored = materialize(groups)
-        size = total(_bytes_of("entry", stored.schema))
-        return cls(stored, stored.selectExpr("struct(*) AS entry").selectExpr(size).first()[0])
+        return cls(stored, measured_bytes(stored))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``join_salted``, unless the groups are small enough to broadcast, which moves no row."""

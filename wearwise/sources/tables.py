@@ -55,22 +55,30 @@ def table_location(spark: SparkSession, tables: str, name: str) -> Location:
     return Location(spark, str(tables)) / f"{name}.parquet"
 
 
+def _spread(rows: DataFrame, location: Location) -> DataFrame:
+    slots = task_slots(rows.sparkSession)
+    if location.size() < slots * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(slots, rows.columns[0])
+    return rows
+
+
 def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = False) -> DataFrame:
     """A table with its declared schema.
 
     ``spread`` is for jobs that do much work per row. It deals a table that is too small to give
     every core a split over all cores, and leaves a larger one as it is.
     """
-    location, slots = table_location(spark, tables, name), task_slots(spark)
+    location = table_location(spark, tables, name)
     rows = location.read_table(SCHEMAS[name])
-    if spread and location.size() < slots * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(slots, rows.columns[0])
-    return rows
+    return _spread(rows, location) if spread else rows
 
 
-def read_as_stored(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table with the columns that its files really have, for jobs that check them."""
-    return table_location(spark, tables, name).read_table()
+def read_as_stored(
+    spark: SparkSession, tables: str, name: str, *, spread: bool = False
+) -> DataFrame:
+    """A table with the columns that its files really have, for jobs that check or keep them."""
+    location = table_location(spark, tables, name)
+    return _spread(location.read_table(), location) if spread else location.read_table()
 
 
 def usable_training(spark: SparkSession, tables: str) -> DataFrame:
