@@ -9,7 +9,7 @@ import json
 import math
 import unicodedata
 from array import array
-from functools import cache, lru_cache, reduce
+from functools import cache, lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -22,7 +22,7 @@ _SPACE, _DIGIT, _LETTER, _SIGN = range(4)
 _FIRST_COMBINING = "\N{COMBINING GRAVE ACCENT}"
 
 # A prefix is (token count, kind of its open piece, cell of its last byte, last character, prefix
-# before that). A cell is (token count without a word end, last token, last byte, cell before it).
+# before that). A cell is (token count, last token, last byte, cell before it).
 _EMPTY = (0, _SPACE, None, "", None)
 
 
@@ -102,10 +102,13 @@ class PrefixCounter:
                 return before[0] + self._contractions[piece], _SPACE, None, char, prefix
         if kind != open_kind or kind == _DIGIT:
             cell = (count, "", "", None)
+        else:
+            # The piece goes on, so its last byte no longer ends a word.
+            cell = self._extend(cell[3], cell[2][0])
         for byte in symbols[:-1]:
             cell = self._extend(cell, byte)
-        ended = self._extend(cell, symbols[-1] + self._word_end)
-        return ended[0], kind, self._extend(cell, symbols[-1]), char, prefix
+        cell = self._extend(cell, symbols[-1] + self._word_end)
+        return cell[0], kind, cell, char, prefix
 
     def _combines(self, cluster: str, char: str) -> bool:
         if unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
@@ -126,7 +129,9 @@ class PrefixCounter:
                 normal = self._normalize(word[start : at + 1])
             else:
                 normal, start = self._normal_form(char), at
-            prefix = reduce(self._append, normal, prefixes[start])
+            prefix = prefixes[start]
+            for normal_char in normal:
+                prefix = self._append(prefix, normal_char)
             for special in self._specials if char in self._special_ends else ():
                 if word.endswith(special, 0, at + 1):
                     prefix, start = (prefixes[-len(special)][0] + 1, *_EMPTY[1:]), at + 1

@@ -5,6 +5,7 @@ word that it cuts. ``prefix_bpe`` solves each distinct word once. The stored cou
 truncation and budget questions in plain SQL, without a tokenizer.
 """
 
+import string
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
@@ -19,11 +20,23 @@ from wearwise.llm.frames import computed, text_bytes, with_fields
 from wearwise.llm.prefix_bpe import PrefixCounter, check_supported
 
 # Larger slices hold more words that share their first letters.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _CACHE_BYTES = 64 * 2**20
 _BYTES_PER_CACHE_ENTRY = 120
 
 
+def _word_starts(text_starts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Where counting can start afresh: at white space, and at punctuation after a letter."""
+
+    def among(chars: str) -> np.ndarray:
+        return np.isin(np.arange(256), list(chars.encode()))[data]
+
+    is_start = np.append(among(string.whitespace), True)
+    is_start[1:-1] |= among(".,;:!?")[1:] & among(string.ascii_letters)[:-1]
+    is_start[text_starts] = True
+    return np.flatnonzero(is_start)
+
+
 @dataclass
 class _PrefixTables:
     tokenizer_json: str
@@ -45,9 +58,7 @@ class _PrefixTables:
 
     def __call__(self, batch: pa.RecordBatch) -> list:
         text_starts, data = offsets_and_bytes(batch["text"])
-        is_start = np.concatenate([[True], (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))])
-        is_start[text_starts] = True
-        word_starts = np.flatnonzero(is_start)
+        word_starts = _word_starts(text_starts, data)
         words = binary_array(word_starts, data).dictionary_encode()
         steps = self._steps(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         step_starts, steps = offsets_and_bytes(steps.take(words.indices))
