@@ -1,5 +1,6 @@
 import json
 import random
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
@@ -44,46 +45,85 @@ def quality(scored, column):
     return average_precision / np.mean(labels), roc_auc
 
 
-@pytest.mark.parametrize("tree", [0, 1])
-def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree):
+@pytest.mark.parametrize(("tree", "weights"), [(0, [0.6, 3.0]), (1, [1.0, 1.0])])
+def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree, weights):
     chance, settings = np.random.default_rng(5), trees.TreeSettings(depth=5)
-    bins, tickets = chance.integers(0, 40, (1200, 6)) * 3, chance.integers(2**63, size=1200)
-    labels = (bins[:, 1] + bins[:, 4] + chance.normal(0, 30, 1200) > 170).astype(int)
-    codes = ((2 * bins + labels[:, None]) << (np.arange(6) * 8)).sum(axis=1)
-    blocks = [trees.Block(codes[part], tickets[part]) for part in (slice(501), slice(501, None))]
-    (key,), weights = trees.bootstrap_keys(1, 1), np.array([[0.6, 3.0], [1.0, 1.0]])
-    cohort, draws = (
-        trees.Cohort.of_roots(key, settings, weights),
-        trees.bootstrap_draws(tickets, key),
-    )
+    bins, tickets = chance.integers(0, 52, (1200, 6)) * 5, chance.integers(2**63, size=1200)
+    labels = (bins[:, 1] + bins[:, 4] + chance.normal(0, 65, 1200) > 370).astype(int)
+    codes = trees.encode(bins.T, [range(255)] * 6, labels)
+    blocks = [trees.Block(codes[part], tickets[part]) for part in np.array_split(range(1200), 11)]
+    keys = trees.bootstrap_keys(1, 2)
+    grove = trees.Grove.of_roots(0, keys, settings, weights, 0.5)
+    draws = trees.bootstrap_draws(tickets, keys[tree])
 
     def mass(chosen):
-        return np.bincount(labels[chosen], draws[chosen], 2) * weights[tree]
+        return np.bincount(labels[chosen], draws[chosen], 2) * weights
+
+    def impurity(chosen):
+        return mass(chosen).sum() - (mass(chosen) ** 2).sum() / mass(chosen).sum()
 
     def gini(here, feature, cut):
         sides = [here & (bins[:, feature] <= cut), here & (bins[:, feature] > cut)]
-        if min(draws[side].sum() for side in sides) < settings.min_leaf_rows:
+        if min(np.count_nonzero(draws[side]) for side in sides) < settings.min_leaf_rows:
             return np.inf
-        return sum(mass(side).sum() - (mass(side) ** 2).sum() / mass(side).sum() for side in sides)
+        return sum(map(impurity, sides))
 
     nodes = np.zeros(len(codes), np.int64)
     for width in (2**depth for depth in range(settings.depth)):
-        offers = cohort.offers()
-        cohort = cohort.split(cohort.histogram([(blocks, [0, 1])]))
-        features, cuts = np.divmod(cohort.tests[tree, width - 1 :], trees.BINS)
+        offers = grove.offers()[tree]
+        grove = grove.split(grove.histogram(blocks))
+        features, cuts = np.divmod(grove.tests[tree, width - 1 :], trees.MAX_BINS)
         for node in np.unique(nodes):
-            here, is_split = nodes == node, cuts[node] < trees.BINS - 1
-            best = min(gini(here, *test) for test in product(offers[:, node], range(trees.BINS)))
-            is_small = draws[here].sum() < 4 * settings.min_leaf_rows
-            assert not is_split or gini(here, features[node], cuts[node]) == pytest.approx(best)
-            assert is_split or mass(here).min() == 0 or is_small
+            here = nodes == node
+            best = min(gini(here, *test) for test in product(offers[:, node], range(255)))
+            if cuts[node] == trees.UNSPLIT:
+                assert best >= impurity(here) - 1e-9
+            else:
+                assert gini(here, features[node], cuts[node]) == pytest.approx(best)
         nodes += width * (bins[np.arange(len(nodes)), features[nodes]] > cuts[nodes])
-        assert (trees.Block(codes).nodes(cohort.tests)[tree] == nodes).all()
+        assert (list(trees.Block(codes).nodes(grove.tests))[tree] == nodes).all()
 
     for leaf in np.unique(nodes):
         good, bad = mass(nodes == leaf)
-        assert draws[nodes == leaf].sum() >= settings.min_leaf_rows
-        assert cohort.risks[tree, leaf] == pytest.approx(bad / (good + bad))
+        assert np.count_nonzero(draws[nodes == leaf]) >= settings.min_leaf_rows
+        assert grove.risks[tree, leaf] == pytest.approx(bad / (good + bad))
+
+
+def test_every_leaf_has_five_distinct_drawn_rows(rows, few_trees):
+    fitted = rows.where("fold != 0").selectExpr(
+        "xxhash64('bootstrap', 42, row_id)", "instr('LMH', product_type)", *FEATURES[1:]
+    )
+    tickets, *features = (column.to_numpy() for column in fitted.toArrow().columns)
+    leaves = trees.Block(trees.encode(features, few_trees[0].edges)).nodes(few_trees[0].tests)
+    for key, reached in zip(trees.bootstrap_keys(42, 6), leaves, strict=True):
+        _, sizes = np.unique(reached[trees.bootstrap_draws(tickets, key) > 0], return_counts=True)
+        assert len(sizes) > 4 and sizes.min() >= 5
+
+
+def test_bin_edges_are_quantiles_of_the_other_folds(rows):
+    spread = rows.sparkSession.range(16).selectExpr(
+        "int(id div 8) AS fold", *(f"id * id AS {name}" for name in FEATURES[1:])
+    )
+    edges = forest.bin_edges(spread, [0, 1, -1], bins=4)
+    assert {fold: own[4] for fold, own in edges.items()} == {
+        0: [81, 121, 169],
+        1: [1, 9, 25],
+        -1: [9, 49, 121],
+    }
+
+
+def test_a_boundary_within_a_narrow_band_is_learned(rows):
+    narrow = rows.withColumn("torque_nm", F.expr("40.01D + row_id % 100 / 1000"))
+    narrow = narrow.withColumn("machine_failure", F.expr("int(torque_nm > 40.0805D)"))
+    scores = narrow.where("fold = 0").withColumn("score", fit(narrow, 30)[0].risk())
+    assert quality(records(scores), "score")[1] > 0.99
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_forest_of_one_class_scores_that_class(rows, label):
+    one_class = rows.withColumn("machine_failure", F.expr(f"int(fold = 0) ^ {label}"))
+    scores = one_class.select(fit(one_class)[0].risk()).distinct().collect()
+    assert scores == [(label,)]
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
@@ -102,11 +142,10 @@ def test_forest_is_the_same_however_the_rows_are_sharded(rows, few_trees, tight_
     ]
 
 
-def test_labels_of_a_fold_do_not_reach_its_forest(rows, few_trees):
+def test_nothing_of_a_fold_reaches_its_forest(rows, few_trees):
+    changes = {"machine_failure": "1 - machine_failure", "torque_nm": "torque_nm / 3"}
     flipped = fit(
-        rows.withColumn(
-            "machine_failure", F.expr("if(fold = 0, 1 - machine_failure, machine_failure)")
-        )
+        rows.withColumns({c: F.expr(f"if(fold = 0, {sql}, {c})") for c, sql in changes.items()})
     )
     assert flipped[0].parameters() == few_trees[0].parameters()
     assert flipped[1].parameters() != few_trees[1].parameters()
@@ -204,7 +243,7 @@ def test_an_edited_model_is_not_loaded(stored_bundle, out, change, complaint):
 
 
 def test_invalid_probabilities_fail_the_probe(rows, few_trees):
-    broken = forest.ForestModel(few_trees[0].tests, few_trees[0].risks + 1.5 * forest.RISK_SCALE)
+    broken = replace(few_trees[0], risks=few_trees[0].risks + 1.5 * forest.RISK_SCALE)
     with pytest.raises(PySparkException, match="out_of_range"):
         bundle.ScoringModel("run", 0.5, broken).probe(rows)
 

@@ -46,7 +46,7 @@ CONFIGURATION = {
             "trees": forest.TREES,
             "impurity": "gini",
             "classes": "balanced",
-            "bins": trees.BINS,
+            "bin_edges": "quantiles of the fitted rows",
             "seed": protocol.SEED,
             **trees.TreeSettings()._asdict(),
         },

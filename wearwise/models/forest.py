@@ -2,14 +2,13 @@
 
 Two things differ from MLlib's forest, and receipts that can be recomputed need the first:
 
-* A row's bootstrap draws follow from its ``row_id``, and all counts are whole numbers. So the
-  forest is the same, bit for bit, under any partitioning and after any task retry.
-* The forests of all folds and the final forest share their passes and most of their counting.
-
-Measures are binned evenly over their guardrails, which needs no pass and cannot leak across folds.
+* A row's bootstrap draws follow from its ``row_id``, bin edges are exact quantiles, and all counts
+  are whole numbers. So the forest is the same, bit for bit, under any partitioning and task retry.
+* The forests of all folds and the final forest share their passes.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -18,53 +17,75 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.functions.sql import literal
+from wearwise.functions.sql import any_of, literal, named
 from wearwise.models import growth, trees
 from wearwise.models.encoding import UNKNOWN_TYPE_ERROR, Encoding
-from wearwise.models.trees import BINS, BLOCK_ROWS, Block, Cohort, TreeSettings
+from wearwise.models.trees import Block, Grove, TreeSettings
+from wearwise.operators.ordering import running_totals
 from wearwise.protocol import FOREST, SEED
-from wearwise.readings import KNOWN_TYPE, LABEL, MEASURES, TYPE, TYPES
+from wearwise.readings import KNOWN_TYPE, LABEL, MEASURE_NAMES, TYPE, TYPES
 
 TREES = 300
 # Leaves hold their risk in these parts of one, so that votes add up exactly in any order.
 RISK_SCALE = 2**16
 
 _TICKET = f"xxhash64('bootstrap', {SEED}, row_id)"
+# A tree's histogram takes at most half a megabyte.
+_TREES_PER_GROVE = 15
+
+
+def _features() -> list[Column]:
+    """The six features as doubles. The types are ordered grades; an unknown one fails the job."""
+    grade = f"if({KNOWN_TYPE}, array_position({literal(TYPES)}, {TYPE}), {UNKNOWN_TYPE_ERROR})"
+    return named(**{TYPE: f"double({grade})"}, **{name: f"double({name})" for name in MEASURE_NAMES})
+
 
+def _matrix(features: Sequence[pa.Array]) -> np.ndarray:
+    return np.array([values.to_numpy(zero_copy_only=False) for values in features])
 
-def reading_code(label: str = "0") -> str:
-    """SQL that packs a row's six bins into the code that ``trees`` works on; null if one is null.
 
-    The types are ordered grades, so they are binned like a measure. An unknown one fails the job.
+def bin_edges(rows: DataFrame, left_out: Sequence[int], bins: int) -> dict[int, list[list[float]]]:
+    """For each fold and feature, the values that cut the other folds into equally full bins.
+
+    Equal values share a bin, so a measure with few values has fewer bins.
     """
-    bins = [f"if({KNOWN_TYPE}, array_position({literal(TYPES)}, {TYPE}), {UNKNOWN_TYPE_ERROR})"]
-    for measure in MEASURES:
-        low, high = measure.guardrail
-        inner = f"floor(({measure.name} - {low}) * {literal(BINS / (high - low))})"
-        bins.append(f"if({measure.name} IS NULL, NULL, least({BINS - 1}, greatest(0, {inner})))")
-    fields = (f"shiftleft(2 * {sql} + {label}, {8 * place})" for place, sql in enumerate(bins))
-    return " + ".join(fields)
+    if not 2 <= bins <= trees.MAX_BINS:
+        raise ValueError(f"A measure takes from 2 to {trees.MAX_BINS} bins.")
+    values = ", ".join(f"double({name})" for name in MEASURE_NAMES)
+    stacked = rows.selectExpr("fold", f"posexplode(array({values})) AS (measure, value)")
+    weights = {f"fitted_{place}": f"count_if(fold != {fold})" for place, fold in enumerate(left_out)}
+    ends_a_bin = {
+        w: f"""if({w}_so_far < {w}_total,
+            {w}_so_far * {bins} div {w}_total > ({w}_so_far - {w}) * {bins} div {w}_total, false)"""
+        for w in weights
+    }
+    totals = running_totals(stacked, ["measure"], "value", weights)
+    ends = totals.select("measure", "value", *named(**ends_a_bin)).where(any_of(*weights))
+    grades = [float(grade) for grade in range(1, len(TYPES))]
+    edges = {fold: [grades, *([] for _ in MEASURE_NAMES)] for fold in left_out}
+    for measure, value, *is_edge in sorted(ends.collect()):
+        for fold in np.compress(is_edge, left_out):
+            edges[fold][1 + measure].append(value)
+    return edges
 
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
-    """One row per tree in each array. Its size depends on the settings alone: about 0.5 MB."""
+    """The bin edges, and arrays with one row per tree. The settings bound its size: about 0.5 MB."""
 
     kind: ClassVar[str] = FOREST
 
+    edges: list[list[float]]
     tests: np.ndarray
     risks: np.ndarray
 
-    def _votes(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        block, at_once = Block(codes), 1 + BLOCK_ROWS // max(len(codes), 1)
-        for first in range(0, len(self.tests), at_once):
-            some = slice(first, first + at_once)
-            for risks, leaves in zip(self.risks[some], block.nodes(self.tests[some])):
-                yield risks.take(leaves, mode="wrap")
+    def _votes(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        leaves = Block(trees.encode(features, self.edges)).nodes(self.tests)
+        return (risks.take(reached, mode="wrap") for risks, reached in zip(self.risks, leaves))
 
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        """The mean vote of all trees."""
-        return sum(self._votes(codes)) / (len(self.tests) * RISK_SCALE)
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The mean vote of all trees, given one row of values per feature."""
+        return sum(self._votes(features)) / (len(self.tests) * RISK_SCALE)
 
     def risk(self) -> Column:
         """The failure probability of a row with the six features."""
@@ -74,37 +95,37 @@ class ForestModel:
         """A fitted row's risk under the trees that did not draw it, about a third of them."""
 
         @F.arrow_udf("double")
-        def undrawn_risk(codes: pa.Array, tickets: pa.Array) -> pa.Array:
-            total, voters = np.zeros((2, len(codes)), np.int32)
+        def undrawn_risk(tickets: pa.Array, *features: pa.Array) -> pa.Array:
+            total, voters = np.zeros((2, len(tickets)), np.int32)
             keys, tickets = trees.bootstrap_keys(SEED, len(self.tests)), tickets.to_numpy()
-            for key, votes in zip(keys, self._votes(codes.to_numpy())):
+            for key, votes in zip(keys, self._votes(_matrix(features))):
                 is_undrawn = trees.bootstrap_draws(tickets, key) == 0
                 total += votes * is_undrawn
                 voters += is_undrawn
             return pa.array(total / (voters.clip(1) * RISK_SCALE), mask=voters == 0)
 
-        return undrawn_risk(F.expr(reading_code()), F.expr(_TICKET))
+        return undrawn_risk(F.expr(_TICKET), *_features())
 
     def parameters(self) -> dict:
-        return {"tests": self.tests.tolist(), "risks": self.risks.tolist()}
+        return {"edges": self.edges, "tests": self.tests.tolist(), "risks": self.risks.tolist()}
 
     @classmethod
     def from_parameters(cls, stored: Mapping) -> "ForestModel":
-        return cls(np.array(stored["tests"], np.int16), np.array(stored["risks"], np.int32))
+        tests, risks = np.array(stored["tests"], np.int16), np.array(stored["risks"], np.int32)
+        return cls(stored["edges"], tests, risks)
 
 
 def _risk_by_key(forests: Mapping[int, ForestModel], key: str) -> Column:
     @F.arrow_udf("double")
-    def forest_risk(keys: pa.Array, codes: pa.Array) -> pa.Array:
-        is_known = codes.is_valid().to_numpy(zero_copy_only=False)
-        keys, codes = keys.to_numpy(), codes.fill_null(0).to_numpy()
-        risks = np.full(len(codes), np.nan)
+    def forest_risk(keys: pa.Array, *features: pa.Array) -> pa.Array:
+        keys, values = keys.to_numpy(), _matrix(features)
+        risks, is_known = np.full(len(keys), np.nan), ~np.isnan(values).any(axis=0)
         for value, forest in forests.items():
             if (mine := is_known & (keys == value)).any():
-                risks[mine] = forest.predict(codes[mine])
+                risks[mine] = forest.predict(values[:, mine])
         return pa.array(risks, from_pandas=True)
 
-    return forest_risk(F.expr(key), F.expr(reading_code()))
+    return forest_risk(F.expr(key), *_features())
 
 
 def out_of_fold_risk(forests: Mapping[int, ForestModel]) -> Column:
@@ -112,6 +133,10 @@ def out_of_fold_risk(forests: Mapping[int, ForestModel]) -> Column:
     return _risk_by_key(forests, "fold")
 
 
+def _balanced_prior(encoding: Encoding) -> float:
+    return (1 + (encoding.failures > 0) - (encoding.non_failures > 0)) / 2
+
+
 def fit_without_folds(
     rows: DataFrame,
     encodings: Mapping[int, Encoding],
@@ -119,13 +144,18 @@ def fit_without_folds(
     settings: TreeSettings = TreeSettings(),
     fan_in: int = growth.FAN_IN,
 ) -> dict[int, ForestModel]:
-    """For each fold of ``fit_encodings``, the forest of the other folds."""
-    weights = np.array([encoding.class_weights for encoding in encodings.values()])
+    """For each fold of ``fit_encodings``, the forest of the other folds, bin edges included."""
+    edges = bin_edges(rows, list(encodings), settings.bins)
     keys = trees.bootstrap_keys(SEED, tree_count)
-    roots = [Cohort.of_roots(key, settings, weights) for key in keys]
-    coded = rows.selectExpr("fold", f"{_TICKET} AS ticket", f"{reading_code(LABEL)} AS code")
-    cohorts = growth.grow(coded, list(encodings), roots, settings.depth, fan_in)
-    tests = np.stack([cohort.tests for cohort in cohorts], axis=1)
-    risks = np.stack([cohort.risks for cohort in cohorts], axis=1)
-    votes = np.rint(risks * RISK_SCALE).astype(np.int32)
-    return {fold: ForestModel(tests[place], votes[place]) for place, fold in enumerate(encodings)}
+    roots = [
+        Grove.of_roots(forest, own_keys, settings, fitted.class_weights, _balanced_prior(fitted))
+        for forest, fitted in enumerate(encodings.values())
+        for own_keys in np.array_split(keys, math.ceil(tree_count / _TREES_PER_GROVE))
+    ]
+    ticketed = rows.select("fold", LABEL, *named(ticket=_TICKET), *_features())
+    groves, forests = growth.grow(ticketed, edges, roots, settings.depth, fan_in), {}
+    for forest, fold in enumerate(encodings):
+        tests, risks = zip(*((own.tests, own.risks) for own in groves if own.forest == forest))
+        votes = np.rint(np.concatenate(risks) * RISK_SCALE).astype(np.int32)
+        forests[fold] = ForestModel(edges[fold], np.concatenate(tests), votes)
+    return forests

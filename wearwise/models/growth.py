@@ -1,16 +1,15 @@
 """The Spark job that grows trees level by level, as in PLANET (Panda et al., 2009).
 
 For each level, tasks count their shard of the rows into histograms, a shuffle adds these up per
-parcel of trees, and each parcel picks its splits. No task sees more than its shard. What is sent
+grove of trees, and each grove picks its splits. No task sees more than its shard. What is sent
 out and collected between levels is the trees themselves, a few kilobytes each.
 """
 
 import math
 import pickle
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -19,61 +18,65 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.models.trees import BLOCK_ROWS, Block, Cohort
+from wearwise.models.trees import BLOCK_ROWS, Block, Grove, Histogram, encode
+from wearwise.readings import FEATURES, LABEL
 from wearwise.session import materialize, task_rows, task_slots
 
 # The most shards whose histograms one task adds up; beyond that they are added in stages.
 FAN_IN = 32
 
-# A coded row takes 16 bytes, so a shard may hold this many times the usual rows of a task.
+# A coded row takes 16 bytes per forest, so a shard may hold this many times the usual rows of a task.
 _SHARD_FACTOR = 4
-# A tree's histogram takes at most half a megabyte.
-_TREES_PER_PARCEL = 19
-_COUNTED = "parcel int, shard int, counts binary"
+_COUNTED = "grove int, shard int, counts binary"
+
+Edges = Sequence[Sequence[float]]
 
 
 class _Grid(NamedTuple):
-    """A level's tasks: one for each shard of the rows and team of parcels."""
+    """A level's tasks: one for each shard of the rows and team of groves."""
 
     shards: int
     teams: int
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, parcel_count: int) -> "_Grid":
+    def for_rows(cls, rows: DataFrame, grove_count: int) -> "_Grid":
         """Few and large shards, since each has histograms of its own; spare cores form teams."""
         slots, shard_rows = task_slots(rows.sparkSession), task_rows(rows.sparkSession)
         fewest = max(2, math.ceil(rows.count() / (_SHARD_FACTOR * shard_rows)))
-        teams = min(max(slots // fewest, 1), parcel_count)
+        teams = min(max(slots // fewest, 1), grove_count)
         at_once = slots // teams
         return cls(at_once * math.ceil(fewest / at_once), teams)
 
 
-def _freeze(cohorts: Iterable[Cohort]) -> bytes:
-    return pickle.dumps([tuple(cohort) for cohort in cohorts])
+def _freeze(grove: Grove) -> bytes:
+    return pickle.dumps(tuple(grove))
 
 
-def _thaw(parcel: bytes) -> list[Cohort]:
-    return [Cohort(*fields) for fields in pickle.loads(parcel)]
+def _thaw(frozen: bytes) -> Grove:
+    return Grove(*pickle.loads(frozen))
 
 
-def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One value per batch and fold, which Spark stores and reads far faster than its rows."""
+def _pack_rows(
+    edges: Mapping[int, Edges], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One value per batch and forest, which Spark stores and reads far faster than its rows."""
     for batch in batches:
-        folds, tickets, codes = (batch[name].to_numpy() for name in ("fold", "ticket", "code"))
-        for fold in np.unique(folds):
-            pairs = np.column_stack([codes, tickets])[folds == fold]
-            yield pa.record_batch({"fold": [int(fold)], "pairs": [pairs.tobytes()]})
+        for forest, (left_out, own_edges) in enumerate(edges.items()):
+            own = batch.filter(batch["fold"].to_numpy() != left_out)
+            *features, labels, tickets = (own[name].to_numpy() for name in (*FEATURES, LABEL, "ticket"))
+            pairs = np.column_stack([encode(features, own_edges, labels), tickets])
+            yield pa.record_batch({"forest": [forest], "pairs": [pairs.tobytes()]})
 
 
-def _deal(coded: DataFrame, grid: _Grid) -> DataFrame:
-    """One partition per task of the grid. Rows of a fold stay together, as they share trees.
+def _deal(rows: DataFrame, edges: Mapping[int, Edges], grid: _Grid) -> DataFrame:
+    """One partition per task of the grid.
 
-    They are sorted only so that a retried task packs the same bytes as the lost one.
+    The rows are sorted only so that a retried task packs the same bytes as the lost one.
     """
     packed = (
-        coded.repartitionByRange(grid.shards, "fold", "ticket")
+        rows.repartition(grid.shards, "ticket")
         .sortWithinPartitions("ticket")
-        .mapInArrow(_pack_rows, "fold bigint, pairs binary")
+        .mapInArrow(partial(_pack_rows, edges), "forest bigint, pairs binary")
         .withColumn("shard", F.spark_partition_id())
         .withColumn("team", F.explode(F.lit(list(range(grid.teams)))))
     )
@@ -83,89 +86,77 @@ def _deal(coded: DataFrame, grid: _Grid) -> DataFrame:
     return materialize(packed)
 
 
-def _by_fold(shard: Sequence[dict], left_out: Sequence[int]) -> Iterator[tuple]:
-    """For each fold of a shard, its blocks and the forests that learn from it."""
-    pieces = defaultdict(list)
-    for piece in shard:
-        pieces[piece["fold"]].append(piece["pairs"])
-    for fold, packed in pieces.items():
-        pairs = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2)
-        if learners := [forest for forest, other in enumerate(left_out) if other != fold]:
-            parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS))
-            yield [Block(*part.T.copy()) for part in parts], learners
+def _blocks(shard: Sequence[dict], forest: int) -> list[Block]:
+    packed = b"".join(piece["pairs"] for piece in shard if piece["forest"] == forest)
+    pairs = np.frombuffer(packed, np.int64).reshape(-1, 2)
+    parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS)) if packed else []
+    return [Block(*part.T.copy()) for part in parts]
 
 
-def _pack_counts(histograms: Iterable[np.ndarray]) -> bytes:
-    """The histograms of a parcel without their empty cells, which are most of them."""
-    packed = []
-    for counts in histograms:
-        is_filled = counts > 0
-        filled = counts.take(np.flatnonzero(is_filled), mode="wrap")
-        narrow = filled.astype(np.min_scalar_type(filled.max(initial=0)))
-        packed.append((counts.shape, np.packbits(is_filled), narrow))
-    return pickle.dumps(packed)
+def _pack_counts(histogram: Histogram) -> bytes:
+    columns = np.diff(histogram.cells, prepend=0), *histogram.counts
+    return pickle.dumps([own.astype(np.min_scalar_type(own.max(initial=0))) for own in columns])
 
 
-def _totals(counted: pa.Table) -> Iterator[np.ndarray]:
-    """For each cohort of a parcel, the sum of the histograms that some shards have packed."""
-    for parts in zip(*(pickle.loads(counts.as_buffer()) for counts in counted["counts"])):
-        total = np.zeros(parts[0][0], np.int64)
-        for _, is_filled, filled in parts:
-            cells = np.flatnonzero(np.unpackbits(is_filled).view(bool))
-            np.add.at(total.reshape(-1), cells, filled.astype(np.int64))
-        yield total
+def _total(counted: pa.Table) -> Histogram:
+    """The sum of the histograms that some shards have packed for one grove."""
+    parts = (pickle.loads(packed.as_buffer()) for packed in counted["counts"])
+    return Histogram.total(
+        [Histogram(gaps.cumsum(dtype=np.int64), np.array(rest, np.int64)) for gaps, *rest in parts]
+    )
 
 
 def _count_shard(
-    parcels: Broadcast, left_out: Sequence[int], teams: int, batches: Iterator[pa.RecordBatch]
+    groves: Broadcast, teams: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     shard = [piece for batch in batches for piece in batch.to_pylist()]
     if not shard:
         return
-    folds, place = list(_by_fold(shard, left_out)), np.int32([shard[0]["shard"]])
-    for number in range(shard[0]["team"], len(parcels.value), teams):
-        counts = _pack_counts(cohort.histogram(folds) for cohort in _thaw(parcels.value[number]))
-        yield pa.record_batch({"parcel": np.int32([number]), "shard": place, "counts": [counts]})
+    numbers = np.array_split(np.arange(len(groves.value)), teams)[shard[0]["team"]]
+    own = {number: _thaw(groves.value[number]) for number in numbers}
+    for forest, of_forest in groupby(own, lambda number: own[number].forest):
+        blocks, place = _blocks(shard, forest), np.int32([shard[0]["shard"]])
+        for number in of_forest:
+            counts = _pack_counts(own[number].histogram(blocks))
+            yield pa.record_batch({"grove": np.int32([number]), "shard": place, "counts": [counts]})
 
 
 def _add_shards(counted: pa.Table) -> pa.Table:
-    place = counted.slice(0, 1).select(["parcel", "shard"])
-    return place.append_column("counts", pa.array([_pack_counts(_totals(counted))]))
+    place = counted.slice(0, 1).select(["grove", "shard"])
+    return place.append_column("counts", pa.array([_pack_counts(_total(counted))]))
 
 
-def _split_parcels(counted: DataFrame, parcels: Broadcast) -> list[bytes]:
-    """Every parcel one level deeper. Without any rows the trees stay as they are."""
+def _split_groves(counted: DataFrame, groves: Broadcast) -> list[bytes]:
+    """Every grove one level deeper. Without any rows the trees stay as they are."""
 
     def split(own: pa.Table) -> pa.Table:
-        number = own["parcel"][0].as_py()
-        grown = map(Cohort.split, _thaw(parcels.value[number]), _totals(own))
-        return pa.table({"parcel": [number], "grown": [_freeze(grown)]})
+        number = own["grove"][0].as_py()
+        grown = _thaw(groves.value[number]).split(_total(own))
+        return pa.table({"grove": [number], "grown": [_freeze(grown)]})
 
-    tasks = min(task_slots(counted.sparkSession), len(parcels.value))
-    by_parcel = counted.repartitionById(tasks, "parcel").groupBy("parcel")
-    deeper = dict(by_parcel.applyInArrow(split, "parcel bigint, grown binary").collect())
-    return [deeper.get(number, parcel) for number, parcel in enumerate(parcels.value)]
+    tasks = min(task_slots(counted.sparkSession), len(groves.value))
+    by_grove = counted.repartitionById(tasks, "grove").groupBy("grove")
+    deeper = dict(by_grove.applyInArrow(split, "grove bigint, grown binary").collect())
+    return [deeper.get(number, frozen) for number, frozen in enumerate(groves.value)]
 
 
 def grow(
-    coded: DataFrame, left_out: Sequence[int], roots: Sequence[Cohort], depth: int, fan_in: int
-) -> list[Cohort]:
-    """Grow cohorts on rows with ``fold``, ``ticket`` and ``code``, in one pass per level.
+    rows: DataFrame, edges: Mapping[int, Edges], roots: Sequence[Grove], depth: int, fan_in: int
+) -> list[Grove]:
+    """Grow groves on rows with ``fold``, ``ticket``, numeric features and label; a pass per level.
 
-    ``left_out`` names, for each tree of a cohort, the fold that it does not learn from.
+    ``edges`` has, in the order of the forests, the fold that each leaves out and its bin edges.
     """
-    cohorts_per_parcel = math.ceil(_TREES_PER_PARCEL / len(left_out))
-    parcels = [_freeze(parcel) for parcel in batched(roots, cohorts_per_parcel)]
-    grid = _Grid.for_rows(coded, len(parcels))
-    dealt = _deal(coded, grid)
+    groves, grid = list(map(_freeze, roots)), _Grid.for_rows(rows, len(roots))
+    dealt = _deal(rows, edges, grid)
     for _ in range(depth):
-        so_far = coded.sparkSession.sparkContext.broadcast(parcels)
-        counted = dealt.mapInArrow(partial(_count_shard, so_far, left_out, grid.teams), _COUNTED)
+        so_far = rows.sparkSession.sparkContext.broadcast(groves)
+        counted = dealt.mapInArrow(partial(_count_shard, so_far, grid.teams), _COUNTED)
         partial_sums = grid.shards
         while partial_sums > fan_in:
             partial_sums = math.ceil(partial_sums / fan_in)
             merged = counted.withColumn("shard", F.expr(f"int(shard div {fan_in})"))
-            counted = merged.groupBy("parcel", "shard").applyInArrow(_add_shards, _COUNTED)
-        parcels = _split_parcels(counted, so_far)
+            counted = merged.groupBy("grove", "shard").applyInArrow(_add_shards, _COUNTED)
+        groves = _split_groves(counted, so_far)
         so_far.unpersist()
-    return [cohort for parcel in parcels for cohort in _thaw(parcel)]
+    return list(map(_thaw, groves))

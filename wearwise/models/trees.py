@@ -1,41 +1,53 @@
 """The array arithmetic that the tasks of a forest job run on their rows.
 
-A reading arrives as one 64-bit code with a byte per feature. The byte holds twice the feature's bin
-plus the label, which is the row's cell in a histogram over bins and classes.
+A reading arrives as one 64-bit code with a byte for the bin of each feature and one for the label.
 
 A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the children ``i`` and
-``n + i``. Its test is ``feature * BINS + cut``, where ``cut`` is the last bin that goes left.
+``n + i``. Its test is ``feature * MAX_BINS + cut``, where ``cut`` is the last bin that goes left.
 
 No index ever wraps around; ``take(..., mode="wrap")`` is used because it is the fastest gather.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from wearwise.readings import FEATURES
 
-BINS = 128
+MAX_BINS = 256
 # The test of a node that is not split: all of its rows go left.
-UNSPLIT = BINS - 1
+UNSPLIT = MAX_BINS - 1
 # The rows that are worked on at a time, few enough to stay in a processor's cache.
-BLOCK_ROWS = 2**16
+BLOCK_ROWS = 2**15
 
-_CELLS = 2 * BINS
 # Multiplying a code by one of these moves that feature's byte to the top.
 _LIFTS = np.array([256 ** (7 - place) for place in range(len(FEATURES))], np.uint64)
+_LABEL_SHIFT = 8 * len(FEATURES)
 
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with mean one.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 _DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 
+# A cell counts draws of non-failures, draws of failures and distinct drawn rows. While rows are
+# added, the three share one integer, which holds the counts of a few blocks.
+_FIELD_BITS = 21
+_BLOCKS_PER_TALLY = (2**_FIELD_BITS - 1) // (int(_DRAWS.max()) * BLOCK_ROWS)
+_TALLIES = np.array(
+    [
+        (draws << _FIELD_BITS * label) + (min(draws, 1) << 2 * _FIELD_BITS)
+        for label in (0, 1)
+        for draws in range(16)
+    ]
+)
+
 
 class TreeSettings(NamedTuple):
     depth: int = 8
     min_leaf_rows: int = 5
     features_per_split: int = math.isqrt(len(FEATURES))
+    bins: int = MAX_BINS
 
 
 def bootstrap_keys(seed: int, tree_count: int) -> np.ndarray:
@@ -48,21 +60,25 @@ def bootstrap_draws(tickets: np.ndarray, key: np.uint64) -> np.ndarray:
     return _DRAWS.take(((tickets.view(np.uint64) * key) >> 48).view(np.int64), mode="wrap")
 
 
+def encode(
+    features: Sequence[np.ndarray], edges: Sequence[Sequence[float]], labels: np.ndarray | int = 0
+) -> np.ndarray:
+    """The codes of some readings. Each edge of a feature is the largest value of a bin."""
+    bins = (np.searchsorted(own, values) for values, own in zip(features, edges, strict=True))
+    return sum((own << 8 * place for place, own in enumerate(bins)), np.int64(labels) << _LABEL_SHIFT)
+
+
 class Block:
     """Some rows and, for every possible test, a bit mask of those that it sends right."""
 
     def __init__(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> None:
         self.codes, self.tickets = codes.astype("<u8"), tickets
-        bins = self.codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)].copy() >> 1
-        goes_right = bins[:, None] > np.arange(BINS, dtype=np.uint8)[:, None]
-        self._masks = np.concatenate(np.packbits(goes_right, axis=2))
+        self.label_offsets = (16 * (codes >> _LABEL_SHIFT)).astype(np.int8)
+        bins = self.codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)].copy()
+        cuts = np.arange(MAX_BINS, dtype=np.uint8)[:, None]
+        self._masks = np.concatenate([np.packbits(own > cuts, axis=1) for own in bins])
 
-    def nodes(self, tests: np.ndarray) -> np.ndarray:
-        """By tree and row, the node that the row reaches below the tree's ``tests``.
-
-        Each node's members are a bit mask, which its test parts in two. A row's turns to the right,
-        one bit per level, spell the number of its node.
-        """
+    def _nodes(self, tests: np.ndarray) -> np.ndarray:
         tree_count, inner = tests.shape
         widths = [2**depth for depth in range(inner.bit_length())]
         members = np.empty((inner + 1, tree_count, self._masks.shape[1]), np.uint8)
@@ -77,119 +93,139 @@ class Block:
         steps = np.array(widths, np.min_scalar_type(inner))[:, None, None]
         return np.bitwise_or.reduce(np.unpackbits(turns, axis=2, count=len(self.codes)) * steps)
 
+    def nodes(self, tests: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node that every row reaches below the tree's ``tests``.
 
-def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [column.take(places, mode="wrap") for column in columns]
+        Each node's members are a bit mask, which its test parts in two. A row's turns to the right,
+        one bit per level, spell the number of its node.
+        """
+        at_once = 1 + 2 * BLOCK_ROWS // max(len(self.codes), 1)
+        for first in range(0, len(tests), at_once):
+            yield from self._nodes(tests[first : first + at_once])
 
 
-def _count(
-    counts: np.ndarray, lifts: np.ndarray, nodes: np.ndarray, codes: np.ndarray, draws: np.ndarray
-) -> None:
-    """Add the rows' draws to their cells, once for each feature that their node is offered."""
-    nodes, draws = nodes.astype(np.intp, copy=False), draws.astype(counts.dtype)
-    first_cells = nodes.view(np.uint64) * _CELLS
-    for lift, total in zip(lifts, counts):
-        cells = lift.take(nodes, mode="wrap")
-        cells *= codes
-        cells >>= 56
-        cells += first_cells
-        np.add.at(total.reshape(-1), cells.view(np.intp), draws)
+class Histogram(NamedTuple):
+    """The filled cells of some open nodes, in order of node, offered feature and bin.
 
+    ``counts`` has three rows: draws of non-failures, draws of failures, and distinct drawn rows.
+    """
 
-class Cohort(NamedTuple):
-    """The trees that have the same number in several forests, as far as they have grown.
+    cells: np.ndarray
+    counts: np.ndarray
 
-    They share the ``key`` of their bootstrap draws and the features ``offered`` to each node. The
-    other arrays have one row per tree; ``risks`` and ``is_open`` describe the deepest level.
+    @classmethod
+    def total(cls, parts: Sequence["Histogram"]) -> "Histogram":
+        if len(parts) == 1:
+            return parts[0]
+        is_filled = np.zeros(max((part.cells.max(initial=0) for part in parts), default=0) + 1, bool)
+        for part in parts:
+            is_filled[part.cells] = True
+        cells, places = np.flatnonzero(is_filled), np.empty(len(is_filled), np.intp)
+        places[cells], counts = np.arange(len(cells)), np.zeros((3, len(cells)), np.int64)
+        for part in parts:
+            at = places.take(part.cells, mode="wrap")
+            for total, own in zip(counts, part.counts):
+                np.add.at(total, at, own)
+        return cls(cells, counts)
+
+
+class Grove(NamedTuple):
+    """Some trees of the forest with the number ``forest``, as far as they have grown.
+
+    The arrays from ``keys`` on have one row per tree: the key of its bootstrap draws, the features
+    ``offered`` to each node, and its tests. ``risks`` and ``is_open`` describe the deepest level.
     """
 
-    key: np.uint64
-    offered: np.ndarray
+    forest: int
     min_leaf_rows: int
-    class_weights: np.ndarray
+    class_weights: Sequence[float]
+    keys: np.ndarray
+    offered: np.ndarray
     tests: np.ndarray
     risks: np.ndarray
     is_open: np.ndarray
 
     @classmethod
-    def of_roots(cls, key: np.uint64, settings: TreeSettings, weights: np.ndarray) -> "Cohort":
-        lots = np.random.default_rng(key).random((len(FEATURES), 2**settings.depth - 1))
-        offered = lots.argsort(axis=0)[: settings.features_per_split].astype(np.int16)
-        tests, roots = np.empty((len(weights), 0), np.int16), np.ones((len(weights), 1), bool)
-        return cls(key, offered, settings.min_leaf_rows, weights, tests, roots / 2, roots)
+    def of_roots(
+        cls, forest: int, keys: np.ndarray, settings: TreeSettings, weights: Sequence[float], prior: float
+    ) -> "Grove":
+        """``prior`` is the risk of a tree that draws no row at all."""
+        shape = len(FEATURES), 2**settings.depth - 1
+        lots = np.stack([np.random.default_rng(key).random(shape) for key in keys])
+        offered = lots.argsort(axis=1)[:, : settings.features_per_split].astype(np.int16)
+        tests, roots = np.empty((len(keys), 0), np.int16), np.ones((len(keys), 1), bool)
+        return cls(forest, settings.min_leaf_rows, weights, keys, offered, tests, roots * prior, roots)
 
     def offers(self) -> np.ndarray:
-        """By offer and node, the features among which the deepest level may choose."""
+        """By tree, offer and node, the features among which the deepest level may choose."""
         width = self.is_open.shape[1]
-        return self.offered[:, width - 1 : 2 * width - 1]
-
-    def _tally(self, blocks: Iterable[Block], tests: np.ndarray) -> np.ndarray:
-        """Drawn rows by offer, tree, node and cell, for the trees with the given tests.
-
-        The trees are so alike that most rows reach the same node in all of them. So only the first
-        tree counts every row, and each of the others corrects that for the rows that it moves.
-        """
-        lifts, width = np.tile(_LIFTS[self.offers()], len(tests)), self.is_open.shape[1]
-        counts = np.zeros((len(lifts), len(tests), width, _CELLS), np.int32)
-        differing = tests if (tests != tests[0]).any() else tests[:1]
+        return self.offered[:, :, width - 1 : 2 * width - 1]
+
+    def _tally(self, blocks: Iterable[Block]) -> Histogram:
+        lifts, node_cells = _LIFTS[self.offers()], self.offered.shape[1] * MAX_BINS
+        # The rows of closed nodes are counted into a spare node before the open ones.
+        numbers = self.is_open.cumsum().reshape(self.is_open.shape) * self.is_open
+        first_cells = (numbers * node_cells).astype(np.uint64)
+        packed = np.zeros((numbers.max() + 1) * node_cells, np.int64)
         for block in blocks:
-            draws, nodes = bootstrap_draws(block.tickets, self.key), block.nodes(differing)
-            is_drawn = draws > 0
-            _count(counts, lifts, *_at(np.flatnonzero(is_drawn), nodes[0], block.codes, draws))
-            if len(nodes) > 1:
-                moves = np.flatnonzero(is_drawn & (nodes != nodes[0]))
-                tree = moves // len(draws)
-                before, codes, moved = _at(moves - tree * len(draws), nodes[0], block.codes, draws)
-                _count(counts, lifts, tree * width + before, codes, -moved)
-                _count(counts, lifts, tree * width + nodes.take(moves, mode="wrap"), codes, moved)
-        counts[:, 1:] += counts[:, :1].copy()
-        return counts
-
-    def histogram(self, folds: Iterable[tuple[Iterable[Block], list[int]]]) -> np.ndarray:
-        """Drawn rows by offer, open node, bin and class. The histograms of shards add up.
-
-        The blocks of each fold come with the trees that learn from that fold.
-        """
-        ends = [0, *self.is_open.sum(axis=1).cumsum()]
-        counts = np.zeros((len(self.offered), ends[-1], _CELLS), np.int32)
-        for blocks, learners in folds:
-            found = self._tally(blocks, self.tests[learners])
-            for place, tree in enumerate(learners):
-                counts[:, ends[tree] : ends[tree + 1]] += found[:, place, self.is_open[tree]]
-        return counts.reshape(len(counts), -1, BINS, 2)
-
-    def _merit(self, good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            for tree, nodes in enumerate(block.nodes(self.tests)):
+                nodes, draws = nodes.astype(np.intp), bootstrap_draws(block.tickets, self.keys[tree])
+                tallies = _TALLIES.take(draws + block.label_offsets, mode="wrap")
+                firsts = first_cells[tree].take(nodes, mode="wrap")
+                for offer, lift in enumerate(lifts[tree]):
+                    cells = lift.take(nodes, mode="wrap")
+                    cells *= block.codes
+                    cells >>= 56
+                    cells += firsts
+                    np.add.at(packed[offer * MAX_BINS :], cells.view(np.intp), tallies)
+        cells = np.flatnonzero(packed[node_cells:] > 0)
+        fields = packed[node_cells:][cells] >> _FIELD_BITS * np.arange(3)[:, None]
+        return Histogram(cells, fields & 2**_FIELD_BITS - 1)
+
+    def histogram(self, blocks: Sequence[Block]) -> Histogram:
+        """The counts of the open nodes. The histograms of shards add up."""
+        firsts = range(0, len(blocks), _BLOCKS_PER_TALLY)
+        return Histogram.total([self._tally(blocks[at : at + _BLOCKS_PER_TALLY]) for at in firsts])
+
+    def _mass(self, counts: np.ndarray) -> np.ndarray:
+        return counts[0] * self.class_weights[0] + counts[1] * self.class_weights[1]
+
+    def _risk(self, counts: np.ndarray) -> np.ndarray:
+        return counts[1] * self.class_weights[1] / self._mass(counts)
+
+    def _merit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """By how much each cut lowers the weighted Gini impurity, up to a factor per node.
 
-        ``good`` and ``bad`` count the rows left of the cut. One that leaves too few rows gets 0.
+        A cut that leaves too few distinct rows on a side gets 0.
         """
-        rows, fewest = good + bad, self.min_leaf_rows
-        mass = good * weights[:, :1] + bad * weights[:, 1:]
-        contrast = bad * good[..., -1:] - good * bad[..., -1:]
-        contrast *= (rows >= fewest) & (rows <= rows[..., -1:] - fewest)
-        return contrast * contrast / (mass * (mass[..., -1:] - mass) + 1e-300)
+        contrast = left[1] * right[0] - left[0] * right[1]
+        contrast *= np.minimum(left[2], right[2]) >= self.min_leaf_rows
+        return contrast * contrast / (self._mass(left) * self._mass(right) + 1e-300)
 
-    def split(self, histogram: np.ndarray) -> "Cohort":
+    def split(self, histogram: Histogram) -> "Grove":
         """One level deeper: each open node gets its best split, given the histogram of all rows."""
-        tree, node = np.nonzero(self.is_open)
-        good, bad = (histogram[..., label].cumsum(axis=2, dtype=float) for label in (0, 1))
-        merit = self._merit(good, bad, self.class_weights[tree])
-        best_merit = merit.max(axis=2)
-        gaining = np.flatnonzero(best_merit.max(axis=0) > 0)
-        offer, tree, node = best_merit.argmax(axis=0)[gaining], tree[gaining], node[gaining]
-        cut = merit[offer, gaining].argmax(axis=1)
-        up_to = np.stack([good[offer, gaining], bad[offer, gaining]], axis=1)
-        left = up_to[np.arange(len(cut)), :, cut]
+        (cells, counts), offer_count = histogram, self.offered.shape[1]
+        lines = cells // MAX_BINS
+        starts = np.flatnonzero(np.diff(lines, prepend=-1) > 0)
+        sizes, running = np.diff(starts, append=len(cells)), counts.cumsum(axis=1).astype(float)
+        left = running - np.repeat(running[:, starts] - counts[:, starts], sizes, axis=1)
+        right = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running
+        merit, node_starts = self._merit(left, right), starts[::offer_count]
+        best_merit = np.maximum.reduceat(merit, node_starts)
+        tops = np.flatnonzero(merit == np.repeat(best_merit, np.diff(node_starts, append=len(cells))))
+        best = tops[np.searchsorted(tops, node_starts)][best_merit > 0]
+
+        tree, node = (own[lines[node_starts] // offer_count] for own in np.nonzero(self.is_open))
+        risks = self.risks.copy()
+        risks[tree, node] = self._risk(left[:, node_starts] + right[:, node_starts])
+        tree, node = tree[best_merit > 0], node[best_merit > 0]
         # Where empty bins part the two sides, the cut goes into the middle of the gap.
-        cut += ((up_to == left[..., None]).all(axis=1).sum(axis=1) - 1) // 2
-
+        cut = (cells[best] + cells[best + 1] - 1) // 2 % MAX_BINS
         level = np.full(self.is_open.shape, UNSPLIT, np.int16)
-        level[tree, node] = self.offers()[offer, node] * BINS + cut
-        risks = np.tile(self.risks, 2)
+        level[tree, node] = self.offers()[tree, lines[best] % offer_count, node] * MAX_BINS + cut
+        risks = np.tile(risks, 2)
         is_open = np.zeros(risks.shape, bool)
-        for child, counts in ((node, left), (node + level.shape[1], up_to[..., -1] - left)):
-            mass = counts * self.class_weights[tree]
-            risks[tree, child] = mass[:, 1] / mass.sum(axis=1)
-            can_split = counts.sum(axis=1) >= 2 * self.min_leaf_rows
-            is_open[tree, child] = counts.all(axis=1) & can_split
+        for child, side in ((node, left[:, best]), (node + level.shape[1], right[:, best])):
+            risks[tree, child] = self._risk(side)
+            is_open[tree, child] = side[:2].all(axis=0) & (side[2] >= 2 * self.min_leaf_rows)
         return self._replace(tests=np.hstack([self.tests, level]), risks=risks, is_open=is_open)
