@@ -23,7 +23,9 @@ def vocabulary(tokenizer_folder):
 def library(vocabulary):
     lines = map(bytes.split, vocabulary.rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)

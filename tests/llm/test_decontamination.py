@@ -15,7 +15,9 @@ def test_leaks_of_every_size_are_those_of_an_exhaustive_search(spark, any_limits
     items = [(size, prose(-size, size)) for size in [*range(1, 40), 54, 130, 700]]
     items += [(None, prose(-999, 20)), (800, None), (801, "?!"), items[20]]
     words = prose(-54, 54).split()
-    texts = [f"{prose(5000 + n, 300)} {text} {prose(6000 + n, 90)}" for n, (_, text) in enumerate(items)]
+    texts = [
+        f"{prose(5000 + n, 300)} {text} {prose(6000 + n, 90)}" for n, (_, text) in enumerate(items)
+    ]
     texts += [
         " ".join(words[:44]),
         " ".join(words[:43]),

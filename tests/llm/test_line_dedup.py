@@ -24,7 +24,9 @@ def test_perfect_hash_numbers_its_keys_without_gaps(size):
 
 def test_lines_go_as_in_a_direct_count(spark, any_limits):
     rows = [(i, f"{prose(i, 12)}\n{FOOTER}\n{prose(i % 60 - 99, 12)}") for i in range(270)]
-    rows += [(300 + i, f"\t{FOOTER.upper()} \r\n{'é' * 39}\n{'É' * 40}\n{FOOTER}\n") for i in range(5)]
+    rows += [
+        (300 + i, f"\t{FOOTER.upper()} \r\n{'é' * 39}\n{'É' * 40}\n{FOOTER}\n") for i in range(5)
+    ]
     rows += [(310, "é" * 40), (311, FOOTER), (None, FOOTER), *[(999, f"{FOOTER}\n{FOOTER}")] * 2]
     rows += [(None, prose(-1, 20))] * 5 + [(312, "\n".join([FOOTER, "short"] * 20_000))]
     rows += list(enumerate(ODD_TEXTS, 400))

@@ -28,7 +28,9 @@ def test_queue_keeps_its_order_when_it_spills():
 
 @settings(max_examples=120, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"ab", b"abaab", b"cccc", b"\x00", b"\xff"]), max_size=40),
+    st.lists(
+        st.sampled_from([b"a", b"b", b"ab", b"abaab", b"cccc", b"\x00", b"\xff"]), max_size=40
+    ),
     st.integers(1, 4),
     st.sampled_from([1, 3, 50]),
     st.sampled_from([64, 4096, 2**20]),
@@ -65,16 +67,24 @@ def test_removals_equal_a_table_of_all_windows(spark, any_limits, width):
     shared, edge = prose(-1, 40), "0123456789" * 5
     rows = [(i, f"{prose(i, 9)} {shared[i % 7 :]} {prose(1000 + i, 9)}") for i in range(10, 260)]
     rows += [(1, edge[:width]), (2, f"<{edge[:width]}>"), (3, f"<{edge[: width - 1]}>")]
-    rows += [(4, prose(-2, 30) * 3), (5, "x" * 900), (6, "x" * 60), (-8, "é" * 40), (7, "a" + "é" * 30)]
+    rows += [
+        (4, prose(-2, 30) * 3), (5, "x" * 900), (6, "x" * 60), (-8, "é" * 40), (7, "a" + "é" * 30)
+    ]
     rows += [(300, prose(-3, 12_000)), (301, prose(-3, 12_000).replace("ab", "ba"))]
-    rows += [(400, shared), (400, shared), (400, prose(-4, 30)), (401, prose(-4, 30)), (None, shared)]
+    rows += [
+        (400, shared), (400, shared), (400, prose(-4, 30)), (401, prose(-4, 30)), (None, shared)
+    ]
     rows += [(None, prose(-5, 30)), *[(402, prose(-5, 30))] * 2, (402, prose(-5, 31))]
     rows += list(enumerate(ODD_TEXTS * 2, 500))
     result = remove_repeated_substrings(
         documents(spark, rows), min_bytes=width, shard_bytes=30_000, budget=Budget(2**18)
     )
     due = [
-        {"doc_id": i, "removed_spans": [{"start": a, "end": b} for a, b in spans], "kept_bytes": kept}
+        {
+            "doc_id": i,
+            "removed_spans": [{"start": a, "end": b} for a, b in spans],
+            "kept_bytes": kept,
+        }
         for (i, _), (spans, kept) in zip(rows, brute_force.substring_removals(rows, width))
     ]
     assert_same(only(untouched(result), *due[0]), due)

@@ -44,7 +44,11 @@ def test_stored_counts_answer_budget_questions(spark, tokenizer_file, count):
     docs = documents(spark, [(None, text) for text in texts])
     counted = token_counts.with_prefix_counts(docs, tokenizer_file)
     asked = counted.withColumns(
-        {"whole": counted.text, "all": counted.prefix_tokens, "of_9": token_counts.tokens_in_prefix(9)}
+        {
+            "whole": counted.text,
+            "all": counted.prefix_tokens,
+            "of_9": token_counts.tokens_in_prefix(9),
+        }
     )
     rows = untouched(token_counts.truncate_to_budget(asked, 2))
     assert len(rows) == len(texts)

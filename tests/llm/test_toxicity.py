@@ -44,7 +44,9 @@ def test_kernel_is_the_sum_over_all_gapped_subsequences():
     def features(word):
         found = Counter()
         for chosen in combinations(enumerate(f" {word} "), 3):
-            found["".join(letter for _, letter in chosen)] += 0.6 ** (chosen[2][0] - chosen[0][0] - 2)
+            found["".join(letter for _, letter in chosen)] += 0.6 ** (
+                chosen[2][0] - chosen[0][0] - 2
+            )
         return {key: value / np.linalg.norm(list(found.values())) for key, value in found.items()}
 
     words = ["a", "aaaa", "cat", "cart", "tact", "größe", "catamaran"]

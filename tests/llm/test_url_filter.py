@@ -8,7 +8,8 @@ from tests.support import records
 from wearwise.llm.url_filter import judge_captures, validity_intervals
 from wearwise.sources.tables import small_table
 
-ENTRY = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRY = """list_name string, pattern string, action string,
+    effective_at timestamp, expires_at timestamp"""
 
 
 def day(number):

@@ -119,7 +119,7 @@ class _Search:
         }
 
     def _windows(self, sizes: np.ndarray) -> Iterator[tuple[_Partition, np.ndarray, np.ndarray]]:
-        """For each partition: where its windows start among the next narrower ones, and their rows."""
+        """Each partition, where its windows start among the narrower ones, and their rows."""
         narrower = 1
         for width, partition in self._partitions.items():
             step, firsts = width // narrower, offsets_of(sizes)
@@ -171,10 +171,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     """One row per document and benchmark item (``item_id``, ``text``) that it contains.
 
     The columns are doc_id, item_id, shared_shingles, item_shingles and their exact ratio,
-    containment. Words are runs of letters and digits, compared without case. A text with fewer words
-    than a shingle is one shingle, so so short an item matches only a document of just its words.
-    Texts without words match nothing. Repeated items count once, repeated documents are reported
-    each time, and null ids are reported as they are.
+    containment. Words are runs of letters and digits, compared without case. A text with fewer
+    words than a shingle is one shingle, so so short an item matches only a document of just its
+    words. Texts without words match nothing. Repeated items count once, repeated documents are
+    reported each time, and null ids are reported as they are.
     """
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return _leaks(docs, items, rule).drop("row_key").withColumn("containment", containment)

@@ -80,7 +80,7 @@ def on_columns(
 
 
 def row_key(*columns: str) -> Column:
-    """128 bits that identify a row by the given columns, which may be null and need not be unique."""
+    """128 bits that identify a row by these columns, which may be null and need not be unique."""
     values = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 

@@ -8,8 +8,8 @@ as long, is sorted by recursion to order the valleys.
 
 Suffixes travel through disk-backed priority queues as tuples that carry the symbols before them, so
 the text is read almost only front to back. They are popped a block at a time. Common prefixes are
-needed only up to a limit, so the valleys get theirs from the bytes that they carry, and the last two
-passes induce all others.
+needed only up to a limit, so the valleys get theirs from the bytes that they carry, and the last
+two passes induce all others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -65,7 +65,9 @@ class _Level:
     def __init__(self, text: np.ndarray, pivots: np.ndarray, budget: Budget):
         self.text, self.budget = text, budget
         self.edges = np.column_stack([pivots, pivots + 1]).ravel()
-        symbols = [("carried", text.dtype, _CARRIED), ("symbol", text.dtype), ("before", text.dtype)]
+        symbols = [
+            ("carried", text.dtype, _CARRIED), ("symbol", text.dtype), ("before", text.dtype)
+        ]
         fields = [("position", "i8"), ("rank", "i8"), *symbols, ("common", "i2"), ("used", "u1")]
         self.dtype = np.dtype(fields, align=True)
 
@@ -123,7 +125,9 @@ class _Pass:
         level = self._level
         queued, seeds = self._pop_if(priority), self._pop_if(priority + 1)
         waves = [np.frombuffer(queued + seeds, level.dtype)]
-        kinds = np.repeat([_QUEUED, _SEED], np.array([len(queued), len(seeds)]) // waves[0].itemsize)
+        kinds = np.repeat(
+            [_QUEUED, _SEED], np.array([len(queued), len(seeds)]) // waves[0].itemsize
+        )
         successors, first, is_induced = [np.arange(len(kinds))], 0, kinds != _SEED
         while len(wave := waves[-1]):
             chosen = np.flatnonzero(self._induces(wave, is_induced))
@@ -262,7 +266,9 @@ def _ordered_valleys(level: _Level, max_common: int) -> Blocks:
     text, budget = level.text, level.budget
     valleys = spool(_valleys(text, budget), np.int64, budget)
     ranks = _valley_ranks(level, valleys) if len(valleys) else valleys
-    keyed = np.dtype([("key", "i8"), ("tuple", f"V{level.dtype.itemsize}"), ("head", "u1", max_common)])
+    keyed = np.dtype(
+        [("key", "i8"), ("tuple", f"V{level.dtype.itemsize}"), ("head", "u1", max_common)]
+    )
 
     def unordered() -> Blocks:
         for block in budget.blocks(len(valleys)):

@@ -102,8 +102,8 @@ class _Shard:
 def build_line_index(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 2) -> LineIndex:
     """Index the line keys of at least ``min_chars`` code points that ``min_documents`` rows hold.
 
-    Rarer keys need no slot, since the fingerprints turn them away. The index serves every limit from
-    ``min_documents`` up, and has as many shards as keep each within one task.
+    Rarer keys need no slot, since the fingerprints turn them away. The index serves every limit
+    from ``min_documents`` up, and has as many shards as keep each within one task.
     """
     figures = F.count("*").alias("documents"), F.max("doc_id").alias("keeper")
     lines = _distinct_hashes(docs, min_chars).groupBy("line_hash").agg(*figures)
@@ -145,7 +145,9 @@ class _LocalProbe:
     def __call__(self, batch: pa.RecordBatch) -> list[list]:
         texts = batch["text"].to_pylist()
         hashes = [_line_hashes(text, self.min_chars) for text in texts]
-        probes = [(row, key) for row, line_hashes in enumerate(hashes) for key in line_hashes if key]
+        probes = [
+            (row, key) for row, line_hashes in enumerate(hashes) for key in line_hashes if key
+        ]
         keys = _halves([key for _, key in probes])
         doc_ids = batch["doc_id"].to_numpy()[[row for row, _ in probes]]
         numbers, dropped = (keys[:, 0] >> 32) % self.n_shards, [set() for _ in texts]
@@ -187,12 +189,14 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, *, min_documents: int = 5) -> DataFrame:
     """Remove the indexed lines that ``min_documents`` rows hold, except from the largest doc_id.
 
-    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and
-    with A-Z lowered. ``text`` is replaced, and ``n_lines`` (before) and ``n_dropped`` are added.
+    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
+    and with A-Z lowered. ``text`` is replaced, and ``n_lines`` (before) and ``n_dropped`` are
+    added.
 
-    A null text has one empty line and stays null; a text that loses all lines becomes empty. Repeated
-    rows count one each, and all rows with the largest doc_id keep the line. A null doc_id is the
-    smallest. An index that is too large to broadcast is probed at its shards, with the same result.
+    A null text has one empty line and stays null; a text that loses all lines becomes empty.
+    Repeated rows count one each, and all rows with the largest doc_id keep the line. A null doc_id
+    is the smallest. An index that is too large to broadcast is probed at its shards, with the same
+    result.
     """
     if min_documents < index.min_documents:
         raise ValueError(f"The index lacks lines of fewer than {index.min_documents} documents.")

@@ -1,9 +1,9 @@
 """Cutting a corpus into shards so that equal byte windows of different texts meet in one.
 
 The *anchor* of a window is the least hash of its substrings of about half its length (Schleimer et
-al., 2003). Equal windows have equal anchors, so a window whose anchor no other text has is unique and
-needs no sorting. Any other is routed to the least text that has its anchor. The neighbouring windows
-of a copied passage agree on that text, so the passage travels in one piece.
+al., 2003). Equal windows have equal anchors, so a window whose anchor no other text has is unique
+and needs no sorting. Any other is routed to the least text that has its anchor. The neighbouring
+windows of a copied passage agree on that text, so the passage travels in one piece.
 """
 
 from collections.abc import Iterator
@@ -17,8 +17,9 @@ from wearwise.llm.arrays import binary_array, changes, mixed, offsets_and_bytes,
 from wearwise.llm.frames import row_key, slices, text_bytes
 from wearwise.session import shuffle_width, task_rows
 
-# A run of windows with one anchor: 32 bits of the anchor, its text, its first window and their number.
-# Anchors and texts that collide by chance only add passages; the suffix sort compares real bytes.
+# A run of windows with one anchor: 32 bits of the anchor, its text, its first window and their
+# number. Anchors and texts that collide by chance only add passages; the suffix sort compares real
+# bytes.
 _RUN = {"check": np.uint32, "content": np.int64, "start": np.int32, "windows": np.uint16}
 _WINDOWS_AT_ONCE = 2**15
 _SLICE_BYTES = 8 * 2**20
@@ -53,7 +54,8 @@ def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[st
     for first in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         found = _window_anchors(data[first : first + _WINDOWS_AT_ONCE + width - 1], width)
         is_start = changes(found)
-        is_start[borders[slice(*np.searchsorted(borders, [first, first + len(found)]))] - first] = True
+        low, high = np.searchsorted(borders, [first, first + len(found)])
+        is_start[borders[low:high] - first] = True
         starts.append(first + np.flatnonzero(is_start))
         anchors.append(mixed(found[starts[-1] - first]))
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
@@ -61,8 +63,8 @@ def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[st
     rows = np.searchsorted(offsets, starts, "right") - 1
     inside = starts + width <= offsets[rows + 1]
     columns = anchors, batch["content"].to_numpy()[rows], starts - offsets[rows], windows
-    fields = zip(_RUN.items(), columns)
-    return anchors[inside] >> 32, {name: values[inside].astype(kind) for (name, kind), values in fields}
+    run = {name: values[inside].astype(_RUN[name]) for name, values in zip(_RUN, columns)}
+    return anchors[inside] >> 32, run
 
 
 def _hot_anchors(texts: DataFrame, width: int, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +81,15 @@ def _hot_anchors(texts: DataFrame, width: int, n_texts: int) -> tuple[np.ndarray
         for batch in batches:
             for part in slices(batch, _SLICE_BYTES):
                 _, run = _anchor_runs(part, width)
-                yield pa.record_batch({"check": run["check"].astype("i8"), "content": run["content"]})
+                yield pa.record_batch(
+                    {"check": run["check"].astype("i8"), "content": run["content"]}
+                )
 
     share = min(1.0, _SAMPLED_PER_HOT_ANCHOR / limit)
     sampled = texts.sample(share, seed=0).mapInArrow(occurrences, "check long, content long")
-    counted = sampled.groupBy("check").agg(F.count("*").alias("runs"), F.min("content").alias("route"))
+    counted = sampled.groupBy("check").agg(
+        F.count("*").alias("runs"), F.min("content").alias("route")
+    )
     hot = counted.where(F.col("runs") >= share * limit / 2).orderBy(F.desc("runs"))
     hot = hot.limit(_MOST_HOT_ANCHORS).toArrow().sort_by("check")
     return hot["check"].to_numpy().astype(np.uint32), hot["route"].to_numpy()
@@ -109,8 +115,12 @@ def shared_runs(docs: DataFrame, width: int, n_texts: int, n_bytes: int) -> Data
                 bucket = ((choice + salt) % buckets).astype(np.min_scalar_type(buckets))
                 order = np.argsort(bucket, kind="stable")
                 offsets = np.append(runs(bucket[order])[0], len(order))
-                packed = {name: binary_array(offsets, run[name][order]).cast("binary") for name in run}
-                yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype("i8"), **packed})
+                packed = {
+                    name: binary_array(offsets, run[name][order]).cast("binary") for name in run
+                }
+                yield pa.record_batch(
+                    {"bucket": bucket[order[offsets[:-1]]].astype("i8"), **packed}
+                )
 
     def route(bucket: pa.Table) -> pa.Table:
         check, content, start, windows = (
@@ -130,4 +140,6 @@ def shared_runs(docs: DataFrame, width: int, n_texts: int, n_bytes: int) -> Data
         return pa.table(columns, ["content", "start", "end", "route"])
 
     dealt = texts.mapInArrow(deal, ", ".join(["bucket long", *(f"{name} binary" for name in _RUN)]))
-    return dealt.groupBy("bucket").applyInArrow(route, "content long, start int, end int, route long")
+    return dealt.groupBy("bucket").applyInArrow(
+        route, "content long, start int, end int, route long"
+    )

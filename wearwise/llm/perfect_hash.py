@@ -40,7 +40,7 @@ class PerfectHash:
         return offsets_of(np.bitwise_count(self.words))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        """Number the n known keys from 0 to n - 1. Any other key gets -1 or one of those numbers."""
+        """Number the n known keys from 0 to n - 1. Any other gets -1 or one of those numbers."""
         slots, waiting, first_word = np.full(len(keys), -1), np.arange(len(keys)), 0
         for level, words in enumerate(self.level_words.tolist()):
             bits = _bit_of(keys[waiting], level, words)

@@ -51,7 +51,7 @@ def _words(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting makes those neighbours."""
+    """How many words lie in a repeated three-word window. Sorting makes repeats neighbours."""
 
     def window(start: Column) -> Column:
         phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
@@ -83,7 +83,7 @@ def _text_statistics(words: Column) -> Column:
 
 
 def _once(struct: Column) -> Column:
-    """A generator, which keeps the optimizer from copying a costly expression into later filters."""
+    """A generator, which keeps the optimizer from copying a costly expression into filters."""
     return F.explode_outer(F.array(struct))
 
 
@@ -143,8 +143,8 @@ def judge_documents(
 ) -> DataFrame:
     """Remove each host's boilerplate from ``text``, and say which documents are ``kept``.
 
-    Also adds the statistics of the original text, n_removed_lines, n_removed_words and ``depleted``.
-    A document is kept unless it is ``base_failed`` or ``depleted``.
+    Also adds the statistics of the original text, n_removed_lines, n_removed_words and
+    ``depleted``. A document is kept unless it is ``base_failed`` or ``depleted``.
 
     Lines are compared without case and with even spacing; blank lines always stay. Documents with
     equal texts count as one, so copies and repeated rows never deplete each other and are left to

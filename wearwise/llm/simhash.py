@@ -1,8 +1,8 @@
 """Near-duplicate classes from SimHash fingerprints and multi-index hashing (Norouzi et al., 2012).
 
 Two close fingerprints are closer still in one of their segments. So each distinct fingerprint
-enumerates a small Hamming ball around each segment, fetches the table entries there, and keeps those
-whose complete distance is small enough.
+enumerates a small Hamming ball around each segment, fetches the table entries there, and keeps
+those whose complete distance is small enough.
 """
 
 from dataclasses import dataclass
@@ -41,7 +41,7 @@ class SimHash:
             raise ValueError(f"{self} is out of range.")
 
     def balls(self) -> list[tuple[range, int]]:
-        """The bits and search radius of each segment. A pair beyond every radius is too far apart."""
+        """The bits and search radius of each segment. A close pair is within one of the radii."""
         radius, wider = divmod(self.max_bits, self.segments)
         ends = [64 * segment // self.segments for segment in range(self.segments + 1)]
         return [

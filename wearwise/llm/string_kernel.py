@@ -2,7 +2,8 @@
 
 Two words are alike if they hold the same letters in the same order, adjacent or not. Every gap
 weakens a match by a constant factor, so a word with inserted characters stays near its plain form.
-The machine is fitted in the Nyström space of a few hundred landmark words (Williams and Seeger, 2001).
+The machine is fitted in the Nyström space of a few hundred landmark words (Williams and Seeger,
+2001).
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ _FEATURES_AT_ONCE = 2**17
 
 
 def _features(words: Sequence[str], decay: float) -> Iterator[tuple]:
-    """For words of one length at a time: their numbers, three-letter subsequences, weights and norms."""
+    """By word length: the words' numbers, three-letter subsequences, weights and norms."""
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     for length in np.unique(lengths).tolist():
         at = np.arange(length)
@@ -28,7 +29,8 @@ def _features(words: Sequence[str], decay: float) -> Iterator[tuple]:
         first, second, third = np.nonzero(gaps[:, :, None] * gaps[None, :, :])
         weights = gaps[first, second] * gaps[second, third]
         members = np.flatnonzero(lengths == length)
-        for numbers in np.array_split(members, len(members) * len(weights) // _FEATURES_AT_ONCE + 1):
+        parts = len(members) * len(weights) // _FEATURES_AT_ONCE + 1
+        for numbers in np.array_split(members, parts):
             edged = [f"{_WORD_EDGE}{words[number]}{_WORD_EDGE}" for number in numbers.tolist()]
             codes = np.array(edged).view(np.int32).reshape(-1, length) % _CLASSES
             same = own = (codes[:, :, None] == codes[:, None, :]).astype(np.float32)
@@ -55,7 +57,9 @@ def kernel_matrix(words: Sequence[str], landmarks: Sequence[str], decay: float)
     for group in _features(words, decay):
         keys, rows, values = _sparse(*group)
         there, here = matches(known, keys)
-        np.add.at(matrix, rows[here] * len(landmarks) + columns[there], values[here] * known_values[there])
+        np.add.at(
+            matrix, rows[here] * len(landmarks) + columns[there], values[here] * known_values[there]
+        )
     return matrix.reshape(len(words), len(landmarks))
 
 
@@ -73,7 +77,9 @@ class KernelMachine:
         """The landmarks summed in feature space, so that a margin costs the same for any number."""
         table, coefficients = np.zeros(_CLASSES**3), np.array(self.coefficients)
         for numbers, keys, weights, norms in _features(self.landmarks, self.decay):
-            np.add.at(table, keys.ravel(), (weights[:, None] * coefficients[numbers] / norms).ravel())
+            np.add.at(
+                table, keys.ravel(), (weights[:, None] * coefficients[numbers] / norms).ravel()
+            )
         return table
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
@@ -104,7 +110,7 @@ def _minimize_squared_hinge(signed: np.ndarray, costs: np.ndarray) -> np.ndarray
 def fit_machine(
     words: Sequence[str], labels: np.ndarray, costs: np.ndarray, landmarks: list[str], decay: float
 ) -> KernelMachine:
-    """Separate words labelled 1 from those labelled -1, at a cost per word for missing its margin."""
+    """Separate words labelled 1 from those labelled -1, at a cost for each missed margin."""
     eigenvalues, vectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks, decay))
     whitening = vectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
     features = kernel_matrix(words, landmarks, decay) @ whitening

@@ -52,23 +52,25 @@ def _merged(ranges: DataFrame, key: str) -> DataFrame:
         offsets = np.append(runs(rows[firsts])[0], len(firsts)).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, joined)]
 
-    each = F.struct(F.col("route").cast("long"), F.col("start").cast("int"), F.col("end").cast("int"))
+    each = F.struct(
+        F.col("route").cast("long"), F.col("start").cast("int"), F.col("end").cast("int")
+    )
     grouped = ranges.groupBy(key).agg(F.collect_set(each).alias("ranges"))
     schema = "ranges array<struct<route: long, start: int, end: int>>"
-    return grouped.select(key, computed(schema, merge, ranges=F.col("ranges"))["ranges"].alias("ranges"))
+    return grouped.select(
+        key, computed(schema, merge, ranges=F.col("ranges"))["ranges"].alias("ranges")
+    )
 
 
 def _passages(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The bytes under each wanted range of windows, once for each distinct row."""
 
+    def passage(text: bytes, route: int, start: int, end: int) -> tuple:
+        return route, start, text[start : end + width - 1]
+
     def cut(batch: pa.RecordBatch) -> list:
         rows = zip(batch["text"].to_pylist(), batch["ranges"].to_pylist())
-        return [
-            [
-                [(at["route"], at["start"], text[at["start"] : at["end"] + width - 1]) for at in ranges]
-                for text, ranges in rows
-            ]
-        ]
+        return [[[passage(text, **wanted) for wanted in ranges] for text, ranges in rows]]
 
     docs, verdict = with_verdicts(docs, document_key(), wanted)
     schema = "passages array<struct<route: long, start: long, passage: binary>>"
@@ -87,7 +89,8 @@ def _shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
     shards = max(shards, total // shard_bytes + 1)
     lanes = F.ceil(size / (total // shards + 1)).alias("lanes")
     routes = passages.groupBy("route").agg(lanes, F.expr(salts_in_use()).alias("salts"))
-    routed = Lookup.of(routes.where("lanes > 1")).join(passages, ["route"], "left").fillna({"lanes": 1})
+    split = Lookup.of(routes.where("lanes > 1"))
+    routed = split.join(passages, ["route"], "left").fillna({"lanes": 1})
     return routed.repartition(shards, "route", F.pmod("low", "lanes")).select("passage", *_PLACE)
 
 
@@ -146,7 +149,10 @@ def _repeats_across_lanes(undecided: DataFrame, width: int) -> DataFrame:
     """Compare the winners of the lanes, of which each has one document per string."""
     windows = undecided.selectExpr("*", f"explode(sequence(0, int(end - start) - {width})) AS skip")
     windows = windows.selectExpr(
-        "row_key", "doc_id", "start + skip AS start", f"substring(undecided, skip + 1, {width}) AS bytes"
+        "row_key",
+        "doc_id",
+        "start + skip AS start",
+        f"substring(undecided, skip + 1, {width}) AS bytes",
     )
     ranked = windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("bytes")))
     return ranked.where("doc_id > first").selectExpr("row_key", "start", f"start + {width} AS end")
@@ -154,7 +160,9 @@ def _repeats_across_lanes(undecided: DataFrame, width: int) -> DataFrame:
 
 def _repeated_ranges(docs: DataFrame, width: int, shard_bytes: int, budget: Budget) -> DataFrame:
     """For each row with repeats, its row_key and their maximal byte ranges."""
-    docs = docs.select("doc_id", "text").where(f"doc_id IS NOT NULL AND octet_length(text) >= {width}")
+    docs = docs.select("doc_id", "text").where(
+        f"doc_id IS NOT NULL AND octet_length(text) >= {width}"
+    )
     columns = document_key(), row_key("text"), "doc_id", F.octet_length("text")
     rows = materialize(docs.select(*columns).toDF("row_key", "text_key", "doc_id", "end"))
     rows = rows.withColumn("row_id", F.col("row_key.low"))
@@ -193,8 +201,8 @@ def remove_repeated_substrings(
 
     Adds ``removed_spans``, the maximal ranges (start, end) of UTF-8 bytes in order, and
     ``kept_bytes``, which may be cut inside a character. Strings are judged on the input and never
-    cross documents. Repeats within one doc_id stay, so repeated rows get the same result. A row with
-    a null doc_id neither loses bytes nor makes others lose any. A null text has no bytes.
+    cross documents. Repeats within one doc_id stay, so repeated rows get the same result. A row
+    with a null doc_id neither loses bytes nor makes others lose any. A null text has no bytes.
 
     ``shard_bytes`` is the mean size of a task's shard and ``budget`` the memory of each of its few
     queues and tapes; the rest spills. Neither changes the result.

@@ -1,8 +1,9 @@
 """Toxicity scores from a subsequence-kernel support vector machine over sentences.
 
 A sentence has the margin of its worst word, so the machine is trained on labelled sentences as a
-multiple-instance one (Andrews et al., 2002): each is represented by that word, and fitting alternates
-with choosing it. A text's score is a logistic function of its largest margins and its length.
+multiple-instance one (Andrews et al., 2002): each is represented by that word, and fitting
+alternates with choosing it. A text's score is a logistic function of its largest margins and its
+length.
 """
 
 import json
@@ -28,7 +29,7 @@ _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _PIECE_LETTERS = 20
 _STEM_LETTERS = 6
 _TOP_MARGINS = 3
-_HARD_WORDS_PER_ROUND = 800
+_HARD_WORDS_PER_PASS = 800
 _CACHED_WORDS = 2**19
 
 
@@ -36,15 +37,15 @@ _CACHED_WORDS = 2**19
 class Training:
     """How a model is fitted.
 
-    The sample has at most ``max_texts`` distinct texts of each label, taken in hash order until they
-    reach ``max_bytes``. The machine is fitted on the sample alone. ``decay`` is the factor per skipped
-    character, and ``cost`` the price of a sentence inside the margin.
+    The sample has at most ``max_texts`` distinct texts of each label, taken in hash order until
+    they reach ``max_bytes``. The machine is fitted on the sample alone. ``decay`` is the factor per
+    skipped character, and ``cost`` the price of a sentence inside the margin.
     """
 
     max_texts: int = 4000
     max_bytes: int = 12 * 2**20
     landmarks: int = 512
-    rounds: int = 5
+    passes: int = 5
     decay: float = 0.6
     cost: float = 4.0
 
@@ -71,7 +72,9 @@ def words_of(text: str) -> list[str]:
         return words
     half = _PIECE_LETTERS // 2
     return [
-        word[at : at + _PIECE_LETTERS] for word in words for at in range(0, max(1, len(word) - half), half)
+        word[at : at + _PIECE_LETTERS]
+        for word in words
+        for at in range(0, max(1, len(word) - half), half)
     ]
 
 
@@ -91,8 +94,8 @@ def _stem_counts(texts: Iterable[list[list[str]]]) -> Counter:
 def _label_sentences(toxic: Sequence[str], clean: Sequence[str]) -> tuple[list, list[str], list]:
     """The toxic sentences, the word that makes each suspect, and the clean sentences.
 
-    Every sentence of a clean text is clean. A toxic text blames the few sentences whose words are most
-    peculiar to toxic texts, so a text of one sentence simply keeps its label.
+    Every sentence of a clean text is clean. A toxic text blames the few sentences whose words are
+    most peculiar to toxic texts, so a text of one sentence simply keeps its label.
     """
     toxic, clean = (
         [[words for words in map(words_of, _SENTENCE_END.split(text)) if words] for text in texts]
@@ -107,7 +110,9 @@ def _label_sentences(toxic: Sequence[str], clean: Sequence[str]) -> tuple[list,
     for sentences in toxic:
         suspects = {tuple(words): max(words, key=suspicion.get) for words in sentences}
         worst = sorted(suspects.items(), key=lambda entry: -suspicion[entry[1]])[:_TOP_MARGINS]
-        blamed |= {words: word for words, word in worst if 2 * suspicion[word] >= suspicion[worst[0][1]]}
+        blamed |= {
+            words: word for words, word in worst if 2 * suspicion[word] >= suspicion[worst[0][1]]
+        }
     return list(blamed), list(blamed.values()), list(chain(*clean))
 
 
@@ -132,8 +137,8 @@ def _fit_sentences(toxic: list, suspects: list[str], clean: list, plan: Training
     witnesses, hard = Counter(suspects), {}
     toxic, clean = _Sentences(toxic), _Sentences(clean)
     machine = KernelMachine(list(witnesses), list(witnesses.values()), 0.0, plan.decay)
-    for _ in range(plan.rounds):
-        hard |= list(clean.worst_words(machine).items())[:_HARD_WORDS_PER_ROUND]
+    for _ in range(plan.passes):
+        hard |= list(clean.worst_words(machine).items())[:_HARD_WORDS_PER_PASS]
         hardest = [word for _, word in sorted(zip(-machine.margins(list(hard)), hard))]
         frequent = [word for word, _ in witnesses.most_common(plan.landmarks // 2)]
         landmarks = list(dict.fromkeys(frequent + hardest))[: plan.landmarks]
@@ -146,7 +151,7 @@ def _fit_sentences(toxic: list, suspects: list[str], clean: list, plan: Training
 
 @dataclass
 class _Evidence:
-    """A text's largest word margins, its length and a constant. Each distinct word is scored once."""
+    """A text's largest word margins, its length and a constant. Each word is scored once."""
 
     machine: KernelMachine
     known: dict[str, float] = field(default_factory=dict)
@@ -185,7 +190,7 @@ def _sample(labelled: DataFrame, sizes: DataFrame, seed: int, plan: Training) ->
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> list[float]:
-    """Platt scaling: a logistic fit to slightly softened labels, with both labels weighted alike."""
+    """Platt scaling: a logistic fit to softened labels, with both labels weighted alike."""
     sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     targets = np.where(is_toxic, sizes + 1, 1) / (sizes + 2)
     shares, weights = len(is_toxic) / (2 * sizes), np.zeros(_TOP_MARGINS + 2)
@@ -215,7 +220,9 @@ def train(labelled: DataFrame, plan: Training = Training()) -> ToxicityModel:
 
     sample = _sample(labelled, sizes, 0, plan).select(text_bytes().alias("text"), "toxic").toArrow()
     texts = sorted(zip(decoded(sample["text"]), sample["toxic"].to_pylist()))
-    by_label = ([text for text, is_toxic in texts if is_toxic == wanted] for wanted in (True, False))
+    by_label = (
+        [text for text, is_toxic in texts if is_toxic == wanted] for wanted in (True, False)
+    )
     machine = _fit_sentences(*_label_sentences(*by_label), plan)
     judged = sorted(_sample(labelled, sizes, 1, plan).select(_evidence(machine), "toxic").collect())
     return ToxicityModel(machine, _calibrate(*map(np.array, zip(*judged))))

@@ -1,8 +1,9 @@
 """Judging captured URLs by the list entries that were in force when they were fetched.
 
 A list is a log of dated entries: ``list_name``, ``pattern``, ``action``, ``effective_at`` and
-``expires_at``. A pattern is a host, which covers its subdomains, with an optional path, which covers
-what lies below it. The action is 'block', 'allow', or 'remove' to take the pattern off the list.
+``expires_at``. A pattern is a host, which covers its subdomains, with an optional path, which
+covers what lies below it. The action is 'block', 'allow', or 'remove' to take the pattern off the
+list.
 """
 
 from datetime import timedelta
@@ -80,12 +81,15 @@ def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     rows = rows.where("size(labels) > 0 AND fetched_at IS NOT NULL")
     hosts = f"explode(sequence(1, least(size(labels), {max(most_labels, 1)}))) AS n_labels"
     paths = f"explode(sequence(0, least(size(segments), {most_segments}))) AS n_segments"
-    host, path = F.expr("slice(labels, -n_labels, n_labels)"), F.expr("slice(segments, 1, n_segments)")
+    host = F.expr("slice(labels, -n_labels, n_labels)")
+    path = F.expr("slice(segments, 1, n_segments)")
     rows = rows.selectExpr("*", hosts).selectExpr("*", paths, "row_key.low AS row_id")
     return rows.withColumn("pattern", _pattern(host, path)).drop("labels", "segments")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta = PERIOD) -> DataFrame:
+def judge_captures(
+    captures: DataFrame, entries: DataFrame, period: timedelta = PERIOD
+) -> DataFrame:
     """Add ``blocked`` to every capture (``url``, ``fetched_at``), and the entry that decides it.
 
     The entry comes as action, list_name, pattern, valid_from and valid_to. Of those in force, the
@@ -93,8 +97,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
     Scheme, user, port, query, fragment and case are ignored. A capture without such an entry, a
     host or a time is not blocked and has nulls there. Repeated captures get the same verdict.
 
-    The join is on pattern and ``period`` of time, salted if large, so a capture meets only entries of
-    its own period and a hot host is spread out. The period does not change the result.
+    The join is on pattern and ``period`` of time, salted if large, so a capture meets only entries
+    of its own period and a hot host is spread out. The period does not change the result.
     """
     intervals = materialize(validity_intervals(entries, period))
     asking = _covering_patterns(captures, intervals)
