@@ -24,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # white space, or a letter or digit before punctuation.
 SAFE_BOUNDARY = r"\S(?=[ \t\r\n])|[^\W_](?=[!-/:-@\[-`{-~、。，！？])"
 
+CHUNK_CHARS = 2**15
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -99,11 +101,11 @@ def _id_arrays(lists: pa.Array) -> list[np.ndarray]:
     return np.split(lists.flatten().to_numpy(), ends[1:-1])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 2**15) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text. A null or empty text has none.
 
-    Strings that look like special tokens are ordinary text. Long texts are encoded in chunks of about
-    ``chunk_chars``, which changes no id. Nothing is shuffled.
+    Strings that look like special tokens are ordinary text. Long texts are encoded in chunks of
+    about ``chunk_chars``, which changes no id. Nothing is shuffled.
     """
     codec = _Codec(vocabulary)
 
@@ -126,10 +128,18 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return computed("raw binary", raw, ids=token_ids)["raw"]
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that trainers map into memory."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so that a task needs one worker and one vocabulary.
+
+    Adds ``token_ids``, the same as little-endian unsigned 32-bit integers (``packed_ids``, the form
+    that trainers map into memory), and the bytes that they decode to (``decoded``).
+    """
+    codec = _Codec(vocabulary)
 
-    def pack(batch: pa.RecordBatch) -> list:
-        return [[ids.astype("<u4").tobytes() for ids in _id_arrays(batch["ids"])]]
+    def both_ways(batch: pa.RecordBatch) -> list:
+        lists = codec.encode(decoded(batch["text"]), CHUNK_CHARS)
+        packed = [ids.astype("<u4") for ids in _id_arrays(lists)]
+        return [lists, [ids.tobytes() for ids in packed], [codec.decode(ids) for ids in packed]]
 
-    return computed("packed binary", pack, ids=token_ids)["packed"]
+    schema = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_fields(docs, computed(schema, both_ways, text=text_bytes()))

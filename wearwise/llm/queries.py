@@ -1,4 +1,4 @@
-"""The corpus operators over whole stored tables, with production settings and digests of their output."""
+"""The corpus operators over whole stored tables, with production settings and output digests."""
 
 import os
 from pathlib import Path
@@ -51,13 +51,12 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The token ids of every document, with digests of them and of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(_tokenizer_file(RANK_FILE, tokenizers))
-    ids = F.col("token_ids")
-    return byte_bpe.encode(docs, vocabulary).select(
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
@@ -115,4 +114,5 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's statistics, and whether it survives them and the loss of its boilerplate."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted"]
-    return quality.judge_documents(_documents(spark, tables)).select("doc_id", *statistics, *verdict)
+    judged = quality.judge_documents(_documents(spark, tables))
+    return judged.select("doc_id", *statistics, *verdict)
