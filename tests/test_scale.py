@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,31 @@ def test_running_totals_cut_a_hot_group_into_small_slices(skewed, tight_limits):
     assert totals.count() == 60_000
 
 
+def test_slices_follow_the_rows_of_a_task_and_not_the_shuffle_width(spark, tight_limits):
+    rows = spark.range(80_000).selectExpr("0 AS key", "xxhash64(id) AS value", "1 AS n")
+    totals = ordering.accumulate(rows, ["key"], "value", ["n"]).toArrow().sort_by("value")
+    sizes = np.bincount(totals["slice"])
+    assert np.quantile(sizes, 0.99) <= 100 and sizes.max() <= 150
+    assert totals["n_so_far"].to_pylist() == list(range(1, 80_001))
+
+
+def test_a_key_too_hot_for_its_salts_gets_lanes(spark, tight_limits, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id AS row_id", "if(id % 3 = 0, id % 7, 9) AS key")
+    figures = F.expr(skew.salts_in_use()).alias("salts"), F.max("row_id").alias("last")
+    lookup, join, loads = skew.Lookup.of(rows.groupBy("key").agg(*figures)), skew.join_salted, []
+
+    def measured_join(asking, groups, keys, how):
+        loads.extend(row["count"] for row in asking.groupBy(*keys).count().collect())
+        return join(asking, groups, keys, how)
+
+    monkeypatch.setattr(skew, "join_salted", measured_join)
+    joined = lookup.join(rows, ["key"]).groupBy("key").agg(F.count("*"), F.min("last"))
+    assert set(joined.collect()) == set(
+        rows.groupBy("key").agg(F.count("*"), F.max("row_id")).collect()
+    )
+    assert max(loads) / 64 < 150
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, skewed, plan_of):
     def joined(width: int):
         figures = F.expr(skew.salts_in_use()).alias("salts"), F.lit("x" * width).alias("note")

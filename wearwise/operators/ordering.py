@@ -6,46 +6,49 @@ into slices of consecutive values. Each slice is summed on its own, and the tota
 before it are added afterwards. Where the cuts fall decides only the balance, never the result.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from wearwise.functions.sql import is_in, named
+from wearwise.functions.sql import named
+from wearwise.operators.skew import broadcast_if_small
 from wearwise.protocol import SEED
 from wearwise.session import materialize, shuffle_width, task_rows
 
 _UNCUT = -1
 _SLICES_PER_PARTITION = 16
 _PROBES_PER_SLICE = 32
-_MOST_PROBES = 2**20
 
 
 def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> tuple[DataFrame, float]:
     """Add ``slice``, which cuts the large groups into about equal runs of ``value``.
 
     Like a range partitioner, this looks at a fixed number of random rows per slice. They show which
-    groups are large and where to cut them. A table that fits into one task is not cut. Also
+    groups are large and where to cut them. There are as many slices as leave each about half of a
+    task's rows, and only the cuts are collected. A table that fits into one task is not cut. Also
     returns the share of the rows that is in large groups.
     """
     spark, row_count = rows.sparkSession, rows.count()
     uncut = rows.selectExpr("*", f"{_UNCUT} AS slice")
     if row_count <= task_rows(spark):
         return uncut, 0
-    group = f"xxhash64({', '.join(by)})"
-    wanted = min(_PROBES_PER_SLICE * _SLICES_PER_PARTITION * shuffle_width(spark), _MOST_PROBES)
-    probes = rows.sample(min(1.0, wanted / row_count), SEED).selectExpr(group, value).collect()
-    hits = Counter(key for key, _ in probes)
-    large = {key for key, count in hits.items() if count >= _PROBES_PER_SLICE / 2}
-    if not large:
+    group = f"xxhash64({', '.join(by)}) AS group_key"
+    slices = max(_SLICES_PER_PARTITION * shuffle_width(spark), 2 * row_count // task_rows(spark))
+    wanted = min(_PROBES_PER_SLICE * slices, row_count)
+    probes = materialize(rows.sample(wanted / row_count, SEED).selectExpr(group, value))
+    hits = probes.groupBy("group_key").agg(*named(hits="count(*)"))
+    large = broadcast_if_small(hits.where(f"hits >= {_PROBES_PER_SLICE / 2}"))
+    in_order = probes.join(large, "group_key").select(value).orderBy(value)
+    edges = in_order.where(f"monotonically_increasing_id() % {_PROBES_PER_SLICE} = 0").collect()
+    if not edges:
         return uncut, 0
-    edges = sorted(float(found) for key, found in probes if key in large)[::_PROBES_PER_SLICE]
-    cutter = Bucketizer(splits=sorted({-inf, *edges, inf}), inputCol=value, outputCol="bucket")
-    place = f"if({is_in(group, large)}, int(bucket), {_UNCUT}) AS slice"
-    share = sum(hits[key] for key in large) / len(probes)
-    return cutter.transform(rows).selectExpr(*rows.columns, place), share
+    splits = sorted({-inf, *(float(edge) for (edge,) in edges), inf})
+    cut = Bucketizer(splits=splits, inputCol=value, outputCol="bucket").transform(rows)
+    place = f"if(hits IS NULL, {_UNCUT}, int(bucket)) AS slice"
+    sliced = cut.selectExpr("*", group).join(large, "group_key", "left")
+    return sliced.selectExpr(*rows.columns, place), len(edges) * _PROBES_PER_SLICE / wanted
 
 
 def accumulate(

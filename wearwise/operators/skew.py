@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import types as T
 
 from wearwise.functions.sql import named, total
+from wearwise.protocol import SEED
 from wearwise.session import broadcast_bytes, materialize, task_rows
 
 _SALTS = 64
+_PROBES_PER_LANE = 16
 
 
 def _salt(row_key: str) -> str:
@@ -43,16 +45,16 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _bytes_of(value: str, kind: DataType) -> str:
+def _bytes_of(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
-    if isinstance(kind, StructType):
+    if isinstance(kind, T.StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
-    if isinstance(kind, ArrayType):
+    if isinstance(kind, T.ArrayType):
         each = _bytes_of("element", kind.elementType)
         return f"coalesce(aggregate({value}, 24L, (bytes, element) -> bytes + {each}), 8)"
-    if isinstance(kind, StringType | BinaryType):
+    if isinstance(kind, T.StringType | T.BinaryType):
         return f"coalesce(octet_length({value}), 0) + 16"
-    if isinstance(kind, AtomicType):
+    if isinstance(kind, T.NumericType | T.BooleanType | T.TimestampType | T.NullType):
         return "8"
     raise TypeError(f"The size of a {kind.simpleString()} cannot be measured.")
 
@@ -83,10 +85,27 @@ class Lookup:
         return cls(stored, measured_bytes(stored))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``join_salted``, unless the groups are small enough to broadcast, which moves no row."""
+        """A broadcast join, which moves no row, if the groups are small enough; else a salted one.
+
+        A key with more rows than its salts can hold gets as many lanes of salts as a sample says.
+        """
         if self.size_bytes <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.groups.drop("salts")), list(keys), how)
-        return join_salted(rows, self.groups, keys, how)
+        if self.groups.where(f"bit_count(salts) = {_SALTS}").isEmpty():
+            return join_salted(rows, self.groups, keys, how)
+        probes = rows.select(*keys).sample(
+            _PROBES_PER_LANE / _SALTS / task_rows(rows.sparkSession), SEED
+        )
+        needed = probes.groupBy(*keys).agg(*named(lanes=f"ceil(count(*) / {_PROBES_PER_LANE})"))
+        hot = broadcast_if_small(needed.where("lanes > 1").withColumnRenamed("lanes", "salt_lanes"))
+
+        def with_lane(side: DataFrame, lane: str) -> DataFrame:
+            marked = side.join(hot, list(keys), "left").fillna({"salt_lanes": 1})
+            return marked.selectExpr("* EXCEPT (salt_lanes)", f"{lane} AS salt_lane")
+
+        rows = with_lane(rows, "pmod(hash(row_id), salt_lanes)")
+        groups = with_lane(self.groups, "explode(sequence(0L, salt_lanes - 1))")
+        return join_salted(rows, groups, [*keys, "salt_lane"], how).drop("salt_lane")
 
 
 def split_by_group_size(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame | None]:
