@@ -8,10 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wearwise.functions.json_text import canonical_part
+from wearwise.functions.json_text import canonical_parts
 from wearwise.functions.sql import computed_once
 
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-+.0-9E]++|[a-z]++|.'
+_STRING_OR_LONG_INTEGER = r'("(?:[^"\\]++|\\.)*+")|(?<![-+.0-9eE])(-?+[0-9])[0-9]{18,}+(?![.eE])'
+
+
+def shortened(document: str) -> str:
+    """The name of the column that tells a document's very long integers from other numbers."""
+    return f"{document}_shortened"
 
 
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -20,17 +26,25 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value, so the text is parsed inside an array that ends with
     its own hash: trailing text displaces the hash. The parser also refuses repeated keys, of which
     the last should count, so the few refused texts are rewritten in Python and parsed again.
+
+    An integer beyond 64 bits becomes a decimal or a double like any fraction. So the few texts with
+    that many digits get a ``shortened`` twin, in which only the first digit of such integers is
+    left.
     """
     sealed = computed_once(
         rows, _sealed=f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     )
-    retried = sealed.withColumn("_retry", canonical_part(f"if(_sealed IS NULL, {text}, NULL)"))
+    refused = f"if(_sealed IS NULL, {text}, NULL)"
+    retried = sealed.withColumn("_retry", canonical_parts(refused, "")[0])
     document = f"""CASE
         WHEN NOT {text} RLIKE r'\\A[ \\t\\r\\n]*+\\{{' THEN NULL
         WHEN _sealed IS NULL THEN try_parse_json(_retry)
         WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})
             THEN variant_get(_sealed, '$[0]') END"""
-    return computed_once(retried, **{name: document}).drop("_sealed", "_retry")
+    cut = f"regexp_replace(coalesce(_retry, {text}), r'{_STRING_OR_LONG_INTEGER}', '$1$2')"
+    twin = f"if({text} RLIKE '[-:\\\\s][0-9]{{19}}', try_parse_json({cut}), NULL)"
+    parsed = computed_once(retried, **{name: document})
+    return parsed.selectExpr("*", f"{twin} AS {shortened(name)}").drop("_sealed", "_retry")
 
 
 def same_json(left: str, right: str) -> str:
@@ -77,8 +91,9 @@ class Member:
 
     @property
     def integer(self) -> str:
-        """A number written without fraction or exponent."""
-        return self._only("BIGINT", "bigint")
+        """A number of any length that is written without fraction or exponent, as a double."""
+        twin = Member(f"coalesce({shortened(self.column)}, {self.column})", self.path)
+        return f"if({twin._only('BIGINT', 'bigint')} IS NULL, NULL, {self._as('double')})"
 
     @property
     def number(self) -> str:

@@ -58,21 +58,29 @@ def _pick(document: Any, path: str | Mapping[str, str]) -> Any:
     return document
 
 
-def canonical_part(text: str, path: str | Mapping[str, str] = "") -> Column:
-    """The canonical JSON of part of a document; null if it is not JSON or lacks that part.
+def canonical_parts(text: str, *paths: str | Mapping[str, str]) -> Column:
+    """The canonical JSON of parts of a document; null for one that it lacks, or if it is not JSON.
 
-    ``path`` is a dotted path, or a mapping from the keys of a new object to such paths. This is
-    Python because Spark's parser forgets how a number was written, and the hash depends on that.
+    A path is dotted, or a mapping from the keys of a new object to such paths. This is Python
+    because Spark's parser forgets how a number was written, and the hash depends on that.
     """
 
-    def rewrite(source: str) -> bytes | None:
+    def part(document: Any, path: str | Mapping[str, str]) -> bytes | None:
         try:
-            return canonical_json(_pick(read_strictly(source), path)).encode()
+            return canonical_json(_pick(document, path)).encode()
         except (ValueError, LookupError, TypeError, RecursionError):
             return None
 
-    @F.arrow_udf("string")
+    def rewrite(source: str) -> list[bytes | None] | None:
+        try:
+            document = read_strictly(source)
+        except ValueError:
+            return None
+        return [part(document, path) for path in paths]
+
+    @F.arrow_udf("array<string>")
     def canonical(texts: pa.Array) -> pa.Array:
-        return pa.array([t and rewrite(t) or None for t in texts.to_pylist()], pa.string())
+        rewritten = [rewrite(source) if source else None for source in texts.to_pylist()]
+        return pa.array(rewritten, pa.list_(pa.string()))
 
     return canonical(F.expr(text))

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wearwise.functions.documents import Member, with_document
-from wearwise.functions.json_text import canonical_part
+from wearwise.functions.documents import Member, shortened, with_document
+from wearwise.functions.json_text import canonical_parts
 from wearwise.functions.sql import first_label, is_in, named
 
 
@@ -43,6 +42,10 @@ SELECTION_FILES = (CV_RESULTS, THRESHOLD_SELECTION, SELECTION_REPORT)
 # What an evaluation and its ledger entry pin, so that the selection cannot change afterwards.
 FROZEN_FILES = (RUN_MANIFEST, *SELECTION_FILES)
 
+# The keys of the versions that a serving runtime has: its interpreter and two libraries.
+INTERPRETER = "runtime"
+SOFTWARE = (INTERPRETER, "frames", "learner")
+
 RUN_ID_LENGTH = 16
 # The members of the object whose hash is the run id, and where the manifest keeps each of them.
 RUN_IDENTITY = {
@@ -80,7 +83,11 @@ def gather(
             sha256=f"if({_is(*parsed, *hashed)}, sha2(file_text, 256), NULL)",
         ),
     )
-    documents = {file.stem: f"any_value(if({_is(file)}, document, NULL), true)" for file in parsed}
+    documents = {
+        name: f"any_value(if({_is(file)}, {source}, NULL), true)"
+        for file in parsed
+        for name, source in [(file.stem, "document"), (shortened(file.stem), shortened("document"))]
+    }
     hashes = {file.sha256: f"max(if({_is(file)}, sha256, NULL))" for file in (*parsed, *hashed)}
     manifest_text = f"max(if({_is(RUN_MANIFEST)}, text, NULL))"
     return (
@@ -96,9 +103,14 @@ def gather(
 
 def with_recomputed_identity(runs: DataFrame) -> DataFrame:
     """Add what the configuration hash and the id of gathered runs should be."""
-    configuration = F.sha2(canonical_part("manifest_text", "configuration"), 256)
-    run_id = F.sha2(canonical_part("manifest_text", RUN_IDENTITY), 256).substr(1, RUN_ID_LENGTH)
-    return runs.withColumns({"due_configuration_sha256": configuration, "due_run_id": run_id})
+    hashed = runs.withColumn(
+        "parts", canonical_parts("manifest_text", "configuration", RUN_IDENTITY)
+    )
+    due = named(
+        due_configuration_sha256="sha2(parts[0], 256)",
+        due_run_id=f"left(sha2(parts[1], 256), {RUN_ID_LENGTH})",
+    )
+    return hashed.select("*", *due).drop("parts")
 
 
 def registrations(run_files: DataFrame) -> DataFrame:
