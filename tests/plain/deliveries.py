@@ -1,16 +1,19 @@
 import csv
 import io
+import math
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime
 
 from tests.plain.documents import load_object, same, sha256
-from tests.support import input_rows, is_usable
+from tests.support import MEASURE_LIMITS, input_rows, is_usable
 from wearwise.readings import FEATURES, MODES, SOURCE_FIELDS
 
 HEADER = [field.header for field in SOURCE_FIELDS]
 INTEGER = re.compile(r"[+-]?[0-9]+")
 FLOAT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|-?inf")
+PRODUCT_ID = re.compile(r"[LMH][0-9]{5}")
 DECLARED_KIND = {"int": "integer", "bigint": "integer", "double": "float", "string": "string"}
 
 
@@ -191,6 +194,49 @@ class Delivery:
             **(summary if rows else dict.fromkeys(summary)),
         }
 
+    def _broken_rules(self) -> Iterator[tuple]:
+        rows, cells = self.typed_rows(), read_csv(self.csv)
+        if self.entry["expected_rows"] is not None:
+            yield "row_count", "*", abs(len(rows) - self.entry["expected_rows"])
+        contents = {tuple(row[field.name] for field in SOURCE_FIELDS) for row in rows}
+        yield "duplicate_rows", "*", len(rows) - len(contents)
+        ids = [(row["product_type"], row["product_id"] or "") for row in rows]
+        yield "type_prefix", "product_type", sum(t != i[0] for t, i in ids if t and i)
+        yield "product_id_format", "product_id", sum(not PRODUCT_ID.fullmatch(i) for _, i in ids)
+        for place, (name, sql_type, _) in enumerate(SOURCE_FIELDS):
+            values = [row[name] for row in rows if row[name] is not None]
+            missing, kind = [row[place] for row in cells].count(None), column_kind(cells, place)
+            seen = sorted(set(map(str, values)))
+            yield "missing_cells", name, missing
+            yield "unparsed_cells", name, len(rows) - missing - len(values)
+            yield "column_type", name, int(kind != DECLARED_KIND[sql_type]), [kind]
+            yield "blank_strings", name, sum(str(value).isspace() for value in values)
+            yield "infinite_values", name, sum(value in (math.inf, -math.inf) for value in values)
+            if name in MEASURE_LIMITS and values:
+                low, high = MEASURE_LIMITS[name]
+                beyond = sum(not low <= value <= high for value in values)
+                yield "out_of_range", name, beyond, [], float(min(values)), float(max(values))
+            if name == "product_type":
+                yield "type_set", name, len(set(values) ^ set("LMH")), seen
+            if name in ("machine_failure", *MODES):
+                yield "non_binary", name, sum(value not in (0, 1) for value in values), seen
+            if name == "machine_failure":
+                yield "both_classes", name, len({0, 1} - set(values)), seen
+            if name in ("udi", "product_id"):
+                yield f"{name}_repeats", name, len(values) - len(set(values))
+            if name == "udi":
+                yield "udi_not_positive", name, sum(value <= 0 for value in values)
+
+    def explanation(self) -> list[dict]:
+        nothing = {"observed_values": [], "observed_min": None, "observed_max": None}
+        names = ("rule_name", "column_name", "violations", *nothing)
+        outcome = self.validation()["outcome"]
+        stage = [(outcome, "*", int(outcome != "valid"))]
+        broken = self._broken_rules() if outcome == "values" else stage
+        return [
+            {"snapshot_id": self.id} | nothing | dict(zip(names, one)) for one in broken if one[2]
+        ]
+
 
 def read_all(tables: str, delivered_only: bool = True) -> list[Delivery]:
     folders = {}

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -116,9 +117,28 @@ def test_validation_lists_every_violation_of_a_snapshot(spark, tmp_path, out, gr
     )
     queries.validate_snapshots(spark, folder, out)
     (verdict,) = stored(out, "validation")
-    found = {violation["rule_name"]: violation["violations"] for violation in verdict["violations"]}
-    once = dict.fromkeys(["udi_not_positive", "infinite_values", "out_of_range", "column_types"], 1)
-    assert found == {"row_count": 3, "missing_cells": 2, **once}
+    assert sorted(tuple(violation.values()) for violation in verdict["violations"]) == [
+        ("column_type", "machine_failure", 1, None, None, ["float"]),
+        ("infinite_values", "torque_nm", 1, None, None, []),
+        ("missing_cells", "air_temperature_k", 1, None, None, []),
+        ("out_of_range", "torque_nm", 1, min(float(row[6]) for row in grid[1:]), math.inf, []),
+        ("row_count", "*", 3, None, None, []),
+        ("udi_not_positive", "udi", 1, None, None, []),
+        ("unparsed_cells", "machine_failure", 1, None, None, []),
+    ]
+
+
+def test_failed_deliveries_are_explained_column_by_column(spark, tables):
+    expected = [row for one in plain.read_all(tables) for row in one.explanation()]
+    assert_same(queries.explain_failed_deliveries(spark, tables), expected)
+
+
+def test_rows_are_duplicates_by_value_and_not_by_spelling(spark, tmp_path, grid):
+    grid[1][6] = "0.0"
+    grid.append(["+0" + grid[1][0], *grid[1][1:6], "-0e0", *grid[1][7:]])
+    folder = write_deliveries(tmp_path, [made_up.delivery(1, made_up.csv_of(grid))])
+    found = {row.rule_name for row in queries.explain_failed_deliveries(spark, folder).collect()}
+    assert found == {"row_count", "duplicate_rows", "udi_repeats", "product_id_repeats"}
 
 
 def test_reruns_touch_nothing_and_add_only_new_snapshots(spark, tmp_path, out, grid):

@@ -54,12 +54,16 @@ def cells(record: str) -> str:
     return f"if({has_quotes}, transform({raw}, cell -> {unquoted}), split({record}, ','))"
 
 
-def present_cell(row_cells: str, position: int) -> str:
-    """One cell, or null if it is empty, NaN or beyond the end of a short record."""
-    cell = f"get({row_cells}, {position})"
+def if_present(cell: str) -> str:
+    """A cell, or null if it is empty or NaN."""
     return f"if({cell} IN ('', 'NaN'), NULL, {cell})"
 
 
+def present_cell(row_cells: str, position: int | str) -> str:
+    """One cell ``if_present``; null also beyond the end of a short record."""
+    return if_present(f"get({row_cells}, {position})")
+
+
 def cell_kind(cell: str) -> str:
     """The position in ``CELL_KINDS`` of the narrowest kind that fits a present cell."""
     return (

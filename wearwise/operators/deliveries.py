@@ -3,11 +3,8 @@
 Files are reduced to their size and hash before a join unless their content is needed after it.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from wearwise.functions import csv_text
 from wearwise.functions.archives import only_member
 from wearwise.functions.documents import Member, same_json, with_document
 from wearwise.functions.sql import (
@@ -15,22 +12,21 @@ from wearwise.functions.sql import (
     computed_once,
     fan_out,
     first_label,
-    how_many,
     literal,
     matches,
     named,
     record,
 )
-from wearwise.operators import csv_files, ordering, validation
+from wearwise.operators import csv_files, csv_rules, ordering
 from wearwise.protocol import SCHEMA_VERSION
-from wearwise.readings import SOURCE_CONTRACT, Field
-from wearwise.session import materialize, on_all_cores
+from wearwise.readings import SOURCE_CONTRACT
+from wearwise.session import materialize, shuffle_width
 
 PROVENANCE_FILE = "download_metadata.json"
 DELIVERED = "load_stage = 'delivered'"
 PIN_KINDS = ("archive", "csv")
 
-_NUMERIC = [column for column in SOURCE_CONTRACT.fields if column.sql_type != "string"]
+_TEXT = "try_validate_utf8(string(file_bytes))"
 _UTC_TIME = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?Z"
 )
@@ -46,10 +42,12 @@ def with_pinned_file(
 ) -> DataFrame:
     """Add ``file_bytes`` of each entry's pinned file, and whether they are ``as_pinned``."""
     candidates = files.selectExpr("snapshot_id", f"file_name AS {kind}_filename", "file_bytes")
+    keys = ["snapshot_id", f"{kind}_filename"]
     if how != "inner":
         # Files compress so well that Spark's estimate of their size cannot justify a broadcast.
-        candidates = candidates.hint("merge")
-    found = catalog.join(candidates, ["snapshot_id", f"{kind}_filename"], how)
+        # The names can be broadcast while they are few, and then spare the other files a shuffle.
+        candidates = candidates.join(catalog.select(*keys), keys, "left_semi").hint("merge")
+    found = catalog.join(candidates, keys, how)
     return computed_once(found, as_pinned=matches_pin("file_bytes", kind))
 
 
@@ -113,30 +111,34 @@ def provenance_record(retrieved_at: str) -> str:
     return f"to_json({content}, map('ignoreNullFields', 'false'))"
 
 
-def provenance_outcomes(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """For each catalog entry, the first thing wrong with its provenance record, or 'ok'."""
-    texts = files.where(f"file_name = {literal(PROVENANCE_FILE)}").selectExpr(
-        "snapshot_id", "try_validate_utf8(string(file_bytes)) AS text"
-    )
+def _with_provenance_outcome(entries: DataFrame) -> DataFrame:
+    """Add ``provenance_outcome`` to catalog entries with the ``text`` of their ``provenance``."""
     stated = Member("document")
-    records = with_document(texts, "text", "document").select(
-        "snapshot_id",
-        *named(found="true", stated=stated.json, retrieved_at=stated["retrieved_at_utc"].string),
+    records = with_document(entries, "provenance.text", "document").select(
+        *entries.columns, *named(stated=stated.json, retrieved_at=stated["retrieved_at_utc"].string)
     )
     is_dated = all_of(
         matches("retrieved_at", _UTC_TIME), "try_cast(left(retrieved_at, 10) AS date) IS NOT NULL"
     )
     faults = {
-        "missing": "found IS NULL",
+        "missing": "provenance IS NULL",
         "malformed": "stated IS NULL",
         "timestamp": f"NOT {is_dated}",
         "mismatch": f"NOT {same_json('stated', 'expected')}",
     }
-    return (
-        entries.join(records, "snapshot_id", "left")
-        .selectExpr("*", f"to_json(parse_json({provenance_record('retrieved_at')})) AS expected")
-        .select("snapshot_id", *named(outcome=first_label(faults, "ok")))
+    expected = f"to_json(parse_json({provenance_record('retrieved_at')})) AS expected"
+    judged = computed_once(
+        records.selectExpr("*", expected), provenance_outcome=first_label(faults, "ok")
     )
+    return judged.select(*entries.columns, "provenance_outcome")
+
+
+def provenance_outcomes(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """For each catalog entry, the first thing wrong with its provenance record, or 'ok'."""
+    records = files.where(f"file_name = {literal(PROVENANCE_FILE)}")
+    records = records.select("snapshot_id", *named(provenance=record(text=_TEXT)))
+    judged = _with_provenance_outcome(entries.join(records, "snapshot_id", "left"))
+    return judged.selectExpr("snapshot_id", "provenance_outcome AS outcome")
 
 
 def extract_archives(entries: DataFrame, files: DataFrame) -> DataFrame:
@@ -179,106 +181,93 @@ def read_pinned_csvs(catalog: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _file_faults(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """``file_faults`` for each entry that has any: at most one per pin and one for provenance."""
-    pinned = integrity_faults(entries, files).where("pin_kind != 'none'")
-    recorded = provenance_outcomes(entries, files).where("outcome != 'ok'")
-    return (
-        pinned.selectExpr("snapshot_id", "concat(pin_kind, '_', problem) AS fault")
-        .union(recorded.selectExpr("snapshot_id", "concat('provenance_', outcome)"))
-        .groupBy("snapshot_id")
-        .agg(*named(file_faults="collect_list(fault)"))
-    )
-
-
-def _typed_with_kinds(read: DataFrame) -> DataFrame:
-    """The typed records of each file, with the kind of literal that each numeric cell was."""
-    kinds = {f"kind_of_{column.name}": csv_text.cell_kind(column.name) for column in _NUMERIC}
-    of_file = read.drop("records").columns
-    return csv_files.text_records(read, of_file, SOURCE_CONTRACT, every_file=True).select(
-        *of_file, "record_number", *named(**csv_files.typed_values(SOURCE_CONTRACT), **kinds)
-    )
-
-
-def _value_facts(typed: DataFrame) -> DataFrame:
-    """``table_facts`` of each file's records, and how many of its columns have the wrong type."""
-
-    def is_mistyped(column: Field) -> str:
-        declared = csv_text.CELL_KINDS.index(csv_text.KIND_OF_SQL_TYPE[column.sql_type])
-        return f"max(kind_of_{column.name}) NOT IN (0, {declared})"
+def _folders(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Each entry with the size, hash and text of its ``archive``, ``csv`` and ``provenance``.
 
-    also = {"column_types": how_many(map(is_mistyped, _NUMERIC)), **validation.MODE_DISAGREEMENTS}
-    return validation.table_facts(typed, SOURCE_CONTRACT, "snapshot_id", also)
-
-
-class Validated(NamedTuple):
-    """One verdict per delivered snapshot, and the typed records of all that could be read."""
-
-    verdicts: DataFrame
-    records: DataFrame
-
-    def source_rows(self, loaded: DataFrame) -> DataFrame:
-        """The records of the valid snapshots that ``loaded`` lacks, with the next row ids.
-
-        Ids count up by snapshot and then in file order, from running totals of the files' sizes.
-        """
-        last_id = loaded.selectExpr("coalesce(max(row_id), 0)").first()[0]
-        fresh = (
-            self.verdicts.where("outcome = 'valid'")
-            .join(loaded.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
-            .select("outcome", "snapshot_id", "row_count")
+    Files are hashed as they are scanned, and what is not text, such as an archive, goes no further.
+    """
+    width = shuffle_width(entries.sparkSession)
+    content = record(size="length(file_bytes)", sha256="sha2(file_bytes, 256)", text=_TEXT)
+    reduced = files.select("snapshot_id", "file_name", *named(content=content))
+    reduced = reduced.repartition(width, "snapshot_id").hint("merge")
+    names = {kind: f"{kind}_filename" for kind in PIN_KINDS} | {
+        "provenance": literal(PROVENANCE_FILE)
+    }
+    picks = {
+        k: f"any_value(if(file_name = {name}, content, NULL), true)" for k, name in names.items()
+    }
+    joined = entries.repartition(width, "snapshot_id").join(reduced, "snapshot_id", "left")
+    return joined.groupBy(*entries.columns).agg(*named(**picks))
+
+
+def _file_faults() -> str:
+    """SQL for a folder's faults: at most one per pin and one for its provenance."""
+    of_pins = (
+        first_label(
+            {
+                f"{kind}_missing": f"{kind} IS NULL",
+                f"{kind}_size": f"{kind}.size != {kind}_size_bytes",
+                f"{kind}_hash": f"{kind}.sha256 != {kind}_sha256",
+            }
         )
-        totals = ordering.accumulate(materialize(fresh), ["outcome"], "snapshot_id", ["row_count"])
-        row_id = f"{last_id}L + row_count_so_far - row_count + record_number AS row_id"
-        numbered = self.records.join(totals, "snapshot_id")
-        return numbered.selectExpr(row_id, "snapshot_id", *SOURCE_CONTRACT.columns)
+        for kind in PIN_KINDS
+    )
+    of_provenance = "'provenance_' || nullif(provenance_outcome, 'ok')"
+    return f"array_compact(array({', '.join(of_pins)}, {of_provenance}))"
 
 
-def validate(catalog: DataFrame, files: DataFrame) -> Validated:
+def validate(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Each delivered snapshot's outcome, its summary if it is valid, and all its ``violations``.
 
     The stages are files and provenance, readability, header, and values. A snapshot that fails one
-    stage gets all violations of that stage and skips the later ones.
+    stage gets all violations of that stage and skips the later ones. It takes one scan and one
+    shuffle.
     """
-    entries = catalog.where(DELIVERED)
-    checked = entries.join(_file_faults(entries, files), "snapshot_id", "left")
-    pinned = with_pinned_file(checked, files, "csv", "left").select(
-        "snapshot_id", "expected_rows", "file_faults", "file_bytes"
+    folders = _with_provenance_outcome(_folders(catalog.where(DELIVERED), files))
+    checked = computed_once(folders, file_faults=_file_faults()).selectExpr(
+        "snapshot_id", "expected_rows", "file_faults", "binary(csv.text) AS file_bytes"
     )
-    spread = on_all_cores(materialize(pinned), "snapshot_id")
-    read = csv_files.read_files(spread, SOURCE_CONTRACT, trusted="file_faults IS NULL")
-    typed = materialize(_typed_with_kinds(read))
-    per_file = typed.where("coalesce(record_number, 1) = 1").select(*read.drop("records").columns)
-    records = typed.where("record_number IS NOT NULL")
-    return Validated(
-        _verdicts(per_file.join(_value_facts(records), "snapshot_id", "left")), records
+    read = csv_files.read_files(checked, SOURCE_CONTRACT, trusted="size(file_faults) = 0")
+    verdict = named(
+        outcome="""CASE WHEN size(file_faults) > 0 THEN 'integrity'
+            WHEN csv_fault IS NOT NULL THEN csv_fault
+            WHEN size(value_violations) > 0 THEN 'values' ELSE 'valid' END""",
+        summary="if(size(value_violations) = 0, summary, NULL)",
+        violations=f"""CASE
+            WHEN size(file_faults) > 0
+                THEN transform(file_faults, fault -> {csv_rules.violation("fault")})
+            WHEN csv_fault IS NOT NULL THEN array({csv_rules.violation("csv_fault")})
+            ELSE value_violations END""",
     )
+    judged = csv_rules.judge_values(read).select("snapshot_id", *verdict)
+    return judged.select("snapshot_id", "outcome", "summary.*", "violations")
 
 
-def _verdicts(facts: DataFrame) -> DataFrame:
-    def violation(rule: str, count: str = "1") -> str:
-        return record(rule_name=rule, violations=f"bigint({count})")
+def explanations(verdicts: DataFrame) -> DataFrame:
+    """One row per broken value rule and column, or one for an earlier stage that failed."""
+    stage = f"array({csv_rules.violation('outcome')})"
+    failed = verdicts.where("outcome != 'valid'")
+    return failed.selectExpr("snapshot_id", f"inline(if(outcome = 'values', violations, {stage}))")
 
-    value_rules = {
-        "no_records": "int(row_count IS NULL)",
-        "row_count": "abs(coalesce(row_count, 0) - expected_rows)",
-        "column_types": "column_types",
-        **validation.contract_rules(SOURCE_CONTRACT),
-    }
-    counted = ", ".join(violation(literal(rule), count) for rule, count in value_rules.items())
-    violations = f"""CASE
-        WHEN file_faults IS NOT NULL THEN transform(file_faults, fault -> {violation("fault")})
-        WHEN csv_fault IS NOT NULL THEN array({violation("csv_fault")})
-        ELSE filter(array({counted}), found -> found.violations > 0) END"""
-    outcome = """CASE WHEN file_faults IS NOT NULL THEN 'integrity'
-        WHEN csv_fault IS NOT NULL THEN csv_fault
-        WHEN size(violations) > 0 THEN 'values' ELSE 'valid' END"""
-    summary = {
-        "row_count": "row_count",
-        "failures": "failures",
-        "duplicate_feature_rows": validation.DUPLICATE_FEATURE_ROWS,
-        "mode_disagreements": "mode_disagreements",
-    }
-    if_valid = {name: f"if(size(violations) = 0, {sql}, NULL)" for name, sql in summary.items()}
-    judged = facts.select("*", *named(violations=violations))
-    return judged.select("snapshot_id", *named(outcome=outcome, **if_valid), "violations")
+
+def source_rows(
+    verdicts: DataFrame, catalog: DataFrame, files: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """The records of the valid snapshots that ``loaded`` lacks, with the next row ids.
+
+    Ids count up by snapshot and then in file order, from running totals of the files' sizes.
+    """
+    last_id = loaded.selectExpr("coalesce(max(row_id), 0)").first()[0]
+    fresh = materialize(
+        verdicts.where("outcome = 'valid'")
+        .join(loaded.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+        .select("outcome", "snapshot_id", "row_count")
+    )
+    totals = ordering.accumulate(fresh, ["outcome"], "snapshot_id", ["row_count"])
+    starts = totals.selectExpr("snapshot_id", f"{last_id}L + row_count_so_far - row_count AS start")
+    read = read_pinned_csvs(catalog.join(fresh, "snapshot_id", "left_semi"), files)
+    numbered = read.hint("merge").join(starts, "snapshot_id")
+    records = csv_files.typed_records(numbered, ["snapshot_id", "start"], SOURCE_CONTRACT)
+    return records.selectExpr(
+        "start + record_number AS row_id", "snapshot_id", *SOURCE_CONTRACT.columns
+    )

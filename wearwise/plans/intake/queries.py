@@ -10,8 +10,10 @@ from wearwise.readings import SOURCE_CONTRACT
 from wearwise.session import concurrently, materialize
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location, output_location
-from wearwise.sources.tables import SCHEMAS, read_table
+from wearwise.sources.tables import SCHEMAS, ddl, read_table
 
+_READINGS = f"""snapshot_id bigint, record_number bigint, {ddl(SOURCE_CONTRACT.fields)},
+    unparsed_cells int"""
 _NOW_IN_UTC = (
     """date_format(convert_timezone('UTC', localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
 )
@@ -95,15 +97,21 @@ def snapshot_intake(spark: SparkSession, tables: str, out: str | None = None) ->
     return outcomes.select("snapshot_id", "outcome")
 
 
-def _validate(spark: SparkSession, tables: str, root: Location) -> deliveries.Validated:
-    """Validate the deliveries and record the verdicts; they are returned as recorded."""
-    catalog = read_table(spark, tables, "snapshots")
-    validated = deliveries.validate(catalog, read_table(spark, tables, "snapshot_files"))
-    stored = Journal(root / "validation", validated.verdicts.schema)
-    stored.upsert(validated.verdicts, ["snapshot_id"])
+def _validate(spark: SparkSession, tables: str, root: Location, catalog: DataFrame) -> DataFrame:
+    """Validate a catalog's deliveries and record the verdicts; they are returned as recorded."""
+    verdicts = deliveries.validate(catalog, read_table(spark, tables, "snapshot_files"))
+    stored = Journal(root / "validation", verdicts.schema)
+    if stored.next_number() == 0:
+        stored.append(verdicts, 0)
+        return stored.read()
+    stored.upsert(verdicts, ["snapshot_id"])
     delivered = catalog.where(deliveries.DELIVERED)
-    current = stored.latest(["snapshot_id"]).join(delivered, "snapshot_id", "left_semi")
-    return validated._replace(verdicts=current)
+    return stored.latest(["snapshot_id"]).join(delivered, "snapshot_id", "left_semi")
+
+
+def _not_loaded(spark: SparkSession, tables: str, loaded: DataFrame) -> DataFrame:
+    known = loaded.select("snapshot_id").distinct()
+    return read_table(spark, tables, "snapshots").join(known, "snapshot_id", "left_anti")
 
 
 def validate_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -112,8 +120,22 @@ def validate_snapshots(spark: SparkSession, tables: str, out: str | None = None)
     ``outcome`` is 'valid' or the first stage that failed: 'integrity', 'unreadable', 'columns' or
     'values'. The latest verdicts, with all violations, are kept in ``<out>/validation``.
     """
-    validated = _validate(spark, tables, output_location(spark, out, "validation"))
-    return validated.verdicts.drop("violations")
+    root = output_location(spark, out, "validation")
+    catalog = read_table(spark, tables, "snapshots")
+    return _validate(spark, tables, root, catalog).drop("violations")
+
+
+def explain_failed_deliveries(
+    spark: SparkSession, tables: str, out: str | None = None
+) -> DataFrame:
+    """Tell the sender of each failed delivery which rule broke in which column, and how often.
+
+    Range faults come with the column's extremes, and faults of a set or type with what was found.
+    The column is '*' for a fault of the whole file. The verdicts are kept in ``<out>/validation``.
+    """
+    root = output_location(spark, out, "validation")
+    catalog = read_table(spark, tables, "snapshots")
+    return deliveries.explanations(_validate(spark, tables, root, catalog))
 
 
 def load_valid_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -125,9 +147,11 @@ def load_valid_snapshots(spark: SparkSession, tables: str, out: str | None = Non
     root = output_location(spark, out, "source")
     source = Journal(root / "source_rows.parquet", StructType.fromDDL(SCHEMAS["source_rows"]))
     number = source.next_number()
-    fresh = _validate(spark, tables, root).source_rows(source.read(number))
-    if number == 0 or not fresh.isEmpty():
-        source.append(fresh, number)
+    catalog = _not_loaded(spark, tables, source.read(number))
+    verdicts = _validate(spark, tables, root, catalog)
+    files = read_table(spark, tables, "snapshot_files")
+    if number == 0 or not verdicts.where("outcome = 'valid'").isEmpty():
+        source.append(deliveries.source_rows(verdicts, catalog, files, source.read(number)), number)
     return source.read()
 
 
@@ -137,13 +161,14 @@ def ingest_snapshot_csv(spark: SparkSession, tables: str, out: str | None = None
     A snapshot is loaded once. Files that are altered, unreadable or wrongly headed are listed with
     the reason in ``<out>/skipped``.
     """
-    catalog = read_table(spark, tables, "snapshots")
+    root = output_location(spark, out, "ingest")
+    readings = Journal(root / "readings", StructType.fromDDL(_READINGS))
     files = read_table(spark, tables, "snapshot_files", spread=True)
-    read = materialize(deliveries.read_pinned_csvs(catalog, files))
+    read = materialize(
+        deliveries.read_pinned_csvs(_not_loaded(spark, tables, readings.read()), files)
+    )
     typed = csv_files.typed_records(read, ["snapshot_id"], SOURCE_CONTRACT)
     skipped = read.where("outcome != 'loaded'").selectExpr("snapshot_id", "outcome AS reason")
-    root = output_location(spark, out, "ingest")
-    readings = Journal(root / "readings", typed.schema)
     concurrently(
         spark,
         lambda: readings.insert_absent(typed, ["snapshot_id"]),
