@@ -1,9 +1,24 @@
+import json
 import math
+from random import Random
 
+import pytest
+
+from tests.awkward.readings import reading, split_manifest
 from tests.plain import runs as plain_runs
 from tests.plain.deliveries import HEADER
 from tests.plain.documents import holds, integer, load_object, mapping, number, same, text
-from tests.support import assert_same, file_states, input_rows, is_usable, only, records, stored
+from tests.support import (
+    assert_same,
+    file_states,
+    input_rows,
+    is_usable,
+    only,
+    records,
+    stored,
+    write_table,
+)
+from wearwise.errors import IntegrityError
 from wearwise.plans.split import queries
 
 SECTIONS = ("source", "split", "training", "holdout")
@@ -155,3 +170,25 @@ def test_only_absent_partitions_are_rebuilt_and_only_once(spark, tables, out):
     before = file_states(out)
     assert_same(queries.rebuild_training_partitions(spark, tables, out), outcomes)
     assert file_states(out) == before
+
+
+def test_a_loaded_snapshot_may_not_drift(spark, tmp_path, out):
+    rows = [
+        reading(n, 1, Random(n), product_type="LMH"[n % 3], machine_failure=n % 2) for n in range(4)
+    ]
+
+    def load(training, stated_rows, folder=out):
+        manifest = split_manifest(1, 5)
+        manifest["training"]["rows"] = stated_rows
+        write_table(
+            tmp_path, "split_manifests", [{"snapshot_id": 1, "manifest_json": json.dumps(manifest)}]
+        )
+        tables = write_table(tmp_path, "training_rows", training)
+        return queries.verified_training_load(spark, tables, folder).first().outcome
+
+    assert load(rows, 10**20, folder=None) == "row_count"
+    assert load(rows, 4) == load(rows[::-1], 4) == "loaded"
+    for changed in [(rows, 10**20), ([rows[0] | {"torque_nm": 1.0}, *rows[1:]], 4)]:
+        with pytest.raises(IntegrityError, match="Snapshot 1 was loaded earlier"):
+            load(*changed)
+    assert len(stored(out, "verified_training")) == 4

@@ -1,5 +1,6 @@
 import json
 import random
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from tests.support import (
     write_table,
 )
 from wearwise.catalog import plain_sql
+from wearwise.errors import IntegrityError
 from wearwise.plans.profile import queries
 from wearwise.readings import FEATURES
 
@@ -95,6 +97,11 @@ def test_published_profile(spark, tables, tmp_path, out):
     queries.profile_training(spark, without_holdout, out)
     assert file_states(out) == before
 
+    part = next(folder.glob("summary/part-*"))
+    shutil.copy(part, part.with_name("part-added.parquet"))
+    with pytest.raises(IntegrityError, match="altered"):
+        queries.profile_training(spark, without_holdout, out)
+
 
 def check_approximate_quartiles(spark, tables):
     rows = usable_rows(tables)

@@ -1,6 +1,7 @@
 import json
 import math
 import random
+import shutil
 from collections import Counter
 from fractions import Fraction
 from pathlib import Path
@@ -26,6 +27,8 @@ from wearwise.errors import ContractError, IntegrityError
 from wearwise.operators import splitting
 from wearwise.plans.split import job, queries
 from wearwise.readings import HEADERS, MODELLING_COLUMNS
+from wearwise.session import shared_folder
+from wearwise.sources.storage import Location
 
 
 def holdout_quota(rows) -> Counter:
@@ -216,3 +219,16 @@ def test_exported_csv_holds_the_partitions_in_source_order(spark, tmp_path, out,
     rewrite(parts[0], parts[0].read_text().replace("L,", "M,", 1))
     with pytest.raises(IntegrityError, match="holdout partition"):
         queries.export_split_csv(spark, folder, out)
+
+
+def test_an_altered_fold_plan_is_not_reused(spark, small_tables, out):
+    queries.stratified_folds(spark, small_tables, out)
+    part = next(Path(out).glob("fold_plans/*/rows/part-*"))
+    shutil.copy(part, part.with_name("part-added.parquet"))
+    with pytest.raises(IntegrityError, match="altered"):
+        queries.stratified_folds(spark, small_tables, out)
+
+
+def test_a_split_leaves_no_labelled_copy_in_the_shared_folder(spark, small_tables, out):
+    queries.materialize_split(spark, small_tables, out)
+    assert not any("scratch" in name for name in Location(spark, shared_folder(spark)).names())

@@ -8,8 +8,8 @@ from wearwise.functions.sql import literal, total
 SHA256_PATTERN = "[0-9a-f]{64}"
 
 
-def fingerprint(columns: Sequence[str]) -> str:
-    """An aggregate that digests a multiset of rows into 64 hex digits.
+def fingerprint(columns: Sequence[str], where: str = "true") -> str:
+    """An aggregate that digests the multiset of rows that meet a condition into 64 hex digits.
 
     Two 64-bit hashes of each row are summed without rounding, so partial sums combine in any
     order and nothing is sorted or shuffled. It recognizes equal data and notices changes; it is
@@ -17,8 +17,9 @@ def fingerprint(columns: Sequence[str]) -> str:
     """
     # xxhash64 passes over nulls, so each value is preceded by whether it is one.
     cells = ", ".join(f"isnull({column}), {column}" for column in columns)
-    sums = [total(f"CAST(xxhash64({lane}, {cells}) AS DECIMAL(28, 0))") for lane in (1, 2)]
-    parts = ", ".join(f"string({part})" for part in ["count(*)", *sums])
+    hashes = (f"if({where}, xxhash64({lane}, {cells}), 0)" for lane in (1, 2))
+    sums = [total(f"CAST({row_hash} AS DECIMAL(28, 0))") for row_hash in hashes]
+    parts = ", ".join(f"string({part})" for part in [f"count_if({where})", *sums])
     return f"sha2(concat_ws(':', {literal(','.join(columns))}, {parts}), 256)"
 
 

@@ -1,6 +1,6 @@
 """Where readings lie in the temperature plane and in the speed-torque plane."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wearwise.functions.sql import fan_out, literal, named, record
 
@@ -13,19 +13,24 @@ PLANES = {
 GRID = (34, 19)
 
 
-def hexagon_counts(rows: DataFrame) -> DataFrame:
-    """Rows per hexagonal cell of each plane, on a grid stretched over the rows' extremes.
+def plane_extremes(where: str = "true") -> dict[str, str]:
+    """For each measure of the planes, an aggregate of its least and greatest value."""
+    values = {
+        name: f"if({where}, double({name}), NULL)" for axes in PLANES.values() for name in axes
+    }
+    return {f"{name}_extremes": f"array(min({sql}), max({sql}))" for name, sql in values.items()}
+
+
+def hexagon_counts(rows: DataFrame, extremes: Row | None = None) -> DataFrame:
+    """Rows per hexagonal cell of each plane, on a grid stretched over their ``plane_extremes``.
 
     Hexagon centres form two rectangular lattices, half a step apart. A point belongs to the nearer
     of its two closest centres, and to the second lattice on a tie.
     """
-    measures = [measure for axes in PLANES.values() for measure in axes]
-    extremes = rows.select(
-        *named(**{name: f"array(double(min({name})), double(max({name})))" for name in measures})
-    ).first()
+    extremes = extremes or rows.select(*named(**plane_extremes())).first()
 
     def axis(measure: str, steps: int) -> str:
-        low, high = (end or 0.0 for end in extremes[measure])
+        low, high = (end or 0.0 for end in extremes[f"{measure}_extremes"])
         low, step = literal(low), literal((high - low) / steps or 1.0)
         return record(at=f"({measure} - {low}) / {step}", low=low, step=step)
 

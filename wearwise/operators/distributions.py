@@ -61,7 +61,11 @@ def class_balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def rates_by_type(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Failure rate and Wilson bounds of each product type, marking the first with the top rate."""
-    per_type = rows.groupBy(*by, TYPE).agg(*named(**GROUPS))
+    return rates_of_types(rows.groupBy(*by, TYPE).agg(*named(**GROUPS)), by)
+
+
+def rates_of_types(per_type: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``rates_by_type`` from the ``overall`` and ``failure`` counts of each type."""
     slots = (
         record(
             product_type=literal(kind),

@@ -78,6 +78,17 @@ def category_counts(contract: TableContract) -> dict[str, str]:
     return {value: f"category_{place}" for place, value in enumerate(contract.categories)}
 
 
+def _repeat_counts(rows: DataFrame, contract: TableContract, by: str) -> DataFrame:
+    """Equal rows share their first identifier or have none, so only those are compared whole."""
+    key = contract.identifiers[0]
+    marked = repeated_keys(rows, [by, key]).join(rows, [by, key], "left")
+    suspects = marked.where(f"first_row_id IS NOT NULL OR {key} IS NULL")
+    versions = suspects.groupBy(by, *contract.columns).count()
+    per_key = versions.groupBy(by, key).agg(*named(rows="sum(count)", versions="count(*)"))
+    repeats = {f"{key}_repeats": f"sum(if({key} IS NULL, 0, rows - 1))"}
+    return per_key.groupBy(by).agg(*named(duplicate_rows="sum(rows - versions)", **repeats))
+
+
 def table_facts(
     rows: DataFrame, contract: TableContract, by: str, also: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -100,19 +111,24 @@ def table_facts(
             name: f"count_if({contract.category} = {literal(value)})"
             for value, name in category_counts(contract).items()
         },
-        **{f"filled_{name}": f"count({name})" for name in contract.identifiers},
+        **{f"filled_{name}": f"count({name})" for name in contract.identifiers[1:]},
         **{name: f"count_if({broken})" for name, broken in contract.row_rules.items()},
         **(also or {}),
     }
     distinct = {
-        "distinct_rows": f"struct({', '.join(contract.columns)})",
         "distinct_features": f"struct({', '.join(contract.features)})",
         "distinct_categories": contract.category,
-        **{f"distinct_{name}": name for name in contract.identifiers},
+        **{f"distinct_{name}": name for name in contract.identifiers[1:]},
     }
     distinct_counts = {name: f"count(DISTINCT {key})" for name, key in distinct.items()}
     grouped = rows.groupBy(by)
-    return grouped.agg(*named(**counters)).join(grouped.agg(*named(**distinct_counts)), by)
+    facts = grouped.agg(*named(**counters)).join(grouped.agg(*named(**distinct_counts)), by)
+    if not contract.identifiers:
+        return facts
+    repeats = _repeat_counts(rows, contract, by)
+    others = {f"{n}_repeats": f"filled_{n} - distinct_{n}" for n in contract.identifiers[1:]}
+    facts = facts.join(repeats, by, "left").fillna(0, repeats.columns[1:])
+    return facts.select("*", *named(**others))
 
 
 def contract_rules(contract: TableContract) -> dict[str, str]:
@@ -126,8 +142,8 @@ def contract_rules(contract: TableContract) -> dict[str, str]:
         **{name: name for name in (*counted, *contract.row_rules)},
         "type_set": f"distinct_categories - {present} + {len(contract.categories)} - {present}",
         "both_classes": how_many(["failures = 0", "non_failures = 0"]),
-        **({"duplicate_rows": "row_count - distinct_rows"} if contract.identifiers else {}),
-        **{f"{name}_repeats": f"filled_{name} - distinct_{name}" for name in contract.identifiers},
+        **({"duplicate_rows": "duplicate_rows"} if contract.identifiers else {}),
+        **{f"{name}_repeats": f"{name}_repeats" for name in contract.identifiers},
     }
 
 
@@ -161,38 +177,47 @@ def snapshot_summaries(rows: DataFrame) -> DataFrame:
         "snapshot_id",
         "row_count",
         "missing_cells",
-        *named(
-            duplicate_rows=contract_rules(SOURCE_CONTRACT)["duplicate_rows"],
-            duplicate_feature_rows=DUPLICATE_FEATURE_ROWS,
-            **types,
-        ),
+        "duplicate_rows",
+        *named(duplicate_feature_rows=DUPLICATE_FEATURE_ROWS, **types),
         "non_failures",
         "failures",
         "mode_disagreements",
     )
 
 
-def partition_findings(
-    partitions: Mapping[str, DataFrame], contract: TableContract, count_repeats: bool = True
+def partition_facts(
+    partitions: Mapping[str, DataFrame],
+    contract: TableContract,
+    also: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Every rule's findings for each named partition.
-
-    Repeated features are reported, but pass. Counting them is the only step that shuffles the rows.
-    """
+    """The ``table_facts`` of each named partition, also of an empty one."""
     stacked = None
     for name, rows in partitions.items():
         require_columns(rows, contract)
         # A plain literal would be folded into the joins below and leave them without a key.
-        tagged = computed_once(rows.select(*contract.columns), split_name=literal(name))
+        tagged = computed_once(rows.select("row_id", *contract.columns), split_name=literal(name))
         stacked = tagged if stacked is None else stacked.union(tagged)
     names = [{"split_name": name} for name in partitions]
-    facts = (
+    return (
         small_table(stacked.sparkSession, names, "split_name string")
-        .join(table_facts(stacked, contract, "split_name"), "split_name", "left")
+        .join(table_facts(stacked, contract, "split_name", also), "split_name", "left")
         .fillna(0)
     )
+
+
+def partition_findings(partitions: Mapping[str, DataFrame], contract: TableContract) -> DataFrame:
+    """Every rule's findings for each named partition."""
+    return findings_in(partition_facts(partitions, contract), contract)
+
+
+def findings_in(facts: DataFrame, contract: TableContract) -> DataFrame:
+    """Every rule's findings in some ``partition_facts``.
+
+    Repeated features are reported, but pass. Counting them is the only step that shuffles the rows,
+    and is spared if ``distinct_features`` has been dropped from the facts.
+    """
     rules = contract_rules(contract)
-    if count_repeats:
+    if "distinct_features" in facts.columns:
         rules["duplicate_feature_rows"] = DUPLICATE_FEATURE_ROWS
     return rule_counts(facts, "split_name", rules).selectExpr(
         "split_name",

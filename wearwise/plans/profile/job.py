@@ -3,21 +3,34 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from wearwise.errors import IntegrityError
+from wearwise.functions.digests import fingerprint
 from wearwise.functions.json_text import canonical_json
 from wearwise.functions.sql import fan_out, literal, named, record
 from wearwise.operators import correlation, density, distributions, validation
-from wearwise.plans.split.job import PARTITION_COLUMNS, identity_of
+from wearwise.plans.split.job import PARTITION_COLUMNS, PARTITION_IDENTITY, identity_of
 from wearwise.protocol import SCHEMA_VERSION
-from wearwise.readings import FEATURES, LABEL, MEASURE_NAMES, PARTITION_CONTRACT, TYPE, USABLE
+from wearwise.readings import (
+    FEATURES,
+    LABEL,
+    MEASURE_NAMES,
+    PARTITION_CONTRACT,
+    TYPE,
+    TYPES,
+    USABLE,
+)
 from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import Location
+from wearwise.sources.tables import small_table
 
 SUMMARY_SCHEMA = (
     "section_name string, subject string, detail string, statistic string, figure double"
 )
 
+_MANIFEST = "manifest.json"
+
 # The statistics of the summary, and the columns that they are taken from.
 _RATE = {"rows": "row_count", "positive": "failures", "positive_rate": distributions.FAILURE_RATE}
 _BOUNDED_RATE = {**_RATE, "wilson_95_low": "wilson_low", "wilson_95_high": "wilson_high"}
@@ -37,12 +50,12 @@ def _section(
     )
 
 
-def summary(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per figure of the profile of usable rows, given their ``value_counts``."""
+def summary(rows: DataFrame, counts: DataFrame, per_type: DataFrame) -> DataFrame:
+    """One row per figure of the profile of usable rows, given their counts by value and by type."""
     any_measure = counts.where(f"feature = {literal(MEASURE_NAMES[0])}")
     classes = any_measure.agg(*named(row_count="sum(overall)", failures="sum(failure)")).dropna()
     repeats = rows.groupBy(*FEATURES).count().selectExpr("sum(count - 1) AS repeats").dropna()
-    by_type = distributions.rates_by_type(rows).where("row_count > 0")
+    by_type = distributions.rates_of_types(per_type).where("row_count > 0")
     matrix = correlation.correlation_matrix(correlation.with_average_ranks(rows, counts))
     sections = [
         _section("target", classes, literal(LABEL), "'all'", _RATE),
@@ -55,44 +68,73 @@ def summary(rows: DataFrame, counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
+def _first_look(training: DataFrame) -> tuple[Row, DataFrame]:
+    """The identity, contract facts, type counts and plane extremes, as a row and as a table."""
+    per_type = (
+        record(
+            product_type=literal(kind),
+            overall=f"count_if({USABLE} AND {TYPE} = {literal(kind)})",
+            failure=f"count_if({USABLE} AND {TYPE} = {literal(kind)} AND {LABEL} = 1)",
+        )
+        for kind in TYPES
+    )
+    also = PARTITION_IDENTITY | density.plane_extremes(f"{USABLE} AND {LABEL} = 0")
+    also["per_type"] = f"array({', '.join(per_type)})"
+    facts = validation.partition_facts({"training": training}, PARTITION_CONTRACT, also)
+    facts = facts.drop("distinct_features")
+    (found,) = facts.collect()
+    return found, small_table(training.sparkSession, [found.asDict(recursive=True)], facts.schema)
+
+
+def _output_digest(folder: Location) -> str:
+    """A fingerprint of the bytes of the tables in a folder."""
+    tables = [(folder / name).path for name in folder.names() if name != _MANIFEST]
+    files = folder.spark.read.format("binaryFile").load(tables)
+    hashes = files.selectExpr("split_part(path, '/', -2) AS name", "sha2(content, 256) AS sha256")
+    return hashes.selectExpr(fingerprint(hashes.columns)).first()[0]
+
+
 def publish_profile(training: DataFrame, root: Location) -> DataFrame:
     """Publish the profile of a training partition under its fingerprint, and return the summary.
 
-    A partition with other than the modelling columns is refused. Its findings under the contract
-    are published too, and only its usable rows are profiled. A profile that exists is not made
-    again.
+    The partition is validated first. One with other than the modelling columns is refused; other
+    findings are published too, and only usable rows are profiled. A profile that exists is not made
+    again, but has to be the one that its manifest describes.
     """
-    findings = validation.partition_findings(
-        {"training": training}, PARTITION_CONTRACT, count_repeats=False
-    )
-    identity = identity_of(training)
+    found, facts = _first_look(training)
+    identity = {
+        key: found[key] for key in PARTITION_IDENTITY
+    } if found.rows else identity_of(training)
     folder = root / "profiles" / identity["sha256"]
+
+    def manifest(tables: Location) -> dict:
+        return {
+            "schema_version": SCHEMA_VERSION,
+            "scope": "training_only",
+            "training": identity,
+            "output_sha256": _output_digest(tables),
+        }
+
     if not folder.exists():
         rows = training.where(USABLE).select(*PARTITION_COLUMNS)
         with folder.publishing() as draft:
 
             def write_distributions() -> None:
                 counts = materialize(distributions.value_counts(rows))
+                figures = summary(rows, counts, facts.selectExpr("inline(per_type)"))
                 by_class = distributions.cumulative_distribution(counts)
-                draft.write_tables(
-                    {"summary": summary(rows, counts), "distributions_by_class": by_class}
-                )
+                draft.write_tables({"summary": figures, "distributions_by_class": by_class})
 
             def write_planes() -> None:
-                hexagons = density.hexagon_counts(rows.where(f"{LABEL} = 0"))
+                hexagons = density.hexagon_counts(rows.where(f"{LABEL} = 0"), found)
                 points = density.point_counts(rows.where(f"{LABEL} = 1"), "failures")
                 draft.write_tables({"hexagon_density": hexagons, "failure_points": points})
 
-            concurrently(
-                root.spark,
-                lambda: draft.write_tables({"findings": findings}),
-                write_distributions,
-                write_planes,
-            )
-            manifest = {
-                "schema_version": SCHEMA_VERSION,
-                "scope": "training_only",
-                "training": identity,
-            }
-            (draft / "manifest.json").write_text(canonical_json(manifest))
+            def write_findings() -> None:
+                draft.write_tables({"findings": validation.findings_in(facts, PARTITION_CONTRACT)})
+
+            concurrently(root.spark, write_distributions, write_planes, write_findings)
+            (draft / _MANIFEST).write_text(canonical_json(manifest(draft)))
+    elif (folder / _MANIFEST).read_json() != manifest(folder):
+        raise IntegrityError(f"The profile in {folder.path} has been altered.")
     return (folder / "summary").read_table(SUMMARY_SCHEMA)

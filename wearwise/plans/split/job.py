@@ -16,9 +16,9 @@ from wearwise.operators.manifests import PARTITION_FILES
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import FOLDS, HOLDOUT_FRACTION, SCHEMA_VERSION, SEED
 from wearwise.readings import HEADERS, LABEL, MODELLING_COLUMNS, PARTITION_CONTRACT, SOURCE_CONTRACT
-from wearwise.session import concurrently, materialize_columns
+from wearwise.session import concurrently
 from wearwise.sources import folders
-from wearwise.sources.storage import Location
+from wearwise.sources.storage import Location, scratch_folder
 from wearwise.sources.tables import ddl
 
 PARTITIONS = ("training", "holdout")
@@ -45,14 +45,16 @@ def _stored_partitions(folder: Location) -> DataFrame:
     return (folder / "partitions").read_table(f"{_SCHEMA}, split_name string")
 
 
-def _source_identity(source: DataFrame, kept: DataFrame) -> dict:
-    everything = source.select(*named(**_SOURCE_IDENTITY))
-    whole, part = concurrently(
-        source.sparkSession, everything.first, kept.select(*named(**PARTITION_IDENTITY)).first
+def _source_identity(judged: DataFrame) -> dict:
+    kept = named(
+        kept_rows="count_if(is_kept)", kept_sha256=fingerprint(PARTITION_COLUMNS, "is_kept")
     )
-    if part.rows < len(PARTITIONS):
-        raise ContractError(f"Only {part.rows} of {whole.rows} source rows are fit for a split.")
-    return {**whole.asDict(), "kept_rows": part.rows, "kept_sha256": part.sha256}
+    found = judged.select(*named(**_SOURCE_IDENTITY), *kept).first()
+    if found.kept_rows < len(PARTITIONS):
+        raise ContractError(
+            f"Only {found.kept_rows} of {found.rows} source rows are fit for a split."
+        )
+    return found.asDict()
 
 
 def _manifest(source: Mapping, partitions: Mapping[str | None, Row]) -> dict:
@@ -86,44 +88,54 @@ def _manifest(source: Mapping, partitions: Mapping[str | None, Row]) -> dict:
     }
 
 
-def publish_split(source: DataFrame, workspace: Workspace) -> dict:
-    """Cut and publish the split, or check the published one by a new cut; return the manifest."""
-    validation.require_columns(source, SOURCE_CONTRACT)
-    judged = splitting.with_exclusion_reasons(source)
-    kept = materialize_columns(judged.where("is_kept").select(*PARTITION_COLUMNS))
-    identity, assigned = concurrently(
-        workspace.spark,
-        lambda: _source_identity(source, kept),
-        lambda: splitting.with_holdout(kept),
-    )
+def _verify_split(judged: DataFrame, kept: DataFrame, workspace: Workspace) -> dict:
+    stored, identity = read_manifest(workspace), _source_identity(judged)
+    expected = _describe(splitting.with_holdout(kept))
+    # Versions are informative: other software that cuts the same split changes nothing.
+    is_same = {**_manifest(identity, expected), "versions": stored.get("versions")} == stored
+    if not is_same or _describe(_stored_partitions(workspace.split)) != expected:
+        raise IntegrityError(
+            f"The split in {workspace.split.path} differs from this one and is not replaced."
+        )
+    return stored
 
-    if workspace.split.exists():
-        stored, expected = read_manifest(workspace), _describe(assigned)
-        # Versions are informative: other software that cuts the same split changes nothing.
-        is_same = {**_manifest(identity, expected), "versions": stored.get("versions")} == stored
-        if not is_same or _describe(_stored_partitions(workspace.split)) != expected:
-            raise IntegrityError(
-                f"The split in {workspace.split.path} differs from this one and is not replaced."
-            )
-        return stored
 
-    with workspace.split.publishing() as draft:
-        in_source_order = assigned.repartitionByRange("row_id").sortWithinPartitions(
-            "split_name", "row_id"
-        )
-        partitions = in_source_order.write.partitionBy("split_name")
-        quarantine = judged.where("NOT is_kept").drop("is_kept").write
-        concurrently(
-            workspace.spark,
-            lambda: partitions.parquet((draft / "partitions").path),
-            lambda: quarantine.parquet((draft / "quarantine").path),
-        )
-        manifest = _manifest(identity, _describe(_stored_partitions(draft)))
-        manifest["versions"] = versions(workspace.spark)
-        (draft / _MANIFEST).write_text(canonical_json(manifest))
+def _write_split(judged: DataFrame, kept: DataFrame, draft: Location) -> dict:
+    def write_partitions() -> dict:
+        assigned = splitting.with_holdout(kept).repartitionByRange("row_id")
+        in_source_order = assigned.sortWithinPartitions("split_name", "row_id")
+        in_source_order.write.partitionBy("split_name").parquet((draft / "partitions").path)
+        return _describe(_stored_partitions(draft))
+
+    identity, partitions, _ = concurrently(
+        draft.spark,
+        lambda: _source_identity(judged),
+        write_partitions,
+        lambda: draft.write_tables({"quarantine": judged.where("NOT is_kept").drop("is_kept")}),
+    )
+    manifest = _manifest(identity, partitions) | {"versions": versions(draft.spark)}
+    (draft / _MANIFEST).write_text(canonical_json(manifest))
     return manifest
 
 
+def publish_split(source: DataFrame, workspace: Workspace) -> dict:
+    """Cut and publish the split, or check the published one by a new cut; return the manifest.
+
+    The source is scanned twice: for its repeated ids, and to judge its rows. The judged copy holds
+    the labels of the holdout, so it is removed however the job ends.
+    """
+    validation.require_columns(source, SOURCE_CONTRACT)
+    with scratch_folder(workspace.spark) as scratch:
+        judged = splitting.with_exclusion_reasons(source)
+        judged.write.parquet(scratch.path)
+        judged = scratch.read_table(judged.schema)
+        kept = judged.where("is_kept").select(*PARTITION_COLUMNS)
+        if workspace.split.exists():
+            return _verify_split(judged, kept, workspace)
+        with workspace.split.publishing() as draft:
+            return _write_split(judged, kept, draft)
+
+
 def read_manifest(workspace: Workspace) -> dict:
     return (workspace.split / _MANIFEST).read_json()
 
@@ -187,7 +199,10 @@ def export_csv(workspace: Workspace) -> dict[str, dict]:
 
 
 def publish_fold_plan(planned: DataFrame, root: Location) -> tuple[str, DataFrame]:
-    """Store which row is in which fold, under the plan's fingerprint. Returns both."""
+    """Store which row is in which fold, under the plan's fingerprint. Returns both.
+
+    A plan that is stored already has to match that fingerprint still.
+    """
     plan = planned.select(*FOLD_PLAN_COLUMNS)
     rows, digest = plan.selectExpr("count(*)", fingerprint(FOLD_PLAN_COLUMNS)).first()
     folder = root / "fold_plans" / digest
@@ -197,4 +212,8 @@ def publish_fold_plan(planned: DataFrame, root: Location) -> tuple[str, DataFram
             (draft / _MANIFEST).write_text(
                 canonical_json({"folds": FOLDS, "seed": SEED, "rows": rows, "sha256": digest})
             )
-    return digest, (folder / "rows").read_table(plan.schema)
+        return digest, (folder / "rows").read_table(plan.schema)
+    stored = (folder / "rows").read_table(plan.schema)
+    if stored.selectExpr(fingerprint(FOLD_PLAN_COLUMNS)).first()[0] != digest:
+        raise IntegrityError(f"The fold plan in {folder.path} has been altered.")
+    return digest, stored

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwise.errors import IntegrityError
+from wearwise.functions.digests import fingerprint
+from wearwise.functions.sql import named
 from wearwise.operators import manifests, partitions, splitting, validation
-from wearwise.operators.skew import join_salted
+from wearwise.operators.skew import Lookup
 from wearwise.plans.split import job
 from wearwise.plans.workspace import Workspace
 from wearwise.readings import LABEL, MODELLING_COLUMNS, PARTITION_CONTRACT, USABLE
@@ -157,24 +160,39 @@ def split_identity_diff(spark: SparkSession, tables: str) -> DataFrame:
 def _append_snapshots(rows: DataFrame, chosen: DataFrame, journal: Journal) -> None:
     """Append all rows of those chosen snapshots that the journal does not have yet."""
     number = journal.next_number()
-    absent = chosen.join(
-        journal.read(number).select("snapshot_id").distinct(), "snapshot_id", "left_anti"
+    known = journal.read(number).select("snapshot_id").distinct()
+    absent = Lookup.of(
+        chosen.select("snapshot_id", "salts").join(known, "snapshot_id", "left_anti")
     )
-    if number == 0 or not absent.isEmpty():
-        journal.append(join_salted(rows, absent, ["snapshot_id"], "left_semi"), number)
+    if number == 0 or absent.size_bytes:
+        journal.append(absent.join(rows, ["snapshot_id"], "left_semi"), number)
+
+
+def _refuse_drift(stored: DataFrame, rows: DataFrame, loaded: DataFrame) -> None:
+    """Fail if a stored snapshot would not be loaded any more, or with other rows."""
+    content = named(content=fingerprint(rows.columns))
+    due = rows.groupBy("snapshot_id").agg(*content).join(loaded, "snapshot_id", "left_semi")
+    if stale := stored.groupBy("snapshot_id").agg(*content).subtract(due).first():
+        raise IntegrityError(
+            f"Snapshot {stale.snapshot_id} was loaded earlier, but its rows or manifest changed."
+        )
 
 
 def verified_training_load(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Copy the snapshots that fit their manifest and the contract to ``<out>/verified_training``.
 
-    Returns each snapshot's outcome. The holdout is not read.
+    Returns each snapshot's outcome. The holdout is not read. A later call adds new snapshots, and
+    fails if one that is stored would not be loaded as it is any more.
     """
     training = read_table(spark, tables, "training_rows")
     outcomes = materialize(
         manifests.training_load_outcomes(training, read_table(spark, tables, "split_manifests"))
     )
     verified = Journal(output_location(spark, out, "load") / "verified_training", training.schema)
-    _append_snapshots(training, outcomes.where("outcome = 'loaded'"), verified)
+    loaded = outcomes.where("outcome = 'loaded'")
+    if verified.next_number() > 0:
+        _refuse_drift(verified.read(), training, loaded)
+    _append_snapshots(training, loaded, verified)
     return outcomes.drop("salts")
 
 

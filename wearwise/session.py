@@ -1,7 +1,6 @@
 """Session settings, the cluster's shared folder, and running independent jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -61,14 +60,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet: slower to write, but far smaller and readable by column."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism

@@ -120,10 +120,14 @@ class Location:
     def publish_json(self, value: Any) -> None:
         self.publish_text(canonical_json(value))
 
-    def publish_texts(self, texts: Mapping[str, str]) -> None:
-        """Publish a folder of small files together, by the rule of ``publish_text``."""
+    def publish_texts(self, texts: Mapping[str, str], **tables: DataFrame) -> None:
+        """Publish a folder of small files together, by the rule of ``publish_text``.
+
+        ``tables`` appear with them. It is for the texts to say what those have to hold.
+        """
         if not self.exists():
             with self.publishing() as draft:
+                draft.write_tables(tables)
                 for name, text in texts.items():
                     (draft / name).write_text(text)
         elif changed := [name for name, text in texts.items() if (self / name).read_text() != text]:
@@ -150,3 +154,13 @@ def output_location(spark: SparkSession, out: str | None, purpose: str) -> Locat
     if out is not None:
         return Location(spark, str(out))
     return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new place in the shared folder for rows that must not outlast the block."""
+    folder = output_location(spark, None, "scratch")
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._handle, True)
