@@ -305,9 +305,9 @@ class Run:
         )
 
 
-def read_all(tables: str) -> dict[str, Run]:
+def read_all(tables: str, table: str = "run_files") -> dict[str, Run]:
     folders = {}
-    for file in input_rows(tables, "run_files"):
+    for file in input_rows(tables, table):
         folders.setdefault(file["run_id"], []).append(file)
     return {run_id: Run(run_id, files) for run_id, files in folders.items()}
 
@@ -315,5 +315,5 @@ def read_all(tables: str) -> dict[str, Run]:
 def read_folder(folder: Path) -> Run:
     return Run(
         folder.name,
-        [{"file_name": file.name, "file_text": file.read_text()} for file in folder.glob("[a-z]*")],
+        [{"file_name": one.name, "file_text": one.read_text()} for one in folder.glob("[a-z]*.*")],
     )

@@ -1,5 +1,7 @@
 import json
+import platform
 import random
+from contextlib import nullcontext
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -184,7 +186,9 @@ def test_out_of_fold_scores_are_complete_and_rank_well(spark, small_tables):
     assert lift >= 5 and roc_auc >= 0.85
 
 
-def test_stored_forest_scores_unseen_rows_and_is_not_replaced(spark, small_tables, tmp_path, out):
+def test_stored_forest_scores_unseen_rows_and_is_not_replaced(
+    spark, small_tables, tmp_path, out, monkeypatch
+):
     scored = records(queries.forest_store_and_score(spark, small_tables, out))
     seen = {row["row_id"] for row in input_rows(small_tables, "training_rows")}
     unseen = [row for row in usable_rows(small_tables, "holdout_rows") if row["row_id"] not in seen]
@@ -195,6 +199,10 @@ def test_stored_forest_scores_unseen_rows_and_is_not_replaced(spark, small_table
     lift, roc_auc = quality(scored, "p_failure")
     assert lift >= 4 and roc_auc >= 0.75
 
+    patched = "{}.{}.99".format(*platform.python_version_tuple())
+    monkeypatch.setattr(platform, "python_version", lambda: patched)
+    assert_same(queries.forest_store_and_score(spark, small_tables, out), scored)
+
     other = write_table(
         tmp_path,
         "training_rows",
@@ -242,6 +250,24 @@ def test_an_edited_model_is_not_loaded(stored_bundle, out, change, complaint):
         bundle.load_bundle(stored_bundle)
 
 
+@pytest.mark.parametrize(
+    ("key", "version", "loads"),
+    [
+        ("python", "{0}.{1}.99rc1", True),
+        ("python", "{0}.{1}0.{2}", False),
+        ("numpy", "{0}.{1}", False),
+    ],
+)
+def test_only_the_interpreter_may_drift_and_only_by_a_patch(
+    spark, stored_bundle, monkeypatch, key, version, loads
+):
+    running = bundle.versions(spark)
+    running[key] = version.format(*running[key].split("."))
+    monkeypatch.setattr(bundle, "versions", lambda _: running)
+    with nullcontext() if loads else pytest.raises(IntegrityError, match=f"another {key}"):
+        bundle.load_bundle(stored_bundle)
+
+
 def test_invalid_probabilities_fail_the_probe(rows, few_trees):
     broken = replace(few_trees[0], risks=few_trees[0].risks + 1.5 * forest.RISK_SCALE)
     with pytest.raises(PySparkException, match="out_of_range"):

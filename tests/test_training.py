@@ -1,5 +1,7 @@
 import json
 import random
+import shutil
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +19,31 @@ from tests.support import (
     usable_rows,
     write_table,
 )
+from wearwise.errors import IntegrityError
 from wearwise.plans.evaluation.queries import evaluate_holdout_once
 from wearwise.plans.training import queries
 
 
+def check_curve(points, winner):
+    """The stored curve covers all rows, and the rule picks the run's threshold from it."""
+    failures, flagged = winner["tp"] + winner["fn"], [point["tp"] + point["fp"] for point in points]
+    assert flagged == sorted(set(flagged))
+    assert (flagged[-1], points[-1]["tp"]) == (winner["row_count"], failures)
+    assert {(p["run_id"], p["selected_model"], p["prevalence"]) for p in points} == {
+        (winner["run_id"], winner["candidate"], failures / winner["row_count"])
+    }
+
+    def merit(point):
+        tp, positives = point["tp"], point["tp"] + point["fp"]
+        imbalance = abs(Fraction(tp, positives) - Fraction(tp, failures))
+        assert point["f1"] == pytest.approx(2 * tp / (positives + failures))
+        return Fraction(2 * tp, positives + failures), -imbalance, -point["threshold"]
+
+    best = max(points, key=merit)
+    assert [point for point in points if point["chosen"]] == [best]
+    assert all(best[name] == winner[name] for name in ("threshold", "tp", "fp"))
+
+
 def test_train_job_publishes_a_run_that_passes_all_audits(spark, small_tables, tmp_path, out):
     training = input_rows(small_tables, "training_rows")
     found = records(
@@ -57,7 +80,18 @@ def test_train_job_publishes_a_run_that_passes_all_audits(spark, small_tables, t
             tmp_path / "again", "training_rows", training[part::3][::-1], f"part-{part}"
         )
     assert_same(queries.train_and_select(spark, reordered, out), found)
+    points = sorted(
+        records(queries.publish_run_curve(spark, reordered, out)), key=lambda p: -p["threshold"]
+    )
     assert file_states(out) == before
+    check_curve(points, winner)
+
+    part = max(
+        Path(out).glob("runs/*/out_of_fold_curve/part-*"), key=lambda file: file.stat().st_size
+    )
+    shutil.copy(part, part.with_name("part-added.parquet"))
+    with pytest.raises(IntegrityError, match="curve"):
+        queries.publish_run_curve(spark, reordered, out)
 
 
 def test_a_closed_gate_is_recorded_and_spends_no_holdout(spark, tmp_path, out):
@@ -67,7 +101,8 @@ def test_a_closed_gate_is_recorded_and_spends_no_holdout(spark, tmp_path, out):
         "training_rows",
         [steady | {"row_id": n, "machine_failure": n % 2} for n in range(40)],
     )
-    assert evaluate_holdout_once(spark, folder, out).isEmpty()
+    assert evaluate_holdout_once(spark, folder, out, confirmed=True).isEmpty()
+    assert queries.publish_run_curve(spark, folder, out).isEmpty()
     (run,) = map(read_folder, Path(out, "runs").iterdir())
     assert sorted(run.texts) == ["cv_results.json", "run_manifest.json", "selection_report.md"]
     assert run.manifest["baseline_gate_passed"] is False and all(run.cv_checks().values())

@@ -20,7 +20,7 @@ from wearwise.functions.rates import probability_problem
 from wearwise.functions.sql import named
 from wearwise.models import forest, logistic, trees
 from wearwise.operators.runs import ARTIFACT_MANIFEST, MODEL, RUN_ID_LENGTH, RUN_IDENTITY
-from wearwise.readings import FEATURES, HEADERS, LABEL
+from wearwise.readings import FEATURES, HEADERS, LABEL, MEASURES, SQL_TYPES, TYPE, TYPES
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import small_table
 
@@ -28,6 +28,10 @@ Model = logistic.LogisticModel | forest.ForestModel
 
 CLASSES = [0, 1]
 PROBE_ROWS = 5
+# A valid observation from the middle of the envelope.
+PROBE_READING = {TYPE: TYPES[0]} | {m.name: int(sum(m.envelope) / 2) for m in MEASURES}
+# So many leading parts of the interpreter's version have to agree; its patch level may drift.
+INTERPRETER_PARTS = 2
 _MODEL_TYPES = {model.kind: model for model in (logistic.LogisticModel, forest.ForestModel)}
 
 # Everything that is decided before any data is seen. Its hash is part of each run's id.
@@ -94,6 +98,19 @@ def versions(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def version_mismatches(stored: Mapping[str, str], running: Mapping[str, str]) -> list[str]:
+    """What keeps a model from being loaded: other libraries, or another interpreter."""
+
+    def relevant(found: Mapping[str, str], key: str) -> list[str]:
+        return str(found.get(key)).split(".")[: INTERPRETER_PARTS if key == "python" else None]
+
+    return [
+        key
+        for key in sorted({*stored, *running})
+        if relevant(stored, key) != relevant(running, key)
+    ]
+
+
 def run_identity(
     spark: SparkSession, training_sha256: str, fold_plan_sha256: str | None
 ) -> dict[str, Any]:
@@ -133,10 +150,15 @@ def bundle_files(model: Model, identity: Mapping[str, Any], threshold: float) ->
 
 
 def load_bundle(folder: Location, run_id: str | None = None) -> ScoringModel:
-    """The stored model, if its hash, identity, kind, classes and feature order are as stated."""
+    """The stored model, if its hash, identity, kind, classes and feature order are as stated.
+
+    The running software has to fit the model's, and the model has to score a probe.
+    """
     manifest = (folder / ARTIFACT_MANIFEST.name).read_json()
     model_text = (folder / MODEL.name).read_text()
     try:
+        if other := version_mismatches(dict(manifest["versions"]), versions(folder.spark)):
+            raise IntegrityError(f"The model in {folder.path} needs another {', '.join(other)}.")
         stored = json.loads(model_text)
         checks = {
             "hash": text_sha256(model_text) == manifest["model_sha256"],
@@ -151,4 +173,7 @@ def load_bundle(folder: Location, run_id: str | None = None) -> ScoringModel:
         model = _MODEL_TYPES[stored["kind"]].from_parameters(stored["parameters"])
     except (LookupError, TypeError, ValueError) as error:
         raise IntegrityError(f"The model in {folder.path} is incomplete or malformed.") from error
-    return ScoringModel(manifest["run_id"], float(manifest["threshold"]), model)
+    loaded = ScoringModel(manifest["run_id"], float(manifest["threshold"]), model)
+    features = ", ".join(f"{name} {SQL_TYPES[name]}" for name in FEATURES)
+    loaded.probe(small_table(folder.spark, [PROBE_READING], features))
+    return loaded

@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from wearwise.errors import ContractError, IntegrityError
+from wearwise.functions import rates
+from wearwise.functions.digests import fingerprint
 from wearwise.functions.json_text import canonical_json
-from wearwise.functions.sql import literal
+from wearwise.functions.sql import literal, named
 from wearwise.models import bundle, cross_validation
 from wearwise.operators import binned_metrics, metrics, runs, splitting, validation, verification
 from wearwise.operators.manifests import SECTIONS
@@ -16,22 +18,17 @@ from wearwise.plans.training import receipts
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import BASELINE, FOREST, SCHEMA_VERSION
 from wearwise.readings import LABEL, PARTITION_CONTRACT, USABLE
-from wearwise.session import concurrently, materialize, on_all_cores
+from wearwise.session import concurrently, materialize, on_all_cores, shuffle_width
 from wearwise.sources.storage import Location
 
 # With balanced class weights this is the even-handed cut, for when F1 cannot choose one.
 NEUTRAL_THRESHOLD = 0.5
 
-
-def _choose_threshold(scores: DataFrame, model: str) -> dict:
-    own = scores.selectExpr(f"{literal(model)} AS candidate", LABEL, f"{model} AS score")
-    curve = metrics.score_curve(own, ["candidate"])
-    best, pooled = concurrently(
-        scores.sparkSession,
-        metrics.best_thresholds(curve, ["candidate"]).first,
-        metrics.ranking_metrics(curve, ["candidate"]).first,
-    )
-    return receipts.threshold_selection(model, best, pooled)
+CURVE = "out_of_fold_curve"
+_CURVE_COUNTS = ("threshold", "bad", "good", *metrics.CONFUSION)
+_CURVE_IDENTITY = {
+    "rows": "count(*)", "sha256": fingerprint([*_CURVE_COUNTS, *rates.DECISION_RATES])
+}
 
 
 class _Outcome(NamedTuple):
@@ -40,6 +37,22 @@ class _Outcome(NamedTuple):
     per_fold: list[Row]
     model: bundle.Model | None = None
     selection: dict | None = None
+    curve: DataFrame | None = None
+    curve_identity: dict | None = None
+
+
+def _choose_threshold(scores: DataFrame, model: str) -> tuple[dict, DataFrame, dict]:
+    """The threshold's receipt, and the curve that it was chosen from with the curve's identity."""
+    own = scores.selectExpr(f"{literal(model)} AS candidate", LABEL, f"{model} AS score")
+    curve = materialize(metrics.score_curve(own, ["candidate"]))
+    points = curve.select(*_CURVE_COUNTS, *named(**rates.DECISION_RATES))
+    best, pooled = concurrently(
+        scores.sparkSession,
+        metrics.best_thresholds(curve, ["candidate"]).first,
+        points.select(*named(**metrics.RANKING_METRICS, **_CURVE_IDENTITY)).first,
+    )
+    identity = {key: pooled[key] for key in _CURVE_IDENTITY}
+    return receipts.threshold_selection(model, best, pooled), points, identity
 
 
 def _select(planned: DataFrame) -> _Outcome:
@@ -52,7 +65,7 @@ def _select(planned: DataFrame) -> _Outcome:
     )
     if winner is None:
         return _Outcome(listed)
-    return _Outcome(listed, result.final_models[winner], _choose_threshold(result.scores, winner))
+    return _Outcome(listed, result.final_models[winner], *_choose_threshold(result.scores, winner))
 
 
 def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[str, str]:
@@ -82,6 +95,7 @@ def _run_texts(outcome: _Outcome, identity: Mapping, sections: Mapping) -> dict[
         manifest |= {
             "selected_mean_average_precision": mean_aps[winner],
             "threshold": selection["value"],
+            CURVE: outcome.curve_identity,
             "artifact": {
                 "directory": run_id,
                 "model_filename": runs.MODEL.name,
@@ -115,11 +129,40 @@ def train(training: DataFrame, workspace: Workspace, split_manifest: Mapping | N
         {name: split_manifest[name] for name in SECTIONS} if split_manifest else {"training": found}
     )
     run_id = bundle.run_id_of(identity)
-    workspace.run_folder(run_id).publish_texts(_run_texts(outcome, identity, sections))
+    folder, tables = workspace.run_folder(run_id), {CURVE: outcome.curve} if outcome.model else {}
+    is_rerun = folder.exists()
+    folder.publish_texts(_run_texts(outcome, identity, sections), **tables)
+    if is_rerun and tables:
+        verified_curve(folder)
     workspace.activate(run_id)
     return run_id
 
 
+def train_unless_active(training: DataFrame, workspace: Workspace) -> dict:
+    """The manifest of the run of these rows, which is trained if the active run is another."""
+    is_active = workspace.active_run_id() and (
+        workspace.active_manifest()["training"] == identity_of(training.where(USABLE))
+    )
+    if not is_active:
+        train(training, workspace)
+    return workspace.active_manifest()
+
+
+def verified_curve(folder: Location) -> DataFrame:
+    """A run's stored curve, if it has its stated fingerprint and gives the run's threshold."""
+    manifest, points = (folder / runs.RUN_MANIFEST.name).read_json(), (folder / CURVE).read_table()
+    spread = f"pmod(xxhash64(threshold), {shuffle_width(folder.spark)}) AS slice"
+    curve = points.selectExpr(*_CURVE_COUNTS, spread, "fn + tp AS failures")
+    found, best = concurrently(
+        folder.spark,
+        points.select(*named(**_CURVE_IDENTITY)).first,
+        metrics.best_thresholds(curve, ["failures"]).first,
+    )
+    if found.asDict() != manifest.get(CURVE) or best.threshold != manifest["threshold"]:
+        raise IntegrityError(f"The curve in {folder.path} is not the one that chose its threshold.")
+    return points
+
+
 def verify_selection(workspace: Workspace, run_id: str) -> None:
     """Fail unless the run's identity, receipts, bundle and hash chain all pass their audits."""
     audited = verification.selection_faults(workspace.run_files(run_id), workspace.ledger_entries())
@@ -131,7 +174,7 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
     """Fit and store the forest of usable training rows, and return it as loaded back and probed.
 
     Its threshold has about the highest F1 on out-of-bag scores, which needs no further forest. A
-    stored forest of the same identity is reused, and one of another identity is refused.
+    stored forest of the same rows and configuration is reused, and any other is refused.
     """
     identity = bundle.run_identity(folder.spark, identity_of(rows)["sha256"], fold_plan_sha256=None)
     if not folder.exists():
@@ -144,6 +187,8 @@ def store_forest(rows: DataFrame, folder: Location) -> bundle.ScoringModel:
         best = binned_metrics.best_thresholds(scores, ["candidate"]).first()
         threshold = best.threshold if best else NEUTRAL_THRESHOLD
         folder.publish_texts(bundle.bundle_files(model, identity, threshold))
-    loaded = bundle.load_bundle(folder, bundle.run_id_of(identity))
+    loaded, stored = bundle.load_bundle(folder), (folder / runs.ARTIFACT_MANIFEST.name).read_json()
+    if loaded.run_id != bundle.run_id_of(identity | {"versions": stored["versions"]}):
+        raise IntegrityError(f"The model in {folder.path} has the wrong identity.")
     loaded.probe(rows)
     return loaded

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwise.functions import rates
 from wearwise.functions.digests import fingerprint
-from wearwise.functions.sql import named
+from wearwise.functions.sql import literal, named
 from wearwise.models import bundle, cross_validation, encoding, logistic
 from wearwise.operators import runs
 from wearwise.operators.metrics import CONFUSION
@@ -25,6 +26,8 @@ from wearwise.sources.tables import (
 _SELECTION_SCHEMA = """candidate string, row_count bigint, mean_ap double, std_ap double,
     mean_roc_auc double, selected boolean, threshold double,
     tn bigint, fp bigint, fn bigint, tp bigint, run_id string"""
+_CURVE_SCHEMA = """run_id string, selected_model string, threshold double, tp bigint, fp bigint,
+    precision_rate double, recall_rate double, f1 double, chosen boolean, prevalence double"""
 
 
 def _in_stored_folds(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,6 +73,26 @@ def train_and_select(spark: SparkSession, tables: str, out: str | None = None) -
     return small_table(spark, list(reported.values()), _SELECTION_SCHEMA)
 
 
+def publish_run_curve(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The out-of-fold precision-recall table from which the run's threshold was ``chosen``.
+
+    The run is trained unless ``out`` has it. The table is stored in the run's folder, and returned
+    only if it has the fingerprint in the run's manifest and gives its threshold. A closed gate has
+    no rows.
+    """
+    workspace = Workspace(output_location(spark, out, "training"))
+    manifest = job.train_unless_active(read_as_stored(spark, tables, "training_rows"), workspace)
+    if not manifest["baseline_gate_passed"]:
+        return small_table(spark, [], _CURVE_SCHEMA)
+    run = named(**{key: literal(manifest[key]) for key in ("run_id", "selected_model")})
+    marks = named(
+        chosen=f"threshold = {literal(manifest['threshold'])}",
+        prevalence="(fn + tp) / (tn + fp + fn + tp)",
+    )
+    points = job.verified_curve(workspace.run_folder(manifest["run_id"]))
+    return points.select(*run, "threshold", "tp", "fp", *rates.DECISION_RATES, *marks)
+
+
 def encode_features(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The usable rows as model inputs: type indicators, standardized measures and a class weight.
 
