@@ -24,6 +24,12 @@ def _refuse_if_spent(entries: DataFrame, holdout_sha256: str) -> None:
         raise HoldoutAccessError(f"This holdout has already been used by run {owner.run_id}.")
 
 
+def holdout_reads(workspace: Workspace, holdout_sha256: str) -> int:
+    """How often the ledger has seen this holdout reserved."""
+    of_holdout = workspace.ledger.read().where(f"holdout_sha256 = {literal(holdout_sha256)}")
+    return of_holdout.where(ledger.IS_STARTED).count()
+
+
 def _finish_from_receipt(workspace: Workspace, run_id: str, entry: DataFrame) -> None:
     """Complete the run's ledger entry if only that is left; fail if its receipt is not sound."""
     recovered = materialize(ledger.recover(entry, workspace.run_files(run_id)))
@@ -69,6 +75,7 @@ def evaluate(
     open_holdout: Callable[[], DataFrame],
     *,
     confirmed: bool = False,
+    choose_rows: Callable[[DataFrame], DataFrame] = lambda holdout: holdout,
 ) -> dict:
     """Evaluate the active run and return its receipt. ``training`` only serves to probe the model.
 
@@ -76,6 +83,9 @@ def evaluate(
     a ledger entry. The holdout is reserved before it is scored, and a reservation is never
     released: after a stop the evaluation is finished from its receipt or, without one, stays
     blocked.
+
+    The ledger knows the holdout by all of its stored rows. ``choose_rows`` picks those to score
+    only after that, so no choice of rows makes a spent holdout look fresh.
     """
     manifest = workspace.active_manifest()
     run_id, pinned = manifest["run_id"], manifest.get("holdout")
@@ -123,13 +133,19 @@ def evaluate(
 
     # Writing at the position that was read fails if anyone has written to the ledger since.
     record_access(position, access_status=ACCESS_STARTED)
-    measured = _measure(model, holdout)
-    report = _report(run_id, identity["rows"], measured)
+    measured = _measure(model, choose_rows(holdout))
+    scored_rows = sum(measured[name] for name in metrics.CONFUSION)
+    report = _report(run_id, scored_rows, measured)
     receipt = {
         "schema_version": SCHEMA_VERSION,
         **{key: manifest[key] for key in ("run_id", "selected_model", "threshold")},
         "model_sha256": manifest["artifact"]["model_sha256"],
-        "holdout": {**identity, "application_reads_for_evaluation": 1},
+        "holdout": {
+            "sha256": identity["sha256"],
+            "stored_rows": identity["rows"],
+            "rows": scored_rows,
+            "application_reads_for_evaluation": holdout_reads(workspace, identity["sha256"]),
+        },
         "selection_receipts": frozen,
         "metrics": measured,
         "outputs": {

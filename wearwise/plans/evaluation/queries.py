@@ -6,8 +6,7 @@ from wearwise.functions import rates
 from wearwise.functions.sql import literal, named
 from wearwise.operators import binned_metrics, metrics, score_audits
 from wearwise.plans.evaluation import job
-from wearwise.plans.split.job import identity_of
-from wearwise.plans.training.job import train
+from wearwise.plans.training.job import train_unless_active
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import CANDIDATES, DECISION_RULE, FOREST
 from wearwise.readings import USABLE
@@ -44,29 +43,25 @@ def _holdout_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def evaluate_holdout_once(
-    spark: SparkSession, tables: str, out: str | None = None, confirmed: bool = True
+    spark: SparkSession, tables: str, out: str | None = None, confirmed: bool = False
 ) -> DataFrame:
     """Freeze a run on ``training_rows`` and score the unseen ``holdout_rows`` with it, once.
 
-    Asking for this job is the confirmation; ``confirmed=False`` only returns a result that is
-    already on record. A later call answers from the receipt. There is no row if the baseline gate
-    closed.
+    That spends the stored holdout for good, whatever later runs are trained on, so it has to be
+    ``confirmed``. A later call for the same run answers from the receipt. There is no row if the
+    baseline gate closed.
     """
     workspace = Workspace(output_location(spark, out, "evaluation"))
-    usable = usable_training(spark, tables)
-    if (
-        not workspace.active_run_id()
-        or workspace.active_manifest()["training"] != identity_of(usable)
-    ):
-        train(read_as_stored(spark, tables, "training_rows"), workspace)
-    if not workspace.active_manifest()["baseline_gate_passed"]:
+    training = read_as_stored(spark, tables, "training_rows")
+    if not train_unless_active(training, workspace)["baseline_gate_passed"]:
         return small_table(spark, [], _EVALUATION_SCHEMA)
-
-    def open_holdout() -> DataFrame:
-        holdout = read_table(spark, tables, "holdout_rows", spread=True).where(USABLE)
-        return holdout.join(read_table(spark, tables, "training_rows"), "row_id", "left_anti")
-
-    receipt = job.evaluate(workspace, usable, open_holdout, confirmed=confirmed)
+    receipt = job.evaluate(
+        workspace,
+        usable_training(spark, tables),
+        lambda: read_table(spark, tables, "holdout_rows", spread=True),
+        confirmed=confirmed,
+        choose_rows=lambda holdout: holdout.where(USABLE).join(training, "row_id", "left_anti"),
+    )
     measured = receipt["metrics"]
     renamed = {
         "row_count": receipt["holdout"]["rows"],
@@ -75,7 +70,7 @@ def evaluate_holdout_once(
         "majority_accuracy": measured["majority_class_accuracy"],
         "precision_rate": measured["precision"],
         "recall_rate": measured["recall"],
-        "holdout_reads": receipt["holdout"]["application_reads_for_evaluation"],
+        "holdout_reads": job.holdout_reads(workspace, receipt["holdout"]["sha256"]),
     }
     return small_table(spark, [receipt | measured | renamed], _EVALUATION_SCHEMA)
 
