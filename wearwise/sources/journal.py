@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wearwise.functions.digests import fingerprint
+from wearwise.session import materialize
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import small_table
 
@@ -28,7 +30,7 @@ class Journal:
     def _numbers(self) -> list[int]:
         return [int(name.removeprefix(f"{INSTALMENT}=")) for name in self.location.names()]
 
-    def _instalment(self, number: int) -> Location:
+    def instalment(self, number: int) -> Location:
         return self.location / f"{INSTALMENT}={number}"
 
     def next_number(self) -> int:
@@ -53,12 +55,12 @@ class Journal:
         return self._numbered(before).groupBy(*keys).agg(newest).select("newest.*")
 
     def append(self, rows: DataFrame, number: int) -> None:
-        with self._instalment(number).publishing() as draft:
+        with self.instalment(number).publishing() as draft:
             rows.select(*self.schema.names).write.parquet(draft.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write a micro-batch, unless it is being replayed after it was written."""
-        if not self._instalment(batch_id).exists():
+        if not self.instalment(batch_id).exists():
             self.append(rows, batch_id)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -71,12 +73,24 @@ class Journal:
         number = self.next_number()
         self._append_unmatched(rows, self.latest(keys, number), self.schema.names, number)
 
+    def edition(self) -> DataFrame:
+        """The last instalment, for a list that ``reissue`` publishes whole each time."""
+        return self.instalment(self.next_number() - 1).read_table(self.schema)
+
+    def reissue(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current ``edition``, unless they already are."""
+        number, digest = self.next_number(), fingerprint(self.schema.names)
+        current = self.edition().selectExpr(digest).first() if number else None
+        if current is None or current != rows.selectExpr(digest).first():
+            self.append(rows, number)
+
     def _append_unmatched(
         self, rows: DataFrame, stored: DataFrame, columns: Sequence[str], number: int
     ) -> None:
         if number > 0:
             equal = " AND ".join(f"fresh.{column} <=> stored.{column}" for column in columns)
-            rows = rows.alias("fresh").join(stored.alias("stored"), F.expr(equal), "left_anti")
+            known = stored.select(*columns).distinct().alias("stored")
+            rows = materialize(rows.alias("fresh").join(known, F.expr(equal), "left_anti"))
             if rows.isEmpty():
                 return
         self.append(rows, number)

@@ -9,6 +9,7 @@ from wearwise.sources.journal import Journal
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_stream, read_table
 from wearwise.streaming import runner
+from wearwise.streaming.history import History
 from wearwise.streaming.runner import Pace
 
 
@@ -33,7 +34,7 @@ def stream_ledger_claims(
 
     def claim(batch: DataFrame, batch_id: int) -> None:
         fresh = runner.first_arrivals(batch, batch_id, [attempts], "attempt_id", "requested_at")
-        taken = spent.union(claims.read(batch_id).select("holdout_sha256"))
+        taken = spent.union(History(claims, ["holdout_sha256"]).matching(fresh, batch_id))
         # Attempts are reduced to one per holdout first, so a much-wanted one is no hot key.
         granted = ledger.first_claims(fresh).join(taken, "holdout_sha256", "left_anti")
         concurrently(

@@ -1,6 +1,6 @@
 """What all streaming jobs share: starting them, and dropping rows that have arrived before."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +11,7 @@ from wearwise.functions.sql import literal
 from wearwise.session import broadcast_bytes, materialize
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location
+from wearwise.streaming.history import History
 
 # A row that holds nothing but a 64-bit key.
 _KEY_BYTES = 24
@@ -45,7 +46,7 @@ def run(
 
 
 def first_arrivals(
-    batch: DataFrame, batch_id: int, outputs: Sequence[Journal], key: str, time: str
+    batch: DataFrame, batch_id: int, outputs: Iterable[Journal], key: str, time: str
 ) -> DataFrame:
     """The rows of a batch that no earlier batch has put into one of ``outputs``, each once.
 
@@ -61,9 +62,8 @@ def first_arrivals(
     in_span = (
         f"{time} BETWEEN timestamp_micros({literal(start)}) AND timestamp_micros({literal(end)})"
     )
-    seen = reduce(
-        DataFrame.union, (output.read(batch_id).where(in_span).select(key) for output in outputs)
-    )
+    earlier = (History(output, [time, key]).before(batch_id) for output in outputs)
+    seen = reduce(DataFrame.union, earlier).where(in_span).select(key)
     if size * _KEY_BYTES <= broadcast_bytes(batch.sparkSession):
         # The earlier keys are then only scanned, and none but the batch's own are shuffled.
         seen = seen.join(F.broadcast(arrived.select(key)), key, "left_semi")

@@ -10,6 +10,7 @@ from wearwise.sources.journal import Journal
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_stream, read_table
 from wearwise.streaming import runner
+from wearwise.streaming.history import History
 from wearwise.streaming.runner import Pace
 
 
@@ -39,14 +40,12 @@ def stream_csv_intake(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loaded = log.read(batch_id).where("outcome = 'loaded'")
         best_copy = "max_by(struct(outcome, records), struct(outcome = 'loaded', outcome))"
         fresh = materialize(
-            batch.groupBy("snapshot_id")
-            .agg(*named(copy=best_copy))
-            .join(loaded, "snapshot_id", "left_anti")
-            .select("snapshot_id", "copy.*")
+            batch.groupBy("snapshot_id").agg(*named(copy=best_copy)).select("snapshot_id", "copy.*")
         )
+        earlier = History(log, ["snapshot_id", "outcome"]).matching(fresh, batch_id)
+        fresh = fresh.join(earlier.where("outcome = 'loaded'"), "snapshot_id", "left_anti")
         readings.append_batch(typed(fresh), batch_id)
         log.append_batch(logged(fresh), batch_id)
 
