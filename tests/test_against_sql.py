@@ -1,6 +1,8 @@
 """Every job whose result plain SQL can state gives what DuckDB gives, by a plan that scales."""
 
+import ast
 import re
+from pathlib import Path
 
 import pytest
 
@@ -24,3 +26,11 @@ def test_job_equals_its_sql(spark, tables, plan_of, name):
 def test_an_unpartitioned_window_would_be_noticed(spark, plan_of, window):
     plan = plan_of(spark.range(9).selectExpr(f"sum(id) OVER ({window})"))
     assert re.search(UNPARTITIONED_WINDOW, plan)
+
+
+def test_every_job_has_its_sql_or_is_called_by_a_test():
+    sources = (ast.parse(file.read_text()) for file in Path(__file__).parent.glob("test_*.py"))
+    nodes = [node for source in sources for node in ast.walk(source)]
+    used = {node.id for node in nodes if isinstance(node, ast.Name)}
+    used |= {node.attr for node in nodes if isinstance(node, ast.Attribute)}
+    assert [name for name, job in JOBS.items() if not plain_sql(job) and name not in used] == []
