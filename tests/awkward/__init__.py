@@ -3,7 +3,7 @@
 import random
 from pathlib import Path
 
-from tests.awkward import deliveries, readings, requests, runs
+from tests.awkward import deliveries, readings, releases, requests, runs
 from tests.support import write_table
 from wearwise.sources.tables import SCHEMAS
 
@@ -11,7 +11,7 @@ from wearwise.sources.tables import SCHEMAS
 def write_awkward(folder: Path) -> None:
     chance = random.Random(7)
     built = {name: [] for name in SCHEMAS}
-    for part in (readings, deliveries, requests, runs):
+    for part in (readings, deliveries, requests, runs, releases):
         for name, rows in part.tables(chance).items():
             built[name] += rows
     for name, rows in built.items():

@@ -60,7 +60,14 @@ def _figures(rows: int, chance: random.Random) -> dict:
     )
 
 
-def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
+def run_folder(
+    number: int,
+    chance: random.Random,
+    model_text: str | None = None,
+    kind: str = "random_forest",
+    versions: dict | None = None,
+    intact: bool = False,
+) -> tuple[list[dict], dict]:
     """A run's files and ledger entry. The hashes of later files may or may not cover the damage."""
     snapshot_id, texts, hashes = chance.choice([1, number % 260]), {}, {}
     victim, is_rehashed = (
@@ -70,7 +77,7 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
 
     def put(name: str, content: dict | str) -> None:
         sound = texts[name] = content if isinstance(content, str) else pretty(heading | content)
-        if name == victim:
+        if name == victim and not intact:
             texts[name] = (
                 content + "!" if isinstance(content, str) else damaged(heading | content, chance)
             )
@@ -82,6 +89,7 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
         if key != "schema_version"
     }
     split["holdout"]["sha256"] = sha256(f"holdout {number}")
+    split["versions"] = versions or split["versions"]
     configuration = {
         "features": [HEADERS[name] for name in FEATURES],
         "C": 1.0,
@@ -97,7 +105,7 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
     run_id = sha256(pretty(identity | trained_on))[:16]
     heading, choice = (
         {"schema_version": 1, "run_id": run_id},
-        {"selected_model": "random_forest", "threshold": 0.25},
+        {"selected_model": kind, "threshold": 0.25},
     )
 
     put(
@@ -109,10 +117,10 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
         },
     )
     pooled = {"average_precision_pooled_diagnostic": 0.5, "roc_auc_pooled_diagnostic": 1}
-    chosen = {"selected_model": "random_forest", "decision_rule": RULE, "value": 0.25}
+    chosen = {"selected_model": kind, "decision_rule": RULE, "value": 0.25}
     put("threshold_selection.json", chosen | {"oof_metrics": _figures(14, chance) | pooled})
     for name in ("selection_report.md", "model.txt", "final_report.md"):
-        put(name, f"{name} → {run_id}")
+        put(name, model_text if model_text and name == "model.txt" else f"{name} → {run_id}")
     model = {"model_filename": "model.txt", "model_sha256": hashes["model_sha256"]}
     put("artifact_manifest.json", identity | trained_on | choice | model)
     gate = {
@@ -146,7 +154,7 @@ def _run(number: int, chance: random.Random) -> tuple[list[dict], dict]:
         | {"average_precision": 0, "roc_auc": 0.9, "threshold": 0.25, "decision_rule": RULE},
     }
     put("final_evaluation.json", choice | final)
-    if chance.random() < 0.12:
+    if chance.random() < 0.12 and not intact:
         del texts[chance.choice(_FILES)]
 
     place = {
@@ -182,7 +190,7 @@ def attempt(
 
 
 def tables(chance: random.Random) -> dict[str, list[dict]]:
-    made = [_run(number, chance) for number in range(900)]
+    made = [run_folder(number, chance) for number in range(900)]
     ledger = [entry for _, entry in made[30:]]
     for entry in chance.sample(ledger, 300):
         faults = [

@@ -1,15 +1,21 @@
+import re
+from pathlib import Path
+from random import Random
 from statistics import NormalDist
 
 import numpy as np
 import pytest
 
 from tests.awkward.runs import attempt as made_up_attempt
+from tests.awkward.runs import run_folder
 from tests.plain import runs as plain
 from tests.plain.deliveries import HEADER
 from tests.plain.documents import array, attempt, text
 from tests.support import assert_same, file_states, input_rows, only, records, stored, write_table
 from wearwise.errors import IntegrityError
 from wearwise.plans.registry import queries
+from wearwise.plans.workspace import Workspace
+from wearwise.sources.storage import Location
 
 AUDITS = {
     "identity": (queries.run_identity_audit, plain.Run.identity_checks, None),
@@ -120,6 +126,47 @@ def test_recovery_completes_only_entries_with_a_sound_receipt(spark, tables, out
     assert_same(stored(out, "doubtful_entries"), doubtful)
 
 
+def test_a_second_recovery_never_undoes_the_first(spark, tmp_path, out):
+    (early_files, early), (late_files, late) = (
+        run_folder(n, Random(n), intact=True) for n in (1, 2)
+    )
+    stopped = [
+        e | {"access_status": plain.STARTED, "final_receipt_sha256": None} for e in (early, late)
+    ]
+    workspace = Workspace(Location(spark, out))
+
+    def recover(ledger, files):
+        write_table(tmp_path, "holdout_ledger", ledger)
+        queries.recover_stopped_evaluations(spark, write_table(tmp_path, "run_files", files), out)
+        current = stored(max(Path(out, "doubtful_entries").glob("instalment=*")))
+        return {row["run_id"]: row["outcome"] for row in current}
+
+    assert recover(stopped, early_files) == {late["run_id"]: "manual_review"}
+    assert recover(stopped, late_files) == {early["run_id"]: "inconsistent"}
+    assert_same(workspace.ledger_entries(), [early, late])
+    assert recover(stopped, early_files + late_files) == {}
+    before = file_states(out)
+    recover(stopped, early_files + late_files)
+    with pytest.raises(IntegrityError, match="out of date"):
+        recover([stopped[0] | {"run_id": "usurper"}], early_files)
+    assert file_states(out) == before
+
+
+def test_counts_of_any_length_are_integers(spark, tmp_path):
+    spellings = {"1" + "0" * 20: True, "9" * 60: True, "1" + "0" * 20 + ".0": False, "1e20": False}
+    folder, _ = run_folder(1, Random(1), intact=True)
+    files = [
+        file | {
+            "run_id": count, "file_text": re.sub(r'"tn": \d+', f'"tn": {count}', file["file_text"])
+        }
+        for count in spellings
+        for file in folder
+    ]
+    for audit in (queries.threshold_receipt_audit, queries.final_metrics_audit):
+        found = audit(spark, write_table(tmp_path, "run_files", files))
+        assert dict(found.select("run_id", "values_ok").collect()) == spellings
+
+
 def expected_pointers(tables):
     histories = {}
     for run in plain.read_all(tables).values():

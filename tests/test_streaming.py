@@ -5,18 +5,24 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward.runs import attempt
-from tests.plain import deliveries
+from tests.plain import deliveries, runtimes
 from tests.plain.requests import judge_all
 from tests.support import assert_same, input_rows, only, records, run_sql, stored, write_table
 from wearwise.catalog import plain_sql
 from wearwise.plans.serving.queries import score_requests_batch
 from wearwise.sources.journal import Journal
+from wearwise.sources.storage import Location
 from wearwise.streaming.claims import stream_ledger_claims
+from wearwise.streaming.history import History, updated_totals
 from wearwise.streaming.requests import score_requests_stream, stream_request_outcomes
+from wearwise.streaming.runner import first_arrivals
+from wearwise.streaming.runtimes import stream_runtime_serving
 from wearwise.streaming.snapshots import stream_csv_intake, stream_snapshot_quality
 
 FATES = ("rejected", "abstained", "within_envelope")
@@ -145,7 +151,8 @@ def test_batch_and_stream_decide_alike_and_abstain_outside_the_envelope(
     )
     assert risks[:, 0].mean() < 0.3 and risks[risks[:, 1] > 65, 0].mean() > 0.5
 
-    write_table(tmp_path, "training_rows", input_rows(tables, "training_rows"))
+    only_requests = write_table(tmp_path / "batch", "predict_requests", rows)
+    assert_same(score_requests_batch(spark, only_requests, out), decided)
     streamed = in_two_parts(
         score_requests_stream, "predict_requests", *overlapping_parts(rows), "decisions"
     )
@@ -196,3 +203,57 @@ def test_an_earlier_attempt_that_arrives_late_does_not_take_the_claim(tmp_path,
     assert [row["access_status"] for row in stored(out, "ledger_claims", "claims")] == [
         "holdout_access_started"
     ]
+
+
+def test_runtime_totals_equal_what_was_decided_once(tables, tmp_path, out, in_two_parts):
+    for name in ("serving_runtimes", "release_files", "release_ledger"):
+        write_table(tmp_path, name, input_rows(tables, name))
+    parts = overlapping_parts(input_rows(tables, "runtime_requests"))
+    found = in_two_parts(stream_runtime_serving, "runtime_requests", *parts, "decisions")
+    outcomes, expected = runtimes.outcomes(tables), []
+    for runtime_id, (run, refusal, _) in runtimes.states(tables).items():
+        own = [row for row in outcomes if row["runtime_id"] == runtime_id]
+        counts = Counter(row["outcome"] for row in own)
+        scores = [row["risk_score"] for row in own if row["risk_score"] is not None]
+        expected.append(
+            {
+                "runtime_id": runtime_id,
+                "run_id": run and run.id,
+                "model_loaded": refusal is None,
+                "requests": len(own),
+                "unserved": counts[refusal],
+                "rejected": counts["rejected"],
+                "abstained": counts["outside_reference_envelope"],
+                "scored": len(scores),
+                "flagged": sum(row["predicted_failure"] is True for row in own),
+                "mean_score": sum(scores) / len(scores) if scores else None,
+            }
+        )
+    assert_same(found, expected)
+    root = Path(out, "runtime_serving")
+    written = stored(root, "decisions") + stored(root, "undecided")
+    assert_same(only(written, "request_id", "outcome"), only(outcomes, "request_id", "outcome"))
+
+
+def test_a_batch_reads_few_files_and_lists_nothing_however_long_the_history(
+    spark, tmp_path, monkeypatch
+):
+    def rows(*batches):
+        times = pa.array(batches, pa.timestamp("us", "UTC"))
+        return pa.table({"key": [n % 100 for n in batches], "total": list(batches), "at": times})
+
+    for number in range(139):
+        (tmp_path / f"instalment={number}").mkdir()
+        pq.write_table(rows(number), tmp_path / f"instalment={number}" / "part.parquet")
+    late = spark.createDataFrame(rows(3, 70, 138, 139, 139))
+    journal = Journal(Location(spark, str(tmp_path)), late.schema)
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "names", lambda _: pytest.fail("The journal was listed."))
+        earlier = History(journal, ["at", "total", "key"]).before(139)
+        assert len(earlier.inputFiles()) == 2 + 1 + 3
+        assert sorted(row.total for row in earlier.collect()) == list(range(139))
+        fresh = first_arrivals(late, 139, [journal], "total", "at")
+        assert [row.total for row in fresh.collect()] == [139]
+        added = spark.createDataFrame(pa.table({"key": [5, 99, 100], "total": [1, 1, 1]}))
+        assert dict(updated_totals(added, journal, 139).collect()) == {5: 106, 99: 100, 100: 1}
+    assert journal.read().count() == 139

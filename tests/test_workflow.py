@@ -20,6 +20,7 @@ from tests.support import (
 )
 from wearwise import cli
 from wearwise.errors import HoldoutAccessError, IntegrityError
+from wearwise.plans.confirmed import spend_holdout_on_evaluation, spend_holdout_on_workflow
 from wearwise.plans.evaluation import job as evaluation
 from wearwise.plans.evaluation.queries import evaluate_holdout_once
 from wearwise.plans.workflow import Workflow, source_to_decisions
@@ -27,13 +28,14 @@ from wearwise.plans.workspace import Workspace
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import small_table, usable_training
+from wearwise.streaming.requests import score_requests_stream
 
 
 @pytest.fixture(scope="module")
 def trained(spark, small_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")
     with pytest.raises(HoldoutAccessError, match="confirmed"):
-        source_to_decisions(spark, small_tables, str(folder), confirmed=False)
+        source_to_decisions(spark, small_tables, str(folder))
     assert not (folder / "ledger").exists()
     return folder
 
@@ -64,10 +66,10 @@ def stop(*_):
 
 
 def test_workflow_resumes_and_a_finished_one_changes_nothing(
-    spark, small_tables, workflow, out, capsys
+    spark, small_tables, workflow, tmp_path, out, capsys
 ):
     before = file_states(out)
-    (result,) = records(source_to_decisions(spark, small_tables, out))
+    (result,) = records(spend_holdout_on_workflow(spark, small_tables, out))
     assert before.items() <= file_states(out).items()
 
     fates = Counter(
@@ -94,6 +96,12 @@ def test_workflow_resumes_and_a_finished_one_changes_nothing(
     }.items()
     assert file_states(out) == before
 
+    only_requests = write_table(
+        tmp_path, "predict_requests", input_rows(small_tables, "predict_requests")
+    )
+    streamed = score_requests_stream(spark, only_requests, out, use_active_run=True)
+    assert streamed.where("predicted_failure").count() == result["flagged_requests"]
+
 
 def test_a_run_may_not_score_before_it_is_evaluated(small_tables, workflow, out, capsys):
     assert cli.main(["workflow", "--stage", "score", "--tables", small_tables, "--out", out]) == 1
@@ -163,7 +171,9 @@ def test_a_changed_source_does_not_resume_the_old_split(
 def test_stored_holdout_is_evaluated_once_and_then_answered_from_the_receipt(
     spark, small_tables, tmp_path, out
 ):
-    (result,) = records(evaluate_holdout_once(spark, small_tables, out))
+    with pytest.raises(HoldoutAccessError, match="confirmed"):
+        evaluate_holdout_once(spark, small_tables, out)
+    (result,) = records(spend_holdout_on_evaluation(spark, small_tables, out))
     training = input_rows(small_tables, "training_rows")
     seen = {row["row_id"] for row in training}
     labels = [
@@ -182,3 +192,21 @@ def test_stored_holdout_is_evaluated_once_and_then_answered_from_the_receipt(
     without_holdout = write_table(tmp_path, "training_rows", training)
     assert_same(evaluate_holdout_once(spark, without_holdout, out, confirmed=False), [result])
     assert file_states(out) == before
+
+    holdout = input_rows(small_tables, "holdout_rows")
+    leaked = next(
+        row for row in usable_rows(small_tables, "holdout_rows") if row["row_id"] not in seen
+    )
+    write_table(tmp_path, "holdout_rows", holdout)
+    with pytest.raises(HoldoutAccessError, match=f"already been used by run {result['run_id']}"):
+        spend_holdout_on_evaluation(
+            spark, write_table(tmp_path, "training_rows", [*training, leaked]), out
+        )
+
+
+def test_reads_of_a_holdout_are_counted_on_the_ledger(spark, out):
+    workspace = Workspace(Location(spark, out))
+    for number, (holdout, status) in enumerate(zip("aaab", [STARTED, COMPLETE, STARTED, STARTED])):
+        entry = {"holdout_sha256": holdout, "access_status": status}
+        workspace.ledger.append(small_table(spark, [entry], workspace.ledger.schema), number)
+    assert [evaluation.holdout_reads(workspace, holdout) for holdout in "abc"] == [2, 1, 0]

@@ -15,7 +15,7 @@ from wearwise.plans.registry import queries as registry
 from wearwise.plans.serving import queries as serving
 from wearwise.plans.split import queries as split
 from wearwise.plans.training import queries as training
-from wearwise.streaming import claims, requests, snapshots
+from wearwise.streaming import claims, requests, runtimes, snapshots
 
 _MODULES = (
     intake,
@@ -30,6 +30,7 @@ _MODULES = (
     snapshots,
     requests,
     claims,
+    runtimes,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

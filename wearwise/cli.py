@@ -48,6 +48,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     offered = {
         "out": options.out,
         "confirmed": options.spend_holdout,
+        "use_active_run": options.active_run,
         "pace": Pace(interval=options.every),
     }
     accepted = inspect.signature(job).parameters
@@ -97,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--every", metavar="INTERVAL", help="keep a streaming job running, e.g. '1 minute'"
     )
+    run.add_argument(
+        "--active-run", action="store_true", help="score with the evaluated active run in --out"
+    )
     return parser
 
 

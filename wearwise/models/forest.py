@@ -37,7 +37,9 @@ _TREES_PER_GROVE = 15
 def _features() -> list[Column]:
     """The six features as doubles. The types are ordered grades; an unknown one fails the job."""
     grade = f"if({KNOWN_TYPE}, array_position({literal(TYPES)}, {TYPE}), {UNKNOWN_TYPE_ERROR})"
-    return named(**{TYPE: f"double({grade})"}, **{name: f"double({name})" for name in MEASURE_NAMES})
+    return named(
+        **{TYPE: f"double({grade})"}, **{name: f"double({name})" for name in MEASURE_NAMES}
+    )
 
 
 def _matrix(features: Sequence[pa.Array]) -> np.ndarray:
@@ -53,7 +55,9 @@ def bin_edges(rows: DataFrame, left_out: Sequence[int], bins: int) -> dict[int,
         raise ValueError(f"A measure takes from 2 to {trees.MAX_BINS} bins.")
     values = ", ".join(f"double({name})" for name in MEASURE_NAMES)
     stacked = rows.selectExpr("fold", f"posexplode(array({values})) AS (measure, value)")
-    weights = {f"fitted_{place}": f"count_if(fold != {fold})" for place, fold in enumerate(left_out)}
+    weights = {
+        f"fitted_{place}": f"count_if(fold != {fold})" for place, fold in enumerate(left_out)
+    }
     ends_a_bin = {
         w: f"""if({w}_so_far < {w}_total,
             {w}_so_far * {bins} div {w}_total > ({w}_so_far - {w}) * {bins} div {w}_total, false)"""
@@ -71,7 +75,7 @@ def bin_edges(rows: DataFrame, left_out: Sequence[int], bins: int) -> dict[int,
 
 @dataclass(frozen=True, eq=False)
 class ForestModel:
-    """The bin edges, and arrays with one row per tree. The settings bound its size: about 0.5 MB."""
+    """The bin edges, and arrays with one row per tree. The settings bound its size: 0.5 MB."""
 
     kind: ClassVar[str] = FOREST
 

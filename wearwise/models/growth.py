@@ -25,7 +25,8 @@ from wearwise.session import materialize, task_rows, task_slots
 # The most shards whose histograms one task adds up; beyond that they are added in stages.
 FAN_IN = 32
 
-# A coded row takes 16 bytes per forest, so a shard may hold this many times the usual rows of a task.
+# A coded row takes 16 bytes per forest, so a shard may hold this many times the usual rows of a
+# task.
 _SHARD_FACTOR = 4
 _COUNTED = "grove int, shard int, counts binary"
 
@@ -63,7 +64,9 @@ def _pack_rows(
     for batch in batches:
         for forest, (left_out, own_edges) in enumerate(edges.items()):
             own = batch.filter(batch["fold"].to_numpy() != left_out)
-            *features, labels, tickets = (own[name].to_numpy() for name in (*FEATURES, LABEL, "ticket"))
+            *features, labels, tickets = (
+                own[name].to_numpy() for name in (*FEATURES, LABEL, "ticket")
+            )
             pairs = np.column_stack([encode(features, own_edges, labels), tickets])
             yield pa.record_batch({"forest": [forest], "pairs": [pairs.tobytes()]})
 

@@ -65,7 +65,9 @@ def encode(
 ) -> np.ndarray:
     """The codes of some readings. Each edge of a feature is the largest value of a bin."""
     bins = (np.searchsorted(own, values) for values, own in zip(features, edges, strict=True))
-    return sum((own << 8 * place for place, own in enumerate(bins)), np.int64(labels) << _LABEL_SHIFT)
+    return sum(
+        (own << 8 * place for place, own in enumerate(bins)), np.int64(labels) << _LABEL_SHIFT
+    )
 
 
 class Block:
@@ -117,7 +119,9 @@ class Histogram(NamedTuple):
     def total(cls, parts: Sequence["Histogram"]) -> "Histogram":
         if len(parts) == 1:
             return parts[0]
-        is_filled = np.zeros(max((part.cells.max(initial=0) for part in parts), default=0) + 1, bool)
+        is_filled = np.zeros(
+            max((part.cells.max(initial=0) for part in parts), default=0) + 1, bool
+        )
         for part in parts:
             is_filled[part.cells] = True
         cells, places = np.flatnonzero(is_filled), np.empty(len(is_filled), np.intp)
@@ -147,14 +151,21 @@ class Grove(NamedTuple):
 
     @classmethod
     def of_roots(
-        cls, forest: int, keys: np.ndarray, settings: TreeSettings, weights: Sequence[float], prior: float
+        cls,
+        forest: int,
+        keys: np.ndarray,
+        settings: TreeSettings,
+        weights: Sequence[float],
+        prior: float,
     ) -> "Grove":
         """``prior`` is the risk of a tree that draws no row at all."""
         shape = len(FEATURES), 2**settings.depth - 1
         lots = np.stack([np.random.default_rng(key).random(shape) for key in keys])
         offered = lots.argsort(axis=1)[:, : settings.features_per_split].astype(np.int16)
         tests, roots = np.empty((len(keys), 0), np.int16), np.ones((len(keys), 1), bool)
-        return cls(forest, settings.min_leaf_rows, weights, keys, offered, tests, roots * prior, roots)
+        return cls(
+            forest, settings.min_leaf_rows, weights, keys, offered, tests, roots * prior, roots
+        )
 
     def offers(self) -> np.ndarray:
         """By tree, offer and node, the features among which the deepest level may choose."""
@@ -169,7 +180,8 @@ class Grove(NamedTuple):
         packed = np.zeros((numbers.max() + 1) * node_cells, np.int64)
         for block in blocks:
             for tree, nodes in enumerate(block.nodes(self.tests)):
-                nodes, draws = nodes.astype(np.intp), bootstrap_draws(block.tickets, self.keys[tree])
+                nodes = nodes.astype(np.intp)
+                draws = bootstrap_draws(block.tickets, self.keys[tree])
                 tallies = _TALLIES.take(draws + block.label_offsets, mode="wrap")
                 firsts = first_cells[tree].take(nodes, mode="wrap")
                 for offer, lift in enumerate(lifts[tree]):
@@ -212,7 +224,9 @@ class Grove(NamedTuple):
         right = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running
         merit, node_starts = self._merit(left, right), starts[::offer_count]
         best_merit = np.maximum.reduceat(merit, node_starts)
-        tops = np.flatnonzero(merit == np.repeat(best_merit, np.diff(node_starts, append=len(cells))))
+        tops = np.flatnonzero(
+            merit == np.repeat(best_merit, np.diff(node_starts, append=len(cells)))
+        )
         best = tops[np.searchsorted(tops, node_starts)][best_merit > 0]
 
         tree, node = (own[lines[node_starts] // offer_count] for own in np.nonzero(self.is_open))

@@ -101,6 +101,11 @@ def _warning(measure: Measure) -> str:
     )
 
 
+_WARNING_TEXTS = ", ".join(f"{literal(measure.name)}, {_warning(measure)}" for measure in MEASURES)
+# One warning for each of the ``outside_fields`` of a request.
+WARNINGS = f"transform(outside_fields, name -> map({_WARNING_TEXTS})[name])"
+
+
 def envelope_warnings(parsed: DataFrame) -> DataFrame:
     """One warning for each field of an accepted request that lies outside the envelope."""
     warnings = (
@@ -141,10 +146,9 @@ def decide(parsed: DataFrame, model: ScoringModel) -> DataFrame:
     )
     scored = model.score(accepted.where("decision_applicable"))
     both = scored.unionByName(accepted.where("NOT decision_applicable"), allowMissingColumns=True)
-    texts = ", ".join(f"{literal(measure.name)}, {_warning(measure)}" for measure in MEASURES)
     decision = named(
         domain_status=first_label({WITHIN_ENVELOPE: "decision_applicable"}, OUTSIDE_ENVELOPE),
-        warnings=f"transform(outside_fields, name -> map({texts})[name])",
+        warnings=WARNINGS,
         run_id=literal(model.run_id),
         threshold=literal(model.threshold),
         risk_score="p_failure",

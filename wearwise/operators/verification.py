@@ -14,7 +14,7 @@ _MANIFEST = runs.RUN_MANIFEST.document
 _FINAL = runs.FINAL_EVALUATION.document
 _LEDGER_FILES = (*runs.FROZEN_FILES, runs.FINAL_EVALUATION)
 _CHAINED_FILES = (*_LEDGER_FILES, runs.FINAL_REPORT)
-_MODEL_COLUMNS = ("selected_model", "threshold", runs.MODEL.sha256)
+MODEL_COLUMNS = ("selected_model", "threshold", runs.MODEL.sha256)
 _PROBLEMS = {
     "file_missing": "link.declared.least IS NOT NULL AND link.actual IS NULL",
     "hash_missing": "link.declared.is_omitted AND link.actual IS NOT NULL",
@@ -122,7 +122,8 @@ def selection_faults(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
 def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """'servable' for each run that is intact, evaluated and on the ledger; else its first fault.
 
-    The run's model name, threshold, model hash and stated ``evaluation`` come with the verdict.
+    The run's model name, threshold, model hash, stated ``evaluation`` and ``run_versions`` come
+    with the verdict.
     """
     audits = {
         "identity": receipts.IDENTITY,
@@ -130,13 +131,18 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
         "receipt": receipts.FINAL_METRICS,
     }
     entry = ["run_id", "holdout_sha256", "final_receipt_sha256"]
+    stated = ["evaluation", "run_versions"]
+    versions = _MANIFEST["versions"]
+    has_software = f"sort_array(map_keys({versions.members})) = {literal(sorted(runs.SOFTWARE))}"
+    software = record(**{key: versions[key].string for key in runs.SOFTWARE})
     claims = named(
+        run_versions=f"if({has_software}, {software}, NULL)",
         holdout_sha256=_MANIFEST["holdout"]["sha256"].string,
         final_receipt_sha256=runs.FINAL_EVALUATION.sha256,
         selected_model=_MANIFEST["selected_model"].string,
         threshold=_MANIFEST["threshold"].number,
         evaluation=record(
-            **{name: _FINAL["metrics"][name].integer for name in CONFUSION},
+            **{n: f"try_cast({_FINAL['metrics'][n].integer} AS bigint)" for n in CONFUSION},
             **{name: _FINAL["metrics"][name].number for name in RANKING_METRICS},
         ),
     )
@@ -155,7 +161,7 @@ def serving_verdicts(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
         _audited(run_files, ledger, audits)
         .select("*", *claims)
         .join(ledger.where(IS_COMPLETE).selectExpr(*entry, "true AS on_ledger"), entry, "left")
-        .select("run_id", "snapshot_id", *named(verdict=verdict), *_MODEL_COLUMNS, "evaluation")
+        .select("run_id", "snapshot_id", *named(verdict=verdict), *MODEL_COLUMNS, *stated)
     )
 
 
@@ -164,7 +170,7 @@ def active_models(run_files: DataFrame, ledger: DataFrame) -> DataFrame:
     registered = runs.registrations(run_files).where("refusal IS NULL")
     active = runs.active_pointers(registered).withColumnRenamed("active_run_id", "run_id")
     trusted = {
-        name: f"if(verdict = 'servable', {name}, NULL)" for name in (*_MODEL_COLUMNS, "evaluation")
+        name: f"if(verdict = 'servable', {name}, NULL)" for name in (*MODEL_COLUMNS, "evaluation")
     }
     figures = {"holdout_rows": "tn + fp + fn + tp"}
     figures |= {

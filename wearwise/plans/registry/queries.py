@@ -6,8 +6,8 @@ None of these reads a source, training or holdout row, and none repairs a run.
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwise.errors import IntegrityError
-from wearwise.functions.sql import literal
-from wearwise.operators import ledger, receipts, runs, verification
+from wearwise.functions.sql import literal, named
+from wearwise.operators import ledger, receipts, runs, runtimes, verification
 from wearwise.plans.workspace import Workspace
 from wearwise.protocol import ACCESS_COMPLETE
 from wearwise.session import concurrently, materialize
@@ -20,6 +20,15 @@ def _run_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "run_files")
 
 
+def _refuse_other_owners(entries: DataFrame, written: DataFrame) -> None:
+    owners = written.selectExpr("holdout_sha256", "run_id AS owner")
+    if clash := entries.join(owners, "holdout_sha256").where("NOT owner <=> run_id").first():
+        raise IntegrityError(
+            f"Holdout {clash.holdout_sha256} is run {clash.owner}'s; the given ledger "
+            "is out of date."
+        )
+
+
 def run_identity_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each run's id and configuration hash follow from its manifest.
 
@@ -76,15 +85,25 @@ def verify_serving_runs(spark: SparkSession, tables: str, out: str | None = None
     instalment of ``<out>/servable_runs``. Only the last instalment is current.
     """
     entries = read_table(spark, tables, "holdout_ledger")
-    verdicts = materialize(
-        verification.serving_verdicts(_run_files(spark, tables), entries).drop("evaluation")
-    )
+    judged = verification.serving_verdicts(_run_files(spark, tables), entries)
+    verdicts = materialize(judged.drop("evaluation", "run_versions"))
     servable = verdicts.where("verdict = 'servable'").drop("verdict")
     lists = Journal(output_location(spark, out, "serving") / "servable_runs", servable.schema)
     lists.append(servable, lists.next_number())
     return verdicts.select("run_id", "snapshot_id", "verdict")
 
 
+def runtime_compatibility_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Which stored runs of its snapshot each serving runtime may load. No model is opened.
+
+    Both libraries have to be those of the run; the interpreter may differ in its patch level only.
+    ``mismatches`` names what differs, or 'manifest' if the run does not state its versions.
+    """
+    installed = read_table(spark, tables, "serving_runtimes")
+    entries = read_table(spark, tables, "holdout_ledger")
+    return runtimes.compatibility(installed, _run_files(spark, tables), entries)
+
+
 def active_run_registry(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Register the runs in ``<out>/registry`` and return each snapshot's active run.
 
@@ -133,12 +152,7 @@ def holdout_access_decisions(spark: SparkSession, tables: str, out: str | None =
         "holdout_sha256", "owner_run_id AS run_id", f"{literal(ACCESS_COMPLETE)} AS access_status"
     )
     written = Workspace(output_location(spark, out, "access")).ledger
-    owners = written.read().selectExpr("holdout_sha256", "run_id AS owner")
-    if clash := granted.join(owners, "holdout_sha256").where("NOT owner <=> run_id").first():
-        raise IntegrityError(
-            f"Holdout {clash.holdout_sha256} is run {clash.owner}'s; the given ledger "
-            "is out of date."
-        )
+    _refuse_other_owners(granted, written.read())
     written.insert_absent(
         entries.unionByName(granted, allowMissingColumns=True), ["holdout_sha256"]
     )
@@ -150,19 +164,27 @@ def recover_stopped_evaluations(
 ) -> DataFrame:
     """Complete the ledger entries whose evaluation left a sound receipt; flag doubtful ones.
 
-    ``outcome`` is 'recovered', 'unchanged', 'manual_review' or 'inconsistent'. The resulting ledger
-    is upserted into ``<out>/ledger``; entries that a person has to look at go to
-    ``<out>/doubtful_entries``. No reservation is released.
+    ``outcome`` is 'recovered', 'unchanged', 'manual_review' or 'inconsistent'. ``<out>/ledger``
+    gets the entries that it lacks. One that it has only ever goes from started to complete, and the
+    job fails if the given ledger names another owner. The last instalment of
+    ``<out>/doubtful_entries`` lists what a person has to look at now.
     """
-    recovered = materialize(
-        ledger.recover(read_table(spark, tables, "holdout_ledger"), _run_files(spark, tables))
-    )
-    doubtful = recovered.where("outcome IN ('manual_review', 'inconsistent')")
+    given = entries = read_table(spark, tables, "holdout_ledger")
     workspace = Workspace(output_location(spark, out, "recovery"))
-    flagged = Journal(workspace.root / "doubtful_entries", doubtful.schema)
+    if workspace.ledger.next_number() > 0:
+        written = workspace.ledger_entries()
+        _refuse_other_owners(given, written)
+        entries = written.unionByName(given.join(written, "holdout_sha256", "left_anti"))
+    recovered = materialize(ledger.recover(entries, _run_files(spark, tables)))
+    doubtful = recovered.where("outcome IN ('manual_review', 'inconsistent')")
     concurrently(
         spark,
         lambda: workspace.ledger.upsert(recovered, ["holdout_sha256"]),
-        lambda: flagged.upsert(doubtful, ["holdout_sha256"]),
+        lambda: Journal(workspace.root / "doubtful_entries", doubtful.schema).reissue(doubtful),
+    )
+    # An entry that an earlier call completed is still a recovery for the ledger that was given.
+    stopped = given.select("holdout_sha256", *named(was_started=ledger.IS_STARTED))
+    outcome = named(outcome="if(was_started AND outcome = 'unchanged', 'recovered', outcome)")
+    return recovered.join(stopped, "holdout_sha256").select(
+        "holdout_sha256", "run_id", *outcome, "access_status", "final_receipt_sha256"
     )
-    return recovered.drop("selection_receipts")

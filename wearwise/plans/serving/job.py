@@ -1,28 +1,59 @@
 """Scoring a table of requests in bulk."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wearwise.models.bundle import ScoringModel
-from wearwise.operators import requests
+from wearwise.errors import IntegrityError
+from wearwise.models.bundle import ScoringModel, load_bundle
+from wearwise.operators import requests, verification
+from wearwise.operators.runtimes import Fleet
+from wearwise.plans.training.job import store_forest
+from wearwise.plans.workspace import Workspace
 from wearwise.session import concurrently, materialize, on_all_cores
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location
+from wearwise.sources.tables import read_table, usable_training
+
+
+def load_active_model(workspace: Workspace) -> ScoringModel:
+    """The active run's model, if the run is intact, evaluated and complete on the ledger."""
+    run_id = workspace.active_manifest()["run_id"]
+    judged = verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries())
+    if (verdict := judged.first().verdict) != "servable":
+        raise IntegrityError(f"Run {run_id} may not score requests: {verdict}.")
+    return load_bundle(workspace.run_folder(run_id), run_id)
+
+
+def model_for_scoring(tables: str, root: Location, use_active_run: bool) -> ScoringModel:
+    """The evaluated active run or the stored forest. Only to fit an absent forest are rows read."""
+    if use_active_run:
+        return load_active_model(Workspace(root))
+    if (root / "forest").exists():
+        return load_bundle(root / "forest")
+    return store_forest(usable_training(root.spark, tables), root / "forest")
+
+
+def load_fleet(spark: SparkSession, tables: str) -> Fleet:
+    """All serving runtimes with the verified active releases of their snapshots."""
+    names = ("serving_runtimes", "release_files", "release_ledger")
+    return Fleet.load(*(read_table(spark, tables, name) for name in names))
 
 
 def parse_distinct(raw: DataFrame) -> DataFrame:
     """Each request once, parsed. Copies are dropped after parsing, so no body is ever shuffled."""
-    parsed = requests.parse(raw.select("request_id", "received_at", "request_body"))
-    return materialize(parsed.distinct())
+    return materialize(requests.parse(raw.drop("caller")).distinct())
 
 
-def record_once(root: Location, **outputs: DataFrame) -> list[DataFrame]:
+def record_once(
+    root: Location, keys: Sequence[str] = ("request_id",), **outputs: DataFrame
+) -> list[DataFrame]:
     """Add to each named table the requests that it does not have yet, and return the tables."""
 
     def record(name: str, rows: DataFrame) -> DataFrame:
         journal = Journal(root / name, rows.schema)
-        journal.insert_absent(rows, ["request_id"])
+        journal.insert_absent(rows, keys)
         return journal.read()
 
     return concurrently(

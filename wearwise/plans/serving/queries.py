@@ -1,11 +1,11 @@
-"""Checking and scoring the raw requests in ``predict_requests``."""
+"""Checking and scoring the raw requests in ``predict_requests`` and ``runtime_requests``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwise.operators import requests
+from wearwise.operators import requests, runtimes
 from wearwise.plans.serving import job
-from wearwise.plans.training.job import store_forest
 from wearwise.readings import FEATURES
+from wearwise.session import concurrently, materialize
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_table, small_table, usable_training
 
@@ -14,18 +14,39 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "predict_requests", spread=True)
 
 
-def score_requests_batch(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def score_requests_batch(
+    spark: SparkSession, tables: str, out: str | None = None, use_active_run: bool = False
+) -> DataFrame:
     """Reject, abstain on or score every request, with the forest stored in ``<out>/forest``.
 
-    Only valid requests within the training envelope get a score. The forest is fitted first if it
-    is not there. Decisions and rejections are kept apart below ``<out>/scoring``; a later call adds
-    only the requests that are new.
+    Only valid requests within the training envelope get a score. Training rows are read only if the
+    forest has yet to be fitted. ``use_active_run`` takes the evaluated active run in ``out``
+    instead. Decisions and rejections are kept apart below ``<out>/scoring``; a later call adds only
+    the requests that are new.
     """
     root = output_location(spark, out, "scoring")
-    model = store_forest(usable_training(spark, tables), root / "forest")
+    model = job.model_for_scoring(tables, root, use_active_run)
     return job.score_requests(_raw(spark, tables), model, root)
 
 
+def score_by_active_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Decide each of the ``runtime_requests`` with the active release of its runtime's snapshot.
+
+    A runtime fails closed, and no other run stands in: ``outcome`` is then 'no_run', 'unverified',
+    'incompatible' or 'unloadable'. Otherwise a request is 'rejected', or lies outside or within the
+    envelope, where it is scored. ``<out>/runtime_scoring`` gets the ``decisions`` with their
+    warnings, and the ``undecided`` requests with their reason.
+    """
+    raw = read_table(spark, tables, "runtime_requests", spread=True)
+    fleet, parsed = concurrently(
+        spark, lambda: job.load_fleet(spark, tables), lambda: job.parse_distinct(raw)
+    )
+    outcomes = materialize(fleet.decide(parsed))
+    root = output_location(spark, out, "scoring") / "runtime_scoring"
+    job.record_once(root, ["request_id", "run_id", "outcome"], **runtimes.outputs(outcomes))
+    return outcomes.drop("received_at", "warnings", "reason")
+
+
 def parse_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each request as a typed observation, or the reason why it is none.
 

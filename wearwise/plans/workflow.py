@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwise.errors import GateClosedError, IntegrityError
 from wearwise.functions.sql import literal, named
-from wearwise.models.bundle import ScoringModel, load_bundle
-from wearwise.operators import requests, verification
+from wearwise.operators import requests
 from wearwise.operators.manifests import SECTIONS
 from wearwise.plans.evaluation.job import evaluate
 from wearwise.plans.profile.job import publish_profile
-from wearwise.plans.serving.job import score_requests
+from wearwise.plans.serving.job import load_active_model, score_requests
 from wearwise.plans.split import job as split_job
 from wearwise.plans.training.job import train
 from wearwise.plans.workspace import Workspace
@@ -35,15 +34,6 @@ _RESULT_SCHEMA = """source_count bigint, kept_count bigint,
 _log = logging.getLogger(__name__)
 
 
-def load_serving_model(workspace: Workspace) -> ScoringModel:
-    """The active run's model, if the run is intact, evaluated and complete on the ledger."""
-    run_id = workspace.active_manifest()["run_id"]
-    judged = verification.serving_verdicts(workspace.run_files(run_id), workspace.ledger_entries())
-    if (verdict := judged.first().verdict) != "servable":
-        raise IntegrityError(f"Run {run_id} may not score requests: {verdict}.")
-    return load_bundle(workspace.run_folder(run_id), run_id)
-
-
 @dataclass(frozen=True)
 class Workflow:
     """One method per stage, each returning the figures that the stage reports."""
@@ -104,7 +94,7 @@ class Workflow:
 
     def score(self) -> dict:
         """Decide the requests with the evaluated run."""
-        model = load_serving_model(self.workspace)
+        model = load_active_model(self.workspace)
         raw = read_table(self.workspace.spark, self.tables, "predict_requests", spread=True)
         counts = named(
             rejected_requests="count_if(outcome = 'rejected')",
@@ -116,13 +106,12 @@ class Workflow:
 
 
 def source_to_decisions(
-    spark: SparkSession, tables: str, out: str | None = None, confirmed: bool = True
+    spark: SparkSession, tables: str, out: str | None = None, confirmed: bool = False
 ) -> DataFrame:
     """Split, profile, train, evaluate once and score, resuming whatever ``out`` already holds.
 
-    Returns one row with the main figures, or none if no model beats the baseline. Asking for the
-    whole workflow confirms its final evaluation; with ``confirmed=False`` it fails before that
-    instead.
+    Returns one row with the main figures, or none if no model beats the baseline. Unless it is
+    ``confirmed``, the workflow fails before it would spend the holdout.
     """
     workflow = Workflow(tables, Workspace(output_location(spark, out, "workflow")), confirmed)
     try:

@@ -43,7 +43,12 @@ SCHEMAS = {
             threshold_selection_sha256: string, selection_report_sha256: string>""",
     "evaluation_attempts": """attempt_id bigint, requested_at timestamp, run_id string,
         holdout_sha256 string, gate_passed boolean, confirmed boolean""",
+    "serving_runtimes": """runtime_id bigint, snapshot_id bigint,
+        versions struct<runtime: string, frames: string, learner: string>""",
+    "runtime_requests": """request_id bigint, received_at timestamp, runtime_id bigint,
+        request_body string""",
 }
+SCHEMAS |= {"release_files": SCHEMAS["run_files"], "release_ledger": SCHEMAS["holdout_ledger"]}
 
 HAS_FOLD = f"(fold >= 0 AND fold < {FOLDS})"
 

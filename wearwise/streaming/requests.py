@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwise.functions.sql import first_label, literal, named
 from wearwise.models.bundle import ScoringModel
 from wearwise.operators import requests
-from wearwise.plans.training.job import store_forest
+from wearwise.plans.serving.job import model_for_scoring
 from wearwise.session import concurrently, on_all_cores
 from wearwise.sources.journal import Journal
 from wearwise.sources.storage import Location, output_location
-from wearwise.sources.tables import read_stream, usable_training
+from wearwise.sources.tables import read_stream
 from wearwise.streaming import runner
+from wearwise.streaming.history import updated_totals
 from wearwise.streaming.runner import Pace
 
 _HOUR_MICROS = 3600 * 10**6
@@ -50,15 +51,20 @@ def score_stream(
 
 
 def score_requests_stream(
-    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    pace: Pace = Pace(),
+    use_active_run: bool = False,
 ) -> DataFrame:
     """Decide arriving requests, each once, with the forest in ``<out>/forest``.
 
-    The forest is fitted first if it is absent, and is loaded and verified once. Decisions and
-    rejections go to ``<out>/scoring_stream``; the decisions are returned.
+    The forest is fitted first if it is absent; ``use_active_run`` takes the evaluated active run in
+    ``out`` instead. The model is loaded and verified once. Decisions and rejections go to
+    ``<out>/scoring_stream``; the decisions are returned.
     """
     root = output_location(spark, out, "stream")
-    model = store_forest(usable_training(spark, tables), root / "forest")
+    model = model_for_scoring(tables, root, use_active_run)
     decisions = score_stream(
         _parsed_stream(spark, tables, pace), model, root / "scoring_stream", pace
     )
@@ -96,14 +102,9 @@ def stream_request_outcomes(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         fresh = runner.first_arrivals(batch, batch_id, [counted], "request_id", "received_at")
-        added = _hourly(fresh)
-        earlier = hourly.latest(["hour_start"], batch_id).join(added, "hour_start", "left_semi")
-        sums = named(**{name: f"sum({name})" for name in ("requests", *_FATES)})
         concurrently(
             batch.sparkSession,
-            lambda: hourly.append_batch(
-                added.union(earlier).groupBy("hour_start").agg(*sums), batch_id
-            ),
+            lambda: hourly.append_batch(updated_totals(_hourly(fresh), hourly, batch_id), batch_id),
             lambda: counted.append_batch(fresh, batch_id),
         )
 
