@@ -12,7 +12,14 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, untouched, write_corp
 from tests.support import assert_same, input_rows, records
 from wearwise.llm.queries import toxicity_scores
 from wearwise.llm.string_kernel import KernelMachine, kernel_matrix
-from wearwise.llm.toxicity import ToxicityModel, Training, train, with_toxicity, words_of
+from wearwise.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    labelled_texts,
+    train,
+    with_toxicity,
+    words_of,
+)
 from wearwise.sources.tables import small_table
 
 # Made up for these tests, as are their disguised spellings below.
@@ -87,6 +94,13 @@ def test_without_both_labels_every_text_gets_the_prior(spark, rows, share):
     assert scores(spark, train(labelled(spark, rows)), ["dimwit", None]) == [share, share]
 
 
+def test_labelled_texts_are_bounded_for_each_label(spark):
+    docs = documents(spark, [*((number, str(number)) for number in range(40)), (None, "unnamed")])
+    labels = spark.range(40).selectExpr("id AS doc_id", "int(id < 3) AS toxic", "'other' AS text")
+    chosen = labelled_texts(docs, labels.union(labels), rows_per_label=5).collect()
+    assert Counter((int(text) < 3, toxic) for text, toxic in chosen) == {(1, 1): 3, (0, 0): 5}
+
+
 def test_held_out_documents_are_told_apart(spark, data_folder):
     tables = str(data_folder / "sf0.01")
     labels = {row["doc_id"]: row["toxic"] for row in input_rows(tables, "labels")}

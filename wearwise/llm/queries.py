@@ -11,7 +11,6 @@ from wearwise.llm.frames import text_bytes
 from wearwise.llm.sharding import assign_shards
 from wearwise.llm.substring_dedup import remove_repeated_substrings
 from wearwise.llm.token_counts import total_tokens, with_prefix_counts
-from wearwise.operators.skew import broadcast_if_small
 from wearwise.session import materialize
 from wearwise.sources.tables import read_as_stored
 
@@ -90,10 +89,10 @@ def simhash_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of every document, from a model that saw no label of the held-out third."""
-    docs = _documents(spark, tables).select("doc_id", "text")
+    docs = _documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read_as_stored(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(broadcast_if_small(labels.distinct()), "doc_id"))
+    labels = read_as_stored(spark, tables, "labels").where(~held_out)
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scored = toxicity.with_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -201,6 +201,20 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int = 8000) -> DataFrame:
+    """Input for ``train``: the texts of at most so many doc_ids of each label, in hash order.
+
+    The ids are chosen first, so the corpus is scanned once and not shuffled, whatever its size.
+    """
+    ids = labels.select("doc_id", F.col("toxic").cast("int")).distinct()
+    toxic, clean = (
+        ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
+        for label in (1, 0)
+    )
+    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    return materialize(chosen.select("text", "toxic"))
+
+
 def train(labelled: DataFrame, plan: Training = Training()) -> ToxicityModel:
     """Fit a model to sentences or longer texts (``text``) labelled 1 or 0 (``toxic``).
 
