@@ -63,6 +63,7 @@ def test_stored_counts_answer_budget_questions(spark, tokenizer_file, count):
 
 def test_very_long_words_and_texts(spark, tokenizer_file, count):
     texts = ["a" * 50_000, prose(2, 8000).replace(" ", "") + "é", prose(3, 500) * 200]
+    texts.append("e" + "\N{COMBINING ACUTE ACCENT}" * 50_000)
     counted = token_counts.with_prefix_counts(documents(spark, enumerate(texts)), tokenizer_file)
     totals = dict(counted.select("doc_id", token_counts.total_tokens()).collect())
     assert totals == dict(enumerate(map(count, texts)))

@@ -39,6 +39,12 @@ def check_supported(tokenizer_json: str) -> None:
         raise ValueError("Prefix counts need a lower-casing byte-level BPE with word ends.")
 
 
+def _is_blocked(before: str, marks: str) -> bool:
+    """Whether combining marks follow one of their own class, and so neither move nor merge."""
+    classes = set(map(unicodedata.combining, before + marks))
+    return bool(before) and len(classes) == 1 and classes != {0}
+
+
 class PrefixCounter:
     """Counts words one after another, and reuses the states of a start that two of them share."""
 
@@ -125,11 +131,12 @@ class PrefixCounter:
         del prefixes[shared + 1 :], clusters[shared + 1 :], steps[shared:]
         for at in range(shared, len(word)):
             char, start = word[at], clusters[-1]
-            if char >= _FIRST_COMBINING and self._combines(word[start:at], char):
-                normal = self._normalize(word[start : at + 1])
-            else:
-                normal, start = self._normal_form(char), at
-            prefix = prefixes[start]
+            normal, prefix = self._normal_form(char), prefixes[at]
+            if char < _FIRST_COMBINING:
+                start = at
+            elif not _is_blocked(prefix[3], normal):
+                start = start if self._combines(word[start:at], char) else at
+                normal, prefix = self._normalize(word[start : at + 1]), prefixes[start]
             for normal_char in normal:
                 prefix = self._append(prefix, normal_char)
             for special in self._specials if char in self._special_ends else ():
