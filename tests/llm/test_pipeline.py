@@ -1,13 +1,14 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, query_documents, sha256, untouched
-from tests.support import file_states, input_rows, records, stored
+from tests.support import assert_same, file_states, input_rows, records, stored
 from wearwise.catalog import plain_sql
-from wearwise.llm.queries import quality_verdicts
+from wearwise.llm.queries import deduplicated_substrings, quality_verdicts, simhash_classes
 from wearwise.session import materialize
 
 
@@ -54,3 +55,14 @@ def test_stages_take_odd_rows_and_keep_clashing_columns(spark, corpus):
 def test_stages_take_an_empty_table(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert records(stage(spark, documents(spark, []), corpus)) == []
+
+
+@pytest.mark.parametrize("query", [simhash_classes, deduplicated_substrings])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, corpus, query):
+    result = query(spark, corpus)
+    before, context = records(result), spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same(result, before)
