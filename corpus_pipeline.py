@@ -1,5 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wearwise.llm.line_dedup import build_line_index, drop_repeated_lines
 from wearwise.llm.quality import judge_documents
 from wearwise.llm.queries import tokenized
 from wearwise.llm.simhash import drop_near_duplicates
+from wearwise.session import build_session
 from wearwise.sources.storage import output_location
 from wearwise.sources.tables import read_as_stored
 
@@ -72,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
                 stage(spark, docs, sf_dir).write.parquet(draft.path)
         docs = (folder / name).read_table()
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="folder to publish in and resume from")
+    options = parser.parse_args()
+    print(f"{run(build_session(), options.tables, options.out).count()} documents are encoded.")
+
+
+if __name__ == "__main__":
+    main()
