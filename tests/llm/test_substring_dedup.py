@@ -1,4 +1,5 @@
 import os
+import re
 import tracemalloc
 from contextlib import closing
 
@@ -96,7 +97,7 @@ def test_empty_table_and_bad_width(spark):
         remove_repeated_substrings(documents(spark, []), min_bytes=0)
 
 
-def test_corpus_removals(spark, corpus):
+def test_corpus_removals_take_one_shuffle_of_the_texts(spark, corpus, plan_of):
     rows = list(texts_of(corpus).items())
     due = [
         {
@@ -108,4 +109,8 @@ def test_corpus_removals(spark, corpus):
         }
         for (doc_id, text), (spans, kept) in zip(rows, brute_force.substring_removals(rows, 50))
     ]
-    assert_same(deduplicated_substrings(spark, corpus), due)
+    result = deduplicated_substrings(spark, corpus)
+    assert_same(result, due)
+    assert re.search(
+        r"ReusedExchange.*\nOutput \[3\]: \[doc_id\S+ text\S+ row_key", plan_of(result)
+    )

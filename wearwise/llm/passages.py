@@ -1,8 +1,9 @@
 """Cutting a corpus into shards so that equal byte windows of different texts meet in one.
 
-The *anchor* of a window is the least hash of its substrings of about half its length (Schleimer et
-al., 2003). Equal windows have equal anchors, so a window whose anchor no other text has is unique
-and needs no sorting. Any other is routed to the least text that has its anchor. The neighbouring
+The *anchor* of a window is a substring of over half its length, chosen by content in such a way
+that neighbouring windows mostly choose the same one (mod-sampling, Groot Koerkamp and Pibiri,
+2024). Equal windows have equal anchors, so a window whose anchor no other text has is unique and
+needs no sorting. Any other is routed to the least text that has its anchor. The neighbouring
 windows of a copied passage agree on that text, so the passage travels in one piece.
 """
 
@@ -28,24 +29,34 @@ _SAMPLED_PER_HOT_ANCHOR = 32
 _MOST_HOT_ANCHORS = 2**20
 
 
-def _anchor_bytes(width: int) -> int:
-    return min(24, (width + 1) // 2)
+def _anchor_choices(width: int) -> int:
+    """At how many places of a window its anchor may start."""
+    return max(1, (width - 4) // 2)
 
 
-def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of every window in some bytes."""
-    size = _anchor_bytes(width)
+def _hashes(data: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+    """The hashes of the substrings of ``size`` bytes at ``starts``."""
     words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    words = words << np.uint64(8 * max(0, 8 - size))
-    hashes = np.zeros(len(data) - size + 1, np.uint64)
+    hashes = np.uint64(0)
     for skip in [*range(0, size - 8, 8), max(0, size - 8)]:
-        hashes = mixed(hashes + words[skip : skip + len(hashes)])
-    covered = size
-    while step := min(covered - size + 1, width - covered):
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
+        hashes = mixed(hashes + (words[skip:][starts] << np.uint64(8 * max(0, 8 - size))))
     return hashes
 
 
+def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every window's anchor. The least few bytes of the window say where it starts."""
+    choices = _anchor_choices(width)
+    few = covered = width - 2 * choices + 1 or 1
+    least = _hashes(data, slice(len(data) - few + 1), few) << 16
+    least |= np.arange(len(least), dtype=np.uint64)
+    while step := min(covered - few + 1, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    windows = np.arange(len(least), dtype=np.uint16)
+    places = windows + (least.astype(np.uint16) - windows) % choices
+    firsts, counts = runs(places)
+    return np.repeat(_hashes(data, places[firsts], width - choices + 1), counts)
+
+
 def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The runs of some texts, and further bits of their anchors that choose a bucket."""
     offsets, data = offsets_and_bytes(batch["text"])
@@ -57,7 +68,7 @@ def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[st
         low, high = np.searchsorted(borders, [first, first + len(found)])
         is_start[borders[low:high] - first] = True
         starts.append(first + np.flatnonzero(is_start))
-        anchors.append(mixed(found[starts[-1] - first]))
+        anchors.append(found[is_start])
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     windows = np.diff(starts, append=len(data) - width + 1)
     rows = np.searchsorted(offsets, starts, "right") - 1
@@ -103,7 +114,7 @@ def shared_runs(docs: DataFrame, width: int, n_texts: int, n_bytes: int) -> Data
     """
     spark = docs.sparkSession
     texts = docs.select(text_bytes().alias("text"), row_key("text")["high"].alias("content"))
-    n_runs = 2 * n_bytes // (width - _anchor_bytes(width) + 2)
+    n_runs = 3 * n_bytes // (2 * _anchor_choices(width) + 1)
     buckets = max(shuffle_width(spark), n_runs // (_BUCKET_TASK_ROWS * task_rows(spark)))
     hot_checks, hot_routes = _hot_anchors(texts, width, n_texts)
 

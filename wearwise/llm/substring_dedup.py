@@ -4,6 +4,9 @@ Copies of a whole text are reduced to their first. The passages that different t
 shuffled into shards (``passages``), and each task sorts the suffixes of its shard with a bounded
 amount of memory (``induced_sort``). Neighbours in the suffix array with a long common prefix are
 the occurrences of one string, and all but those of the smallest doc_id go.
+
+Texts are needed twice, to cut out the passages and to remove the repeats. Both joins are in one
+plan and on one key, so they share a single shuffle of the texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwise.llm.arrays import changes, offsets_and_bytes, runs
@@ -21,8 +24,8 @@ from wearwise.llm.frames import (
     document_key,
     row_key,
     text_bytes,
+    unused_name,
     with_fields,
-    with_verdicts,
 )
 from wearwise.llm.induced_sort import MAX_COMMON, sorted_suffixes
 from wearwise.llm.passages import shared_runs
@@ -36,6 +39,11 @@ _FINDINGS = "high long, low long, doc_id long, start long, end long, undecided b
 _VERDICT = np.dtype([("key", "i8"), ("is_repeat", "?")])
 
 
+def _join_key() -> Column:
+    """``document_key`` with nullable fields. An implicit cast would keep the joins from sharing."""
+    return document_key().cast("struct<high: long, low: long>")
+
+
 def _merged(ranges: DataFrame, key: str) -> DataFrame:
     """For each key the array of its ``ranges``, joined where they touch and have the same route."""
 
@@ -72,23 +80,24 @@ def _passages(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         rows = zip(batch["text"].to_pylist(), batch["ranges"].to_pylist())
         return [[[passage(text, **wanted) for wanted in ranges] for text, ranges in rows]]
 
-    docs, verdict = with_verdicts(docs, document_key(), wanted)
     schema = "passages array<struct<route: long, start: long, passage: binary>>"
-    pieces = computed(schema, cut, text=text_bytes(), ranges=F.col(verdict)["ranges"])
-    rows = docs.where(F.col(verdict).isNotNull()).select(document_key(), "doc_id", pieces)
-    rows = rows.toDF("row_key", "doc_id", "cut")
+    pieces = computed(schema, cut, text=text_bytes(), ranges=F.col("ranges")).alias("cut")
+    keyed = docs.select("doc_id", "text", _join_key().alias("row_key"))
+    rows = keyed.join(wanted.hint("merge"), "row_key").dropDuplicates(["row_key"])
+    rows = rows.select("row_key", "doc_id", pieces)
     return rows.selectExpr("row_key.*", "bigint(doc_id) AS doc_id", "inline(cut.passages)")
 
 
-def _shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
-    """One partition per shard. A route with more than a shard's bytes is split into ``lanes``."""
-    passages = materialize(passages).withColumn("row_id", F.col("low"))
-    size = F.sum(F.length("passage"))
-    total = passages.select(size).first()[0] or 0
-    shards = min(shuffle_width(passages.sparkSession), total // _SMALLEST_LANE_BYTES)
+def _shards(docs: DataFrame, wanted: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """The passages, a partition per shard. A route that outgrows one is split into ``lanes``."""
+    ranges = wanted.selectExpr("row_key.low AS row_id", "inline(ranges)")
+    size = F.expr(f"sum(end - start + {width - 1})")
+    total = ranges.select(size).first()[0] or 0
+    shards = min(shuffle_width(docs.sparkSession), total // _SMALLEST_LANE_BYTES)
     shards = max(shards, total // shard_bytes + 1)
     lanes = F.ceil(size / (total // shards + 1)).alias("lanes")
-    routes = passages.groupBy("route").agg(lanes, F.expr(salts_in_use()).alias("salts"))
+    routes = ranges.groupBy("route").agg(lanes, F.expr(salts_in_use()).alias("salts"))
+    passages = _passages(docs, wanted, width).withColumn("row_id", F.col("low"))
     split = Lookup.of(routes.where("lanes > 1"))
     routed = split.join(passages, ["route"], "left").fillna({"lanes": 1})
     return routed.repartition(shards, "route", F.pmod("low", "lanes")).select("passage", *_PLACE)
@@ -145,26 +154,28 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], width: int, budget: Budget) -
         yield pa.record_batch(owner | found)
 
 
-def _repeats_across_lanes(undecided: DataFrame, width: int) -> DataFrame:
-    """Compare the winners of the lanes, of which each has one document per string."""
-    windows = undecided.selectExpr("*", f"explode(sequence(0, int(end - start) - {width})) AS skip")
-    windows = windows.selectExpr(
-        "row_key",
+def _settle_lanes(found: DataFrame, width: int) -> DataFrame:
+    """The ranges that the shards found repeated, and the windows that lose to another lane's."""
+    pieces = found.selectExpr(
+        "*", f"explode(sequence(0, nvl(length(undecided) - {width}, 0))) AS skip"
+    )
+    pieces = pieces.selectExpr(
+        "struct(high, low) AS row_key",
         "doc_id",
         "start + skip AS start",
+        f"if(undecided IS NULL, end, start + skip + {width}) AS end",
         f"substring(undecided, skip + 1, {width}) AS bytes",
     )
-    ranked = windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("bytes")))
-    return ranked.where("doc_id > first").selectExpr("row_key", "start", f"start + {width} AS end")
+    rivals = Window.partitionBy("bytes", F.expr("if(bytes IS NULL, row_key, NULL)"))
+    ranked = pieces.withColumn("first", F.min("doc_id").over(rivals))
+    return ranked.where("bytes IS NULL OR doc_id > first").select("row_key", "start", "end")
 
 
 def _repeated_ranges(docs: DataFrame, width: int, shard_bytes: int, budget: Budget) -> DataFrame:
     """For each row with repeats, its row_key and their maximal byte ranges."""
-    docs = docs.select("doc_id", "text").where(
-        f"doc_id IS NOT NULL AND octet_length(text) >= {width}"
-    )
+    eligible = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {width}")
     columns = document_key(), row_key("text"), "doc_id", F.octet_length("text")
-    rows = materialize(docs.select(*columns).toDF("row_key", "text_key", "doc_id", "end"))
+    rows = materialize(eligible.select(*columns).toDF("row_key", "text_key", "doc_id", "end"))
     rows = rows.withColumn("row_id", F.col("row_key.low"))
     figures = F.min(F.struct("doc_id", "row_key")), F.max("doc_id"), F.expr(salts_in_use())
     texts = rows.groupBy("text_key").agg(*figures).toDF("text_key", "first", "last_id", "salts")
@@ -172,16 +183,12 @@ def _repeated_ranges(docs: DataFrame, width: int, shard_bytes: int, budget: Budg
     copies = copied.join(rows, ["text_key"]).where("doc_id > first.doc_id")
 
     n_texts, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(end), 0)").first()
-    shared = _merged(shared_runs(docs, width, n_texts, n_bytes), "content")
+    shared = _merged(shared_runs(eligible, width, n_texts, n_bytes), "content")
     originals = texts.selectExpr("text_key.high AS content", "first.row_key AS row_key")
-    passages = _passages(docs, originals.join(shared, "content").drop("content"), width)
+    wanted = materialize(originals.join(shared, "content").drop("content"))
     sort = partial(_sort_shard, width=width, budget=budget)
-    found = materialize(_shards(passages, shard_bytes).mapInArrow(sort, _FINDINGS))
-    found = found.withColumn("row_key", F.struct("high", "low"))
-
-    ranges = found.where("undecided IS NULL").select("row_key", "start", "end")
-    ranges = ranges.union(_repeats_across_lanes(found.where("undecided IS NOT NULL"), width))
-    ranges = ranges.union(copies.select("row_key", F.lit(0), "end"))
+    found = _shards(docs, wanted, width, shard_bytes).mapInArrow(sort, _FINDINGS)
+    ranges = _settle_lanes(found, width).union(copies.select("row_key", F.lit(0), "end"))
     return _merged(ranges.withColumn("route", F.lit(0)), "row_key")
 
 
@@ -209,8 +216,9 @@ def remove_repeated_substrings(
     """
     if not 1 <= min_bytes <= MAX_COMMON:
         raise ValueError(f"min_bytes must be from 1 to {MAX_COMMON}.")
-    repeats = _repeated_ranges(docs, min_bytes, shard_bytes, budget)
-    docs, verdict = with_verdicts(docs, document_key(), repeats)
+    key, ranges = unused_name(docs, "row_key"), unused_name(docs, "ranges")
+    repeats = _repeated_ranges(docs, min_bytes, shard_bytes, budget).toDF(key, ranges)
+    docs = docs.withColumn(key, _join_key()).join(repeats.hint("merge"), key, "left")
     schema = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
-    fields = computed(schema, _cut_out, text=text_bytes(), ranges=F.col(verdict)["ranges"])
-    return with_fields(docs, fields).drop(verdict)
+    fields = computed(schema, _cut_out, text=text_bytes(), ranges=F.col(ranges))
+    return with_fields(docs, fields).drop(key, ranges)
