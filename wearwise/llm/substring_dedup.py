@@ -34,6 +34,7 @@ from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.session import materialize, shuffle_width
 
 _SMALLEST_LANE_BYTES = 2**15
+_MOST_SHARDS_PER_PARTITION = 8
 _PLACE = ["high", "low", "doc_id", "start", "lanes"]
 _FINDINGS = "high long, low long, doc_id long, start long, end long, undecided binary"
 _VERDICT = np.dtype([("key", "i8"), ("is_repeat", "?")])
@@ -93,8 +94,9 @@ def _shards(docs: DataFrame, wanted: DataFrame, width: int, shard_bytes: int) ->
     ranges = wanted.selectExpr("row_key.low AS row_id", "inline(ranges)")
     size = F.expr(f"sum(end - start + {width - 1})")
     total = ranges.select(size).first()[0] or 0
-    shards = min(shuffle_width(docs.sparkSession), total // _SMALLEST_LANE_BYTES)
-    shards = max(shards, total // shard_bytes + 1)
+    usual = shuffle_width(docs.sparkSession)
+    shards = min(total // shard_bytes + 1, _MOST_SHARDS_PER_PARTITION * usual)
+    shards = max(shards, min(usual, total // _SMALLEST_LANE_BYTES))
     lanes = F.ceil(size / (total // shards + 1)).alias("lanes")
     routes = ranges.groupBy("route").agg(lanes, F.expr(salts_in_use()).alias("salts"))
     passages = _passages(docs, wanted, width).withColumn("row_id", F.col("low"))
@@ -211,8 +213,9 @@ def remove_repeated_substrings(
     cross documents. Repeats within one doc_id stay, so repeated rows get the same result. A row
     with a null doc_id neither loses bytes nor makes others lose any. A null text has no bytes.
 
-    ``shard_bytes`` is the mean size of a task's shard and ``budget`` the memory of each of its few
-    queues and tapes; the rest spills. Neither changes the result.
+    ``shard_bytes`` is the mean size of a task's shard, until there are eight shards per shuffle
+    partition; then shards grow. ``budget`` is the memory of each of a task's few queues and tapes,
+    and the rest spills. Neither changes the result.
     """
     if not 1 <= min_bytes <= MAX_COMMON:
         raise ValueError(f"min_bytes must be from 1 to {MAX_COMMON}.")
