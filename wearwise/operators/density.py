@@ -30,7 +30,7 @@ def hexagon_counts(rows: DataFrame, extremes: Row | None = None) -> DataFrame:
     extremes = extremes or rows.select(*named(**plane_extremes())).first()
 
     def axis(measure: str, steps: int) -> str:
-        low, high = (end or 0.0 for end in extremes[f"{measure}_extremes"])
+        low, high = (end or 0.0 for end in extremes[f"{measure}_extremes"] or (0, 0))
         low, step = literal(low), literal((high - low) / steps or 1.0)
         return record(at=f"({measure} - {low}) / {step}", low=low, step=step)
 

@@ -81,6 +81,8 @@ def category_counts(contract: TableContract) -> dict[str, str]:
 def _repeat_counts(rows: DataFrame, contract: TableContract, by: str) -> DataFrame:
     """Equal rows share their first identifier or have none, so only those are compared whole."""
     key = contract.identifiers[0]
+    if "row_id" not in rows.columns:
+        rows = rows.selectExpr("*", "xxhash64(*) AS row_id")
     marked = repeated_keys(rows, [by, key]).join(rows, [by, key], "left")
     suspects = marked.where(f"first_row_id IS NOT NULL OR {key} IS NULL")
     versions = suspects.groupBy(by, *contract.columns).count()
@@ -195,8 +197,8 @@ def partition_facts(
     for name, rows in partitions.items():
         require_columns(rows, contract)
         # A plain literal would be folded into the joins below and leave them without a key.
-        tagged = computed_once(rows.select("row_id", *contract.columns), split_name=literal(name))
-        stacked = tagged if stacked is None else stacked.union(tagged)
+        tagged = computed_once(rows, split_name=literal(name))
+        stacked = tagged if stacked is None else stacked.unionByName(tagged, True)
     names = [{"split_name": name} for name in partitions]
     return (
         small_table(stacked.sparkSession, names, "split_name string")
