@@ -119,12 +119,17 @@ def table_facts(
     }
     distinct = {
         "distinct_features": f"struct({', '.join(contract.features)})",
-        "distinct_categories": contract.category,
         **{f"distinct_{name}": name for name in contract.identifiers[1:]},
     }
     distinct_counts = {name: f"count(DISTINCT {key})" for name, key in distinct.items()}
     grouped = rows.groupBy(by)
-    facts = grouped.agg(*named(**counters)).join(grouped.agg(*named(**distinct_counts)), by)
+    undeclared = rows.where("NOT " + is_in(contract.category, contract.categories)).groupBy(by)
+    facts = (
+        grouped.agg(*named(**counters))
+        .join(grouped.agg(*named(**distinct_counts)), by, "left")
+        .join(undeclared.agg(*named(strangers=f"count(DISTINCT {contract.category})")), by, "left")
+        .fillna(0, ["strangers"])
+    )
     if not contract.identifiers:
         return facts
     repeats = _repeat_counts(rows, contract, by)
@@ -142,7 +147,7 @@ def contract_rules(contract: TableContract) -> dict[str, str]:
     counted = ("missing_cells", "blank_strings", "infinite_values", "non_binary", "out_of_range")
     return {
         **{name: name for name in (*counted, *contract.row_rules)},
-        "type_set": f"distinct_categories - {present} + {len(contract.categories)} - {present}",
+        "type_set": f"strangers + {len(contract.categories)} - {present}",
         "both_classes": how_many(["failures = 0", "non_failures = 0"]),
         **({"duplicate_rows": "duplicate_rows"} if contract.identifiers else {}),
         **{f"{name}_repeats": f"{name}_repeats" for name in contract.identifiers},
