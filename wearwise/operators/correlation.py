@@ -21,14 +21,15 @@ def with_average_ranks(rows: DataFrame, counts: DataFrame, by: Sequence[str] = (
     Sensors have a finite resolution, so the distinct values are usually few enough to broadcast,
     and the rows are not shuffled at all. Beyond that, each measure takes a salted join.
     """
-    keys = [*by, "value"]
+    keys, ranked = [*by, "value"], rows
     average_rank = "overall_so_far - (overall - 1) / 2 AS rank"
     ranks = Lookup.of(counts.selectExpr(*keys, "feature", "salts", average_rank))
     for measure, rank in RANKS.items():
         own = ranks.groups.where(f"feature = {literal(measure)}")
         lookup = replace(ranks, groups=own.selectExpr(*keys, "salts", f"rank AS {rank}"))
-        rows = lookup.join(rows.selectExpr("*", f"double({measure}) AS value"), keys).drop("value")
-    return rows
+        asking, plain = (t.selectExpr("*", f"double({measure}) AS value") for t in (ranked, rows))
+        ranked = lookup.join(asking, keys, same_keys=plain).drop("value")
+    return ranked
 
 
 def ranks_within(rows: DataFrame, by: str) -> DataFrame:

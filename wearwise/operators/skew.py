@@ -84,20 +84,26 @@ class Lookup:
         stored = materialize(groups)
         return cls(stored, measured_bytes(stored))
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        same_keys: DataFrame | None = None,
+    ) -> DataFrame:
         """A broadcast join, which moves no row, if the groups are small enough; else a salted one.
 
         A key with more rows than its salts can hold gets as many lanes of salts as a sample says.
+        If ``rows`` are costly to compute, the sample is drawn from a table with the ``same_keys``.
         """
         if self.size_bytes <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.groups.drop("salts")), list(keys), how)
         if self.groups.where(f"bit_count(salts) = {_SALTS}").isEmpty():
             return join_salted(rows, self.groups, keys, how)
-        probes = rows.select(*keys).sample(
-            _PROBES_PER_LANE / _SALTS / task_rows(rows.sparkSession), SEED
-        )
-        needed = probes.groupBy(*keys).agg(*named(lanes=f"ceil(count(*) / {_PROBES_PER_LANE})"))
-        hot = broadcast_if_small(needed.where("lanes > 1").withColumnRenamed("lanes", "salt_lanes"))
+        share = _PROBES_PER_LANE / _SALTS / task_rows(rows.sparkSession)
+        probes = (rows if same_keys is None else same_keys).select(*keys).sample(share, SEED)
+        lanes = named(salt_lanes=f"ceil(count(*) / {_PROBES_PER_LANE})")
+        hot = broadcast_if_small(probes.groupBy(*keys).agg(*lanes).where("salt_lanes > 1"))
 
         def with_lane(side: DataFrame, lane: str) -> DataFrame:
             marked = side.join(hot, list(keys), "left").fillna({"salt_lanes": 1})
