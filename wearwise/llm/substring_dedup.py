@@ -101,7 +101,7 @@ def _shards(docs: DataFrame, wanted: DataFrame, width: int, shard_bytes: int) ->
     routes = ranges.groupBy("route").agg(lanes, F.expr(salts_in_use()).alias("salts"))
     passages = _passages(docs, wanted, width).withColumn("row_id", F.col("low"))
     split = Lookup.of(routes.where("lanes > 1"))
-    routed = split.join(passages, ["route"], "left").fillna({"lanes": 1})
+    routed = split.join(passages, ["route"], "left", same_keys=ranges).fillna({"lanes": 1})
     return routed.repartition(shards, "route", F.pmod("low", "lanes")).select("passage", *_PLACE)
 
 
