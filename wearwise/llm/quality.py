@@ -50,24 +50,41 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. They have to sort by that key, to become neighbours."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), with_twin)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a repeated three-word window. Sorting makes repeats neighbours."""
+    """How many words lie in a repeated three-word window.
+
+    Windows are first sorted as numbers, a hash followed by their start. Only those that share a
+    hash are spelled out and compared.
+    """
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def covered(ordered: Column) -> Column:
-        def positions(at: Column) -> Column:
-            starts = ordered[at - 1]["start"], ordered[at]["start"]
-            return F.array(*(start + step for start in starts for step in range(3)))
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        later = F.sequence(F.lit(1), F.size(ordered) - 1)
-        twins = F.filter(later, lambda at: ordered[at]["phrase"] == ordered[at - 1]["phrase"])
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1)
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, _let(F.sort_array(windows), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), as_number)
+    suspects = _sharing_a_key(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _sharing_a_key(F.transform(suspects, spelled_out), lambda one: one["phrase"])
+    covered = F.transform(repeated, lambda one: F.array(*(one["start"] + n for n in range(3))))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
 def _text_statistics(words: Column) -> Column:
