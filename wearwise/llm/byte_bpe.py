@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wearwise.llm.arrays import offsets_of
 from wearwise.llm.frames import computed, decoded, text_bytes, with_fields
