@@ -20,7 +20,7 @@ from wearwise.functions.sql import (
 from wearwise.operators import csv_files, csv_rules, ordering
 from wearwise.protocol import SCHEMA_VERSION
 from wearwise.readings import SOURCE_CONTRACT
-from wearwise.session import materialize, shuffle_width
+from wearwise.session import materialize, working_width
 
 PROVENANCE_FILE = "download_metadata.json"
 DELIVERED = "load_stage = 'delivered'"
@@ -186,7 +186,7 @@ def _folders(entries: DataFrame, files: DataFrame) -> DataFrame:
 
     Files are hashed as they are scanned, and what is not text, such as an archive, goes no further.
     """
-    width = shuffle_width(entries.sparkSession)
+    width = working_width(files)
     content = record(size="length(file_bytes)", sha256="sha2(file_bytes, 256)", text=_TEXT)
     reduced = files.select("snapshot_id", "file_name", *named(content=content))
     reduced = reduced.repartition(width, "snapshot_id").hint("merge")

@@ -130,6 +130,7 @@ class Fleet:
             *FEATURES,
             "pmod(xxhash64(request_id), lanes) AS lane",
         )
+        # The key is named anew, since both sides of a cogroup may not share a column.
         in_use = lanes.groups.selectExpr(
             "run_id AS run_id", "explode(sequence(0L, lanes - 1)) AS lane"
         )

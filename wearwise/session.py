@@ -78,6 +78,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def working_width(scanned: DataFrame) -> int:
+    """Partitions for hard work on a stored table: a few per split, and at least one per core."""
+    return max(task_slots(scanned.sparkSession), 4 * scanned.rdd.getNumPartitions())
+
+
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Stored rows that will be worked on hard, with a partition for every core.
 
