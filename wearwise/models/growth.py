@@ -97,16 +97,21 @@ def _blocks(shard: Sequence[dict], forest: int) -> list[Block]:
 
 
 def _pack_counts(histogram: Histogram) -> bytes:
-    columns = np.diff(histogram.cells, prepend=0), *histogram.counts
-    return pickle.dumps([own.astype(np.min_scalar_type(own.max(initial=0))) for own in columns])
+    """A bit mask of the filled cells, and their counts in the narrowest integers."""
+    is_filled = np.zeros(histogram.cells.max(initial=0) + 1, bool)
+    is_filled[histogram.cells] = True
+    narrow = (own.astype(np.min_scalar_type(own.max(initial=0))) for own in histogram.counts)
+    return pickle.dumps([np.packbits(is_filled), *narrow])
+
+
+def _unpack_counts(packed: pa.Scalar) -> Histogram:
+    mask, *counts = pickle.loads(packed.as_buffer())
+    return Histogram(np.flatnonzero(np.unpackbits(mask).view(bool)), np.array(counts, np.int64))
 
 
 def _total(counted: pa.Table) -> Histogram:
     """The sum of the histograms that some shards have packed for one grove."""
-    parts = (pickle.loads(packed.as_buffer()) for packed in counted["counts"])
-    return Histogram.total(
-        [Histogram(gaps.cumsum(dtype=np.int64), np.array(rest, np.int64)) for gaps, *rest in parts]
-    )
+    return Histogram.total(list(map(_unpack_counts, counted["counts"])))
 
 
 def _count_shard(

@@ -106,10 +106,15 @@ class Block:
             yield from self._nodes(tests[first : first + at_once])
 
 
+def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column.take(places, mode="wrap") for column in columns]
+
+
 class Histogram(NamedTuple):
     """The filled cells of some open nodes, in order of node, offered feature and bin.
 
     ``counts`` has three rows: draws of non-failures, draws of failures, and distinct drawn rows.
+    The last are counted only as far as the limits on leaves need them, which keeps a shuffle small.
     """
 
     cells: np.ndarray
@@ -180,19 +185,22 @@ class Grove(NamedTuple):
         packed = np.zeros((numbers.max() + 1) * node_cells, np.int64)
         for block in blocks:
             for tree, nodes in enumerate(block.nodes(self.tests)):
-                nodes = nodes.astype(np.intp)
                 draws = bootstrap_draws(block.tickets, self.keys[tree])
-                tallies = _TALLIES.take(draws + block.label_offsets, mode="wrap")
+                drawn = np.flatnonzero(draws > 0)
+                nodes, codes, kinds = _at(drawn, nodes, block.codes, draws + block.label_offsets)
+                nodes, tallies = nodes.astype(np.intp), _TALLIES.take(kinds, mode="wrap")
                 firsts = first_cells[tree].take(nodes, mode="wrap")
                 for offer, lift in enumerate(lifts[tree]):
                     cells = lift.take(nodes, mode="wrap")
-                    cells *= block.codes
+                    cells *= codes
                     cells >>= 56
                     cells += firsts
                     np.add.at(packed[offer * MAX_BINS :], cells.view(np.intp), tallies)
         cells = np.flatnonzero(packed[node_cells:] > 0)
         fields = packed[node_cells:][cells] >> _FIELD_BITS * np.arange(3)[:, None]
-        return Histogram(cells, fields & 2**_FIELD_BITS - 1)
+        fields &= 2**_FIELD_BITS - 1
+        fields[2] = fields[2].clip(max=2 * self.min_leaf_rows)
+        return Histogram(cells, fields)
 
     def histogram(self, blocks: Sequence[Block]) -> Histogram:
         """The counts of the open nodes. The histograms of shards add up."""
