@@ -183,12 +183,14 @@ class Grove(NamedTuple):
         numbers = self.is_open.cumsum().reshape(self.is_open.shape) * self.is_open
         first_cells = (numbers * node_cells).astype(np.uint64)
         packed = np.zeros((numbers.max() + 1) * node_cells, np.int64)
+        # add.at is many times slower on the copy of a dtype that an unpickled array has.
+        tally_of = _TALLIES.view(np.int64)
         for block in blocks:
             for tree, nodes in enumerate(block.nodes(self.tests)):
                 draws = bootstrap_draws(block.tickets, self.keys[tree])
                 drawn = np.flatnonzero(draws > 0)
                 nodes, codes, kinds = _at(drawn, nodes, block.codes, draws + block.label_offsets)
-                nodes, tallies = nodes.astype(np.intp), _TALLIES.take(kinds, mode="wrap")
+                nodes, tallies = nodes.astype(np.intp), tally_of.take(kinds, mode="wrap")
                 firsts = first_cells[tree].take(nodes, mode="wrap")
                 for offer, lift in enumerate(lifts[tree]):
                     cells = lift.take(nodes, mode="wrap")
