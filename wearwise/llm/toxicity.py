@@ -8,6 +8,7 @@ length.
 
 import json
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -83,11 +84,18 @@ def _stems(word: str) -> list[str]:
     return [edged[at : at + _STEM_LETTERS] for at in range(max(1, len(edged) - _STEM_LETTERS + 1))]
 
 
-def _stem_counts(texts: Iterable[list[list[str]]]) -> Counter:
+def _sentences(text: str) -> list[tuple[str, ...]]:
+    """The words of each sentence. Equal words share one string, which keeps a sample small."""
+    found = map(words_of, _SENTENCE_END.split(text))
+    return [tuple(map(sys.intern, words)) for words in found if words]
+
+
+def _stem_counts(texts: Iterable[list[tuple]], among: Counter | None = None) -> Counter:
     counts = Counter()
     for word, holders in Counter(chain.from_iterable(set(chain(*text)) for text in texts)).items():
         for stem in _stems(word):
-            counts[stem] += holders
+            if among is None or stem in among:
+                counts[stem] += holders
     return counts
 
 
@@ -97,18 +105,16 @@ def _label_sentences(toxic: Sequence[str], clean: Sequence[str]) -> tuple[list,
     Every sentence of a clean text is clean. A toxic text blames the few sentences whose words are
     most peculiar to toxic texts, so a text of one sentence simply keeps its label.
     """
-    toxic, clean = (
-        [[words for words in map(words_of, _SENTENCE_END.split(text)) if words] for text in texts]
-        for texts in (toxic, clean)
-    )
-    in_toxic, in_clean = _stem_counts(toxic), _stem_counts(clean)
+    toxic, clean = list(map(_sentences, toxic)), list(map(_sentences, clean))
+    in_toxic = _stem_counts(toxic)
+    in_clean = _stem_counts(clean, among=in_toxic)
     suspicion = {
         word: max(in_toxic[stem] / (in_clean[stem] + 1) for stem in _stems(word))
         for word in set(chain.from_iterable(chain(*toxic)))
     }
     blamed = {}
     for sentences in toxic:
-        suspects = {tuple(words): max(words, key=suspicion.get) for words in sentences}
+        suspects = {words: max(words, key=suspicion.get) for words in sentences}
         worst = sorted(suspects.items(), key=lambda entry: -suspicion[entry[1]])[:_TOP_MARGINS]
         blamed |= {
             words: word for words, word in worst if 2 * suspicion[word] >= suspicion[worst[0][1]]
