@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -27,9 +29,9 @@ def count(tokenizer_file):
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
-@pytest.fixture(scope="module")
-def counter(tokenizer_file):
-    return PrefixCounter(tokenizer_file.read_text())
+@pytest.fixture(scope="module", params=[1, 256])
+def counter(tokenizer_file, request):
+    return PrefixCounter(tokenizer_file.read_text(), remembered=request.param)
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -39,6 +41,15 @@ def test_every_prefix_has_the_count_of_the_library(counter, count, text):
     assert found == [count(text[: end + 1]) for end in range(len(text))]
 
 
+def test_a_word_without_end_takes_little_more_memory_than_its_counts(counter):
+    word = "漢字と東京，" * 2000
+    tracemalloc.start()
+    counter.steps(word)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2**20
+
+
 def test_stored_counts_answer_budget_questions(spark, tokenizer_file, count):
     texts = [*ODD_TEXTS, prose(1, 40), "internationalization, e.g.'s", "twice", "twice"]
     docs = documents(spark, [(None, text) for text in texts])

@@ -45,10 +45,19 @@ def _is_blocked(before: str, marks: str) -> bool:
     return bool(before) and len(classes) == 1 and classes != {0}
 
 
+def _recent(chain: tuple | None, links: int) -> tuple | None:
+    """A copy of a prefix or cell that looks back over no more than ``links`` earlier ones."""
+    return chain and (*chain[:-1], _recent(chain[-1], links - 1) if links else None)
+
+
 class PrefixCounter:
-    """Counts words one after another, and reuses the states of a start that two of them share."""
+    """Counts words one after another, and reuses the states of a start that two of them share.
 
-    def __init__(self, tokenizer_json: str):
+    States are kept for the first ``remembered`` characters of a word and for about as many of the
+    latest, so a text without any break takes no more memory than its counts.
+    """
+
+    def __init__(self, tokenizer_json: str, remembered: int = 256):
         settings, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         model = settings["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
@@ -64,7 +73,9 @@ class PrefixCounter:
         self._contractions = {
             piece: len(tokenizer.encode(piece, add_special_tokens=False)) for piece in _CONTRACTIONS
         }
-        self._word, self._prefixes, self._clusters, self._steps = "", [_EMPTY], [0], array("h")
+        self._remembered, self._longest_token = remembered, max(map(len, self._tokens))
+        # A state is a prefix, where its last cluster of characters starts, and the prefix there.
+        self._word, self._states, self._steps = "", [(_EMPTY, 0, _EMPTY)], array("h")
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Undo the merges of two tokens, latest first, and look for an earlier one across them."""
@@ -121,29 +132,39 @@ class PrefixCounter:
             return True
         return self._normalize(cluster + char) != self._normalize(cluster) + self._normal_form(char)
 
+    def _without_history(self, prefix: tuple) -> tuple:
+        """The same prefix, with only what the longest token and contraction look back at."""
+        count, kind, cell, char, earlier = prefix
+        return count, kind, _recent(cell, self._longest_token + 1), char, _recent(earlier, 1)
+
     def steps(self, word: str) -> bytes:
         """By how much each character changes the token count, as 16-bit integers."""
-        prefixes, clusters, steps, shared = self._prefixes, self._clusters, self._steps, 0
+        states, steps, remembered, shared = self._states, self._steps, self._remembered, 0
         for char, known in zip(word, self._word):
             if char != known:
                 break
             shared += 1
-        del prefixes[shared + 1 :], clusters[shared + 1 :], steps[shared:]
+        del states[shared + 1 :], steps[shared:]
+        prefix, start, at_start = states[-1]
         for at in range(shared, len(word)):
-            char, start = word[at], clusters[-1]
-            normal, prefix = self._normal_form(char), prefixes[at]
+            char, count = word[at], prefix[0]
+            normal = self._normal_form(char)
             if char < _FIRST_COMBINING:
-                start = at
+                start, at_start = at, prefix
             elif not _is_blocked(prefix[3], normal):
-                start = start if self._combines(word[start:at], char) else at
-                normal, prefix = self._normalize(word[start : at + 1]), prefixes[start]
+                if not self._combines(word[start:at], char):
+                    start, at_start = at, prefix
+                normal, prefix = self._normalize(word[start : at + 1]), at_start
             for normal_char in normal:
                 prefix = self._append(prefix, normal_char)
             for special in self._specials if char in self._special_ends else ():
                 if word.endswith(special, 0, at + 1):
-                    prefix, start = (prefixes[-len(special)][0] + 1, *_EMPTY[1:]), at + 1
-            steps.append(prefix[0] - prefixes[-1][0])
-            prefixes.append(prefix)
-            clusters.append(start)
-        self._word = word
+                    prefix = (count - sum(steps[at + 1 - len(special) :]) + 1, *_EMPTY[1:])
+                    start, at_start = at + 1, prefix
+            steps.append(prefix[0] - count)
+            if at < remembered:
+                states.append((prefix, start, at_start))
+            elif at % remembered == 0:
+                prefix = self._without_history(prefix)
+        self._word = word[:remembered]
         return steps.tobytes()
