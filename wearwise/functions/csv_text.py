@@ -72,6 +72,20 @@ def cell_kind(cell: str) -> str:
     )
 
 
+def column_kind(present: str, known_fit: str) -> str:
+    """The name of the narrowest kind that fits an array of present cells.
+
+    All of them fit the kind named ``known_fit``, and each narrower one is tried only until its
+    first misfit. So a sound column is settled by about one of its cells.
+    """
+    no_float, no_integer = (
+        f"exists({present}, cell -> NOT {matches('cell', kind)})" for kind in (_FLOAT, _INTEGER)
+    )
+    return f"""CASE WHEN size({present}) = 0 THEN 'empty'
+        WHEN {known_fit} = 'string' AND {no_float} THEN 'string'
+        WHEN {known_fit} != 'integer' AND {no_integer} THEN 'float' ELSE 'integer' END"""
+
+
 def typed_cell(cell: str, column: Field) -> str:
     """A cell as its column's type, or null. A bare cast would also accept padding and suffixes."""
     if column.sql_type == "string":

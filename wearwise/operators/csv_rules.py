@@ -61,15 +61,18 @@ def _canonical_cell() -> str:
         f"WHEN {literal(sql_type)} THEN string({csv_text.typed_cell('cell', column)} + 0)"
         for sql_type, column in numeric.items()
     )
-    return f"CASE spec.sql_type {branches} ELSE {csv_text.if_present('cell')} END"
+    parsed = f"CASE spec.sql_type {branches} ELSE {csv_text.if_present('cell')} END"
+    # Nearly half of all cells are flags, which are canonical as they stand.
+    return f"if(cell IN ('0', '1') AND spec.kind != 'float', cell, {parsed})"
 
 
 def _column_violations() -> list[str]:
-    """SQL over a ``field``: its spec, the kinds of its cells and its non-null values."""
+    """SQL over a ``field``: its spec, its present cells and their non-null values."""
     name, values = "field.spec.name", "field.values"
     numbers, distinct = f"CAST({values} AS array<double>)", f"array_distinct({values})"
-    missing, seen = _count("field.kinds", "item = 0"), f"sort_array({distinct})"
-    inferred = f"{literal(csv_text.CELL_KINDS)}[coalesce(array_max(field.kinds), 0)]"
+    unparsed, seen = f"size(field.present) - size({values})", f"sort_array({distinct})"
+    known_fit = f"if({unparsed} = 0, field.spec.kind, 'string')"
+    inferred = csv_text.column_kind("field.present", known_fit)
     types, classes = literal(_CONTRACT.categories), literal(["0", "1"])
 
     def rule(rule_name: str, count: str, applies: str = "true", **observed: str) -> str:
@@ -77,8 +80,8 @@ def _column_violations() -> list[str]:
         return f"if({applies} AND {count} > 0, {found}, NULL)"
 
     return [
-        rule("'missing_cells'", missing),
-        rule("'unparsed_cells'", f"size(field.kinds) - {missing} - size({values})"),
+        rule("'missing_cells'", "size(typed) - size(field.present)"),
+        rule("'unparsed_cells'", unparsed),
         rule(
             "'column_type'",
             f"int({inferred} != field.spec.kind)",
@@ -127,15 +130,20 @@ def _column_violations() -> list[str]:
         rule("'udi_not_positive'", _count(numbers, "item <= 0"), f"{name} = 'udi'"),
         rule(
             "'product_id_format'",
-            "size(field.kinds) - " + _count(values, f"item RLIKE r'{PRODUCT_ID_PATTERN}'"),
+            "size(typed) - " + _count(values, f"item RLIKE r'{PRODUCT_ID_PATTERN}'"),
             f"{name} = 'product_id'",
         ),
     ]
 
 
-def _repeats(names: tuple[str, ...]) -> str:
-    keys = f"transform(typed, item -> to_json(array({', '.join(map(_value, names))})))"
-    return f"size(typed) - size(array_distinct({keys}))"
+def _repeats(key: str) -> str:
+    return f"size(typed) - size(array_distinct(transform(typed, item -> {key})))"
+
+
+def _duplicate_rows() -> str:
+    """Whole rows are compared only in a file whose first identifier does not tell them apart."""
+    whole = f"to_json(array({', '.join(map(_value, _CONTRACT.columns))}))"
+    return f"if({_repeats(_value(_CONTRACT.identifiers[0]))} = 0, 0, {_repeats(whole)})"
 
 
 def judge_values(read: DataFrame) -> DataFrame:
@@ -145,25 +153,26 @@ def judge_values(read: DataFrame) -> DataFrame:
     without violations. The rows need ``expected_rows``.
     """
     typed_line = f"zip_with({_SPECS}, line, (spec, cell) -> {_canonical_cell()})"
-    texts = f"transform(records, line -> {csv_text.present_cell('line', 'spec.place')})"
+    texts = "transform(records, line -> get(line, spec.place))"
     field = record(
         spec="spec",
-        kinds=f"transform({texts}, cell -> {csv_text.cell_kind('cell')})",
+        present=f"filter({texts}, cell -> {csv_text.if_present('cell')} IS NOT NULL)",
         values="array_compact(transform(typed, line -> line[spec.place]))",
     )
     by_column = f"transform(fields, field -> array({', '.join(_column_violations())}))"
     wrong_prefix = f"{_value(_CONTRACT.category)} != left({_value('product_id')}, 1)"
     by_row = [
         violation("'row_count'", "abs(size(typed) - expected_rows)"),
-        violation("'duplicate_rows'", _repeats(_CONTRACT.columns)),
+        violation("'duplicate_rows'", _duplicate_rows()),
         violation("'type_prefix'", _count("typed", wrong_prefix), literal(_CONTRACT.category)),
     ]
     findings = f"array({', '.join(by_row)}) || flatten({by_column})"
     label, modes = _value(_CONTRACT.label), ", ".join(map(_value, _CONTRACT.flags))
+    features = ", ".join(map(_value, _CONTRACT.features))
     summary = {
         "row_count": "size(typed)",
         "failures": _count("typed", f"{label} = '1'"),
-        "duplicate_feature_rows": _repeats(_CONTRACT.features),
+        "duplicate_feature_rows": _repeats(f"concat_ws(',', {features})"),
         "mode_disagreements": _count("typed", f"{label} != greatest({modes})"),
     }
     results = {
