@@ -141,6 +141,38 @@ def test_rows_are_duplicates_by_value_and_not_by_spelling(spark, tmp_path, grid)
     assert found == {"row_count", "duplicate_rows", "udi_repeats", "product_id_repeats"}
 
 
+def test_a_column_has_the_widest_kind_of_its_cells(spark, tmp_path, grid):
+    # The column, its first four cells, its last cell, and the kind that is reported as wrong.
+    cases = [
+        ("torque_nm", "1", "0", "integer"),
+        ("torque_nm", "1", "0.5", None),
+        ("torque_nm", "1.5", "1.5 ", "string"),
+        ("torque_nm", "", "NaN", "empty"),
+        ("twf", "0", "9" * 30, None),
+        ("twf", "0", "1e0", "float"),
+        ("product_type", "1", "0", "integer"),
+        ("product_type", "1", "inf", "float"),
+        ("product_type", "1", "L", None),
+    ]
+    made = []
+    for number, (column, usual, last, _) in enumerate(cases):
+        edited = [list(line) for line in grid]
+        for line, cell in zip(edited[1:], [usual] * 4 + [last], strict=True):
+            line[SOURCE_COLUMNS.index(column)] = cell
+        made.append(made_up.delivery(number, made_up.csv_of(edited)))
+    found = queries.explain_failed_deliveries(spark, write_deliveries(tmp_path, made))
+    kinds = found.where("rule_name = 'column_type'").select("snapshot_id", "observed_values")
+    assert dict(kinds.collect()) == {n: [kind] for n, (*_, kind) in enumerate(cases) if kind}
+
+
+def test_equal_rows_without_an_identifier_are_duplicates(spark, tmp_path, grid):
+    grid[1][0] = ""
+    grid[2] = ["NaN", *grid[1][1:]]
+    folder = write_deliveries(tmp_path, [made_up.delivery(1, made_up.csv_of(grid))])
+    found = queries.explain_failed_deliveries(spark, folder).where("rule_name = 'duplicate_rows'")
+    assert [row.violations for row in found.collect()] == [1]
+
+
 def test_reruns_touch_nothing_and_add_only_new_snapshots(spark, tmp_path, out, grid):
     first, second = (made_up.delivery(number, made_up.csv_of(grid)) for number in (1, 2))
     jobs = (queries.snapshot_intake, queries.validate_snapshots, queries.ingest_snapshot_csv)
