@@ -1,3 +1,4 @@
+import random
 import tracemalloc
 
 import numpy as np
@@ -16,6 +17,15 @@ FRAGMENTS = [
     *"aelrstvdmAÉéß''!.<|>1٣½ \n\xa0İΣ漢😀̸̣́한ཱིÅ",
     *["the", "ing", "<|endoftext|>", "<|startoftext|", "<|ENDOFTEXT|>"],
 ]
+# Combining marks of several classes: Latin, Thai, Arabic, some that decompose, and recent ones.
+MARKS = [
+    "\u0301\u0316\u0334",
+    "\u0300\u0307\u0323\u0327\u0345\u0361",
+    "\u0e38\u0e39\u0e48\u0e49",
+    "\u064e\u064f\u0650\u0651",
+    "\u0344\u0f73\u0f74\u0316",
+    "\u0301\u0316" * 40 + "\u1df9\u1ac1",
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +60,30 @@ def test_a_word_without_end_takes_little_more_memory_than_its_counts(counter):
     assert peak < 2**20
 
 
+@pytest.mark.parametrize("marks", MARKS, ids=range(len(MARKS)))
+@pytest.mark.parametrize("base", ["", "e", "İ", "it'"])
+def test_every_prefix_of_a_heap_of_marks_has_the_count_of_the_library(counter, count, base, marks):
+    # Deliberately corrupted text, made up for this test.
+    text = base + "".join(random.Random(base).choices(marks, k=300)) + "'s" + marks
+    found = np.frombuffer(counter.steps(text), np.int16).cumsum().tolist()
+    assert found == [count(text[: end + 1]) for end in range(len(text))]
+
+
+def test_the_work_on_marks_of_mixed_classes_grows_linearly(counter, count, monkeypatch):
+    append, work = counter._append, []
+
+    def counted_append(prefix, char):
+        work[-1] += 1
+        return append(prefix, char)
+
+    monkeypatch.setattr(counter, "_append", counted_append)
+    for size in (1000, 4000):
+        work.append(0)
+        text = "e" + "".join(random.Random(size).choices(MARKS[1], k=size))
+        assert np.frombuffer(counter.steps(text), np.int16).sum() == count(text)
+    assert work[1] < 5 * work[0]
+
+
 def test_stored_counts_answer_budget_questions(spark, tokenizer_file, count):
     texts = [*ODD_TEXTS, prose(1, 40), "internationalization, e.g.'s", "twice", "twice"]
     docs = documents(spark, [(None, text) for text in texts])

@@ -9,7 +9,10 @@ import json
 import math
 import unicodedata
 from array import array
-from functools import cache, lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import cache, lru_cache, reduce
+from itertools import groupby
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,6 +23,8 @@ _PIECES = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"
 _SPACE, _DIGIT, _LETTER, _SIGN = range(4)
 # No character below this one combines with those before it.
 _FIRST_COMBINING = "\N{COMBINING GRAVE ACCENT}"
+# Marks of the lowest and of the highest combining class.
+_LOWEST_MARK, _HIGHEST_MARK = "\N{COMBINING TILDE OVERLAY}", "\N{COMBINING GREEK YPOGEGRAMMENI}"
 
 # A prefix is (token count, kind of its open piece, cell of its last byte, last character, prefix
 # before that). A cell is (token count, last token, last byte, cell before it).
@@ -39,10 +44,36 @@ def check_supported(tokenizer_json: str) -> None:
         raise ValueError("Prefix counts need a lower-casing byte-level BPE with word ends.")
 
 
-def _is_blocked(before: str, marks: str) -> bool:
-    """Whether combining marks follow one of their own class, and so neither move nor merge."""
-    classes = set(map(unicodedata.combining, before + marks))
-    return bool(before) and len(classes) == 1 and classes != {0}
+@dataclass
+class _Run:
+    """Characters of one combining class and, by the state before them, how far they are solved."""
+
+    mark_class: int
+    chars: list[str]
+    solved: dict[tuple, tuple[int, tuple]] = field(default_factory=dict)
+
+
+@dataclass
+class _Cluster:
+    """The normal form of a character with its marks, which sorts these into a run per class."""
+
+    normalize: Callable[[str], str]
+    mark_class: Callable[[str], int]
+    start: int
+    end: int
+    runs: list[_Run] = field(default_factory=list)
+
+    def extend(self, word: str, end: int) -> None:
+        """Take in the word up to ``end``. A mark just lengthens a run that its class has."""
+        # A single mark may instead be the dot that lowering splits off a capital I.
+        growing = {run.mark_class: run for run in self.runs if run.mark_class and run.chars[1:2]}
+        added, self.end = self.normalize(word[self.end : end]), end
+        if all(self.mark_class(char) in growing for char in added):
+            for char in added:
+                growing[self.mark_class(char)].chars.append(char)
+        else:
+            whole = self.normalize(word[self.start : end]) if self.runs else added
+            self.runs = [_Run(own, list(chars)) for own, chars in groupby(whole, self.mark_class)]
 
 
 def _recent(chain: tuple | None, links: int) -> tuple | None:
@@ -70,6 +101,7 @@ class PrefixCounter:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._normal_form, self._describe = cache(self._normalize), cache(self._kind_and_bytes)
         self._may_follow = lru_cache(2**17)(self._stays_apart)
+        self._mark_class = cache(self._combining_class)
         self._contractions = {
             piece: len(tokenizer.encode(piece, add_special_tokens=False)) for piece in _CONTRACTIONS
         }
@@ -127,9 +159,44 @@ class PrefixCounter:
         cell = self._extend(cell, symbols[-1] + self._word_end)
         return cell[0], kind, cell, char, prefix
 
-    def _combines(self, cluster: str, char: str) -> bool:
-        if unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
-            return True
+    def _shifted(self, prefix: tuple, by: int) -> tuple:
+        """A prefix that ends in marks, without history and with ``by`` added to its counts."""
+
+        def moved(cell: tuple | None, links: int) -> tuple | None:
+            return cell and (cell[0] + by, *cell[1:3], moved(cell[3], links - 1) if links else None)
+
+        count, kind, cell, char, _ = prefix
+        return count + by, kind, moved(cell, self._longest_token + 1), char, None
+
+    def _append_run(self, prefix: tuple, run: _Run) -> tuple:
+        """The state after a run, which goes on from where it was left after an equal state.
+
+        A mark of a lower class is put in before the run. A few marks into the run that changes
+        little but the counts, so the rest need not be solved again.
+        """
+        stride = self._longest_token
+        prefix = reduce(self._append, run.chars[:stride], prefix)
+        if len(run.chars) <= stride:
+            return prefix
+        entered = self._shifted(prefix, -prefix[0])
+        done, reached = run.solved.get(entered, (stride, entered))
+        for at in range(done, len(run.chars), stride):
+            reached = self._shifted(reduce(self._append, run.chars[at : at + stride], reached), 0)
+        run.solved[entered] = len(run.chars), reached
+        return self._shifted(reached, prefix[0])
+
+    def _combining_class(self, char: str) -> int:
+        """The class of a character's first part; 0 if the tokenizer does not know it as a mark."""
+        mark = unicodedata.normalize("NFD", char)[0]
+        unsorted = _HIGHEST_MARK + mark + _LOWEST_MARK
+        return unicodedata.combining(mark) if self._normalize(unsorted) != unsorted else 0
+
+    def _is_blocked(self, before: str, marks: str) -> bool:
+        """Whether combining marks follow one of their own class, and so neither move nor merge."""
+        classes = set(map(self._mark_class, before + marks))
+        return bool(before) and len(classes) == 1 and classes != {0}
+
+    def _merges(self, cluster: str, char: str) -> bool:
         return self._normalize(cluster + char) != self._normalize(cluster) + self._normal_form(char)
 
     def _without_history(self, prefix: tuple) -> tuple:
@@ -145,16 +212,19 @@ class PrefixCounter:
                 break
             shared += 1
         del states[shared + 1 :], steps[shared:]
-        prefix, start, at_start = states[-1]
+        (prefix, start, at_start), cluster = states[-1], None
         for at in range(shared, len(word)):
             char, count = word[at], prefix[0]
             normal = self._normal_form(char)
             if char < _FIRST_COMBINING:
                 start, at_start = at, prefix
-            elif not _is_blocked(prefix[3], normal):
-                if not self._combines(word[start:at], char):
-                    start, at_start = at, prefix
-                normal, prefix = self._normalize(word[start : at + 1]), at_start
+            elif not self._mark_class(char) and not self._merges(word[start:at], char):
+                start, at_start = at, prefix
+            elif not self._is_blocked(prefix[3], normal):
+                if cluster is None or cluster.start != start:
+                    cluster = _Cluster(self._normalize, self._mark_class, start, start)
+                cluster.extend(word, at + 1)
+                normal, prefix = "", reduce(self._append_run, cluster.runs, at_start)
             for normal_char in normal:
                 prefix = self._append(prefix, normal_char)
             for special in self._specials if char in self._special_ends else ():
