@@ -19,10 +19,11 @@ from tests.plain.documents import sha256
 from tests.plain.learning import ranking_metrics
 from tests.support import assert_same, input_rows, only, records, rewrite, usable_rows, write_table
 from wearwise.errors import ContractError, IntegrityError
-from wearwise.models import bundle, forest, trees
+from wearwise.models import bundle, forest, growth, trees
 from wearwise.models.encoding import fit_encodings
 from wearwise.plans.training import queries
 from wearwise.readings import FEATURES
+from wearwise.session import TASK_ROWS, task_slots
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import HAS_FOLD, usable_training
 
@@ -144,6 +145,24 @@ def test_forest_is_the_same_however_the_rows_are_sharded(rows, few_trees, tight_
     ]
 
 
+def test_a_task_sends_one_histogram_for_all_its_stretches(
+    spark, rows, few_trees, tight_limits, monkeypatch
+):
+    split, sent = growth._split_groves, []
+
+    def measured_split(counted, groves):
+        if not sent:
+            sent.extend(row["count"] for row in counted.groupBy("grove").count().collect())
+        return split(counted, groves)
+
+    monkeypatch.setattr(growth, "_split_groves", measured_split)
+    # About five stretches for every core.
+    spark.conf.set(TASK_ROWS, max(1, rows.count() // (20 * task_slots(spark))))
+    stretched = fit(rows)
+    assert max(sent) <= max(2, task_slots(spark))
+    assert all(stretched[fold].parameters() == few_trees[fold].parameters() for fold in few_trees)
+
+
 def test_nothing_of_a_fold_reaches_its_forest(rows, few_trees):
     changes = {"machine_failure": "1 - machine_failure", "torque_nm": "torque_nm / 3"}
     flipped = fit(

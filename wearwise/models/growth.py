@@ -1,15 +1,17 @@
 """The Spark job that grows trees level by level, as in PLANET (Panda et al., 2009).
 
 For each level, tasks count their shard of the rows into histograms, a shuffle adds these up per
-grove of trees, and each grove picks its splits. No task sees more than its shard. What is sent
-out and collected between levels is the trees themselves, a few kilobytes each.
+grove of trees, and each grove picks its splits. A task reads its shard a stretch at a time and
+sends only the sum. What is sent out and collected between levels is the trees themselves, a few
+kilobytes each.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwise.functions.sql import literal
 from wearwise.models.trees import BLOCK_ROWS, Block, Grove, Histogram, encode
 from wearwise.readings import FEATURES, LABEL
 from wearwise.session import materialize, task_rows, task_slots
@@ -25,9 +28,10 @@ from wearwise.session import materialize, task_rows, task_slots
 # The most shards whose histograms one task adds up; beyond that they are added in stages.
 FAN_IN = 32
 
-# A coded row takes 16 bytes per forest, so a shard may hold this many times the usual rows of a
-# task.
-_SHARD_FACTOR = 4
+# Coded rows are small, so a stretch may hold this many times the usual rows of a task.
+_STRETCH_FACTOR = 4
+# The most stretches of a shard, which bounds the work that is lost with a task.
+_STRETCHES_PER_SHARD = 16
 _COUNTED = "grove int, shard int, counts binary"
 
 Edges = Sequence[Sequence[float]]
@@ -38,15 +42,21 @@ class _Grid(NamedTuple):
 
     shards: int
     teams: int
+    stretch_rows: int
 
     @classmethod
     def for_rows(cls, rows: DataFrame, grove_count: int) -> "_Grid":
         """Few and large shards, since each has histograms of its own; spare cores form teams."""
-        slots, shard_rows = task_slots(rows.sparkSession), task_rows(rows.sparkSession)
-        fewest = max(2, math.ceil(rows.count() / (_SHARD_FACTOR * shard_rows)))
+        slots = task_slots(rows.sparkSession)
+        stretch_rows = _STRETCH_FACTOR * task_rows(rows.sparkSession)
+        stretches = math.ceil(rows.count() / stretch_rows)
+        fewest = max(2, min(stretches, slots), math.ceil(stretches / _STRETCHES_PER_SHARD))
         teams = min(max(slots // fewest, 1), grove_count)
         at_once = slots // teams
-        return cls(at_once * math.ceil(fewest / at_once), teams)
+        return cls(at_once * math.ceil(fewest / at_once), teams, stretch_rows)
+
+    def team_of(self, grove: int, grove_count: int) -> int:
+        return grove * self.teams // grove_count
 
 
 def _freeze(grove: Grove) -> bytes:
@@ -71,28 +81,42 @@ def _pack_rows(
             yield pa.record_batch({"forest": [forest], "pairs": [pairs.tobytes()]})
 
 
-def _deal(rows: DataFrame, edges: Mapping[int, Edges], grid: _Grid) -> DataFrame:
-    """One partition per task of the grid.
+def _deal(
+    rows: DataFrame, edges: Mapping[int, Edges], roots: Sequence[Grove], grid: _Grid
+) -> DataFrame:
+    """One partition per task of the grid, with the rows of its team's forests one after another.
 
-    The rows are sorted only so that a retried task packs the same bytes as the lost one.
+    The rows are sorted by ticket only so that a retried task packs the same bytes as the lost one.
     """
+    teams = [set() for _ in edges]
+    for number, grove in enumerate(roots):
+        teams[grove.forest].add(grid.team_of(number, len(roots)))
     packed = (
         rows.repartition(grid.shards, "ticket")
         .sortWithinPartitions("ticket")
         .mapInArrow(partial(_pack_rows, edges), "forest bigint, pairs binary")
         .withColumn("shard", F.spark_partition_id())
-        .withColumn("team", F.explode(F.lit(list(range(grid.teams)))))
+        .withColumn("team", F.expr(f"explode({literal(map(sorted, teams))}[forest])"))
     )
     if grid.teams > 1:
         task = F.col("shard") * grid.teams + F.col("team")
         packed = packed.repartitionById(grid.shards * grid.teams, task)
-    return materialize(packed)
+    return materialize(packed.sortWithinPartitions("forest"))
+
+
+def _stretches(pieces: Iterable[dict], stretch_rows: int) -> Iterator[np.ndarray]:
+    """The coded rows of some pieces, at most so many at a time. The last stretch may be empty."""
+    waiting, size = bytearray(), 2 * np.int64().nbytes * stretch_rows
+    for piece in pieces:
+        waiting += piece["pairs"]
+        while len(waiting) > size:
+            yield np.frombuffer(waiting[:size], np.int64).reshape(-1, 2)
+            del waiting[:size]
+    yield np.frombuffer(waiting, np.int64).reshape(-1, 2)
 
 
-def _blocks(shard: Sequence[dict], forest: int) -> list[Block]:
-    packed = b"".join(piece["pairs"] for piece in shard if piece["forest"] == forest)
-    pairs = np.frombuffer(packed, np.int64).reshape(-1, 2)
-    parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS)) if packed else []
+def _blocks(pairs: np.ndarray) -> list[Block]:
+    parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS)) if len(pairs) else []
     return [Block(*part.T.copy()) for part in parts]
 
 
@@ -104,29 +128,40 @@ def _pack_counts(histogram: Histogram) -> bytes:
     return pickle.dumps([np.packbits(is_filled), *narrow])
 
 
-def _unpack_counts(packed: pa.Scalar) -> Histogram:
-    mask, *counts = pickle.loads(packed.as_buffer())
+def _unpack_counts(packed: bytes | pa.Buffer) -> Histogram:
+    mask, *counts = pickle.loads(packed)
     return Histogram(np.flatnonzero(np.unpackbits(mask).view(bool)), np.array(counts, np.int64))
 
 
 def _total(counted: pa.Table) -> Histogram:
     """The sum of the histograms that some shards have packed for one grove."""
-    return Histogram.total(list(map(_unpack_counts, counted["counts"])))
+    return Histogram.total([_unpack_counts(packed.as_buffer()) for packed in counted["counts"]])
+
+
+def _count_forest(groves: Mapping[int, Grove], stretches: Iterable[np.ndarray]) -> dict[int, bytes]:
+    """Each grove's histogram of all stretches. The sums wait for the next stretch packed."""
+    sums = {}
+    for blocks in map(_blocks, stretches):
+        for number, grove in groves.items():
+            so_far = [_unpack_counts(sums[number])] if number in sums else []
+            sums[number] = _pack_counts(Histogram.total([*so_far, grove.histogram(blocks)]))
+    return sums
 
 
 def _count_shard(
-    groves: Broadcast, teams: int, batches: Iterator[pa.RecordBatch]
+    groves: Broadcast, grid: _Grid, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    shard = [piece for batch in batches for piece in batch.to_pylist()]
-    if not shard:
-        return
-    numbers = np.array_split(np.arange(len(groves.value)), teams)[shard[0]["team"]]
-    own = {number: _thaw(groves.value[number]) for number in numbers}
-    for forest, of_forest in groupby(own, lambda number: own[number].forest):
-        blocks, place = _blocks(shard, forest), np.int32([shard[0]["shard"]])
-        for number in of_forest:
-            counts = _pack_counts(own[number].histogram(blocks))
-            yield pa.record_batch({"grove": np.int32([number]), "shard": place, "counts": [counts]})
+    thawed = list(map(_thaw, groves.value))
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for (shard, team, forest), of_forest in groupby(pieces, itemgetter("shard", "team", "forest")):
+        own = {
+            number: grove
+            for number, grove in enumerate(thawed)
+            if grove.forest == forest and grid.team_of(number, len(thawed)) == team
+        }
+        for number, counts in _count_forest(own, _stretches(of_forest, grid.stretch_rows)).items():
+            place = {"grove": np.int32([number]), "shard": np.int32([shard])}
+            yield pa.record_batch({**place, "counts": [counts]})
 
 
 def _add_shards(counted: pa.Table) -> pa.Table:
@@ -156,10 +191,10 @@ def grow(
     ``edges`` has, in the order of the forests, the fold that each leaves out and its bin edges.
     """
     groves, grid = list(map(_freeze, roots)), _Grid.for_rows(rows, len(roots))
-    dealt = _deal(rows, edges, grid)
+    dealt = _deal(rows, edges, roots, grid)
     for _ in range(depth):
         so_far = rows.sparkSession.sparkContext.broadcast(groves)
-        counted = dealt.mapInArrow(partial(_count_shard, so_far, grid.teams), _COUNTED)
+        counted = dealt.mapInArrow(partial(_count_shard, so_far, grid), _COUNTED)
         partial_sums = grid.shards
         while partial_sums > fan_in:
             partial_sums = math.ceil(partial_sums / fan_in)
