@@ -29,9 +29,7 @@ ODD_TEXTS = [
 ]
 
 # Names that operators use for their own intermediate columns.
-CLASHING = [
-    "row_key", "Verdict", "fields", "cell", "number", "line", "count", "a.b", "original_row"
-]
+CLASHING = ["row_key", "Verdict", "fields", "cell", "number", "line", "count", "a.b", "others"]
 
 
 def prose(seed: int, words: int) -> str:

@@ -8,6 +8,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, query_documents, sha256, untouched
 from tests.support import assert_same, file_states, input_rows, records, stored
 from wearwise.catalog import plain_sql
+from wearwise.llm.frames import on_columns
 from wearwise.llm.queries import deduplicated_substrings, quality_verdicts, simhash_classes
 from wearwise.session import materialize
 
@@ -52,6 +53,25 @@ def test_stages_take_odd_rows_and_keep_clashing_columns(spark, corpus):
     assert len(records(last(spark, docs, corpus))) == docs.count()
 
 
+@pytest.mark.parametrize("extra", [{}, {"odd`name.": 7}])
+def test_a_stage_carries_each_text_only_once(spark, extra):
+    def shout(own):
+        assert repr(records(own)).count("some words") == 1
+        return own.withColumn("text", F.upper("text"))
+
+    row = {"doc_id": 1, **extra, "text": "some words"}
+    docs = spark.range(1).select(*(F.lit(value).alias(name) for name, value in row.items()))
+    changed = on_columns(docs, ["doc_id", "text"], shout)
+    assert changed.columns == list(row) and records(changed) == [row | {"text": "SOME WORDS"}]
+
+
+def test_stages_take_a_table_of_only_the_columns_that_they_need(spark, corpus):
+    docs = documents(spark, [(1, prose(1, 60), "host")])
+    judged = corpus_pipeline.quality_rules(spark, docs.select("doc_id", "text", "source"), corpus)
+    cleaned = corpus_pipeline.line_dedup(spark, materialize(judged).drop("source"), corpus)
+    assert records(cleaned) == [{"doc_id": 1, "text": prose(1, 60)}]
+
+
 def test_stages_take_an_empty_table(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert records(stage(spark, documents(spark, []), corpus)) == []

@@ -73,8 +73,9 @@ def on_columns(
     rows: DataFrame, columns: Sequence[str], operator: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Let an operator see and change only ``columns``. The result has the columns of ``rows``."""
-    changed = operator(rows.select(*columns, F.struct("*").alias("original_row")))
-    sources = {name: F.col("original_row")[name] for name in rows.columns}
+    others = (f"`{name.replace('`', '``')}`" for name in rows.columns if name not in columns)
+    changed = operator(rows.select(*columns, F.struct(*others).alias("others")))
+    sources = {name: F.col("others")[name] for name in rows.columns}
     sources |= {name: F.col(name) for name in columns}
     return changed.select(*(source.alias(name) for name, source in sources.items()))
 
