@@ -56,19 +56,21 @@ def test_slices_follow_the_rows_of_a_task_and_not_the_shuffle_width(spark, tight
     assert totals["n_so_far"].to_pylist() == list(range(1, 80_001))
 
 
-def test_a_key_too_hot_for_its_salts_gets_lanes(spark, tight_limits, monkeypatch):
-    rows = spark.range(90_000).selectExpr("id AS row_id", "if(id % 3 = 0, id % 7, 9) AS key")
-    figures = F.expr(skew.salts_in_use()).alias("salts"), F.max("row_id").alias("last")
-    lookup, join, loads = skew.Lookup.of(rows.groupBy("key").agg(*figures)), skew.join_salted, []
-
-    def measured_join(asking, groups, keys, how):
+@pytest.mark.parametrize("row_key", ["row_id", "attempt_id"])
+def test_a_key_too_hot_for_its_salts_gets_lanes(spark, tight_limits, monkeypatch, row_key):
+    rows = spark.range(90_000).selectExpr(f"id AS {row_key}", "if(id % 3 = 0, id % 7, 9) AS key")
+    figures = F.expr(skew.salts_in_use(row_key)).alias("salts"), F.max(row_key).alias("last")
+    lookup = skew.Lookup.of(rows.groupBy("key").agg(*figures), row_key)
+    join, loads = skew.join_salted, []
+
+    def measured_join(asking, groups, keys, *options):
         loads.extend(row["count"] for row in asking.groupBy(*keys).count().collect())
-        return join(asking, groups, keys, how)
+        return join(asking, groups, keys, *options)
 
     monkeypatch.setattr(skew, "join_salted", measured_join)
     joined = lookup.join(rows, ["key"]).groupBy("key").agg(F.count("*"), F.min("last"))
     assert set(joined.collect()) == set(
-        rows.groupBy("key").agg(F.count("*"), F.max("row_id")).collect()
+        rows.groupBy("key").agg(F.count("*"), F.max(row_key)).collect()
     )
     assert max(loads) / 64 < 150
 
@@ -87,6 +89,12 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, skewed, p
     assert_same(wide.groupBy("key").count(), records(narrow.groupBy("key").count()))
 
 
+def test_the_measured_size_of_a_map_covers_its_keys_and_values(spark):
+    entry = "map(repeat('k', 300), repeat('v', 700), 'empty', NULL)"
+    maps = spark.range(11).selectExpr(f"if(id = 0, NULL, {entry}) AS fields")
+    assert 10_000 < skew.measured_bytes(maps) < 12_000
+
+
 @pytest.mark.parametrize("name", ["fold_metrics", "average_ranks", "logistic_out_of_fold_scores"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, small_tables, name):
     result = JOBS[name](spark, small_tables)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wearwise.functions.sql import literal, named
 from wearwise.operators import metrics
-from wearwise.operators.skew import join_salted, salts_in_use
+from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.session import materialize
 
 AP_TOLERANCE = 0.005
@@ -62,7 +62,7 @@ def _exact_where_unproven(
     unproven = estimates.where("NOT proven").select(*by, "salts")
     if unproven.isEmpty():
         return proven
-    curve = metrics.score_curve(join_salted(scores, unproven, by), by)
+    curve = metrics.score_curve(Lookup.of(unproven).join(scores, by), by)
     return proven.union(exact(curve).select(*proven.columns))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wearwise.functions.digests import fingerprint
 from wearwise.functions.sql import fan_out, literal, named, record
-from wearwise.operators.skew import Lookup, join_salted, salts_in_use
+from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.readings import TableContract
 from wearwise.session import materialize
 
@@ -70,7 +70,7 @@ def equal_snapshots(rows: DataFrame, contract: TableContract) -> DataFrame:
     firsts = prints.groupBy("fingerprint").agg(
         *named(first_equal_snapshot="min(snapshot_id)", salts=salts_in_use("snapshot_id"))
     )
-    matched = join_salted(prints, firsts, ["fingerprint"], row_key="snapshot_id")
+    matched = Lookup.of(firsts, row_key="snapshot_id").join(prints, ["fingerprint"])
     return matched.select(*prints.columns, "first_equal_snapshot")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wearwise.functions.sql import all_of, first_label, literal, named, record
 from wearwise.operators import runs
-from wearwise.operators.skew import join_salted, salts_in_use
+from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.protocol import ACCESS_COMPLETE, ACCESS_STARTED
 
 ELIGIBLE = "gate_passed AND confirmed"
@@ -37,7 +37,8 @@ def access_decisions(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
         "granted",
     )
     return (
-        join_salted(attempts, holdouts, ["holdout_sha256"], row_key="attempt_id")
+        Lookup.of(holdouts, row_key="attempt_id")
+        .join(attempts, ["holdout_sha256"])
         .select(
             "*", *named(entry=f"coalesce(listed, if(first < {_ATTEMPT}, {granted_entry}, NULL))")
         )

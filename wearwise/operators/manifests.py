@@ -7,7 +7,7 @@ from wearwise.functions.digests import SHA256_PATTERN
 from wearwise.functions.documents import Member, same_json, with_document
 from wearwise.functions.sql import all_of, fan_out, first_label, literal, matches, named, record
 from wearwise.operators.runs import RUN_MANIFEST, run_documents
-from wearwise.operators.skew import join_salted, salts_in_use
+from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.protocol import HOLDOUT_FRACTION, SCHEMA_VERSION, SEED
 from wearwise.readings import HEADERS, LABEL, MODELLING_COLUMNS, TYPE, TYPES, USABLE
 
@@ -117,11 +117,14 @@ def differences_from_runs(run_files: DataFrame, manifests: DataFrame) -> DataFra
     def fields(section: Member) -> str:
         return f"coalesce(transform_values({section.members}, (key, item) -> to_json(item)), map())"
 
+    of_splits = named(**{f"current_{name}": fields(_MANIFEST[name]) for name in SECTIONS})
+    splits = Lookup.of(current.select("snapshot_id", "salts", *of_splits), row_key="run_id")
+    unparsed = run_files.where(f"file_name = {literal(RUN_MANIFEST.name)}")
     sections = (
         record(
             section_name=literal(name),
             in_run=fields(Member("document")[name]),
-            in_split=fields(_MANIFEST[name]),
+            in_split=f"current_{name}",
         )
         for name in SECTIONS
     )
@@ -134,7 +137,7 @@ def differences_from_runs(run_files: DataFrame, manifests: DataFrame) -> DataFra
         }
     )
     return (
-        join_salted(runs, current, ["snapshot_id"], row_key="run_id")
+        splits.join(runs, ["snapshot_id"], same_keys=unparsed)
         .select("run_id", fan_out(sections))
         .selectExpr("*", "explode(array_union(map_keys(in_run), map_keys(in_split))) AS field_name")
         .select("run_id", "section_name", "field_name", *named(difference=difference))

@@ -52,6 +52,9 @@ def _bytes_of(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
         each = _bytes_of("element", kind.elementType)
         return f"coalesce(aggregate({value}, 24L, (bytes, element) -> bytes + {each}), 8)"
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"coalesce(octet_length({value}), 0) + 16"
     if isinstance(kind, T.NumericType | T.BooleanType | T.TimestampType | T.NullType):
@@ -78,11 +81,12 @@ class Lookup:
 
     groups: DataFrame
     size_bytes: int
+    row_key: str = "row_id"
 
     @classmethod
-    def of(cls, groups: DataFrame) -> "Lookup":
+    def of(cls, groups: DataFrame, row_key: str = "row_id") -> "Lookup":
         stored = materialize(groups)
-        return cls(stored, measured_bytes(stored))
+        return cls(stored, measured_bytes(stored), row_key)
 
     def join(
         self,
@@ -99,7 +103,7 @@ class Lookup:
         if self.size_bytes <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.groups.drop("salts")), list(keys), how)
         if self.groups.where(f"bit_count(salts) = {_SALTS}").isEmpty():
-            return join_salted(rows, self.groups, keys, how)
+            return join_salted(rows, self.groups, keys, how, self.row_key)
         share = _PROBES_PER_LANE / _SALTS / task_rows(rows.sparkSession)
         probes = (rows if same_keys is None else same_keys).select(*keys).sample(share, SEED)
         lanes = named(salt_lanes=f"ceil(count(*) / {_PROBES_PER_LANE})")
@@ -109,9 +113,9 @@ class Lookup:
             marked = side.join(hot, list(keys), "left").fillna({"salt_lanes": 1})
             return marked.selectExpr("* EXCEPT (salt_lanes)", f"{lane} AS salt_lane")
 
-        rows = with_lane(rows, "pmod(hash(row_id), salt_lanes)")
+        rows = with_lane(rows, f"pmod(hash({self.row_key}), salt_lanes)")
         groups = with_lane(self.groups, "explode(sequence(0L, salt_lanes - 1))")
-        return join_salted(rows, groups, [*keys, "salt_lane"], how).drop("salt_lane")
+        return join_salted(rows, groups, [*keys, "salt_lane"], how, self.row_key).drop("salt_lane")
 
 
 def split_by_group_size(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame | None]:
