@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, texts_of, untouched
 from tests.support import assert_same, only
+from wearwise.llm.arrays import stable_order
 from wearwise.llm.induced_sort import sorted_suffixes
 from wearwise.llm.queries import deduplicated_substrings
 from wearwise.llm.spill import Budget, PriorityQueue, spool
@@ -47,6 +48,20 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(parts, repeats, max_com
     ]
 
 
+@pytest.mark.parametrize("memory", [2**13, 2**16, 2**18, 2**25])
+def test_the_order_is_the_same_wherever_the_recursion_ends(memory):
+    text = (prose(2, 300) * 3 + "ab" * 400 + prose(2, 200) + "abaab" * 90).encode()
+    blocks = sorted_suffixes(np.frombuffer(text, np.uint8), 50, Budget(memory))
+    found = np.concatenate([positions for positions, _ in blocks]).tolist()
+    assert found == sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
+
+
+@pytest.mark.parametrize("scale", [1, 2**58])
+def test_small_and_large_values_are_ordered_stably(scale):
+    values = np.random.default_rng(2).integers(16, size=999) * scale
+    assert stable_order(values).tolist() == sorted(range(999), key=values.__getitem__)
+
+
 def test_sorting_takes_less_memory_than_the_suffix_array_alone():
     text, budget = (prose(1, 40_000) * 3).encode(), Budget(2**20)
     mapped = spool([np.frombuffer(text, np.uint8)], np.uint8, Budget(2**10))

@@ -34,7 +34,19 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of equal rows."""
     starts = np.flatnonzero(changes(*columns))
-    return starts, np.diff(starts, append=len(columns[0]))
+    return starts, np.concatenate([starts[1:], [len(columns[0])]]) - starts
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit integers from 0 up. Small ones sort faster with their places."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    packed &= 2**bits - 1
+    return packed
 
 
 def matches(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

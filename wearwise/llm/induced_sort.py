@@ -4,7 +4,8 @@ A suffix is larger or smaller than the one after it. A *valley* is a smaller one
 larger one. Once the valleys are in order, an ascending pass puts all larger suffixes in order, each
 induced from its successor, and a descending pass does so for the smaller ones. The same two passes
 over unordered valleys name the stretches between them, and the string of those names, at most half
-as long, is sorted by recursion to order the valleys.
+as long, is sorted by recursion to order the valleys. The recursion ends at a string of names that
+can be sorted within the memory budget.
 
 Suffixes travel through disk-backed priority queues as tuples that carry the symbols before them, so
 the text is read almost only front to back. They are popped a block at a time. Common prefixes are
@@ -18,25 +19,47 @@ from contextlib import closing
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wearwise.llm.arrays import changes, runs
+from wearwise.llm.arrays import changes, runs, stable_order
 from wearwise.llm.spill import Budget, PriorityQueue, in_key_order, records_of, spool
 
 MAX_COMMON = 2**15 - 2
 
-_CARRIED = 8
+# How many of the symbols before it a tuple carries.
+_CARRIED_BYTES, _CARRIED_NAMES = 8, 3
+# What prefix doubling holds in memory for each name.
+_DOUBLING_BYTES = 96
 _PAIR = np.dtype([("key", "i8"), ("value", "i8")])
 _QUEUED, _CHAINED, _SEED = range(3)
 
 Blocks = Iterator[np.ndarray]
 
 
+def _joined(blocks: list[np.ndarray]) -> np.ndarray:
+    """Records end to end, copied as bytes and not field by field."""
+    return np.concatenate([block.view(np.uint8) for block in blocks]).view(blocks[0].dtype)
+
+
 def _smaller(values: np.ndarray) -> np.ndarray:
     """For each value, how many of the others are smaller."""
-    order, counts = np.argsort(values), np.empty(len(values), np.int64)
+    order, counts = stable_order(values), np.empty(len(values), np.int64)
     counts[order] = np.repeat(*runs(values[order]))
     return counts
 
 
+def _doubled_ranks(names: np.ndarray) -> np.ndarray:
+    """The rank of every suffix of some names, by prefix doubling (Larsson and Sadakane, 2007)."""
+    ranks, tied, reach = np.append(names.astype(np.int64), -1), np.arange(len(names)), 1
+    while len(tied):
+        keys = ranks[tied] * len(ranks) + ranks.take(tied + reach, mode="clip") + 1
+        order = stable_order(keys)
+        tied, (firsts, counts) = tied[order], runs(keys[order])
+        own, ends = ranks[tied[firsts]], firsts + counts
+        starts, parts = runs(own)
+        ranks[tied] = np.repeat(own + ends - np.repeat(ends[starts + parts - 1], parts), counts)
+        tied, reach = tied[np.repeat(counts > 1, counts)], 2 * reach
+    return ranks[:-1]
+
+
 def _heads(text: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
     """The first ``width`` bytes of some suffixes, padded with zeros."""
     heads, is_whole = np.zeros((len(positions), width), np.uint8), positions + width <= len(text)
@@ -59,26 +82,31 @@ class _Level:
     """A string of bytes or names, whose alphabet is cut into buckets at its ``pivots``.
 
     Each pivot is an odd bucket of any size. The symbols between two pivots are an even bucket, and
-    occur at most one block's worth of times together.
+    occur at most one block's worth of times together. A name is the last of the ranks that its
+    occurrences share, and the pivots of names are those that hold the first rank of each block.
     """
 
     def __init__(self, text: np.ndarray, pivots: np.ndarray, budget: Budget):
-        self.text, self.budget = text, budget
-        self.edges = np.column_stack([pivots, pivots + 1]).ravel()
+        self.text, self.budget, self.last_bucket = text, budget, 2 * len(pivots)
+        of_blocks = np.searchsorted(pivots, np.arange(0, pivots[-1] + 1, budget.block))
+        self._pivots = pivots[of_blocks].astype(text.dtype)
+        self._pivot_buckets = (2 * of_blocks + 1).astype(np.min_scalar_type(4 * len(pivots) + 1))
+        self._carried = _CARRIED_BYTES if text.dtype == np.uint8 else _CARRIED_NAMES
         symbols = [
-            ("carried", text.dtype, _CARRIED), ("symbol", text.dtype), ("before", text.dtype)
+            ("carried", text.dtype, self._carried), ("symbol", text.dtype), ("before", text.dtype)
         ]
-        fields = [("position", "i8"), ("rank", "i8"), *symbols, ("common", "i2"), ("used", "u1")]
+        index = "i4" if len(text) < 2**30 else "i8"
+        fields = [("position", index), ("rank", index), *symbols, ("common", "i2"), ("used", "u1")]
         self.dtype = np.dtype(fields, align=True)
 
     def bucket(self, symbols: np.ndarray) -> np.ndarray:
-        kind = np.min_scalar_type(2 * len(self.edges) + 1)
         if self.text.dtype == np.uint8:
-            return 2 * symbols.astype(kind) + 1
-        return np.searchsorted(self.edges, symbols, "right").astype(kind)
+            return 2 * symbols.astype(self._pivot_buckets.dtype) + 1
+        blocks = (symbols // self.budget.block).astype(np.intp)
+        return self._pivot_buckets.take(blocks) + (symbols > self._pivots.take(blocks))
 
     def _preceding(self, positions: np.ndarray) -> np.ndarray:
-        return self.text.take(positions[:, None] - np.arange(1, _CARRIED + 1), mode="clip")
+        return self.text.take(positions - np.arange(1, self._carried + 1)[:, None], mode="clip").T
 
     def tuples(self, positions: np.ndarray, ranks: np.ndarray | int = 0) -> np.ndarray:
         carried = self._preceding(positions)
@@ -90,10 +118,14 @@ class _Level:
         longer = tuples.take(chosen)
         longer["position"] -= 1
         longer["symbol"] = longer["before"]
-        longer["used"] = used = (longer["used"] + 1) % _CARRIED
-        if len(spent := np.flatnonzero(used == 0)):
-            longer["carried"][spent] = self._preceding(longer["position"][spent])
-        longer["before"] = longer["carried"][np.arange(len(longer)), used]
+        used = longer["used"] + 1
+        if len(spent := np.flatnonzero(used == self._carried)):
+            longer["carried"][spent], used[spent] = self._preceding(longer["position"][spent]), 0
+        longer["used"] = used
+        # A gather from the flat symbols is several times faster than one by row and column.
+        symbols, size = longer.view(self.text.dtype), self.text.itemsize
+        first, step = self.dtype.fields["carried"][1] // size, self.dtype.itemsize // size
+        longer["before"] = symbols.take(np.arange(first, len(symbols), step) + used)
         return longer
 
 
@@ -107,7 +139,7 @@ class _Pass:
         self._least_common = np.full(256, -1, np.int16)
 
     def _in_turn(self, buckets):
-        return buckets if self._ascending else len(self._level.edges) - buckets
+        return buckets if self._ascending else self._level.last_bucket - buckets
 
     def _priority(self, symbols: np.ndarray) -> np.ndarray:
         return 2 * self._in_turn(self._level.bucket(symbols))
@@ -117,17 +149,16 @@ class _Pass:
         comes_later = before > symbol if self._ascending else before < symbol
         return (comes_later | (before == symbol) & is_induced) & (tuples["position"] > 0)
 
-    def _pop_if(self, priority: int) -> bytes:
-        return self._queue.pop().tobytes() if self._queue.lowest() == priority else b""
+    def _pop_if(self, priority: int) -> np.ndarray:
+        is_due = self._queue.lowest() == priority
+        return self._queue.pop() if is_due else np.zeros(0, self._level.dtype)
 
     def _settle(self, priority: int) -> tuple[np.ndarray, np.ndarray]:
         """Order a bucket of many symbols in memory, with all that it induces within itself."""
         level = self._level
         queued, seeds = self._pop_if(priority), self._pop_if(priority + 1)
-        waves = [np.frombuffer(queued + seeds, level.dtype)]
-        kinds = np.repeat(
-            [_QUEUED, _SEED], np.array([len(queued), len(seeds)]) // waves[0].itemsize
-        )
+        waves = [_joined([queued, seeds])]
+        kinds = np.repeat([_QUEUED, _SEED], [len(queued), len(seeds)])
         successors, first, is_induced = [np.arange(len(kinds))], 0, kinds != _SEED
         while len(wave := waves[-1]):
             chosen = np.flatnonzero(self._induces(wave, is_induced))
@@ -135,7 +166,7 @@ class _Pass:
             waves.append(level.predecessors(wave, chosen))
             successors.append(first + chosen)
             first, is_induced = first + len(wave), True
-        tuples = np.concatenate([wave.view(np.uint8) for wave in waves]).view(level.dtype)
+        tuples = _joined(waves)
         chained, successors = slice(len(kinds), None), np.concatenate(successors)
         kinds = np.append(kinds, np.full(len(tuples) - len(kinds), _CHAINED))
         symbols = tuples["symbol"].astype(np.int64) * (1 if self._ascending else -1)
@@ -146,7 +177,7 @@ class _Pass:
             own, following = ranks[chained], ranks[successors[chained]]
             ranks[chained] = own + _smaller(own * len(ranks) + following) - _smaller(own)
             successors = successors[successors]
-        tuples["rank"], order = ranks, np.argsort(ranks)
+        tuples["rank"], order = ranks, stable_order(ranks)
         return tuples.take(order), kinds[order] != _SEED
 
     def _induced_common(self, common: np.ndarray, chosen: np.ndarray, bytes_: np.ndarray):
@@ -204,7 +235,11 @@ class _Pass:
 def _larger_suffixes(level: _Level, valleys: Iterable[np.ndarray], max_common: int) -> Blocks:
     """The result of the ascending pass, turned round to seed the descending one."""
     ascending = _Pass(level, True, max_common).run(valleys)
-    induced = (tuples.compress(np.broadcast_to(kept, len(tuples))) for tuples, kept in ascending)
+    induced = (
+        tuples if kept is True else tuples.compress(kept)
+        for tuples, kept in ascending
+        if kept is not False
+    )
     tape, common = spool(induced, level.dtype, level.budget), 0
     for block in reversed(level.budget.blocks(len(tape))):
         tuples = tape.take(np.arange(block.stop - 1, block.start - 1, -1))
@@ -258,6 +293,8 @@ def _valley_ranks(level: _Level, valleys: np.ndarray) -> np.ndarray:
     shorter = _values_by_key(names(), len(valleys), budget)
     if distinct == len(valleys):
         return shorter
+    if len(shorter) * _DOUBLING_BYTES <= budget.memory_bytes:
+        return _doubled_ranks(shorter)
     reduced = _Level(shorter, np.array(sorted(pivots)), budget)
     return _values_by_key(ranks(reduced), len(valleys), budget)
 

@@ -122,9 +122,12 @@ class PriorityQueue:
             self._file.seek(start)
             taken += self._file.read(min(size, wanted))
             wanted -= min(size, wanted)
-        taken += held[:wanted]
         self._held_bytes -= min(wanted, len(held))
-        del held[:wanted]
+        if taken or len(held) > wanted:
+            taken += memoryview(held)[:wanted]
+            del held[:wanted]
+        else:
+            taken, held = held, taken
         if not held and not spilled:
             del self._held[heapq.heappop(self._heap)], self._spilled[priority]
         return np.frombuffer(taken, self._dtype)
@@ -143,9 +146,10 @@ def in_key_order(blocks: Iterable[np.ndarray], dtype, budget: Budget) -> Iterato
     with closing(PriorityQueue(dtype, budget)) as queue:
         for records in blocks:
             queue.push(records, narrow(records["key"] // budget.block))
-        while queue.lowest() is not None:
+        while (number := queue.lowest()) is not None:
             records = queue.pop()
-            yield records.take(np.argsort(narrow(records["key"] % budget.block), kind="stable"))
+            keys = narrow(records["key"] - number * budget.block)
+            yield records.take(np.argsort(keys, kind="stable"))
 
 
 def records_of(dtype, **fields: np.ndarray) -> np.ndarray:
