@@ -92,6 +92,44 @@ def test_every_split_is_the_best_that_a_search_over_all_cuts_finds(tree, weights
         assert grove.risks[tree, leaf] == pytest.approx(bad / (good + bad))
 
 
+def rare_failures(count):
+    """The codes and tickets of made-up rows that fail where any feature is extreme."""
+    chance = np.random.default_rng(3)
+    bins, tickets = chance.integers(256, size=(6, count)), chance.integers(2**63, size=count)
+    return trees.encode(bins, [range(255)] * 6, (bins > 250).any(axis=0).astype(int)), tickets
+
+
+def roots(tree_count):
+    keys = trees.bootstrap_keys(1, tree_count)
+    return trees.Grove.of_roots(0, keys, trees.TreeSettings(), [1.0, 1.0], 0.5)
+
+
+def test_only_the_smaller_side_of_a_split_is_counted():
+    blocks, grove, counted_rows = [trees.Block(*rare_failures(20_000))], roots(3), []
+    for _ in range(4):
+        histogram = grove.histogram(blocks)
+        counted_rows.append(histogram.counts[:2].sum())
+        grove = grove.split(histogram)
+    assert 0 < max(counted_rows[1:]) < counted_rows[0] / 2
+
+
+def test_counts_stay_exact_when_one_cell_holds_millions_of_draws():
+    grove, tickets = roots(1), np.arange(10**6)
+    ticket = tickets[trees.bootstrap_draws(tickets, grove.keys[0]).argmax()]
+    block = trees.Block(np.zeros(2**15, np.int64), np.full(2**15, ticket))
+    draws = int(trees.bootstrap_draws(block.tickets, grove.keys[0])[0])
+    sent = growth._unpack_counts(growth._pack_counts(grove.histogram([block] * 70)))
+    assert sent.counts.T.tolist() == [[70 * 2**15 * draws, 0, 70 * 2**15]] * len(FEATURES)
+
+
+def test_similar_rows_become_neighbours(spark):
+    values = (f"double(pmod(xxhash64(id, '{name}'), 2)) AS {name}" for name in FEATURES)
+    rows = spark.range(0, 2000, 1, 1).selectExpr("xxhash64(id) AS ticket", *values)
+    ordered = growth._in_z_order(rows, [[0.0]] * len(FEATURES)).collect()
+    assert sorted(ordered) == sorted(rows.collect())
+    assert sum(a[1:] != b[1:] for a, b in zip(ordered, ordered[1:])) == 2 ** len(FEATURES) - 1
+
+
 def test_every_leaf_has_five_distinct_drawn_rows(rows, few_trees):
     fitted = rows.where("fold != 0").selectExpr(
         "xxhash64('bootstrap', 42, row_id)", "instr('LMH', product_type)", *FEATURES[1:]

@@ -3,7 +3,7 @@
 For each level, tasks count their shard of the rows into histograms, a shuffle adds these up per
 grove of trees, and each grove picks its splits. A task reads its shard a stretch at a time and
 sends only the sum. What is sent out and collected between levels is the trees themselves, a few
-kilobytes each.
+kilobytes each. Their histograms, from which the next level is subtracted, stay in the cluster.
 """
 
 import math
@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ _STRETCH_FACTOR = 4
 # The most stretches of a shard, which bounds the work that is lost with a task.
 _STRETCHES_PER_SHARD = 16
 _COUNTED = "grove int, shard int, counts binary"
+# In place of a shard, this marks a grove's histogram of the level above.
+_PARENTS = -1
 
 Edges = Sequence[Sequence[float]]
 
@@ -60,7 +63,7 @@ class _Grid(NamedTuple):
 
 
 def _freeze(grove: Grove) -> bytes:
-    return pickle.dumps(tuple(grove))
+    return pickle.dumps(tuple(grove._replace(parents=None)))
 
 
 def _thaw(frozen: bytes) -> Grove:
@@ -81,19 +84,35 @@ def _pack_rows(
             yield pa.record_batch({"forest": [forest], "pairs": [pairs.tobytes()]})
 
 
+def _in_z_order(rows: DataFrame, edges: Edges) -> DataFrame:
+    """Partitions sorted by the features' interleaved bits, so that similar rows are neighbours.
+
+    That changes only the speed of counting. Tickets break the ties, so that a retried task packs
+    the same bytes as the lost one.
+    """
+    spread = [sum((n >> bit & 1) << bit * len(FEATURES) for bit in range(4)) for n in range(16)]
+    ranked, terms = rows, ["shiftrightunsigned(ticket, 25)"]
+    for shift, (name, own) in enumerate(zip(FEATURES, edges), 64 - 25):
+        starts = [math.nextafter(edge, math.inf) for edge in own if math.isfinite(edge)] or [0.0]
+        cuts = [starts[step * len(starts) // 16] for step in range(1, 16)]
+        splits = sorted({-math.inf, *cuts, math.inf})
+        cut = Bucketizer(splits=splits, inputCol=name, outputCol=f"{name}_at", handleInvalid="keep")
+        bits = [spread[rank] << shift for rank in np.searchsorted(cuts, splits, "right")]
+        ranked = cut.transform(ranked)
+        terms.append(f"{literal(bits)}[int({name}_at)]")
+    placed = ranked.select(*rows.columns, F.expr(" | ".join(terms)).alias("place"))
+    return placed.sortWithinPartitions("place").drop("place")
+
+
 def _deal(
     rows: DataFrame, edges: Mapping[int, Edges], roots: Sequence[Grove], grid: _Grid
 ) -> DataFrame:
-    """One partition per task of the grid, with the rows of its team's forests one after another.
-
-    The rows are sorted by ticket only so that a retried task packs the same bytes as the lost one.
-    """
+    """One partition per task of the grid, with the rows of its team's forests one after another."""
     teams = [set() for _ in edges]
     for number, grove in enumerate(roots):
         teams[grove.forest].add(grid.team_of(number, len(roots)))
     packed = (
-        rows.repartition(grid.shards, "ticket")
-        .sortWithinPartitions("ticket")
+        _in_z_order(rows.repartition(grid.shards, "ticket"), next(iter(edges.values())))
         .mapInArrow(partial(_pack_rows, edges), "forest bigint, pairs binary")
         .withColumn("shard", F.spark_partition_id())
         .withColumn("team", F.expr(f"explode({literal(map(sorted, teams))}[forest])"))
@@ -121,16 +140,20 @@ def _blocks(pairs: np.ndarray) -> list[Block]:
 
 
 def _pack_counts(histogram: Histogram) -> bytes:
-    """A bit mask of the filled cells, and their counts in the narrowest integers."""
+    """A bit mask of the filled cells, a byte for each count, and the counts that need more."""
     is_filled = np.zeros(histogram.cells.max(initial=0) + 1, bool)
     is_filled[histogram.cells] = True
-    narrow = (own.astype(np.min_scalar_type(own.max(initial=0))) for own in histogram.counts)
-    return pickle.dumps([np.packbits(is_filled), *narrow])
+    small = np.minimum(histogram.counts, 255).astype(np.uint8)
+    large = histogram.counts.take(np.flatnonzero(small == 255))
+    narrow = large.astype(np.min_scalar_type(large.max(initial=0)))
+    return pickle.dumps([np.packbits(is_filled), small, narrow])
 
 
 def _unpack_counts(packed: bytes | pa.Buffer) -> Histogram:
-    mask, *counts = pickle.loads(packed)
-    return Histogram(np.flatnonzero(np.unpackbits(mask).view(bool)), np.array(counts, np.int64))
+    mask, small, large = pickle.loads(packed)
+    counts = small.astype(np.int64)
+    counts.put(np.flatnonzero(small == 255), large)
+    return Histogram(np.flatnonzero(np.unpackbits(mask).view(bool)), counts)
 
 
 def _total(counted: pa.Table) -> Histogram:
@@ -169,18 +192,20 @@ def _add_shards(counted: pa.Table) -> pa.Table:
     return place.append_column("counts", pa.array([_pack_counts(_total(counted))]))
 
 
-def _split_groves(counted: DataFrame, groves: Broadcast) -> list[bytes]:
-    """Every grove one level deeper. Without any rows the trees stay as they are."""
+def _split_groves(counted: DataFrame, groves: Broadcast) -> DataFrame:
+    """Every counted grove one level deeper, and the ``counts`` of the level that was split."""
 
     def split(own: pa.Table) -> pa.Table:
-        number = own["grove"][0].as_py()
-        grown = _thaw(groves.value[number]).split(_total(own))
-        return pa.table({"grove": [number], "grown": [_freeze(grown)]})
+        is_parent = own["shard"].to_numpy() == _PARENTS
+        grove = _thaw(groves.value[own["grove"][0].as_py()])
+        grove = grove._replace(parents=_total(own.filter(is_parent)))
+        grown = grove.split(_total(own.filter(~is_parent)))
+        found = {"counts": [_pack_counts(grown.parents)], "grown": [_freeze(grown)]}
+        return pa.table({"grove": own["grove"][:1], "shard": np.int32([_PARENTS]), **found})
 
     tasks = min(task_slots(counted.sparkSession), len(groves.value))
     by_grove = counted.repartitionById(tasks, "grove").groupBy("grove")
-    deeper = dict(by_grove.applyInArrow(split, "grove bigint, grown binary").collect())
-    return [deeper.get(number, frozen) for number, frozen in enumerate(groves.value)]
+    return materialize(by_grove.applyInArrow(split, f"{_COUNTED}, grown binary"))
 
 
 def grow(
@@ -191,7 +216,7 @@ def grow(
     ``edges`` has, in the order of the forests, the fold that each leaves out and its bin edges.
     """
     groves, grid = list(map(_freeze, roots)), _Grid.for_rows(rows, len(roots))
-    dealt = _deal(rows, edges, roots, grid)
+    dealt, parents = _deal(rows, edges, roots, grid), None
     for _ in range(depth):
         so_far = rows.sparkSession.sparkContext.broadcast(groves)
         counted = dealt.mapInArrow(partial(_count_shard, so_far, grid), _COUNTED)
@@ -200,6 +225,9 @@ def grow(
             partial_sums = math.ceil(partial_sums / fan_in)
             merged = counted.withColumn("shard", F.expr(f"int(shard div {fan_in})"))
             counted = merged.groupBy("grove", "shard").applyInArrow(_add_shards, _COUNTED)
-        groves = _split_groves(counted, so_far)
+        level = _split_groves(counted if parents is None else counted.union(parents), so_far)
+        parents, deeper = level.drop("grown"), dict(level.select("grove", "grown").collect())
+        # Without any rows the trees stay as they are.
+        groves = [deeper.get(number, frozen) for number, frozen in enumerate(groves)]
         so_far.unpersist()
     return list(map(_thaw, groves))

@@ -5,11 +5,15 @@ A reading arrives as one 64-bit code with a byte for the bin of each feature and
 A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the children ``i`` and
 ``n + i``. Its test is ``feature * MAX_BINS + cut``, where ``cut`` is the last bin that goes left.
 
+Of two siblings only the smaller is counted; the other is what remains of their parent's histogram.
+Most splits are lopsided, so most rows are not counted at all below the root.
+
 No index ever wraps around; ``take(..., mode="wrap")`` is used because it is the fastest gather.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +25,25 @@ MAX_BINS = 256
 UNSPLIT = MAX_BINS - 1
 # The rows that are worked on at a time, few enough to stay in a processor's cache.
 BLOCK_ROWS = 2**15
+_WORDS_AT_ONCE = 2**11
 
-# Multiplying a code by one of these moves that feature's byte to the top.
-_LIFTS = np.array([256 ** (7 - place) for place in range(len(FEATURES))], np.uint64)
+_NODE_CELLS = len(FEATURES) * MAX_BINS
 _LABEL_SHIFT = 8 * len(FEATURES)
 
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with mean one.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 _DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
+_MOST_DRAWS = int(_DRAWS.max())
+_UNDRAWN_LOTS = np.count_nonzero(_DRAWS == 0)
+# A row's draws and whether it has any, in 16 bits each, and how many of those can be added up.
+_SHORT_TALLIES = np.column_stack([_DRAWS, _DRAWS > 0]).astype(np.uint16).view(np.uint32).ravel()
+_SHORT_TALLY_ROWS = 2**15 // _MOST_DRAWS
 
 # A cell counts draws of non-failures, draws of failures and distinct drawn rows. While rows are
-# added, the three share one integer, which holds the counts of a few blocks.
+# added, the three share one integer, which is emptied before a field can overflow.
 _FIELD_BITS = 21
-_BLOCKS_PER_TALLY = (2**_FIELD_BITS - 1) // (int(_DRAWS.max()) * BLOCK_ROWS)
+_HALF_FIELD = 2 ** (_FIELD_BITS - 1)
+_HALF_FULL = sum(_HALF_FIELD << _FIELD_BITS * field for field in range(3))
 _TALLIES = np.array(
     [
         (draws << _FIELD_BITS * label) + (min(draws, 1) << 2 * _FIELD_BITS)
@@ -55,9 +65,15 @@ def bootstrap_keys(seed: int, tree_count: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(2**64, size=tree_count, dtype=np.uint64) | 1
 
 
+def _lots(tickets: np.ndarray, keys: np.ndarray | np.uint64) -> np.ndarray:
+    lots = tickets.view(np.uint64) * keys
+    lots >>= 48
+    return lots.view(np.int64)
+
+
 def bootstrap_draws(tickets: np.ndarray, key: np.uint64) -> np.ndarray:
     """How often a row is in a tree's sample. Only the row's ticket and the tree's key decide."""
-    return _DRAWS.take(((tickets.view(np.uint64) * key) >> 48).view(np.int64), mode="wrap")
+    return _DRAWS.take(_lots(tickets, key), mode="wrap")
 
 
 def encode(
@@ -70,15 +86,32 @@ def encode(
     )
 
 
+def _bins(codes: np.ndarray) -> np.ndarray:
+    """A view of some codes with one row per feature."""
+    return codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)]
+
+
+def _masks_above(bins: np.ndarray, out: np.ndarray) -> None:
+    """For each cut, the bit mask of the rows with a higher bin, built from the lowest bit up."""
+    out[0] = 0
+    for width in (2**bit for bit in range(8)):
+        has_bit = np.packbits(bins & width)
+        np.bitwise_and(out[:width], has_bit, out=out[width : 2 * width])
+        out[:width] |= has_bit
+
+
 class Block:
     """Some rows and, for every possible test, a bit mask of those that it sends right."""
 
     def __init__(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> None:
         self.codes, self.tickets = codes.astype("<u8"), tickets
-        self.label_offsets = (16 * (codes >> _LABEL_SHIFT)).astype(np.int8)
-        bins = self.codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)].copy()
-        cuts = np.arange(MAX_BINS, dtype=np.uint8)[:, None]
-        self._masks = np.concatenate([np.packbits(own > cuts, axis=1) for own in bins])
+        self._words = math.ceil(len(codes) / 64)
+        bins = np.zeros((len(FEATURES), 64 * self._words), np.uint8)
+        bins[:, : len(codes)] = _bins(self.codes)
+        masks = np.empty((len(FEATURES), MAX_BINS, 8 * self._words), np.uint8)
+        for own, out in zip(bins, masks):
+            _masks_above(own, out)
+        self._masks = masks.reshape(_NODE_CELLS, 8 * self._words)
 
     def _nodes(self, tests: np.ndarray) -> np.ndarray:
         tree_count, inner = tests.shape
@@ -105,16 +138,65 @@ class Block:
         for first in range(0, len(tests), at_once):
             yield from self._nodes(tests[first : first + at_once])
 
+    def members(self, tests: np.ndarray, is_wanted: np.ndarray) -> list[np.ndarray]:
+        """The rows of some nodes below ``tests``: ``node * trees + tree``, word of 64 rows, mask.
+
+        A word follows only the branches that one of its rows takes, so this is fastest if similar
+        rows are neighbours.
+        """
+        tree_count, masks = len(tests), self._masks.view(np.uint64).ravel()
+        everyone = np.packbits(np.arange(64 * self._words) < len(self.codes)).view(np.uint64)
+        nodes, words = np.indices((tree_count, self._words)).reshape(2, -1)
+        members, firsts = np.tile(everyone, tree_count), tests.T.ravel() * np.intp(self._words)
+        for width in (tree_count << depth for depth in range(tests.shape[1].bit_length())):
+            places = firsts[width - tree_count :].take(nodes, mode="wrap")
+            places += words
+            left, right = sides = np.empty((2, len(members)), np.uint64)
+            masks.take(places, out=right, mode="wrap")
+            right &= members
+            np.bitwise_xor(members, right, out=left)
+            both = np.concatenate([nodes, nodes + width]), np.concatenate([words, words])
+            nodes, words, members = _at(np.flatnonzero(sides != 0), *both, sides.ravel())
+        return _at(np.flatnonzero(is_wanted.T.take(nodes, mode="wrap")), nodes, words, members)
+
+    @cached_property
+    def _runs(self) -> list[tuple[slice, list[tuple]]]:
+        """By part and feature: an order of the rows, and the start, label and cell of each run."""
+        parts = []
+        for first in range(0, len(self.codes), _SHORT_TALLY_ROWS):
+            part, by_feature = slice(first, first + _SHORT_TALLY_ROWS), []
+            offsets = (self.codes[part] >> _LABEL_SHIFT).astype(np.int16) * MAX_BINS
+            for place, kinds in enumerate(offsets + _bins(self.codes[part])):
+                sizes = np.bincount(kinds)
+                present = np.flatnonzero(sizes)
+                order, starts = kinds.argsort(kind="stable"), (sizes.cumsum() - sizes)[present]
+                labels, bins = divmod(present, MAX_BINS)
+                by_feature.append((order, starts, labels, place * MAX_BINS + bins))
+            parts.append((part, by_feature))
+        return parts
+
+    def root_tallies(self, keys: np.ndarray) -> np.ndarray:
+        """By tree and cell, the tally of all rows. Roots hold the same rows and add up together."""
+        paired_keys = np.resize(keys, len(keys) + len(keys) % 2)
+        sums = np.zeros((2, _NODE_CELLS, 2 * len(paired_keys)), np.uint32)
+        for part, by_feature in self._runs:
+            lots = _lots(self.tickets[part, None], paired_keys)
+            tallies = _SHORT_TALLIES.take(lots, mode="wrap").view(np.uint64)
+            for order, starts, labels, cells in by_feature:
+                in_order = tallies.take(order, axis=0, mode="wrap")
+                sums[labels, cells] += np.add.reduceat(in_order, starts).view(np.uint16)
+        draws, rows = (sums[:, :, at : 2 * len(keys) : 2].astype(np.int64) for at in (0, 1))
+        return (draws[0] + (draws[1] << _FIELD_BITS) + (rows.sum(axis=0) << 2 * _FIELD_BITS)).T
+
 
 def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [column.take(places, mode="wrap") for column in columns]
+    return [column.take(places, axis=-1, mode="wrap") for column in columns]
 
 
 class Histogram(NamedTuple):
-    """The filled cells of some open nodes, in order of node, offered feature and bin.
+    """The filled cells of some nodes of one level, in order of node, tree, feature and bin.
 
     ``counts`` has three rows: draws of non-failures, draws of failures, and distinct drawn rows.
-    The last are counted only as far as the limits on leaves need them, which keeps a shuffle small.
     """
 
     cells: np.ndarray
@@ -142,7 +224,8 @@ class Grove(NamedTuple):
     """Some trees of the forest with the number ``forest``, as far as they have grown.
 
     The arrays from ``keys`` on have one row per tree: the key of its bootstrap draws, the features
-    ``offered`` to each node, and its tests. ``risks`` and ``is_open`` describe the deepest level.
+    ``offered`` to each node, and its tests. ``risks``, ``is_open`` and ``is_counted`` describe the
+    deepest level. ``parents`` is the histogram of the level above, and far larger than the rest.
     """
 
     forest: int
@@ -153,6 +236,8 @@ class Grove(NamedTuple):
     tests: np.ndarray
     risks: np.ndarray
     is_open: np.ndarray
+    is_counted: np.ndarray
+    parents: Histogram | None = None
 
     @classmethod
     def of_roots(
@@ -168,46 +253,62 @@ class Grove(NamedTuple):
         lots = np.stack([np.random.default_rng(key).random(shape) for key in keys])
         offered = lots.argsort(axis=1)[:, : settings.features_per_split].astype(np.int16)
         tests, roots = np.empty((len(keys), 0), np.int16), np.ones((len(keys), 1), bool)
-        return cls(
-            forest, settings.min_leaf_rows, weights, keys, offered, tests, roots * prior, roots
-        )
+        level = roots * prior, roots, roots
+        return cls(forest, settings.min_leaf_rows, weights, keys, offered, tests, *level)
 
     def offers(self) -> np.ndarray:
         """By tree, offer and node, the features among which the deepest level may choose."""
         width = self.is_open.shape[1]
         return self.offered[:, :, width - 1 : 2 * width - 1]
 
-    def _tally(self, blocks: Iterable[Block]) -> Histogram:
-        lifts, node_cells = _LIFTS[self.offers()], self.offered.shape[1] * MAX_BINS
-        # The rows of closed nodes are counted into a spare node before the open ones.
-        numbers = self.is_open.cumsum().reshape(self.is_open.shape) * self.is_open
-        first_cells = (numbers * node_cells).astype(np.uint64)
-        packed = np.zeros((numbers.max() + 1) * node_cells, np.int64)
-        # add.at is many times slower on the copy of a dtype that an unpickled array has.
-        tally_of = _TALLIES.view(np.int64)
-        for block in blocks:
-            for tree, nodes in enumerate(block.nodes(self.tests)):
-                draws = bootstrap_draws(block.tickets, self.keys[tree])
-                drawn = np.flatnonzero(draws > 0)
-                nodes, codes, kinds = _at(drawn, nodes, block.codes, draws + block.label_offsets)
-                nodes, tallies = nodes.astype(np.intp), tally_of.take(kinds, mode="wrap")
-                firsts = first_cells[tree].take(nodes, mode="wrap")
-                for offer, lift in enumerate(lifts[tree]):
-                    cells = lift.take(nodes, mode="wrap")
-                    cells *= codes
-                    cells >>= 56
-                    cells += firsts
-                    np.add.at(packed[offer * MAX_BINS :], cells.view(np.intp), tallies)
-        cells = np.flatnonzero(packed[node_cells:] > 0)
-        fields = packed[node_cells:][cells] >> _FIELD_BITS * np.arange(3)[:, None]
-        fields &= 2**_FIELD_BITS - 1
-        fields[2] = fields[2].clip(max=2 * self.min_leaf_rows)
-        return Histogram(cells, fields)
-
-    def histogram(self, blocks: Sequence[Block]) -> Histogram:
-        """The counts of the open nodes. The histograms of shards add up."""
-        firsts = range(0, len(blocks), _BLOCKS_PER_TALLY)
-        return Histogram.total([self._tally(blocks[at : at + _BLOCKS_PER_TALLY]) for at in firsts])
+    @property
+    def tally_shape(self) -> tuple[int, int, int, int]:
+        """Pairs of siblings, trees, features and bins. A root is a pair by itself."""
+        return (self.is_open.shape[1] + 1) // 2, len(self.keys), len(FEATURES), MAX_BINS
+
+    def features_ahead(self, width: int) -> np.ndarray:
+        """By node of a level so wide, tree and feature: whether any node below may choose it."""
+        first = self.is_open.shape[1] - 1
+        below = self.offered[:, :, first:].reshape(len(self.keys), -1, width).transpose(2, 0, 1)
+        return np.stack([(below == place).any(axis=2) for place in range(len(FEATURES))], axis=2)
+
+    def histogram(self, blocks: Iterable[Block]) -> Histogram:
+        """The counted nodes, each in the cells of its parent. The histograms of shards add up."""
+        return next(histograms([self], blocks))
+
+    def _with_siblings(self, counted: Histogram) -> Histogram:
+        """The histogram of the deepest level, from those of its counted nodes and their parents."""
+        if not self.tests.size:
+            return counted
+        (cells, whole), pairs = self.parents, self.is_open.shape[1] // 2
+        left, places = np.zeros_like(whole), np.empty(math.prod(self.tally_shape), np.int32)
+        places[cells] = np.arange(len(cells))
+        at = places.take(counted.cells, mode="wrap").astype(np.intp)
+        for counts, own in zip(left, counted.counts):
+            counts[at] = own
+        is_right = self.is_counted[:, pairs:].T.take(cells // _NODE_CELLS, mode="wrap")
+        np.subtract(whole, left, out=left, where=is_right)
+        sides = (cells, left), (cells + math.prod(self.tally_shape), whole - left)
+        filled = (_at(np.flatnonzero(counts[2] > 0), own, counts) for own, counts in sides)
+        return Histogram(*map(np.hstack, zip(*filled)))
+
+    def _on_offer(self, level: Histogram) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that open nodes choose from, numbered by open node, offer and bin."""
+        tree, node = np.nonzero(self.is_open)
+        firsts = (node * len(self.keys) + tree) * len(FEATURES)
+        lines = (firsts[:, None] + self.offers()[tree, :, node]).ravel()
+        starts, ends = np.searchsorted(level.cells, [lines * MAX_BINS, (lines + 1) * MAX_BINS])
+        sizes = ends - starts
+        places = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        cells, counts = _at(places, *level)
+        return cells + np.repeat((np.arange(len(lines)) - lines) * MAX_BINS, sizes), counts
+
+    def _with_parents(self, parents: Histogram) -> "Grove":
+        """Keep as much of the level above as the counted nodes will be subtracted from."""
+        has_counted = np.logical_or(*np.split(self.is_counted.T, 2))
+        is_needed = self.features_ahead(len(has_counted)) & has_counted[:, :, None]
+        needed = np.flatnonzero(is_needed.take(parents.cells // MAX_BINS, mode="wrap"))
+        return self._replace(parents=Histogram(*_at(needed, *parents)))
 
     def _mass(self, counts: np.ndarray) -> np.ndarray:
         return counts[0] * self.class_weights[0] + counts[1] * self.class_weights[1]
@@ -226,7 +327,8 @@ class Grove(NamedTuple):
 
     def split(self, histogram: Histogram) -> "Grove":
         """One level deeper: each open node gets its best split, given the histogram of all rows."""
-        (cells, counts), offer_count = histogram, self.offered.shape[1]
+        histogram = self._with_siblings(histogram)
+        (cells, counts), offer_count = self._on_offer(histogram), self.offered.shape[1]
         lines = cells // MAX_BINS
         starts = np.flatnonzero(np.diff(lines, prepend=-1) > 0)
         sizes, running = np.diff(starts, append=len(cells)), counts.cumsum(axis=1).astype(float)
@@ -252,4 +354,74 @@ class Grove(NamedTuple):
         for child, side in ((node, left[:, best]), (node + level.shape[1], right[:, best])):
             risks[tree, child] = self._risk(side)
             is_open[tree, child] = side[:2].all(axis=0) & (side[2] >= 2 * self.min_leaf_rows)
-        return self._replace(tests=np.hstack([self.tests, level]), risks=risks, is_open=is_open)
+        is_counted = np.zeros_like(is_open)
+        smaller = node + level.shape[1] * (right[2, best] < left[2, best])
+        is_counted[tree, smaller] = is_open[tree, node] | is_open[tree, node + level.shape[1]]
+        tests = np.hstack([self.tests, level])
+        deeper = self._replace(tests=tests, risks=risks, is_open=is_open, is_counted=is_counted)
+        return deeper._with_parents(histogram)
+
+
+class _Tally:
+    """A grove's counts while blocks are added. Its size does not depend on their number."""
+
+    def __init__(self, grove: Grove) -> None:
+        self._grove, self._emptied, self._room = grove, [], _HALF_FIELD
+        self._packed = np.zeros(math.prod(grove.tally_shape), np.int64)
+
+    def add(self, block: Block) -> None:
+        self._make_room(_MOST_DRAWS * len(block.codes))
+        if not self._grove.tests.size:
+            self._packed += block.root_tallies(self._grove.keys).ravel()
+            return
+        members = block.members(self._grove.tests, self._grove.is_counted)
+        for first in range(0, len(members[0]), _WORDS_AT_ONCE):
+            self._add_members(block, *(own[first : first + _WORDS_AT_ONCE] for own in members))
+
+    def _make_room(self, draws: int) -> None:
+        if draws > self._room:
+            if np.bitwise_or.reduce(self._packed) & _HALF_FULL:
+                self._emptied = [self.histogram()]
+                self._packed[:] = 0
+            self._room = _HALF_FIELD
+        self._room -= draws
+
+    def _add_members(
+        self, block: Block, nodes: np.ndarray, words: np.ndarray, members: np.ndarray
+    ) -> None:
+        keys = self._grove.keys
+        rows = np.flatnonzero(np.unpackbits(members.view(np.uint8)).view(bool))
+        owners = rows >> 6
+        rows += (64 * (words - np.arange(len(words)))).take(owners, mode="wrap")
+        lots = _lots(*_at(rows, block.tickets), *_at(owners, keys[nodes % len(keys)]))
+        rows, owners, lots = _at(np.flatnonzero(lots >= _UNDRAWN_LOTS), rows, owners, lots)
+        codes = block.codes.take(rows, mode="wrap")
+        kinds = (codes >> _LABEL_SHIFT).view(np.int64)
+        kinds *= 16
+        kinds += _DRAWS.take(lots, mode="wrap")
+        # add.at is many times slower on the copy of a dtype that an unpickled array has.
+        tallies = _TALLIES.view(np.int64).take(kinds, mode="wrap")
+        cells = (nodes * _NODE_CELLS % len(self._packed)).take(owners, mode="wrap")
+        lowest_bytes = _bins(cells)[0]
+        for place, bins in enumerate(_bins(codes)):
+            lowest_bytes[:] = bins
+            np.add.at(self._packed[place * MAX_BINS :], cells, tallies)
+
+    def histogram(self) -> Histogram:
+        by_node = self._packed.reshape(self._grove.tally_shape)
+        is_wanted = self._grove.features_ahead(len(by_node)) & by_node[:, :, :1].any(axis=3)
+        packed = by_node[is_wanted].ravel()
+        filled = np.flatnonzero(packed > 0)
+        fields = packed[filled] >> _FIELD_BITS * np.arange(3)[:, None]
+        fields &= 2**_FIELD_BITS - 1
+        cells = np.flatnonzero(is_wanted)[filled // MAX_BINS] * MAX_BINS + (filled & MAX_BINS - 1)
+        return Histogram.total([*self._emptied, Histogram(cells, fields)])
+
+
+def histograms(groves: Sequence[Grove], blocks: Iterable[Block]) -> Iterator[Histogram]:
+    """``Grove.histogram`` of several groves, from one look at each block."""
+    tallies = [_Tally(grove) for grove in groves]
+    for block in blocks:
+        for tally in tallies:
+            tally.add(block)
+    return (tally.histogram() for tally in tallies)
