@@ -1,6 +1,7 @@
 import json
 import platform
 import random
+import tracemalloc
 from contextlib import nullcontext
 from dataclasses import replace
 from itertools import product
@@ -130,6 +131,19 @@ def test_similar_rows_become_neighbours(spark):
     assert sum(a[1:] != b[1:] for a, b in zip(ordered, ordered[1:])) == 2 ** len(FEATURES) - 1
 
 
+def test_the_memory_of_counting_does_not_grow_with_the_rows():
+    def peak(count):
+        stretch = np.column_stack(rare_failures(count))
+        tracemalloc.start()
+        try:
+            growth._count_forest({0: roots(2)}, [stretch])
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20 * trees.BLOCK_ROWS) < 1.2 * peak(2 * trees.BLOCK_ROWS)
+
+
 def test_every_leaf_has_five_distinct_drawn_rows(rows, few_trees):
     fitted = rows.where("fold != 0").selectExpr(
         "xxhash64('bootstrap', 42, row_id)", "instr('LMH', product_type)", *FEATURES[1:]

@@ -10,7 +10,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwise.functions.sql import literal
-from wearwise.models.trees import BLOCK_ROWS, Block, Grove, Histogram, encode
+from wearwise.models.trees import BLOCK_ROWS, Block, Grove, Histogram, encode, histograms
 from wearwise.readings import FEATURES, LABEL
 from wearwise.session import materialize, task_rows, task_slots
 
@@ -36,6 +36,8 @@ _STRETCHES_PER_SHARD = 16
 _COUNTED = "grove int, shard int, counts binary"
 # In place of a shard, this marks a grove's histogram of the level above.
 _PARENTS = -1
+# The most cells, of eight bytes each, that a task counts into at a time.
+_TALLY_CELLS = 2**23
 
 Edges = Sequence[Sequence[float]]
 
@@ -134,9 +136,10 @@ def _stretches(pieces: Iterable[dict], stretch_rows: int) -> Iterator[np.ndarray
     yield np.frombuffer(waiting, np.int64).reshape(-1, 2)
 
 
-def _blocks(pairs: np.ndarray) -> list[Block]:
+def _blocks(pairs: np.ndarray) -> Iterator[Block]:
+    """Made one at a time, since a block takes over ten times the memory of its coded rows."""
     parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS)) if len(pairs) else []
-    return [Block(*part.T.copy()) for part in parts]
+    return (Block(*part.T.copy()) for part in parts)
 
 
 def _pack_counts(histogram: Histogram) -> bytes:
@@ -164,10 +167,13 @@ def _total(counted: pa.Table) -> Histogram:
 def _count_forest(groves: Mapping[int, Grove], stretches: Iterable[np.ndarray]) -> dict[int, bytes]:
     """Each grove's histogram of all stretches. The sums wait for the next stretch packed."""
     sums = {}
-    for blocks in map(_blocks, stretches):
-        for number, grove in groves.items():
-            so_far = [_unpack_counts(sums[number])] if number in sums else []
-            sums[number] = _pack_counts(Histogram.total([*so_far, grove.histogram(blocks)]))
+    largest = max(math.prod(grove.tally_shape) for grove in groves.values())
+    for stretch in stretches:
+        for numbers in batched(groves, max(1, _TALLY_CELLS // largest)):
+            counted = histograms([groves[number] for number in numbers], _blocks(stretch))
+            for number, histogram in zip(numbers, counted, strict=True):
+                so_far = [_unpack_counts(sums[number])] if number in sums else []
+                sums[number] = _pack_counts(Histogram.total([*so_far, histogram]))
     return sums
 
 
@@ -175,7 +181,7 @@ def _count_shard(
     groves: Broadcast, grid: _Grid, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     thawed = list(map(_thaw, groves.value))
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    pieces = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
     for (shard, team, forest), of_forest in groupby(pieces, itemgetter("shard", "team", "forest")):
         own = {
             number: grove
