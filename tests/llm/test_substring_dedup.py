@@ -4,6 +4,7 @@ import tracemalloc
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, texts_of, unt
 from tests.support import assert_same, only
 from wearwise.llm.arrays import stable_order
 from wearwise.llm.induced_sort import sorted_suffixes
+from wearwise.llm.passages import fine_pieces
 from wearwise.llm.queries import deduplicated_substrings
 from wearwise.llm.spill import Budget, PriorityQueue, spool
 from wearwise.llm.substring_dedup import remove_repeated_substrings
@@ -106,6 +108,32 @@ def test_removals_equal_a_table_of_all_windows(spark, any_limits, width):
     assert_same(only(untouched(result), *due[0]), due)
 
 
+@pytest.mark.parametrize("width", [50, 7, 1])
+def test_fine_pieces_hold_each_window_once_and_route_equal_ones_alike(width):
+    shared = prose(-1, 60)
+    texts = [f"{prose(i, 9)} {shared[i % 7 :]} {'x' * 70}".encode() for i in range(90)]
+    seen, routes = [], {}
+    for *places, pieces in fine_pieces(pa.array(texts), width):
+        for row, start, route, piece in zip(*places, pieces.to_pylist()):
+            assert texts[row].startswith(piece, start)
+            for at in range(len(piece) - width + 1):
+                assert routes.setdefault(piece[at : at + width], route) == route
+                seen.append((row, start + at))
+    assert seen == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - width + 1)]
+
+
+def test_lanes_of_near_copies_are_settled_without_a_row_per_window(spark, plan_of):
+    shared = prose(-1, 150)
+    rows = [(i, f"{shared[: 3 * i]}<{i}>{shared[3 * i :]}") for i in range(300)]
+    result = remove_repeated_substrings(documents(spark, rows), shard_bytes=30_000)
+    assert "explode(sequence(0, coalesce((length(" not in plan_of(result)
+    due = [
+        {"doc_id": i, "kept_bytes": kept}
+        for i, (_, kept) in enumerate(brute_force.substring_removals(rows, 50))
+    ]
+    assert_same(only(untouched(result), *due[0]), due)
+
+
 def test_empty_table_and_bad_width(spark):
     assert untouched(remove_repeated_substrings(documents(spark, []))) == []
     with pytest.raises(ValueError):

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.llm.arrays import binary_array, changes, mixed, offsets_and_bytes, runs
+from wearwise.llm.arrays import (
+    binary_array,
+    changes,
+    mixed,
+    offsets_and_bytes,
+    offsets_of,
+    ranges,
+    runs,
+)
 from wearwise.llm.frames import row_key, slices, text_bytes
 from wearwise.session import shuffle_width, task_rows
 
@@ -27,6 +35,7 @@ _SLICE_BYTES = 8 * 2**20
 _BUCKET_TASK_ROWS = 4
 _SAMPLED_PER_HOT_ANCHOR = 32
 _MOST_HOT_ANCHORS = 2**20
+_LONG_ANCHOR_CHOICES = 8
 
 
 def _anchor_choices(width: int) -> int:
@@ -43,9 +52,8 @@ def _hashes(data: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarr
     return hashes
 
 
-def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
+def _window_anchors(data: np.ndarray, width: int, choices: int) -> np.ndarray:
     """The hash of every window's anchor. The least few bytes of the window say where it starts."""
-    choices = _anchor_choices(width)
     few = covered = width - 2 * choices + 1 or 1
     least = _hashes(data, slice(len(data) - few + 1), few) << 16
     least |= np.arange(len(least), dtype=np.uint64)
@@ -57,13 +65,15 @@ def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(_hashes(data, places[firsts], width - choices + 1), counts)
 
 
-def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _anchor_runs(
+    batch: pa.RecordBatch, width: int, choices: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The runs of some texts, and further bits of their anchors that choose a bucket."""
     offsets, data = offsets_and_bytes(batch["text"])
     borders = np.union1d(offsets, offsets - width + 1)
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
-        found = _window_anchors(data[first : first + _WINDOWS_AT_ONCE + width - 1], width)
+        found = _window_anchors(data[first : first + _WINDOWS_AT_ONCE + width - 1], width, choices)
         is_start = changes(found)
         low, high = np.searchsorted(borders, [first, first + len(found)])
         is_start[borders[low:high] - first] = True
@@ -78,6 +88,24 @@ def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, dict[st
     return anchors[inside] >> 32, run
 
 
+def fine_pieces(passages: pa.Array, width: int) -> Iterator[tuple]:
+    """Passages cut into short pieces, in blocks: their passage, start in it, route and bytes.
+
+    Every window is in one piece, and equal windows have one route. That is an anchor of nearly the
+    window's length, so even the different surroundings of a very common passage are spread out.
+    """
+    numbered = pa.record_batch({"text": passages, "content": np.arange(len(passages))})
+    _, run = _anchor_runs(numbered, width, min(_LONG_ANCHOR_CHOICES, _anchor_choices(width)))
+    offsets, data = offsets_and_bytes(passages)
+    for first in range(0, len(run["check"]), _WINDOWS_AT_ONCE):
+        route, row, start, windows = (
+            run[name][first : first + _WINDOWS_AT_ONCE].astype(np.int64) for name in _RUN
+        )
+        lengths = windows + width - 1
+        pieces = binary_array(offsets_of(lengths), data[ranges(offsets[row] + start, lengths)])
+        yield row, start, route, pieces.cast("binary")
+
+
 def _hot_anchors(texts: DataFrame, width: int, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted checks of the anchors that would swamp a task, each with a route of its own.
 
@@ -91,7 +119,7 @@ def _hot_anchors(texts: DataFrame, width: int, n_texts: int) -> tuple[np.ndarray
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, _SLICE_BYTES):
-                _, run = _anchor_runs(part, width)
+                _, run = _anchor_runs(part, width, _anchor_choices(width))
                 yield pa.record_batch(
                     {"check": run["check"].astype("i8"), "content": run["content"]}
                 )
@@ -121,7 +149,7 @@ def shared_runs(docs: DataFrame, width: int, n_texts: int, n_bytes: int) -> Data
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, _SLICE_BYTES):
-                choice, run = _anchor_runs(part, width)
+                choice, run = _anchor_runs(part, width, _anchor_choices(width))
                 salt = run["content"].view(np.uint64) * np.isin(run["check"], hot_checks)
                 bucket = ((choice + salt) % buckets).astype(np.min_scalar_type(buckets))
                 order = np.argsort(bucket, kind="stable")
