@@ -55,7 +55,7 @@ def untouched(result: DataFrame) -> list[dict]:
 
 def write_corpus(folder: Path, given: Path, more_texts: Sequence[str | None]) -> str:
     for name in ("benchmark", "labels"):
-        shutil.copy(given / f"{name}.parquet", folder)
+        shutil.copyfile(given / f"{name}.parquet", folder / f"{name}.parquet")
     docs = pq.read_table(given / "documents.parquet")
     more = [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate(more_texts)]
     both = pa.concat_tables([docs, pa.Table.from_pylist(more, docs.schema)])
