@@ -131,6 +131,43 @@ def test_similar_rows_become_neighbours(spark):
     assert sum(a[1:] != b[1:] for a, b in zip(ordered, ordered[1:])) == 2 ** len(FEATURES) - 1
 
 
+def test_similar_rows_of_different_partitions_become_neighbours(spark):
+    values = (f"double(pmod(xxhash64(id, '{name}'), 2)) AS {name}" for name in FEATURES)
+    rows = spark.range(0, 2000, 1, 4).selectExpr("xxhash64(id) AS ticket", *values)
+    ordered = growth._in_z_order(rows, [[0.0]] * len(FEATURES)).collect()
+    assert sum(a[1:] != b[1:] for a, b in zip(ordered, ordered[1:])) == 2 ** len(FEATURES) - 1
+
+
+@pytest.mark.parametrize("large_share", [0, 0.25, 1])
+@pytest.mark.parametrize("block_count", [1, 7])
+def test_counting_side_by_side_and_row_by_row_equal_a_plain_count(
+    large_share, block_count, monkeypatch
+):
+    monkeypatch.setattr(trees, "_LARGE_SHARE", large_share)
+    (codes, tickets), grove = rare_failures(3001), roots(3)
+    codes &= ~0xFE
+    parts = np.array_split(codes.argsort(), block_count)
+    blocks = [trees.Block(codes[part], tickets[part]) for part in parts]
+    *bins, labels, _ = codes.view(np.uint8).reshape(-1, 8).T
+    for _ in range(trees.TreeSettings().depth):
+        due = np.zeros((3, *grove.tally_shape), np.int64)
+        for tree, (key, tests) in enumerate(zip(grove.keys, grove.tests)):
+            nodes = np.zeros(len(codes), np.int64)
+            for width in (2**depth for depth in range(len(tests).bit_length())):
+                features, cuts = np.divmod(tests[width - 1 + nodes], trees.MAX_BINS)
+                nodes += width * (np.choose(features, bins) > cuts)
+            draws = trees.bootstrap_draws(tickets, key) * grove.is_counted[tree, nodes]
+            for feature, own in enumerate(bins):
+                cell = nodes % grove.tally_shape[0], tree, feature, own
+                np.add.at(due, (labels, *cell), draws)
+                np.add.at(due, (2, *cell), draws > 0)
+        due = (due * grove.needed_features()[..., None]).reshape(3, -1)
+        found = grove.histogram(blocks)
+        assert np.array_equal(found.cells, np.flatnonzero(due[2]))
+        assert np.array_equal(found.counts, due[:, found.cells])
+        grove = grove.split(found)
+
+
 def test_the_memory_of_counting_does_not_grow_with_the_rows():
     def peak(count):
         stretch = np.column_stack(rare_failures(count))
@@ -215,6 +252,31 @@ def test_a_task_sends_one_histogram_for_all_its_stretches(
     assert all(stretched[fold].parameters() == few_trees[fold].parameters() for fold in few_trees)
 
 
+def test_forests_share_the_tasks_instead_of_each_using_all(spark, rows, tight_limits, monkeypatch):
+    split, sent = growth._split_groves, []
+
+    def measured_split(counted, groves):
+        sent.append(counted.count())
+        return split(counted, groves)
+
+    monkeypatch.setattr(growth, "_split_groves", measured_split)
+    spark.conf.set(TASK_ROWS, max(1, rows.count() // (20 * task_slots(spark))))
+    forests = fit(rows, settings=trees.TreeSettings(depth=1))
+    assert len(forests) <= sent[0] < task_slots(spark) + len(forests)
+
+
+@pytest.mark.parametrize("millions", [10, 75, 1000])
+def test_tasks_get_equal_work_from_forests_of_unequal_size(millions):
+    row_counts = [800_000 * millions] * 5 + [1_000_000 * millions]
+    layout = growth._Layout.of(row_counts, slots=12, rows_per_task=250_000)
+    loads, stretches = np.zeros(layout.tasks), 100 * millions // layout.ranges
+    for number, *stretch in product(range(6), range(layout.ranges), range(stretches)):
+        task, shard = layout.place(number, *stretch)
+        loads[task] += row_counts[number]
+        assert 0 <= shard < layout.most_shards
+    assert loads.max() < 1.05 * loads.min()
+
+
 def test_nothing_of_a_fold_reaches_its_forest(rows, few_trees):
     changes = {"machine_failure": "1 - machine_failure", "torque_nm": "torque_nm / 3"}
     flipped = fit(

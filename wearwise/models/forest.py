@@ -157,7 +157,8 @@ def fit_without_folds(
         for own_keys in np.array_split(keys, math.ceil(tree_count / _TREES_PER_GROVE))
     ]
     ticketed = rows.select("fold", LABEL, *named(ticket=_TICKET), *_features())
-    groves, forests = growth.grow(ticketed, edges, roots, settings.depth, fan_in), {}
+    row_counts = [fitted.row_count for fitted in encodings.values()]
+    groves, forests = growth.grow(ticketed, edges, row_counts, roots, settings.depth, fan_in), {}
     for forest, fold in enumerate(encodings):
         tests, risks = zip(*((own.tests, own.risks) for own in groves if own.forest == forest))
         votes = np.rint(np.concatenate(risks) * RISK_SCALE).astype(np.int32)

@@ -1,22 +1,23 @@
 """The Spark job that grows trees level by level, as in PLANET (Panda et al., 2009).
 
-For each level, tasks count their shard of the rows into histograms, a shuffle adds these up per
-grove of trees, and each grove picks its splits. A task reads its shard a stretch at a time and
-sends only the sum. What is sent out and collected between levels is the trees themselves, a few
-kilobytes each. Their histograms, from which the next level is subtracted, stay in the cluster.
+For each level, tasks count their shard of a forest's rows into histograms, a shuffle adds these up
+per grove of trees, and each grove picks its splits. A task reads its shard a stretch of similar
+rows at a time and sends only the sum. What is sent out and collected between levels is the trees
+themselves, a few kilobytes each. Their histograms, from which the next level is subtracted, stay in
+the cluster.
 """
 
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,39 +30,50 @@ from wearwise.session import materialize, task_rows, task_slots
 # The most shards whose histograms one task adds up; beyond that they are added in stages.
 FAN_IN = 32
 
-# Coded rows are small, so a stretch may hold this many times the usual rows of a task.
-_STRETCH_FACTOR = 4
-# The most stretches of a shard, which bounds the work that is lost with a task.
-_STRETCHES_PER_SHARD = 16
+# The rows are narrow, so a task may sort this many times its usual rows.
+_SORT_FACTOR = 8
+# A task counts at most this many times its usual rows, which bounds the work that is lost with it.
+_COUNT_FACTOR = 64
 _COUNTED = "grove int, shard int, counts binary"
 # In place of a shard, this marks a grove's histogram of the level above.
 _PARENTS = -1
-# The most cells, of eight bytes each, that a task counts into at a time.
-_TALLY_CELLS = 2**23
+# Steps of this length spread any number of points evenly around a circle of length one.
+_GOLDEN_STEP = (math.sqrt(5) - 1) / 2
 
 Edges = Sequence[Sequence[float]]
 
 
-class _Grid(NamedTuple):
-    """A level's tasks: one for each shard of the rows and team of groves."""
+class _Layout(NamedTuple):
+    """The forests end to end along a level's tasks, each as long as its share of the rows.
 
-    shards: int
-    teams: int
-    stretch_rows: int
+    Every task gets equal work from as few forests as possible, since each shard, a task's part of a
+    forest, has histograms of its own. ``ranges`` is the number of tasks that sort the rows.
+    """
+
+    ranges: int
+    tasks: int
+    bounds: Sequence[float]
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, grove_count: int) -> "_Grid":
-        """Few and large shards, since each has histograms of its own; spare cores form teams."""
-        slots = task_slots(rows.sparkSession)
-        stretch_rows = _STRETCH_FACTOR * task_rows(rows.sparkSession)
-        stretches = math.ceil(rows.count() / stretch_rows)
-        fewest = max(2, min(stretches, slots), math.ceil(stretches / _STRETCHES_PER_SHARD))
-        teams = min(max(slots // fewest, 1), grove_count)
-        at_once = slots // teams
-        return cls(at_once * math.ceil(fewest / at_once), teams, stretch_rows)
+    def of(cls, row_counts: Sequence[int], slots: int, rows_per_task: int) -> "_Layout":
+        def in_full_waves(rows: int, factor: int) -> int:
+            return slots * math.ceil(rows / (slots * factor * rows_per_task))
+
+        sizes = [max(count, 1) for count in row_counts]
+        tasks = in_full_waves(sum(sizes), _COUNT_FACTOR)
+        bounds = [tasks * end / sum(sizes) for end in accumulate(sizes, initial=0)]
+        return cls(in_full_waves(max(sizes), _SORT_FACTOR), tasks, bounds)
 
-    def team_of(self, grove: int, grove_count: int) -> int:
-        return grove * self.teams // grove_count
+    @property
+    def most_shards(self) -> int:
+        return max(math.ceil(end) - math.floor(start) for start, end in pairwise(self.bounds))
+
+    def place(self, forest: int, sorted_range: int, stretch: int) -> tuple[int, int]:
+        """The task and shard of a stretch. Neighbours cost alike, so they are spread out."""
+        start, end = self.bounds[forest : forest + 2]
+        share = ((sorted_range + 0.5) / self.ranges + stretch * _GOLDEN_STEP) % 1
+        task = math.floor(start + share * (end - start))
+        return task, task - math.floor(start)
 
 
 def _freeze(grove: Grove) -> bytes:
@@ -73,24 +85,26 @@ def _thaw(frozen: bytes) -> Grove:
 
 
 def _pack_rows(
-    edges: Mapping[int, Edges], batches: Iterator[pa.RecordBatch]
+    edges: Mapping[int, Edges], layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One value per batch and forest, which Spark stores and reads far faster than its rows."""
-    for batch in batches:
+    """One stretch per batch and forest, which Spark stores and reads far faster than its rows."""
+    for stretch, batch in enumerate(batches):
         for forest, (left_out, own_edges) in enumerate(edges.items()):
             own = batch.filter(batch["fold"].to_numpy() != left_out)
             *features, labels, tickets = (
                 own[name].to_numpy() for name in (*FEATURES, LABEL, "ticket")
             )
             pairs = np.column_stack([encode(features, own_edges, labels), tickets])
-            yield pa.record_batch({"forest": [forest], "pairs": [pairs.tobytes()]})
+            task, shard = layout.place(forest, TaskContext.get().partitionId(), stretch)
+            place = {"task": np.int32([task]), "shard": [shard], "forest": [forest]}
+            yield pa.record_batch({**place, "pairs": [pairs.tobytes()]})
 
 
-def _in_z_order(rows: DataFrame, edges: Edges) -> DataFrame:
-    """Partitions sorted by the features' interleaved bits, so that similar rows are neighbours.
+def _in_z_order(rows: DataFrame, edges: Edges, ranges: int | None = None) -> DataFrame:
+    """All rows sorted by the features' interleaved bits, so that similar rows are neighbours.
 
-    That changes only the speed of counting. Tickets break the ties, so that a retried task packs
-    the same bytes as the lost one.
+    That changes only the speed of counting. Tickets break the ties, so that equal readings can span
+    several ranges, and a retried task packs the same bytes as the lost one.
     """
     spread = [sum((n >> bit & 1) << bit * len(FEATURES) for bit in range(4)) for n in range(16)]
     ranked, terms = rows, ["shiftrightunsigned(ticket, 25)"]
@@ -103,37 +117,16 @@ def _in_z_order(rows: DataFrame, edges: Edges) -> DataFrame:
         ranked = cut.transform(ranked)
         terms.append(f"{literal(bits)}[int({name}_at)]")
     placed = ranked.select(*rows.columns, F.expr(" | ".join(terms)).alias("place"))
-    return placed.sortWithinPartitions("place").drop("place")
-
-
-def _deal(
-    rows: DataFrame, edges: Mapping[int, Edges], roots: Sequence[Grove], grid: _Grid
-) -> DataFrame:
-    """One partition per task of the grid, with the rows of its team's forests one after another."""
-    teams = [set() for _ in edges]
-    for number, grove in enumerate(roots):
-        teams[grove.forest].add(grid.team_of(number, len(roots)))
-    packed = (
-        _in_z_order(rows.repartition(grid.shards, "ticket"), next(iter(edges.values())))
-        .mapInArrow(partial(_pack_rows, edges), "forest bigint, pairs binary")
-        .withColumn("shard", F.spark_partition_id())
-        .withColumn("team", F.expr(f"explode({literal(map(sorted, teams))}[forest])"))
-    )
-    if grid.teams > 1:
-        task = F.col("shard") * grid.teams + F.col("team")
-        packed = packed.repartitionById(grid.shards * grid.teams, task)
-    return materialize(packed.sortWithinPartitions("forest"))
+    in_ranges = placed.repartitionByRange(ranges or task_slots(rows.sparkSession), "place")
+    return in_ranges.sortWithinPartitions("place", "ticket").drop("place")
 
 
-def _stretches(pieces: Iterable[dict], stretch_rows: int) -> Iterator[np.ndarray]:
-    """The coded rows of some pieces, at most so many at a time. The last stretch may be empty."""
-    waiting, size = bytearray(), 2 * np.int64().nbytes * stretch_rows
-    for piece in pieces:
-        waiting += piece["pairs"]
-        while len(waiting) > size:
-            yield np.frombuffer(waiting[:size], np.int64).reshape(-1, 2)
-            del waiting[:size]
-    yield np.frombuffer(waiting, np.int64).reshape(-1, 2)
+def _deal(rows: DataFrame, edges: Mapping[int, Edges], layout: _Layout) -> DataFrame:
+    """One partition per task of the layout, with the stretches of its forests one after another."""
+    packed = _in_z_order(rows, next(iter(edges.values())), layout.ranges).mapInArrow(
+        partial(_pack_rows, edges, layout), "task int, shard bigint, forest bigint, pairs binary"
+    )
+    return materialize(packed.repartitionById(layout.tasks, "task").sortWithinPartitions("forest"))
 
 
 def _blocks(pairs: np.ndarray) -> Iterator[Block]:
@@ -165,30 +158,19 @@ def _total(counted: pa.Table) -> Histogram:
 
 
 def _count_forest(groves: Mapping[int, Grove], stretches: Iterable[np.ndarray]) -> dict[int, bytes]:
-    """Each grove's histogram of all stretches. The sums wait for the next stretch packed."""
-    sums = {}
-    largest = max(math.prod(grove.tally_shape) for grove in groves.values())
-    for stretch in stretches:
-        for numbers in batched(groves, max(1, _TALLY_CELLS // largest)):
-            counted = histograms([groves[number] for number in numbers], _blocks(stretch))
-            for number, histogram in zip(numbers, counted, strict=True):
-                so_far = [_unpack_counts(sums[number])] if number in sums else []
-                sums[number] = _pack_counts(Histogram.total([*so_far, histogram]))
-    return sums
-
-
-def _count_shard(
-    groves: Broadcast, grid: _Grid, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    """Each grove's packed histogram of all stretches."""
+    blocks = (block for stretch in stretches for block in _blocks(stretch))
+    counted = histograms(list(groves.values()), blocks)
+    return dict(zip(groves, map(_pack_counts, counted), strict=True))
+
+
+def _count_shards(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     thawed = list(map(_thaw, groves.value))
     pieces = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    for (shard, team, forest), of_forest in groupby(pieces, itemgetter("shard", "team", "forest")):
-        own = {
-            number: grove
-            for number, grove in enumerate(thawed)
-            if grove.forest == forest and grid.team_of(number, len(thawed)) == team
-        }
-        for number, counts in _count_forest(own, _stretches(of_forest, grid.stretch_rows)).items():
+    for (forest, shard), of_shard in groupby(pieces, itemgetter("forest", "shard")):
+        own = {number: grove for number, grove in enumerate(thawed) if grove.forest == forest}
+        stretches = (np.frombuffer(piece["pairs"], np.int64).reshape(-1, 2) for piece in of_shard)
+        for number, counts in _count_forest(own, stretches).items():
             place = {"grove": np.int32([number]), "shard": np.int32([shard])}
             yield pa.record_batch({**place, "counts": [counts]})
 
@@ -215,18 +197,25 @@ def _split_groves(counted: DataFrame, groves: Broadcast) -> DataFrame:
 
 
 def grow(
-    rows: DataFrame, edges: Mapping[int, Edges], roots: Sequence[Grove], depth: int, fan_in: int
+    rows: DataFrame,
+    edges: Mapping[int, Edges],
+    row_counts: Sequence[int],
+    roots: Sequence[Grove],
+    depth: int,
+    fan_in: int,
 ) -> list[Grove]:
     """Grow groves on rows with ``fold``, ``ticket``, numeric features and label; a pass per level.
 
     ``edges`` has, in the order of the forests, the fold that each leaves out and its bin edges.
+    ``row_counts`` has the number of rows that each learns from, by which the tasks are shared out.
     """
-    groves, grid = list(map(_freeze, roots)), _Grid.for_rows(rows, len(roots))
-    dealt, parents = _deal(rows, edges, roots, grid), None
+    spark, groves = rows.sparkSession, list(map(_freeze, roots))
+    layout = _Layout.of(row_counts, task_slots(spark), task_rows(spark))
+    dealt, parents = _deal(rows, edges, layout), None
     for _ in range(depth):
-        so_far = rows.sparkSession.sparkContext.broadcast(groves)
-        counted = dealt.mapInArrow(partial(_count_shard, so_far, grid), _COUNTED)
-        partial_sums = grid.shards
+        so_far = spark.sparkContext.broadcast(groves)
+        counted = dealt.mapInArrow(partial(_count_shards, so_far), _COUNTED)
+        partial_sums = layout.most_shards
         while partial_sums > fan_in:
             partial_sums = math.ceil(partial_sums / fan_in)
             merged = counted.withColumn("shard", F.expr(f"int(shard div {fan_in})"))

@@ -8,11 +8,16 @@ A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the c
 Of two siblings only the smaller is counted; the other is what remains of their parent's histogram.
 Most splits are lopsided, so most rows are not counted at all below the root.
 
+Nodes that hold much of a block are counted side by side: each row has a tally for each of them, and
+the rows of a bin are added up as vectors. Only the other nodes are counted row by row. Both ways
+give the same counts, and the first serves most rows if a block's rows are similar.
+
 No index ever wraps around; ``take(..., mode="wrap")`` is used because it is the fastest gather.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,8 +29,14 @@ MAX_BINS = 256
 # The test of a node that is not split: all of its rows go left.
 UNSPLIT = MAX_BINS - 1
 # The rows that are worked on at a time, few enough to stay in a processor's cache.
-BLOCK_ROWS = 2**15
+BLOCK_ROWS = 10 * 2**10
 _WORDS_AT_ONCE = 2**11
+_NODES_AT_ONCE = 2**7
+_MASKS_AT_ONCE = 2**8
+_LOTS_AT_ONCE = 2**15
+_VISITS_AT_ONCE = 2**16
+# From this share of a block's rows on, a node is counted faster side by side than row by row.
+_LARGE_SHARE = 1 / 4
 
 _NODE_CELLS = len(FEATURES) * MAX_BINS
 _LABEL_SHIFT = 8 * len(FEATURES)
@@ -35,9 +46,10 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 _DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 _MOST_DRAWS = int(_DRAWS.max())
 _UNDRAWN_LOTS = np.count_nonzero(_DRAWS == 0)
-# A row's draws and whether it has any, in 16 bits each, and how many of those can be added up.
-_SHORT_TALLIES = np.column_stack([_DRAWS, _DRAWS > 0]).astype(np.uint16).view(np.uint32).ravel()
-_SHORT_TALLY_ROWS = 2**15 // _MOST_DRAWS
+# A row's draws and, above them, whether it has any, in 16 bits, and how many can be added up.
+_SHORT_BITS = 9
+_SHORT_TALLIES = (_DRAWS + (_DRAWS > 0) * 2**_SHORT_BITS).astype(np.uint16)
+_RUN_ROWS = (2**_SHORT_BITS - 1) // _MOST_DRAWS
 
 # A cell counts draws of non-failures, draws of failures and distinct drawn rows. While rows are
 # added, the three share one integer, which is emptied before a field can overflow.
@@ -91,37 +103,78 @@ def _bins(codes: np.ndarray) -> np.ndarray:
     return codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)]
 
 
-def _masks_above(bins: np.ndarray, out: np.ndarray) -> None:
-    """For each cut, the bit mask of the rows with a higher bin, built from the lowest bit up."""
-    out[0] = 0
-    for width in (2**bit for bit in range(8)):
-        has_bit = np.packbits(bins & width)
-        np.bitwise_and(out[:width], has_bit, out=out[width : 2 * width])
-        out[:width] |= has_bit
+def _masks_above(bins: np.ndarray, cuts: int) -> np.ndarray:
+    """For the first cuts, the bit mask of the rows with a higher bin, built from the lowest bit."""
+    widths = [2**bit for bit in range(cuts.bit_length())]
+    masks = np.zeros((1 + sum(widths), len(bins) // 64), np.uint64)
+    for width in widths:
+        has_bit = np.packbits(bins & width).view(np.uint64)
+        np.bitwise_and(masks[:width], has_bit, out=masks[width : 2 * width])
+        masks[:width] |= has_bit
+    return masks[:cuts]
+
+
+class _Runs(NamedTuple):
+    """For each feature, a block's rows in runs of one bin and label. The longest run comes first.
+
+    ``steps`` has the first row of every run, then the second of every run that has one, and so on.
+    """
+
+    features: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+    steps: list[np.ndarray]
+
+    @classmethod
+    def of(cls, codes: np.ndarray, row_numbers: np.ndarray) -> "_Runs":
+        kinds = np.arange(0, 2 * _NODE_CELLS, 2 * MAX_BINS, np.uint16)[:, None]
+        kinds = kinds + (codes >> _LABEL_SHIFT).astype(np.uint16) * MAX_BINS
+        kinds += _bins(codes)
+        order = row_numbers.take(kinds.argsort(kind="stable").ravel(), mode="wrap")
+        totals = np.bincount(kinds.ravel())
+        run_counts = -(-totals // _RUN_ROWS)
+        owners = np.repeat(np.arange(len(totals)), run_counts)
+        before = _RUN_ROWS * (np.arange(len(owners)) - (run_counts.cumsum() - run_counts)[owners])
+        sizes = np.minimum(totals[owners] - before, _RUN_ROWS)
+        starts = (totals.cumsum() - totals)[owners] + before
+        owners, sizes, starts = _at(np.argsort(-sizes, kind="stable"), owners, sizes, starts)
+        longer = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
+        steps = [order[step:].take(starts[:count]) for step, count in enumerate(longer)]
+        return cls(owners // (2 * MAX_BINS), owners // MAX_BINS % 2, owners % MAX_BINS, steps)
 
 
 class Block:
-    """Some rows and, for every possible test, a bit mask of those that it sends right."""
+    """Some rows and, for every possible turn, a bit mask of those that take it.
+
+    A turn to the right has the number of its test, and a turn to the left ``_NODE_CELLS`` more.
+    """
 
     def __init__(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> None:
         self.codes, self.tickets = codes.astype("<u8"), tickets
         self._words = math.ceil(len(codes) / 64)
-        bins = np.zeros((len(FEATURES), 64 * self._words), np.uint8)
-        bins[:, : len(codes)] = _bins(self.codes)
-        masks = np.empty((len(FEATURES), MAX_BINS, 8 * self._words), np.uint8)
-        for own, out in zip(bins, masks):
-            _masks_above(own, out)
-        self._masks = masks.reshape(_NODE_CELLS, 8 * self._words)
+        bins = _bins(np.resize(self.codes, 64 * self._words)).copy()
+        lowest = bins.min(axis=1, keepdims=True, initial=MAX_BINS - 1)
+        bins -= lowest
+        spans = bins.max(axis=1, initial=0).astype(int)
+        self._everyone = np.packbits(np.arange(64 * self._words) < len(codes)).view(np.uint64)
+        rights = np.vstack([self._everyone & 0, *map(_masks_above, bins, spans.tolist())])
+        self._masks = np.vstack([rights, rights ^ self._everyone])
+        # Tests that do not part the block share two masks: the first, of no row, and its opposite.
+        cuts = np.arange(MAX_BINS) - lowest
+        places = np.where(cuts < 0, len(rights), 0)
+        places[(cuts >= 0) & (cuts < spans[:, None])] = np.arange(1, len(rights))
+        self._mask_of_turn = np.append(places, (places + len(rights)) % len(self._masks))
 
     def _nodes(self, tests: np.ndarray) -> np.ndarray:
         tree_count, inner = tests.shape
         widths = [2**depth for depth in range(inner.bit_length())]
-        members = np.empty((inner + 1, tree_count, self._masks.shape[1]), np.uint8)
+        masks, places = self._masks.view(np.uint8), self._mask_of_turn.take(tests.T, mode="wrap")
+        members = np.empty((inner + 1, tree_count, masks.shape[1]), np.uint8)
         members[0] = 0xFF
         turns = np.empty_like(members[: len(widths)])
         for width, turned_right in zip(widths, turns):
             left, right = members[:width], members[width : 2 * width]
-            self._masks.take(tests.T[width - 1 : 2 * width - 1], axis=0, out=right, mode="wrap")
+            masks.take(places[width - 1 : 2 * width - 1], axis=0, out=right, mode="wrap")
             right &= left
             left ^= right
             np.bitwise_or.reduce(right, out=turned_right)
@@ -134,59 +187,54 @@ class Block:
         Each node's members are a bit mask, which its test parts in two. A row's turns to the right,
         one bit per level, spell the number of its node.
         """
-        at_once = 1 + 2 * BLOCK_ROWS // max(len(self.codes), 1)
+        at_once = 1 + _VISITS_AT_ONCE // max(len(self.codes), 1)
         for first in range(0, len(tests), at_once):
             yield from self._nodes(tests[first : first + at_once])
 
-    def members(self, tests: np.ndarray, is_wanted: np.ndarray) -> list[np.ndarray]:
-        """The rows of some nodes below ``tests``: ``node * trees + tree``, word of 64 rows, mask.
+    def members(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that may have rows here, and their masks. A path is a column of turns."""
+        places = self._mask_of_turn.take(paths, mode="wrap")
+        nodes = np.flatnonzero(places.min(axis=0, initial=1) > 0)
+        members, places = np.tile(self._everyone, (len(nodes), 1)), places.take(nodes, axis=1)
+        for some in _slices(len(nodes), _MASKS_AT_ONCE):
+            for turns in places[:, some]:
+                members[some] &= self._masks.take(turns, axis=0, mode="wrap")
+        return nodes, members
 
-        A word follows only the branches that one of its rows takes, so this is fastest if similar
-        rows are neighbours.
-        """
-        tree_count, masks = len(tests), self._masks.view(np.uint64).ravel()
-        everyone = np.packbits(np.arange(64 * self._words) < len(self.codes)).view(np.uint64)
-        nodes, words = np.indices((tree_count, self._words)).reshape(2, -1)
-        members, firsts = np.tile(everyone, tree_count), tests.T.ravel() * np.intp(self._words)
-        for width in (tree_count << depth for depth in range(tests.shape[1].bit_length())):
-            places = firsts[width - tree_count :].take(nodes, mode="wrap")
-            places += words
-            left, right = sides = np.empty((2, len(members)), np.uint64)
-            masks.take(places, out=right, mode="wrap")
-            right &= members
-            np.bitwise_xor(members, right, out=left)
-            both = np.concatenate([nodes, nodes + width]), np.concatenate([words, words])
-            nodes, words, members = _at(np.flatnonzero(sides != 0), *both, sides.ravel())
-        return _at(np.flatnonzero(is_wanted.T.take(nodes, mode="wrap")), nodes, words, members)
+    @cached_property
+    def _tickets_by_bit(self) -> np.ndarray:
+        """The tickets at the first bit of each byte of a mask, then at the second, and so on."""
+        return np.resize(self.tickets, (8 * self._words, 8)).T.reshape(-1, 1)
 
     @cached_property
-    def _runs(self) -> list[tuple[slice, list[tuple]]]:
-        """By part and feature: an order of the rows, and the start, label and cell of each run."""
-        parts = []
-        for first in range(0, len(self.codes), _SHORT_TALLY_ROWS):
-            part, by_feature = slice(first, first + _SHORT_TALLY_ROWS), []
-            offsets = (self.codes[part] >> _LABEL_SHIFT).astype(np.int16) * MAX_BINS
-            for place, kinds in enumerate(offsets + _bins(self.codes[part])):
-                sizes = np.bincount(kinds)
-                present = np.flatnonzero(sizes)
-                order, starts = kinds.argsort(kind="stable"), (sizes.cumsum() - sizes)[present]
-                labels, bins = divmod(present, MAX_BINS)
-                by_feature.append((order, starts, labels, place * MAX_BINS + bins))
-            parts.append((part, by_feature))
-        return parts
-
-    def root_tallies(self, keys: np.ndarray) -> np.ndarray:
-        """By tree and cell, the tally of all rows. Roots hold the same rows and add up together."""
-        paired_keys = np.resize(keys, len(keys) + len(keys) % 2)
-        sums = np.zeros((2, _NODE_CELLS, 2 * len(paired_keys)), np.uint32)
-        for part, by_feature in self._runs:
-            lots = _lots(self.tickets[part, None], paired_keys)
-            tallies = _SHORT_TALLIES.take(lots, mode="wrap").view(np.uint64)
-            for order, starts, labels, cells in by_feature:
-                in_order = tallies.take(order, axis=0, mode="wrap")
-                sums[labels, cells] += np.add.reduceat(in_order, starts).view(np.uint16)
-        draws, rows = (sums[:, :, at : 2 * len(keys) : 2].astype(np.int64) for at in (0, 1))
-        return (draws[0] + (draws[1] << _FIELD_BITS) + (rows.sum(axis=0) << 2 * _FIELD_BITS)).T
+    def runs(self) -> _Runs:
+        return _Runs.of(self.codes, np.arange(64 * self._words).reshape(8, -1).T.ravel())
+
+    def run_tallies(self, keys: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """By node and run, the tally of the node's ``members`` under the key of its tree."""
+        shifts = np.arange(8, dtype=np.uint16)[::-1, None, None]
+        tallies = members.view(np.uint8).T.astype(np.uint16, order="C") >> shifts
+        tallies = tallies.reshape(-1, len(keys))
+        for some in _slices(len(tallies), _LOTS_AT_ONCE // len(keys)):
+            lots = _lots(self._tickets_by_bit[some], keys)
+            tallies[some] &= 1
+            tallies[some] *= _SHORT_TALLIES.take(lots, mode="wrap")
+        sums = np.zeros((len(self.runs.bins), len(keys)), np.uint16)
+        for rows in self.runs.steps:
+            sums[: len(rows)] += tallies.take(rows, axis=0, mode="wrap")
+        packed = sums.T.astype(np.int64, order="C")
+        draws = packed & 2**_SHORT_BITS - 1
+        draws <<= _FIELD_BITS * self.runs.labels
+        packed >>= _SHORT_BITS
+        packed <<= 2 * _FIELD_BITS
+        packed += draws
+        return packed
+
+
+def _slices(count: int, most: int) -> Iterator[slice]:
+    """About equal parts of so many items, none longer than ``most``."""
+    parts = math.ceil(count / most)
+    return (slice(count * part // parts, count * (part + 1) // parts) for part in range(parts))
 
 
 def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -266,11 +314,17 @@ class Grove(NamedTuple):
         """Pairs of siblings, trees, features and bins. A root is a pair by itself."""
         return (self.is_open.shape[1] + 1) // 2, len(self.keys), len(FEATURES), MAX_BINS
 
-    def features_ahead(self, width: int) -> np.ndarray:
-        """By node of a level so wide, tree and feature: whether any node below may choose it."""
-        first = self.is_open.shape[1] - 1
-        below = self.offered[:, :, first:].reshape(len(self.keys), -1, width).transpose(2, 0, 1)
-        return np.stack([(below == place).any(axis=2) for place in range(len(FEATURES))], axis=2)
+    def needed_features(self) -> np.ndarray:
+        """By pair, tree and feature: whether the pair is counted and its branch may choose it."""
+        pairs, first = self.tally_shape[0], self.is_open.shape[1] - 1
+        below = self.offered[:, :, first:].reshape(len(self.keys), -1, pairs).transpose(2, 0, 1)
+        ahead = np.stack([(below == place).any(axis=2) for place in range(len(FEATURES))], axis=2)
+        return ahead & self.is_counted.T.reshape(-1, pairs, len(self.keys), 1).any(axis=0)
+
+    def paths(self, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """By level, the turns of a ``Block`` that lead to some nodes of the deepest level."""
+        widths = 2 ** np.arange(self.tests.shape[1].bit_length())[:, None]
+        return self.tests[trees, widths - 1 + nodes % widths] + _NODE_CELLS * (nodes & widths == 0)
 
     def histogram(self, blocks: Iterable[Block]) -> Histogram:
         """The counted nodes, each in the cells of its parent. The histograms of shards add up."""
@@ -305,9 +359,7 @@ class Grove(NamedTuple):
 
     def _with_parents(self, parents: Histogram) -> "Grove":
         """Keep as much of the level above as the counted nodes will be subtracted from."""
-        has_counted = np.logical_or(*np.split(self.is_counted.T, 2))
-        is_needed = self.features_ahead(len(has_counted)) & has_counted[:, :, None]
-        needed = np.flatnonzero(is_needed.take(parents.cells // MAX_BINS, mode="wrap"))
+        needed = np.flatnonzero(self.needed_features().take(parents.cells // MAX_BINS, mode="wrap"))
         return self._replace(parents=Histogram(*_at(needed, *parents)))
 
     def _mass(self, counts: np.ndarray) -> np.ndarray:
@@ -362,38 +414,78 @@ class Grove(NamedTuple):
         return deeper._with_parents(histogram)
 
 
+@contextmanager
+def _unbuffered() -> Iterator[None]:
+    """NumPy copies broadcast operands into a buffer unless that is shorter than their rows."""
+    with np.errstate():
+        np.setbufsize(32)
+        yield
+
+
+def _fields(packed: np.ndarray) -> np.ndarray:
+    fields = packed >> _FIELD_BITS * np.arange(3)[:, None]
+    fields &= 2**_FIELD_BITS - 1
+    return fields
+
+
 class _Tally:
-    """A grove's counts while blocks are added. Its size does not depend on their number."""
+    """Equally deep groves' counts while blocks are added. Its size does not depend on their number.
 
-    def __init__(self, grove: Grove) -> None:
-        self._grove, self._emptied, self._room = grove, [], _HALF_FIELD
-        self._packed = np.zeros(math.prod(grove.tally_shape), np.int64)
+    It has a line of bins for each counted node and feature that is still needed, grove by grove.
+    What is counted for the other features goes to a spare line at the end.
+    """
+
+    def __init__(self, groves: Sequence[Grove]) -> None:
+        self._lines = [np.flatnonzero(grove.needed_features()) for grove in groves]
+        self._bounds = MAX_BINS * np.cumsum([0, *map(len, self._lines)])
+        counted = []
+        for grove, lines, first in zip(groves, self._lines, self._bounds):
+            starts = np.full(grove.tally_shape[:3], self._bounds[-1])
+            starts.put(lines, first + MAX_BINS * np.arange(len(lines)))
+            trees, nodes = np.nonzero(grove.is_counted)
+            own_starts = starts[nodes % len(starts), trees].T
+            counted.append((grove.keys[trees], grove.paths(trees, nodes), own_starts))
+        self._keys, self._paths, self._starts = (np.hstack(own).copy() for own in zip(*counted))
+        self._packed = np.zeros(self._bounds[-1] + MAX_BINS, np.int64)
+        self._emptied, self._room = [[] for _ in groves], _HALF_FIELD
 
     def add(self, block: Block) -> None:
         self._make_room(_MOST_DRAWS * len(block.codes))
-        if not self._grove.tests.size:
-            self._packed += block.root_tallies(self._grove.keys).ravel()
-            return
-        members = block.members(self._grove.tests, self._grove.is_counted)
-        for first in range(0, len(members[0]), _WORDS_AT_ONCE):
-            self._add_members(block, *(own[first : first + _WORDS_AT_ONCE] for own in members))
+        nodes, members = block.members(self._paths)
+        sizes = np.bitwise_count(members)
+        large = np.flatnonzero(sizes.sum(axis=1, dtype=np.uint32) > _LARGE_SHARE * len(block.codes))
+        for some in _slices(len(large), _NODES_AT_ONCE):
+            self._add_side_by_side(block, nodes[large[some]], members[large[some]])
+        sizes[large] = 0
+        others = np.flatnonzero(sizes > 0)
+        for some in _slices(len(others), _WORDS_AT_ONCE):
+            owners, words = np.divmod(others[some], members.shape[1])
+            self._add_row_by_row(block, nodes[owners], words, members.take(others[some]))
 
     def _make_room(self, draws: int) -> None:
         if draws > self._room:
-            if np.bitwise_or.reduce(self._packed) & _HALF_FULL:
-                self._emptied = [self.histogram()]
-                self._packed[:] = 0
+            for number, own in enumerate(np.split(self._packed, self._bounds)[1:-1]):
+                if np.bitwise_or.reduce(own) & _HALF_FULL:
+                    full = np.flatnonzero((own & _HALF_FULL) > 0)
+                    self._emptied[number] = [self._histogram(number, full)]
+                    own[full] = 0
             self._room = _HALF_FIELD
         self._room -= draws
 
-    def _add_members(
+    def _add_side_by_side(self, block: Block, nodes: np.ndarray, members: np.ndarray) -> None:
+        with _unbuffered():
+            tallies = block.run_tallies(self._keys[nodes], members)
+            cells = self._starts.T[nodes].take(block.runs.features, axis=1, mode="wrap")
+            cells += block.runs.bins
+        np.add.at(self._packed, cells.ravel(), tallies.ravel())
+
+    def _add_row_by_row(
         self, block: Block, nodes: np.ndarray, words: np.ndarray, members: np.ndarray
     ) -> None:
-        keys = self._grove.keys
         rows = np.flatnonzero(np.unpackbits(members.view(np.uint8)).view(bool))
         owners = rows >> 6
         rows += (64 * (words - np.arange(len(words)))).take(owners, mode="wrap")
-        lots = _lots(*_at(rows, block.tickets), *_at(owners, keys[nodes % len(keys)]))
+        lots = _lots(*_at(rows, block.tickets), *_at(owners, self._keys[nodes]))
         rows, owners, lots = _at(np.flatnonzero(lots >= _UNDRAWN_LOTS), rows, owners, lots)
         codes = block.codes.take(rows, mode="wrap")
         kinds = (codes >> _LABEL_SHIFT).view(np.int64)
@@ -401,27 +493,25 @@ class _Tally:
         kinds += _DRAWS.take(lots, mode="wrap")
         # add.at is many times slower on the copy of a dtype that an unpickled array has.
         tallies = _TALLIES.view(np.int64).take(kinds, mode="wrap")
-        cells = (nodes * _NODE_CELLS % len(self._packed)).take(owners, mode="wrap")
-        lowest_bytes = _bins(cells)[0]
-        for place, bins in enumerate(_bins(codes)):
-            lowest_bytes[:] = bins
-            np.add.at(self._packed[place * MAX_BINS :], cells, tallies)
-
-    def histogram(self) -> Histogram:
-        by_node = self._packed.reshape(self._grove.tally_shape)
-        is_wanted = self._grove.features_ahead(len(by_node)) & by_node[:, :, :1].any(axis=3)
-        packed = by_node[is_wanted].ravel()
-        filled = np.flatnonzero(packed > 0)
-        fields = packed[filled] >> _FIELD_BITS * np.arange(3)[:, None]
-        fields &= 2**_FIELD_BITS - 1
-        cells = np.flatnonzero(is_wanted)[filled // MAX_BINS] * MAX_BINS + (filled & MAX_BINS - 1)
-        return Histogram.total([*self._emptied, Histogram(cells, fields)])
+        for starts, bins in zip(self._starts.take(nodes, axis=1), _bins(codes)):
+            cells = starts.take(owners, mode="wrap")
+            _bins(cells)[0] = bins
+            np.add.at(self._packed, cells, tallies)
+
+    def _histogram(self, number: int, places: np.ndarray) -> Histogram:
+        """What a grove has at some places of its lines, and what was emptied from them before."""
+        cells = self._lines[number][places // MAX_BINS] * MAX_BINS + (places & MAX_BINS - 1)
+        counts = _fields(self._packed[self._bounds[number] :].take(places, mode="wrap"))
+        return Histogram.total([*self._emptied[number], Histogram(cells, counts)])
+
+    def histograms(self) -> Iterator[Histogram]:
+        for number, own in enumerate(np.split(self._packed, self._bounds)[1:-1]):
+            yield self._histogram(number, np.flatnonzero(own > 0))
 
 
 def histograms(groves: Sequence[Grove], blocks: Iterable[Block]) -> Iterator[Histogram]:
-    """``Grove.histogram`` of several groves, from one look at each block."""
-    tallies = [_Tally(grove) for grove in groves]
+    """``Grove.histogram`` of several equally deep groves, from one look at each block."""
+    tally = _Tally(groves)
     for block in blocks:
-        for tally in tallies:
-            tally.add(block)
-    return (tally.histogram() for tally in tallies)
+        tally.add(block)
+    return tally.histograms()
