@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -69,6 +70,24 @@ def test_each_snapshot_reaches_its_own_minimum(spark, tables):
     assert not snapshots
 
 
+def test_a_start_near_the_optimum_costs_one_look_at_the_rows(monkeypatch):
+    chance, count = np.random.default_rng(1), 20_000
+    types = chance.integers(3, size=count) == np.arange(3)[:, None]
+    design = np.vstack([types, chance.normal(size=(5, count)), np.ones(count)])
+    labels = (design[3] + chance.logistic(size=count) > 0).astype(int)
+    whole, most = (
+        logistic._Problem(design[:, :size], labels[:size], np.ones(size))
+        for size in (count, 16_000)
+    )
+    start, due, sums, looks = whole.solve().best, most.solve().best, logistic._Problem.sums, []
+    monkeypatch.setattr(
+        logistic._Problem, "sums", lambda problem, at: looks.append(at) or sums(problem, at)
+    )
+    _, gradient, hessian = logistic._parts(most.parabola(start)[1])
+    assert len(looks) == 1
+    assert -np.linalg.solve(hessian + np.eye(len(due)), gradient) == pytest.approx(due, abs=1e-3)
+
+
 def test_stored_encoding_applies_to_other_rows_but_refuses_unknown_types(spark, small_tables, out):
     encoded = queries.encode_features(spark, small_tables, out).where("machine_failure = 1")
     stored = Encoding(**json.loads(Path(out, "encoding.json").read_text()))

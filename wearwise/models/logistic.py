@@ -29,6 +29,8 @@ TERMS = (*(f"type_{kind.lower()}" for kind in TYPES), *MEASURE_NAMES, "intercept
 MAX_ITERATIONS = 1000
 
 _RELATIVE_GAP = 1e-12
+# A block's own optimum only suggests where to start, so a rough one does as well.
+_START_GAP = 3e-3
 _MODELS_PER_PASS = 1000
 _BLOCK_ROWS = 50_000
 # Adding to all types what is taken from the constant changes no score; the optimum has none of it.
@@ -90,7 +92,7 @@ class _Search:
         self.iterations = 0
         self.is_done = False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray, gap: float = _RELATIVE_GAP) -> None:
         loss, gradient, hessian = _parts(sums)
         objective = loss + self.trial @ self.trial / 2
         if objective > self.objective * (1 + 1000 * _RELATIVE_GAP):
@@ -99,7 +101,7 @@ class _Search:
             gradient = gradient + self.trial
             step = np.linalg.solve(hessian + np.eye(len(TERMS)), gradient)
             self.best, self.objective, self.trial = self.trial, float(objective), self.trial - step
-            if gradient @ step / 2 <= _RELATIVE_GAP * objective:
+            if gradient @ step / 2 <= gap * objective:
                 self.best, self.is_done = self.trial, True
         self.iterations += 1
         self.is_done |= self.iterations >= MAX_ITERATIONS
@@ -144,21 +146,25 @@ class _Problem(NamedTuple):
         hessian = (design * (weights * risk * (1 - risk))) @ design.T
         return np.concatenate([[loss], design @ (weights * (risk - labels)), hessian.ravel()])
 
-    def solve(self, start: np.ndarray | None = None) -> _Search:
+    def solve(self) -> _Search:
         """The optimum of these rows alone."""
-        search = _Search(self.weights.sum(), start)
+        search = _Search(self.weights.sum())
         while not search.is_done:
             search.advance(self.sums(search.trial))
         return search
 
-    def parabola(self, optimum: np.ndarray) -> np.ndarray:
-        """``sums`` at zero of the parabola that matches the rows' loss at their own optimum.
+    def parabola(self, start: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """About the rows' own optimum, and ``sums`` at zero of the parabola of their loss near it.
 
         Added up over all tasks, these parabolas have their minimum so close to the true one that
         it saves about four passes to start from there.
         """
-        loss, gradient, hessian = _parts(self.sums(optimum))
-        return np.concatenate([[loss], gradient - hessian @ optimum, hessian.ravel()])
+        search = _Search(self.weights.sum(), start)
+        while not search.is_done:
+            sums = self.sums(at := search.trial)
+            search.advance(sums, _START_GAP)
+        loss, gradient, hessian = _parts(sums)
+        return search.best, np.concatenate([[loss], gradient - hessian @ at, hessian.ravel()])
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -191,8 +197,9 @@ def _one_pass(
                 if (mine := learns_from(parts, key)).any():
                     problem = _Problem.of(block.filter(mine), encoding)
                     if at is None:
-                        optimum = problem.solve(start=optimum).best
-                    sums = problem.parabola(optimum) if at is None else problem.sums(at)
+                        optimum, sums = problem.parabola(start=optimum)
+                    else:
+                        sums = problem.sums(at)
                     yield pa.record_batch({"model": [key], "sums": [sums]})
 
     partials = numeric.mapInArrow(partial_sums, "model bigint, sums array<double>")
