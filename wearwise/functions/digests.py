@@ -7,6 +7,19 @@ from wearwise.functions.sql import literal, total
 
 SHA256_PATTERN = "[0-9a-f]{64}"
 
+# Sums of digits this wide fit into 64 bits for two trillion rows.
+_DIGIT_BITS = 22
+
+
+def _exact_total(value: str) -> str:
+    """An aggregate: the sum of 64-bit integers, digit by digit, so that no row needs a decimal."""
+    mask = 2**_DIGIT_BITS - 1
+    low, middle, high = (f"shiftright({value}, {place * _DIGIT_BITS})" for place in range(3))
+    return " + ".join(
+        f"CAST({total(digit)} AS DECIMAL(19, 0)) * {2 ** (place * _DIGIT_BITS)}BD"
+        for place, digit in enumerate([f"{low} & {mask}", f"{middle} & {mask}", high])
+    )
+
 
 def fingerprint(columns: Sequence[str], where: str = "true") -> str:
     """An aggregate that digests the multiset of rows that meet a condition into 64 hex digits.
@@ -18,7 +31,7 @@ def fingerprint(columns: Sequence[str], where: str = "true") -> str:
     # xxhash64 passes over nulls, so each value is preceded by whether it is one.
     cells = ", ".join(f"isnull({column}), {column}" for column in columns)
     hashes = (f"if({where}, xxhash64({lane}, {cells}), 0)" for lane in (1, 2))
-    sums = [total(f"CAST({row_hash} AS DECIMAL(28, 0))") for row_hash in hashes]
+    sums = map(_exact_total, hashes)
     parts = ", ".join(f"string({part})" for part in [f"count_if({where})", *sums])
     return f"sha2(concat_ws(':', {literal(','.join(columns))}, {parts}), 256)"
 
