@@ -181,6 +181,20 @@ def test_the_memory_of_counting_does_not_grow_with_the_rows():
     assert peak(20 * trees.BLOCK_ROWS) < 1.2 * peak(2 * trees.BLOCK_ROWS)
 
 
+def test_scoring_a_fold_of_a_batch_needs_under_three_megabytes():
+    chance = np.random.default_rng(2)
+    tests = chance.integers(6 * trees.MAX_BINS, size=(forest.TREES, 255)).astype(np.int16)
+    risks = np.full((forest.TREES, 256), forest.RISK_SCALE // 2, np.int32)
+    model = forest.ForestModel([list(range(255))] * 6, tests, risks)
+    features = chance.integers(256, size=(6, 2000))
+    tracemalloc.start()
+    try:
+        assert (model.predict(features) == 0.5).all()
+        assert tracemalloc.get_traced_memory()[1] < 3e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_leaf_has_five_distinct_drawn_rows(rows, few_trees):
     fitted = rows.where("fold != 0").selectExpr(
         "xxhash64('bootstrap', 42, row_id)", "instr('LMH', product_type)", *FEATURES[1:]

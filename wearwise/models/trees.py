@@ -34,7 +34,7 @@ _WORDS_AT_ONCE = 2**11
 _NODES_AT_ONCE = 2**7
 _MASKS_AT_ONCE = 2**8
 _LOTS_AT_ONCE = 2**15
-_VISITS_AT_ONCE = 2**16
+_VISITS_AT_ONCE = 2**15
 # From this share of a block's rows on, a node is counted faster side by side than row by row.
 _LARGE_SHARE = 1 / 4
 
