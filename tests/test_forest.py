@@ -168,6 +168,70 @@ def test_counting_side_by_side_and_row_by_row_equal_a_plain_count(
         grove = grove.split(found)
 
 
+@pytest.mark.parametrize("large_share", [0, 0.25, 1])
+@pytest.mark.parametrize("distinct_values", [40, 10**6])
+def test_forests_counted_together_get_their_own_histograms(
+    large_share, distinct_values, monkeypatch
+):
+    monkeypatch.setattr(trees, "_LARGE_SHARE", large_share)
+    chance, folds = np.random.default_rng(4), np.arange(4001) % 5
+    values = chance.integers(distinct_values, size=(6, len(folds))) / distinct_values
+    labels = values[1] + values[4] + chance.normal(0, 0.2, len(folds)) > 1.4
+    tickets = chance.integers(2**63, size=len(folds))
+    edges = {
+        fold: [np.unique(np.sort(own[folds != fold])[::13]) for own in values] for fold in range(4)
+    }
+    grid, groves = trees.Grid.of(edges), {fold: roots(3)._replace(forest=fold) for fold in edges}
+
+    def stretch(own_edges, chosen):
+        return np.column_stack([trees.encode(values, own_edges, labels), tickets])[chosen]
+
+    def alone(fold, chosen):
+        return growth._count_forest({fold: groves[fold]}, [stretch(edges[fold], chosen)])[fold]
+
+    stretches = [stretch(grid.edges, (folds == 4) & (values[1] // 0.25 == n)) for n in range(4)]
+    for _ in range(trees.TreeSettings().depth):
+        together = growth._count_forest(groves, stretches, grid)
+        for fold, grove in groves.items():
+            found, due = map(growth._unpack_counts, (together[fold], alone(fold, folds == 4)))
+            assert all(map(np.array_equal, found, due))
+            groves[fold] = grove.split(growth._unpack_counts(alone(fold, folds != fold)))
+
+
+def test_rows_of_equal_nodes_are_drawn_once_for_all_forests(monkeypatch):
+    blocks, grove, lots, drawn = [trees.Block(*rare_failures(5000))], roots(3), trees._lots, []
+    for _ in range(3):
+        grove = grove.split(grove.histogram(blocks))
+
+    def measured_lots(tickets, keys):
+        drawn[-1] += np.broadcast(tickets, keys).size
+        return lots(tickets, keys)
+
+    monkeypatch.setattr(trees, "_lots", measured_lots)
+    for count in (1, 5):
+        drawn.append(0)
+        trees.histograms([grove._replace(forest=number) for number in range(count)], blocks)
+    assert drawn[0] == drawn[1] > 0
+
+
+@pytest.mark.parametrize("left_out", [[0, 1], [0, 1, 2, 3, 4, -1]])
+def test_forests_are_the_same_when_rows_are_dealt_by_fold(spark, left_out, monkeypatch):
+    measures = (f"pmod(xxhash64(id, '{name}'), 9973) / 9973 AS {name}" for name in FEATURES[1:])
+    made_up = spark.range(0, 3000, 1, 2).selectExpr(
+        "id AS row_id",
+        "int(id % 5) AS fold",
+        "substr('LMH', 1 + id % 3, 1) AS product_type",
+        *measures,
+        "int(torque_nm + tool_wear_min > 1.5 OR id % 41 = 0) AS machine_failure",
+    )
+    options = fit_encodings(made_up, left_out), 16, trees.TreeSettings(depth=3)
+    due = forest.fit_without_folds(made_up, *options)
+    monkeypatch.setattr(growth, "_SHARING_ROWS", 0)
+    monkeypatch.setattr(growth, "_TALLY_CELLS", 1)
+    found = forest.fit_without_folds(made_up, *options, fan_in=4)
+    assert all(found[fold].parameters() == due[fold].parameters() for fold in left_out)
+
+
 def test_the_memory_of_counting_does_not_grow_with_the_rows():
     def peak(count):
         stretch = np.column_stack(rare_failures(count))

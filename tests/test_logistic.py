@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from tests.plain.learning import Logistic
 from tests.support import records, usable_rows
 from wearwise.models import bundle, logistic
-from wearwise.models.encoding import Encoding
+from wearwise.models.encoding import Encoding, fit_encodings
 from wearwise.plans.training import queries
+from wearwise.readings import MEASURE_NAMES
 from wearwise.sources.storage import Location
 from wearwise.sources.tables import usable_training
 
@@ -88,6 +89,25 @@ def test_a_start_near_the_optimum_costs_one_look_at_the_rows(monkeypatch):
     assert -np.linalg.solve(hessian + np.eye(len(due)), gradient) == pytest.approx(due, abs=1e-3)
 
 
+def test_all_passes_of_a_fit_share_one_read_of_the_rows(spark):
+    rows = spark.range(0, 500, 1, 2).selectExpr(
+        "int(id % 5) AS fold",
+        "'L' AS product_type",
+        *(f"double(pmod(xxhash64(id, '{name}'), 97)) AS {name}" for name in MEASURE_NAMES),
+        "int(torque_nm > 80 OR id % 13 = 0) AS machine_failure",
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def measured(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    encodings = fit_encodings(rows, [0, 1])
+    assert len(logistic.fit_without_folds(rows.mapInArrow(measured, rows.schema), encodings)) == 2
+    assert read.value == 500
+
+
 def test_stored_encoding_applies_to_other_rows_but_refuses_unknown_types(spark, small_tables, out):
     encoded = queries.encode_features(spark, small_tables, out).where("machine_failure = 1")
     stored = Encoding(**json.loads(Path(out, "encoding.json").read_text()))

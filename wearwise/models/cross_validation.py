@@ -15,6 +15,7 @@ from wearwise.models import forest, logistic
 from wearwise.models.bundle import Model
 from wearwise.models.encoding import NO_FOLD, Encoding, fit_encodings
 from wearwise.operators import metrics
+from wearwise.operators.score_steps import STEP_COUNTS, score_steps
 from wearwise.protocol import BASELINE, CANDIDATES, FOLDS, FOREST, LOGISTIC
 from wearwise.readings import LABEL
 from wearwise.session import concurrently, materialize
@@ -31,10 +32,10 @@ class CrossValidation(NamedTuple):
 
     def compare(self) -> DataFrame:
         """``fold_metrics`` of all candidates; null for a fold that one of them cannot score."""
-        stacked = self.scores.unpivot(["fold", LABEL], list(CANDIDATES), "candidate", "score")
-        per_fold = metrics.fold_metrics(stacked.where("score IS NOT NULL"))
+        per_fold = metrics.fold_metrics(score_steps(self.scores, CANDIDATES), counts=STEP_COUNTS)
         if not self.has_unscored_folds:
             return per_fold
+        stacked = self.scores.unpivot(["fold", LABEL], list(CANDIDATES), "candidate", "score")
         sizes = named(row_count="count(*)", failures=f"count_if({LABEL} = 1)")
         unscored = stacked.where("score IS NULL").groupBy("candidate", "fold").agg(*sizes)
         return per_fold.unionByName(unscored, allowMissingColumns=True)

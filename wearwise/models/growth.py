@@ -5,13 +5,16 @@ per grove of trees, and each grove picks its splits. A task reads its shard a st
 rows at a time and sends only the sum. What is sent out and collected between levels is the trees
 themselves, a few kilobytes each. Their histograms, from which the next level is subtracted, stay in
 the cluster.
+
+A large table is dealt out by fold instead of by forest. Each row is then stored and read once, and
+counted for all forests that learn from it together.
 """
 
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, groupby, pairwise
+from functools import partial, reduce
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,8 +25,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.functions.sql import literal
-from wearwise.models.trees import BLOCK_ROWS, Block, Grove, Histogram, encode, histograms
+from wearwise.functions.sql import is_in, literal, named
+from wearwise.models import trees
+from wearwise.models.trees import BLOCK_ROWS, MAX_BINS, Block, Edges, Grid, Grove, Histogram
 from wearwise.readings import FEATURES, LABEL
 from wearwise.session import materialize, task_rows, task_slots
 
@@ -34,20 +38,32 @@ FAN_IN = 32
 _SORT_FACTOR = 8
 # A task counts at most this many times its usual rows, which bounds the work that is lost with it.
 _COUNT_FACTOR = 64
+# From this many rows per core on, counting forests together saves more than the histograms cost
+# that a task then sends for each of them.
+_SHARING_ROWS = 300_000
+# The most cells, of eight bytes, that the trees of one task may need.
+_TALLY_CELLS = 2**25
 _COUNTED = "grove int, shard int, counts binary"
 # In place of a shard, this marks a grove's histogram of the level above.
 _PARENTS = -1
 # Steps of this length spread any number of points evenly around a circle of length one.
 _GOLDEN_STEP = (math.sqrt(5) - 1) / 2
 
-Edges = Sequence[Sequence[float]]
+
+class _Team(NamedTuple):
+    """Forests that count some rows together: those of ``folds``, or those of all other folds."""
+
+    grid: Grid
+    folds: Sequence[int]
+    takes_others: bool
+    row_count: int
 
 
 class _Layout(NamedTuple):
-    """The forests end to end along a level's tasks, each as long as its share of the rows.
+    """The teams end to end along a level's tasks, each as long as its share of the rows.
 
-    Every task gets equal work from as few forests as possible, since each shard, a task's part of a
-    forest, has histograms of its own. ``ranges`` is the number of tasks that sort the rows.
+    Every task gets equal work from as few teams as possible, since each shard, a task's part of a
+    team, has histograms of its own. ``ranges`` is the number of tasks that sort the rows.
     """
 
     ranges: int
@@ -68,9 +84,9 @@ class _Layout(NamedTuple):
     def most_shards(self) -> int:
         return max(math.ceil(end) - math.floor(start) for start, end in pairwise(self.bounds))
 
-    def place(self, forest: int, sorted_range: int, stretch: int) -> tuple[int, int]:
+    def place(self, team: int, sorted_range: int, stretch: int) -> tuple[int, int]:
         """The task and shard of a stretch. Neighbours cost alike, so they are spread out."""
-        start, end = self.bounds[forest : forest + 2]
+        start, end = self.bounds[team : team + 2]
         share = ((sorted_range + 0.5) / self.ranges + stretch * _GOLDEN_STEP) % 1
         task = math.floor(start + share * (end - start))
         return task, task - math.floor(start)
@@ -84,20 +100,43 @@ def _thaw(frozen: bytes) -> Grove:
     return Grove(*pickle.loads(frozen))
 
 
+def _teams(rows: DataFrame, edges: Mapping[int, Edges], row_counts: Sequence[int]) -> list[_Team]:
+    """Each forest by itself or, for a large table, the forests that learn from each fold."""
+    folds, forests = list(edges), dict(enumerate(edges.values()))
+    if len(folds) == 1 or max(row_counts) < _SHARING_ROWS * task_slots(rows.sparkSession):
+        return [
+            _Team(Grid.of({forest: own}), [folds[forest]], True, row_counts[forest])
+            for forest, own in forests.items()
+        ]
+    parts, teams = named(part=f"if({is_in('fold', folds)}, fold, NULL)"), []
+    for fold, row_count in sorted(rows.groupBy(*parts).count().collect(), key=str):
+        grid = Grid.of({forest: own for forest, own in forests.items() if folds[forest] != fold})
+        teams.append(_Team(grid, folds if fold is None else [fold], fold is None, row_count))
+    return teams
+
+
+def _teams_per_forest(teams: Sequence[_Team]) -> int:
+    return len(teams) if any(not team.takes_others for team in teams) else 1
+
+
 def _pack_rows(
-    edges: Mapping[int, Edges], layout: _Layout, batches: Iterator[pa.RecordBatch]
+    teams: Sequence[_Team], layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One stretch per batch and forest, which Spark stores and reads far faster than its rows."""
-    for stretch, batch in enumerate(batches):
-        for forest, (left_out, own_edges) in enumerate(edges.items()):
-            own = batch.filter(batch["fold"].to_numpy() != left_out)
-            *features, labels, tickets = (
-                own[name].to_numpy() for name in (*FEATURES, LABEL, "ticket")
-            )
-            pairs = np.column_stack([encode(features, own_edges, labels), tickets])
-            task, shard = layout.place(forest, TaskContext.get().partitionId(), stretch)
-            place = {"task": np.int32([task]), "shard": [shard], "forest": [forest]}
-            yield pa.record_batch({**place, "pairs": [pairs.tobytes()]})
+    """Stretches of about a batch for each team, which Spark stores and reads faster than rows."""
+    sharing = _teams_per_forest(teams)
+    for stretch, some in enumerate(batched(batches, sharing)):
+        folds, *columns = (
+            np.concatenate([batch[name].to_numpy() for batch in some])
+            for name in ("fold", *FEATURES, LABEL, "ticket")
+        )
+        for number, team in enumerate(teams):
+            own = np.flatnonzero(np.isin(folds, team.folds, invert=team.takes_others))
+            *features, labels, tickets = (column[own] for column in columns)
+            pairs = np.column_stack([trees.encode(features, team.grid.edges, labels), tickets])
+            task, shard = layout.place(number, TaskContext.get().partitionId(), stretch)
+            shard = shard * sharing + number % sharing
+            place = {"task": np.int32([task]), "shard": [shard], "team": [number]}
+            yield pa.record_batch({**place, "words": [pairs.shape[1]], "pairs": [pairs.tobytes()]})
 
 
 def _in_z_order(rows: DataFrame, edges: Edges, ranges: int | None = None) -> DataFrame:
@@ -121,18 +160,19 @@ def _in_z_order(rows: DataFrame, edges: Edges, ranges: int | None = None) -> Dat
     return in_ranges.sortWithinPartitions("place", "ticket").drop("place")
 
 
-def _deal(rows: DataFrame, edges: Mapping[int, Edges], layout: _Layout) -> DataFrame:
-    """One partition per task of the layout, with the stretches of its forests one after another."""
-    packed = _in_z_order(rows, next(iter(edges.values())), layout.ranges).mapInArrow(
-        partial(_pack_rows, edges, layout), "task int, shard bigint, forest bigint, pairs binary"
+def _deal(rows: DataFrame, teams: Sequence[_Team], layout: _Layout) -> DataFrame:
+    """One partition per task of the layout, with the stretches of its teams one after another."""
+    packed = _in_z_order(rows, teams[0].grid.edges, layout.ranges).mapInArrow(
+        partial(_pack_rows, teams, layout),
+        "task int, shard bigint, team bigint, words bigint, pairs binary",
     )
-    return materialize(packed.repartitionById(layout.tasks, "task").sortWithinPartitions("forest"))
+    return materialize(packed.repartitionById(layout.tasks, "task").sortWithinPartitions("team"))
 
 
-def _blocks(pairs: np.ndarray) -> Iterator[Block]:
+def _blocks(pairs: np.ndarray, width: int) -> Iterator[Block]:
     """Made one at a time, since a block takes over ten times the memory of its coded rows."""
     parts = np.array_split(pairs, math.ceil(len(pairs) / BLOCK_ROWS)) if len(pairs) else []
-    return (Block(*part.T.copy()) for part in parts)
+    return (Block(part[:, :-1], part[:, -1].copy(), width) for part in parts)
 
 
 def _pack_counts(histogram: Histogram) -> bytes:
@@ -157,24 +197,54 @@ def _total(counted: pa.Table) -> Histogram:
     return Histogram.total([_unpack_counts(packed.as_buffer()) for packed in counted["counts"]])
 
 
-def _count_forest(groves: Mapping[int, Grove], stretches: Iterable[np.ndarray]) -> dict[int, bytes]:
-    """Each grove's packed histogram of all stretches."""
-    blocks = (block for stretch in stretches for block in _blocks(stretch))
-    counted = histograms(list(groves.values()), blocks)
+def _count_forest(
+    groves: Mapping[int, Grove], stretches: Iterable[np.ndarray], grid: Grid | None = None
+) -> dict[int, bytes]:
+    """Each grove's packed histogram of all stretches. Groves of several forests need a grid."""
+    width = grid.width if grid else MAX_BINS
+    blocks = (block for stretch in stretches for block in _blocks(stretch, width))
+    counted = trees.histograms(list(groves.values()), blocks, grid)
     return dict(zip(groves, map(_pack_counts, counted), strict=True))
 
 
-def _count_shards(groves: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    thawed = list(map(_thaw, groves.value))
-    pieces = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    for (forest, shard), of_shard in groupby(pieces, itemgetter("forest", "shard")):
-        own = {number: grove for number, grove in enumerate(thawed) if grove.forest == forest}
-        stretches = (np.frombuffer(piece["pairs"], np.int64).reshape(-1, 2) for piece in of_shard)
-        for number, counts in _count_forest(own, stretches).items():
-            place = {"grove": np.int32([number]), "shard": np.int32([shard])}
+def _count_shards(
+    groves: Broadcast, band: Sequence[int], grids: Sequence[Grid], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    thawed = {number: _thaw(groves.value[number]) for number in band}
+    packed = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for team, of_team in groupby(packed, itemgetter("team")):
+        grid, first = grids[team], next(of_team)
+        own = {number: grove for number, grove in thawed.items() if grove.forest in grid.own_bins}
+        stretches = (
+            np.frombuffer(stretch["pairs"], np.int64).reshape(-1, stretch["words"])
+            for stretch in chain([first], of_team)
+        )
+        for number, counts in _count_forest(own, stretches, grid).items():
+            place = {"grove": np.int32([number]), "shard": np.int32([first["shard"]])}
             yield pa.record_batch({**place, "counts": [counts]})
 
 
+def _bands(groves: Sequence[Grove], grids: Sequence[Grid], tasks: int) -> list[list[int]]:
+    """The groves in as many bands as their tallies need. A band has the same trees of each forest.
+
+    The forests have equally many groves. The nodes of ``n`` forests make at most ``2n - 1`` pieces.
+    """
+    numbers = np.arange(len(groves)).reshape(groves[-1].forest + 1, -1)
+    lines = np.stack([grove.needed_features().sum(axis=(0, 1)) for grove in groves])
+    cells = max((lines @ grid.sizes).max() * (2 * len(grid.own_bins) - 1) for grid in grids)
+    fewest = math.ceil(numbers.shape[1] / max(_TALLY_CELLS // max(cells, 1), 1))
+    count = next((count for count in range(fewest, 2 * fewest) if tasks % count == 0), fewest)
+    return [band.ravel().tolist() for band in np.array_split(numbers, count, axis=1) if band.size]
+
+
+def _count(dealt: DataFrame, groves: Broadcast, grids: Sequence[Grid], tasks: int) -> DataFrame:
+    """The histograms of a level. Bands share out the tasks, so that each has fewer shards."""
+    bands = _bands(list(map(_thaw, groves.value)), grids, tasks)
+    shards = dealt.coalesce(tasks // math.gcd(tasks, len(bands)))
+    counters = (partial(_count_shards, groves, band, grids) for band in bands)
+    return reduce(DataFrame.union, (shards.mapInArrow(count, _COUNTED) for count in counters))
+
+
 def _add_shards(counted: pa.Table) -> pa.Table:
     place = counted.slice(0, 1).select(["grove", "shard"])
     return place.append_column("counts", pa.array([_pack_counts(_total(counted))]))
@@ -210,12 +280,13 @@ def grow(
     ``row_counts`` has the number of rows that each learns from, by which the tasks are shared out.
     """
     spark, groves = rows.sparkSession, list(map(_freeze, roots))
-    layout = _Layout.of(row_counts, task_slots(spark), task_rows(spark))
-    dealt, parents = _deal(rows, edges, layout), None
+    teams = _teams(rows, edges, row_counts)
+    layout = _Layout.of([team.row_count for team in teams], task_slots(spark), task_rows(spark))
+    dealt, parents = _deal(rows, teams, layout), None
     for _ in range(depth):
         so_far = spark.sparkContext.broadcast(groves)
-        counted = dealt.mapInArrow(partial(_count_shards, so_far), _COUNTED)
-        partial_sums = layout.most_shards
+        counted = _count(dealt, so_far, [team.grid for team in teams], layout.tasks)
+        partial_sums = layout.most_shards * _teams_per_forest(teams)
         while partial_sums > fan_in:
             partial_sums = math.ceil(partial_sums / fan_in)
             merged = counted.withColumn("shard", F.expr(f"int(shard div {fan_in})"))

@@ -178,8 +178,30 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(pending)
 
 
+def _stored_blocks(numeric: DataFrame) -> DataFrame:
+    """One Arrow stream per block, which every pass reads far faster than the block's rows."""
+    block_rows = min(_BLOCK_ROWS, task_rows(numeric.sparkSession))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        for block in _in_blocks(batches, block_rows):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, block.schema, options=options) as stream:
+                stream.write_table(block.combine_chunks())
+            yield pa.record_batch({"block": [packed.getvalue().to_pybytes()]})
+
+    return materialize(numeric.mapInArrow(pack, "block binary"))
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for packed in batch["block"]:
+            yield pa.ipc.open_stream(packed.as_buffer(), options=options).read_all()
+
+
 def _one_pass(
-    numeric: DataFrame,
+    blocks: DataFrame,
     trials: Mapping[int, tuple[Encoding, np.ndarray | None]],
     learns_from: np.ufunc,
 ) -> dict[int, np.ndarray]:
@@ -187,11 +209,10 @@ def _one_pass(
 
     What is collected is 91 numbers per model.
     """
-    block_rows = min(_BLOCK_ROWS, task_rows(numeric.sparkSession))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimum = None
-        for block in _in_blocks(batches, block_rows):
+        for block in _read_blocks(batches):
             parts = block["part"].to_numpy()
             for key, (encoding, at) in trials.items():
                 if (mine := learns_from(parts, key)).any():
@@ -202,7 +223,7 @@ def _one_pass(
                         sums = problem.sums(at)
                     yield pa.record_batch({"model": [key], "sums": [sums]})
 
-    partials = numeric.mapInArrow(partial_sums, "model bigint, sums array<double>")
+    partials = blocks.mapInArrow(partial_sums, "model bigint, sums array<double>")
     totals = partials.selectExpr("model", "posexplode(sums)").groupBy("model", "pos").sum("col")
     sums = {key: np.zeros(1 + len(TERMS) + len(TERMS) ** 2) for key in trials}
     for key, place, value in totals.collect():
@@ -217,15 +238,15 @@ def _fit_together(
     unstarted = {
         key: (fitted, None) for key, fitted in encodings.items() if fitted.has_both_classes
     }
-    searches = {}
-    for key, sums in _one_pass(numeric, unstarted, learns_from).items():
+    blocks, searches = _stored_blocks(numeric), {}
+    for key, sums in _one_pass(blocks, unstarted, learns_from).items():
         _, gradient, hessian = _parts(sums)
         start = -np.linalg.solve(hessian + np.eye(len(TERMS)), gradient)
         searches[key] = _Search(encodings[key].row_count, start)
     while trials := {
         key: (encodings[key], s.trial) for key, s in searches.items() if not s.is_done
     }:
-        for key, sums in _one_pass(numeric, trials, learns_from).items():
+        for key, sums in _one_pass(blocks, trials, learns_from).items():
             searches[key].advance(sums)
     return {
         key: LogisticModel(encodings[key], s.coefficients, s.objective)

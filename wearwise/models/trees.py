@@ -1,6 +1,7 @@
 """The array arithmetic that the tasks of a forest job run on their rows.
 
 A reading arrives as one 64-bit code with a byte for the bin of each feature and one for the label.
+Forests that are counted together use the bins of a common grid, which may need two bytes each.
 
 A tree is stored level by level. On a level of ``n`` nodes, node ``i`` has the children ``i`` and
 ``n + i``. Its test is ``feature * MAX_BINS + cut``, where ``cut`` is the last bin that goes left.
@@ -16,13 +17,15 @@ No index ever wraps around; ``take(..., mode="wrap")`` is used because it is the
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from wearwise.models.boxes import Pieces, extents
 from wearwise.readings import FEATURES
 
 MAX_BINS = 256
@@ -35,11 +38,12 @@ _NODES_AT_ONCE = 2**7
 _MASKS_AT_ONCE = 2**8
 _LOTS_AT_ONCE = 2**15
 _VISITS_AT_ONCE = 2**15
+_CELLS_AT_ONCE = 2**17
 # From this share of a block's rows on, a node is counted faster side by side than row by row.
 _LARGE_SHARE = 1 / 4
 
 _NODE_CELLS = len(FEATURES) * MAX_BINS
-_LABEL_SHIFT = 8 * len(FEATURES)
+_LABEL_LANE = len(FEATURES)
 
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with mean one.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
@@ -64,6 +68,8 @@ _TALLIES = np.array(
     ]
 )
 
+Edges = Sequence[Sequence[float]]
+
 
 class TreeSettings(NamedTuple):
     depth: int = 8
@@ -89,18 +95,47 @@ def bootstrap_draws(tickets: np.ndarray, key: np.uint64) -> np.ndarray:
 
 
 def encode(
-    features: Sequence[np.ndarray], edges: Sequence[Sequence[float]], labels: np.ndarray | int = 0
+    features: Sequence[np.ndarray], edges: Edges, labels: np.ndarray | int = 0
 ) -> np.ndarray:
     """The codes of some readings. Each edge of a feature is the largest value of a bin."""
-    bins = (np.searchsorted(own, values) for values, own in zip(features, edges, strict=True))
-    return sum(
-        (own << 8 * place for place, own in enumerate(bins)), np.int64(labels) << _LABEL_SHIFT
-    )
+    is_wide = max(map(len, edges)) >= MAX_BINS
+    lanes = np.zeros((len(features[0]), 8), "<u2" if is_wide else "u1")
+    for lane, (values, own) in enumerate(zip(features, edges, strict=True)):
+        lanes[:, lane] = np.searchsorted(own, values)
+    lanes[:, _LABEL_LANE] = labels
+    return lanes.view("<i8") if is_wide else lanes.view("<i8").ravel()
+
+
+def _lanes(codes: np.ndarray) -> np.ndarray:
+    """Some codes with a column for each feature's bin, and then one for the label."""
+    words = math.prod(codes.shape[1:])
+    return np.ascontiguousarray(codes, "<i8").view(f"<u{words}").reshape(-1, 8)
+
+
+class Grid(NamedTuple):
+    """The bins that the edges of some forests cut together, at most ``width`` for a feature.
+
+    ``own_bins`` has, by forest, feature and such a bin, the forest's own bin that it lies in.
+    """
+
+    edges: Edges
+    width: int
+    own_bins: Mapping[int, np.ndarray]
+
+    @classmethod
+    def of(cls, forests: Mapping[int, Edges]) -> "Grid":
+        edges = [np.unique(np.concatenate(own)) for own in zip(*forests.values())]
+        width = max(MAX_BINS, 1 + max(map(len, edges)))
+
+        def own_bins(own: Sequence[float], common: np.ndarray) -> np.ndarray:
+            return np.uint8([*np.searchsorted(own, common), *[len(own)] * (width - len(common))])
 
+        bins = {key: np.stack(list(map(own_bins, own, edges))) for key, own in forests.items()}
+        return cls(edges, width, bins)
 
-def _bins(codes: np.ndarray) -> np.ndarray:
-    """A view of some codes with one row per feature."""
-    return codes.view(np.uint8).reshape(-1, 8).T[: len(FEATURES)]
+    @property
+    def sizes(self) -> list[int]:
+        return [len(own) + 1 for own in self.edges]
 
 
 def _masks_above(bins: np.ndarray, cuts: int) -> np.ndarray:
@@ -108,7 +143,7 @@ def _masks_above(bins: np.ndarray, cuts: int) -> np.ndarray:
     widths = [2**bit for bit in range(cuts.bit_length())]
     masks = np.zeros((1 + sum(widths), len(bins) // 64), np.uint64)
     for width in widths:
-        has_bit = np.packbits(bins & width).view(np.uint64)
+        has_bit = np.packbits(bins & width > 0).view(np.uint64)
         np.bitwise_and(masks[:width], has_bit, out=masks[width : 2 * width])
         masks[:width] |= has_bit
     return masks[:cuts]
@@ -126,10 +161,11 @@ class _Runs(NamedTuple):
     steps: list[np.ndarray]
 
     @classmethod
-    def of(cls, codes: np.ndarray, row_numbers: np.ndarray) -> "_Runs":
-        kinds = np.arange(0, 2 * _NODE_CELLS, 2 * MAX_BINS, np.uint16)[:, None]
-        kinds = kinds + (codes >> _LABEL_SHIFT).astype(np.uint16) * MAX_BINS
-        kinds += _bins(codes)
+    def of(cls, lanes: np.ndarray, width: int, row_numbers: np.ndarray) -> "_Runs":
+        end = 2 * len(FEATURES) * width
+        kinds = np.arange(0, end, 2 * width, np.min_scalar_type(end))[:, None]
+        kinds = kinds + lanes[:, _LABEL_LANE].astype(kinds.dtype) * width
+        kinds += lanes.T[:_LABEL_LANE]
         order = row_numbers.take(kinds.argsort(kind="stable").ravel(), mode="wrap")
         totals = np.bincount(kinds.ravel())
         run_counts = -(-totals // _RUN_ROWS)
@@ -140,35 +176,42 @@ class _Runs(NamedTuple):
         owners, sizes, starts = _at(np.argsort(-sizes, kind="stable"), owners, sizes, starts)
         longer = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
         steps = [order[step:].take(starts[:count]) for step, count in enumerate(longer)]
-        return cls(owners // (2 * MAX_BINS), owners // MAX_BINS % 2, owners % MAX_BINS, steps)
+        return cls(owners // (2 * width), owners // width % 2, owners % width, steps)
 
 
 class Block:
-    """Some rows and, for every possible turn, a bit mask of those that take it.
-
-    A turn to the right has the number of its test, and a turn to the left ``_NODE_CELLS`` more.
-    """
+    """Some rows and, for every cut between ``width`` bins, bit masks of those on either side."""
 
-    def __init__(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> None:
-        self.codes, self.tickets = codes.astype("<u8"), tickets
+    def __init__(
+        self, codes: np.ndarray, tickets: np.ndarray | None = None, width: int = MAX_BINS
+    ) -> None:
+        self.lanes, self.tickets, self._width = _lanes(codes), tickets, width
         self._words = math.ceil(len(codes) / 64)
-        bins = _bins(np.resize(self.codes, 64 * self._words)).copy()
-        lowest = bins.min(axis=1, keepdims=True, initial=MAX_BINS - 1)
+        bins = np.resize(self.lanes, (64 * self._words, 8)).T[:_LABEL_LANE].copy()
+        lowest = bins.min(axis=1, keepdims=True, initial=width - 1)
         bins -= lowest
-        spans = bins.max(axis=1, initial=0).astype(int)
+        spans = bins.max(axis=1, keepdims=True, initial=0).astype(int)
+        self._box = np.vstack([lowest + spans + 1, width - lowest.astype(int)]).astype(np.int16)
         self._everyone = np.packbits(np.arange(64 * self._words) < len(codes)).view(np.uint64)
-        rights = np.vstack([self._everyone & 0, *map(_masks_above, bins, spans.tolist())])
-        self._masks = np.vstack([rights, rights ^ self._everyone])
-        # Tests that do not part the block share two masks: the first, of no row, and its opposite.
-        cuts = np.arange(MAX_BINS) - lowest
-        places = np.where(cuts < 0, len(rights), 0)
-        places[(cuts >= 0) & (cuts < spans[:, None])] = np.arange(1, len(rights))
-        self._mask_of_turn = np.append(places, (places + len(rights)) % len(self._masks))
+        count = 1 + spans.sum()
+        self._masks = np.empty((2 * count, self._words), np.uint64)
+        parting = map(_masks_above, bins, spans.ravel().tolist())
+        rights = np.concatenate([[self._everyone & 0], *parting], out=self._masks[:count])
+        np.bitwise_xor(rights[::-1], self._everyone, out=self._masks[count:])
+        # Cuts that do not part the block share two masks: the first, of no row, and the last.
+        cuts = np.arange(-1, width) - lowest
+        above = np.where(cuts < 0, len(self._masks) - 1, 0)
+        above[(cuts >= 0) & (cuts < spans)] = np.arange(1, count)
+        self._mask_of_test = above[:, 1:].ravel()
+        self._mask_of_side = np.int32(np.vstack([len(self._masks) - 1 - above, above[:, ::-1]]))
+
+    def __len__(self) -> int:
+        return len(self.lanes)
 
     def _nodes(self, tests: np.ndarray) -> np.ndarray:
         tree_count, inner = tests.shape
         widths = [2**depth for depth in range(inner.bit_length())]
-        masks, places = self._masks.view(np.uint8), self._mask_of_turn.take(tests.T, mode="wrap")
+        masks, places = self._masks.view(np.uint8), self._mask_of_test.take(tests.T, mode="wrap")
         members = np.empty((inner + 1, tree_count, masks.shape[1]), np.uint8)
         members[0] = 0xFF
         turns = np.empty_like(members[: len(widths)])
@@ -179,7 +222,7 @@ class Block:
             left ^= right
             np.bitwise_or.reduce(right, out=turned_right)
         steps = np.array(widths, np.min_scalar_type(inner))[:, None, None]
-        return np.bitwise_or.reduce(np.unpackbits(turns, axis=2, count=len(self.codes)) * steps)
+        return np.bitwise_or.reduce(np.unpackbits(turns, axis=2, count=len(self)) * steps)
 
     def nodes(self, tests: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the node that every row reaches below the tree's ``tests``.
@@ -187,19 +230,40 @@ class Block:
         Each node's members are a bit mask, which its test parts in two. A row's turns to the right,
         one bit per level, spell the number of its node.
         """
-        at_once = 1 + _VISITS_AT_ONCE // max(len(self.codes), 1)
+        at_once = 1 + _VISITS_AT_ONCE // max(len(self), 1)
         for first in range(0, len(tests), at_once):
             yield from self._nodes(tests[first : first + at_once])
 
-    def members(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that may have rows here, and their masks. A path is a column of turns."""
-        places = self._mask_of_turn.take(paths, mode="wrap")
-        nodes = np.flatnonzero(places.min(axis=0, initial=1) > 0)
-        members, places = np.tile(self._everyone, (len(nodes), 1)), places.take(nodes, axis=1)
-        for some in _slices(len(nodes), _MASKS_AT_ONCE):
-            for turns in places[:, some]:
-                members[some] &= self._masks.take(turns, axis=0, mode="wrap")
-        return nodes, members
+    def _parting_masks(self, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The masks of each box's sides, and how many of them, the first, leave out any rows."""
+        firsts = np.arange(0, self._mask_of_side.size, self._width + 1)
+        places = self._mask_of_side.take(np.add(boxes.T, firsts, order="C"), mode="wrap")
+        places.sort(axis=1)
+        places = places.T.astype(np.intp, order="C")
+        return places, (places < len(self._masks) - 1).sum(axis=0, dtype=np.uint8)
+
+    def _in_all(self, places: np.ndarray) -> np.ndarray:
+        members = self._masks.take(places[0], axis=0, mode="wrap")
+        for own in places[1:]:
+            members &= self._masks.take(own, axis=0, mode="wrap")
+        return members
+
+    def members(self, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pieces that may have rows here and their masks, a few similar ones at a time."""
+        here = np.minimum(pieces.boxes, self._box)
+        sticks_out = here > pieces.holes
+        found = np.flatnonzero(extents(here, self._width).all(axis=0) & sticks_out.any(axis=0))
+        here, holes, sticks_out = _at(found, here, pieces.holes, sticks_out)
+        sides, side_counts = self._parting_masks(here)
+        rims, rim_counts = self._parting_masks(np.where(sticks_out, holes, self._width))
+        rim_counts *= rims[0] > 0
+        order = np.lexsort([side_counts, rim_counts])
+        for some in (order[some] for some in _slices(len(order), _MASKS_AT_ONCE)):
+            members = self._in_all(sides[: side_counts[some].max(initial=1)].take(some, axis=1))
+            if count := rim_counts[some].max():
+                members &= ~self._in_all(rims[:count].take(some, axis=1))
+            members[:, -1:] &= self._everyone[-1:]
+            yield found[some], members
 
     @cached_property
     def _tickets_by_bit(self) -> np.ndarray:
@@ -208,7 +272,8 @@ class Block:
 
     @cached_property
     def runs(self) -> _Runs:
-        return _Runs.of(self.codes, np.arange(64 * self._words).reshape(8, -1).T.ravel())
+        row_numbers = np.arange(64 * self._words).reshape(8, -1).T.ravel()
+        return _Runs.of(self.lanes, self._width, row_numbers)
 
     def run_tallies(self, keys: np.ndarray, members: np.ndarray) -> np.ndarray:
         """By node and run, the tally of the node's ``members`` under the key of its tree."""
@@ -241,6 +306,11 @@ def _at(places: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [column.take(places, axis=-1, mode="wrap") for column in columns]
 
 
+def _ranges(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of one range after another."""
+    return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+
+
 class Histogram(NamedTuple):
     """The filled cells of some nodes of one level, in order of node, tree, feature and bin.
 
@@ -252,8 +322,11 @@ class Histogram(NamedTuple):
 
     @classmethod
     def total(cls, parts: Sequence["Histogram"]) -> "Histogram":
-        if len(parts) == 1:
-            return parts[0]
+        return parts[0] if len(parts) == 1 else cls.merged(parts)
+
+    @classmethod
+    def merged(cls, parts: Sequence["Histogram"]) -> "Histogram":
+        """The total of parts whose cells may repeat and be in any order."""
         is_filled = np.zeros(
             max((part.cells.max(initial=0) for part in parts), default=0) + 1, bool
         )
@@ -321,10 +394,18 @@ class Grove(NamedTuple):
         ahead = np.stack([(below == place).any(axis=2) for place in range(len(FEATURES))], axis=2)
         return ahead & self.is_counted.T.reshape(-1, pairs, len(self.keys), 1).any(axis=0)
 
-    def paths(self, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """By level, the turns of a ``Block`` that lead to some nodes of the deepest level."""
-        widths = 2 ** np.arange(self.tests.shape[1].bit_length())[:, None]
-        return self.tests[trees, widths - 1 + nodes % widths] + _NODE_CELLS * (nodes & widths == 0)
+    def boxes(self, trees: np.ndarray, nodes: np.ndarray, grid: Grid) -> np.ndarray:
+        """The bins of a grid that belong to some nodes of the deepest level."""
+        root = np.int16([*grid.sizes, *[grid.width] * len(FEATURES)])
+        boxes, columns = np.repeat(root[:, None], len(nodes), axis=1), np.arange(len(nodes))
+        cuts = np.arange(MAX_BINS)
+        ends = np.hstack([own.searchsorted(cuts, "right") for own in grid.own_bins[self.forest]])
+        for width in (2**depth for depth in range(self.tests.shape[1].bit_length())):
+            tests, is_right = self.tests[trees, width - 1 + nodes % width], nodes & width > 0
+            sides = tests // MAX_BINS + len(FEATURES) * is_right, columns
+            admitted = np.where(is_right, grid.width - ends[tests], ends[tests])
+            boxes[sides] = np.minimum(boxes[sides], admitted)
+        return boxes
 
     def histogram(self, blocks: Iterable[Block]) -> Histogram:
         """The counted nodes, each in the cells of its parent. The histograms of shards add up."""
@@ -353,8 +434,7 @@ class Grove(NamedTuple):
         lines = (firsts[:, None] + self.offers()[tree, :, node]).ravel()
         starts, ends = np.searchsorted(level.cells, [lines * MAX_BINS, (lines + 1) * MAX_BINS])
         sizes = ends - starts
-        places = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-        cells, counts = _at(places, *level)
+        cells, counts = _at(_ranges(ends, sizes), *level)
         return cells + np.repeat((np.arange(len(lines)) - lines) * MAX_BINS, sizes), counts
 
     def _with_parents(self, parents: Histogram) -> "Grove":
@@ -431,87 +511,130 @@ def _fields(packed: np.ndarray) -> np.ndarray:
 class _Tally:
     """Equally deep groves' counts while blocks are added. Its size does not depend on their number.
 
-    It has a line of bins for each counted node and feature that is still needed, grove by grove.
-    What is counted for the other features goes to a spare line at the end.
+    The counted nodes are cut into pieces, which trees with the same key share. A piece has a line
+    of its bins for each feature that is still needed. What is counted for the other features goes
+    to a spare line at the start.
     """
 
-    def __init__(self, groves: Sequence[Grove]) -> None:
-        self._lines = [np.flatnonzero(grove.needed_features()) for grove in groves]
-        self._bounds = MAX_BINS * np.cumsum([0, *map(len, self._lines)])
+    def __init__(self, groves: Sequence[Grove], grid: Grid) -> None:
         counted = []
-        for grove, lines, first in zip(groves, self._lines, self._bounds):
-            starts = np.full(grove.tally_shape[:3], self._bounds[-1])
-            starts.put(lines, first + MAX_BINS * np.arange(len(lines)))
+        for grove in groves:
             trees, nodes = np.nonzero(grove.is_counted)
-            own_starts = starts[nodes % len(starts), trees].T
-            counted.append((grove.keys[trees], grove.paths(trees, nodes), own_starts))
-        self._keys, self._paths, self._starts = (np.hstack(own).copy() for own in zip(*counted))
-        self._packed = np.zeros(self._bounds[-1] + MAX_BINS, np.int64)
-        self._emptied, self._room = [[] for _ in groves], _HALF_FIELD
+            needed = grove.needed_features()
+            lines = np.where(needed, np.arange(needed.size).reshape(needed.shape), -1)
+            own_lines = lines[nodes % len(lines), trees].T
+            counted.append((grove.keys[trees], nodes, grove.boxes(trees, nodes, grid), own_lines))
+        keys, nodes, boxes, self._lines = map(np.hstack, zip(*counted))
+        families = np.unique(keys, return_inverse=True)[1] + len(keys) * nodes
+        self._pieces = pieces = Pieces.of(boxes, families, grid.width)
+        node_counts = [0, *(np.count_nonzero(grove.is_counted) for grove in groves)]
+        self._first_uses = pieces.users.searchsorted(np.cumsum(node_counts))
+        self._own_bins = [grid.own_bins[grove.forest] for grove in groves]
+
+        self._keys = np.zeros(pieces.boxes.shape[1], np.uint64)
+        self._keys[pieces.used] = keys[pieces.users]
+        features, uses = np.nonzero(self._lines[:, pieces.users] >= 0)
+        needed, spans = (features, pieces.used[uses]), extents(pieces.boxes, grid.width)
+        self._sizes = np.zeros(spans.shape, np.intp)
+        self._sizes[needed] = spans[needed]
+        self._firsts = grid.width + self._sizes.cumsum().reshape(spans.shape) - self._sizes
+        self._starts = self._firsts - grid.width + pieces.boxes[len(FEATURES) :]
+        self._starts[self._sizes == 0] = 0
+        # Bins outside a piece add zeros beside its line, so the last line needs room after it.
+        self._packed = np.zeros(self._sizes.sum() + 2 * grid.width, np.int64)
+        self._emptied, self._room = Histogram.total([]), _HALF_FIELD
 
     def add(self, block: Block) -> None:
-        self._make_room(_MOST_DRAWS * len(block.codes))
-        nodes, members = block.members(self._paths)
-        sizes = np.bitwise_count(members)
-        large = np.flatnonzero(sizes.sum(axis=1, dtype=np.uint32) > _LARGE_SHARE * len(block.codes))
+        self._make_room(_MOST_DRAWS * len(block))
+        large = []
+        for pieces, members in block.members(self._pieces):
+            sizes = np.bitwise_count(members)
+            is_large = sizes.sum(axis=1, dtype=np.uint32) > _LARGE_SHARE * len(block)
+            large.extend(zip(pieces[is_large], members[is_large]))
+            sizes[is_large] = 0
+            others = np.flatnonzero(sizes > 0)
+            for some in (others[some] for some in _slices(len(others), _WORDS_AT_ONCE)):
+                owners = some // members.shape[1]
+                words = some - owners * members.shape[1]
+                self._add_row_by_row(block, pieces[owners], words, members.take(some))
         for some in _slices(len(large), _NODES_AT_ONCE):
-            self._add_side_by_side(block, nodes[large[some]], members[large[some]])
-        sizes[large] = 0
-        others = np.flatnonzero(sizes > 0)
-        for some in _slices(len(others), _WORDS_AT_ONCE):
-            owners, words = np.divmod(others[some], members.shape[1])
-            self._add_row_by_row(block, nodes[owners], words, members.take(others[some]))
+            self._add_side_by_side(block, *map(np.array, zip(*large[some])))
 
     def _make_room(self, draws: int) -> None:
         if draws > self._room:
-            for number, own in enumerate(np.split(self._packed, self._bounds)[1:-1]):
-                if np.bitwise_or.reduce(own) & _HALF_FULL:
-                    full = np.flatnonzero((own & _HALF_FULL) > 0)
-                    self._emptied[number] = [self._histogram(number, full)]
-                    own[full] = 0
+            if full := [
+                some.start + np.flatnonzero((self._packed[some] & _HALF_FULL) > 0)
+                for some in _slices(len(self._packed), _CELLS_AT_ONCE)
+                if np.bitwise_or.reduce(self._packed[some]) & _HALF_FULL
+            ]:
+                cells = np.union1d(self._emptied.cells, np.hstack(full))
+                counts = _fields(self._packed[cells])
+                counts[:, cells.searchsorted(self._emptied.cells)] += self._emptied.counts
+                self._emptied, self._packed[cells] = Histogram(cells, counts), 0
             self._room = _HALF_FIELD
         self._room -= draws
 
-    def _add_side_by_side(self, block: Block, nodes: np.ndarray, members: np.ndarray) -> None:
+    def _add_side_by_side(self, block: Block, pieces: np.ndarray, members: np.ndarray) -> None:
         with _unbuffered():
-            tallies = block.run_tallies(self._keys[nodes], members)
-            cells = self._starts.T[nodes].take(block.runs.features, axis=1, mode="wrap")
+            tallies = block.run_tallies(self._keys[pieces], members)
+            cells = self._starts.T[pieces].take(block.runs.features, axis=1, mode="wrap")
             cells += block.runs.bins
         np.add.at(self._packed, cells.ravel(), tallies.ravel())
 
     def _add_row_by_row(
-        self, block: Block, nodes: np.ndarray, words: np.ndarray, members: np.ndarray
+        self, block: Block, pieces: np.ndarray, words: np.ndarray, members: np.ndarray
     ) -> None:
         rows = np.flatnonzero(np.unpackbits(members.view(np.uint8)).view(bool))
         owners = rows >> 6
         rows += (64 * (words - np.arange(len(words)))).take(owners, mode="wrap")
-        lots = _lots(*_at(rows, block.tickets), *_at(owners, self._keys[nodes]))
+        lots = _lots(*_at(rows, block.tickets), *_at(owners, self._keys[pieces]))
         rows, owners, lots = _at(np.flatnonzero(lots >= _UNDRAWN_LOTS), rows, owners, lots)
-        codes = block.codes.take(rows, mode="wrap")
-        kinds = (codes >> _LABEL_SHIFT).view(np.int64)
+        lanes = block.lanes.take(rows, axis=0, mode="wrap").T
+        kinds = lanes[_LABEL_LANE].astype(np.int8)
         kinds *= 16
         kinds += _DRAWS.take(lots, mode="wrap")
         # add.at is many times slower on the copy of a dtype that an unpickled array has.
         tallies = _TALLIES.view(np.int64).take(kinds, mode="wrap")
-        for starts, bins in zip(self._starts.take(nodes, axis=1), _bins(codes)):
+        for starts, bins in zip(self._starts.take(pieces, axis=1, mode="wrap"), lanes):
             cells = starts.take(owners, mode="wrap")
-            _bins(cells)[0] = bins
+            cells += bins
             np.add.at(self._packed, cells, tallies)
 
-    def _histogram(self, number: int, places: np.ndarray) -> Histogram:
-        """What a grove has at some places of its lines, and what was emptied from them before."""
-        cells = self._lines[number][places // MAX_BINS] * MAX_BINS + (places & MAX_BINS - 1)
-        counts = _fields(self._packed[self._bounds[number] :].take(places, mode="wrap"))
-        return Histogram.total([*self._emptied[number], Histogram(cells, counts)])
+    def _by_grove(self, filled: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which of some filled places belong to each grove, and to which cells of its histogram."""
+        line_bounds = filled.searchsorted([self._firsts, self._firsts + self._sizes])
+        for own_bins, (first, end) in zip(self._own_bins, pairwise(self._first_uses)):
+            lines = self._lines[:, self._pieces.users[first:end]].T
+            uses, features = np.nonzero(lines >= 0)
+            pieces = self._pieces.used[first + uses]
+            firsts, ends = line_bounds[:, features, pieces]
+            places = _ranges(ends, sizes := ends - firsts)
+            bins = np.repeat(features * own_bins.shape[1] - self._starts[features, pieces], sizes)
+            bins += filled.take(places, mode="wrap")
+            cells = np.repeat(lines[uses, features] * MAX_BINS, sizes)
+            cells += own_bins.take(bins, mode="wrap")
+            yield places, cells
 
     def histograms(self) -> Iterator[Histogram]:
-        for number, own in enumerate(np.split(self._packed, self._bounds)[1:-1]):
-            yield self._histogram(number, np.flatnonzero(own > 0))
-
-
-def histograms(groves: Sequence[Grove], blocks: Iterable[Block]) -> Iterator[Histogram]:
-    """``Grove.histogram`` of several equally deep groves, from one look at each block."""
-    tally = _Tally(groves)
+        filled, emptied = np.flatnonzero(self._packed > 0), self._by_grove(self._emptied.cells)
+        for places, cells in self._by_grove(filled):
+            packed = self._packed.take(filled.take(places, mode="wrap"), mode="wrap")
+            parts = [Histogram(cells, _fields(packed))]
+            if len(self._emptied.cells):
+                places, cells = next(emptied)
+                parts.append(Histogram(cells, self._emptied.counts[:, places]))
+            yield Histogram.merged(parts)
+
+
+def histograms(
+    groves: Sequence[Grove], blocks: Iterable[Block], grid: Grid | None = None
+) -> Iterator[Histogram]:
+    """``Grove.histogram`` of several equally deep groves, from one look at each block.
+
+    The blocks have the bins of ``grid`` or, without one, those of the groves.
+    """
+    same_bins = {grove.forest: [range(MAX_BINS - 1)] * len(FEATURES) for grove in groves}
+    tally = _Tally(groves, grid or Grid.of(same_bins))
     for block in blocks:
         tally.add(block)
     return tally.histograms()

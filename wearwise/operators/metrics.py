@@ -5,7 +5,7 @@ curve. These functions use every distinct score and the step-wise average precis
 the columns ``score`` and ``machine_failure``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,12 +39,15 @@ RANKING_METRICS = {
 }
 
 
-def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_curve(
+    scores: DataFrame, by: Sequence[str], counts: Mapping[str, str] = CLASS_COUNTS
+) -> DataFrame:
     """Per group and distinct score, the confusion counts of flagging that score and all above.
 
-    ``bad`` and ``good`` count the failures and non-failures with exactly that score.
+    ``bad`` and ``good`` count the failures and non-failures with exactly that score. Where a row
+    stands for several, ``counts`` has the aggregates for these two.
     """
-    return running_totals(scores, by, "score", CLASS_COUNTS, descending=True).selectExpr(
+    return running_totals(scores, by, "score", counts, descending=True).selectExpr(
         *by,
         "slice",
         "score AS threshold",
@@ -91,12 +94,14 @@ def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     return points.groupBy(*by).agg(*named(lowest=lowest)).select(*by, "lowest.*")
 
 
-def fold_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fold_metrics(
+    scores: DataFrame, by: Sequence[str] = (), counts: Mapping[str, str] = CLASS_COUNTS
+) -> DataFrame:
     """Ranking metrics per candidate and fold, with the gain over the baseline in the same fold."""
     keys = [*by, "candidate", "fold"]
     baseline = f"max(if(candidate = {literal(BASELINE)}, average_precision, NULL))"
     gain = f"average_precision - {baseline} OVER (PARTITION BY {', '.join([*by, 'fold'])})"
-    per_fold = ranking_metrics(score_curve(scores, keys), keys).drop("distinct_scores")
+    per_fold = ranking_metrics(score_curve(scores, keys, counts), keys).drop("distinct_scores")
     return per_fold.select("*", *named(ap_gain=gain))
 
 
