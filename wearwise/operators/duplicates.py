duplicate_source_rows: rule out unique rows by their hash

Symptom: Listing repeated rows shuffled 91 MB for 21 MB of input.
Evidence: One aggregation wrote all of it: 1,592,248 rows with all 14 source columns, to find 20,682 repeats.
Fix: Count a 64-bit hash of each row first, and compare in full only the rows that share theirs. The shared hashes are broadcast only within the measured size limit and take the salted join beyond it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 424 -> 280 s, shuffle 1.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.42 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2024 -> 809 s, shuffle 11.03 -> 7.51 GB, spill 5.45 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 919 -> 537 MB; with hot keys, at 1 GB of input CPU 274 -> 232 s, shuffle 0.96 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -9,20 +9,40 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wearwise.functions.digests import fingerprint
-from wearwise.functions.sql import fan_out, literal, named, record
+from wearwise.functions.sql import fan_out, literal, named, record, total
 from wearwise.operators.skew import Lookup, salts_in_use
 from wearwise.readings import TableContract
-from wearwise.session import materialize
+from wearwise.session import materialize, task_rows
 
 # 65,536 registers give a standard error of 0.4%.
 _SKETCH_BITS = 16
+# Neighbouring rows share a salt, which still spreads a hot key and compresses well in a shuffle.
+_ROW_BLOCK = "row_id div 4096"
+
+
+def _possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that share their hash of ``columns`` with another row, as all equal rows do.
+
+    A large table that consists mostly of such rows is left whole, as a copy would save little.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(columns)}) AS content_hash")
+    figures = named(copies="count(*)", salts=salts_in_use(_ROW_BLOCK))
+    hashes = hashed.groupBy("content_hash").agg(*figures)
+    shared = Lookup.of(hashes.where("copies > 1"), _ROW_BLOCK)
+    sharing = shared.groups.selectExpr(total("copies")).first()[0]
+    if sharing > task_rows(rows.sparkSession) and 2 * sharing > rows.count():
+        return rows
+    return materialize(shared.join(hashed, ["content_hash"], "left_semi").drop("content_hash"))
 
 
 def repeated_rows(rows: DataFrame, contract: TableContract) -> DataFrame:
-    """Each row that equals an earlier one, with the first of its kind and the group's size."""
-    keyed = rows.selectExpr(
-        "row_id", "snapshot_id", f"struct({', '.join(contract.columns)}) AS content"
-    )
+    """Each row that equals an earlier one, with the first of its kind and the group's size.
+
+    Hashes only rule out rows that are unique. The others are compared in all their columns.
+    """
+    place = ["row_id", "snapshot_id"]
+    suspects = _possible_repeats(rows.select(*place, *contract.columns), contract.columns)
+    keyed = suspects.selectExpr(*place, f"struct({', '.join(contract.columns)}) AS content")
     groups = keyed.groupBy("content").agg(
         *named(
             first_row_id="min(row_id)",
