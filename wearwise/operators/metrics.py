snapshot_candidate_selection: shuffle small snapshots once

Symptom: Choosing a model for each snapshot shuffled 79 MB for 22 MB of input.
Evidence: About 2.1 million distinct scores were shuffled twice: 33 MB to combine ties, then 36 MB to sort them. Only snapshots too large for one task need both steps.
Fix: Deal the scores of all other snapshots out once, by snapshot, candidate and fold, and take ties and running totals from one sort. Partitions follow the row count. Large snapshots are still sliced, and only their keys are broadcast.
Effect: at 1 GB of input CPU 403 -> 394 s, shuffle 0.93 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 311 -> 302 MB; at 6 GB of input CPU 1327 -> 1061 s, shuffle 5.62 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 4.86 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 348 -> 373 s, shuffle 0.90 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 311 -> 268 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from wearwise.functions import rates
 from wearwise.functions.sql import fan_out, is_in, literal, named, record, total
 from wearwise.operators.ordering import running_totals
+from wearwise.operators.skew import deal_small_groups
 from wearwise.protocol import BASELINE, CANDIDATES, FOLDS, TIE_TOLERANCE
 from wearwise.readings import KNOWN_LABEL, LABEL
 
@@ -40,14 +41,19 @@ RANKING_METRICS = {
 
 
 def score_curve(
-    scores: DataFrame, by: Sequence[str], counts: Mapping[str, str] = CLASS_COUNTS
+    scores: DataFrame,
+    by: Sequence[str],
+    counts: Mapping[str, str] = CLASS_COUNTS,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Per group and distinct score, the confusion counts of flagging that score and all above.
 
     ``bad`` and ``good`` count the failures and non-failures with exactly that score. Where a row
-    stands for several, ``counts`` has the aggregates for these two.
+    stands for several, ``counts`` has the aggregates for these two. ``small_groups`` is as for
+    ``running_totals``.
     """
-    return running_totals(scores, by, "score", counts, descending=True).selectExpr(
+    totals = running_totals(scores, by, "score", counts, descending=True, small_groups=small_groups)
+    return totals.selectExpr(
         *by,
         "slice",
         "score AS threshold",
@@ -97,11 +103,27 @@ def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
 def fold_metrics(
     scores: DataFrame, by: Sequence[str] = (), counts: Mapping[str, str] = CLASS_COUNTS
 ) -> DataFrame:
-    """Ranking metrics per candidate and fold, with the gain over the baseline in the same fold."""
+    """Ranking metrics per candidate and fold, with the gain over the baseline in the same fold.
+
+    The scores of a group of ``by`` that fits into one task are shuffled only once.
+    """
     keys = [*by, "candidate", "fold"]
+
+    def judged(rows: DataFrame, small_groups: bool = False) -> DataFrame:
+        curve = score_curve(rows, keys, counts, small_groups)
+        return ranking_metrics(curve, keys).drop("distinct_scores")
+
+    if by:
+        small, large = deal_small_groups(scores, by, keys)
+        per_fold = judged(small, small_groups=True)
+        if large is not None:
+            per_fold = per_fold.union(judged(large))
+        # One shuffle serves all comparisons within a group: the gains, fold means and model choice.
+        per_fold = per_fold.repartition(*by)
+    else:
+        per_fold = judged(scores)
     baseline = f"max(if(candidate = {literal(BASELINE)}, average_precision, NULL))"
     gain = f"average_precision - {baseline} OVER (PARTITION BY {', '.join([*by, 'fold'])})"
-    per_fold = ranking_metrics(score_curve(scores, keys, counts), keys).drop("distinct_scores")
     return per_fold.select("*", *named(ap_gain=gain))
 
 

@@ -22,17 +22,18 @@ _SLICES_PER_PARTITION = 16
 _PROBES_PER_SLICE = 32
 
 
-def _with_slices(rows: DataFrame, by: Sequence[str], value: str) -> tuple[DataFrame, float]:
+def _with_slices(
+    rows: DataFrame, by: Sequence[str], value: str, small_groups: bool
+) -> tuple[DataFrame, float]:
     """Add ``slice``, which cuts the large groups into about equal runs of ``value``.
 
     Like a range partitioner, this looks at a fixed number of random rows per slice. They show which
     groups are large and where to cut them. There are as many slices as leave each about half of a
-    task's rows, and only the cuts are collected. A table that fits into one task is not cut. Also
-    returns the share of the rows that is in large groups.
+    task's rows, and only the cuts are collected. A table that fits into one task is not cut, nor
+    is one of ``small_groups``. Also returns the share of the rows that is in large groups.
     """
-    spark, row_count = rows.sparkSession, rows.count()
-    uncut = rows.selectExpr("*", f"{_UNCUT} AS slice")
-    if row_count <= task_rows(spark):
+    spark, uncut = rows.sparkSession, rows.selectExpr("*", f"{_UNCUT} AS slice")
+    if small_groups or (row_count := rows.count()) <= task_rows(spark):
         return uncut, 0
     group = f"xxhash64({', '.join(by)}) AS group_key"
     slices = max(_SLICES_PER_PARTITION * shuffle_width(spark), 2 * row_count // task_rows(spark))
@@ -57,13 +58,14 @@ def accumulate(
     value: str,
     weights: Sequence[str],
     descending: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``<weight>_so_far``, this row included, and ``<weight>_total`` for each weight column.
 
     ``value`` has to be finite and unique within a group, and the group's keys may not be null. The
-    result is partitioned by the keys and ``slice``.
+    result is partitioned by the keys and ``slice``. ``small_groups`` are known to fit into a task.
     """
-    sliced, large_share = _with_slices(rows, by, value)
+    sliced, large_share = _with_slices(rows, by, value, small_groups)
     group, direction = ", ".join(by), "DESC" if descending else "ASC"
     in_slice = f"PARTITION BY {group}, slice ORDER BY {value} {direction} ROWS BETWEEN"
     over_slices = f"PARTITION BY {group} ORDER BY slice {direction} ROWS BETWEEN"
@@ -100,6 +102,20 @@ def accumulate(
     )
 
 
+def _sorted_tallies(
+    rows: DataFrame, by: Sequence[str], value: str, figures: Mapping[str, str], descending: bool
+) -> DataFrame:
+    """One row per group and distinct value, found in the order that ``accumulate`` needs anyway.
+
+    A grouping would hold the values in hash tables beside that sort.
+    """
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY {value} {'DESC' if descending else 'ASC'}"
+    of_ties = {name: f"{sql} OVER ({in_order} RANGE CURRENT ROW)" for name, sql in figures.items()}
+    is_first = f"{value} IS DISTINCT FROM lag({value}) OVER ({in_order})"
+    marked = rows.select(*by, value, *named(**of_ties, is_first=is_first))
+    return marked.where("is_first").drop("is_first")
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -107,15 +123,23 @@ def running_totals(
     weights: Mapping[str, str],
     descending: bool = False,
     carried: Mapping[str, str] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """One row per group and distinct value, with each weight, its running total and its total.
 
     ``weights`` and ``carried`` map names to aggregates; the latter are not accumulated. Equal
     values are combined before the first shuffle, so a hot value costs nothing, and ``rows`` is read
     once.
+
+    ``small_groups`` from ``deal_small_groups`` are summed where they lie, with no further shuffle.
+    Each of their aggregates has to be a single call, such as ``sum(x)``.
     """
-    tallies = materialize(rows.groupBy(*by, value).agg(*named(**weights, **(carried or {}))))
-    return accumulate(tallies, by, value, list(weights), descending)
+    figures = {**weights, **(carried or {})}
+    if small_groups:
+        tallies = _sorted_tallies(rows, by, value, figures, descending)
+    else:
+        tallies = materialize(rows.groupBy(*by, value).agg(*named(**figures)))
+    return accumulate(tallies, by, value, list(weights), descending, small_groups)
 
 
 def quantile(value: str, weight: str, part: int, parts: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from wearwise.functions.sql import named, total
 from wearwise.protocol import SEED
-from wearwise.session import broadcast_bytes, materialize, task_rows
+from wearwise.session import broadcast_bytes, materialize, task_rows, task_slots
 
 _SALTS = 64
 _PROBES_PER_LANE = 16
@@ -127,6 +127,30 @@ def split_by_group_size(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame
     return large.join(rows, [by], "left_anti"), large.join(rows, [by], "left_semi")
 
 
+def deal_small_groups(
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The groups that fit into one task, partitioned by ``keys``, and the others, if there are any.
+
+    A partition gets about half of a task's rows. Only the large groups are looked up, and there is
+    at most one of those for each task's worth of rows.
+    """
+    spark, limit = rows.sparkSession, task_rows(rows.sparkSession)
+    keyed = rows.selectExpr("*", f"xxhash64({', '.join(by)}) AS group_key")
+    sizes = materialize(keyed.groupBy("group_key").agg(*named(size="count(*)")))
+    is_large = f"size > {limit}"
+    figures = total(f"if({is_large}, 0, size)"), f"any({is_large})"
+    small_rows, any_large = sizes.selectExpr(*figures).first()
+    width = max(task_slots(spark), 2 * small_rows // limit)
+    if not any_large:
+        return rows.repartition(width, *keys), None
+    large = broadcast_if_small(sizes.where(is_large))
+    return (
+        keyed.join(large, "group_key", "left_anti").drop("group_key").repartition(width, *keys),
+        keyed.join(large, "group_key", "left_semi").drop("group_key"),
+    )
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     """The keys that several rows share, each with its ``first_row_id``."""
     figures = named(first_row_id="min(row_id)", copies="count(*)", salts=salts_in_use())
