@@ -1,8 +1,12 @@
+import re
+
 import pytest
+import xxhash
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, texts_of, untouched
 from tests.support import assert_same, input_rows
+from wearwise.llm import decontamination
 from wearwise.llm.decontamination import Containment, drop_contaminated, find_leaks
 from wearwise.llm.queries import benchmark_leaks
 
@@ -32,6 +36,31 @@ def test_leaks_of_every_size_are_those_of_an_exhaustive_search(spark, any_limits
     assert_same(find_leaks(documents(spark, rows), benchmark(spark, items)), due)
 
 
+def test_words_are_the_runs_of_letters_and_digits_in_any_script():
+    characters = [chr(point) for point in [*range(0xD800), *range(0xE000, 0x110000)]]
+    for text in ("A".join(characters[:128]), "A".join(characters), *ODD_TEXTS[1:]):
+        due = [word.encode() for word in re.findall(r"\w+", text.lower())]
+        assert decontamination._words(text) == due
+        hashes, lengths = decontamination._word_hashes([text])
+        assert hashes.tolist() == list(map(xxhash.xxh3_64_intdigest, due))
+        assert lengths.tolist() == [len(due)]
+
+
+def test_a_repeated_word_is_hashed_once(monkeypatch):
+    digest, hashed = xxhash.xxh3_64_intdigest, []
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda own: hashed.append(own) or digest(own))
+    Containment().hashes(["one two, ONE two " * 50, "Two one."])
+    assert sorted(hashed) == [b"one", b"two"]
+
+
+@pytest.mark.parametrize("shingle_words", [1, 2, 5, 40])
+def test_shingles_do_not_depend_on_the_neighbouring_texts(shingle_words):
+    rule, texts = Containment(shingle_words), [*ODD_TEXTS[1:], prose(1, 30), "?!", "last"]
+    hashes, sizes = rule.hashes(texts)
+    alone = [rule.hashes([text])[0].tolist() for text in texts]
+    assert hashes.tolist() == sum(alone, []) and sizes.tolist() == list(map(len, alone))
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     item, clean = prose(1, 20), prose(2, 20)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, None), (2, ""), (2, "")]

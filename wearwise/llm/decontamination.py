benchmark_leaks: split and hash words a batch at a time

Symptom: Searching documents for benchmark items took 283 CPU s per GB, 267 of them in Python.
Evidence: In a profile, about half of the Python time went to a regex match, a bytes object and a hash call for every single word.
Fix: Turn separators into spaces, let Arrow split a whole batch of texts, and hash each distinct word once. Words, hashes and leaks are exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 242 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1778 -> 769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 176 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,11 +12,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -26,7 +27,9 @@ from wearwise.llm.arrays import matches, mixed, offsets_of, ranges
 from wearwise.llm.frames import computed, decoded, document_key, text_bytes, with_verdicts
 from wearwise.session import broadcast_bytes, materialize
 
-_WORD = re.compile(r"\w+")
+_ASCII_SEPARATORS = re.sub(rb"\w", b"", bytes(range(128)))
+_TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _LEAKS = "leaks array<struct<item_id: long, shared_shingles: long, item_shingles: long>>"
 _SLICE_BYTES = 2**18
 _SMALLEST_BLOCK_BYTES = 2**14
@@ -54,26 +57,51 @@ class Containment:
         return mixed(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
     def shingles(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
-    def hashes(self, words: list[bytes]) -> np.ndarray:
-        """The hash of every shingle, in the order of the text."""
-        values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        hashes = values
-        for skip in range(1, min(self.shingle_words, len(words))):
+        skips = range(min(self.shingle_words, len(words)))
+        return set(zip(*(islice(words, skip, None) for skip in skips)))
+
+    def hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every shingle, in the order of the texts, and how many each text has."""
+        values, lengths = _word_hashes(texts)
+        # Leading zeros fill a short text up to one shingle, and add nothing to its hash.
+        missing = np.where(lengths > 0, np.maximum(self.shingle_words - lengths, 0), 0)
+        hashes = values = np.insert(values, np.repeat(offsets_of(lengths)[:-1], missing), 0)
+        for skip in range(1, self.shingle_words):
             hashes = hashes[:-1] * self.multipliers[0] + values[skip:]
-        return mixed(hashes)
+        sizes = np.maximum(lengths + missing - self.shingle_words + 1, 0)
+        return mixed(hashes[ranges(offsets_of(lengths + missing)[:-1], sizes)]), sizes
+
+
+def _spaced(text: str) -> bytes:
+    """The words of a text in lower case, with nothing but spaces between them."""
+    lower = text.lower()
+    if not lower.isascii():
+        lower = _OTHER_SEPARATOR.sub(" ", lower)
+    return lower.encode().translate(_TO_SPACES).strip()
 
 
 def _words(text: str) -> list[bytes]:
-    return " ".join(_WORD.findall(text.lower())).encode().split()
+    return _spaced(text).split()
+
+
+def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and how many each text has. Equal words are hashed once."""
+    # Arrow's own pool would hold on to this memory while the later steps need it.
+    pool = pa.system_memory_pool()
+    spaced = pa.array([_spaced(text) or None for text in texts], pa.string(), memory_pool=pool)
+    words = pc.ascii_split_whitespace(spaced, memory_pool=pool)
+    coded = pc.dictionary_encode(words.flatten().cast(pa.binary()), memory_pool=pool)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return values[coded.indices.to_numpy()], words.value_lengths().fill_null(0).to_numpy()
 
 
 def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
     """Each distinct item with words, with its MinHashes and the window of its size partition."""
 
     def sign(batch: pa.RecordBatch) -> list:
-        sets = [np.unique(rule.hashes(_words(text))) for text in decoded(batch["text"])]
+        shingles, sizes = rule.hashes(decoded(batch["text"]))
+        sets = [np.unique(own) for own in np.split(shingles, offsets_of(sizes)[1:-1])]
         signatures = [
             np.array([(hashes * odd).min() for odd in rule.multipliers if len(hashes)]).tobytes()
             for hashes in sets
@@ -127,10 +155,9 @@ class _Search:
             rows = np.repeat(np.arange(len(sizes)), sizes)
             yield partition, firsts[rows] + step * ranges(np.zeros_like(sizes), sizes), rows
 
-    def _candidates(self, texts: list[list[bytes]]) -> set[tuple[int, int]]:
-        hashes = [self.rule.hashes(words) for words in texts]
-        windows = list(self._windows(np.array([len(of_text) for of_text in hashes])))
-        hashes, pairs = np.concatenate(hashes), set()
+    def _candidates(self, texts: list[str]) -> set[tuple[int, int]]:
+        hashes, sizes = self.rule.hashes(texts)
+        windows, pairs = list(self._windows(sizes)), set()
         for odd in self.rule.multipliers if len(hashes) else ():
             minima = hashes * odd
             for partition, starts, rows in windows:
@@ -140,10 +167,10 @@ class _Search:
         return pairs
 
     def __call__(self, batch: pa.RecordBatch) -> list:
-        texts, items = [_words(text) for text in decoded(batch["text"])], self.block.value
+        texts, items = decoded(batch["text"]), self.block.value
         leaks = [[] for _ in texts]
         for row, pairs in groupby(sorted(self._candidates(texts)), itemgetter(0)):
-            held = self.rule.shingles(texts[row])
+            held = self.rule.shingles(_words(texts[row]))
             suspects = items.take([item for _, item in pairs])
             for item_id, text in zip(suspects["item_id"].to_pylist(), decoded(suspects["text"])):
                 wanted = self.rule.shingles(_words(text))
