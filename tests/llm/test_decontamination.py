@@ -1,5 +1,7 @@
 import re
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -61,6 +63,46 @@ def test_shingles_do_not_depend_on_the_neighbouring_texts(shingle_words):
     assert hashes.tolist() == sum(alone, []) and sizes.tolist() == list(map(len, alone))
 
 
+def search_for(spark, texts):
+    items = benchmark(spark, list(enumerate(texts)))
+    block = decontamination._item_signatures(items, Containment()).toArrow().sort_by("item_id")
+    return decontamination._Search(SimpleNamespace(value=block), Containment())
+
+
+def test_windows_that_cannot_match_are_not_looked_up(spark, monkeypatch):
+    search, find, asked = search_for(spark, [prose(1, 20)]), decontamination._Partition.find, []
+
+    def measured_find(partition, minima):
+        asked.append(len(minima))
+        return find(partition, minima)
+
+    monkeypatch.setattr(decontamination._Partition, "find", measured_find)
+    assert search._candidates([prose(2, 5000), ""]) == set() and not asked
+    assert search._candidates(["", f"{prose(2, 5000)} {prose(1, 20)}"]) == {(1, 0)}
+    assert sum(asked) <= 2 * len(search.rule.multipliers)
+
+
+def test_candidates_are_those_of_the_minhashes_of_all_windows(spark):
+    items = [prose(size, size) for size in (3, 7, 20, 21, 70, 150, 20)]
+    search, texts = search_for(spark, items), ["", items[0], "?!"]
+    for n in range(200):
+        part = " ".join(items[n % 7].split()[n % 11 :][: 5 + n % 3])
+        texts.append(f"{prose(-n, 2 * n)} {part} {prose(1000 + n, n % 4 * 30)}")
+
+    def minhashes(text, width):
+        hashes = search.rule.hashes([text])[0]
+        windows = (hashes[at : at + width] for at in range(0, len(hashes), width))
+        return {low for own in windows for low in np.outer(own, search.rule.multipliers).min(0)}
+
+    due = {
+        (row, item)
+        for item, width in enumerate(search.block.value["width"].to_pylist())
+        for row, text in enumerate(texts)
+        if minhashes(text, width) & minhashes(items[item], width)
+    }
+    assert 50 < len(due) < 200 and search._candidates(texts) == due
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     item, clean = prose(1, 20), prose(2, 20)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, None), (2, ""), (2, "")]

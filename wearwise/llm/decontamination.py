benchmark_leaks: pass over windows that cannot match

Symptom: Searching documents for benchmark items still took 204 CPU s per GB, 191 of them in Python.
Evidence: The profile showed all 67 MinHashes being taken and looked up for every window, in thousands of small calls, although few documents hold any part of an item.
Fix: A window can only share a MinHash with an item if it holds the shingle that the MinHash came from. Take MinHashes only of such windows, several at a time. Candidates and their exact verification are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 242 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1778 -> 769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 176 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,6 +5,9 @@ partitioned by size, and each partition searches windows of the documents that a
 its smallest item. A containment of t then makes each MinHash of the item recur in some window with
 probability t / 3 or more, however long the document is and wherever the shared shingles lie. That
 bound sets the number of hashes. Every candidate is verified on its actual words.
+
+A window can only have an item's MinHash if it holds the shingle that this MinHash came from, its
+anchor. Windows without any anchor are passed over, which loses no candidate.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwise.llm.arrays import matches, mixed, offsets_of, ranges
+from wearwise.llm.arrays import matches, mixed, offsets_of, ranges, runs
 from wearwise.llm.frames import computed, decoded, document_key, text_bytes, with_verdicts
 from wearwise.session import broadcast_bytes, materialize
 
@@ -33,6 +36,8 @@ _OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _LEAKS = "leaks array<struct<item_id: long, shared_shingles: long, item_shingles: long>>"
 _SLICE_BYTES = 2**18
 _SMALLEST_BLOCK_BYTES = 2**14
+# Several MinHashes are taken together while their products and matches stay within this number.
+_VALUES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,11 @@ class Containment:
         hashes = math.ceil(math.log(self.miss_rate) / math.log(1 - self.threshold / 3))
         return mixed(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
+    @cached_property
+    def inverses(self) -> np.ndarray:
+        """The factors that turn each MinHash back into the hash of its shingle."""
+        return np.array([pow(odd, -1, 2**64) for odd in self.multipliers.tolist()], np.uint64)
+
     def shingles(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
         skips = range(min(self.shingle_words, len(words)))
         return set(zip(*(islice(words, skip, None) for skip in skips)))
@@ -114,21 +124,38 @@ def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
     return rows.where("length(signature) > 0")
 
 
+class _Anchors:
+    """The shingles that give items their MinHashes, behind a filter that spares most searches."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.values = np.unique(hashes)
+        self.mask = 2 ** (len(self.values).bit_length() + 5) - 1
+        self.filter = np.zeros(self.mask + 1, bool)
+        self.filter[self.values.view(np.int64) & self.mask] = True
+
+    def likely(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of all anchors among ``hashes``, and of a few other shingles."""
+        return np.flatnonzero(self.filter.take(hashes.view(np.int64) & self.mask))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of just the anchors."""
+        likely = self.likely(hashes)
+        nearest = self.values.take(self.values.searchsorted(hashes[likely]), mode="clip")
+        return likely[nearest == hashes[likely]]
+
+
 class _Partition:
-    """The MinHashes of the items of one size, behind a bit filter that spares most searches."""
+    """The MinHashes of the items of one size."""
 
     def __init__(self, items: np.ndarray, signatures: np.ndarray):
         order = np.argsort(signatures, axis=None)
         self.values, self.items = signatures.ravel()[order], items[order // signatures.shape[1]]
-        self.mask = 2 ** (len(order).bit_length() + 5) - 1
-        self.filter = np.zeros(self.mask + 1, bool)
-        self.filter[self.values.view(np.int64) & self.mask] = True
+        self.most_matches = int(runs(self.values)[1].max())
 
     def find(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a position in ``minima`` and an item that has this MinHash."""
-        likely = np.flatnonzero(self.filter.take(minima.view(np.int64) & self.mask))
-        entries, found = matches(self.values, minima[likely])
-        return likely[found], self.items[entries]
+        entries, found = matches(self.values, minima)
+        return found, self.items[entries]
 
 
 @dataclass(frozen=True)
@@ -136,34 +163,61 @@ class _Search:
     block: Broadcast
     rule: Containment
 
+    def _signatures(self) -> np.ndarray:
+        packed = b"".join(self.block.value["signature"].to_pylist())
+        return np.frombuffer(packed, np.uint64).reshape(-1, len(self.rule.multipliers))
+
+    @cached_property
+    def _anchors(self) -> _Anchors:
+        return _Anchors(self._signatures() * self.rule.inverses)
+
     @cached_property
     def _partitions(self) -> dict[int, _Partition]:
-        widths = self.block.value["width"].to_numpy()
-        packed = b"".join(self.block.value["signature"].to_pylist())
-        signatures = np.frombuffer(packed, np.uint64).reshape(-1, len(self.rule.multipliers))
+        widths, signatures = self.block.value["width"].to_numpy(), self._signatures()
         return {
             width: _Partition(np.flatnonzero(widths == width), signatures[widths == width])
             for width in np.unique(widths).tolist()
         }
 
-    def _windows(self, sizes: np.ndarray) -> Iterator[tuple[_Partition, np.ndarray, np.ndarray]]:
+    def _stretches(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingle hashes, sizes and rows of those widest windows that hold an anchor.
+
+        Widths are powers of two, so each narrower window lies within one of the widest.
+        """
+        hashes, sizes = self.rule.hashes(texts)
+        anchors, firsts = self._anchors.find(hashes), offsets_of(sizes)
+        rows, width = firsts.searchsorted(anchors, "right") - 1, max(self._partitions, default=1)
+        starts, distinct = np.unique(anchors - (anchors - firsts[rows]) % width, return_index=True)
+        rows = rows[distinct]
+        sizes = np.minimum(firsts[rows + 1] - starts, width)
+        return hashes[ranges(starts, sizes)], sizes, rows
+
+    def _windows(
+        self, sizes: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[_Partition, np.ndarray, np.ndarray]]:
         """Each partition, where its windows start among the narrower ones, and their rows."""
         narrower = 1
         for width, partition in self._partitions.items():
-            step, firsts = width // narrower, offsets_of(sizes)
+            step, firsts = width // narrower, offsets_of(sizes)[:-1]
             sizes, narrower = -(-sizes // step), width
-            rows = np.repeat(np.arange(len(sizes)), sizes)
-            yield partition, firsts[rows] + step * ranges(np.zeros_like(sizes), sizes), rows
+            starts = np.repeat(firsts, sizes) + step * ranges(np.zeros_like(sizes), sizes)
+            yield partition, starts, np.repeat(rows, sizes)
 
     def _candidates(self, texts: list[str]) -> set[tuple[int, int]]:
-        hashes, sizes = self.rule.hashes(texts)
-        windows, pairs = list(self._windows(sizes)), set()
-        for odd in self.rule.multipliers if len(hashes) else ():
-            minima = hashes * odd
+        hashes, sizes, rows = self._stretches(texts)
+        if not len(hashes):
+            return set()
+        windows, pairs = list(self._windows(sizes, rows)), set()
+        most_matches = max(len(starts) * partition.most_matches for partition, starts, _ in windows)
+        at_once = max(_VALUES_AT_ONCE // max(len(hashes), most_matches), 1)
+        for first in range(0, len(self.rule.multipliers), at_once):
+            chosen = slice(first, first + at_once)
+            minima = hashes * self.rule.multipliers[chosen, None]
             for partition, starts, rows in windows:
-                minima = np.minimum.reduceat(minima, starts)
-                found, items = partition.find(minima)
-                pairs.update(zip(rows[found].tolist(), items.tolist()))
+                minima = np.minimum.reduceat(minima, starts, axis=1)
+                likely = self._anchors.likely(minima * self.rule.inverses[chosen, None])
+                found, items = partition.find(minima.take(likely))
+                pairs.update(zip(rows[likely[found] % len(rows)].tolist(), items.tolist()))
         return pairs
 
     def __call__(self, batch: pa.RecordBatch) -> list:
